@@ -1,0 +1,108 @@
+"""Planning the changes of a run and storing them before anything is sent."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
+from shelfsync.functions.sql import literal, when
+from shelfsync.functions.text import is_usable
+from shelfsync.operators.frames import derive, project, union_all
+from shelfsync.parallel import for_each
+from shelfsync.plans import diff
+from shelfsync.plans.entities import PRODUCTS, SELL_ORDERS, Entity, fed_by
+from shelfsync.plans.mappings import ORIGIN
+from shelfsync.plans.order_lines import with_lines
+from shelfsync.plans.purchases import purchase_facts
+from shelfsync.plans.snapshots import Snapshots
+from shelfsync.settings import Settings
+from shelfsync.sources.staged import current_rows
+from shelfsync.sources.streams import PURCHASE_ORDERS, Stream
+from shelfsync.storage.store import Store
+
+
+def mapping_input(stream: Stream, rows: DataFrame, settings: Settings) -> DataFrame:
+    """Chosen rows of a staged stream in the form that its entities' mappings take."""
+    return purchase_facts(rows, settings) if stream is PURCHASE_ORDERS else rows
+
+
+def with_embedded_lines(entity: Entity, plan: DataFrame, snapshots: Snapshots) -> DataFrame:
+    """Give sell orders their lines. Only the orders that will be sent have their rows parsed."""
+    if entity is not SELL_ORDERS:
+        return plan
+    sent = derive(plan, order_rows=when("op IN ('create', 'update')", "order_rows"))
+    return with_lines(sent, snapshots.read(PRODUCTS))
+
+
+def changes_of(plan: DataFrame) -> DataFrame:
+    return plan.where("kind = 'changes'")
+
+
+def change_list(changes: Mapping[Entity, DataFrame]) -> DataFrame:
+    """The changes of several entities, without their values."""
+    return union_all(
+        project(rows, f"{literal(entity.name)} AS entity", "remote_id", "op", "target_id")
+        for entity, rows in changes.items()
+    )
+
+
+class Planner:
+    """Plans entities from staged streams, against the snapshots as they stand at each call."""
+
+    def __init__(
+        self,
+        store: Store,
+        staged: Mapping[Stream, DataFrame],
+        snapshots: Snapshots,
+        settings: Settings,
+    ):
+        self.store = store
+        self.staged = staged
+        self.snapshots = snapshots
+        self.settings = settings
+        self._shared: dict[Stream, DataFrame] = {}
+
+    def share(self, stream: Stream) -> None:
+        """Have a stream that feeds several entities deduplicated and parsed only once."""
+        if len(fed_by(stream)) > 1 and stream not in self._shared:
+            self._shared[stream] = self.store.publish(f"parsed/{stream.name}", self._source(stream))
+
+    def compare(self, entity: Entity) -> DataFrame:
+        """Every current record with its ``action`` and the ``stored`` values; nothing is written."""
+        read = self.snapshots.read
+        rows = diff.candidates(entity, self._source(entity.stream), read, self.settings)
+        return diff.compare(entity, rows, read(entity), self.settings)
+
+    def due(self, entity: Entity) -> DataFrame:
+        """The changes that a plan made now would hold; nothing is written."""
+        return diff.with_operations(self.compare(entity)).where("op IS NOT NULL")
+
+    def plan(self, entity: Entity) -> DataFrame:
+        """Write the entity's changes, and beside them all that was held back, with a ``reason``.
+
+        One pass fills the folders ``kind=changes``, ``rejects``, ``unresolved`` and ``echoes``.
+        """
+        return self.store.publish(f"plans/{entity.name}", lambda: self._plan(entity), ["kind"])
+
+    def plan_all(self) -> dict[Entity, DataFrame]:
+        """Write the plans of all entities whose stream is given, and return their changes."""
+
+        def plan_stream(stream: Stream) -> dict[Entity, DataFrame]:
+            self.share(stream)
+            return for_each(self.store.spark, fed_by(stream), self.plan)
+
+        by_stream = for_each(self.store.spark, self.staged, plan_stream).values()
+        return {entity: changes_of(plan) for plans in by_stream for entity, plan in plans.items()}
+
+    def _source(self, stream: Stream) -> DataFrame:
+        if stream in self._shared:
+            return self._shared[stream]
+        return mapping_input(stream, current_rows(stream, self.staged[stream]), self.settings)
+
+    def _plan(self, entity: Entity) -> DataFrame:
+        notable = self.compare(entity).where("action NOT IN ('unchanged', 'ignored')")
+        rows = with_embedded_lines(entity, diff.with_operations(notable), self.snapshots)
+        keyless = self.staged[entity.stream].where(f"NOT {is_usable(*entity.stream.key)}")
+        bad_keys = project(keyless, *ORIGIN, reason="'bad_key'", kind="'rejects'")
+        return union_all([rows, bad_keys.distinct()])
