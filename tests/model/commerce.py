@@ -332,14 +332,15 @@ def paging_audit(tables):
         stated = {whole(dig(r["doc"], "paginationInfo", "totalPages")) for r in present} - {None}
         numbered = [call for call in calls if call["page_no"] is not None]
         expected = max(stated or [call["page_no"] for call in numbered] or [0])
-        missing = set(range(1, expected + 1)) - {reply["page_no"] for reply in present}
+        wanted = range(1, expected + 1)
+        found = {reply["page_no"] for reply in present if (reply["page_no"] or 0) in wanted}
         rows.append(
             pick(replies[0], "extract_id stream_name report_day")
             | {
                 "first_seq": min(reply["response_seq"] for reply in replies),
                 "expected_pages": expected,
-                "missing_pages": len(missing),
-                "first_missing": min(missing, default=None),
+                "missing_pages": len(wanted) - len(found),
+                "first_missing": next((no for no in wanted if no not in found), None),
                 "drift_pages": sum(
                     call["page_no"] > expected and call["http_status"] == 400 for call in numbered
                 ),

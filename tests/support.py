@@ -61,7 +61,7 @@ def write_tables(folder, **tables):
 def _comparable(value, name=None):
     if name in _PAYLOAD_COLUMNS and isinstance(value, str):
         value = json.loads(value, parse_float=Fraction)
-    if isinstance(value, str) and "\\u" in value and load(value) is not Broken:
+    if isinstance(value, str) and value.startswith(("{", "[")) and load(value) is not Broken:
         return dump(load(value))
     if isinstance(value, dict):
         return tuple((key, _comparable(value[key], key)) for key in sorted(value))
