@@ -17,7 +17,7 @@ from shelfsync.extract.replies import (
     page_elements,
 )
 from shelfsync.functions import json
-from shelfsync.functions.sql import INTEGER, TEXT, choose, literal, struct, when
+from shelfsync.functions.sql import INTEGER, TEXT, choose, is_in, literal, struct, when
 from shelfsync.operators.frames import listing, project, summarize, union_all
 from shelfsync.operators.lookup import look_up
 from shelfsync.sources.streams import STREAMS
@@ -39,7 +39,7 @@ def _commerce_objects(responses: DataFrame) -> DataFrame:
 
 
 def _platform_objects(responses: DataFrame) -> DataFrame:
-    lists = responses.where(responses.stream_name.isin([stream.name for stream in LIST_STREAMS]))
+    lists = responses.where(is_in("stream_name", (stream.name for stream in LIST_STREAMS)))
     pages = good_documents(final_replies(lists, PLATFORM_CALL))
     elements = explode_records(pages, json.elements(json.as_list("doc")))
     return elements.where(json.is_object("record"))
@@ -59,7 +59,7 @@ def raw_records(commerce_responses: DataFrame, platform_responses: DataFrame) ->
             "item_no",
             "stream_name",
             record_json=json.text("record"),
-            field_count="size(array_distinct(json_object_keys(record)))",
+            field_count=json.member_count("record"),
         )
         for side, records in sides.items()
     )

@@ -59,7 +59,7 @@ def normalized(platform: Platform, replication_keys: Mapping[str, str]) -> DataF
     Old states hold a bare value where new ones hold an object. Such a value is given its stream's
     replication key; on a stream that has none, it means nothing.
     """
-    states = platform.latest_documents(SOURCE_STATE)
+    states = platform.latest_replies(SOURCE_STATE)
     members = project(states, *PER_FLOW, bookmarks=json.member("doc", "bookmarks")).selectExpr(
         *PER_FLOW, f"inline({json.entries('bookmarks')})"
     )
@@ -90,8 +90,8 @@ def extract_ranges(
 
     A read starts at the bookmark, else at the connector's start date, else a fixed time back.
     """
-    sources = project(platform.latest_documents(LINKED_SOURCES), "*", list=json.as_list("doc"))
-    connectors = f"array_compact({json.objects('list', _DATE_SETTINGS)})"
+    sources = platform.latest_replies(LINKED_SOURCES)
+    connectors = f"array_compact({json.listed_objects('doc', _DATE_SETTINGS)})"
     per_stream = project(sources, *PER_FLOW, config=f"get({connectors}, 0).config").selectExpr(
         *PER_FLOW,
         f"{_readable('config.start_date')} AS start_date",

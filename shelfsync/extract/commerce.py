@@ -172,7 +172,7 @@ def products(replies: DataFrame, settings: Settings) -> DataFrame:
     return project(folded, *kept, warehouse_stock="entries.stock")
 
 
-def _needed_fallbacks(replies: DataFrame) -> DataFrame:
+def needed_fallbacks(replies: DataFrame) -> DataFrame:
     """Calls for one listed product's links, in extractions that were refused the full listing."""
     refused = _calls(replies, streams.LINKS, "list").where("http_status = 400")
     pages = _calls(replies, streams.PRODUCTS, "list")
@@ -183,19 +183,17 @@ def _needed_fallbacks(replies: DataFrame) -> DataFrame:
     return look_up(fallbacks, keys.distinct(), ["extract_id", "record_key"], "left_semi")
 
 
-def links(replies: DataFrame, settings: Settings) -> DataFrame:
-    """Product-to-agreement links from the full listing and from the calls that replaced it."""
+def links(replies: DataFrame, settings: Settings, fallbacks: DataFrame | None = None) -> DataFrame:
+    """Product-to-agreement links from the full listing and from the calls that replaced it.
+
+    Pass ``fallbacks`` if the result of ``needed_fallbacks`` is already at hand.
+    """
     stream = streams.LINKS
-    pages = union_all([_calls(replies, stream, "list"), _needed_fallbacks(replies)])
+    fallbacks = needed_fallbacks(replies) if fallbacks is None else fallbacks
+    pages = union_all([_calls(replies, stream, "list"), fallbacks])
     return _typed_records(pages, stream, stream.fields, kept=["call_kind"])
 
 
-def failed_fallbacks(replies: DataFrame) -> DataFrame:
-    """The products whose links are missing because their own call failed as well."""
-    failed = _needed_fallbacks(replies).where("outcome != 'good'")
-    return project(failed, "extract_id", "record_key AS product_number", "http_status", "outcome")
-
-
 def _with_details(summaries: DataFrame, details: DataFrame) -> DataFrame:
     return look_up(summaries, details, ["extract_id", "record_key"])
 

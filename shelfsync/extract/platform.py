@@ -6,15 +6,16 @@ connectors, state and jobs. A reply counts only if the same extraction lists its
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import cached_property, partial
+from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from shelfsync.extract.replies import PLATFORM_CALL, explode_records, final_replies, good_documents
 from shelfsync.functions import json
-from shelfsync.functions.sql import TEXT, TIME, choose, literal, one_of, when
+from shelfsync.functions.sql import TEXT, TIME, choose, is_in, literal, one_of, struct, when
 from shelfsync.operators.dedup import keep_first
 from shelfsync.operators.frames import project, summarize
 from shelfsync.operators.lookup import look_up
@@ -69,125 +70,127 @@ JOB_FIELDS = _same_names(
     "tap_install_uri",
 )
 _TIME_FIELDS = ("start_time", "last_updated")
-_CONNECTOR_SECRETS = {"config": "config"}
-_TENANT_SECRETS = {"api_credentials": "apiCredentials", "import_credentials": "importCredentials"}
 
 
 @dataclass(frozen=True, eq=False)
-class PlatformStream:
+class PlatformStream(ABC):
     """One level of the tree.
 
     Attributes:
         context: The parents that a call names. They override what its records claim.
         own_key: What tells records apart within that context.
-        unpack: Turns the stream's reached documents into records.
-        secrets: Columns that are dropped unless credentials are asked for.
+        fields: Columns, and the members that they are read from.
+        secrets: More of them, which are not even parsed unless credentials are asked for.
     """
 
     name: str
     context: tuple[str, ...]
-    own_key: tuple[str, ...]
-    unpack: Callable[[PlatformStream, DataFrame], DataFrame]
-    secrets: Sequence[str] = ()
+    own_key: tuple[str, ...] = ()
+    fields: Mapping[str, str] = field(default_factory=dict)
+    secrets: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def key(self) -> tuple[str, ...]:
         return self.context + self.own_key
 
+    def wanted(self, keep_credentials: bool) -> Mapping[str, str]:
+        return {**self.fields, **self.secrets} if keep_credentials else self.fields
+
     def latest(self, records: DataFrame) -> DataFrame:
         """Each key's record from the newest reply; keys that newer replies omit stay."""
         return keep_first(records, self.key, "response_seq DESC, item_no DESC")
 
+    @abstractmethod
+    def parse(self, fields: Mapping[str, str]) -> str:
+        """The records of the reply ``doc`` as an array."""
 
-def _tenant_listings(stream: PlatformStream, documents: DataFrame) -> DataFrame:
-    ids = explode_records(documents, json.elements("doc"))
-    scalars = ids.where(one_of(json.kind("record"), ["string", "number"]))
-    return project(scalars, "extract_id", "response_seq", "item_no", tenant_id=json.text("record"))
-
-
-def _list_items(
-    key_members: Sequence[str],
-    fields: Mapping[str, str],
-    stream: PlatformStream,
-    documents: DataFrame,
-) -> DataFrame:
-    """Records of a JSON list, keyed by the first of ``key_members`` that they have."""
-    members = dict.fromkeys([*key_members, *fields.values()], TEXT)
-    lists = project(documents, *PLATFORM_CALL, "response_seq", list=json.as_list("doc"))
-    (own_key,) = stream.own_key
-    candidates = ", ".join(f"record.{name}" for name in key_members)
-    return project(
-        explode_records(lists, json.objects("list", members)),
-        *stream.context,
-        f"{json.text(f'coalesce({candidates})')} AS {own_key}",
-        "extract_id",
-        "response_seq",
-        "item_no",
-        **{
-            column: json.typed(f"record.{name}", TIME if column in _TIME_FIELDS else TEXT)
-            for column, name in fields.items()
-        },
-    ).where(f"{own_key} IS NOT NULL")
-
-
-def _described(stream: PlatformStream, values: DataFrame, **more: str) -> DataFrame:
-    """One record per reply: its JSON ``value`` as text, and that value's number of members."""
-    names = "array_distinct(json_object_keys(value))"
-    in_object = when(json.is_object("value"), f"size({names})")
-    in_array = when(json.is_array("value"), "json_array_length(value)")
-    return project(
-        values,
-        *stream.context,
-        "extract_id",
-        "response_seq",
-        item_no="0",
-        document=json.text("value"),
-        members=f"coalesce({in_object}, {in_array})",
-        **more,
-    )
+    @abstractmethod
+    def columns(self, fields: Mapping[str, str]) -> dict[str, str]:
+        """The columns of one ``record`` of that array."""
+
+
+class _IdArray(PlatformStream):
+    """Replies are arrays of ids, as text or numbers."""
+
+    def parse(self, fields: Mapping[str, str]) -> str:
+        return json.elements("doc")
+
+    def columns(self, fields: Mapping[str, str]) -> dict[str, str]:
+        is_id = one_of(json.kind("record"), ["string", "number"])
+        return {self.own_key[0]: when(is_id, json.text("record"))}
+
+
+@dataclass(frozen=True, eq=False)
+class _ObjectList(PlatformStream):
+    """Replies are lists of objects, each keyed by the first of ``key_members`` that it has."""
 
+    key_members: tuple[str, ...] = ()
 
-def _whole_bodies(stream: PlatformStream, documents: DataFrame) -> DataFrame:
-    only_element = json.elements("concat('[', doc, ']')") + "[0]"
-    return _described(stream, project(documents, "*", value=only_element))
+    def parse(self, fields: Mapping[str, str]) -> str:
+        return json.listed_objects("doc", dict.fromkeys([*self.key_members, *fields.values()], TEXT))
 
+    def columns(self, fields: Mapping[str, str]) -> dict[str, str]:
+        candidates = ", ".join(f"record.{member}" for member in self.key_members)
+        return {
+            self.own_key[0]: json.text(f"coalesce({candidates})"),
+            **{
+                column: json.typed(f"record.{member}", TIME if column in _TIME_FIELDS else TEXT)
+                for column, member in fields.items()
+            },
+        }
 
-def _tenant_settings(stream: PlatformStream, documents: DataFrame) -> DataFrame:
-    values = project(documents, "*", value=json.member("doc", "platform_metadata"))
-    secrets = {column: json.text(json.member("doc", name)) for column, name in _TENANT_SECRETS.items()}
-    return _described(stream, values, **secrets)
 
+class _Document(PlatformStream):
+    """Each reply is one record. Its ``document`` is the whole body unless a member is named."""
 
-TENANTS = PlatformStream("tenants", (), ("tenant_id", "extract_id"), _tenant_listings)
-FLOWS = PlatformStream(
-    "flows", (), ("flow_id",), partial(_list_items, ["id", "flow_id"], FLOW_FIELDS)
+    def parse(self, fields: Mapping[str, str]) -> str:
+        whole_body = json.elements("concat('[', doc, ']')") + "[0]"
+        members = {column: json.member("doc", member) for column, member in fields.items()}
+        return f"array({struct(**{'document': whole_body, **members})})"
+
+    def columns(self, fields: Mapping[str, str]) -> dict[str, str]:
+        texts = {column: json.text(f"record.{column}") for column in ("document", *fields)}
+        return {**texts, "members": json.member_count("record.document")}
+
+
+TENANTS = _IdArray("tenants", context=(), own_key=("tenant_id", "extract_id"))
+FLOWS = _ObjectList(
+    "flows", context=(), own_key=("flow_id",), key_members=("id", "flow_id"), fields=FLOW_FIELDS
 )
-TENANT_CONFIG = PlatformStream(
-    "tenant_config", PER_TENANT, (), _tenant_settings, secrets=tuple(_TENANT_SECRETS)
+TENANT_CONFIG = _Document(
+    "tenant_config",
+    context=PER_TENANT,
+    fields={"document": "platform_metadata"},
+    secrets={"api_credentials": "apiCredentials", "import_credentials": "importCredentials"},
 )
-TENANT_MAPPING = PlatformStream("tenant_mapping", PER_TENANT, (), _whole_bodies)
-LINKED_FLOWS = PlatformStream(
+TENANT_MAPPING = _Document("tenant_mapping", context=PER_TENANT)
+LINKED_FLOWS = _ObjectList(
     "linked_flows",
-    PER_TENANT,
-    ("flow_id",),
-    partial(_list_items, ["id", "flow_id"], {**FLOW_FIELDS, "version": "version"}),
+    context=PER_TENANT,
+    own_key=("flow_id",),
+    key_members=("id", "flow_id"),
+    fields={**FLOW_FIELDS, "version": "version"},
 )
-LINKED_SOURCES = PlatformStream(
+LINKED_SOURCES = _ObjectList(
     "linked_sources",
-    PER_FLOW,
-    ("connector",),
-    partial(_list_items, ["tap"], {**SOURCE_FIELDS, **_CONNECTOR_SECRETS}),
-    secrets=tuple(_CONNECTOR_SECRETS),
+    context=PER_FLOW,
+    own_key=("connector",),
+    key_members=("tap",),
+    fields=SOURCE_FIELDS,
+    secrets={"config": "config"},
 )
-LINKED_TARGETS = PlatformStream(
+LINKED_TARGETS = _ObjectList(
     "linked_targets",
-    PER_FLOW,
-    ("connector",),
-    partial(_list_items, ["target"], {**CONNECTOR_FIELDS, **_CONNECTOR_SECRETS}),
-    secrets=tuple(_CONNECTOR_SECRETS),
+    context=PER_FLOW,
+    own_key=("connector",),
+    key_members=("target",),
+    fields=CONNECTOR_FIELDS,
+    secrets={"config": "config"},
+)
+SOURCE_STATE = _Document("source_state", context=PER_FLOW)
+JOBS = _ObjectList(
+    "jobs", context=PER_FLOW, own_key=("job_id",), key_members=("job_id",), fields=JOB_FIELDS
 )
-SOURCE_STATE = PlatformStream("source_state", PER_FLOW, (), _whole_bodies)
-JOBS = PlatformStream("jobs", PER_FLOW, ("job_id",), partial(_list_items, ["job_id"], JOB_FIELDS))
 
 PLATFORM_STREAMS = (
     TENANTS,
@@ -200,19 +203,35 @@ PLATFORM_STREAMS = (
     SOURCE_STATE,
     JOBS,
 )
-LIST_STREAMS = (FLOWS, LINKED_FLOWS, LINKED_SOURCES, LINKED_TARGETS, JOBS)
+LIST_STREAMS = tuple(stream for stream in PLATFORM_STREAMS if isinstance(stream, _ObjectList))
 
 
 class Platform:
-    """The platform as its final replies describe it."""
+    """The platform as its good replies describe it."""
 
-    def __init__(self, replies: DataFrame, keep_credentials: bool = False):
-        self._replies = replies
+    def __init__(self, good: DataFrame, keep_credentials: bool):
+        self._good = good
         self._keep_credentials = keep_credentials
 
     @classmethod
     def from_responses(cls, responses: DataFrame, keep_credentials: bool = False) -> Platform:
-        return cls(final_replies(responses, PLATFORM_CALL), keep_credentials)
+        return cls(good_documents(final_replies(responses, PLATFORM_CALL)), keep_credentials)
+
+    def parsed_once(
+        self, streams: Sequence[PlatformStream], write: Callable[[DataFrame], DataFrame]
+    ) -> Platform:
+        """The given streams and their parents, from a single pass over the log.
+
+        ``write`` stores the replies, which have a column of records per stream in place of their
+        bodies, and returns them as read back.
+        """
+        records = {
+            stream.name: when(f"stream_name = {literal(stream.name)}", self._records_in(stream))
+            for stream in (TENANTS, LINKED_FLOWS, *streams)
+        }
+        wanted = self._good.where(is_in("stream_name", records))
+        parsed = project(wanted, *PLATFORM_CALL, "response_seq", **records)
+        return Platform(write(parsed), self._keep_credentials)
 
     @cached_property
     def listed_tenants(self) -> DataFrame:
@@ -224,20 +243,27 @@ class Platform:
 
     def reached(self, stream: PlatformStream) -> DataFrame:
         """The stream's good replies whose parents are listed in the same extraction."""
-        good = self._replies.where(f"stream_name = {literal(stream.name)} AND outcome = 'good'")
+        good = self._good.where(f"stream_name = {literal(stream.name)}")
         if not stream.context:
             return good
         parents = self.listed_tenants if stream.context == PER_TENANT else self.listed_flows
         return look_up(good, parents, ["extract_id", *stream.context], "left_semi")
 
-    def latest_documents(self, stream: PlatformStream) -> DataFrame:
-        """The newest reached reply of each context, with its body as ``doc``."""
-        return good_documents(keep_first(self.reached(stream), stream.context, "response_seq DESC"))
+    def latest_replies(self, stream: PlatformStream) -> DataFrame:
+        """The newest reached reply of each context."""
+        return keep_first(self.reached(stream), stream.context, "response_seq DESC")
 
     def records(self, stream: PlatformStream) -> DataFrame:
-        """Every record of every reached reply."""
-        records = stream.unpack(stream, good_documents(self.reached(stream)))
-        return records if self._keep_credentials else records.drop(*stream.secrets)
+        """Every record of every reached reply, unless it lacks its key."""
+        records = project(
+            explode_records(self.reached(stream), self._records_in(stream)),
+            *stream.context,
+            "extract_id",
+            "response_seq",
+            "item_no",
+            **stream.columns(stream.wanted(self._keep_credentials)),
+        )
+        return records.dropna(subset=list(stream.key))
 
     def table(self, stream: PlatformStream) -> DataFrame:
         """One record per key, in its latest state."""
@@ -245,17 +271,19 @@ class Platform:
 
     def reply_counts(self) -> DataFrame:
         """Per stream, how many replies are good and how many of those are reached."""
-        good = self._replies.where("outcome = 'good'").select(*PLATFORM_CALL)
         tenants = project(self.listed_tenants, "*", tenant_listed="true")
         flows = project(self.listed_flows, "*", flow_listed="true")
-        marked = look_up(
-            look_up(good, tenants, ["extract_id", *PER_TENANT]), flows, ["extract_id", *PER_FLOW]
-        )
+        marked = look_up(self._good, tenants, ["extract_id", *PER_TENANT])
+        marked = look_up(marked, flows, ["extract_id", *PER_FLOW])
         needs = {(): "true", PER_TENANT: "tenant_listed", PER_FLOW: "flow_listed"}
         is_reached = choose("stream_name", {s.name: needs[s.context] for s in PLATFORM_STREAMS})
-        return summarize(
-            marked, "stream_name", good_replies="count(*)", reached_replies=f"count_if({is_reached})"
-        )
+        counts = {"good_replies": "count(*)", "reached_replies": f"count_if({is_reached})"}
+        return summarize(marked, "stream_name", **counts)
+
+    def _records_in(self, stream: PlatformStream) -> str:
+        if stream.name in self._good.columns:
+            return stream.name
+        return stream.parse(stream.wanted(self._keep_credentials))
 
 
 def tenant_summary(listings: DataFrame) -> DataFrame:

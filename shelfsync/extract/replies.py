@@ -34,7 +34,7 @@ def good_documents(replies: DataFrame) -> DataFrame:
 
 def explode_records(pages: DataFrame, records: str) -> DataFrame:
     """One row per non-null element of the array ``records``, as ``item_no`` and ``record``."""
-    exploded = pages.selectExpr("*", f"posexplode({records}) AS (item_no, record)")
+    exploded = pages.selectExpr("*", f"posexplode_outer({records}) AS (item_no, record)")
     return exploded.where("record IS NOT NULL")
 
 

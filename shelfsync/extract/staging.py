@@ -29,13 +29,16 @@ def sort_replies(store: Store, responses: DataFrame) -> DataFrame:
 
 def stage(store: Store, stream: Stream, replies: DataFrame, settings: Settings) -> DataFrame:
     """Write a commerce stream, and the records that a failed call has left incomplete."""
-    records = commerce.EXTRACTORS[stream](replies, settings)
-    write = partial(store.publish, f"staged/{stream.name}", records)
+    write = partial(store.publish, f"staged/{stream.name}")
     list_incomplete = partial(store.publish, f"incomplete/{stream.name}")
     if stream is LINKS:
-        failed = commerce.failed_fallbacks(replies)
-        return together(store.spark, write, partial(list_incomplete, failed))[0]
-    staged = write()
+        fallbacks = store.publish("fallback_calls", commerce.needed_fallbacks(replies))
+        failed = fallbacks.where("outcome != 'good'").selectExpr(
+            "extract_id", "record_key AS product_number", "http_status", "outcome"
+        )
+        links = commerce.links(replies, settings, fallbacks)
+        return together(store.spark, partial(write, links), partial(list_incomplete, failed))[0]
+    staged = write(commerce.EXTRACTORS[stream](replies, settings))
     if stream in (CUSTOMER_ORDERS, PURCHASE_ORDERS):
         list_incomplete(staged.where("NOT has_detail").select(*commerce.ORIGIN, *stream.key))
     return staged

@@ -41,7 +41,7 @@ _MISLEADING_START = r"[#{\[]|\\u00(?i:23|7b|5b)"
 _PLAIN_STRING = rf'"(?!{_MISLEADING_START}){_STRING_BODY}"'
 _UNTOUCHED = rf"(?>{_PUNCTUATION_OR_NULL}(?:{_PLAIN_STRING}{_PUNCTUATION_OR_NULL})*+)"
 _NEXT_TO_TAG = rf'\G({_UNTOUCHED})(?:({_BARE})|"({_STRING_BODY})")'
-_TAGGED = rf'"(?<!\\")#({_BARE})"|(")(?<!\\")#'
+_TAGGED = rf'"#(?<!\\"#)(?:({_BARE})"|(?<=(")#))'
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
@@ -167,17 +167,27 @@ def as_list(value: str) -> str:
     return f"if({is_object(value)}, concat('[', {value}, ']'), {value})"
 
 
+def listed_objects(value: str, members: Shape) -> str:
+    """As ``objects``, for sources that send a lone object in place of a list of one."""
+    return let("list", as_list(value), objects("list", members))
+
+
 def items(raw: str, columns: Shape) -> str:
     """The typed objects of a list held as JSON text.
 
     A lone object is one item, other elements are skipped, and null or malformed text has none.
     """
-    listed = let("doc", try_document(raw), as_list("doc"))
-    parsed = let("list", listed, objects("list", members_of(columns)))
+    parsed = let("doc", try_document(raw), listed_objects("doc", members_of(columns)))
     present = f"filter({parsed}, item -> item IS NOT NULL)"
     return f"coalesce(transform({present}, item -> {typed('item', columns)}), array())"
 
 
+def member_count(value: str) -> str:
+    """How many members an object has, or elements an array; null for other values."""
+    in_object = when(is_object(value), f"size(array_distinct(json_object_keys({value})))")
+    return f"coalesce({in_object}, {when(is_array(value), f'json_array_length({value})')})"
+
+
 def write(record: str) -> str:
     """A struct as JSON text, without its null members at any depth."""
     return f"to_json({record}, map('ignoreNullFields', 'true'))"

@@ -40,9 +40,14 @@ def null(sql_type: str) -> str:
     return f"CAST(NULL AS {sql_type})"
 
 
+def is_in(value: str, options: Iterable[str | int]) -> str:
+    """SQL's ``IN``, which scans can skip data by."""
+    return f"{value} IN ({', '.join(map(literal, options))})"
+
+
 def one_of(value: str, options: Iterable[str | int]) -> str:
     """Whether the value is among the options; false, never null, for a null value."""
-    return f"coalesce({value} IN ({', '.join(map(literal, options))}), false)"
+    return f"coalesce({is_in(value, options)}, false)"
 
 
 def when(condition: str, value: str) -> str:

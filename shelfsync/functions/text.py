@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from shelfsync.functions.sql import choose, literal, one_of, when
+from shelfsync.functions.sql import choose, is_in, literal, one_of, when
 
 WHITE_SPACE = r"' \t\r\n'"
 NAME_LENGTH = 255
@@ -30,8 +30,7 @@ def non_empty(text: str) -> str:
 
 def is_usable(*keys: str) -> str:
     """Whether every part of a key can identify a record; never null."""
-    placeholders = ", ".join(map(literal, NO_KEY))
-    tests = (f"{key} IS NOT NULL AND string({key}) NOT IN ({placeholders})" for key in keys)
+    tests = (f"{key} IS NOT NULL AND NOT {is_in(f'string({key})', NO_KEY)}" for key in keys)
     return f"({' AND '.join(tests)})"
 
 
@@ -42,7 +41,7 @@ def composite_key(separator: str, *parts: str) -> str:
 
 def stored_text(text: str) -> str:
     """A value of an all-text snapshot, with its spellings of "nothing" read as null."""
-    return when(f"NOT {one_of(text, NO_VALUE)}", text)
+    return when(f"NOT {is_in(text, NO_VALUE)}", text)
 
 
 def clean_name(text: str) -> str:
@@ -72,4 +71,4 @@ def strict_flag(text: str) -> str:
 
 def in_warehouses(code: str, warehouses: Sequence[str]) -> str:
     """Whether the code is exactly one of the warehouses; no warehouses allows all."""
-    return f"{code} IN ({', '.join(map(literal, warehouses))})" if warehouses else "true"
+    return is_in(code, warehouses) if warehouses else "true"

@@ -30,7 +30,8 @@ def validate_entity_records(
     store = Store(spark, store_dir, "validate_entity_records", settings.run_id)
     records = quality.checked_snapshots(read_table(spark, data_dir, "entity_snapshots"))
     written = store.publish("records", project(records, "*", valid="size(problems) = 0"), ["valid"])
-    return written.where("NOT valid").selectExpr("entity", "remote_id", "inline(problems)")
+    violations = written.where("NOT valid").selectExpr("entity", "remote_id", "inline(problems)")
+    return violations.drop("value")
 
 
 def rejected_records(

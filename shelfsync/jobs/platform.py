@@ -14,7 +14,7 @@ from shelfsync.extract.platform import Platform, PlatformStream
 from shelfsync.extract.staging import merge_platform_stream
 from shelfsync.functions.sql import literal
 from shelfsync.operators.frames import project, summarize, union_all
-from shelfsync.parallel import for_each, together
+from shelfsync.parallel import for_each
 from shelfsync.reports import job_health
 from shelfsync.settings import EXAMPLE, Settings
 from shelfsync.sources.csv_files import write_csv
@@ -29,10 +29,19 @@ def _platform(spark: SparkSession, data_dir: str, keep_credentials: bool = False
     return Platform.from_responses(responses, keep_credentials)
 
 
+def _parse(
+    store: Store, data_dir: str, settings: Settings, streams: Sequence[PlatformStream]
+) -> Platform:
+    platform = _platform(store.spark, data_dir, settings.keep_credentials)
+    if len(streams) == 1:
+        return platform
+    return platform.parsed_once(streams, partial(store.publish, "replies"))
+
+
 def _merge(
     store: Store, data_dir: str, settings: Settings, streams: Sequence[PlatformStream]
 ) -> dict[PlatformStream, DataFrame]:
-    platform = _platform(store.spark, data_dir, settings.keep_credentials)
+    platform = _parse(store, data_dir, settings, streams)
     return for_each(store.spark, streams, partial(merge_platform_stream, store, platform))
 
 
@@ -50,15 +59,11 @@ def extract_platform_run(
     Returns per stream how many replies were landed, good and reached, and its table's size.
     """
     store = Store(spark, store_dir, "extract_platform", settings.run_id)
-    responses = read_table(spark, data_dir, "platform_responses")
-    counts = summarize(responses, "stream_name", replies="count(*)").join(
-        _platform(spark, data_dir).reply_counts(), "stream_name", "left"
-    )
-    tables, counts = together(
-        spark,
-        partial(_merge, store, data_dir, settings, tree.PLATFORM_STREAMS),
-        partial(store.publish, "reply_counts", counts),
-    )
+    platform = _parse(store, data_dir, settings, tree.PLATFORM_STREAMS)
+    landed = read_table(spark, data_dir, "platform_responses")
+    counts = summarize(landed, "stream_name", replies="count(*)")
+    counts = counts.join(platform.reply_counts(), "stream_name", "left")
+    tables = for_each(spark, tree.PLATFORM_STREAMS, partial(merge_platform_stream, store, platform))
     sizes = union_all(
         project(rows, stream_name=literal(stream.name), records="count(*)")
         for stream, rows in tables.items()

@@ -17,18 +17,18 @@ from shelfsync.operators.lookup import look_up
 
 
 def connected_components(
-    edges: DataFrame, write: Callable[[int, DataFrame], DataFrame]
+    edges: DataFrame, write: Callable[[str, DataFrame], DataFrame]
 ) -> DataFrame:
     """Point every ``node`` at the smallest member of its component, the ``root``.
 
     ``edges`` has the same two columns, with ``root`` less than ``node``. Roots themselves get no
-    row. ``write`` stores the edges of a numbered pass and returns them as read back.
+    row. ``write`` stores the edges of a named step and returns them as read back.
     """
     for number in count():
-        edges = write(number, _merge_within_batches(edges))
+        edges = write(f"{number}-merged", _merge_within_batches(edges))
         if _is_settled(edges):
             break
-        edges = _small_star(_large_star(edges))
+        edges = _small_star(write(f"{number}-shortened", _large_star(edges)))
     return edges
 
 

@@ -22,6 +22,7 @@ from shelfsync.functions.sql import (
     literal,
     null,
     struct,
+    when,
 )
 from shelfsync.operators.frames import derive
 
@@ -127,14 +128,15 @@ RECEIPT_LINE = Resource(
 
 
 def problem_list(resource: Resource, given: Mapping[str, str], read: Mapping[str, str]) -> str:
-    """An array of ``field`` and ``problem``, from each field's value as given and as read."""
+    """An array of ``field``, ``problem`` and ``value``, from the fields as given and as read."""
     findings = []
     for name, value in given.items():
         tests = {"wrong_type": f"{value} IS NOT NULL AND {read[name]} IS NULL"}
         if name in resource.required:
             tests["missing"] = f"{value} IS NULL"
-        findings.append(struct(field=literal(name), problem=first_label(tests)))
-    return f"filter({array(findings)}, finding -> finding.problem IS NOT NULL)"
+        finding = struct(field=literal(name), problem=first_label(tests), value=f"string({value})")
+        findings.append(when(" OR ".join(tests.values()), finding))
+    return f"array_compact({array(findings)})"
 
 
 def checked(rows: DataFrame, resource: Resource) -> DataFrame:

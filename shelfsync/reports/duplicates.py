@@ -36,7 +36,7 @@ def duplicate_groups(products: DataFrame, store: Store) -> DataFrame:
     smallest = summarize(codes, "code", root="min(product_number)", holders="count(*)")
     linked = look_up(codes, smallest.where("holders > 1"), ["code"], "inner")
     edges = project(linked, "root", node="product_number").where("node != root")
-    stars = connected_components(edges, lambda no, rows: store.publish(f"passes/{no}", rows))
+    stars = connected_components(edges, lambda step, rows: store.publish(f"edges/{step}", rows))
     sizes = summarize(stars, "root", group_size="count(*) + 1")
     members = union_all([look_up(stars, sizes, ["root"]), project(sizes, "*", node="root")])
     return members.selectExpr("node AS product_number", "root AS group_key", "group_size")

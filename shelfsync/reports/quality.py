@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from shelfsync.functions import json
 from shelfsync.functions.casts import read_as
 from shelfsync.functions.numbers import amount, truncated
-from shelfsync.functions.sql import array, choose, first_label, literal, struct, when
+from shelfsync.functions.sql import array, choose, first_label, is_in, literal, struct, when
 from shelfsync.functions.text import (
     clean_name,
     is_usable,
@@ -86,20 +86,17 @@ def rejected_records(tables: Mapping[Stream, DataFrame]) -> DataFrame:
 
 def checked_snapshots(exported: DataFrame) -> DataFrame:
     """Stored records of the seven entities, typed, with the ``problems`` the target would find."""
-    given = {name: stored_text(name) for name in SNAPSHOT_VALUES}
-    cleared = project(exported, "entity", "remote_id", *SNAPSHOT_IDS, given=struct(**given))
-    typed = project(
-        cleared, "*", **{name: read_as(f"given.{name}", of) for name, of in SNAPSHOT_VALUES.items()}
-    )
-
-    def problems(entity: Entity) -> str:
-        fields = {name: f"given.{name}" for name in entity.compared}
-        fields.update({name: name for name in entity.parent_ids})
-        return problem_list(entity.resource, fields, {name: name for name in fields})
-
-    found = choose("entity", {entity.name: problems(entity) for entity in ENTITIES})
-    known = typed.where(typed.entity.isin([entity.name for entity in ENTITIES]))
-    return project(known, "*", problems=found)
+    ids = {name: name for name in SNAPSHOT_IDS}
+    given = {**ids, **{name: stored_text(name) for name in SNAPSHOT_VALUES}}
+    read = {**ids, **{name: read_as(given[name], of) for name, of in SNAPSHOT_VALUES.items()}}
+    problems = {
+        entity.name: problem_list(
+            entity.resource, {name: given[name] for name in entity.compared + entity.parent_ids}, read
+        )
+        for entity in ENTITIES
+    }
+    known = exported.where(is_in("entity", problems))
+    return project(known, "entity", "remote_id", **read, problems=choose("entity", problems))
 
 
 def _references(rows: DataFrame, entity: str, parents: Mapping[Entity, str]) -> DataFrame:
