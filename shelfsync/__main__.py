@@ -50,7 +50,7 @@ def _parser() -> argparse.ArgumentParser:
                 "--settings", type=_settings_file, required=True, help="a JSON file of settings"
             )
         if "store_dir" in takes:
-            options.add_argument("--store", dest="store_dir", help="where state and outputs are kept")
+            options.add_argument("--store", dest="store_dir", help="holds state and outputs")
     return parser
 
 

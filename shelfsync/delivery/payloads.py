@@ -25,7 +25,7 @@ def _attribute(name: str, sql_type: str) -> str:
 
 
 def with_attributes(rows: DataFrame, resource: Resource, settings: Settings) -> DataFrame:
-    """Add ``attributes``, the resource's non-null fields as JSON, and any ``problems`` with them."""
+    """Add ``attributes``, the resource's non-null fields as JSON, and their ``problems``."""
     typed = checked(rows, resource)
     present = typed.columns
     members = {

@@ -13,8 +13,8 @@ from shelfsync.functions.sql import literal
 from shelfsync.operators.dedup import keep_first
 from shelfsync.operators.frames import listing, project, summarize, union_all
 from shelfsync.parallel import for_each, together
-from shelfsync.plans.entities import ENTITIES, PRODUCTS, SUPPLIERS, Entity, fed_by
-from shelfsync.plans.planner import Planner, change_list, changes_of
+from shelfsync.plans.changes import ChangeFinder, by_entity, change_list, changes_of
+from shelfsync.plans.entities import ENTITIES, PRODUCTS, SUPPLIERS, Entity, fed_by, is_synced
 from shelfsync.plans.snapshots import Snapshots
 from shelfsync.settings import Settings
 from shelfsync.sources.streams import Stream
@@ -51,6 +51,7 @@ class SyncRun:
         settings: Settings,
     ):
         self.snapshots = snapshots
+        self.plans: dict[Entity, DataFrame] = {}
         self.outcomes: dict[Entity, DataFrame] = {}
         self._store = store
         self._target = target
@@ -58,10 +59,10 @@ class SyncRun:
         self._carried = {
             stream: store.table(f"carried/{stream.name}", ["src_seq"], seed=rows.limit(0))
             for stream, rows in staged.items()
-            if any(entity.is_synced(settings) for entity in fed_by(stream))
+            if is_synced(stream, settings)
         }
         inputs = {s: union_all([staged[s], table.read()]) for s, table in self._carried.items()}
-        self._planner = Planner(store, inputs, snapshots, settings)
+        self._finder = ChangeFinder(store, inputs, snapshots, settings)
 
     def run(self, pause_at: Entity | None = None) -> None:
         """Sync all streams.
@@ -69,53 +70,61 @@ class SyncRun:
         With ``pause_at``, that entity's requests are written but their answers are not read, and
         its children wait. This gives a slow sender time; a later run with the same id goes on.
         """
-        spark, streams = self._store.spark, self._planner.staged
+        spark, streams = self._store.spark, self._finder.staged
         sync = partial(self._sync_stream, pause_at=pause_at)
         dependent = [stream for stream in streams if stream not in _CATALOG]
         together(
             spark,
             *(partial(sync, stream) for stream in streams if stream in _CATALOG),
-            *(partial(self._planner.share, stream) for stream in dependent),
+            *(partial(self._finder.share, stream) for stream in dependent),
         )
         if pause_at is None or pause_at.stream not in _CATALOG:
             for_each(spark, dependent, sync)
 
     def summary(self) -> DataFrame:
         """Write how many changes each entity planned and got confirmed, and its size now."""
-        tallies = [listing(self._store.spark, ["entity"], ([e.name] for e in ENTITIES))]
-        tallies[0] = project(tallies[0], "*", **dict.fromkeys(_SUMMARY, "false"))
-        for entity in ENTITIES:
-            name = literal(entity.name)
-            tallies.append(project(self.snapshots.read(entity), entity=name, snapshot_rows="true"))
-            if entity in self.outcomes:
-                tallies.append(project(self.outcomes[entity], entity=name, **_SUMMARY))
+        names = listing(self._store.spark, ["entity"], ([entity.name] for entity in ENTITIES))
+        stored = {entity: self.snapshots.read(entity) for entity in ENTITIES}
+        marks = [
+            project(names, "*", **dict.fromkeys(_SUMMARY, "false")),
+            by_entity(stored, "true AS snapshot_rows"),
+        ]
+        for entity, outcomes in self.outcomes.items():
+            marks.append(project(outcomes, entity=literal(entity.name), **_SUMMARY))
         counts = {column: f"count_if({column})" for column in (*_SUMMARY, "snapshot_rows")}
-        return self._store.publish("summary", summarize(union_all(tallies), "entity", **counts))
+        return self._store.publish("summary", summarize(union_all(marks), "entity", **counts))
 
     def still_due(self) -> DataFrame:
         """The changes that another run on the same input would plan now."""
-        entities = [entity for stream in self._planner.staged for entity in fed_by(stream)]
-        return change_list(for_each(self._store.spark, entities, self._planner.due))
+        entities = [entity for stream in self._finder.staged for entity in fed_by(stream)]
+        return change_list(for_each(self._store.spark, entities, self._finder.due))
 
     def _sync_stream(self, stream: Stream, pause_at: Entity | None) -> None:
-        unfinished = []
         for entity in fed_by(stream):
-            plan = self._planner.plan(entity)
-            build_requests = partial(outbox.requests, entity, changes_of(plan), self._settings)
-            requests = self._store.publish(f"outbox/{entity.name}", build_requests)
+            requests = self._write_requests(entity)
             if entity is pause_at:
                 return
-            deliver = partial(self._deliver, entity, changes_of(plan), requests)
-            outcomes = self.outcomes[entity] = self._store.publish(f"outcomes/{entity.name}", deliver)
-            self.snapshots.commit(entity, outcomes.where("confirmed"), self._store.run_label)
-            unfinished += [outcomes.where("NOT confirmed"), plan.where("kind = 'unresolved'")]
-        self._carry_over(stream, union_all(rows.select("src_seq") for rows in unfinished))
-
-    def _deliver(self, entity: Entity, changes: DataFrame, requests: DataFrame) -> DataFrame:
-        return with_answers(changes, self._target(entity, requests, self.snapshots.read(entity)))
-
-    def _carry_over(self, stream: Stream, unfinished: DataFrame) -> None:
-        rows = self._planner.staged[stream].join(unfinished, "src_seq", "left_semi")
-        table = self._carried[stream]
+            self._commit(entity, requests)
+        self._carry_over(stream)
+
+    def _write_requests(self, entity: Entity) -> DataFrame:
+        self.plans[entity] = self._finder.plan(entity)
+        build = partial(outbox.requests, entity, changes_of(self.plans[entity]), self._settings)
+        return self._store.publish(f"outbox/{entity.name}", build)
+
+    def _commit(self, entity: Entity, requests: DataFrame) -> None:
+        def deliver() -> DataFrame:
+            answers = self._target(entity, requests, self.snapshots.read(entity))
+            return with_answers(changes_of(self.plans[entity]), answers)
+
+        self.outcomes[entity] = self._store.publish(f"outcomes/{entity.name}", deliver)
+        confirmed = self.outcomes[entity].where("confirmed")
+        self.snapshots.commit(entity, confirmed, self._store.run_label)
+
+    def _carry_over(self, stream: Stream) -> None:
+        unconfirmed = [self.outcomes[entity].where("NOT confirmed") for entity in fed_by(stream)]
+        waiting = [self.plans[entity].where("kind = 'unresolved'") for entity in fed_by(stream)]
+        unfinished = union_all(rows.select("src_seq") for rows in unconfirmed + waiting)
+        rows = self._finder.staged[stream].join(unfinished, "src_seq", "left_semi")
         once_each = keep_first(rows, ["src_seq"], "extract_id")
-        table.merge(self._store.run_label, once_each, deletes=table.read())
+        self._carried[stream].replace(self._store.run_label, once_each)

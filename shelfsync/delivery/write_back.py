@@ -28,7 +28,7 @@ def _unwritten(buy_orders: DataFrame, purchase_orders: DataFrame, marker: str) -
     """Open buy orders that the source holds neither under their number nor as an echo."""
     texts = "lower(concat_ws(' | ', external_order_number, reference))"
     id_after_marker = literal(rf"\Q{marker.lower()}\E\W?(\d+)")
-    echoed = purchase_orders.selectExpr(f"explode(regexp_extract_all({texts}, {id_after_marker})) id")
+    echoed = project(purchase_orders, id=f"explode(regexp_extract_all({texts}, {id_after_marker}))")
     return (
         buy_orders.where("completed IS NULL")
         .join(project(purchase_orders, remote_id="purchase_number").distinct(), "remote_id", "anti")
@@ -113,7 +113,8 @@ def purchase_requests(
         .withColumnRenamed("target_id", "buy_order_id")
         .join(suppliers, "supplier_id", "left")
     )
-    placed = look_up(orders, habits.select("supplier_key", "supplier_number", "warehouse"), ["supplier_key"])
+    habits = habits.select("supplier_key", "supplier_number", "warehouse")
+    placed = look_up(orders, habits, ["supplier_key"])
     problems = {
         "unresolved_supplier": "supplier_key IS NULL",
         "no_lines": "rows IS NULL",

@@ -102,10 +102,11 @@ def extract_ranges(
     marks = project(
         normalized(platform, replication_keys), *key, bookmark=_readable("replication_key_value")
     )
+    look_backs = {stream.name: literal(_look_back(stream, settings)) for stream in STREAMS}
     starts = {
         "bookmark": "bookmark",
         "start_date": "start_date",
-        "look_back": choose("stream_name", {s.name: literal(_look_back(s, settings)) for s in STREAMS}),
+        "look_back": choose("stream_name", look_backs),
     }
     unbounded = one_of("stream_name", [s.name for s in STREAMS if not s.takes_end_date])
     return project(

@@ -238,7 +238,8 @@ def _purchase_details(replies: DataFrame, columns: Sequence[str]) -> DataFrame:
     header: dict = {}
     for *block, member in paths.values():
         (header.setdefault(block[0], {}) if block else header)[member] = TEXT
-    filled = _latest_details(replies, streams.PURCHASE_ORDERS).where(r"""body RLIKE r'^\s*\{\s*"'""")
+    has_a_member = r"""body RLIKE r'^\s*\{\s*"'"""
+    filled = _latest_details(replies, streams.PURCHASE_ORDERS).where(has_a_member)
     parsed = json.parse("doc", {"header": header, "rows": TEXT, "shipments": TEXT})
     return project(
         project(filled, "extract_id", "record_key", detail=parsed),
@@ -306,14 +307,16 @@ EXTRACTORS: dict[Stream, Callable[[DataFrame, Settings], DataFrame]] = {
 def as_staged(stream: Stream, extracted: DataFrame) -> DataFrame:
     """An extracted stream in the form that the sync reads.
 
-    Its ``src_seq`` is the pair of reply and position, which sorts in arrival order.
+    Its ``src_seq`` is the reply's number followed by ten digits for the position in the reply.
     """
     if stream is streams.PRODUCTS:
         entry = struct(warehouse="entry.warehouse", availableBalance="entry.available_balance")
-        extracted = derive(extracted, warehouse_stock=f"transform(warehouse_stock, entry -> {entry})")
+        renamed = f"transform(warehouse_stock, entry -> {entry})"
+        extracted = derive(extracted, warehouse_stock=renamed)
     types = dict(extracted.dtypes)
     columns = {
         name: as_text(name, types[name]) if stream.staged_columns[name] == TEXT else name
         for name in stream.fields
     }
-    return project(extracted, "extract_id", src_seq=struct("response_seq", "item_no"), **columns)
+    arrival = "CAST(response_seq AS decimal(19,0)) * 10000000000 + item_no"
+    return project(extracted, "extract_id", src_seq=arrival, **columns)

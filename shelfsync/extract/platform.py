@@ -127,7 +127,8 @@ class _ObjectList(PlatformStream):
     key_members: tuple[str, ...] = ()
 
     def parse(self, fields: Mapping[str, str]) -> str:
-        return json.listed_objects("doc", dict.fromkeys([*self.key_members, *fields.values()], TEXT))
+        members = dict.fromkeys([*self.key_members, *fields.values()], TEXT)
+        return json.listed_objects("doc", members)
 
     def columns(self, fields: Mapping[str, str]) -> dict[str, str]:
         candidates = ", ".join(f"record.{member}" for member in self.key_members)

@@ -90,8 +90,9 @@ def _scalar(value: str) -> str:
 
 def text(value: str) -> str:
     """A string unchanged, a number or flag as written, an object or array as JSON text."""
-    restored = f"regexp_replace({value}, r'{_TAGGED}', '$1$2')"
-    return f"if({is_object(value)} OR {is_array(value)}, {restored}, {_scalar(value)})"
+    restored = f"regexp_replace(part, r'{_TAGGED}', '$1$2')"
+    is_nested = f"{is_object('part')} OR {is_array('part')}"
+    return let("part", value, f"if({is_nested}, {restored}, {_scalar('part')})")
 
 
 _READERS = {

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfsync.jobs.inputs import open_planner, open_snapshots, read_staged
+from shelfsync.jobs.inputs import open_finder, read_snapshots, read_staged
 from shelfsync.operators.frames import project, union_all
 from shelfsync.parallel import for_each
 from shelfsync.plans.entities import BUY_ORDERS, ENTITIES, PRODUCTS
 from shelfsync.plans.order_lines import dated_orders
+from shelfsync.plans.snapshots import typed_snapshot
 from shelfsync.reports import duplicates, integrity, quality, reconcile
 from shelfsync.settings import EXAMPLE, Settings
 from shelfsync.sources.tables import read_table
@@ -28,7 +29,7 @@ def validate_entity_records(
     Valid records are written typed; the others are written beside them with all their problems.
     """
     store = Store(spark, store_dir, "validate_entity_records", settings.run_id)
-    records = quality.checked_snapshots(read_table(spark, data_dir, "entity_snapshots"))
+    records = quality.checked_snapshots(read_snapshots(spark, data_dir, store_dir))
     written = store.publish("records", project(records, "*", valid="size(problems) = 0"), ["valid"])
     violations = written.where("NOT valid").selectExpr("entity", "remote_id", "inline(problems)")
     return violations.drop("value")
@@ -44,19 +45,24 @@ def rejected_records(
 
 
 def unresolved_references(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
 ) -> DataFrame:
     """Show which missing parents block links, orders and lines, and how many each blocks."""
-    tables = ("product_supplier_agreements", "customer_orders", "purchase_orders", "entity_snapshots")
-    return quality.missing_parents(*(read_table(spark, data_dir, name) for name in tables), settings)
+    return quality.missing_parents(
+        read_table(spark, data_dir, "product_supplier_agreements"),
+        read_table(spark, data_dir, "customer_orders"),
+        read_table(spark, data_dir, "purchase_orders"),
+        read_snapshots(spark, data_dir, store_dir),
+        settings,
+    )
 
 
 def echoed_purchase_orders(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
 ) -> DataFrame:
     """List the purchase orders that the target itself wrote, which the sync holds back."""
     purchase_orders = read_table(spark, data_dir, "purchase_orders")
-    return quality.echoes(purchase_orders, read_table(spark, data_dir, "entity_snapshots"), settings)
+    return quality.echoes(purchase_orders, read_snapshots(spark, data_dir, store_dir), settings)
 
 
 def changed_fields(
@@ -64,9 +70,9 @@ def changed_fields(
 ) -> DataFrame:
     """Explain a run's volume of writes: which fields cause each entity's updates."""
     store = Store(spark, store_dir, "changed_fields", settings.run_id)
-    planner = open_planner(store, data_dir, settings)
-    planner.share(BUY_ORDERS.stream)
-    causes = for_each(spark, ENTITIES, lambda e: quality.update_causes(e, planner.compare(e)))
+    finder = open_finder(store, data_dir, settings)
+    finder.share(BUY_ORDERS.stream)
+    causes = for_each(spark, ENTITIES, lambda e: quality.update_causes(e, finder.compare(e)))
     return union_all(causes.values())
 
 
@@ -75,19 +81,19 @@ def recreate_cascade(
 ) -> DataFrame:
     """List the stored lines and receipts that lose their parent with a deleted buy order."""
     store = Store(spark, store_dir, "recreate_cascade", settings.run_id)
-    planner = open_planner(store, data_dir, settings, [BUY_ORDERS.stream])
+    finder = open_finder(store, data_dir, settings, [BUY_ORDERS.stream])
     deleted = project(
-        planner.compare(BUY_ORDERS).where("action IN ('delete', 'recreate')"),
+        finder.compare(BUY_ORDERS).where("action IN ('delete', 'recreate')"),
         "remote_id",
         "target_id",
         cause="if(cancelled, 'cancelled', 'supplier_changed')",
     )
-    return integrity.cascade(store.publish("deleted_orders", deleted), planner.snapshots.read)
+    return integrity.cascade(store.publish("deleted_orders", deleted), finder.snapshots.read)
 
 
-def snapshot_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_orphans(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Find stored records that point to a parent which the snapshots no longer hold."""
-    return integrity.orphans(read_table(spark, data_dir, "entity_snapshots"))
+    return integrity.orphans(read_snapshots(spark, data_dir, store_dir))
 
 
 def rebuild_target_lookup(
@@ -99,32 +105,35 @@ def rebuild_target_lookup(
     return store.publish("lookup", integrity.with_holders(held))
 
 
-def reconcile_target(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_target(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Find records that the target has lost, gained, renumbered or doubled."""
     held = integrity.held_by_target(read_table(spark, data_dir, "target_replies"))
-    return integrity.target_mismatches(read_table(spark, data_dir, "entity_snapshots"), held)
+    return integrity.target_mismatches(read_snapshots(spark, data_dir, store_dir), held)
 
 
 def reconcile_stock_sources(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
 ) -> DataFrame:
     """Find products whose listed stock disagrees with their latest availability records."""
+    products = read_table(spark, data_dir, "products")
     availability = read_table(spark, data_dir, "product_availability")
-    return reconcile.stock_differences(read_table(spark, data_dir, "products"), availability, settings)
+    return reconcile.stock_differences(products, availability, settings)
 
 
 def reconcile_sell_order_totals(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
 ) -> DataFrame:
     """Find sell orders whose total is not explained by the lines sent plus freight."""
-    snapshots = open_snapshots(Store(spark, store_dir, "reconcile", settings.run_id), data_dir)
+    products = typed_snapshot(PRODUCTS, read_snapshots(spark, data_dir, store_dir))
     orders = dated_orders(read_table(spark, data_dir, "customer_orders"), settings)
-    return reconcile.sell_order_gaps(orders, snapshots.read(PRODUCTS))
+    return reconcile.sell_order_gaps(orders, products)
 
 
-def reconcile_buy_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_buy_order_totals(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Find stored buy orders whose lines don't add up, or whose receipts exceed the order."""
-    return integrity.unbalanced_buy_orders(read_table(spark, data_dir, "entity_snapshots"))
+    return integrity.unbalanced_buy_orders(read_snapshots(spark, data_dir, store_dir))
 
 
 def reconcile_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfsync.functions.sql import INTEGER, MONEY, NUMBER, one_of
+from shelfsync.delivery.targets import Target, logged_in
+from shelfsync.functions.sql import INTEGER, MONEY, NUMBER, is_in
 from shelfsync.jobs.inputs import open_snapshots
 from shelfsync.operators.frames import derive
 from shelfsync.plans.entities import BUY_ORDERS, PRODUCTS, SELL_ORDERS, SUPPLIERS
@@ -16,18 +17,17 @@ from shelfsync.plans.snapshots import Snapshots
 from shelfsync.settings import EXAMPLE, Settings
 from shelfsync.sources.tables import read_optional
 from shelfsync.storage.store import Store
-from shelfsync.streaming.base import CONTINUOUS
 from shelfsync.streaming.extraction import OrdersWithDetails, ReportLines
 from shelfsync.streaming.live_tables import DailyReportCounts, DeliveryStatus, LatestAvailability
 from shelfsync.streaming.replay import replay
-from shelfsync.streaming.sync import MirrorSync
+from shelfsync.streaming.sync import DeliveringSync, MirrorSync
 
 
 def stream_sync_products(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
 ) -> DataFrame:
     """Build the product snapshot from extractions as they arrive, writing only what changed."""
-    store = Store(spark, store_dir, "sync_products", CONTINUOUS)
+    store = Store(spark, store_dir, "sync_products")
     job = MirrorSync(store, PRODUCTS.stream, Snapshots(store), settings)
     products = replay(job, data_dir, "products", by="extract_id")
     return derive(
@@ -41,7 +41,7 @@ def stream_sync_sell_orders(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
 ) -> DataFrame:
     """Merge arriving customer orders into the sell order snapshot, late corrections included."""
-    store = Store(spark, store_dir, "sync_sell_orders", CONTINUOUS)
+    store = Store(spark, store_dir, "sync_sell_orders")
     job = MirrorSync(store, SELL_ORDERS.stream, open_snapshots(store, data_dir), settings)
     orders = replay(job, data_dir, "customer_orders", by="extract_id")
     return orders.join(job.last_seen(), "remote_id", "left").selectExpr(
@@ -57,9 +57,9 @@ def stream_sync_purchases(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
 ) -> DataFrame:
     """Build buy orders, lines and receipts from one stream, over the stored catalog."""
-    store = Store(spark, store_dir, "sync_purchases", CONTINUOUS)
+    store = Store(spark, store_dir, "sync_purchases")
     exported = read_optional(spark, data_dir, "entity_snapshots")
-    catalog = exported.where(one_of("entity", [PRODUCTS.name, SUPPLIERS.name]))
+    catalog = exported.where(is_in("entity", [PRODUCTS.name, SUPPLIERS.name]))
     job = MirrorSync(store, BUY_ORDERS.stream, Snapshots(store, catalog), settings)
     return replay(job, data_dir, "purchase_orders", by="extract_id").selectExpr(
         "entity",
@@ -74,11 +74,30 @@ def stream_sync_purchases(
     )
 
 
+def stream_deliver_sell_orders(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = EXAMPLE,
+    store_dir: str | None = None,
+    target: Target | None = None,
+) -> DataFrame:
+    """Send arriving customer orders to a target that may refuse them; commit what it confirms.
+
+    Without a ``target``, answers are read from the table ``target_replies``.
+    """
+    store = Store(spark, store_dir, "deliver_sell_orders")
+    target = target or logged_in(read_optional(spark, data_dir, "target_replies"))
+    snapshots = open_snapshots(store, data_dir)
+    job = DeliveringSync(store, SELL_ORDERS.stream, snapshots, settings, target)
+    orders = replay(job, data_dir, "customer_orders", by="extract_id")
+    return orders.select("remote_id", "target_id", *SELL_ORDERS.compared)
+
+
 def stream_extract_report_rows(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
 ) -> DataFrame:
     """Unpack report pages as they land into a table of each order line's latest state."""
-    job = ReportLines(Store(spark, store_dir, "extract_report_rows", CONTINUOUS), settings)
+    job = ReportLines(Store(spark, store_dir, "extract_report_rows"), settings)
     lines = replay(job, data_dir, "commerce_responses", by="response_seq")
     state = ("order_row_status", "product_number", "quantity", "unit_price", "warehouse")
     return lines.select("order_number", "row_position", "response_seq", *state, "change_date")
@@ -88,7 +107,7 @@ def stream_order_details(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Pair customer order summaries with their details as both land, in either order."""
-    job = OrdersWithDetails(Store(spark, store_dir, "order_details", CONTINUOUS))
+    job = OrdersWithDetails(Store(spark, store_dir, "order_details"))
     return replay(job, data_dir, "commerce_responses", by="response_seq").select(
         "extract_id", "order_number", "order_status", "total_price", "detail_seq", "row_count"
     )
@@ -98,7 +117,7 @@ def stream_latest_availability(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
 ) -> DataFrame:
     """Keep a live table of stock per product and warehouse from late and repeated changes."""
-    job = LatestAvailability(Store(spark, store_dir, "latest_availability", CONTINUOUS), settings)
+    job = LatestAvailability(Store(spark, store_dir, "latest_availability"), settings)
     return replay(job, data_dir, "product_availability", by="src_seq").select(
         "product_number",
         "warehouse",
@@ -115,7 +134,7 @@ def stream_daily_report_counts(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Keep daily totals of order line changes per warehouse, counting redelivered rows once."""
-    job = DailyReportCounts(Store(spark, store_dir, "daily_report_counts", CONTINUOUS))
+    job = DailyReportCounts(Store(spark, store_dir, "daily_report_counts"))
     return replay(job, data_dir, "reports_order_rows", by="src_seq")
 
 
@@ -123,5 +142,5 @@ def stream_delivery_status(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Track the state of every request to the target as its replies come in."""
-    job = DeliveryStatus(Store(spark, store_dir, "delivery_status", CONTINUOUS))
+    job = DeliveryStatus(Store(spark, store_dir, "delivery_status"))
     return replay(job, data_dir, "target_replies", by="reply_seq")

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfsync.plans.changes import ChangeFinder
 from shelfsync.plans.entities import SYNCED_STREAMS
-from shelfsync.plans.planner import Planner
 from shelfsync.plans.snapshots import Snapshots
 from shelfsync.settings import Settings
 from shelfsync.sources.streams import Stream
@@ -25,8 +25,15 @@ def open_snapshots(store: Store, data_dir: str) -> Snapshots:
     return Snapshots(store, read_optional(store.spark, data_dir, "entity_snapshots"))
 
 
-def open_planner(
+def read_snapshots(spark: SparkSession, data_dir: str, store_dir: str | None) -> DataFrame:
+    """The all-text snapshots for a job that only reads them: a store's, if one is named."""
+    if store_dir is None:
+        return read_optional(spark, data_dir, "entity_snapshots")
+    return open_snapshots(Store(spark, store_dir), data_dir).as_text()
+
+
+def open_finder(
     store: Store, data_dir: str, settings: Settings, streams: Sequence[Stream] = SYNCED_STREAMS
-) -> Planner:
+) -> ChangeFinder:
     staged = read_staged(store.spark, data_dir, streams)
-    return Planner(store, staged, open_snapshots(store, data_dir), settings)
+    return ChangeFinder(store, staged, open_snapshots(store, data_dir), settings)

@@ -95,7 +95,8 @@ def extract_tenant_documents(
     """Keep each tenant's latest settings and field mapping, and each flow's latest state."""
     store = Store(spark, store_dir, "extract_tenant_documents", settings.run_id)
     streams = [tree.TENANT_CONFIG, tree.TENANT_MAPPING, tree.SOURCE_STATE]
-    return _stacked(_merge(store, data_dir, settings, streams), "response_seq", "document", "members")
+    tables = _merge(store, data_dir, settings, streams)
+    return _stacked(tables, "response_seq", "document", "members")
 
 
 def extract_linked_connectors(

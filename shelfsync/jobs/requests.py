@@ -7,10 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsync.delivery import outbox, payloads, write_back
-from shelfsync.jobs.inputs import open_planner, open_snapshots
+from shelfsync.jobs.inputs import open_finder, open_snapshots
 from shelfsync.operators.frames import project, union_all
 from shelfsync.operators.ordering import number_rows
 from shelfsync.plans import order_lines
+from shelfsync.plans.changes import changes_of
 from shelfsync.plans.entities import BUY_ORDERS, PRODUCTS, SELL_ORDERS
 from shelfsync.settings import EXAMPLE, Settings
 from shelfsync.sources.tables import read_table
@@ -28,20 +29,19 @@ def sell_order_lines(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
 ) -> DataFrame:
     """Unpack customer orders into sell order lines with the target's product ids."""
-    snapshots = open_snapshots(Store(spark, store_dir, "order_lines", settings.run_id), data_dir)
+    products = open_snapshots(Store(spark, store_dir), data_dir).read(PRODUCTS)
     orders = order_lines.dated_orders(read_table(spark, data_dir, "customer_orders"), settings)
-    return order_lines.lines(orders, snapshots.read(PRODUCTS))
+    return order_lines.lines(orders, products)
 
 
 def nest_sell_order_lines(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
 ) -> DataFrame:
     """Give each sell order the ordered list of its lines, as the target takes them."""
-    snapshots = open_snapshots(Store(spark, store_dir, "order_lines", settings.run_id), data_dir)
+    products = open_snapshots(Store(spark, store_dir), data_dir).read(PRODUCTS)
     orders = order_lines.dated_orders(read_table(spark, data_dir, "customer_orders"), settings)
-    nested = order_lines.with_lines(
-        orders.select("remote_id", "src_seq", "placed", "order_rows"), snapshots.read(PRODUCTS)
-    )
+    headers = orders.select("remote_id", "src_seq", "placed", "order_rows")
+    nested = order_lines.with_lines(headers, products)
     return project(nested, "remote_id", "placed", "order_lines", line_count="size(order_lines)")
 
 
@@ -50,9 +50,10 @@ def build_payloads(
 ) -> DataFrame:
     """Turn every planned create and update into the JSON attributes of its entity."""
     store = Store(spark, store_dir, "build_payloads", settings.run_id)
+    sent = "kind = 'changes' AND op != 'delete'"
     built = union_all(
-        payloads.payloads(rows.where("op != 'delete'"), entity.name, entity.resource, settings, "op")
-        for entity, rows in open_planner(store, data_dir, settings).plan_all().items()
+        payloads.payloads(plan.where(sent), entity.name, entity.resource, settings, "op")
+        for entity, plan in open_finder(store, data_dir, settings).plan_all().items()
     )
     return _write_payloads(store, built)
 
@@ -62,9 +63,9 @@ def build_split_sell_order_payloads(
 ) -> DataFrame:
     """Build sell order payloads in the target's other form, with each line a record of its own."""
     store = Store(spark, store_dir, "build_split_sell_order_payloads", settings.run_id)
-    planner = open_planner(store, data_dir, settings, [SELL_ORDERS.stream])
-    orders = planner.due(SELL_ORDERS).where("op != 'delete'")
-    built = payloads.split_sell_orders(orders, planner.snapshots.read(PRODUCTS), settings)
+    finder = open_finder(store, data_dir, settings, [SELL_ORDERS.stream])
+    orders = finder.due(SELL_ORDERS).where("op != 'delete'")
+    built = payloads.split_sell_orders(orders, finder.snapshots.read(PRODUCTS), settings)
     return _write_payloads(store, built)
 
 
@@ -91,8 +92,8 @@ def write_outbox(
     """Write all planned changes as requests, split by entity and numbered in sending order."""
     store = Store(spark, store_dir, "write_outbox", settings.run_id)
     requests = union_all(
-        outbox.requests(entity, changes, settings)
-        for entity, changes in open_planner(store, data_dir, settings).plan_all().items()
+        outbox.requests(entity, changes_of(plan), settings)
+        for entity, plan in open_finder(store, data_dir, settings).plan_all().items()
     )
     numbered = number_rows(requests, outbox.SEND_ORDER, "send_no", partial(store.publish, "sorted"))
     request = ("entity", "remote_id", "http_method")

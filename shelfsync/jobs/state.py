@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfsync.delivery.targets import deleted_keys
 from shelfsync.functions.text import is_usable
-from shelfsync.jobs.inputs import read_staged
+from shelfsync.jobs.inputs import read_snapshots, read_staged
 from shelfsync.operators.frames import project
 from shelfsync.operators.merge import key_delta
 from shelfsync.parallel import for_each
@@ -42,15 +42,18 @@ def snapshot_delete(
     store = Store(spark, store_dir, "snapshot_delete", settings.run_id)
     exported = read_optional(spark, data_dir, "entity_snapshots")
     table = store.table("entity_snapshots", ["entity", "remote_id"], seed=exported)
-    table.merge(store.run_label, deletes=deleted_keys(read_table(spark, data_dir, "target_replies")))
+    deleted = deleted_keys(read_table(spark, data_dir, "target_replies"))
+    table.merge(store.run_label, deletes=deleted)
     return table.read().select("entity", "remote_id", "target_id")
 
 
-def snapshot_key_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_key_delta(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """List the links that are new in the latest full listing, or gone from it."""
     listed = newest_extraction(read_table(spark, data_dir, LINKS.name)).where(is_usable(*LINKS.key))
     incoming = project(listed, "src_seq", remote_id=LINK_KEY).distinct()
-    stored = rows_of(SUPPLIER_PRODUCTS, read_optional(spark, data_dir, "entity_snapshots"))
+    stored = rows_of(SUPPLIER_PRODUCTS, read_snapshots(spark, data_dir, store_dir))
     delta = key_delta(stored.select("remote_id", "target_id"), incoming, ["remote_id"])
     return delta.select("remote_id", "side", "src_seq", "target_id")
 

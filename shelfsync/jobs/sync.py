@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsync.delivery.run import SyncRun
 from shelfsync.delivery.targets import Target, confirm_all, logged_in
+from shelfsync.extract import bookmarks
 from shelfsync.extract.commerce import as_staged
 from shelfsync.extract.staging import sort_replies, stage
-from shelfsync.functions.sql import NUMBER, first_label
-from shelfsync.jobs.inputs import open_planner, open_snapshots, read_staged
-from shelfsync.operators.frames import project, union_all
+from shelfsync.functions.sql import NUMBER, first_label, is_in
+from shelfsync.jobs.inputs import open_finder, open_snapshots, read_staged
+from shelfsync.operators.frames import listing, project, union_all
 from shelfsync.parallel import for_each
 from shelfsync.plans import entities
-from shelfsync.plans.entities import ENTITIES, SYNCED_STREAMS, Entity
-from shelfsync.plans.planner import Planner, change_list, changes_of
+from shelfsync.plans.changes import ChangeFinder, change_list, changes_of, held_back
+from shelfsync.plans.entities import ENTITIES, SYNCED_STREAMS, Entity, is_synced
 from shelfsync.plans.snapshots import Snapshots
 from shelfsync.reports.integrity import with_parent_keys
 from shelfsync.settings import EXAMPLE, Settings
@@ -25,18 +26,20 @@ from shelfsync.sources.streams import Stream
 from shelfsync.sources.tables import read_optional, read_table
 from shelfsync.storage.store import Store
 
+_ALSO_SHOWN = {entities.BUY_ORDER_LINES: ["updated_at"]}
+
 
 def _changes(
-    entity: Entity,
-    spark: SparkSession,
-    data_dir: str,
-    settings: Settings,
-    store_dir: str | None,
-    *also: str,
+    entity: Entity, spark: SparkSession, data_dir: str, settings: Settings, store_dir: str | None
 ) -> DataFrame:
+    """Write one entity's plan and return its changes with the values that the target gets."""
     store = Store(spark, store_dir, f"plan_{entity.name}", settings.run_id)
-    changes = changes_of(open_planner(store, data_dir, settings, [entity.stream]).plan(entity))
-    return changes.select("remote_id", "op", "target_id", *entity.parent_ids, *entity.compared, *also)
+    plan = open_finder(store, data_dir, settings, [entity.stream]).plan(entity)
+    if entity is entities.BUY_ORDERS:
+        # Echoes are expected, so it is their number that shows when something is wrong.
+        store.publish("held_back", held_back({entity: plan}))
+    values = (*entity.parent_ids, *entity.compared, *_ALSO_SHOWN.get(entity, ()))
+    return changes_of(plan).select("remote_id", "op", "target_id", *values)
 
 
 def _open_run(
@@ -44,13 +47,19 @@ def _open_run(
     data_dir: str,
     settings: Settings,
     target: Target | None = None,
-    streams: Sequence[Stream] = SYNCED_STREAMS,
+    staged: Mapping[Stream, DataFrame] | None = None,
 ) -> SyncRun:
     target = target or logged_in(read_optional(store.spark, data_dir, "target_replies"))
-    staged = read_staged(store.spark, data_dir, streams)
+    staged = staged or read_staged(store.spark, data_dir)
     return SyncRun(store, staged, open_snapshots(store, data_dir), target, settings)
 
 
+def _synced_replies(store: Store, data_dir: str) -> DataFrame:
+    responses = read_table(store.spark, data_dir, "commerce_responses")
+    needed = is_in("stream_name", (stream.name for stream in SYNCED_STREAMS))
+    return sort_replies(store, responses.where(needed))
+
+
 def sync_all_entities(
     spark: SparkSession,
     data_dir: str,
@@ -106,7 +115,7 @@ def sync_buy_order_lines(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
 ) -> DataFrame:
     """Plan the buy order lines to create, update or recreate under a replaced order."""
-    return _changes(entities.BUY_ORDER_LINES, spark, data_dir, settings, store_dir, "updated_at")
+    return _changes(entities.BUY_ORDER_LINES, spark, data_dir, settings, store_dir)
 
 
 def sync_receipt_lines(
@@ -155,25 +164,60 @@ def sync_from_responses(
 ) -> DataFrame:
     """Go from landed responses to the planned changes of all seven entities; nothing is sent."""
     store = Store(spark, store_dir, "sync_from_responses", settings.run_id)
-    responses = read_table(spark, data_dir, "commerce_responses")
-    needed = responses.stream_name.isin([stream.name for stream in SYNCED_STREAMS])
-    replies = sort_replies(store, responses.where(needed))
+    replies = _synced_replies(store, data_dir)
     snapshots = open_snapshots(store, data_dir)
 
     def stage_and_plan(stream: Stream) -> DataFrame:
         staged = as_staged(stream, stage(store, stream, replies, settings))
-        return change_list(Planner(store, {stream: staged}, snapshots, settings).plan_all())
+        return change_list(ChangeFinder(store, {stream: staged}, snapshots, settings).plan_all())
 
     return union_all(for_each(spark, SYNCED_STREAMS, stage_and_plan).values())
 
 
+def run_scheduled_sync(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = EXAMPLE,
+    store_dir: str | None = None,
+    target: Target | None = None,
+) -> DataFrame:
+    """Stage landed responses, send and commit their changes, and only then move the bookmarks.
+
+    Without a ``target``, answers are read from the table ``target_replies``. Returns the run's
+    summary with the bookmark of each entity's stream.
+    """
+    store = Store(spark, store_dir, "scheduled_sync", settings.run_id)
+    replies = _synced_replies(store, data_dir)
+    extracted = for_each(spark, SYNCED_STREAMS, lambda s: stage(store, s, replies, settings))
+    staged = {stream: as_staged(stream, rows) for stream, rows in extracted.items()}
+    run = _open_run(store, data_dir, settings, target, staged)
+    run.run()
+    given = bookmarks.typed(read_optional(spark, data_dir, "stream_bookmarks"))
+    synced = (stream for stream in extracted if is_synced(stream, settings))
+    reached = [bookmarks.reached_by(stream, extracted[stream]) for stream in synced]
+    marks = bookmarks.bookmark_table(store)
+    marks.merge(store.run_label, bookmarks.furthest(union_all([given, *reached])))
+    feeds = listing(spark, ["entity", "stream_name"], ((e.name, e.stream.name) for e in ENTITIES))
+    by_entity = feeds.join(marks.read(), "stream_name").select("entity", "bookmark")
+    return run.summary().join(by_entity, "entity", "left")
+
+
+def held_back_counts(
+    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+) -> DataFrame:
+    """Plan all entities and count, by reason, the records that a sync would not send."""
+    store = Store(spark, store_dir, "held_back_counts", settings.run_id)
+    return held_back(open_finder(store, data_dir, settings).plan_all())
+
+
 def commit_replies(
     spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
 ) -> DataFrame:
     """Sync sell orders alone and return their snapshot with what became of each row."""
     entity = entities.SELL_ORDERS
     store = Store(spark, store_dir, "commit_replies", settings.run_id)
-    run = _open_run(store, data_dir, replace(settings, sync_sell_orders=True), streams=[entity.stream])
+    staged = read_staged(spark, data_dir, [entity.stream])
+    run = _open_run(store, data_dir, replace(settings, sync_sell_orders=True), staged=staged)
     run.run()
     outcomes = run.outcomes[entity].select("remote_id", "op", "confirmed")
     fates = {"kept": "op IS NULL", "pending": "NOT confirmed", "created": "op = 'create'"}

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 
 from shelfsync.functions.sql import literal, when
 from shelfsync.functions.text import is_usable
-from shelfsync.operators.frames import derive, project, union_all
+from shelfsync.operators.frames import derive, project, summarize, union_all
 from shelfsync.parallel import for_each
 from shelfsync.plans import diff
-from shelfsync.plans.entities import PRODUCTS, SELL_ORDERS, Entity, fed_by
+from shelfsync.plans.entities import PRODUCTS, SELL_ORDERS, Entity, fed_by, is_synced
 from shelfsync.plans.mappings import ORIGIN
 from shelfsync.plans.order_lines import with_lines
 from shelfsync.plans.purchases import purchase_facts
@@ -39,16 +39,31 @@ def changes_of(plan: DataFrame) -> DataFrame:
     return plan.where("kind = 'changes'")
 
 
-def change_list(changes: Mapping[Entity, DataFrame]) -> DataFrame:
-    """The changes of several entities, without their values."""
+def by_entity(frames: Mapping[Entity, DataFrame], *columns: str) -> DataFrame:
+    """Columns of several entities' frames in one, after a column with the entity's name."""
     return union_all(
-        project(rows, f"{literal(entity.name)} AS entity", "remote_id", "op", "target_id")
-        for entity, rows in changes.items()
+        rows.selectExpr(f"{literal(entity.name)} AS entity", *columns)
+        for entity, rows in frames.items()
     )
 
 
-class Planner:
-    """Plans entities from staged streams, against the snapshots as they stand at each call."""
+def change_list(plans: Mapping[Entity, DataFrame]) -> DataFrame:
+    """The changes of several entities, without their values."""
+    changes = {entity: changes_of(plan) for entity, plan in plans.items()}
+    return by_entity(changes, "remote_id", "op", "target_id")
+
+
+def held_back(plans: Mapping[Entity, DataFrame]) -> DataFrame:
+    """How many records of each entity were not sent, by ``kind`` and ``reason``."""
+    reasons = by_entity(plans, "kind", "reason").where("reason IS NOT NULL")
+    return summarize(reasons, "entity", "kind", "reason", records="count(*)")
+
+
+class ChangeFinder:
+    """Plans entities from staged streams, against the snapshots as they stand at each call.
+
+    A stream whose entities are switched off counts as empty.
+    """
 
     def __init__(
         self,
@@ -58,7 +73,10 @@ class Planner:
         settings: Settings,
     ):
         self.store = store
-        self.staged = staged
+        self.staged = {
+            stream: rows if is_synced(stream, settings) else rows.limit(0)
+            for stream, rows in staged.items()
+        }
         self.snapshots = snapshots
         self.settings = settings
         self._shared: dict[Stream, DataFrame] = {}
@@ -69,10 +87,10 @@ class Planner:
             self._shared[stream] = self.store.publish(f"parsed/{stream.name}", self._source(stream))
 
     def compare(self, entity: Entity) -> DataFrame:
-        """Every current record with its ``action`` and the ``stored`` values; nothing is written."""
-        read = self.snapshots.read
-        rows = diff.candidates(entity, self._source(entity.stream), read, self.settings)
-        return diff.compare(entity, rows, read(entity), self.settings)
+        """Every current record with its ``action`` and ``stored`` values; nothing is written."""
+        mapped = entity.mapping(self._source(entity.stream), self.settings)
+        rows = diff.candidates(entity, mapped, self.snapshots.read)
+        return diff.compare(entity, rows, self.snapshots.read(entity), self.settings)
 
     def due(self, entity: Entity) -> DataFrame:
         """The changes that a plan made now would hold; nothing is written."""
@@ -86,14 +104,14 @@ class Planner:
         return self.store.publish(f"plans/{entity.name}", lambda: self._plan(entity), ["kind"])
 
     def plan_all(self) -> dict[Entity, DataFrame]:
-        """Write the plans of all entities whose stream is given, and return their changes."""
+        """Write the plans of all entities whose stream is given."""
 
         def plan_stream(stream: Stream) -> dict[Entity, DataFrame]:
             self.share(stream)
             return for_each(self.store.spark, fed_by(stream), self.plan)
 
         by_stream = for_each(self.store.spark, self.staged, plan_stream).values()
-        return {entity: changes_of(plan) for plans in by_stream for entity, plan in plans.items()}
+        return {entity: plan for plans in by_stream for entity, plan in plans.items()}
 
     def _source(self, stream: Stream) -> DataFrame:
         if stream in self._shared:

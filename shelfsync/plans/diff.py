@@ -32,19 +32,17 @@ def resolve(rows: DataFrame, parent: Entity, ids: DataFrame) -> DataFrame:
 
 def candidates(
     entity: Entity,
-    source: DataFrame,
+    mapped: DataFrame,
     ids_of: Callable[[Entity], DataFrame],
-    settings: Settings,
     per_extraction: bool = False,
 ) -> DataFrame:
-    """Map source rows and link them to their parents.
+    """Link mapped records to their parents and check their required values.
 
     ``reason`` is null for a record that can be sent; otherwise it says why it cannot. Each key
     has at most one such record, or one ``per_extraction``.
     """
-    rows = entity.mapping(source, settings)
-    mapped = rows.columns
-    rows = project(rows, "*", **{k: v for k, v in _MAPPING_DEFAULTS.items() if k not in mapped})
+    given = mapped.columns
+    rows = project(mapped, "*", **{k: v for k, v in _MAPPING_DEFAULTS.items() if k not in given})
     for parent in entity.parents:
         rows = resolve(rows, parent, ids_of(parent))
     required = [name for name in entity.compared if name in entity.resource.required]
@@ -53,12 +51,12 @@ def candidates(
         **{f"unresolved_{p.noun}": f"{p.id_column} IS NULL" for p in entity.parents},
     }
     rows = derive(rows, reason=f"coalesce(reason, {first_label(faults)})")
-    if "item_no" not in mapped:
+    if "item_no" not in given:
         return rows
     # Rivals for a key are rows of one order, so this window never holds more than one document.
-    rivals = "remote_id, extract_id" if per_extraction else "remote_id"
-    place = f"row_number() OVER (PARTITION BY {rivals} ORDER BY reason IS NOT NULL, src_seq, item_no)"
-    return derive(rows, reason=f"coalesce(reason, {when(f'{place} > 1', literal('repeated_key'))})")
+    rivals = "PARTITION BY remote_id, extract_id" if per_extraction else "PARTITION BY remote_id"
+    is_repeat = f"row_number() OVER ({rivals} ORDER BY reason IS NOT NULL, src_seq, item_no) > 1"
+    return derive(rows, reason=f"coalesce(reason, {first_label({'repeated_key': is_repeat})})")
 
 
 def with_stored(entity: Entity, rows: DataFrame, snapshot: DataFrame) -> DataFrame:

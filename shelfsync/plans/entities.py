@@ -61,9 +61,6 @@ class Entity:
         """Its place in the order of delivery, from 1."""
         return ENTITIES.index(self) + 1
 
-    def is_synced(self, settings: Settings) -> bool:
-        return getattr(settings, self.switch)
-
 
 PRODUCTS = Entity(
     "products",
@@ -155,3 +152,7 @@ SYNCED_STREAMS = tuple(dict.fromkeys(entity.stream for entity in ENTITIES))
 
 def fed_by(stream: Stream) -> tuple[Entity, ...]:
     return tuple(entity for entity in ENTITIES if entity.stream is stream)
+
+
+def is_synced(stream: Stream, settings: Settings) -> bool:
+    return any(getattr(settings, entity.switch) for entity in fed_by(stream))

@@ -50,7 +50,8 @@ def order_items(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
     # One shuffle by source row serves this window and any regrouping by order that follows it.
     resolved = resolve(valued, PRODUCTS, products).repartition("src_seq")
-    place = "row_number() OVER (PARTITION BY src_seq, line_key ORDER BY product_id IS NULL, line_no)"
+    rivals = "PARTITION BY src_seq, line_key"
+    place = f"row_number() OVER ({rivals} ORDER BY product_id IS NULL, line_no)"
     return project(resolved, "*", is_line=f"product_id IS NOT NULL AND {place} = 1")
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from shelfsync.functions.casts import read_as
 from shelfsync.functions.sql import INTEGER, MONEY, NUMBER, NUMBER_SUM, TEXT, literal, null
 from shelfsync.functions.text import stored_text
-from shelfsync.operators.frames import empty, project
-from shelfsync.plans.entities import Entity
-from shelfsync.sources.tables import SNAPSHOT_VALUES
+from shelfsync.operators.columns import conform, flatten
+from shelfsync.operators.frames import empty, project, union_all
+from shelfsync.plans.entities import ENTITIES, Entity
+from shelfsync.sources.tables import COLUMNS, SNAPSHOT_VALUES
 from shelfsync.storage.keyed_table import KeyedTable
 from shelfsync.storage.store import Store
 
@@ -37,8 +38,11 @@ def snapshot_columns(entity: Entity) -> dict[str, str]:
 
 
 def _as_snapshot(entity: Entity, rows: DataFrame, **computed: str) -> DataFrame:
-    columns = snapshot_columns(entity).items()
-    return project(rows, **{name: f"CAST({computed.get(name, name)} AS {of})" for name, of in columns})
+    typed = {
+        name: f"CAST({computed.get(name, name)} AS {sql_type})"
+        for name, sql_type in snapshot_columns(entity).items()
+    }
+    return project(rows, **typed)
 
 
 def rows_of(entity: Entity, exported: DataFrame) -> DataFrame:
@@ -68,6 +72,12 @@ class Snapshots:
     def read(self, entity: Entity) -> DataFrame:
         return self._table(entity).read()
 
+    def as_text(self) -> DataFrame:
+        """All seven snapshots in the form of the table ``entity_snapshots``."""
+        columns = COLUMNS["entity_snapshots"]
+        parts = [project(flatten(self.read(e)), "*", entity=literal(e.name)) for e in ENTITIES]
+        return union_all(conform(part, columns) for part in parts)
+
     def commit(self, entity: Entity, confirmed: DataFrame, label: str) -> None:
         """Apply changes that the target holds: deletes first, then whole rows. Once per label."""
         rows = _as_snapshot(entity, confirmed.where("op != 'delete'"), changed_in="extract_id")
@@ -84,5 +94,6 @@ class Snapshots:
                 seed = empty(self._store.spark, snapshot_columns(entity))
             else:
                 seed = typed_snapshot(entity, self._exported)
-            self._tables[entity] = self._store.table(f"snapshots/{entity.name}", ["remote_id"], seed)
+            name = f"snapshots/{entity.name}"
+            self._tables[entity] = self._store.table(name, ["remote_id"], seed)
         return self._tables[entity]

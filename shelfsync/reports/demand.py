@@ -27,7 +27,8 @@ _DECAYS = (0.6, 0.8, 0.9, 0.95)
 
 def line_states(report_rows: DataFrame) -> DataFrame:
     """Each order line as it last changed, with the time of its ``first_change``."""
-    lines = derive(report_rows.where(is_usable("order_number")), row_position=or_zero("row_position"))
+    keyed = report_rows.where(is_usable("order_number"))
+    lines = derive(keyed, row_position=or_zero("row_position"))
     state = "struct(change_date, src_seq, order_row_status, product_number, quantity)"
     latest = summarize(lines, *LINE, state=f"max({state})", first_change="min(change_date)")
     return latest.selectExpr(*LINE, "state.*", "first_change")
@@ -73,7 +74,7 @@ def days_of_cover(
     settings: Settings,
     last_day: date,
 ) -> DataFrame:
-    """How long each enabled product's supply lasts at the pace of the four weeks to ``last_day``."""
+    """How long each enabled product lasts at the pace of the four weeks to ``last_day``."""
     mapped = mappings.products(current_rows(streams.PRODUCTS, products), settings)
     stock = mapped.where("name IS NOT NULL AND status = 'enabled'").selectExpr(
         "remote_id AS product_number", "stock_level"
@@ -111,14 +112,12 @@ def weekly_forecast(
     """
     week = f"floor(datediff(demand_day, {literal(first_week)}) / 7)"
     lines = project(sold_lines(report_rows), "product_number", "quantity", week=week)
-    sales = project(
-        summarize(lines.where(f"week < {weeks}"), "product_number", "week", units=total("quantity")),
-        "*",
-        size="ln(1 + double(greatest(units, 0)))",
-    )
+    weekly = summarize(lines, "product_number", "week", units=total("quantity"))
+    sales = project(weekly.where(f"week < {weeks}"), "*", size="ln(1 + double(greatest(units, 0)))")
 
     def levels(origin: int) -> str:
-        weighted = (f"size * (1 - {decay}) * pow({decay}, {origin} - 1 - week)" for decay in _DECAYS)
+        age = f"{origin} - 1 - week"
+        weighted = (f"size * (1 - {decay}) * pow({decay}, {age})" for decay in _DECAYS)
         return array(or_zero(f"sum({term}) FILTER (WHERE week < {origin})") for term in weighted)
 
     products = summarize(

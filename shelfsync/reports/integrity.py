@@ -13,6 +13,7 @@ from shelfsync.functions.sql import INTEGER, NUMBER_SUM, TEXT, first_label, lite
 from shelfsync.operators.dedup import keep_first
 from shelfsync.operators.frames import project, summarize, union_all
 from shelfsync.operators.lookup import look_up
+from shelfsync.plans.changes import by_entity
 from shelfsync.plans.entities import BUY_ORDER_LINES, BUY_ORDERS, ENTITIES, RECEIPT_LINES, Entity
 from shelfsync.plans.snapshots import rows_of, stored_value
 
@@ -96,7 +97,7 @@ def with_parent_keys(entity: Entity, snapshot_of: Callable[[Entity], DataFrame])
         keys = {parent.id_column: "target_id", parent.key_column: "remote_id"}
         rows = rows.join(project(snapshot_of(parent), **keys), parent.id_column, "left")
     parent_keys = (parent.key_column for parent in entity.parents)
-    return rows.selectExpr(f"{literal(entity.name)} AS entity", "remote_id", "target_id", *parent_keys)
+    return by_entity({entity: rows}, "remote_id", "target_id", *parent_keys)
 
 
 def cascade(buy_orders: DataFrame, snapshot_of: Callable[[Entity], DataFrame]) -> DataFrame:

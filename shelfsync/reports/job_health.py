@@ -50,7 +50,7 @@ def daily_health(jobs: DataFrame) -> DataFrame:
 
 
 def duration_percentiles(jobs: DataFrame, schedule: timedelta) -> DataFrame:
-    """Per connector: sketched percentiles of its completed jobs, and how many outlast a schedule."""
+    """Per connector: sketched percentiles of its completed jobs, and how many ran too long."""
     timed = _outcomes(jobs).where("is_completed AND seconds IS NOT NULL")
     sketched = summarize(
         timed,
@@ -59,7 +59,8 @@ def duration_percentiles(jobs: DataFrame, schedule: timedelta) -> DataFrame:
         overruns=f"count_if(seconds > {int(schedule.total_seconds())})",
         marks="percentile_approx(double(seconds), array(0.5, 0.9, 0.99), 10000)",
     )
-    return project(sketched, "tap", "jobs", "overruns", p50="marks[0]", p90="marks[1]", p99="marks[2]")
+    percentiles = {"p50": "marks[0]", "p90": "marks[1]", "p99": "marks[2]"}
+    return project(sketched, "tap", "jobs", "overruns", **percentiles)
 
 
 def failure_streaks(jobs: DataFrame) -> DataFrame:
@@ -103,7 +104,8 @@ def failure_streaks(jobs: DataFrame) -> DataFrame:
 def stuck_bookmarks(bookmarks: DataFrame, jobs: DataFrame, tolerance: timedelta) -> DataFrame:
     """Bookmarks that trail their flow's last completed job by more than the tolerance."""
     marks = project(bookmarks, *PER_FLOW, "stream_name", bookmark=instant("replication_key_value"))
-    successes = summarize(_outcomes(jobs).where("is_completed"), *PER_FLOW, "start_time", n="count(*)")
+    completed = _outcomes(jobs).where("is_completed")
+    successes = summarize(completed, *PER_FLOW, "start_time", n="count(*)")
     later = look_up(successes, marks, PER_FLOW, "inner").where("start_time > bookmark")
     trailing = summarize(
         later, *marks.columns, last_success="max(start_time)", completed_since="sum(n)"

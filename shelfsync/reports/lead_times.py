@@ -93,7 +93,8 @@ def _least_squares(rows: DataFrame, features: Sequence[str], outcome: str) -> st
     steadied = covariances[:, :-1] + 1e-3 * np.eye(len(features))
     weights = np.linalg.solve(steadied, covariances[:, -1])
     intercept = means[-1] - weights @ means[:-1]
-    return " + ".join([f"{intercept:.17e}", *(f"{w:.17e} * {x}" for w, x in zip(weights, features))])
+    slopes = (f"{weight:.17e} * {feature}" for weight, feature in zip(weights, features))
+    return " + ".join([f"{intercept:.17e}", *slopes])
 
 
 def predicted_leads(leads: DataFrame, cutoff: datetime) -> DataFrame:

@@ -21,8 +21,15 @@ from shelfsync.functions.text import (
 from shelfsync.functions.times import instant, time_text
 from shelfsync.operators.dedup import keep_first
 from shelfsync.operators.frames import project, summarize, union_all
-from shelfsync.plans import entities
-from shelfsync.plans.entities import ENTITIES, Entity
+from shelfsync.plans.entities import (
+    BUY_ORDER_LINES,
+    BUY_ORDERS,
+    ENTITIES,
+    PRODUCTS,
+    SUPPLIER_PRODUCTS,
+    SUPPLIERS,
+    Entity,
+)
 from shelfsync.plans.mappings import LINK_IS_ACTIVE, LINK_NAME
 from shelfsync.plans.order_lines import IS_FREIGHT, ORDER_ITEM
 from shelfsync.plans.purchases import purchase_facts
@@ -89,42 +96,47 @@ def checked_snapshots(exported: DataFrame) -> DataFrame:
     ids = {name: name for name in SNAPSHOT_IDS}
     given = {**ids, **{name: stored_text(name) for name in SNAPSHOT_VALUES}}
     read = {**ids, **{name: read_as(given[name], of) for name, of in SNAPSHOT_VALUES.items()}}
-    problems = {
-        entity.name: problem_list(
-            entity.resource, {name: given[name] for name in entity.compared + entity.parent_ids}, read
-        )
-        for entity in ENTITIES
-    }
+
+    def problems_of(entity: Entity) -> str:
+        fields = entity.compared + entity.parent_ids
+        return problem_list(entity.resource, {name: given[name] for name in fields}, read)
+
+    problems = {entity.name: problems_of(entity) for entity in ENTITIES}
     known = exported.where(is_in("entity", problems))
     return project(known, "entity", "remote_id", **read, problems=choose("entity", problems))
 
 
-def _references(rows: DataFrame, entity: str, parents: Mapping[Entity, str]) -> DataFrame:
-    pairs = ", ".join(f"{literal(parent.name)}, string({key})" for parent, key in parents.items())
-    return rows.selectExpr(
-        f"{literal(entity)} AS entity",
-        "src_seq",
-        f"stack({len(parents)}, {pairs}) AS (parent_entity, parent_key)",
+def _needs(entity: str, keys: Mapping[Entity, str]) -> str:
+    """An array of the parents that one record of the entity names, from their keys."""
+    return array(
+        struct(entity=literal(entity), parent_entity=literal(of.name), parent_key=f"string({key})")
+        for of, key in keys.items()
     )
 
 
-def _purchase_references(purchases: DataFrame) -> DataFrame:
-    """Each order's supplier, and each of its lines' order and product, from one parse."""
+def _needed_by_links(links: DataFrame) -> DataFrame:
+    keys = {PRODUCTS: "product_number", SUPPLIERS: "supplier_agreement_number"}
+    active = current_rows(streams.LINKS, links).where(LINK_IS_ACTIVE)
+    return active.selectExpr("src_seq", f"inline({_needs(SUPPLIER_PRODUCTS.name, keys)})")
 
-    def reference(entity: Entity, parent: Entity, key: str) -> str:
-        return struct(entity=literal(entity.name), parent_entity=literal(parent.name), parent_key=key)
 
-    orders, lines = entities.BUY_ORDERS, entities.BUY_ORDER_LINES
-    of_order = array([reference(orders, entities.SUPPLIERS, "string(supplier_agreement_number)")])
-    of_line = array(
-        [
-            reference(lines, orders, "purchase_number"),
-            reference(lines, entities.PRODUCTS, "item.product_number"),
-        ]
+def _needed_by_sales(customer_orders: DataFrame) -> DataFrame:
+    shape = {name: ORDER_ITEM[name] for name in ("supply_mode", "product")}
+    items = current_rows(streams.CUSTOMER_ORDERS, customer_orders).selectExpr(
+        "src_seq", f"explode({json.items('order_rows', shape)}) AS item"
     )
-    of_lines = f"flatten(transform(items, item -> {of_line}))"
-    listed = f"if(cancelled, {of_order}, concat({of_order}, {of_lines}))"
-    return purchases.where("echo_in IS NULL").selectExpr("src_seq", f"inline({listed})")
+    of_line = _needs("sellOrderLines", {PRODUCTS: "item.product.product_number"})
+    return items.where(f"NOT {IS_FREIGHT}").selectExpr("src_seq", f"inline({of_line})")
+
+
+def _needed_by_purchases(purchase_orders: DataFrame, settings: Settings) -> DataFrame:
+    current = current_rows(streams.PURCHASE_ORDERS, purchase_orders)
+    purchases = purchase_facts(current, settings, ["product_number"]).where("echo_in IS NULL")
+    of_order = _needs(BUY_ORDERS.name, {SUPPLIERS: "supplier_agreement_number"})
+    line_keys = {BUY_ORDERS: "purchase_number", PRODUCTS: "item.product_number"}
+    of_lines = f"flatten(transform(items, item -> {_needs(BUY_ORDER_LINES.name, line_keys)}))"
+    named = f"if(cancelled, {of_order}, concat({of_order}, {of_lines}))"
+    return purchases.selectExpr("src_seq", f"inline({named})")
 
 
 def missing_parents(
@@ -135,24 +147,11 @@ def missing_parents(
     settings: Settings,
 ) -> DataFrame:
     """Each parent that current rows name but no snapshot holds, with how much it blocks."""
-    order_items = json.items("order_rows", {k: ORDER_ITEM[k] for k in ("supply_mode", "product")})
-    sold = current_rows(streams.CUSTOMER_ORDERS, customer_orders).selectExpr(
-        "src_seq", f"explode({order_items}) AS item"
-    )
-    purchases = current_rows(streams.PURCHASE_ORDERS, purchase_orders)
     named = union_all(
         [
-            _references(
-                current_rows(streams.LINKS, links).where(LINK_IS_ACTIVE),
-                entities.SUPPLIER_PRODUCTS.name,
-                {entities.PRODUCTS: "product_number", entities.SUPPLIERS: "supplier_agreement_number"},
-            ),
-            _references(
-                sold.where(f"NOT {IS_FREIGHT}"),
-                "sellOrderLines",
-                {entities.PRODUCTS: "item.product.product_number"},
-            ),
-            _purchase_references(purchase_facts(purchases, settings, ["product_number"])),
+            _needed_by_links(links),
+            _needed_by_sales(customer_orders),
+            _needed_by_purchases(purchase_orders, settings),
         ]
     )
     parent = ["parent_entity", "parent_key"]
@@ -171,7 +170,7 @@ def echoes(purchase_orders: DataFrame, exported: DataFrame, settings: Settings)
     """Current purchase orders that the target wrote, and whether one was ever sent back to it."""
     current = current_rows(streams.PURCHASE_ORDERS, purchase_orders)
     marked = purchase_facts(current, settings, ["position"]).where("echo_in IS NOT NULL")
-    sent = project(rows_of(entities.BUY_ORDERS, exported), "target_id", purchase_number="remote_id")
+    sent = project(rows_of(BUY_ORDERS, exported), "target_id", purchase_number="remote_id")
     return project(
         marked.join(sent, "purchase_number", "left"),
         "purchase_number",

@@ -18,7 +18,9 @@ from shelfsync.sources import streams
 from shelfsync.sources.staged import current_rows
 
 
-def stock_differences(products: DataFrame, availability: DataFrame, settings: Settings) -> DataFrame:
+def stock_differences(
+    products: DataFrame, availability: DataFrame, settings: Settings
+) -> DataFrame:
     """Products whose stock in the product list is not that of their latest availability rows."""
     listed = project(
         current_rows(streams.PRODUCTS, products),

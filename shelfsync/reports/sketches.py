@@ -31,7 +31,7 @@ def distinct_keys(report_rows: DataFrame) -> DataFrame:
         },
     )
     # This window is over one row per extraction.
-    so_far = {f"{name}_so_far": f"hll_union_agg({name}) OVER (ORDER BY extract_id)" for name in keys}
+    so_far = {f"{key}_so_far": f"hll_union_agg({key}) OVER (ORDER BY extract_id)" for key in keys}
     estimated = {**{name: name for name in keys}, **so_far}
     return project(
         sketches,

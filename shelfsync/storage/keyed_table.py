@@ -70,19 +70,25 @@ class KeyedTable:
         """
         if deletes is not None and self._combine:
             raise ValueError("A table that combines rows takes no deletes.")
-        versions = self._versions()
-        if any(version.label == label for version in versions):
+        if self.has(label):
             return
+        versions = self._versions()
         base, patches = self._parts(versions)
         if versions and len(patches) < PATCHES_PER_REWRITE:
-            kind, content = "patch", self._patch(rows, deletes)
+            self._add("patch", label, self._patch(rows, deletes))
         elif base is not None:
-            kind, content = "full", self._merged(self._patched(base, patches), rows, deletes)
+            self._add("full", label, self._merged(self._patched(base, patches), rows, deletes))
         elif rows is not None:
-            kind, content = "full", rows
-        else:
-            return
-        version = _Version(f"{int(versions[-1].number) + 1 if versions else 1:09d}", kind, label)
+            self._add("full", label, rows)
+
+    def replace(self, label: str, rows: DataFrame) -> None:
+        """Make the rows the table's whole content, once per label."""
+        if not self.has(label):
+            self._add("full", label, rows)
+
+    def _add(self, kind: str, label: str, content: DataFrame) -> None:
+        number = max((int(version.number) for version in self._versions()), default=0) + 1
+        version = _Version(f"{number:09d}", kind, label)
         self._folders.write_once(self._folder(version), content.write.parquet)
         reader = self._spark.read.schema(content.schema)
         self._opened[version] = reader.parquet(self._folder(version))
@@ -98,13 +104,15 @@ class KeyedTable:
         if not versions:
             return self._seed, []
         last_full = max(at for at, version in enumerate(versions) if version.kind == "full")
-        self._opened = {
-            version: self._opened.get(version) or self._spark.read.parquet(self._folder(version))
-            for version in versions[last_full:]
-        }
-        base, *patches = self._opened.values()
+        opened = {version: self._open(version) for version in versions[last_full:]}
+        self._opened = dict(opened)
+        base, *patches = opened.values()
         return base, patches
 
+    def _open(self, version: _Version) -> DataFrame:
+        known = self._opened.get(version)
+        return self._spark.read.parquet(self._folder(version)) if known is None else known
+
     def _merged(
         self, stored: DataFrame, rows: DataFrame | None, deletes: DataFrame | None
     ) -> DataFrame:

@@ -12,6 +12,9 @@ from shelfsync.functions.sql import quoted
 from shelfsync.storage.folders import Folders, fresh_shared_folder
 from shelfsync.storage.keyed_table import KeyedTable
 
+# The run of a job that has no runs: a stream must find its checkpoint again whenever it restarts.
+CONTINUOUS = "continuous"
+
 # Kept beside each output, since a partitioned one without rows has no file to take a schema from.
 _SCHEMA = "_schema.json"
 
@@ -23,7 +26,9 @@ class Store:
     share. Without a root, the store is a fresh folder under ``spark.checkpoint.dir``.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None, job: str, run_id: str):
+    def __init__(
+        self, spark: SparkSession, root: str | None, job: str = "job", run_id: str = CONTINUOUS
+    ):
         self.spark = spark
         self.root = (root or fresh_shared_folder(spark)).rstrip("/")
         self.folders = Folders(spark, self.root)
@@ -69,4 +74,5 @@ class Store:
         seed: DataFrame | None = None,
         combine: Callable[[DataFrame], DataFrame] | None = None,
     ) -> KeyedTable:
-        return KeyedTable(self.spark, self.folders, f"{self.root}/tables/{name}", key, seed, combine)
+        path = f"{self.root}/tables/{name}"
+        return KeyedTable(self.spark, self.folders, path, key, seed, combine)

@@ -9,9 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfsync.storage.store import Store
 
-# A stream has no runs: whenever it restarts, it must find its checkpoint and its batches again.
-CONTINUOUS = "continuous"
-
 
 class StreamJob(ABC):
     """Merges a stream of one input table into tables of a store."""

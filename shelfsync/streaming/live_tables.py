@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from shelfsync.delivery.targets import CREATED_ID, IS_CONFIRMED, REQUEST
@@ -20,51 +22,59 @@ _DAY = ("report_day", "warehouse")
 _REQUEST = ("entity", *REQUEST)
 
 
-class LatestAvailability(StreamJob):
+class _RunningAggregate(StreamJob):
+    """A streaming aggregation whose changed rows are merged into a table after each batch."""
+
+    output_mode = "update"
+
+    def __init__(self, store: Store, table_name: str, key: Sequence[str]):
+        super().__init__(store)
+        self._table = store.table(table_name, key)
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        if self._table.has(self.label(batch_id)):
+            # Spark commits a batch's state only when the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self._table.merge(self.label(batch_id), batch)
+
+    def table(self) -> DataFrame:
+        return self._table.read()
+
+
+class LatestAvailability(_RunningAggregate):
     """The newest stock row per product and warehouse; a late, older row never replaces it.
 
     Spark's state holds one row per key, so it is bounded by the catalog.
     """
 
-    output_mode = "update"
-
     def __init__(self, store: Store, settings: Settings):
-        super().__init__(store)
+        super().__init__(store, "latest_availability", AVAILABILITY.key)
         self._warehouses = settings.warehouses
-        self._stock = store.table("latest_availability", AVAILABILITY.key)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        counted = f"{is_usable('product_number')} AND {in_warehouses('warehouse', self._warehouses)}"
+        keyed = stream.where(is_usable("product_number"))
+        counted = keyed.where(in_warehouses("warehouse", self._warehouses))
         values = (name for name in AVAILABILITY.fields if name not in AVAILABILITY.key)
         newest = f"max({struct('change_date', 'src_seq', *values)})"
-        latest = summarize(stream.where(counted), *AVAILABILITY.key, newest=newest)
+        latest = summarize(counted, *AVAILABILITY.key, newest=newest)
         return latest.select(*AVAILABILITY.key, "newest.*")
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self._stock.merge(self.label(batch_id), batch)
-
-    def table(self) -> DataFrame:
-        return self._stock.read()
 
-
-class DeliveryStatus(StreamJob):
+class DeliveryStatus(_RunningAggregate):
     """Each request's attempts and where its last reply leaves it.
 
     Spark's state holds one small row per record and method, without any reply's body.
     """
 
-    output_mode = "update"
-
     def __init__(self, store: Store):
-        super().__init__(store)
-        self._status = store.table("delivery_status", _REQUEST)
+        super().__init__(store, "delivery_status", _REQUEST)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        writes = stream.where("http_method IN ('POST', 'PATCH', 'DELETE') AND remote_id IS NOT NULL")
+        writes = stream.where("http_method IN ('POST', 'PATCH', 'DELETE')")
         reply = struct("reply_seq", "http_status", created_id=CREATED_ID, verdict=TARGET.verdict)
-        requests = summarize(
-            project(writes, *_REQUEST, reply=reply), *_REQUEST, attempts="count(*)", last="max(reply)"
-        )
+        replies = project(writes.where("remote_id IS NOT NULL"), *_REQUEST, reply=reply)
+        requests = summarize(replies, *_REQUEST, attempts="count(*)", last="max(reply)")
         outcomes = {
             "confirmed": IS_CONFIRMED,
             "unconfirmed": "verdict != 'retry'",
@@ -80,12 +90,6 @@ class DeliveryStatus(StreamJob):
             outcome=first_label(outcomes, otherwise="retrying"),
         )
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self._status.merge(self.label(batch_id), batch)
-
-    def table(self) -> DataFrame:
-        return self._status.read()
-
 
 def _day_totals(rows: DataFrame) -> DataFrame:
     return summarize(

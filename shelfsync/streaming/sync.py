@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 
 from shelfsync.delivery.run import SyncRun
 from shelfsync.delivery.targets import Target
-from shelfsync.functions.sql import literal
-from shelfsync.operators.frames import project, summarize, union_all
+from shelfsync.operators.frames import project, summarize
 from shelfsync.parallel import together
 from shelfsync.plans import diff, history
+from shelfsync.plans.changes import by_entity, changes_of, mapping_input, with_embedded_lines
 from shelfsync.plans.entities import Entity, fed_by
-from shelfsync.plans.planner import changes_of, mapping_input, with_embedded_lines
 from shelfsync.plans.snapshots import Snapshots
 from shelfsync.settings import Settings
 from shelfsync.sources.staged import rows_per_extraction
@@ -22,13 +21,6 @@ from shelfsync.storage.store import Store
 from shelfsync.streaming.base import StreamJob
 
 
-def _tagged(frames: dict[Entity, DataFrame], *columns: str) -> DataFrame:
-    return union_all(
-        rows.selectExpr(f"{literal(entity.name)} AS entity", *columns)
-        for entity, rows in frames.items()
-    )
-
-
 def _highest_ids(ids: DataFrame) -> DataFrame:
     return summarize(ids, "entity", target_id="max(target_id)")
 
@@ -44,7 +36,8 @@ class _SnapshotJob(StreamJob):
         self._settings = settings
 
     def table(self) -> DataFrame:
-        return _tagged({entity: self._snapshots.read(entity) for entity in self._entities}, "*")
+        stored = {entity: self._snapshots.read(entity) for entity in self._entities}
+        return by_entity(stored, "*")
 
 
 class MirrorSync(_SnapshotJob):
@@ -67,9 +60,8 @@ class MirrorSync(_SnapshotJob):
         # All plans are stored before any snapshot moves, so a repeated batch finds them again and
         # does not compare children with parents that are already a batch ahead.
         plans = self._write_plans(batch, f"batches/{batch_id}")
-        accepted = _tagged(plans, "remote_id", "target_id", "extract_id", "reason").where(
-            "reason IS NULL"
-        )
+        records = by_entity(plans, "remote_id", "target_id", "extract_id", "reason")
+        accepted = records.where("reason IS NULL")
         seen = summarize(accepted, "entity", "remote_id", seen_in="max(extract_id)")
         label = self.label(batch_id)
         together(
@@ -87,27 +79,38 @@ class MirrorSync(_SnapshotJob):
         return self._seen.read()
 
     def _write_plans(self, batch: DataFrame, folder: str) -> dict[Entity, DataFrame]:
-        settings = self._settings
-        source = mapping_input(self._stream, rows_per_extraction(self._stream, batch), settings)
+        chosen = rows_per_extraction(self._stream, batch)
+        source = mapping_input(self._stream, chosen, self._settings)
         if len(self._entities) > 1:
             source = self.store.publish(f"{folder}/parsed", source)
         highest_ids = dict(self._issued.read().collect())
         plans: dict[Entity, DataFrame] = {}
-
-        def ids_of(parent: Entity) -> DataFrame:
-            stored = self._snapshots.read(parent)
-            if parent in plans:
-                return history.ids_over_time(stored, changes_of(plans[parent]))
-            return stored
-
         for entity in self._entities:
-            rows = diff.candidates(entity, source, ids_of, settings, per_extraction=True)
-            highest_id = highest_ids.get(entity.name) or 0
-            plan = history.plan_in_turn(entity, rows, ids_of(entity), highest_id, settings)
-            whole = with_embedded_lines(entity, plan, self._snapshots)
-            plans[entity] = self.store.publish(f"{folder}/{entity.name}", whole, ["kind"])
+            plan = partial(self._plan, entity, source, plans, highest_ids.get(entity.name) or 0)
+            plans[entity] = self.store.publish(f"{folder}/{entity.name}", plan, ["kind"])
         return plans
 
+    def _plan(
+        self, entity: Entity, source: DataFrame, earlier: dict[Entity, DataFrame], highest_id: int
+    ) -> DataFrame:
+        mapped = entity.mapping(source, self._settings)
+
+        def touched(of: Entity, key: str) -> DataFrame:
+            # A small batch's keys are broadcast, which spares a large snapshot its shuffle.
+            keys = project(mapped, remote_id=key)
+            return self._snapshots.read(of).join(keys, "remote_id", "left_semi")
+
+        def ids_of(parent: Entity) -> DataFrame:
+            if parent not in earlier:
+                return self._snapshots.read(parent)
+            stored = touched(parent, parent.key_column)
+            return history.ids_over_time(stored, changes_of(earlier[parent]))
+
+        rows = diff.candidates(entity, mapped, ids_of, per_extraction=True)
+        stored = touched(entity, "remote_id")
+        plan = history.plan_in_turn(entity, rows, stored, highest_id, self._settings)
+        return with_embedded_lines(entity, plan, self._snapshots)
+
 
 class DeliveringSync(_SnapshotJob):
     """Makes a full sync run of every batch, for a target that must confirm each request.

@@ -118,7 +118,8 @@ def extract_tenant_documents(tables):
 
 def extract_linked_connectors(tables):
     common = "domain label type category connection_name connector_props"
-    of_sources = "connect_ui_params config_fetched default_import_scheduler default_export_scheduler"
+    of_sources = """connect_ui_params config_fetched default_import_scheduler
+        default_export_scheduler"""
     rows = [
         _context(reply)
         | _texts(record, common, connector=key, is_forked="isForked", field_map="fieldMap")
@@ -179,7 +180,8 @@ def normalize_bookmarks(tables):
             if isinstance(mark, dict):
                 form = "object"
             elif mark not in (None, "") and name in keys:
-                form, mark = "scalar", {"replication_key": keys[name], "replication_key_value": mark}
+                form = "scalar"
+                mark = {"replication_key": keys[name], "replication_key_value": mark}
             else:
                 form, mark = "empty", {}
             rows.append(
@@ -271,7 +273,8 @@ def advance_bookmarks(tables):
 
 
 def unwrap_responses(tables):
-    found = [("commerce", r, at["item_no"], record) for r, at, record in commerce.page_records(tables)]
+    pages = commerce.page_records(tables)
+    found = [("commerce", reply, at["item_no"], record) for reply, at, record in pages]
     found += [
         ("platform", reply, no, record)
         for stream in ("flows", "linked_flows", "linked_sources", "linked_targets", "jobs")
@@ -299,8 +302,10 @@ def verdict(side, reply):
         return "retry"
     if side == "platform" and status in (400, 404):
         return "skip"
-    pairs = (("deadlock", "rerun the transaction"), ("timeout", "expired"), ("timeout", "execution"))
-    if status == 400 and any(a in body.lower() and b in body.lower() for a, b in pairs):
+    words = body.lower()
+    deadlock = "deadlock" in words and "rerun the transaction" in words
+    timeout = "timeout" in words and ("expired" in words or "execution" in words)
+    if status == 400 and (deadlock or timeout):
         return "retry"
     return "fatal" if status >= 400 else "ok"
 
@@ -396,7 +401,8 @@ def job_failure_streaks(tables):
 
 
 def stale_bookmarks(tables):
-    done = [j for j in extract_job_history(tables) if j["status"] == "COMPLETED" and j["start_time"]]
+    started = [job for job in extract_job_history(tables) if job["start_time"]]
+    done = [job for job in started if job["status"] == "COMPLETED"]
     by_flow = group(done, "tenant_id", "flow_id")
     rows = []
     for mark in normalize_bookmarks(tables):

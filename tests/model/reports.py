@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import UTC, date, datetime
+from operator import gt
 from statistics import mean, median
 
 from tests.model import sync
@@ -79,7 +80,7 @@ def snapshot_key_delta(tables):
 
 
 def validate_entity_records(tables):
-    optional = ("ean_code", "article_code", "sku_code", "status", "price", "delivery_time", "completed")
+    optional = "ean_code article_code sku_code status price delivery_time completed".split()
     readers = dict.fromkeys(COUNTS, whole) | dict.fromkeys(AMOUNTS, number)
     readers |= dict.fromkeys(TIMES, moment)
     rows = []
@@ -211,12 +212,13 @@ def reconcile_stock_sources(tables):
         product: max(sum(int(row["available_balance_now"] or 0) for row in rows), 0)
         for (product,), rows in group(stream_latest_availability(tables), "product_number").items()
     }
+    in_both = listed.keys() & reported.keys()
     return [
         {
             "product_number": key,
             "listed_stock": listed.get(key),
             "reported_stock": reported.get(key),
-            "difference": listed[key] - reported[key] if key in listed and key in reported else None,
+            "difference": listed[key] - reported[key] if key in in_both else None,
         }
         for key in {*listed, *reported}
         if listed.get(key) != reported.get(key)
@@ -261,7 +263,7 @@ def reconcile_buy_order_totals(tables):
             "gap": (order["total_value"] or 0) - _sum(lines, "subtotal_value"),
             "ordered": _sum(lines, "quantity"),
             "received": sum(received),
-            "over_received": sum(got > (line["quantity"] or 0) for line, got in zip(lines, received)),
+            "over_received": sum(map(gt, received, (line["quantity"] or 0 for line in lines))),
         }
         if row["gap"] or row["over_received"]:
             rows.append(row)
@@ -287,7 +289,8 @@ def recreate_cascade(tables):
 def snapshot_orphans(tables):
     held = {(row["entity"], row["target_id"]) for row in tables["entity_snapshots"]}
     return [
-        pick(row, "entity remote_id target_id") | {"parent_entity": parent, "parent_id": row[column]}
+        pick(row, "entity remote_id target_id")
+        | {"parent_entity": parent, "parent_id": row[column]}
         for row in tables["entity_snapshots"]
         for column, parent in PARENTS.get(row["entity"], {}).items()
         if (parent, row[column]) not in held
@@ -336,7 +339,7 @@ def daily_product_demand(tables):
     by_product = group(live, "product_number")
     rows = []
     for (product, day), lines in group(live, "product_number", "demand_day").items():
-        recent = [line for line in by_product[product,] if 0 <= (day - line["demand_day"]).days < 28]
+        recent = [old for old in by_product[product,] if 0 <= (day - old["demand_day"]).days < 28]
         rows.append(
             {
                 "product_number": product,
@@ -350,6 +353,23 @@ def daily_product_demand(tables):
     return rows
 
 
+def stream_daily_report_counts(tables):
+    records = [
+        row | {"report_day": row["change_date"].date(), "warehouse": row["warehouse"] or ""}
+        for row in distinct(tables["reports_order_rows"])
+    ]
+    return [
+        pick(rows[0], "report_day warehouse")
+        | {
+            "records": len(rows),
+            "units": _sum(rows, "quantity"),
+            "cancelled": sum(trim(row["order_row_status"]) == "Cancelled" for row in rows),
+            "last_change": max(row["change_date"] for row in rows),
+        }
+        for rows in group(records, "report_day", "warehouse").values()
+    ]
+
+
 def stock_cover(tables):
     sold, ordered = Counter(), Counter()
     for row in daily_product_demand(tables):

@@ -6,15 +6,17 @@ from decimal import Decimal
 from fractions import Fraction
 from itertools import count
 
-from tests.model.commerce import EXTRACTS
+from tests.model.commerce import EXTRACTS, extract_commerce_run
 from tests.model.platform import verdict
 from tests.model.values import (
+    KEYS,
     RUN_TIME,
     WAREHOUSES,
     Written,
     cents,
     current,
     dig,
+    distinct,
     dump,
     first_given,
     group,
@@ -52,6 +54,13 @@ OWNERS = {
     "buyOrderLines": "buy_order_id",
     "receiptLines": "buy_order_line_id",
 }
+STREAMS = {
+    "products": "products",
+    "suppliers": "supplier_agreements",
+    "supplierProducts": "product_supplier_agreements",
+    "sellOrders": "customer_orders",
+    **dict.fromkeys(OWNERS, "purchase_orders"),
+}
 METHODS = {"delete": "DELETE", "create": "POST", "update": "PATCH"}
 COUNTS = ("stock_level", "delivery_time", "quantity")
 AMOUNTS = ("price", "total_value", "subtotal_value")
@@ -162,32 +171,30 @@ def _products(tables, state):
             "unlimited_stock": False,
             "created_at_remote": second(row["create_date"]),
         }
-        if values["name"]:
-            yield row["product_number"], values
+        yield row["product_number"], values
 
 
 def _suppliers(tables, state):
     for row in current(tables, "supplier_agreements"):
-        if name := name_of(row["name"]):
-            values = {"name": name, "delivery_time": stated_days(row)}
-            yield str(row["supplier_agreement_number"]), values
+        values = {"name": name_of(row["name"]), "delivery_time": stated_days(row)}
+        yield str(row["supplier_agreement_number"]), values
 
 
 def _supplier_products(tables, state):
     for row in filter(is_active, current(tables, "product_supplier_agreements")):
         product, agreement = row["product_number"], str(row["supplier_agreement_number"])
         net = (row["price"] or 0) / (1 + Fraction(max(row["vat_percent"] or 0, 0), 100))
-        agreed = (row[f"supplier_agreement_{k}_leadtime_hours"] for k in ("production", "transport"))
+        steps = ("production", "transport")
+        agreed = _days(*(row[f"supplier_agreement_{step}_leadtime_hours"] for step in steps))
         values = {
             "product_id": _id(state, "products", product),
             "supplier_id": _id(state, "suppliers", agreement),
             "name": link_name(row),
             "sku_code": _code(row["supplier_product_number"], 100),
             "price": max(limited(cents(net)), 0),
-            "delivery_time": first_given(_days(row["manufacturing_lead_time_hour"]), _days(*agreed)),
+            "delivery_time": first_given(_days(row["manufacturing_lead_time_hour"]), agreed),
         }
-        if values["name"]:
-            yield f"{product}_{agreement}", values
+        yield f"{product}_{agreement}", values
 
 
 def _sell_orders(tables, state):
@@ -202,8 +209,7 @@ def _sell_orders(tables, state):
             "lines": lines_of(row, state),
             "items": items(row["order_rows"]),
         }
-        if values["placed"]:
-            yield row["order_number"], values | {"order_lines": list(values["lines"].values())}
+        yield row["order_number"], values | {"order_lines": list(values["lines"].values())}
 
 
 def _buy_orders(tables, state):
@@ -216,33 +222,32 @@ def _buy_orders(tables, state):
             "completed": completion(row),
             "cancelled": trim(row["status"]) == "Cancelled",
         }
-        if values["placed"] and not echo_places(row):
-            yield row["purchase_number"], values
+        yield row["purchase_number"], values | {"echo": bool(echo_places(row))}
 
 
 def _purchase_items(tables):
     for row in current(tables, "purchase_orders"):
         if not echo_places(row) and trim(row["status"]) != "Cancelled":
             for item in items(row["purchase_rows"]):
-                if usable(text(item.get("productNumber"))):
-                    yield row, item, _line_key(row["purchase_number"], item)
+                key = _line_key(row["purchase_number"], item)
+                yield row, item, key, text(item.get("productNumber"))
 
 
 def _buy_order_lines(tables, state):
-    for row, item, key in _purchase_items(tables):
+    for row, item, key, product in _purchase_items(tables):
         dates = (second(item.get(name)) for name in ("expectedDeliveryDate", "statusChangeDate"))
         values = {
             "buy_order_id": _id(state, "buyOrders", row["purchase_number"]),
-            "product_id": _id(state, "products", text(item["productNumber"])),
+            "product_id": _id(state, "products", product),
             "quantity": limited(int(figure(item, "purchaseDataPurchaseUnit", "quantity"))),
             "subtotal_value": limited(cents(worth(item, "purchaseDataProductUnit"))),
             "updated_at": first_given(*dates),
         }
-        yield key, values
+        yield key, values | {"missing_product": not usable(product)}
 
 
 def _receipt_lines(tables, state):
-    for row, item, key in _purchase_items(tables):
+    for row, item, key, product in _purchase_items(tables):
         stored = dig(state["receiptLines"], f"RL-{key}", "occurred")
         times = (item.get("statusChangeDate"), row["shipped_date"], stored, RUN_TIME)
         values = {
@@ -250,7 +255,8 @@ def _receipt_lines(tables, state):
             "quantity": int(figure(item, "purchaseDataPurchaseUnit", "receivedQuantity")),
             "occurred": first_given(*map(second, times)),
         }
-        if _says(row["is_received"], "true", "1") and 1 <= values["quantity"] <= 9999999:
+        is_received = _says(row["is_received"], "true", "1")
+        if is_received and usable(product) and 1 <= values["quantity"] <= 9999999:
             yield f"RL-{key}", values
 
 
@@ -265,12 +271,22 @@ MAPPINGS = {
 }
 
 
-def accepted(entity, tables, state):
-    records = {}
+def _judged(entity, tables, state):
+    """Each mapped record with the first reason not to send it, if there is one."""
+    taken = set()
     for key, values in MAPPINGS[entity](tables, state):
-        if all(values[parent] is not None for parent in PARENTS.get(entity, ())):
-            records.setdefault(key, values)
-    return records
+        reasons = [reason for reason in ("echo", "missing_product") if values.get(reason)]
+        reasons += [f"missing_{name}" for name in ("name", "placed") if not values.get(name, True)]
+        absent = (column for column in PARENTS.get(entity, ()) if values[column] is None)
+        reasons += [f"unresolved_{column.removesuffix('_id')}" for column in absent]
+        reasons += ["repeated_key"] * (key in taken)
+        if not reasons:
+            taken.add(key)
+        yield key, values, first_given(*reasons)
+
+
+def accepted(entity, tables, state):
+    return {key: values for key, values, reason in _judged(entity, tables, state) if not reason}
 
 
 def differing(entity, values, stored):
@@ -303,8 +319,12 @@ def plan_all(tables, state=None):
     return [change for entity in MAPPINGS for change in plan(entity, tables, state)]
 
 
+def _fields(entity):
+    return " ".join(["remote_id", *PARENTS.get(entity, ()), COMPARED[entity]])
+
+
 def _planned(entity, also=""):
-    columns = f"remote_id op target_id {' '.join(PARENTS.get(entity, ()))} {COMPARED[entity]} {also}"
+    columns = f"op target_id {_fields(entity)} {also}"
     return lambda tables: [pick(c, columns) for c in plan(entity, tables, snapshots(tables))]
 
 
@@ -326,8 +346,10 @@ def stream_delivery_status(tables):
         last = max(replies, key=lambda reply: reply["reply_seq"])
         status = last["http_status"]
         success = status in range(200, 300)
-        new_id = whole(dig(load(last["body"]), "data", "id")) if success and method == "POST" else None
-        done = {"POST": new_id is not None, "PATCH": status == 200, "DELETE": success or status == 404}
+        is_create = success and method == "POST"
+        new_id = whole(dig(load(last["body"]), "data", "id")) if is_create else None
+        is_gone = success or status == 404
+        done = {"POST": new_id is not None, "PATCH": status == 200, "DELETE": is_gone}
         if done[method]:
             outcome = "confirmed"
         elif verdict("target", last) != "retry":
@@ -369,7 +391,8 @@ def sync_all_entities(tables):
     for entity in MAPPINGS:
         changes = _sync(entity, tables, state, answers)
         planned = Counter(change["op"] for change in changes)
-        done = Counter(c["op"] for c in changes if c["answer"] and c["answer"]["http_status"] != 404)
+        confirmed = [change for change in changes if change["answer"]]
+        done = Counter(c["op"] for c in confirmed if c["answer"]["http_status"] != 404)
         rows.append(
             {"entity": entity, "snapshot_rows": len(state[entity])}
             | {f"planned_{op}s": planned[op] for op in METHODS}
@@ -408,14 +431,14 @@ def _as_text(value):
     if isinstance(value, (Fraction, int)):
         return format(Decimal(value.numerator) / value.denominator, "f")
     if isinstance(value, list):
-        balances = [Written(_as_text(entry["available_balance"])) for entry in value]
-        return dump([pick(e, "warehouse") | {"availableBalance": b} for e, b in zip(value, balances)])
+        stock = [(e["warehouse"], Written(_as_text(e["available_balance"]))) for e in value]
+        return dump([{"warehouse": code, "availableBalance": units} for code, units in stock])
     return value
 
 
-def sync_from_responses(tables):
+def _staged_responses(tables):
     texts = ("enabled", "inactive", "is_received", "warehouse_stock")
-    staged = {
+    return tables | {
         name: [
             row
             | {column: _as_text(row.get(column)) for column in texts}
@@ -424,7 +447,30 @@ def sync_from_responses(tables):
         ]
         for name, (extract, _) in EXTRACTS.items()
     }
-    return _change_list(plan_all(staged, snapshots(tables)))
+
+
+def sync_from_responses(tables):
+    return _change_list(plan_all(_staged_responses(tables)))
+
+
+def run_scheduled_sync(tables):
+    marks = {row["stream_name"]: row["bookmark"] for row in extract_commerce_run(tables)}
+    summary = sync_all_entities(_staged_responses(tables))
+    return [row | {"bookmark": marks[STREAMS[row["entity"]]]} for row in summary]
+
+
+def held_back_counts(tables):
+    state, counts = snapshots(tables), Counter()
+    for entity, stream in STREAMS.items():
+        keyless = [r for r in distinct(tables[stream]) if not usable(*map(r.get, KEYS[stream]))]
+        counts.update((entity, "bad_key") for _ in keyless)
+        counts.update((entity, why) for _, _, why in _judged(entity, tables, state) if why)
+    kinds = {"echo": "echoes", "unresolved": "unresolved"}
+    return [
+        {"entity": entity, "reason": reason, "records": records}
+        | {"kind": kinds.get(reason.split("_")[0], "rejects")}
+        for (entity, reason), records in counts.items()
+    ]
 
 
 def commit_replies(tables):
@@ -475,8 +521,7 @@ def _members(values, ids_as_text=True):
 
 def _attributes(change, with_lines=True):
     entity = change["entity"]
-    also = {"products": "unlimited_stock created_at_remote", "sellOrders": "order_lines" * with_lines}
-    names = f"remote_id {COMPARED[entity]} {' '.join(PARENTS.get(entity, ()))} {also.get(entity, '')}"
+    names = f"{_fields(entity)} unlimited_stock created_at_remote" + " order_lines" * with_lines
     values = pick(change, names) | {"remote_data_synced_to_date": RUN_TIME}
     return _members(values, ids_as_text=entity != "buyOrderLines")
 
@@ -524,7 +569,8 @@ def write_outbox(tables):
 
 
 def _extractions(tables, stream):
-    return [(no, {stream: rows}) for (no,), rows in sorted(group(tables[stream], "extract_id").items())]
+    by_extraction = sorted(group(tables[stream], "extract_id").items())
+    return [(extract_id, {stream: rows}) for (extract_id,), rows in by_extraction]
 
 
 def stream_sync_products(tables):
@@ -546,6 +592,16 @@ def stream_sync_sell_orders(tables):
     return [pick(row, columns) | {"seen": key in seen} for key, row in state["sellOrders"].items()]
 
 
+def stream_deliver_sell_orders(tables):
+    """The older half of the extractions is synced first, and then everything."""
+    state, answers, orders = snapshots(tables), _logged_answers(tables), tables["customer_orders"]
+    extractions = [order["extract_id"] for order in orders] or [0]
+    middle = (min(extractions) + max(extractions) + 1) // 2
+    for known in ([order for order in orders if order["extract_id"] < middle], orders):
+        _sync("sellOrders", {"customer_orders": known}, state, answers)
+    return [pick(row, f"target_id {_fields('sellOrders')}") for row in state["sellOrders"].values()]
+
+
 def stream_sync_purchases(tables):
     state, answers = snapshots(tables) | {entity: {} for entity in OWNERS}, _confirming()
     for _, batch in _extractions(tables, "purchase_orders"):

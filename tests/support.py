@@ -41,14 +41,16 @@ def rows_of(frame):
 
 @cache
 def load_tables(data_dir):
-    return {name: _plain(pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()) for name in TABLES}
+    files = {name: pq.read_table(f"{data_dir}/{name}.parquet") for name in TABLES}
+    return {name: _plain(table.to_pylist()) for name, table in files.items()}
 
 
 def write_tables(folder, **tables):
     """Write all input tables; those not given are empty, and columns not given are null."""
 
     def storable(value):
-        return Decimal(value.numerator) / value.denominator if isinstance(value, Fraction) else value
+        is_exact = isinstance(value, Fraction)
+        return Decimal(value.numerator) / value.denominator if is_exact else value
 
     Path(folder).mkdir(parents=True, exist_ok=True)
     for name in TABLES:
