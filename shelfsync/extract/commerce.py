@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from shelfsync.extract.replies import explode_records, good_documents
 from shelfsync.functions import json
+from shelfsync.functions.casts import convert
 from shelfsync.functions.numbers import or_zero
 from shelfsync.functions.sql import (
     FLAG,
@@ -24,7 +25,6 @@ from shelfsync.functions.sql import (
 )
 from shelfsync.functions.text import in_warehouses, non_empty
 from shelfsync.functions.times import midnight
-from shelfsync.operators.columns import as_text
 from shelfsync.operators.dedup import keep_first
 from shelfsync.operators.frames import derive, project, summarize, union_all
 from shelfsync.operators.lookup import look_up
@@ -313,10 +313,7 @@ def as_staged(stream: Stream, extracted: DataFrame) -> DataFrame:
         entry = struct(warehouse="entry.warehouse", availableBalance="entry.available_balance")
         renamed = f"transform(warehouse_stock, entry -> {entry})"
         extracted = derive(extracted, warehouse_stock=renamed)
-    types = dict(extracted.dtypes)
-    columns = {
-        name: as_text(name, types[name]) if stream.staged_columns[name] == TEXT else name
-        for name in stream.fields
-    }
+    types, staged_types = dict(extracted.dtypes), stream.staged_columns
+    columns = {name: convert(name, types[name], staged_types[name]) for name in stream.fields}
     arrival = "CAST(response_seq AS decimal(19,0)) * 10000000000 + item_no"
     return project(extracted, "extract_id", src_seq=arrival, **columns)

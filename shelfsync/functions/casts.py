@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from shelfsync.functions import json
 from shelfsync.functions.numbers import cents, integer, number
 from shelfsync.functions.sql import (
     FLAG,
@@ -15,7 +16,7 @@ from shelfsync.functions.sql import (
     when,
 )
 from shelfsync.functions.text import strict_flag
-from shelfsync.functions.times import instant
+from shelfsync.functions.times import exact_time_text, instant
 
 _READERS = {
     TEXT: lambda text: text,
@@ -34,12 +35,21 @@ def read_as(text: str, sql_type: str) -> str:
     return _READERS[sql_type](text)
 
 
+def as_text(value: str, sql_type: str) -> str:
+    """A value as text that reads back equal: nested values as JSON, instants in ISO 8601."""
+    if sql_type.startswith(("struct", "array", "map")):
+        return json.write(value)
+    if sql_type == "timestamp_ntz":
+        return f"replace(string({value}), ' ', 'T')"
+    return exact_time_text(value) if sql_type == TIME else f"string({value})"
+
+
 def convert(value: str, from_type: str, to_type: str) -> str:
     """Bring a column of any type to a declared one; null where that would change its meaning."""
     if from_type == to_type:
         return value
-    if from_type == TEXT or to_type == INTEGER:
-        return read_as(f"string({value})", to_type)
+    if from_type == TEXT or to_type in (TEXT, INTEGER, TIME):
+        return read_as(as_text(value, from_type), to_type)
     if to_type in (MONEY, MONEY_SUM):
         return cents(value, to_type)
     return f"try_cast({value} AS {to_type})"

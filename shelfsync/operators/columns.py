@@ -6,10 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from shelfsync.functions import json
-from shelfsync.functions.casts import convert
-from shelfsync.functions.sql import TIME, literal, quoted
-from shelfsync.functions.times import exact_time_text
+from shelfsync.functions.casts import as_text, convert
+from shelfsync.functions.sql import literal, quoted
 from shelfsync.operators.frames import project
 
 
@@ -44,13 +42,6 @@ def conform(
     return project(rows, **{name: column(name, sql_type) for name, sql_type in columns.items()})
 
 
-def as_text(column: str, sql_type: str) -> str:
-    """A column as text that reads back equal: nested values as JSON, instants in ISO 8601."""
-    if sql_type.startswith(("struct", "array", "map")):
-        return json.write(column)
-    return exact_time_text(column) if sql_type == TIME else f"string({column})"
-
-
 def flatten(rows: DataFrame) -> DataFrame:
     """Turn every column into text, for flat files."""
     return project(rows, **{name: as_text(quoted(name), of) for name, of in rows.dtypes})

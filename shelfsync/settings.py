@@ -32,8 +32,8 @@ class Settings:
         echo_marker: Text by which purchase orders that the target wrote are recognised.
         account_id: The merchant's account at the target.
         coupling_id: The connection within that account.
-        start_date: Time text from which a stream without a bookmark is read.
-        end_date: Time text up to which streams are read.
+        start_date: The ISO 8601 time from which a stream without a bookmark is read.
+        end_date: The ISO 8601 time up to which streams are read.
         sync_buy_orders: Also covers buy order lines and receipts.
         keep_credentials: Whether platform tables keep credentials and connector settings.
     """
@@ -55,8 +55,9 @@ class Settings:
     def __post_init__(self) -> None:
         if not self.echo_marker:
             raise ValueError("An empty echo_marker would hold back every purchase order.")
-        for bound in filter(None, (self.start_date, self.end_date)):
-            as_utc(bound)
+        for name in ("start_date", "end_date"):
+            if bound := getattr(self, name):
+                object.__setattr__(self, name, datetime.fromisoformat(bound).isoformat())
         object.__setattr__(self, "run_time", as_utc(self.run_time).replace(microsecond=0))
         object.__setattr__(self, "warehouses", warehouse_codes(self.warehouses))
 

@@ -2,3 +2,17 @@
 
 Each function is named after its job, takes the input tables as lists of dicts, and returns rows.
 """
+
+from tests.model import commerce, platform, reports, sync
+
+# Values that a job is free to choose.
+OPEN_COLUMNS = {
+    "sync_first_load": ["target_id"],
+    "stream_sync_purchases": ["target_id"],
+    "product_history": ["fingerprint"],
+}
+
+
+def model_of(job_name):
+    found = (getattr(part, job_name, None) for part in (commerce, platform, sync, reports))
+    return next(filter(None, found), None)

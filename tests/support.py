@@ -35,14 +35,17 @@ def _plain(value):
     return [_plain(element) for element in value] if isinstance(value, list) else value
 
 
+def arrow_rows(table):
+    return _plain(table.to_pylist())
+
+
 def rows_of(frame):
-    return _plain(frame.toArrow().to_pylist())
+    return arrow_rows(frame.toArrow())
 
 
 @cache
 def load_tables(data_dir):
-    files = {name: pq.read_table(f"{data_dir}/{name}.parquet") for name in TABLES}
-    return {name: _plain(table.to_pylist()) for name, table in files.items()}
+    return {name: arrow_rows(pq.read_table(f"{data_dir}/{name}.parquet")) for name in TABLES}
 
 
 def write_tables(folder, **tables):
@@ -85,3 +88,19 @@ def assert_same_rows(actual, expected):
         detail = (unexpected + missing)[:2]
     if unexpected or missing:
         raise AssertionError(f"{len(unexpected)} rows unexpected, {len(missing)} missing: {detail}")
+
+
+def values_of(frame, *columns):
+    """The sorted rows of some columns: as tuples, or as plain values for a single column."""
+    rows = [tuple(row.values()) for row in rows_of(frame.selectExpr(*columns))]
+    return [row[0] if len(row) == 1 else row for row in sorted(rows, key=repr)]
+
+
+def written(spark, store_dir, name):
+    """Read an output of the only run in a store that has it."""
+    (path,) = Path(store_dir, "runs").glob(f"*/*/{name}")
+    return spark.read.parquet(str(path))
+
+
+def files_in(folder):
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
