@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shelfsync.functions import json
-from shelfsync.functions.sql import TIME, camel_case, literal, struct
+from shelfsync.functions.sql import TIME, camel_case, literal, struct, when
 from shelfsync.functions.text import composite_key
 from shelfsync.functions.times import time_text
 from shelfsync.operators.frames import project, summarize, union_all
@@ -33,6 +33,9 @@ def with_attributes(rows: DataFrame, resource: Resource, settings: Settings) ->
         for name, sql_type in resource.fields.items()
         if name in present
     }
+    is_create = "op = 'create'" if "op" in present else "true"
+    for name, default in resource.create_defaults.items():
+        members.setdefault(camel_case(name), when(is_create, literal(default)))
     if resource.stamped:
         members["remoteDataSyncedToDate"] = time_text(literal(settings.run_time))
     return project(typed, "*", attributes=json.write(struct(**members)))

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame
 from shelfsync.delivery import outbox
 from shelfsync.delivery.targets import Target, with_answers
 from shelfsync.functions.sql import literal
-from shelfsync.operators.dedup import keep_first
 from shelfsync.operators.frames import listing, project, summarize, union_all
 from shelfsync.parallel import for_each, together
 from shelfsync.plans.changes import ChangeFinder, by_entity, change_list, changes_of
 from shelfsync.plans.entities import ENTITIES, PRODUCTS, SUPPLIERS, Entity, fed_by, is_synced
 from shelfsync.plans.snapshots import Snapshots
 from shelfsync.settings import Settings
+from shelfsync.sources.staged import current_rows
 from shelfsync.sources.streams import Stream
 from shelfsync.storage.store import Store
 
@@ -126,5 +126,4 @@ class SyncRun:
         waiting = [self.plans[entity].where("kind = 'unresolved'") for entity in fed_by(stream)]
         unfinished = union_all(rows.select("src_seq") for rows in unconfirmed + waiting)
         rows = self._finder.staged[stream].join(unfinished, "src_seq", "left_semi")
-        once_each = keep_first(rows, ["src_seq"], "extract_id")
-        self._carried[stream].replace(self._store.run_label, once_each)
+        self._carried[stream].replace(self._store.run_label, current_rows(stream, rows))

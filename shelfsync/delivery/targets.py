@@ -49,7 +49,7 @@ def deleted_keys(replies: DataFrame) -> DataFrame:
 
 
 def logged_in(replies: DataFrame) -> Target:
-    """A target whose answers a sender has logged in ``target_replies``."""
+    """A target whose answers to this run's requests a sender has logged in ``target_replies``."""
 
     def answer(entity: Entity, requests: DataFrame, snapshot: DataFrame) -> DataFrame:
         return last_answers(replies.where(f"entity = {literal(entity.name)}"))

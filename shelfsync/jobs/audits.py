@@ -40,7 +40,7 @@ def rejected_records(
 ) -> DataFrame:
     """Write the staged records that the sync drops for a bad key, name or date."""
     store = Store(spark, store_dir, "rejected_records", settings.run_id)
-    rejected = quality.rejected_records(read_staged(spark, data_dir))
+    rejected = quality.rejected_records(read_staged(spark, data_dir, settings))
     return store.publish("records", rejected).drop("record")
 
 

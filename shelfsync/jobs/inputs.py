@@ -10,14 +10,22 @@ from shelfsync.plans.changes import ChangeFinder
 from shelfsync.plans.entities import SYNCED_STREAMS
 from shelfsync.plans.snapshots import Snapshots
 from shelfsync.settings import Settings
+from shelfsync.sources.staged_files import load_staged
 from shelfsync.sources.streams import Stream
 from shelfsync.sources.tables import read_optional
 from shelfsync.storage.store import Store
 
 
 def read_staged(
-    spark: SparkSession, data_dir: str, streams: Sequence[Stream] = SYNCED_STREAMS
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings,
+    streams: Sequence[Stream] = SYNCED_STREAMS,
 ) -> dict[Stream, DataFrame]:
+    if settings.foreign_files:
+        # A later run's files must count as a later extraction.
+        extract_id = int(settings.run_time.timestamp())
+        return {stream: load_staged(spark, data_dir, stream, extract_id) for stream in streams}
     return {stream: read_optional(spark, data_dir, stream.name) for stream in streams}
 
 
@@ -35,5 +43,5 @@ def read_snapshots(spark: SparkSession, data_dir: str, store_dir: str | None) ->
 def open_finder(
     store: Store, data_dir: str, settings: Settings, streams: Sequence[Stream] = SYNCED_STREAMS
 ) -> ChangeFinder:
-    staged = read_staged(store.spark, data_dir, streams)
+    staged = read_staged(store.spark, data_dir, settings, streams)
     return ChangeFinder(store, staged, open_snapshots(store, data_dir), settings)

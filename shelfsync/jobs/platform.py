@@ -29,6 +29,10 @@ def _platform(spark: SparkSession, data_dir: str, keep_credentials: bool = False
     return Platform.from_responses(responses, keep_credentials)
 
 
+def _job_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _platform(spark, data_dir).table(job_health.JOB_OUTCOMES)
+
+
 def _parse(
     store: Store, data_dir: str, settings: Settings, streams: Sequence[PlatformStream]
 ) -> Platform:
@@ -125,19 +129,19 @@ def extract_job_history(
 
 def job_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report daily job volume, failures and run time per source connector."""
-    return job_health.daily_health(_platform(spark, data_dir).table(tree.JOBS))
+    return job_health.daily_health(_job_outcomes(spark, data_dir))
 
 
 def job_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find outages: runs of failed jobs per tenant and flow, and when each recovered."""
-    return job_health.failure_streaks(_platform(spark, data_dir).table(tree.JOBS))
+    return job_health.failure_streaks(_job_outcomes(spark, data_dir))
 
 
 def approx_job_duration_percentiles(
     spark: SparkSession, data_dir: str, schedule: timedelta = timedelta(minutes=15)
 ) -> DataFrame:
     """Estimate typical and tail job durations per connector, and count those over the schedule."""
-    return job_health.duration_percentiles(_platform(spark, data_dir).table(tree.JOBS), schedule)
+    return job_health.duration_percentiles(_job_outcomes(spark, data_dir), schedule)
 
 
 def stale_bookmarks(
@@ -147,4 +151,4 @@ def stale_bookmarks(
     platform = _platform(spark, data_dir)
     keys = bookmarks.by_stream(read_table(spark, data_dir, "stream_bookmarks"), "replication_key")
     marks = bookmarks.normalized(platform, keys)
-    return job_health.stuck_bookmarks(marks, platform.table(tree.JOBS), tolerance)
+    return job_health.stuck_bookmarks(marks, platform.table(job_health.JOB_OUTCOMES), tolerance)

@@ -26,7 +26,7 @@ def compact_staged_streams(
 ) -> DataFrame:
     """Write the current row of each key of every staged stream; return each key's history."""
     store = Store(spark, store_dir, "compact_staged_streams", settings.run_id)
-    staged = read_staged(spark, data_dir, STAGED_STREAMS)
+    staged = read_staged(spark, data_dir, settings, STAGED_STREAMS)
 
     def compact(stream: Stream) -> None:
         store.publish(f"{stream.name}.parquet", current_rows(stream, staged[stream]))
@@ -63,7 +63,8 @@ def import_legacy_snapshots(
 ) -> DataFrame:
     """Migrate a folder of old ``<entity>.snapshot.csv`` files into the store's typed snapshots."""
     store = Store(spark, store_dir, "import_legacy_snapshots", settings.run_id)
-    imported = store.publish("snapshots", read_legacy_snapshots(spark, data_dir), ["entity"])
+    legacy = read_legacy_snapshots(spark, data_dir, {settings.legacy_id_column: "target_id"})
+    imported = store.publish("snapshots", legacy, ["entity"])
     snapshots = Snapshots(store)
     for_each(spark, ENTITIES, lambda e: snapshots.adopt(e, rows_of(e, imported), store.run_label))
     return imported

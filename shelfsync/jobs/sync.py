@@ -50,7 +50,7 @@ def _open_run(
     staged: Mapping[Stream, DataFrame] | None = None,
 ) -> SyncRun:
     target = target or logged_in(read_optional(store.spark, data_dir, "target_replies"))
-    staged = staged or read_staged(store.spark, data_dir)
+    staged = staged or read_staged(store.spark, data_dir, settings)
     return SyncRun(store, staged, open_snapshots(store, data_dir), target, settings)
 
 
@@ -134,7 +134,8 @@ def sync_first_load(
     run would still have anything to send.
     """
     store = Store(spark, store_dir, "first_load", settings.run_id)
-    run = SyncRun(store, read_staged(spark, data_dir), Snapshots(store), confirm_all, settings)
+    staged = read_staged(spark, data_dir, settings)
+    run = SyncRun(store, staged, Snapshots(store), confirm_all, settings)
     run.run()
     if left_over := run.still_due().count():
         raise RuntimeError(f"{left_over} changes are still due after a confirmed first load.")
@@ -216,7 +217,7 @@ def commit_replies(
     """Sync sell orders alone and return their snapshot with what became of each row."""
     entity = entities.SELL_ORDERS
     store = Store(spark, store_dir, "commit_replies", settings.run_id)
-    staged = read_staged(spark, data_dir, [entity.stream])
+    staged = read_staged(spark, data_dir, settings, [entity.stream])
     run = _open_run(store, data_dir, replace(settings, sync_sell_orders=True), staged=staged)
     run.run()
     outcomes = run.outcomes[entity].select("remote_id", "op", "confirmed")

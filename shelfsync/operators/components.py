@@ -17,15 +17,16 @@ from shelfsync.operators.lookup import look_up
 
 
 def connected_components(
-    edges: DataFrame, write: Callable[[str, DataFrame], DataFrame]
+    edges: DataFrame, write: Callable[[str, DataFrame], DataFrame], task_memory: int = 500_000
 ) -> DataFrame:
     """Point every ``node`` at the smallest member of its component, the ``root``.
 
     ``edges`` has the same two columns, with ``root`` less than ``node``. Roots themselves get no
-    row. ``write`` stores the edges of a named step and returns them as read back.
+    row. ``write`` stores the edges of a named step and returns them as read back. A task holds
+    at most ``task_memory`` nodes at a time; that affects the number of passes, never the result.
     """
     for number in count():
-        edges = write(f"{number}-merged", _merge_within_batches(edges))
+        edges = write(f"{number}-merged", _merge_within_tasks(edges, task_memory))
         if _is_settled(edges):
             break
         edges = _small_star(write(f"{number}-shortened", _large_star(edges)))
@@ -53,26 +54,33 @@ def _is_settled(edges: DataFrame) -> bool:
     return members.where("is_node AND edges > 1").isEmpty()
 
 
-def _merge_within_batches(edges: DataFrame) -> DataFrame:
-    """Collapse the chains that lie within one Arrow batch, which saves whole passes."""
+def _merge_within_tasks(edges: DataFrame, task_memory: int) -> DataFrame:
+    """Collapse the chains whose edges meet in one task, which saves whole passes."""
 
     # Nested, so that it travels with the job and executors need not have this package.
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def root_of(member, parents):
+        parents = {}
+
+        def root_of(member):
             while (parent := parents.get(member, member)) != member:
                 parents[member] = parents.get(parent, parent)
                 member = parents[member]
             return member
 
+        def drain(schema):
+            stars = pa.record_batch([list(parents), list(map(root_of, parents))], schema=schema)
+            parents.clear()
+            return stars
+
         for batch in batches:
-            parents = {}
             for node, root in zip(batch["node"].to_pylist(), batch["root"].to_pylist()):
-                low, high = sorted((root_of(node, parents), root_of(root, parents)))
+                low, high = sorted((root_of(node), root_of(root)))
                 if low != high:
                     parents[high] = low
-            nodes = list(parents)
-            roots = [root_of(node, parents) for node in nodes]
-            yield pa.record_batch([nodes, roots], schema=batch.schema)
+                if len(parents) >= task_memory:
+                    yield drain(batch.schema)
+        if parents:
+            yield drain(batch.schema)
 
-    ordered = edges.select("node", "root")
-    return ordered.mapInArrow(merge, ordered.schema)
+    spread = edges.select("node", "root").hint("rebalance", "node")
+    return spread.mapInArrow(merge, spread.schema)

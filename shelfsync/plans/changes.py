@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -18,13 +18,14 @@ from shelfsync.plans.purchases import purchase_facts
 from shelfsync.plans.snapshots import Snapshots
 from shelfsync.settings import Settings
 from shelfsync.sources.staged import current_rows
-from shelfsync.sources.streams import PURCHASE_ORDERS, Stream
+from shelfsync.sources.streams import Stream
 from shelfsync.storage.store import Store
 
 
-def mapping_input(stream: Stream, rows: DataFrame, settings: Settings) -> DataFrame:
-    """Chosen rows of a staged stream in the form that its entities' mappings take."""
-    return purchase_facts(rows, settings) if stream is PURCHASE_ORDERS else rows
+def mapping_input(entities: Sequence[Entity], rows: DataFrame, settings: Settings) -> DataFrame:
+    """Chosen rows of a staged stream in the form that these entities' mappings take."""
+    item_fields = [name for entity in entities for name in entity.item_fields]
+    return purchase_facts(rows, settings, item_fields) if item_fields else rows
 
 
 def with_embedded_lines(entity: Entity, plan: DataFrame, snapshots: Snapshots) -> DataFrame:
@@ -84,11 +85,12 @@ class ChangeFinder:
     def share(self, stream: Stream) -> None:
         """Have a stream that feeds several entities deduplicated and parsed only once."""
         if len(fed_by(stream)) > 1 and stream not in self._shared:
-            self._shared[stream] = self.store.publish(f"parsed/{stream.name}", self._source(stream))
+            parsed = self._source(stream, fed_by(stream))
+            self._shared[stream] = self.store.publish(f"parsed/{stream.name}", parsed)
 
     def compare(self, entity: Entity) -> DataFrame:
         """Every current record with its ``action`` and ``stored`` values; nothing is written."""
-        mapped = entity.mapping(self._source(entity.stream), self.settings)
+        mapped = entity.mapping(self._source(entity.stream, [entity]), self.settings)
         rows = diff.candidates(entity, mapped, self.snapshots.read)
         return diff.compare(entity, rows, self.snapshots.read(entity), self.settings)
 
@@ -113,10 +115,10 @@ class ChangeFinder:
         by_stream = for_each(self.store.spark, self.staged, plan_stream).values()
         return {entity: plan for plans in by_stream for entity, plan in plans.items()}
 
-    def _source(self, stream: Stream) -> DataFrame:
+    def _source(self, stream: Stream, entities: Sequence[Entity]) -> DataFrame:
         if stream in self._shared:
             return self._shared[stream]
-        return mapping_input(stream, current_rows(stream, self.staged[stream]), self.settings)
+        return mapping_input(entities, current_rows(stream, self.staged[stream]), self.settings)
 
     def _plan(self, entity: Entity) -> DataFrame:
         notable = self.compare(entity).where("action NOT IN ('unchanged', 'ignored')")

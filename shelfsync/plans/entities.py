@@ -27,6 +27,7 @@ class Entity:
         owner: The parent that the target cannot change in place. A record that moves to another
             is deleted and created again.
         creatable: Which unknown records are worth creating.
+        item_fields: The fields of a purchase order's rows that the mapping needs parsed.
         sticky_time: A time that the source may omit. It then stays as stored, and is the run time
             at first, so that it does not change on every run.
     """
@@ -42,6 +43,7 @@ class Entity:
     parents: tuple[Entity, ...] = ()
     owner: Entity | None = None
     creatable: str = "true"
+    item_fields: tuple[str, ...] = ()
     sticky_time: str | None = None
 
     @property
@@ -111,6 +113,7 @@ BUY_ORDERS = Entity(
     compared=("placed", "total_value", "completed"),
     parents=(SUPPLIERS,),
     owner=SUPPLIERS,
+    item_fields=("status_change_date", "purchase_data_product_unit"),
 )
 BUY_ORDER_LINES = Entity(
     "buyOrderLines",
@@ -122,6 +125,14 @@ BUY_ORDER_LINES = Entity(
     compared=("quantity", "subtotal_value"),
     parents=(BUY_ORDERS, PRODUCTS),
     owner=BUY_ORDERS,
+    item_fields=(
+        "position",
+        "status_change_date",
+        "product_number",
+        "purchase_data_purchase_unit",
+        "purchase_data_product_unit",
+        "expected_delivery_date",
+    ),
 )
 RECEIPT_LINES = Entity(
     "receiptLines",
@@ -134,6 +145,7 @@ RECEIPT_LINES = Entity(
     also_stored=(),
     parents=(BUY_ORDER_LINES,),
     owner=BUY_ORDER_LINES,
+    item_fields=("position", "status_change_date", "product_number", "purchase_data_purchase_unit"),
     sticky_time="occurred",
 )
 

@@ -29,9 +29,7 @@ COMPLETED = when(
 )
 
 
-def purchase_facts(
-    orders: DataFrame, settings: Settings, item_fields: Sequence[str] = tuple(PURCHASE_ITEM)
-) -> DataFrame:
+def purchase_facts(orders: DataFrame, settings: Settings, item_fields: Sequence[str]) -> DataFrame:
     """Typed purchase orders with their ``items``, of which only ``item_fields`` are parsed.
 
     ``echo_in`` says where an order carries the target's marker; it is null unless the target

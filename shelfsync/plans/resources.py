@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -35,11 +35,13 @@ class Resource:
 
     Attributes:
         stamped: Whether payloads carry the time up to which the source was synced.
+        create_defaults: What a create says of a field for which the source has no column.
     """
 
     required: Mapping[str, str]
     optional: Mapping[str, str]
     stamped: bool = True
+    create_defaults: Mapping[str, object] = field(default_factory=dict)
 
     @property
     def fields(self) -> dict[str, str]:
@@ -63,6 +65,7 @@ PRODUCT = Resource(
         "not_being_bought": FLAG,
         "created_at_remote": TIME,
     },
+    create_defaults={"unlimited_stock": False},
 )
 PRODUCT_COMPOSITION = Resource(
     required={"composed_product_id": TEXT, "part_product_id": TEXT, "part_quantity": INTEGER},

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from shelfsync.extract.platform import PER_FLOW
+from shelfsync.extract.platform import JOBS, PER_FLOW
 from shelfsync.functions.numbers import number, total
 from shelfsync.functions.sql import when
 from shelfsync.functions.times import instant, utc_day
@@ -14,6 +15,10 @@ from shelfsync.operators.frames import project, summarize
 from shelfsync.operators.lookup import look_up
 from shelfsync.operators.ordering import PRECEDING_ROWS
 
+# The job stream, narrowed to the fields that these reports need parsed.
+_FIELDS = ("tap", "status", "start_time", "duration")
+JOB_OUTCOMES = replace(JOBS, fields={name: JOBS.fields[name] for name in _FIELDS})
+
 _MICROS_PER_HOUR = 3_600_000_000
 _SLICE_SECONDS = 600
 

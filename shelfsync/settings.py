@@ -36,6 +36,9 @@ class Settings:
         end_date: The ISO 8601 time up to which streams are read.
         sync_buy_orders: Also covers buy order lines and receipts.
         keep_credentials: Whether platform tables keep credentials and connector settings.
+        foreign_files: Whether streams are another extractor's CSV or Parquet files, which have
+            to be found by name and conformed, and not tables with the declared columns.
+        legacy_id_column: What old CSV snapshots call the target's id.
     """
 
     run_time: datetime = field(default_factory=lambda: datetime.now(UTC))
@@ -51,6 +54,8 @@ class Settings:
     sync_sell_orders: bool = True
     sync_buy_orders: bool = True
     keep_credentials: bool = False
+    foreign_files: bool = False
+    legacy_id_column: str = "target_id"
 
     def __post_init__(self) -> None:
         if not self.echo_marker:

@@ -31,6 +31,7 @@ def read_legacy_snapshots(
 
     Each may have its own columns, in camelCase or snake_case; ``renames`` maps other names, such
     as that of the target's id. A missing or empty file gives no rows, an unreadable value null.
+    A record without the target's id is an error, since it could never be updated.
     """
     columns = COLUMNS["entity_snapshots"]
 
@@ -43,6 +44,7 @@ def read_legacy_snapshots(
         union_all([empty(spark, columns), *for_each(spark, names, read).values()]),
         "entity",
         "coalesce(remote_id, '') AS remote_id",
-        *SNAPSHOT_IDS,
+        "coalesce(target_id, raise_error(concat('No target id for ', entity))) AS target_id",
+        *(name for name in SNAPSHOT_IDS if name != "target_id"),
         **{name: read_as(stored_text(name), of) for name, of in SNAPSHOT_VALUES.items()},
     )

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfsync.functions.sql import TEXT
+from shelfsync.functions import json
+from shelfsync.functions.sql import TEXT, struct
 from shelfsync.functions.text import non_empty
 from shelfsync.operators.columns import conform
 from shelfsync.operators.frames import derive, empty
@@ -38,19 +39,21 @@ def find_staged(spark: SparkSession, folder: str, names: Sequence[str]) -> tuple
     return None
 
 
-def load_staged(
-    spark: SparkSession, folder: str, stream: Stream, aliases: Sequence[str] = ()
-) -> DataFrame:
+def load_staged(spark: SparkSession, folder: str, stream: Stream, extract_id: int = 0) -> DataFrame:
     """Load a stream by its name, else an alias, with its declared columns.
 
     A stream that is not staged has no rows. Empty text becomes null, so that the result does not
-    depend on the file format.
+    depend on the file format. Files that don't name their extraction count as ``extract_id``.
+    Without ``src_seq``, each row's hash stands in: a stable order in which equal rows are copies.
     """
     columns = stream.staged_columns
-    found = find_staged(spark, folder, [stream.name, *aliases])
+    found = find_staged(spark, folder, [stream.name, *stream.aliases])
     if found is None:
         return empty(spark, columns)
     path, file_format = found
     rows = read_csv(spark, path) if file_format == "csv" else spark.read.parquet(path)
-    texts = {name: non_empty(name) for name, sql_type in columns.items() if sql_type == TEXT}
-    return derive(conform(rows, columns, _SOURCE_NAMES, _DEFAULTS), **texts)
+    return derive(
+        conform(rows, columns, _SOURCE_NAMES, {**_DEFAULTS, "extract_id": extract_id}),
+        src_seq=f"coalesce(src_seq, xxhash64({json.write(struct(*stream.fields))}))",
+        **{name: non_empty(name) for name, sql_type in columns.items() if sql_type == TEXT},
+    )

@@ -15,6 +15,7 @@ class Stream:
     Attributes:
         key: The columns that identify a record across extractions.
         fields: Column names and types after extraction.
+        aliases: What other extractors call the stream's files.
         list_key: The member of a page that holds its records; pages are bare arrays without one.
         replication_column: The time by which the stream is read incrementally, if it is.
         staged_as_text: Typed fields that staged tables keep as the source wrote them.
@@ -26,6 +27,7 @@ class Stream:
     name: str
     key: tuple[str, ...]
     fields: Mapping[str, str]
+    aliases: tuple[str, ...] = ()
     list_key: str | None = None
     replication_column: str | None = None
     staged_as_text: tuple[str, ...] = ()
@@ -71,6 +73,7 @@ SUPPLIERS = Stream(
 
 AGREEMENTS = Stream(
     "supplier_agreements",
+    aliases=("supplierAgreements",),
     key=("supplier_agreement_number",),
     list_key="SupplierAgreementList",
     staged_as_text=("valid_from", "valid_to"),
@@ -98,6 +101,7 @@ AGREEMENTS = Stream(
 
 LINKS = Stream(
     "product_supplier_agreements",
+    aliases=("productSupplierAgreements",),
     key=("product_number", "supplier_agreement_number"),
     list_key="productSupplierAgreementList",
     staged_as_text=("inactive",),
@@ -176,6 +180,7 @@ AVAILABILITY = Stream(
 
 CUSTOMER_ORDERS = Stream(
     "customer_orders",
+    aliases=("customerOrders", "sellOrders"),
     key=("order_number",),
     replication_column="change_date",
     staged_as_text=("order_date", "asked_delivery_date", "sla_date", "total_price", "change_date"),
@@ -198,6 +203,7 @@ CUSTOMER_ORDERS = Stream(
 
 PURCHASE_ORDERS = Stream(
     "purchase_orders",
+    aliases=("purchaseOrders", "buyOrders"),
     key=("purchase_number",),
     list_key="purchaseOrderList",
     replication_column="create_date",

@@ -92,8 +92,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_optional(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table that may not have been delivered; it then has no rows."""
-    if Folders(spark, data_dir).exists(f"{data_dir}/{table}.parquet"):
+    folders = Folders(spark, data_dir)
+    if folders.exists(f"{data_dir}/{table}.parquet"):
         return read_table(spark, data_dir, table)
+    if not folders.exists(data_dir):
+        raise FileNotFoundError(f"There is no folder {data_dir}.")
     return empty(spark, COLUMNS[table])
 
 

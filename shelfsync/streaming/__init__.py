@@ -1,5 +1,6 @@
 """The sync and its side tables as Structured Streaming jobs.
 
-No row is ever too late here, so nothing uses a watermark. What a job must remember for good lives
-in tables of the store, and a batch that is run again after a failure changes none of them twice.
+No row is ever too late here, so no watermark could evict state. Whatever grows with history
+therefore lives in tables of the store. A batch that is run again after a failure changes none of
+them twice.
 """

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from shelfsync.extract import bookmarks, commerce
 from shelfsync.extract.replies import OUTCOME, good_documents
 from shelfsync.functions.numbers import or_zero
-from shelfsync.functions.sql import literal, struct
+from shelfsync.functions.sql import literal, struct, when
 from shelfsync.functions.text import is_usable
 from shelfsync.operators.dedup import keep_first
 from shelfsync.operators.frames import derive, project, summarize, union_all
@@ -84,14 +84,10 @@ class OrdersWithDetails(StreamJob):
         details = commerce.order_details(good_documents(batch.where("call_kind = 'detail'")))
         # Each struct starts with its place in the log, so the greatest is the newest.
         summary = struct(*(name for name in summaries.columns if name not in _ORDER))
+        detail = when("order_rows IS NOT NULL", struct("detail_seq", "order_rows"))
         halves = [
             project(summaries, *_ORDER, summary=summary),
-            project(
-                details.where("order_rows IS NOT NULL AND record_key IS NOT NULL"),
-                "extract_id",
-                order_number="record_key",
-                detail=struct("detail_seq", "order_rows"),
-            ),
+            project(details, "extract_id", order_number="record_key", detail=detail),
         ]
         self._orders.merge(self.label(batch_id), _newest_halves(union_all(halves)))
 

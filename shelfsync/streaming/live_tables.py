@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from shelfsync.delivery.targets import CREATED_ID, IS_CONFIRMED, REQUEST
@@ -22,35 +20,18 @@ _DAY = ("report_day", "warehouse")
 _REQUEST = ("entity", *REQUEST)
 
 
-class _RunningAggregate(StreamJob):
-    """A streaming aggregation whose changed rows are merged into a table after each batch."""
-
-    output_mode = "update"
-
-    def __init__(self, store: Store, table_name: str, key: Sequence[str]):
-        super().__init__(store)
-        self._table = store.table(table_name, key)
-
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        if self._table.has(self.label(batch_id)):
-            # Spark commits a batch's state only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self._table.merge(self.label(batch_id), batch)
-
-    def table(self) -> DataFrame:
-        return self._table.read()
-
-
-class LatestAvailability(_RunningAggregate):
+class LatestAvailability(StreamJob):
     """The newest stock row per product and warehouse; a late, older row never replaces it.
 
-    Spark's state holds one row per key, so it is bounded by the catalog.
+    This is a streaming aggregation. Its state holds one row per key, so the catalog bounds it.
     """
 
+    output_mode = "update"
+
     def __init__(self, store: Store, settings: Settings):
-        super().__init__(store, "latest_availability", AVAILABILITY.key)
+        super().__init__(store)
         self._warehouses = settings.warehouses
+        self._stock = store.table("latest_availability", AVAILABILITY.key)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         keyed = stream.where(is_usable("product_number"))
@@ -60,28 +41,44 @@ class LatestAvailability(_RunningAggregate):
         latest = summarize(counted, *AVAILABILITY.key, newest=newest)
         return latest.select(*AVAILABILITY.key, "newest.*")
 
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        if self._stock.has(self.label(batch_id)):
+            # Spark commits a batch's state only when the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self._stock.merge(self.label(batch_id), batch)
+
+    def table(self) -> DataFrame:
+        return self._stock.read()
 
-class DeliveryStatus(_RunningAggregate):
-    """Each request's attempts and where its last reply leaves it.
 
-    Spark's state holds one small row per record and method, without any reply's body.
-    """
+def _request_totals(rows: DataFrame) -> DataFrame:
+    return summarize(rows, *_REQUEST, attempts="sum(attempts)", last="max(last)")
+
+
+class DeliveryStatus(StreamJob):
+    """Each request's attempts and where its last reply leaves it."""
 
     def __init__(self, store: Store):
-        super().__init__(store, "delivery_status", _REQUEST)
+        super().__init__(store)
+        self._requests = store.table("delivery_status", _REQUEST, combine=_request_totals)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         writes = stream.where("http_method IN ('POST', 'PATCH', 'DELETE')")
         reply = struct("reply_seq", "http_status", created_id=CREATED_ID, verdict=TARGET.verdict)
-        replies = project(writes.where("remote_id IS NOT NULL"), *_REQUEST, reply=reply)
-        requests = summarize(replies, *_REQUEST, attempts="count(*)", last="max(reply)")
+        return project(writes.where("remote_id IS NOT NULL"), *_REQUEST, attempts="1L", last=reply)
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        self._requests.merge(self.label(batch_id), _request_totals(batch))
+
+    def table(self) -> DataFrame:
         outcomes = {
             "confirmed": IS_CONFIRMED,
             "unconfirmed": "verdict != 'retry'",
             "failed": f"attempts >= {TARGET.max_attempts}",
         }
         return project(
-            requests.select("*", "last.*"),
+            self._requests.read().select("*", "last.*"),
             *_REQUEST,
             "attempts",
             "reply_seq AS last_seq",

@@ -80,7 +80,7 @@ class MirrorSync(_SnapshotJob):
 
     def _write_plans(self, batch: DataFrame, folder: str) -> dict[Entity, DataFrame]:
         chosen = rows_per_extraction(self._stream, batch)
-        source = mapping_input(self._stream, chosen, self._settings)
+        source = mapping_input(self._entities, chosen, self._settings)
         if len(self._entities) > 1:
             source = self.store.publish(f"{folder}/parsed", source)
         highest_ids = dict(self._issued.read().collect())

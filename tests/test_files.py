@@ -1,7 +1,10 @@
 """Staged files, old snapshots and stream caches. The awkward text and junk files are made up."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
+import pytest
+
 from shelfsync.jobs.state import import_legacy_snapshots
 from shelfsync.jobs.sync import sync_suppliers
 from shelfsync.operators.frames import listing
@@ -25,16 +28,16 @@ def test_any_text_survives_csv(spark, tmp_path):
 def test_streams_are_found_by_their_whole_name_then_an_alias(spark, tmp_path):
     (tmp_path / "Products.CSV").write_bytes(b'_name,COST,productNumber\r\nx,,"0\r\n07"\r\n')
     (tmp_path / "._products.csv").write_text("junk")
-    (tmp_path / "items.csv").write_text("productNumber\nunused alias\n")
+    (tmp_path / f"{LINKS.aliases[0]}.csv").write_text("supplierAgreementNumber\n7\n")
     (tmp_path / f"{LINKS.name}.csv").write_text("supplierAgreementNumber\n6.0\n")
     sold = "SELECT 'O' AS orderNumber, TIMESTAMP '2025-01-05T09:00:00Z' AS orderDate"
     spark.sql(sold).write.parquet(f"{tmp_path}/sellOrders")
     folder = str(tmp_path)
 
-    products = load_staged(spark, folder, PRODUCTS, ["items"])
+    products = load_staged(spark, folder, PRODUCTS)
     assert products.dtypes == list(PRODUCTS.staged_columns.items())
     assert values_of(products, "product_number", "cost", "enabled") == [("0\r\n07", None, "true")]
-    orders = load_staged(spark, folder, CUSTOMER_ORDERS, ["sellorders"])
+    orders = load_staged(spark, folder, CUSTOMER_ORDERS)
     assert values_of(orders, "order_number", "order_date") == [("O", "2025-01-05T09:00:00.000000Z")]
     assert values_of(load_staged(spark, folder, LINKS), "supplier_agreement_number") == [6]
     assert load_staged(spark, folder, AGREEMENTS).isEmpty()
@@ -56,15 +59,23 @@ def test_old_snapshots_may_have_their_own_columns(spark, tmp_path):
     assert read_legacy_snapshots(spark, f"{tmp_path}/missing").isEmpty()
 
 
-def test_the_sync_continues_from_imported_snapshots(spark, tmp_path, store_dir):
-    old_snapshot = "remoteId,target_id,name\n1,5,Potters\n2,6,Old\n"
-    (tmp_path / "suppliers.snapshot.csv").write_text(old_snapshot)
-    import_legacy_snapshots(spark, str(tmp_path), EXAMPLE, store_dir)
-    data = write_tables(tmp_path / "data", supplier_agreements=[agreement(1), agreement(2)])
-    changes = sync_suppliers(spark, data, EXAMPLE, store_dir)
+def test_the_sync_continues_from_another_tools_snapshots_and_files(spark, tmp_path, store_dir):
+    (tmp_path / "suppliers.snapshot.csv").write_text("remoteId,old_id,name\n1,5,Same\n2,6,Old\n")
+    staged = "supplierAgreementNumber,name\n1,Same\n2,New\n2,New\n"
+    (tmp_path / "SupplierAgreements.csv").write_text(staged)
+    with pytest.raises(Exception, match="No target id"):
+        import_legacy_snapshots(spark, str(tmp_path), EXAMPLE, store_dir)
+    settings = replace(EXAMPLE, foreign_files=True, legacy_id_column="old_id")
+    import_legacy_snapshots(spark, str(tmp_path), settings, store_dir)
+    changes = sync_suppliers(spark, str(tmp_path), settings, store_dir)
     assert values_of(changes, "op", "target_id") == [("update", 6)]
 
 
+def test_a_mistyped_folder_is_not_taken_for_missing_streams(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        sync_suppliers(spark, f"{tmp_path}/nowhere")
+
+
 def test_a_cache_replaces_rows_whole_and_gains_columns(spark, store):
     first = listing(spark, ["product_number", "src_seq", "old"], [("A", 1, "a"), ("B", 2, "b")])
     later = [("B", 3, "early"), ("B", 4, "last"), ("nan", 5, "keyless")]

@@ -43,8 +43,7 @@ def test_median_is_exact_wherever_the_middle_falls(spark):
     assert medians == {key: median(values) for key, values in groups.items()}
 
 
-def test_a_long_chain_across_many_batches_takes_few_passes(spark, store, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
+def test_a_long_chain_that_no_task_can_hold_takes_few_passes(spark, store):
     chain = Random(1).sample(range(600), 600)
     links = [*pairwise(chain), *((1000 + spoke, 2000) for spoke in range(100))]
     edges = listing(spark, ["root", "node"], map(sorted, links))
@@ -54,7 +53,7 @@ def test_a_long_chain_across_many_batches_takes_few_passes(spark, store, configu
         steps.append(step)
         return store.publish(step, rows)
 
-    roots = dict(connected_components(edges, write).collect())
+    roots = dict(connected_components(edges, write, task_memory=20).collect())
     expected = dict.fromkeys(range(1, 600), 0) | dict.fromkeys([*range(1001, 1100), 2000], 1000)
     assert roots == expected
     assert len(steps) < 25

@@ -22,6 +22,13 @@ def test_text_is_coerced_and_nulls_and_unknown_columns_are_left_out(spark):
     assert row.problems == []
 
 
+def test_only_a_new_product_is_assumed_to_have_limited_stock(spark):
+    rows = listing(spark, ["op", "name", "stock_level"], [("create", "A", 1), ("update", "A", 1)])
+    created, updated = with_attributes(rows, resources.PRODUCT, EXAMPLE).collect()
+    assert json.loads(created.attributes)["unlimitedStock"] is False
+    assert "unlimitedStock" not in updated.attributes
+
+
 def test_every_problem_of_a_record_is_listed(spark):
     given = spark.sql("SELECT '2.5' AS stock_level, 'n/a' AS price")
     rows = resources.checked(given, resources.PRODUCT)
