@@ -11,18 +11,15 @@ from shelfsync.delivery import outbox
 from shelfsync.delivery.targets import Target, with_answers
 from shelfsync.functions.sql import literal
 from shelfsync.operators.frames import listing, project, summarize, union_all
-from shelfsync.parallel import for_each, together
+from shelfsync.parallel import for_each, in_order
 from shelfsync.plans.changes import ChangeFinder, by_entity, change_list, changes_of
-from shelfsync.plans.entities import ENTITIES, PRODUCTS, SUPPLIERS, Entity, fed_by, is_synced
+from shelfsync.plans.entities import ENTITIES, Entity, fed_by, is_synced
 from shelfsync.plans.snapshots import Snapshots
 from shelfsync.settings import Settings
 from shelfsync.sources.staged import current_rows
 from shelfsync.sources.streams import Stream
 from shelfsync.storage.store import Store
 
-# Every other stream needs the ids of these two, and nothing of one another.
-_CATALOG = (PRODUCTS.stream, SUPPLIERS.stream)
-
 _SUMMARY = {
     "planned_deletes": "op = 'delete'",
     "planned_creates": "op = 'create'",
@@ -63,23 +60,28 @@ class SyncRun:
         }
         inputs = {s: union_all([staged[s], table.read()]) for s, table in self._carried.items()}
         self._finder = ChangeFinder(store, inputs, snapshots, settings)
+        self._entities = [entity for entity in ENTITIES if entity.stream in inputs]
 
     def run(self, pause_at: Entity | None = None) -> None:
-        """Sync all streams.
+        """Sync every entity as soon as those that it needs are committed.
 
         With ``pause_at``, that entity's requests are written but their answers are not read, and
         its children wait. This gives a slow sender time; a later run with the same id goes on.
         """
-        spark, streams = self._store.spark, self._finder.staged
-        sync = partial(self._sync_stream, pause_at=pause_at)
-        dependent = [stream for stream in streams if stream not in _CATALOG]
-        together(
-            spark,
-            *(partial(sync, stream) for stream in streams if stream in _CATALOG),
-            *(partial(self._finder.share, stream) for stream in dependent),
-        )
-        if pause_at is None or pause_at.stream not in _CATALOG:
-            for_each(spark, dependent, sync)
+
+        def sync(entity: Entity) -> None:
+            requests = self._write_requests(entity)
+            if entity is not pause_at:
+                self._commit(entity, requests)
+
+        spark = self._store.spark
+        entities = [entity for entity in self._entities if pause_at not in entity.prerequisites]
+        steps = {stream: partial(self._finder.share, stream) for stream in self._carried}
+        steps |= {entity: partial(sync, entity) for entity in entities}
+        waits = {entity: [entity.stream, *entity.prerequisites] for entity in entities}
+        in_order(spark, steps, waits)
+        if pause_at is None:
+            for_each(spark, self._carried, self._carry_over)
 
     def summary(self) -> DataFrame:
         """Write how many changes each entity planned and got confirmed, and its size now."""
@@ -96,16 +98,7 @@ class SyncRun:
 
     def still_due(self) -> DataFrame:
         """The changes that another run on the same input would plan now."""
-        entities = [entity for stream in self._finder.staged for entity in fed_by(stream)]
-        return change_list(for_each(self._store.spark, entities, self._finder.due))
-
-    def _sync_stream(self, stream: Stream, pause_at: Entity | None) -> None:
-        for entity in fed_by(stream):
-            requests = self._write_requests(entity)
-            if entity is pause_at:
-                return
-            self._commit(entity, requests)
-        self._carry_over(stream)
+        return change_list(for_each(self._store.spark, self._entities, self._finder.due))
 
     def _write_requests(self, entity: Entity) -> DataFrame:
         self.plans[entity] = self._finder.plan(entity)

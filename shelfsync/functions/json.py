@@ -57,7 +57,8 @@ def is_valid(raw: str) -> str:
 
 def document(valid: str) -> str:
     """Make a value of JSON text that is known to be valid."""
-    return f"""regexp_replace(ltrim({WHITE_SPACE}, {valid}), r'{_NEXT_TO_TAG}', '$1"#$2$3"')"""
+    unpadded = f"trim(LEADING {WHITE_SPACE} FROM {valid})"
+    return f"""regexp_replace({unpadded}, r'{_NEXT_TO_TAG}', '$1"#$2$3"')"""
 
 
 def try_document(raw: str) -> str:

@@ -2,33 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 _MOST_AT_ONCE = 16
 
 
-def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
-    """Run the steps at once and return their results in order.
+def in_order[Name, Result](
+    spark: SparkSession,
+    steps: Mapping[Name, Callable[[], Result]],
+    waits: Mapping[Name, Iterable[Name]],
+) -> dict[Name, Result]:
+    """Run each step once the earlier ones that it ``waits`` for are done; it fails with them.
 
     All steps end before the first failure is raised, so none is cut off halfway by another.
     """
+    started: dict[Name, Future[Result]] = {}
+
+    def run(step: Callable[[], Result], earlier: list[Future[Result]]) -> Result:
+        for other in earlier:
+            other.result()
+        return step()
+
     with ThreadPoolExecutor(_MOST_AT_ONCE) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in started]
+        for name, step in steps.items():
+            earlier = [started[other] for other in waits.get(name, ()) if other in steps]
+            started[name] = pool.submit(inheritable_thread_target(spark)(run), step, earlier)
+    return {name: outcome.result() for name, outcome in started.items()}
 
 
-def for_each(
+def for_each[Item, Result](
     spark: SparkSession, items: Iterable[Item], step: Callable[[Item], Result]
 ) -> dict[Item, Result]:
     """Run the step for all items at once and return each item's result."""
-    items = list(items)
-    return dict(zip(items, together(spark, *(partial(step, item) for item in items))))
+    return in_order(spark, {item: partial(step, item) for item in items}, waits={})
+
+
+def together[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run the steps at once and return their results in order."""
+    return list(in_order(spark, dict(enumerate(steps)), waits={}).values())

@@ -28,12 +28,14 @@ def mapping_input(entities: Sequence[Entity], rows: DataFrame, settings: Setting
     return purchase_facts(rows, settings, item_fields) if item_fields else rows
 
 
-def with_embedded_lines(entity: Entity, plan: DataFrame, snapshots: Snapshots) -> DataFrame:
+def with_embedded_lines(
+    entity: Entity, plan: DataFrame, snapshots: Snapshots, per_extraction: bool = False
+) -> DataFrame:
     """Give sell orders their lines. Only the orders that will be sent have their rows parsed."""
     if entity is not SELL_ORDERS:
         return plan
     sent = derive(plan, order_rows=when("op IN ('create', 'update')", "order_rows"))
-    return with_lines(sent, snapshots.read(PRODUCTS))
+    return with_lines(sent, snapshots.read(PRODUCTS), per_extraction)
 
 
 def changes_of(plan: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ class Entity:
         compared: The values whose change makes an update.
         also_stored: Values that the snapshot keeps without comparing them.
         parents: The entities that the target must hold before it can take a record.
+        also_needs: Other entities whose ids its payloads hold.
         owner: The parent that the target cannot change in place. A record that moves to another
             is deleted and created again.
         creatable: Which unknown records are worth creating.
@@ -41,6 +42,7 @@ class Entity:
     compared: tuple[str, ...]
     also_stored: tuple[str, ...] = ("updated_at",)
     parents: tuple[Entity, ...] = ()
+    also_needs: tuple[Entity, ...] = ()
     owner: Entity | None = None
     creatable: str = "true"
     item_fields: tuple[str, ...] = ()
@@ -58,6 +60,12 @@ class Entity:
     def parent_ids(self) -> tuple[str, ...]:
         return tuple(parent.id_column for parent in self.parents)
 
+    @property
+    def prerequisites(self) -> set[Entity]:
+        """All entities that must be committed before this one is planned."""
+        direct = {*self.parents, *self.also_needs}
+        return direct.union(*(entity.prerequisites for entity in direct))
+
     @property
     def rank(self) -> int:
         """Its place in the order of delivery, from 1."""
@@ -102,6 +110,7 @@ SELL_ORDERS = Entity(
     mapping=mappings.sell_orders,
     resource=resources.SELL_ORDER_WITH_LINES,
     compared=("placed", "total_value", "completed"),
+    also_needs=(PRODUCTS,),
 )
 BUY_ORDERS = Entity(
     "buyOrders",

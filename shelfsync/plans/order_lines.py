@@ -31,11 +31,12 @@ def dated_orders(customer_orders: DataFrame, settings: Settings) -> DataFrame:
     return orders.where("placed IS NOT NULL")
 
 
-def order_items(orders: DataFrame, products: DataFrame) -> DataFrame:
+def order_items(orders: DataFrame, products: DataFrame, per_extraction: bool = False) -> DataFrame:
     """Each order's columns with each ``item`` of its rows; an order without any stays once.
 
     ``is_line`` marks the items that the target gets: no freight, of a product that it holds, and
-    the first such at their position.
+    the first such with their key, or the first ``per_extraction``. The result is partitioned by
+    ``order_stem``, so regrouping it by that and the order takes no further shuffle.
     """
     items = json.items("order_rows", ORDER_ITEM)
     quantity = or_zero(truncated("item.sales_data.quantity"))
@@ -43,16 +44,18 @@ def order_items(orders: DataFrame, products: DataFrame) -> DataFrame:
     valued = project(
         orders.selectExpr("*", f"posexplode_outer({items}) AS (line_no, item)"),
         "*",
+        # Only orders with the same stem can make the same key: "A" at -1 and "A-" at 1.
+        order_stem="trim(TRAILING '-' FROM remote_id)",
         line_key=mappings.line_key("remote_id"),
         product_key=when(f"NOT {IS_FREIGHT}", non_empty("item.product.product_number")),
         quantity=quantity,
         subtotal_value=cents(f"CAST({quantity} AS {NUMBER}) * {price}", MONEY_SUM),
     )
-    # One shuffle by source row serves this window and any regrouping by order that follows it.
-    resolved = resolve(valued, PRODUCTS, products).repartition("src_seq")
-    rivals = "PARTITION BY src_seq, line_key"
-    place = f"row_number() OVER ({rivals} ORDER BY product_id IS NULL, line_no)"
-    return project(resolved, "*", is_line=f"product_id IS NOT NULL AND {place} = 1")
+    resolved = resolve(valued, PRODUCTS, products).repartition("order_stem")
+    rivals = "order_stem, line_key, extract_id" if per_extraction else "order_stem, line_key"
+    first_usable = f"PARTITION BY {rivals} ORDER BY product_id IS NULL, src_seq, line_no"
+    is_line = f"product_id IS NOT NULL AND row_number() OVER ({first_usable}) = 1"
+    return project(resolved, "*", is_line=is_line)
 
 
 def lines(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -67,11 +70,12 @@ def lines(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def with_lines(orders: DataFrame, products: DataFrame) -> DataFrame:
+def with_lines(orders: DataFrame, products: DataFrame, per_extraction: bool = False) -> DataFrame:
     """Replace ``order_rows`` by ``order_lines``, an array in the source's order, maybe empty."""
     entry = struct("line_no", line=struct("quantity", "subtotal_value", "product_id"))
     return summarize(
-        order_items(orders, products),
+        order_items(orders, products, per_extraction),
+        "order_stem",
         *(name for name in orders.columns if name != "order_rows"),
         order_lines=f"sort_array(collect_list({when('is_line', entry)})).line",
-    )
+    ).drop("order_stem")

@@ -43,7 +43,7 @@ def sell_order_gaps(orders: DataFrame, products: DataFrame) -> DataFrame:
     freight = f"sum({line_value('item.sales_data')}) FILTER (WHERE {IS_FREIGHT})"
     sums = summarize(
         order_items(orders, products),
-        "src_seq",
+        "order_stem",
         "remote_id",
         "total_value",
         lines_value=cents(or_zero("sum(subtotal_value) FILTER (WHERE is_line)"), MONEY_SUM),

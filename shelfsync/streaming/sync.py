@@ -109,7 +109,7 @@ class MirrorSync(_SnapshotJob):
         rows = diff.candidates(entity, mapped, ids_of, per_extraction=True)
         stored = touched(entity, "remote_id")
         plan = history.plan_in_turn(entity, rows, stored, highest_id, self._settings)
-        return with_embedded_lines(entity, plan, self._snapshots)
+        return with_embedded_lines(entity, plan, self._snapshots, per_extraction=True)
 
 
 class DeliveringSync(_SnapshotJob):

@@ -1,3 +1,5 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelfsync.session import build_session
@@ -9,6 +11,7 @@ from tests.support import load_tables, sample_dir, write_tables
 @pytest.fixture(scope="session")
 def spark():
     conf = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         # A zone far from UTC, with daylight saving, shows any rule that leans on the session's.
@@ -25,6 +28,16 @@ def hostile_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("hostile"), **tables)
 
 
+@pytest.fixture(scope="module")
+def run_ahead(request):
+    """Start the jobs that this module's selected tests name, a few at a time, to save waiting."""
+    selected = (test for test in request.session.items if test.module is request.module)
+    names = [test.callspec.params["name"] for test in selected]
+    pool = ThreadPoolExecutor(4)
+    yield lambda run: {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def store_dir(tmp_path):
     return str(tmp_path / "store")

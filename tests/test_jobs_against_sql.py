@@ -6,7 +6,7 @@ import pytest
 
 from shelfsync.__main__ import JOBS
 from shelfsync.jobs.sql import stated_jobs, statement
-from tests.support import TABLES, arrow_rows, assert_same_rows, rows_of, sample_dir
+from tests.support import TABLES, arrow_rows, assert_same_rows, sample_dir
 
 
 @pytest.fixture(scope="module")
@@ -17,13 +17,18 @@ def database():
         yield connection
 
 
+@pytest.fixture(scope="module")
+def results(spark, run_ahead):
+    return run_ahead(lambda name: JOBS[name](spark, sample_dir("sf0.01")).toArrow())
+
+
 @pytest.mark.parametrize("name", stated_jobs())
-def test_job_matches_its_statement(spark, database, name):
+def test_job_matches_its_statement(results, database, name):
     expected = database.sql(statement(name)).to_arrow_table()
     in_utc = pa.schema(
         field.with_type(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(field.type) else field
         for field in expected.schema
     )
-    result = JOBS[name](spark, sample_dir("sf0.01"))
-    assert result.columns == expected.column_names
-    assert_same_rows(rows_of(result), arrow_rows(expected.cast(in_utc)))
+    result = results[name].result()
+    assert result.column_names == expected.column_names
+    assert_same_rows(arrow_rows(result), arrow_rows(expected.cast(in_utc)))

@@ -7,7 +7,7 @@ from shelfsync.jobs import audits, requests
 from shelfsync.operators.frames import listing
 from shelfsync.plans import resources
 from shelfsync.settings import EXAMPLE
-from tests.examples import MORNING, purchase, stored
+from tests.examples import MORNING, order, purchase, stored
 from tests.support import values_of, write_tables, written
 
 SYNCED = {"remoteDataSyncedToDate": "2025-07-14T00:00:00Z"}
@@ -39,6 +39,17 @@ def test_every_problem_of_a_record_is_listed(spark):
     ]
 
 
+def test_a_line_key_that_two_orders_make_goes_to_the_first(spark, tmp_path):
+    def rows(position):
+        return json.dumps({"position": position, "product": {"productNumber": "P"}})
+
+    orders = [order("A", order_rows=rows(-1)), order("A-", order_rows=rows(1))]
+    held = [stored("products", "P", 1)]
+    data = write_tables(tmp_path, customer_orders=orders, entity_snapshots=held)
+    lines = requests.sell_order_lines(spark, data)
+    assert values_of(lines, "remote_id", "sell_order_id") == [("A--1", "A")]
+
+
 def test_compositions_link_known_products_in_whole_quantities(spark, tmp_path, store_dir):
     held = [stored("products", key, no) for no, key in enumerate(["set", "cup", "tea"], start=1)]
     bill = [("cup", "1"), ("cup", "3"), ("tea", "0.5"), ("unknown", "1"), ("set", "1")]
