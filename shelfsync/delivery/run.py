@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from shelfsync.delivery import outbox
-from shelfsync.delivery.targets import Target, with_answers
+from shelfsync.delivery.targets import AnswersPending, Target, with_answers
 from shelfsync.functions.sql import literal
 from shelfsync.operators.frames import listing, project, summarize, union_all
 from shelfsync.parallel import for_each, in_order
@@ -20,10 +21,14 @@ from shelfsync.sources.staged import current_rows
 from shelfsync.sources.streams import Stream
 from shelfsync.storage.store import Store
 
-_SUMMARY = {
+_log = logging.getLogger(__name__)
+
+_PLANNED = {
     "planned_deletes": "op = 'delete'",
     "planned_creates": "op = 'create'",
     "planned_updates": "op = 'update'",
+}
+_DONE = {
     "deleted": "op = 'delete' AND confirmed AND http_status != 404",
     "created": "op = 'create' AND confirmed",
     "updated": "op = 'update' AND confirmed",
@@ -62,57 +67,63 @@ class SyncRun:
         self._finder = ChangeFinder(store, inputs, snapshots, settings)
         self._entities = [entity for entity in ENTITIES if entity.stream in inputs]
 
-    def run(self, pause_at: Entity | None = None) -> None:
+    @property
+    def is_finished(self) -> bool:
+        return len(self.outcomes) == len(self._entities)
+
+    def run(self) -> None:
         """Sync every entity as soon as those that it needs are committed.
 
-        With ``pause_at``, that entity's requests are written but their answers are not read, and
-        its children wait. This gives a slow sender time; a later run with the same id goes on.
+        An entity whose answers are pending is left uncommitted, and those that need it wait.
+        Starting the same run again later goes on from there.
         """
-
-        def sync(entity: Entity) -> None:
-            requests = self._write_requests(entity)
-            if entity is not pause_at:
-                self._commit(entity, requests)
-
-        spark = self._store.spark
-        entities = [entity for entity in self._entities if pause_at not in entity.prerequisites]
         steps = {stream: partial(self._finder.share, stream) for stream in self._carried}
-        steps |= {entity: partial(sync, entity) for entity in entities}
-        waits = {entity: [entity.stream, *entity.prerequisites] for entity in entities}
-        in_order(spark, steps, waits)
-        if pause_at is None:
-            for_each(spark, self._carried, self._carry_over)
+        steps |= {entity: partial(self._sync, entity) for entity in self._entities}
+        waits = {entity: [entity.stream, *entity.prerequisites] for entity in self._entities}
+        in_order(self._store.spark, steps, waits)
+        if self.is_finished:
+            for_each(self._store.spark, self._carried, self._carry_over)
 
     def summary(self) -> DataFrame:
-        """Write how many changes each entity planned and got confirmed, and its size now."""
+        """How many changes each entity planned and got confirmed, and its size now.
+
+        The summary of a finished run is also written.
+        """
         names = listing(self._store.spark, ["entity"], ([entity.name] for entity in ENTITIES))
         stored = {entity: self.snapshots.read(entity) for entity in ENTITIES}
         marks = [
-            project(names, "*", **dict.fromkeys(_SUMMARY, "false")),
+            project(names, "*", **dict.fromkeys(_PLANNED | _DONE, "false")),
             by_entity(stored, "true AS snapshot_rows"),
+            *(project(rows, entity=literal(e.name), **_PLANNED) for e, rows in self.plans.items()),
+            *(project(rows, entity=literal(e.name), **_DONE) for e, rows in self.outcomes.items()),
         ]
-        for entity, outcomes in self.outcomes.items():
-            marks.append(project(outcomes, entity=literal(entity.name), **_SUMMARY))
-        counts = {column: f"count_if({column})" for column in (*_SUMMARY, "snapshot_rows")}
-        return self._store.publish("summary", summarize(union_all(marks), "entity", **counts))
+        counts = {name: f"count_if({name})" for name in (*_PLANNED, *_DONE, "snapshot_rows")}
+        summary = summarize(union_all(marks), "entity", **counts)
+        return self._store.publish("summary", summary) if self.is_finished else summary
 
     def still_due(self) -> DataFrame:
         """The changes that another run on the same input would plan now."""
         return change_list(for_each(self._store.spark, self._entities, self._finder.due))
 
-    def _write_requests(self, entity: Entity) -> DataFrame:
+    def _sync(self, entity: Entity) -> None:
+        if any(e in entity.prerequisites and e not in self.outcomes for e in self._entities):
+            return
         self.plans[entity] = self._finder.plan(entity)
-        build = partial(outbox.requests, entity, changes_of(self.plans[entity]), self._settings)
-        return self._store.publish(f"outbox/{entity.name}", build)
+        changes = changes_of(self.plans[entity])
+        build_requests = partial(outbox.requests, entity, changes, self._settings)
+        requests = self._store.publish(f"outbox/{entity.name}", build_requests)
 
-    def _commit(self, entity: Entity, requests: DataFrame) -> None:
         def deliver() -> DataFrame:
             answers = self._target(entity, requests, self.snapshots.read(entity))
-            return with_answers(changes_of(self.plans[entity]), answers)
-
-        self.outcomes[entity] = self._store.publish(f"outcomes/{entity.name}", deliver)
-        confirmed = self.outcomes[entity].where("confirmed")
-        self.snapshots.commit(entity, confirmed, self._store.run_label)
+            return with_answers(changes, answers)
+
+        try:
+            outcomes = self._store.publish(f"outcomes/{entity.name}", deliver)
+        except AnswersPending:
+            _log.warning("Run %s waits for answers on %s.", self._store.run_label, entity.name)
+            return
+        self.snapshots.commit(entity, outcomes.where("confirmed"), self._store.run_label)
+        self.outcomes[entity] = outcomes
 
     def _carry_over(self, stream: Stream) -> None:
         unconfirmed = [self.outcomes[entity].where("NOT confirmed") for entity in fed_by(stream)]

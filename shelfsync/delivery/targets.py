@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfsync.delivery.outbox import HTTP_METHOD
 from shelfsync.functions import json
 from shelfsync.functions.sql import INTEGER, TEXT, let, literal, when
 from shelfsync.operators.dedup import keep_first
-from shelfsync.operators.frames import derive, project
+from shelfsync.operators.frames import derive, empty, project
 from shelfsync.operators.ordering import unused_ids
 from shelfsync.plans.entities import Entity
+from shelfsync.sources.tables import COLUMNS, schema_of
+from shelfsync.storage.folders import Folders
 
 # Takes an entity, its stored requests and its snapshot, and returns at most one answer per request
-# with the columns of ANSWER. A run that stops before storing the answers asks again.
+# with the columns of ANSWER, or raises AnswersPending. A run that stops before storing the answers
+# asks again.
 Target = Callable[[Entity, DataFrame, DataFrame], DataFrame]
 
 REQUEST = ("remote_id", "http_method")
@@ -35,6 +38,10 @@ IS_CONFIRMED = f"""coalesce(CASE http_method
     WHEN 'DELETE' THEN {_SUCCEEDED} OR http_status = 404 END, false)"""
 
 
+class AnswersPending(Exception):
+    """The sender has not finished an entity's requests yet."""
+
+
 def last_answers(replies: DataFrame) -> DataFrame:
     """Each request's last reply in the log ``target_replies``."""
     writes = replies.where("http_method != 'GET' AND remote_id IS NOT NULL")
@@ -57,6 +64,24 @@ def logged_in(replies: DataFrame) -> Target:
     return answer
 
 
+def answered_in(spark: SparkSession, folder: str) -> Target:
+    """A target behind a sender that works through the outbox on its own.
+
+    When it has finished an entity, the sender moves its replies, with the columns of
+    ``target_replies``, to ``<folder>/<entity>``.
+    """
+
+    def answer(entity: Entity, requests: DataFrame, snapshot: DataFrame) -> DataFrame:
+        path = f"{folder}/{entity.name}"
+        if Folders(spark, folder).exists(path):
+            return last_answers(spark.read.schema(schema_of("target_replies")).parquet(path))
+        if requests.isEmpty():
+            return last_answers(empty(spark, COLUMNS["target_replies"]))
+        raise AnswersPending(entity.name)
+
+    return answer
+
+
 def confirm_all(entity: Entity, requests: DataFrame, snapshot: DataFrame) -> DataFrame:
     """A target that is loaded in bulk: it takes every request, under ids that are chosen here."""
     highest = snapshot.selectExpr("coalesce(max(target_id), 0)").first()[0]

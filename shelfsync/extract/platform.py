@@ -69,6 +69,7 @@ JOB_FIELDS = _same_names(
     "metrics",
     "tap_install_uri",
 )
+_ORIGIN = ("extract_id", "response_seq", "item_no")
 _TIME_FIELDS = ("start_time", "last_updated")
 
 
@@ -104,9 +105,13 @@ class PlatformStream(ABC):
     def parse(self, fields: Mapping[str, str]) -> str:
         """The records of the reply ``doc`` as an array."""
 
-    @abstractmethod
+    def key_columns(self) -> dict[str, str]:
+        """The part of the key that one ``record`` of that array states."""
+        return {}
+
     def columns(self, fields: Mapping[str, str]) -> dict[str, str]:
-        """The columns of one ``record`` of that array."""
+        """The record's other columns."""
+        return {}
 
 
 class _IdArray(PlatformStream):
@@ -115,7 +120,7 @@ class _IdArray(PlatformStream):
     def parse(self, fields: Mapping[str, str]) -> str:
         return json.elements("doc")
 
-    def columns(self, fields: Mapping[str, str]) -> dict[str, str]:
+    def key_columns(self) -> dict[str, str]:
         is_id = one_of(json.kind("record"), ["string", "number"])
         return {self.own_key[0]: when(is_id, json.text("record"))}
 
@@ -130,14 +135,14 @@ class _ObjectList(PlatformStream):
         members = dict.fromkeys([*self.key_members, *fields.values()], TEXT)
         return json.listed_objects("doc", members)
 
-    def columns(self, fields: Mapping[str, str]) -> dict[str, str]:
+    def key_columns(self) -> dict[str, str]:
         candidates = ", ".join(f"record.{member}" for member in self.key_members)
+        return {self.own_key[0]: json.text(f"coalesce({candidates})")}
+
+    def columns(self, fields: Mapping[str, str]) -> dict[str, str]:
         return {
-            self.own_key[0]: json.text(f"coalesce({candidates})"),
-            **{
-                column: json.typed(f"record.{member}", TIME if column in _TIME_FIELDS else TEXT)
-                for column, member in fields.items()
-            },
+            column: json.typed(f"record.{member}", TIME if column in _TIME_FIELDS else TEXT)
+            for column, member in fields.items()
         }
 
 
@@ -236,11 +241,11 @@ class Platform:
 
     @cached_property
     def listed_tenants(self) -> DataFrame:
-        return self.records(TENANTS).select("extract_id", *PER_TENANT).distinct()
+        return self._keyed_records(TENANTS).select("extract_id", *PER_TENANT).distinct()
 
     @cached_property
     def listed_flows(self) -> DataFrame:
-        return self.records(LINKED_FLOWS).select("extract_id", *PER_FLOW).distinct()
+        return self._keyed_records(LINKED_FLOWS).select("extract_id", *PER_FLOW).distinct()
 
     def reached(self, stream: PlatformStream) -> DataFrame:
         """The stream's good replies whose parents are listed in the same extraction."""
@@ -254,21 +259,16 @@ class Platform:
         """The newest reached reply of each context."""
         return keep_first(self.reached(stream), stream.context, "response_seq DESC")
 
-    def records(self, stream: PlatformStream) -> DataFrame:
-        """Every record of every reached reply, unless it lacks its key."""
-        records = project(
-            explode_records(self.reached(stream), self._records_in(stream)),
-            *stream.context,
-            "extract_id",
-            "response_seq",
-            "item_no",
+    def table(self, stream: PlatformStream) -> DataFrame:
+        """One record per key, in its latest state.
+
+        Fields are typed after the shuffle by key, which spreads the records of a very long reply.
+        """
+        return project(
+            stream.latest(self._keyed_records(stream)),
+            *dict.fromkeys((*stream.key, *_ORIGIN)),
             **stream.columns(stream.wanted(self._keep_credentials)),
         )
-        return records.dropna(subset=list(stream.key))
-
-    def table(self, stream: PlatformStream) -> DataFrame:
-        """One record per key, in its latest state."""
-        return stream.latest(self.records(stream))
 
     def reply_counts(self) -> DataFrame:
         """Per stream, how many replies are good and how many of those are reached."""
@@ -281,6 +281,12 @@ class Platform:
         counts = {"good_replies": "count(*)", "reached_replies": f"count_if({is_reached})"}
         return summarize(marked, "stream_name", **counts)
 
+    def _keyed_records(self, stream: PlatformStream) -> DataFrame:
+        """Every ``record`` of every reached reply, unless it lacks its key."""
+        records = explode_records(self.reached(stream), self._records_in(stream))
+        keyed = project(records, *stream.context, *_ORIGIN, "record", **stream.key_columns())
+        return keyed.dropna(subset=list(stream.key))
+
     def _records_in(self, stream: PlatformStream) -> str:
         if stream.name in self._good.columns:
             return stream.name

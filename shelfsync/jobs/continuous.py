@@ -15,7 +15,7 @@ from shelfsync.operators.frames import derive
 from shelfsync.plans.entities import BUY_ORDERS, PRODUCTS, SELL_ORDERS, SUPPLIERS
 from shelfsync.plans.snapshots import Snapshots
 from shelfsync.settings import EXAMPLE, Settings
-from shelfsync.sources.tables import read_optional
+from shelfsync.sources.tables import read_optional, read_table
 from shelfsync.storage.store import Store
 from shelfsync.streaming.extraction import OrdersWithDetails, ReportLines
 from shelfsync.streaming.live_tables import DailyReportCounts, DeliveryStatus, LatestAvailability
@@ -86,7 +86,7 @@ def stream_deliver_sell_orders(
     Without a ``target``, answers are read from the table ``target_replies``.
     """
     store = Store(spark, store_dir, "deliver_sell_orders")
-    target = target or logged_in(read_optional(spark, data_dir, "target_replies"))
+    target = target or logged_in(read_table(spark, data_dir, "target_replies"))
     snapshots = open_snapshots(store, data_dir)
     job = DeliveringSync(store, SELL_ORDERS.stream, snapshots, settings, target)
     orders = replay(job, data_dir, "customer_orders", by="extract_id")

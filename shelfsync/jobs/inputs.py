@@ -6,13 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfsync.delivery.targets import Target, answered_in, logged_in
 from shelfsync.plans.changes import ChangeFinder
 from shelfsync.plans.entities import SYNCED_STREAMS
 from shelfsync.plans.snapshots import Snapshots
 from shelfsync.settings import Settings
 from shelfsync.sources.staged_files import load_staged
 from shelfsync.sources.streams import Stream
-from shelfsync.sources.tables import read_optional
+from shelfsync.sources.tables import has_table, read_optional, read_table
 from shelfsync.storage.store import Store
 
 
@@ -40,6 +41,13 @@ def read_snapshots(spark: SparkSession, data_dir: str, store_dir: str | None) ->
     return open_snapshots(Store(spark, store_dir), data_dir).as_text()
 
 
+def default_target(store: Store, data_dir: str) -> Target:
+    """Answers from the table ``target_replies``; without it, from the run's folder ``replies``."""
+    if has_table(store.spark, data_dir, "target_replies"):
+        return logged_in(read_table(store.spark, data_dir, "target_replies"))
+    return answered_in(store.spark, store.path("replies"))
+
+
 def open_finder(
     store: Store, data_dir: str, settings: Settings, streams: Sequence[Stream] = SYNCED_STREAMS
 ) -> ChangeFinder:

@@ -8,12 +8,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsync.delivery.run import SyncRun
-from shelfsync.delivery.targets import Target, confirm_all, logged_in
+from shelfsync.delivery.targets import AnswersPending, Target, confirm_all, logged_in
 from shelfsync.extract import bookmarks
 from shelfsync.extract.commerce import as_staged
 from shelfsync.extract.staging import sort_replies, stage
-from shelfsync.functions.sql import NUMBER, first_label, is_in
-from shelfsync.jobs.inputs import open_finder, open_snapshots, read_staged
+from shelfsync.functions.sql import NUMBER, TIME, first_label, is_in, null
+from shelfsync.jobs.inputs import default_target, open_finder, open_snapshots, read_staged
 from shelfsync.operators.frames import listing, project, union_all
 from shelfsync.parallel import for_each
 from shelfsync.plans import entities
@@ -49,7 +49,7 @@ def _open_run(
     target: Target | None = None,
     staged: Mapping[Stream, DataFrame] | None = None,
 ) -> SyncRun:
-    target = target or logged_in(read_optional(store.spark, data_dir, "target_replies"))
+    target = target or default_target(store, data_dir)
     staged = staged or read_staged(store.spark, data_dir, settings)
     return SyncRun(store, staged, open_snapshots(store, data_dir), target, settings)
 
@@ -69,7 +69,8 @@ def sync_all_entities(
 ) -> DataFrame:
     """Plan, send and commit all seven entities, parents first, and summarize the run.
 
-    Without a ``target``, answers are read from the table ``target_replies``.
+    Without a ``target``, answers come from the table ``target_replies``. Without that too, the run
+    goes as far as a sender has left replies in its folder, and is started again until it is done.
     """
     run = _open_run(Store(spark, store_dir, "sync", settings.run_id), data_dir, settings, target)
     run.run()
@@ -147,14 +148,21 @@ def sync_resume_after_stop(
     data_dir: str,
     settings: Settings = EXAMPLE,
     store_dir: str | None = None,
-    pause_at: Entity = entities.BUY_ORDERS,
+    stop_at: Entity = entities.BUY_ORDERS,
 ) -> DataFrame:
     """Sync in two sittings, stopping between sending and committing; list what is still due.
 
     The second sitting knows of the first only what the store holds.
     """
     store = Store(spark, store_dir, "sync", settings.run_id)
-    _open_run(store, data_dir, settings).run(pause_at)
+    target = default_target(store, data_dir)
+
+    def until_the_stop(entity: Entity, requests: DataFrame, snapshot: DataFrame) -> DataFrame:
+        if entity is stop_at:
+            raise AnswersPending(entity.name)
+        return target(entity, requests, snapshot)
+
+    _open_run(store, data_dir, settings, until_the_stop).run()
     resumed = _open_run(Store(spark, store.root, "sync", settings.run_id), data_dir, settings)
     resumed.run()
     return resumed.still_due()
@@ -184,8 +192,8 @@ def run_scheduled_sync(
 ) -> DataFrame:
     """Stage landed responses, send and commit their changes, and only then move the bookmarks.
 
-    Without a ``target``, answers are read from the table ``target_replies``. Returns the run's
-    summary with the bookmark of each entity's stream.
+    Answers are found as in ``sync_all_entities``. Returns the run's summary with the bookmark of
+    each entity's stream, which is null while the run still waits for answers.
     """
     store = Store(spark, store_dir, "scheduled_sync", settings.run_id)
     replies = _synced_replies(store, data_dir)
@@ -193,6 +201,8 @@ def run_scheduled_sync(
     staged = {stream: as_staged(stream, rows) for stream, rows in extracted.items()}
     run = _open_run(store, data_dir, settings, target, staged)
     run.run()
+    if not run.is_finished:
+        return project(run.summary(), "*", bookmark=null(TIME))
     given = bookmarks.typed(read_optional(spark, data_dir, "stream_bookmarks"))
     synced = (stream for stream in extracted if is_synced(stream, settings))
     reached = [bookmarks.reached_by(stream, extracted[stream]) for stream in synced]
@@ -218,7 +228,8 @@ def commit_replies(
     entity = entities.SELL_ORDERS
     store = Store(spark, store_dir, "commit_replies", settings.run_id)
     staged = read_staged(spark, data_dir, settings, [entity.stream])
-    run = _open_run(store, data_dir, replace(settings, sync_sell_orders=True), staged=staged)
+    target = logged_in(read_table(spark, data_dir, "target_replies"))
+    run = _open_run(store, data_dir, replace(settings, sync_sell_orders=True), target, staged)
     run.run()
     outcomes = run.outcomes[entity].select("remote_id", "op", "confirmed")
     fates = {"kept": "op IS NULL", "pending": "NOT confirmed", "created": "op = 'create'"}

@@ -90,12 +90,15 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(schema_of(table)).parquet(f"{data_dir}/{table}.parquet")
 
 
+def has_table(spark: SparkSession, data_dir: str, table: str) -> bool:
+    return Folders(spark, data_dir).exists(f"{data_dir}/{table}.parquet")
+
+
 def read_optional(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table that may not have been delivered; it then has no rows."""
-    folders = Folders(spark, data_dir)
-    if folders.exists(f"{data_dir}/{table}.parquet"):
+    if has_table(spark, data_dir, table):
         return read_table(spark, data_dir, table)
-    if not folders.exists(data_dir):
+    if not Folders(spark, data_dir).exists(data_dir):
         raise FileNotFoundError(f"There is no folder {data_dir}.")
     return empty(spark, COLUMNS[table])
 

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from shelfsync.delivery.run import SyncRun
-from shelfsync.delivery.targets import Target
+from shelfsync.delivery.targets import AnswersPending, Target
 from shelfsync.operators.frames import project, summarize
 from shelfsync.parallel import together
 from shelfsync.plans import diff, history
@@ -127,4 +127,7 @@ class DeliveringSync(_SnapshotJob):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         store = Store(self.store.spark, self.store.root, "sync", self.label(batch_id))
-        SyncRun(store, {self._stream: batch}, self._snapshots, self._target, self._settings).run()
+        run = SyncRun(store, {self._stream: batch}, self._snapshots, self._target, self._settings)
+        run.run()
+        if not run.is_finished:
+            raise AnswersPending(f"Batch {batch_id} will be taken up again after a restart.")

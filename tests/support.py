@@ -48,18 +48,22 @@ def load_tables(data_dir):
     return {name: arrow_rows(pq.read_table(f"{data_dir}/{name}.parquet")) for name in TABLES}
 
 
-def write_tables(folder, **tables):
-    """Write all input tables; those not given are empty, and columns not given are null."""
+def _storable(value):
+    return Decimal(value.numerator) / value.denominator if isinstance(value, Fraction) else value
+
 
-    def storable(value):
-        is_exact = isinstance(value, Fraction)
-        return Decimal(value.numerator) / value.denominator if is_exact else value
+def write_table(path, name, rows):
+    """Write rows with the columns of an input table; those not given are null."""
+    schema = pq.read_schema(f"{sample_dir()}/{name}.parquet")
+    storable = [{column: _storable(value) for column, value in row.items()} for row in rows]
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(storable, schema), path)
 
-    Path(folder).mkdir(parents=True, exist_ok=True)
+
+def write_tables(folder, **tables):
+    """Write all input tables; those not given are empty."""
     for name in TABLES:
-        schema = pq.read_schema(f"{sample_dir()}/{name}.parquet")
-        rows = [{k: storable(v) for k, v in row.items()} for row in tables.get(name, ())]
-        pq.write_table(pa.Table.from_pylist(rows, schema), f"{folder}/{name}.parquet")
+        write_table(Path(folder, f"{name}.parquet"), name, tables.get(name, ()))
     return str(folder)
 
 
