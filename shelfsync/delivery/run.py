@@ -122,7 +122,9 @@ class SyncRun:
         except AnswersPending:
             _log.warning("Run %s waits for answers on %s.", self._store.run_label, entity.name)
             return
-        self.snapshots.commit(entity, outcomes.where("confirmed"), self._store.run_label)
+        deletes = outcomes.where("confirmed AND op = 'delete'")
+        rows = outcomes.where("confirmed AND op != 'delete'")
+        self.snapshots.commit(entity, deletes, rows, self._store.run_label)
         self.outcomes[entity] = outcomes
 
     def _carry_over(self, stream: Stream) -> None:

@@ -159,6 +159,7 @@ class _Document(PlatformStream):
         return {**texts, "members": json.member_count("record.document")}
 
 
+# Kept per extraction, so that the table can say when each tenant was listed.
 TENANTS = _IdArray("tenants", context=(), own_key=("tenant_id", "extract_id"))
 FLOWS = _ObjectList(
     "flows", context=(), own_key=("flow_id",), key_members=("id", "flow_id"), fields=FLOW_FIELDS

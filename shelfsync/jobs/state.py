@@ -28,11 +28,10 @@ def compact_staged_streams(
     store = Store(spark, store_dir, "compact_staged_streams", settings.run_id)
     staged = read_staged(spark, data_dir, settings, STAGED_STREAMS)
 
-    def compact(stream: Stream) -> None:
-        store.publish(f"{stream.name}.parquet", current_rows(stream, staged[stream]))
+    def compact(stream: Stream) -> DataFrame:
+        return store.publish(f"{stream.name}.parquet", current_rows(stream, staged[stream]))
 
-    for_each(spark, staged, compact)
-    return key_histories(staged)
+    return key_histories(for_each(spark, staged, compact), staged)
 
 
 def snapshot_delete(

@@ -5,14 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Name = TypeVar("Name")
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 _MOST_AT_ONCE = 16
 
 
-def in_order[Name, Result](
+def in_order(
     spark: SparkSession,
     steps: Mapping[Name, Callable[[], Result]],
     waits: Mapping[Name, Iterable[Name]],
@@ -35,13 +40,13 @@ def in_order[Name, Result](
     return {name: outcome.result() for name, outcome in started.items()}
 
 
-def for_each[Item, Result](
+def for_each(
     spark: SparkSession, items: Iterable[Item], step: Callable[[Item], Result]
 ) -> dict[Item, Result]:
     """Run the step for all items at once and return each item's result."""
     return in_order(spark, {item: partial(step, item) for item in items}, waits={})
 
 
-def together[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run the steps at once and return their results in order."""
     return list(in_order(spark, dict(enumerate(steps)), waits={}).values())

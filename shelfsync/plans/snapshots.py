@@ -78,10 +78,10 @@ class Snapshots:
         parts = [project(flatten(self.read(e)), "*", entity=literal(e.name)) for e in ENTITIES]
         return union_all(conform(part, columns) for part in parts)
 
-    def commit(self, entity: Entity, confirmed: DataFrame, label: str) -> None:
+    def commit(self, entity: Entity, deletes: DataFrame, rows: DataFrame, label: str) -> None:
         """Apply changes that the target holds: deletes first, then whole rows. Once per label."""
-        rows = _as_snapshot(entity, confirmed.where("op != 'delete'"), changed_in="extract_id")
-        self._table(entity).merge(label, rows, deletes=confirmed.where("op = 'delete'"))
+        typed = _as_snapshot(entity, rows, changed_in="extract_id")
+        self._table(entity).merge(label, typed, deletes)
 
     def adopt(self, entity: Entity, imported: DataFrame, label: str) -> None:
         """Take over typed records that the target is known to hold already."""

@@ -38,26 +38,24 @@ def replication_value(stream: Stream) -> str:
     return instant(column) if column in stream.staged_as_text else column
 
 
-def key_histories(tables: Mapping[Stream, DataFrame]) -> DataFrame:
-    """Per stream and usable key: its current row, its last arrival and its number of records."""
-    keyed = union_all(
+def _keys_as_text(tables: Mapping[Stream, DataFrame]) -> DataFrame:
+    return union_all(
         project(
-            staged.where(is_usable(*stream.key)),
-            "extract_id",
-            "src_seq",
+            staged,
             stream_name=literal(stream.name),
             key1=f"string({stream.key[0]})",
             key2=f"string({stream.key[1]})" if stream.key[1:] else "''",
+            extract_id="extract_id",
+            src_seq="src_seq",
         )
         for stream, staged in tables.items()
     )
-    return summarize(
-        keyed.distinct(),
-        "stream_name",
-        "key1",
-        "key2",
-        extract_id="max(extract_id)",
-        src_seq="max_by(src_seq, struct(extract_id, -src_seq))",
-        last_src_seq="max(src_seq)",
-        records="count(*)",
-    )
+
+
+def key_histories(
+    kept: Mapping[Stream, DataFrame], staged: Mapping[Stream, DataFrame]
+) -> DataFrame:
+    """For each kept row: its key's last arrival and number of records in the staged stream."""
+    key = ["stream_name", "key1", "key2"]
+    measures = {"last_src_seq": "max(src_seq)", "records": "count(DISTINCT src_seq)"}
+    return _keys_as_text(kept).join(summarize(_keys_as_text(staged), *key, **measures), key)

@@ -60,24 +60,26 @@ class MirrorSync(_SnapshotJob):
         # All plans are stored before any snapshot moves, so a repeated batch finds them again and
         # does not compare children with parents that are already a batch ahead.
         plans = self._write_plans(batch, f"batches/{batch_id}")
-        records = by_entity(plans, "remote_id", "target_id", "extract_id", "reason")
-        accepted = records.where("reason IS NULL")
+        records = by_entity(plans, "remote_id", "target_id", "extract_id", "accepted")
+        accepted = records.where("accepted")
         seen = summarize(accepted, "entity", "remote_id", seen_in="max(extract_id)")
         label = self.label(batch_id)
         together(
             self.store.spark,
             partial(self._issued.merge, label, _highest_ids(accepted)),
             partial(self._seen.merge, label, seen),
-            *(
-                partial(self._snapshots.commit, entity, history.net_effect(changes_of(plan)), label)
-                for entity, plan in plans.items()
-            ),
+            *(partial(self._commit, entity, plan, label) for entity, plan in plans.items()),
         )
 
     def last_seen(self) -> DataFrame:
         """For each record that the stream has listed, changed or not, the last such extraction."""
         return self._seen.read()
 
+    def _commit(self, entity: Entity, plan: DataFrame, label: str) -> None:
+        changes = changes_of(plan)
+        deletes = changes.where("op = 'delete'")
+        self._snapshots.commit(entity, deletes, history.surviving_rows(changes), label)
+
     def _write_plans(self, batch: DataFrame, folder: str) -> dict[Entity, DataFrame]:
         chosen = rows_per_extraction(self._stream, batch)
         source = mapping_input(self._entities, chosen, self._settings)

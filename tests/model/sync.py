@@ -602,11 +602,19 @@ def stream_deliver_sell_orders(tables):
     return [pick(row, f"target_id {_fields('sellOrders')}") for row in state["sellOrders"].values()]
 
 
+def purchases_in_turn(tables, state):
+    answers = _confirming()
+    return [
+        change | {"extract_id": extract_id}
+        for extract_id, batch in _extractions(tables, "purchase_orders")
+        for entity in OWNERS
+        for change in _sync(entity, batch, state, answers)
+    ]
+
+
 def stream_sync_purchases(tables):
-    state, answers = snapshots(tables) | {entity: {} for entity in OWNERS}, _confirming()
-    for _, batch in _extractions(tables, "purchase_orders"):
-        for entity in OWNERS:
-            _sync(entity, batch, state, answers)
+    state = snapshots(tables) | {entity: {} for entity in OWNERS}
+    purchases_in_turn(tables, state)
     return [
         pick(row, "entity remote_id supplier_id placed completed quantity occurred")
         | {"amount": row.get("total_value", row.get("subtotal_value"))}

@@ -15,7 +15,8 @@ from shelfsync.streaming.live_tables import DailyReportCounts, DeliveryStatus, L
 from shelfsync.streaming.replay import replay
 from shelfsync.streaming.sync import MirrorSync
 from tests.examples import purchase, stored
-from tests.model import model_of
+from tests.model import model_of, sync
+from tests.model.values import group, pick
 from tests.support import assert_same_rows, load_tables, rows_of, write_tables
 
 ORDER_FREE_JOBS = {
@@ -30,6 +31,11 @@ ORDER_FREE_JOBS = {
 }
 
 
+def written_changes(store, entity):
+    folders = Path(store.path("batches")).glob(f"*/{entity.name}/kind=changes")
+    return store.spark.read.parquet(*map(str, folders))
+
+
 def crashing(job):
     """Make the job die after merging a batch, before Spark has noted the batch as done."""
     merge = job.merge
@@ -58,6 +64,19 @@ def test_shuffled_arrival_and_a_repeated_batch_change_nothing(spark, hostile_dir
     assert_same_rows(rows_of(make_job(store).table().select(*expected[0])), expected)
 
 
+def test_batches_write_the_changes_that_one_run_per_extraction_would(spark, hostile_dir, store):
+    job = MirrorSync(store, BUY_ORDERS.stream, open_snapshots(store, hostile_dir), EXAMPLE)
+    replay(job, hostile_dir, "purchase_orders", "extract_id", instalments=3)
+    tables = load_tables(hostile_dir)
+    expected = group(sync.purchases_in_turn(tables, sync.snapshots(tables)), "entity")
+    for entity in (BUY_ORDERS, BUY_ORDER_LINES, RECEIPT_LINES):
+        columns = ("extract_id", "remote_id", "op", *entity.compared)
+        assert_same_rows(
+            rows_of(written_changes(store, entity).select(*columns)),
+            [pick(change, " ".join(columns)) for change in expected[entity.name,]],
+        )
+
+
 @pytest.mark.parametrize("instalments", [1, 3])
 def test_children_follow_a_reopened_order(spark, tmp_path, store, instalments):
     lives = [{"shipped_date": "2025-06-05T00:00:00Z"}, {"status": "Cancelled"}, {}]
@@ -79,7 +98,6 @@ def test_children_follow_a_reopened_order(spark, tmp_path, store, instalments):
     assert receipt["buy_order_line_id"] == line["target_id"]
     assert receipt["occurred"].day == 5
     for entity in (BUY_ORDERS, BUY_ORDER_LINES, RECEIPT_LINES):
-        folders = Path(store.path("batches")).glob(f"*/{entity.name}/kind=changes")
-        changes = spark.read.parquet(*map(str, folders)).collect()
+        changes = written_changes(store, entity).collect()
         assert sorted(change.op for change in changes) == ["create", "create", "delete"]
         assert len({change.target_id for change in changes if change.op == "create"}) == 2
