@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from shelfsync.functions import json
-from shelfsync.functions.sql import NUMBER, first_label, literal, struct, when
+from shelfsync.functions.sql import NUMBER, TEXT, first_label, literal, struct, when
 from shelfsync.operators.dedup import keep_first
 from shelfsync.operators.frames import project, summarize
 from shelfsync.operators.lookup import look_up
@@ -18,9 +18,9 @@ from shelfsync.sources.streams import PURCHASE_ORDERS
 
 _POSITION_STEP = 10
 _PACKED_ITEM = {
-    "product_number": "string",
-    "purchase_data_purchase_unit": {"quantity": NUMBER, "unit": "string"},
-    "purchase_data_product_unit": {"quantity": NUMBER, "unit": "string", "currency": "string"},
+    "product_number": TEXT,
+    "purchase_data_purchase_unit": {"quantity": NUMBER, "unit": TEXT},
+    "purchase_data_product_unit": {"quantity": NUMBER, "unit": TEXT, "currency": TEXT},
 }
 
 
@@ -91,6 +91,18 @@ def _rows_per_order(
     )
 
 
+def _body(marker: str) -> str:
+    """An order as the source's API takes it, with its rows numbered in tens."""
+    supplier = struct(
+        supplierNumber="supplier_number", supplierAgreementNumber="supplier_agreement_number"
+    )
+    notes = literal(f"Created by {marker}")
+    header = struct("warehouse", "reference", supplier=supplier, notes=notes)
+    members = ("productNumber", "purchaseDataPurchaseUnit", "purchaseDataProductUnit")
+    row = struct(position=f"(no + 1) * {_POSITION_STEP}", **{m: f"line.{m}" for m in members})
+    return json.write(struct(header=header, rows=f"transform(rows, (line, no) -> {row})"))
+
+
 def purchase_requests(
     buy_orders: DataFrame,
     snapshot_of: Callable[[Entity], DataFrame],
@@ -132,21 +144,10 @@ def purchase_requests(
         line_count="coalesce(array_size(rows), 0)",
         problem=first_label(problems),
     )
-    header = struct(
-        "warehouse",
-        "reference",
-        supplier=struct(
-            supplierNumber="supplier_number", supplierAgreementNumber="supplier_agreement_number"
-        ),
-        notes=literal(f"Created by {settings.echo_marker}"),
-    )
-    members = ("productNumber", "purchaseDataPurchaseUnit", "purchaseDataProductUnit")
-    numbered = struct(position=f"(no + 1) * {_POSITION_STEP}", **{m: f"line.{m}" for m in members})
-    body = struct(header=header, rows=f"transform(rows, (line, no) -> {numbered})")
     return project(
         described,
         "*",
         http_method="'POST'",
         uri="'/PurchaseOrders'",
-        payload=when("problem IS NULL", json.write(body)),
+        payload=when("problem IS NULL", _body(settings.echo_marker)),
     ).drop("rows")

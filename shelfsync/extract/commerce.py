@@ -99,6 +99,7 @@ def _array_text(value: str) -> str:
 
 
 def suppliers(replies: DataFrame, settings: Settings) -> DataFrame:
+    """Supplier companies, repeated and keyless ones included."""
     stream = streams.SUPPLIERS
     return _typed_records(_calls(replies, stream, "list"), stream, stream.fields)
 
@@ -133,11 +134,13 @@ def _report(replies: DataFrame, stream: Stream) -> DataFrame:
 
 
 def report_headers(replies: DataFrame, settings: Settings) -> DataFrame:
+    """The day-by-day report of order headers."""
     headers = _report(replies, streams.REPORT_HEADERS)
     return derive(headers, customer_number=_or_empty("customer_number"))
 
 
 def report_rows(replies: DataFrame, settings: Settings) -> DataFrame:
+    """The day-by-day report of order lines."""
     return _report(replies, streams.REPORT_ROWS)
 
 

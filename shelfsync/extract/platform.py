@@ -222,6 +222,7 @@ class Platform:
 
     @classmethod
     def from_responses(cls, responses: DataFrame, keep_credentials: bool = False) -> Platform:
+        """Read the log ``platform_responses``."""
         return cls(good_documents(final_replies(responses, PLATFORM_CALL)), keep_credentials)
 
     def parsed_once(
@@ -242,10 +243,12 @@ class Platform:
 
     @cached_property
     def listed_tenants(self) -> DataFrame:
+        """The tenants that each extraction lists."""
         return self._keyed_records(TENANTS).select("extract_id", *PER_TENANT).distinct()
 
     @cached_property
     def listed_flows(self) -> DataFrame:
+        """The flows that each extraction lists under a listed tenant."""
         return self._keyed_records(LINKED_FLOWS).select("extract_id", *PER_FLOW).distinct()
 
     def reached(self, stream: PlatformStream) -> DataFrame:

@@ -137,6 +137,7 @@ def parse(value: str, members: Shape) -> str:
 
 
 def member(value: str, name: str) -> str:
+    """One member's value; null if it is absent or the value is no object."""
     return f"{parse(value, {name: TEXT})}.`{name}`"
 
 

@@ -32,6 +32,7 @@ def truncated(value: str) -> str:
 
 
 def cents(value: str, sql_type: str = MONEY) -> str:
+    """Round to two places; null if the result does not fit the type."""
     return f"try_cast(bround({value}, 2) AS {sql_type})"
 
 

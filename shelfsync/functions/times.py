@@ -17,6 +17,7 @@ def instant(text: str) -> str:
 
 
 def to_second(time: str) -> str:
+    """Cut off the fraction, which the target does not keep."""
     return f"timestamp_seconds(unix_seconds({time}))"
 
 
@@ -41,6 +42,7 @@ def utc_day(time: str) -> str:
 
 
 def midnight(day: str) -> str:
+    """The instant at which a UTC day starts."""
     return f"timestamp_seconds(unix_date({day}) * {SECONDS_PER_DAY}L)"
 
 

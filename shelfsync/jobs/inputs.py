@@ -23,6 +23,7 @@ def read_staged(
     settings: Settings,
     streams: Sequence[Stream] = SYNCED_STREAMS,
 ) -> dict[Stream, DataFrame]:
+    """The staged streams of a data folder, with their declared columns."""
     if settings.foreign_files:
         # A later run's files must count as a later extraction.
         extract_id = int(settings.run_time.timestamp())
@@ -31,6 +32,7 @@ def read_staged(
 
 
 def open_snapshots(store: Store, data_dir: str) -> Snapshots:
+    """The store's snapshots, which start from the data folder's ``entity_snapshots``."""
     return Snapshots(store, read_optional(store.spark, data_dir, "entity_snapshots"))
 
 
@@ -51,5 +53,6 @@ def default_target(store: Store, data_dir: str) -> Target:
 def open_finder(
     store: Store, data_dir: str, settings: Settings, streams: Sequence[Stream] = SYNCED_STREAMS
 ) -> ChangeFinder:
+    """Compares the data folder's streams with the store's snapshots."""
     staged = read_staged(store.spark, data_dir, settings, streams)
     return ChangeFinder(store, staged, open_snapshots(store, data_dir), settings)

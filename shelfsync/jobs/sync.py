@@ -127,19 +127,23 @@ def sync_receipt_lines(
 
 
 def sync_first_load(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = EXAMPLE,
+    store_dir: str | None = None,
+    target: Target = confirm_all,
 ) -> DataFrame:
     """Onboard a merchant: load all entities into an empty target that takes every request.
 
-    Returns the new snapshots with the source keys of each record's parents, and fails if a second
-    run would still have anything to send.
+    By default the ids are chosen here, for a target that is filled in bulk from the outcomes; pass
+    a ``target`` if it assigns its own. Returns the new snapshots with the source keys of each
+    record's parents, and fails if a second run would still have anything to send.
     """
     store = Store(spark, store_dir, "first_load", settings.run_id)
-    staged = read_staged(spark, data_dir, settings)
-    run = SyncRun(store, staged, Snapshots(store), confirm_all, settings)
+    run = SyncRun(store, read_staged(spark, data_dir, settings), Snapshots(store), target, settings)
     run.run()
     if left_over := run.still_due().count():
-        raise RuntimeError(f"{left_over} changes are still due after a confirmed first load.")
+        raise RuntimeError(f"{left_over} changes are still due after the first load.")
     return union_all(with_parent_keys(entity, run.snapshots.read) for entity in ENTITIES)
 
 

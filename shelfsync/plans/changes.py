@@ -39,6 +39,7 @@ def with_embedded_lines(
 
 
 def changes_of(plan: DataFrame) -> DataFrame:
+    """The deletes, creates and updates of a plan, without what it holds back."""
     return plan.where("kind = 'changes'")
 
 

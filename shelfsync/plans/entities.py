@@ -172,8 +172,10 @@ SYNCED_STREAMS = tuple(dict.fromkeys(entity.stream for entity in ENTITIES))
 
 
 def fed_by(stream: Stream) -> tuple[Entity, ...]:
+    """The entities that are mapped from a stream, parents first."""
     return tuple(entity for entity in ENTITIES if entity.stream is stream)
 
 
 def is_synced(stream: Stream, settings: Settings) -> bool:
+    """Whether the stream's entities are switched on."""
     return any(getattr(settings, entity.switch) for entity in fed_by(stream))

@@ -55,6 +55,7 @@ LINK_IS_ACTIVE = f"NOT {loose_flag('inactive', ['true'])}"
 
 
 def line_key(order_key: str) -> str:
+    """The key of an order's ``item``; one without a position is at 0."""
     return composite_key("-", order_key, or_zero("item.position"))
 
 
@@ -66,6 +67,7 @@ def listed_stock(warehouses: Sequence[str]) -> str:
 
 
 def products(rows: DataFrame, settings: Settings) -> DataFrame:
+    """The price is the product's cost, and its stock that of the configured warehouses."""
     created = to_second(instant("create_date"))
     return project(
         rows,
@@ -96,6 +98,7 @@ def suppliers(agreements: DataFrame, settings: Settings) -> DataFrame:
 
 
 def supplier_products(links: DataFrame, settings: Settings) -> DataFrame:
+    """Active links, priced without VAT. A link's own lead time goes before its agreement's."""
     agreed_days = lead_days(
         "supplier_agreement_production_leadtime_hours",
         "supplier_agreement_transport_leadtime_hours",

@@ -28,6 +28,7 @@ def stored_value(name: str) -> str:
 
 
 def snapshot_columns(entity: Entity) -> dict[str, str]:
+    """The columns of an entity's typed snapshot."""
     values = (*entity.compared, *entity.also_stored)
     return {
         "remote_id": TEXT,
@@ -70,6 +71,7 @@ class Snapshots:
         self._tables: dict[Entity, KeyedTable] = {}
 
     def read(self, entity: Entity) -> DataFrame:
+        """The entity's snapshot as of its last commit."""
         return self._table(entity).read()
 
     def as_text(self) -> DataFrame:

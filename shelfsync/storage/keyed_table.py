@@ -52,6 +52,7 @@ class KeyedTable:
         self._opened: dict[_Version, DataFrame] = {}
 
     def read(self) -> DataFrame:
+        """The table as of its last complete merge."""
         base, patches = self._parts(self._versions())
         if base is None:
             raise FileNotFoundError(f"Nothing has been merged into {self._path} yet.")

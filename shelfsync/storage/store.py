@@ -36,6 +36,7 @@ class Store:
         self._run_folder = f"{self.root}/runs/{run_id}/{job}"
 
     def path(self, name: str) -> str:
+        """Where an output of this run lies."""
         return f"{self._run_folder}/{name}"
 
     def publish(
@@ -74,5 +75,6 @@ class Store:
         seed: DataFrame | None = None,
         combine: Callable[[DataFrame], DataFrame] | None = None,
     ) -> KeyedTable:
+        """Open a table that all runs share; see ``KeyedTable``."""
         path = f"{self.root}/tables/{name}"
         return KeyedTable(self.spark, self.folders, path, key, seed, combine)
