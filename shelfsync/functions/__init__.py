@@ -3,4 +3,7 @@
 Every function takes SQL expressions, usually column names, and returns one. They compose by
 nesting and go wherever Spark takes SQL: ``selectExpr``, ``where``, ``F.expr``. All of them run
 in the JVM, never raise on dirty values, and ignore the session's time zone and ANSI mode.
+
+They are text rather than ``Column`` objects because a sync combines thousands of operations, and
+each one on a ``Column`` is a separate call into the JVM.
 """
