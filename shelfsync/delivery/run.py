@@ -51,6 +51,7 @@ class SyncRun:
         snapshots: Snapshots,
         target: Target,
         settings: Settings,
+        incremental: bool = False,
     ):
         self.snapshots = snapshots
         self.plans: dict[Entity, DataFrame] = {}
@@ -64,7 +65,7 @@ class SyncRun:
             if is_synced(stream, settings)
         }
         inputs = {s: union_all([staged[s], table.read()]) for s, table in self._carried.items()}
-        self._finder = ChangeFinder(store, inputs, snapshots, settings)
+        self._finder = ChangeFinder(store, inputs, snapshots, settings, incremental)
         self._entities = [entity for entity in ENTITIES if entity.stream in inputs]
 
     @property

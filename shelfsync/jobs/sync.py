@@ -48,10 +48,11 @@ def _open_run(
     settings: Settings,
     target: Target | None = None,
     staged: Mapping[Stream, DataFrame] | None = None,
+    incremental: bool = False,
 ) -> SyncRun:
     target = target or default_target(store, data_dir)
     staged = staged or read_staged(store.spark, data_dir, settings)
-    return SyncRun(store, staged, open_snapshots(store, data_dir), target, settings)
+    return SyncRun(store, staged, open_snapshots(store, data_dir), target, settings, incremental)
 
 
 def _synced_replies(store: Store, data_dir: str) -> DataFrame:
@@ -182,7 +183,8 @@ def sync_from_responses(
 
     def stage_and_plan(stream: Stream) -> DataFrame:
         staged = as_staged(stream, stage(store, stream, replies, settings))
-        return change_list(ChangeFinder(store, {stream: staged}, snapshots, settings).plan_all())
+        finder = ChangeFinder(store, {stream: staged}, snapshots, settings, incremental=True)
+        return change_list(finder.plan_all())
 
     return union_all(for_each(spark, SYNCED_STREAMS, stage_and_plan).values())
 
@@ -203,7 +205,7 @@ def run_scheduled_sync(
     replies = _synced_replies(store, data_dir)
     extracted = for_each(spark, SYNCED_STREAMS, lambda s: stage(store, s, replies, settings))
     staged = {stream: as_staged(stream, rows) for stream, rows in extracted.items()}
-    run = _open_run(store, data_dir, settings, target, staged)
+    run = _open_run(store, data_dir, settings, target, staged, incremental=True)
     run.run()
     if not run.is_finished:
         return project(run.summary(), "*", bookmark=null(TIME))

@@ -66,7 +66,8 @@ def held_back(plans: Mapping[Entity, DataFrame]) -> DataFrame:
 class ChangeFinder:
     """Plans entities from staged streams, against the snapshots as they stand at each call.
 
-    A stream whose entities are switched off counts as empty.
+    A stream whose entities are switched off counts as empty. ``incremental`` says that the streams
+    hold few of the stored keys; it changes no result, but snapshots are narrowed before a join.
     """
 
     def __init__(
@@ -75,6 +76,7 @@ class ChangeFinder:
         staged: Mapping[Stream, DataFrame],
         snapshots: Snapshots,
         settings: Settings,
+        incremental: bool = False,
     ):
         self.store = store
         self.staged = {
@@ -83,6 +85,7 @@ class ChangeFinder:
         }
         self.snapshots = snapshots
         self.settings = settings
+        self._incremental = incremental
         self._shared: dict[Stream, DataFrame] = {}
 
     def share(self, stream: Stream) -> None:
@@ -94,8 +97,14 @@ class ChangeFinder:
     def compare(self, entity: Entity) -> DataFrame:
         """Every current record with its ``action`` and ``stored`` values; nothing is written."""
         mapped = entity.mapping(self._source(entity.stream, [entity]), self.settings)
-        rows = diff.candidates(entity, mapped, self.snapshots.read)
-        return diff.compare(entity, rows, self.snapshots.read(entity), self.settings)
+
+        def stored(of: Entity, key: str) -> DataFrame:
+            if self._incremental and of.stream is entity.stream:
+                return self.snapshots.named_in(of, mapped, key)
+            return self.snapshots.read(of)
+
+        rows = diff.candidates(entity, mapped, lambda parent: stored(parent, parent.key_column))
+        return diff.compare(entity, rows, stored(entity, "remote_id"), self.settings)
 
     def due(self, entity: Entity) -> DataFrame:
         """The changes that a plan made now would hold; nothing is written."""

@@ -74,6 +74,13 @@ class Snapshots:
         """The entity's snapshot as of its last commit."""
         return self._table(entity).read()
 
+    def named_in(self, entity: Entity, rows: DataFrame, key: str = "remote_id") -> DataFrame:
+        """The part of the entity's snapshot whose keys are in a column of ``rows``.
+
+        Spark broadcasts the keys if they are few, which spares a large snapshot its shuffle.
+        """
+        return self.read(entity).join(project(rows, remote_id=key), "remote_id", "left_semi")
+
     def as_text(self) -> DataFrame:
         """All seven snapshots in the form of the table ``entity_snapshots``."""
         columns = COLUMNS["entity_snapshots"]

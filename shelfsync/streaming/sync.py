@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from shelfsync.delivery.run import SyncRun
 from shelfsync.delivery.targets import AnswersPending, Target
-from shelfsync.operators.frames import project, summarize
+from shelfsync.operators.frames import summarize
 from shelfsync.parallel import together
 from shelfsync.plans import diff, history
 from shelfsync.plans.changes import by_entity, changes_of, mapping_input, with_embedded_lines
@@ -97,19 +97,14 @@ class MirrorSync(_SnapshotJob):
     ) -> DataFrame:
         mapped = entity.mapping(source, self._settings)
 
-        def touched(of: Entity, key: str) -> DataFrame:
-            # A small batch's keys are broadcast, which spares a large snapshot its shuffle.
-            keys = project(mapped, remote_id=key)
-            return self._snapshots.read(of).join(keys, "remote_id", "left_semi")
-
         def ids_of(parent: Entity) -> DataFrame:
             if parent not in earlier:
                 return self._snapshots.read(parent)
-            stored = touched(parent, parent.key_column)
+            stored = self._snapshots.named_in(parent, mapped, parent.key_column)
             return history.ids_over_time(stored, changes_of(earlier[parent]))
 
         rows = diff.candidates(entity, mapped, ids_of, per_extraction=True)
-        stored = touched(entity, "remote_id")
+        stored = self._snapshots.named_in(entity, mapped)
         plan = history.plan_in_turn(entity, rows, stored, highest_id, self._settings)
         return with_embedded_lines(entity, plan, self._snapshots, per_extraction=True)
 
@@ -129,7 +124,8 @@ class DeliveringSync(_SnapshotJob):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         store = Store(self.store.spark, self.store.root, "sync", self.label(batch_id))
-        run = SyncRun(store, {self._stream: batch}, self._snapshots, self._target, self._settings)
+        staged, settings = {self._stream: batch}, self._settings
+        run = SyncRun(store, staged, self._snapshots, self._target, settings, incremental=True)
         run.run()
         if not run.is_finished:
             raise AnswersPending(f"Batch {batch_id} will be taken up again after a restart.")

@@ -8,8 +8,10 @@ from shelfsync.__main__ import JOBS
 from shelfsync.jobs.inputs import open_finder
 from shelfsync.operators.frames import summarize
 from shelfsync.operators.lookup import look_up
+from shelfsync.plans.changes import ChangeFinder
 from shelfsync.plans.diff import resolve
 from shelfsync.plans.entities import ENTITIES, PRODUCTS
+from shelfsync.plans.snapshots import Snapshots
 from shelfsync.settings import EXAMPLE
 from shelfsync.sources.staged import current_rows
 from shelfsync.sources.tables import read_table
@@ -77,6 +79,15 @@ def test_the_comparison_reuses_the_shuffle_of_the_current_rows(store, plan_of):
     assert plan.count('"whole":true') == 1, "the stock list is parsed more than once"
 
 
+def test_a_small_increment_narrows_the_snapshot_at_its_scan(spark, store, plan_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    snapshots = Snapshots(store, read_table(spark, sample_dir("sf0.1"), "entity_snapshots"))
+    arrived = {PRODUCTS.stream: read_table(spark, sample_dir(), "products")}
+    plan = plan_of(ChangeFinder(store, arrived, snapshots, EXAMPLE, incremental=True).due(PRODUCTS))
+    steps = ("BroadcastHashJoin.*LeftSemi", "Project", "Filter", "FileScan.*entity_snapshots")
+    assert re.search(r".*\n.*".join(steps), plan)
+
+
 def test_bookmarks_reach_the_scan(spark, plan_of):
     plan = plan_of(JOBS["incremental_slice"](spark, sample_dir()))
     assert len(re.findall(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(change_date", plan)) == 2
