@@ -54,7 +54,7 @@ def likeness(left: str, right: str) -> Column:
     )
     ratio = "shared / (size(own) + size(other) - shared)"
     similarity = let("shared", "size(array_intersect(own, other))", ratio)
-    return F.expr(let("own", own, let("other", other, similarity)))
+    return F.expr(f"zip_with(array({own}), array({other}), (own, other) -> {similarity})[0]")
 
 
 def fingerprint_documents(docs: DataFrame, k: int = KMER_BYTES, s: int = SMER_BYTES) -> DataFrame:
