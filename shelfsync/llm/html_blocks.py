@@ -40,6 +40,8 @@ _STATE_PREFIXES = ("has-", "no-", "with-", "is-", "tag-", "category-")
 
 _NO_CUE, _MAIN_CUE, _ARTICLE_CUE, _FURNITURE_CUE = range(4)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Python refuses to read thousands of digits; eight are already beyond every code point.
+_ENDLESS_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -72,7 +74,7 @@ def split_blocks(html: str) -> list[dict]:
     and its ``heading`` level, 0 if it is none. Any input is accepted, as in a browser.
     """
     reader = _Reader()
-    reader.feed(html)
+    reader.feed(_ENDLESS_REFERENCE.sub(r"&#\1", html))
     reader.close()
     return reader.finish()
 

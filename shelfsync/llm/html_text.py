@@ -2,8 +2,8 @@
 
 See Kohlschütter et al., "Boilerplate Detection using Shallow Text Features" (WSDM 2010). The tree
 sees the word count and link density of a block and of both neighbours, heading levels, and the
-zone that the markup gives the block. It also learns every example with the zone hidden, so pages
-without telling markup are decided by the shallow features alone.
+zone that the markup gives the block. Its root asks whether there is such a zone. The branch for
+blocks without one learns every example with the zone hidden, from the shallow features alone.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ FEATURES = {
         for name, measure in _MEASURES.items()
     },
     "zone": "block.zone",
+    "has_zone": f"int(block.zone != {UNMARKED})",
 }
 
 # A leaf, or a feature, a threshold, and the trees for values up to it and above it.
@@ -74,9 +75,9 @@ def fit_block_tree(
     rows = labelled.selectExpr(f"inline(transform(blocks, (block, at) -> {example}))").dropna()
     table = rows.orderBy(F.xxhash64(*rows.columns)).limit(max_blocks).toArrow()
     shown = np.column_stack([table[name].to_numpy() for name in FEATURES]).astype(float)
-    hidden = np.where(np.array(list(FEATURES)) == "zone", UNMARKED, shown)
-    labels = np.tile(table["label"].to_numpy(), 2)
-    return _grow(np.vstack([shown, hidden]), labels, max_depth, min_leaf)
+    hidden = np.where(np.isin(list(FEATURES), ["zone", "has_zone"]), 0, shown)
+    labels = table["label"].to_numpy()
+    return ("has_zone", 0.5, *(_grow(view, labels, max_depth, min_leaf) for view in (hidden, shown)))
 
 
 def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
