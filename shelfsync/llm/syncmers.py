@@ -107,17 +107,13 @@ def _anchor(kmer: str, offset: str) -> str:
 
 def _piece_anchors(k: int, s: int) -> str:
     """The anchors of ``piece``, which starts ``base`` bytes into its text."""
-    inner = k - s - 1
-    at_edge = f"least(smers[at], smers[at + {k - s}]) <= least_{inner}[at + 1]"
-    anchor = _anchor(f"substring(piece, at + 1, {k})", "base + at")
-    body = f"transform(filter(sequence(0, length(piece) - {k}), at -> {at_edge}), at -> {anchor})"
-    # least_n[i] is the smallest of n s-mers from i on; each pass about doubles n.
-    width = inner
-    while width > 1:
-        half = (width + 1) // 2
-        known = f"least_{half}"
-        later = f"slice({known}, {width - half + 1}, size({known}))"
-        body = let(f"least_{width}", f"zip_with({known}, {later}, (a, b) -> least(a, b))", body)
-        width = half
     smers = f"transform(sequence(1, length(piece) - {s - 1}), at -> hash(substring(piece, at, {s})))"
-    return let("smers", smers, let("least_1", "smers", body))
+    firsts, lasts = f"slice(smers, 1, size(smers) - {k - s})", f"slice(smers, {k - s + 1}, size(smers))"
+    edges = f"zip_with({firsts}, {lasts}, (first, last) -> if(first < last, first, last))"
+    # Most k-mers are ruled out by one of their first few inner s-mers.
+    verdict = "at"
+    for step in range(k - s - 1, 0, -1):
+        verdict = f"if(smers[at + {step}] < edge, -1, {verdict})"
+    chosen = f"array_remove(transform({edges}, (edge, at) -> {verdict}), -1)"
+    anchor = _anchor(f"substring(piece, at + 1, {k})", "base + at")
+    return let("smers", smers, f"transform({chosen}, at -> {anchor})")
