@@ -25,7 +25,7 @@ from shelfsync.functions.sql import let, struct
 from shelfsync.llm.batches import as_lists, offsets_of, portions, ranges, run_starts, utf8
 from shelfsync.llm.corpus import identified, materialize, sieve
 from shelfsync.llm.prefix_free import Parser, hash_strings
-from shelfsync.operators.frames import project, summarize
+from shelfsync.operators.frames import project, summarize, union_all
 
 _PHRASES_PER_SHARD = 500_000
 _PHRASES_AT_ONCE = 10_000
@@ -38,12 +38,13 @@ _TALLY = (
 _SHARED = "doc_id bigint, no int, hot_trigger bigint, uses bigint"
 # ``suffixes`` has bit n set if the suffix n bytes into the phrase is to be sorted in this lane.
 _PHRASE = "lane bigint, doc_id bigint, start int, lead tinyint, suffixes int, bytes binary"
-# The lane of suffixes that are known to repeat needs no sorting; they carry no bytes.
+_COVERED = "doc_id bigint, start int, end int"
+# Marks a phrase whose suffixes are already known to repeat; it carries no bytes.
 _NO_LEAD = 0
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = 50, hot_phrases: int = 2_000
+    docs: DataFrame, min_bytes: int = 50, hot_phrases: int = 2_000, waves: int = 2
 ) -> DataFrame:
     """Remove each byte in a string of ``min_bytes`` that a smaller ``doc_id`` also holds.
 
@@ -56,14 +57,14 @@ def remove_repeated_passages(
     the same result and do not remove each other.
 
     A trigger that closes more than ``hot_phrases`` phrases has its suffixes dealt over many lanes.
-    That changes where they are compared, never the result.
+    The lanes are sorted in so many ``waves``, which divides the disk that their shuffle needs.
+    Neither changes the result.
     """
     docs = identified(docs, "binary(coalesce(text, '')) AS text")
     with _shuffle_files_released(docs.sparkSession):
         parser = Parser(min_bytes)
         shared = materialize(_shared_phrases(docs, parser, hot_phrases))
-        covered = materialize(_covered_bytes(docs, shared, parser))
-        removed = materialize(_merged_runs(covered))
+        removed = materialize(_merged_runs(_covered_bytes(docs, shared, parser, waves)))
     after = "coalesce(get(removed, at - 1).`end`, 0)"
     gaps = f"transform(removed, (run, at) -> substring(data, {after} + 1, run.start - {after}))"
     rest = "substring(data, element_at(removed, -1).`end` + 1)"
@@ -148,31 +149,35 @@ def _count_triggers(tally: pa.Table, hot_phrases: int) -> pa.Table:
     return pa.table(phrases).take(in_order)
 
 
-def _covered_bytes(docs: DataFrame, shared: DataFrame, parser: Parser) -> DataFrame:
+def _covered_bytes(docs: DataFrame, shared: DataFrame, parser: Parser, waves: int) -> DataFrame:
     """Ranges of bytes, overlapping ones too, that the suffixes of later documents cover."""
     hottest = shared.where("hot_trigger IS NOT NULL").orderBy(F.desc("uses"), "hot_trigger")
     hot = hottest.limit(_MAX_HOT_TRIGGERS).toArrow()["hot_trigger"].to_numpy()
     wanted = summarize(shared, "doc_id", nos="collect_list(no)")
-    affected = sieve(docs, shared, "doc_id").join(wanted, "doc_id")
-    phrases = affected.mapInArrow(partial(_cut_phrases, parser, hot), _PHRASE)
-    lanes = phrases.repartition("lane").sortWithinPartitions("lane")
-    return lanes.mapInArrow(partial(_sort_lanes, parser), "doc_id bigint, start int, end int")
+    affected = materialize(sieve(docs, shared, "doc_id").join(wanted, "doc_id"))
+    covered = []
+    for wave in range(waves):
+        phrases = affected.mapInArrow(partial(_cut_phrases, parser, hot, wave, waves), _PHRASE)
+        lanes = phrases.repartition("lane").sortWithinPartitions("lane")
+        covered.append(materialize(lanes.mapInArrow(partial(_sort_lanes, parser), _COVERED)))
+    return union_all(covered)
 
 
 def _cut_phrases(
-    parser: Parser, hot: np.ndarray, batches: Iterator[pa.RecordBatch]
+    parser: Parser, hot: np.ndarray, wave: int, waves: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Cut the shared phrases out of their texts, each with its sequel."""
+    """Cut one wave's shared phrases out of their texts, each with its sequel."""
     for batch in portions(batches, 2**19):
         data, offsets = utf8(batch["text"])
         text, starts, leads = parser.triggers(data, offsets)
         firsts = np.searchsorted(starts, offsets)[batch["nos"].value_parent_indices().to_numpy()]
-        wanted = np.zeros(len(starts), bool)
-        wanted[np.minimum(firsts + batch["nos"].flatten().to_numpy(), len(starts) - 1)] = True
+        listed = firsts + batch["nos"].flatten().to_numpy()
+        listed = listed[listed < len(starts)]
+        triggers = parser.trigger_hashes(data, starts[listed])
+        wanted, triggers = listed[triggers % waves == wave], triggers[triggers % waves == wave]
         text, starts, leads = text[wanted], starts[wanted], leads[wanted]
         begins = starts - leads
         sizes = np.minimum(starts + parser.depth - 1, offsets[text + 1]) - begins
-        triggers = parser.trigger_hashes(data, starts)
         buffers = [offsets_of(sizes).astype(np.int32), data[ranges(begins, sizes)]]
         phrases = {
             "lane": triggers,
