@@ -24,7 +24,7 @@ _DESCRIPTION = ("lang", "source", "n_chars")
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter or fit none of the languages labelled in ``lang``."""
+    """Drop texts that are null, have no letter or fit no language that ``lang`` labels."""
     docs = _documents(docs)
     return keep_identified(docs, learn_languages(docs))
 

@@ -113,7 +113,7 @@ class AttentionModel:
         return parameters
 
     def windows(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Overlapping windows of symbols, what follows in their second halves, and their offsets."""
+        """Overlapping windows of symbols, the targets of their second halves, and their offsets."""
         stride, lengths, end = self.shape.stride, np.diff(offsets), self._symbol[self._end]
         window_offsets = offsets_of(lengths // stride + 1)
         starts = window_offsets[:-1] * stride
@@ -180,10 +180,10 @@ class AttentionModel:
         return distances, distances >= 0
 
     def _pairing(self, weights: dict[str, np.ndarray]) -> np.ndarray:
-        """The query and key projections as one matrix, so that keys need no product of their own."""
+        """The query and key projections as one matrix, so that keys need no product."""
         return weights["query"] @ weights["key"].T / self.shape.width**0.5
 
-    def _forward(self, weights: dict[str, np.ndarray], inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _forward(self, weights: dict[str, np.ndarray], inputs: np.ndarray) -> tuple:
         """The activations of a batch of windows; the last are the states of the scored places."""
         stride, width = self.shape.stride, self.shape.width
         seen = weights["embedding"].take(inputs, axis=0, mode="clip")
@@ -200,7 +200,7 @@ class AttentionModel:
         return seen, own, scores, sums, context, mixed, active, mixed + active @ weights["contract"]
 
     def _softmaxes(self, wanted: np.ndarray) -> Iterator[tuple]:
-        """Each softmax that the symbols need: its weights, their rows, its tokens, their choices."""
+        """Each softmax that is needed: its weights, their rows, its tokens and their choices."""
         wanted = np.maximum(wanted, 0)
         classes = self._class[wanted]
         yield "class", slice(None), slice(None), classes

@@ -202,7 +202,8 @@ def _in_blocks(entries: DataFrame, block_rows: int) -> DataFrame:
         indexed=f"ceil(count_if({is_indexed}) / {block_rows})",
         probing=f"ceil(count_if(NOT {is_indexed}) / {block_rows})",
     )
-    sized = look_up(entries, sizes.where("least(indexed, probing) > 0"), ["part", "prefix"], "inner")
+    two_sided = sizes.where("least(indexed, probing) > 0")
+    sized = look_up(entries, two_sided, ["part", "prefix"], "inner")
     met = project(
         sized,
         *entries.columns,

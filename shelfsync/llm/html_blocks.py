@@ -7,7 +7,7 @@ from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
-# A block's zone: in marked page furniture, beside a marked article, on a page that marks none, in it.
+# A block's zone: in page furniture, beside a marked article, on a page that marks none, in it.
 FURNITURE, OUTSIDE, UNMARKED, ARTICLE = range(4)
 
 BLOCKS = "array<struct<text: string, words: int, linked: int, zone: int, heading: int>>"
@@ -128,7 +128,8 @@ class _Reader(HTMLParser):
             region.parent.has_headline |= region.has_headline
         for region in regions:
             # What holds the headline and most of the words wraps the page, whatever its name.
-            if region.cue == _FURNITURE_CUE and region.has_headline and 2 * region.words > page.words:
+            wraps_the_page = region.has_headline and 2 * region.words > page.words
+            if region.cue == _FURNITURE_CUE and wraps_the_page:
                 region.cue = _NO_CUE
             region.cue = max(region.cue, region.parent.cue)
         # The headings in an article's own header belong to it.

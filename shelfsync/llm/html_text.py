@@ -20,7 +20,11 @@ from shelfsync.llm.html_labels import LAYOUTS
 from shelfsync.operators.frames import project
 
 _NEIGHBOURS = {"": "block", "previous_": "get(blocks, at - 1)", "next_": "get(blocks, at + 1)"}
-_MEASURES = {"words": "{0}.words", "link_density": "{0}.linked / {0}.words", "heading": "{0}.heading"}
+_MEASURES = {
+    "words": "{0}.words",
+    "link_density": "{0}.linked / {0}.words",
+    "heading": "{0}.heading",
+}
 # SQL for each feature of ``block``, which stands at ``at`` in ``blocks``.
 FEATURES = {
     **{
@@ -77,7 +81,8 @@ def fit_block_tree(
     shown = np.column_stack([table[name].to_numpy() for name in FEATURES]).astype(float)
     hidden = np.where(np.isin(list(FEATURES), ["zone", "has_zone"]), 0, shown)
     labels = table["label"].to_numpy()
-    return ("has_zone", 0.5, *(_grow(view, labels, max_depth, min_leaf) for view in (hidden, shown)))
+    branches = (_grow(view, labels, max_depth, min_leaf) for view in (hidden, shown))
+    return ("has_zone", 0.5, *branches)
 
 
 def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:

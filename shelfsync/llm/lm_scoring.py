@@ -118,7 +118,8 @@ def _encode(
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches, 16 * 2**20):
         words, _ = _words(batch["text"])
-        yield pa.record_batch({"word": words.dictionary, "n": np.bincount(words.indices.to_numpy())})
+        counts = np.bincount(words.indices.to_numpy())
+        yield pa.record_batch({"word": words.dictionary, "n": counts})
 
 
 def _subword_counts(counts: DataFrame, ranks: bytes) -> np.ndarray:

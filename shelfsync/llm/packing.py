@@ -80,7 +80,8 @@ def fill_batches(docs: DataFrame, plan: DataFrame, vocabulary: str | None = None
         partial(_padded_rows, read_vocabulary(vocabulary)),
         "batch_id bigint, slot bigint, length bigint, ids array<int>",
     )
-    batches = summarize(rows, "batch_id", rows="sort_array(collect_list(struct(slot, length, ids)))")
+    in_order = "sort_array(collect_list(struct(slot, length, ids)))"
+    batches = summarize(rows, "batch_id", rows=in_order)
     return project(batches, "batch_id", input_ids="rows.ids", lengths="rows.length")
 
 
@@ -102,7 +103,8 @@ def optimal_buckets(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> np
                 options = slice(earliest, min(latest, end - 1) + 1)
                 totals = cost[options] + lengths[end - 1] * (below[end] - below[options])
                 better[end], start[end] = totals.min(), earliest + totals.argmin()
-                pending += [(low, end - 1, earliest, start[end]), (end + 1, high, start[end], latest)]
+                pending.append((low, end - 1, earliest, start[end]))
+                pending.append((end + 1, high, start[end], latest))
         cost = better
         starts.append(start)
     ends = [size]
@@ -118,7 +120,8 @@ def _numbers(values: Iterable[int]) -> str:
 def _count_tokens(vocabulary: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     subwords = Subwords(vocabulary)
     for batch in portions(batches, 16 * 2**20):
-        yield pa.record_batch({"doc_id": batch["doc_id"], "total": subwords.count(batch["text"]) + 1})
+        totals = subwords.count(batch["text"]) + 1
+        yield pa.record_batch({"doc_id": batch["doc_id"], "total": totals})
 
 
 def _padded_rows(vocabulary: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

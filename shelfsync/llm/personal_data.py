@@ -145,7 +145,8 @@ def revealing_terms(docs: DataFrame, mentions: DataFrame, policy: Policy = Polic
     counted = look_up(counted, summarize(per_document, "entity", n_entity="sum(n)"), ["entity"])
     total = f"{docs.count()}D"
     # An entity that every document mentions has no information to give away.
-    share = f"try_divide(ln({total} / n_entity * least(n_both / n_term, 1)), ln({total} / n_entity))"
+    information = f"ln({total} / n_entity)"
+    share = f"try_divide({information} + ln(least(n_both / n_term, 1)), {information})"
     telling = summarize(counted, "term", disclosure=f"max({share})")
     telling = materialize(telling.where(f"disclosure >= {policy.max_disclosure}"))
 
@@ -177,7 +178,8 @@ def _matches(docs: DataFrame, kinds: Mapping[str, _Kind], **extras: str) -> Data
             **extras,
         )
         each = f"transform(regexp_extract_all(text, {pattern}, 0), (value, at) -> {match})"
-        lists.append(f"if({kind.possible}, {let('gaps', f'split(text, {pattern})', each)}, array())")
+        matches = let("gaps", f"split(text, {pattern})", each)
+        lists.append(f"if({kind.possible}, {matches}, array())")
     found = let("has_digit", "text RLIKE '[0-9]'", f"concat({', '.join(lists)})")
     rows = docs.selectExpr("doc_id", f"inline({found})").repartition("doc_id")
     so_far = f"OVER (PARTITION BY doc_id, kind ORDER BY at {ROWS_SO_FAR})"

@@ -60,7 +60,7 @@ class Parser:
         phrase: np.ndarray,
         skip: np.ndarray,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Put suffixes in corpus order, and mark those that differ from the one before in ``depth``.
+        """Put suffixes in corpus order, and mark where their first ``depth`` bytes change.
 
         Each row of ``data`` is an occurrence of a phrase and its sequel, the text that the parse
         goes on with. A suffix starts ``skip`` bytes into row ``phrase`` and has ``depth`` bytes.

@@ -75,7 +75,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     base = listed(f"filter(spans, span -> {is_in('span.kind', BASE_KINDS)})")
     found = sanitise(read_corpus(spark, data_dir))
-    return project(found, "doc_id", **counts, base_sha256=f"sha2({base}, 256)", spans=listed("spans"))
+    digests = {"base_sha256": f"sha2({base}, 256)", "spans": listed("spans")}
+    return project(found, "doc_id", **counts, **digests)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

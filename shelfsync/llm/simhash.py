@@ -25,7 +25,8 @@ def simhash(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     text with too few words is one shingle; a null or blank one has the fingerprint 0.
     """
     words = ", ".join(f"get(words, at + {step})" for step in range(shingle_words))
-    starts = f"if(size(words) = 0, array(), sequence(0, greatest(size(words) - {shingle_words}, 0)))"
+    last_start = f"greatest(size(words) - {shingle_words}, 0)"
+    starts = f"if(size(words) = 0, array(), sequence(0, {last_start}))"
     hashes = let("words", _WORDS, f"transform({starts}, at -> xxhash64(concat_ws(' ', {words})))")
     shingles = project(texts(docs), "doc_id", h=f"explode_outer({hashes})")
     # Each sum counts two bits, one in either half. A document's shingles add up within its task.

@@ -118,7 +118,8 @@ def _tally_triggers(
         counts = np.zeros(len(starts), np.int32)
         counts[by_trigger[firsts]] = np.diff(firsts, append=len(starts))
         doc_ids = batch["doc_id"].to_numpy()[text]
-        shard = (np.where(counts > 0, triggers, doc_ids) % shards).astype(np.min_scalar_type(shards))
+        shard = np.where(counts > 0, triggers, doc_ids) % shards
+        shard = shard.astype(np.min_scalar_type(shards))
         order = np.argsort(shard, kind="stable")
         bounds = np.append(np.flatnonzero(run_starts(shard[order])), len(order))
         nos = (place - np.searchsorted(starts, offsets)[text]).astype(np.int32)

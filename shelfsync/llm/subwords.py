@@ -30,7 +30,7 @@ def read_vocabulary(path: str | None = None) -> bytes:
 
 
 class Subwords:
-    """A tokenizer that works on each distinct word of a batch once. ``end`` is the first free id."""
+    """Tokenises each distinct word of a batch once. ``end`` is the first free id."""
 
     def __init__(self, vocabulary: bytes):
         entries = map(bytes.split, vocabulary.splitlines())
@@ -85,7 +85,7 @@ class Subwords:
 
 
 def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut texts before each space that surely follows no white space; the pattern cuts there too."""
+    """Cut before each space that surely follows no white space; the pattern cuts there too."""
     data, offsets = utf8(texts)
     cuts = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data == _SPACE)

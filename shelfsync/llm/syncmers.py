@@ -42,7 +42,7 @@ def anchors(column: str, k: int = KMER_BYTES, s: int = SMER_BYTES) -> Column:
 
 def signature(anchor_column: str) -> Column:
     """The anchors' hashes in order, eight hex digits each; equal texts have equal signatures."""
-    digits = f"transform({anchor_column}, anchor -> lpad(hex(shiftrightunsigned(anchor, 32)), 8, '0'))"
+    digits = f"transform({anchor_column}, each -> lpad(hex(shiftrightunsigned(each, 32)), 8, '0'))"
     return F.expr(f"lower(array_join({digits}, ''))")
 
 
@@ -107,8 +107,10 @@ def _anchor(kmer: str, offset: str) -> str:
 
 def _piece_anchors(k: int, s: int) -> str:
     """The anchors of ``piece``, which starts ``base`` bytes into its text."""
-    smers = f"transform(sequence(1, length(piece) - {s - 1}), at -> hash(substring(piece, at, {s})))"
-    firsts, lasts = f"slice(smers, 1, size(smers) - {k - s})", f"slice(smers, {k - s + 1}, size(smers))"
+    starts = f"sequence(1, length(piece) - {s - 1})"
+    smers = f"transform({starts}, at -> hash(substring(piece, at, {s})))"
+    firsts = f"slice(smers, 1, size(smers) - {k - s})"
+    lasts = f"slice(smers, {k - s + 1}, size(smers))"
     edges = f"zip_with({firsts}, {lasts}, (first, last) -> if(first < last, first, last))"
     # Most k-mers are ruled out by one of their first few inner s-mers.
     verdict = "at"

@@ -18,9 +18,9 @@ fourteen fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty s
 ninety hundred thousand million billion dozen""".split()
 UNIT_SYMBOLS = """mm cm m km ft yd mi mg g kg lb lbs oz ml l mph kph sec min hr hrs usd eur gbp
 percent celsius fahrenheit foot feet inch inches yen""".split()
-UNIT_NOUNS = """millimeter centimeter meter kilometer millimetre centimetre metre kilometre yard mile
-gram kilogram ton tonne ounce pound liter litre gallon pint cup dollar cent euro rupee peso second
-minute hour day week month year degree""".split()
+UNIT_NOUNS = """millimeter centimeter meter kilometer millimetre centimetre metre kilometre yard
+mile gram kilogram ton tonne ounce pound liter litre gallon pint cup dollar cent euro rupee peso
+second minute hour day week month year degree""".split()
 
 _GAP, _LOWER, _UPPER, _DIGIT, _IDEOGRAPH = range(5)
 _BASE = 0x9E3779B97F4A7C15

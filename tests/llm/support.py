@@ -12,8 +12,8 @@ DOCUMENTS = pa.schema(
     | {"source": pa.string(), "n_chars": pa.int64()}
 )
 # Names that the operators use for columns and variables of their own.
-CLASHING = """removed fingerprint score spans lines words n h first last start at data node root kind
-term bucket held_out anchors blocks block lane item_id _slot _salt _rank _draw _stratum""".split()
+CLASHING = """removed fingerprint score spans lines words n h first last start at data node root
+kind term bucket held_out anchors blocks block lane item_id _slot _salt _rank _draw""".split()
 
 
 def with_clashes(frame):

@@ -69,7 +69,8 @@ def test_the_job_flags_the_documents_that_share_long_runs_of_words(spark):
         return {tuple(words[at : at + 13]) for at in range(len(words) - 12)}
 
     known = set().union(*(runs(row["text"]) for row in sample_rows("benchmark", "sf0.01")))
-    expected = {row["doc_id"]: bool(runs(row["text"]) & known) for row in sample_rows(size="sf0.01")}
+    docs = sample_rows(size="sf0.01")
+    expected = {row["doc_id"]: bool(runs(row["text"]) & known) for row in docs}
     found = by_id(benchmark_contamination(spark, sample_dir("sf0.01")))
     assert any(expected.values())
     assert {no: row["contaminated"] for no, row in found.items()} == expected

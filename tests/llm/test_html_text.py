@@ -50,12 +50,13 @@ def tree(spark):
 
 
 def test_blocks_are_flat_decoded_and_measured():
-    source = "<p>Caf&eacute; <b>bo</b>ld<br>\n x &lt;3 <a href=u>a link</a><script>'</p>'</script><h2>Up"
+    source = "<p>Caf&eacute; <b>bo</b>ld<br>\n x &lt;3 <a href=u>a link</a>"
+    source += "<script>'</p>'</script><h2>Up"
     blocks = [(b["text"], b["words"], b["linked"], b["heading"]) for b in split_blocks(source)]
     assert blocks == [("Café bold x <3 a link", 6, 2, 0), ("Up", 1, 0, 2)]
 
 
-@given(st.lists(st.sampled_from([*"<>/&;#!-[]'= ", "p", "a", "<p>", "</", "<![", "<nav>", "script"])))
+@given(st.lists(st.sampled_from([*"<>/&;#!-[]'= pa", "<p>", "</", "<![", "<nav>", "script"])))
 def test_any_markup_can_be_split(pieces):
     assert all(block["words"] for block in split_blocks("".join(pieces)))
 

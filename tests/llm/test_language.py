@@ -23,7 +23,8 @@ def code_length(lesson, text):
     for at in range(ORDER, len(padded)):
         excluded = set()
         for length in range(ORDER, -1, -1):
-            offer = {b: n for b, n in followers[padded[at - length : at]].items() if b not in excluded}
+            seen = followers[padded[at - length : at]]
+            offer = {byte: n for byte, n in seen.items() if byte not in excluded}
             if offer:
                 bits -= log2(offer.get(padded[at], len(offer)) / (sum(offer.values()) + len(offer)))
             if padded[at] in offer:
@@ -47,7 +48,8 @@ def trees(spark):
 
 
 def test_every_context_gives_a_whole_distribution():
-    grams, counts = np.unique(np.random.default_rng(0).choice(4, (300, 3)) @ [65536, 256, 1], return_counts=True)
+    drawn = np.random.default_rng(0).choice(4, (300, 3)) @ [65536, 256, 1]
+    grams, counts = np.unique(drawn, return_counts=True)
     tree = ContextTree(grams, counts, 2)
     for context in (0x0000, 0x0103, 0x0902, 0x0209):
         assert np.exp2(-tree.code_lengths(context * 256 + np.arange(256))).sum() == pytest.approx(1)

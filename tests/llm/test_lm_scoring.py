@@ -34,7 +34,8 @@ def test_batched_windows_score_like_one_token_at_a_time():
         expected.append(0)
         for at, target in enumerate([*text, END]):
             seen = w["embedding"][[END, *text][max(at // 3 * 3 - 3, 0) : at + 1]]
-            logits = seen @ w["key"] @ (seen[-1] @ w["query"]) / 2 + w["distance"][: len(seen)][::-1]
+            bias = w["distance"][: len(seen)][::-1]
+            logits = seen @ w["key"] @ (seen[-1] @ w["query"]) / 2 + bias
             state = seen[-1] + softmax(logits) @ seen @ w["value"]
             state = state + np.maximum(state @ w["expand"], 0) @ w["contract"]
             expected[-1] += log10(softmax(w["symbol"] @ state + w["symbol_bias"])[target])
@@ -58,7 +59,8 @@ def test_the_gradient_matches_finite_differences():
         model.parameters = parameters
         return -model.log10_probabilities(IDS, OFFSETS).sum() * np.log(10) / (len(IDS) + 4)
 
-    slopes = [(loss(start + step) - loss(start - step)) / 2e-3 for step in 1e-3 * np.eye(len(start))]
+    steps = 1e-3 * np.eye(len(start))
+    slopes = [(loss(start + step) - loss(start - step)) / 2e-3 for step in steps]
     assert model.gradient(start, inputs, targets) == pytest.approx(slopes, abs=1e-3)
 
 
@@ -73,7 +75,8 @@ def test_base_scores_of_odd_rows_match_plain_counting(spark):
     assert sorted(row.doc_id for row in result) == list(tokens)
     for row in result:
         own = [counts[token] for token in tokens[row.doc_id]]
-        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(map(bool, own)), total)
+        assert (row.n_tokens, row.n_known) == (len(own), sum(map(bool, own)))
+        assert row.train_tokens == total
         base = sum(log10((n + 1) / (total + len(counts) + 1)) for n in own)
         assert row.base_score == pytest.approx(base, rel=1e-10)
         assert row.held_out == (row.doc_id % 7 == 0) and -np.inf < row.score < 0

@@ -20,7 +20,7 @@ from tests.support import sample_dir
 def tokenizers():
     entries = map(bytes.split, read_vocabulary().splitlines())
     ranks = {b64decode(token): int(rank) for token, rank in entries}
-    plain = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    plain = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return Subwords(read_vocabulary()), plain
 
 
@@ -41,7 +41,10 @@ def test_an_endless_word_survives_the_round_trip():
 
 
 @settings(deadline=None)
-@given(st.dictionaries(st.integers(1, 40), st.integers(1, 9), min_size=1, max_size=9), st.integers(1, 5))
+@given(
+    st.dictionaries(st.integers(1, 40), st.integers(1, 9), min_size=1, max_size=9),
+    st.integers(1, 5),
+)
 def test_no_other_buckets_pad_less(histogram, buckets):
     lengths = sorted(histogram)
 

@@ -43,7 +43,8 @@ def test_base_spans_match_the_plain_patterns(spark):
     rows = [(no, "".join(draw.choices(pieces, k=12))) for no in range(500)]
     rows += [*odd_rows(), rows[0], (600, "1 " * 50_000), (601, "a@b" + ".c" * 50_000)]
     result = sanitise(documents(spark, rows))
-    found = {no: [s for s in row["spans"] if s["kind"] != "term"] for no, row in by_id(result).items()}
+    listed = {no: row["spans"] for no, row in by_id(result).items()}
+    found = {no: [span for span in spans if span["kind"] != "term"] for no, spans in listed.items()}
     assert found == {no: base_spans(text) for no, text in texts_of(rows).items()}
     assert result.count() == len(rows) - 1
 

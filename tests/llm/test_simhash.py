@@ -66,7 +66,8 @@ def test_links_span_exactly_the_close_pairs(spark, distance, block_rows):
 
 
 def test_groups_of_odd_rows_match_brute_force(spark):
-    rows = [*sample_and_odd_rows(), (-3, "Two\x0bShingles tie their\fBITS"), (-4, "É b"), (-5, "é B")]
+    rows = [*sample_and_odd_rows(), (-3, "Two\x0bShingles tie their\fBITS")]
+    rows += [(-4, "É b"), (-5, "é B")]
     prints = {no: fingerprint(text) for no, text in texts_of(rows).items()}
     found = near_duplicate_groups(documents(spark, rows)).collect()
     assert len(found) == len(prints)

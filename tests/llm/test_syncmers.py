@@ -21,7 +21,8 @@ def test_anchors_are_the_closed_syncmers(spark, k, s):
         data = texts[no].encode()
         inside = {at: hashes[at : at + k - s + 1] for at in range(len(data) - k + 1)}
         kmers = {at: data[at : at + k] for at, h in inside.items() if min(h) in (h[0], h[-1])}
-        hashed = {at: xxh64_intdigest(kmer, 42) % 2**32 for at, kmer in (kmers or {0: data}).items()}
+        kmers = kmers or {0: data}
+        hashed = {at: xxh64_intdigest(kmer, 42) % 2**32 for at, kmer in kmers.items()}
         assert [anchor % 2**32 for anchor in found[no]["anchors"]] == list(hashed)
         assert found[no]["fingerprint"] == "".join(f"{value:08x}" for value in hashed.values())
 
