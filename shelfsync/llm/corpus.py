@@ -17,6 +17,7 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
 }
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SIEVE_SLOTS = 2**21
 _BYTES_PER_CORE = 4 * 2**20
 
@@ -44,6 +45,15 @@ def texts(docs: DataFrame, *columns: str) -> DataFrame:
     return identified(docs, f"{readable('text')} AS text", *columns)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts reach Python 4 MB at a time, unless the session has a limit of its own.
+
+    Spark's default is 64 MB, and each task holds several copies of a batch outside the heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4000000b")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows below ``spark.checkpoint.dir`` and return them as read back.
 

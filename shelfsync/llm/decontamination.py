@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfsync.llm.batches import as_lists, portions
-from shelfsync.llm.corpus import identified, materialize, texts
+from shelfsync.llm.corpus import identified, materialize, texts, use_small_batches
 from shelfsync.llm.templates import NAME, WORD, Tokens, typed_words
 from shelfsync.operators.frames import project, summarize
 
@@ -53,6 +53,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     and punctuation do not matter. Items with equal texts are reported under their smallest id.
     Null and empty texts match nothing, repeated rows count once, and thresholds are inclusive.
     """
+    use_small_batches(docs.sparkSession)
     items = texts(project(benchmark, "text", doc_id="item_id"))
     items = summarize(items, "text", doc_id="min(doc_id)")
     known = materialize(items.mapInArrow(partial(_item_windows, matching), _WINDOW))

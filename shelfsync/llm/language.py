@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync.llm.batches import find, offsets_of, portions, row_sums, text_chunks, utf8
-from shelfsync.llm.corpus import readable, texts, training_sample
+from shelfsync.llm.corpus import readable, texts, training_sample, use_small_batches
 from shelfsync.operators.frames import summarize
 
 UNDETERMINED = "und"
@@ -85,6 +85,7 @@ def learn_languages(
     """
     if not 0 <= order <= 6:
         raise ValueError("Contexts can be 0 to 6 bytes long.")
+    use_small_batches(docs.sparkSession)
     labelled = texts(docs, "lang").where("lang IS NOT NULL")
     sample = training_sample(labelled, "doc_id", docs_per_language, "lang")
     counts = sample.where(F.col("text").rlike(_HAS_LETTER)).mapInArrow(

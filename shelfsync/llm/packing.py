@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from shelfsync.functions.sql import array
 from shelfsync.llm.batches import as_lists, offsets_of, portions, ranges
-from shelfsync.llm.corpus import materialize, texts
+from shelfsync.llm.corpus import materialize, texts, use_small_batches
 from shelfsync.llm.subwords import Subwords, read_vocabulary
 from shelfsync.operators.frames import project, summarize
 from shelfsync.operators.ordering import number_rows
@@ -38,6 +38,7 @@ def plan_batches(
     """
     if not 0 < max_length <= batch_tokens or buckets < 1:
         raise ValueError("There must be a bucket, and a batch must hold the longest sequence.")
+    use_small_batches(docs.sparkSession)
     count = partial(_count_tokens, read_vocabulary(vocabulary))
     counted = texts(docs).mapInArrow(count, "doc_id bigint, total bigint")
     totals = materialize(summarize(counted, "doc_id", total="max(total)"))
@@ -119,7 +120,7 @@ def _numbers(values: Iterable[int]) -> str:
 
 def _count_tokens(vocabulary: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     subwords = Subwords(vocabulary)
-    for batch in portions(batches, 16 * 2**20):
+    for batch in portions(batches):
         totals = subwords.count(batch["text"]) + 1
         yield pa.record_batch({"doc_id": batch["doc_id"], "total": totals})
 
