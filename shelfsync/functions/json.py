@@ -36,23 +36,29 @@ Shape = Mapping[str, "str | Shape"]
 # which Java runs as a tight loop.
 _STRING_BODY = r'[^"\\]*(?:\\.[^"\\]*)*+'
 _BARE = r"[-\dtf][\w.+-]*"
+# Only a well-formed value in a value's place is tagged, so tagging never mends malformed text.
+_WELL_FORMED = r"(?:-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false)(?![\w.+-]|\s*+:)"
 _PUNCTUATION_OR_NULL = r"[{}\[\]:, \t\r\nnul]*"
 _MISLEADING_START = r"[#{\[]|\\u00(?i:23|7b|5b)"
 _PLAIN_STRING = rf'"(?!{_MISLEADING_START}){_STRING_BODY}"'
 _UNTOUCHED = rf"(?>{_PUNCTUATION_OR_NULL}(?:{_PLAIN_STRING}{_PUNCTUATION_OR_NULL})*+)"
-_NEXT_TO_TAG = rf'\G({_UNTOUCHED})(?:({_BARE})|"({_STRING_BODY})")'
+_NEXT_TO_TAG = rf'\G({_UNTOUCHED})(?:({_WELL_FORMED})|"({_STRING_BODY})")'
 _TAGGED = rf'"#(?<!\\"#)(?:({_BARE})"|(?<=(")#))'
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
+    " 'columnNameOfCorruptRecord', '_corrupt_record')"
+)
 
 
 def is_valid(raw: str) -> str:
     """Whether the text is one whole JSON value; never null.
 
-    Spark's parsers stop after the first value. A member placed behind the text is reached only
-    if nothing is missing from it and nothing trails it.
+    Spark's parsers stop after the first value. A member placed behind the text is reached only if
+    the text is a value, alone or followed by more members, and those cannot stand in an array.
     """
     wrapped = f"""concat('{{"value":', {raw}, ',"whole":true}}')"""
-    return f"coalesce(from_json({wrapped}, 'whole boolean', {_STRICT}).whole, false)"
+    is_closed = f"from_json({wrapped}, 'whole boolean', {_STRICT}).whole"
+    return f"coalesce({is_closed} AND json_array_length(concat('[', {raw}, ']')) = 1, false)"
 
 
 def document(valid: str) -> str:
@@ -180,7 +186,16 @@ def items(raw: str, columns: Shape) -> str:
 
     A lone object is one item, other elements are skipped, and null or malformed text has none.
     """
-    parsed = let("doc", try_document(raw), listed_objects("doc", members_of(columns)))
+    # One strict parse both checks and reads an array of objects. No tagged text holds the two
+    # markers, so the second list is the marked one only if the text is exactly one value.
+    members = {**members_of(columns), "#end": FLAG}
+    framed = """concat('{"#lists":[', doc, ',[{"#end":true}]]}')"""
+    schema = f"`#lists` array<array<{_schema(members)}>>, _corrupt_record string"
+    is_regular = "read._corrupt_record IS NULL AND get(get(read.`#lists`, 1), 0).`#end`"
+    with_care = when(is_valid(raw), listed_objects("doc", members))
+    chosen = f"if({is_regular}, read.`#lists`[0], {with_care})"
+    read = let("read", f"from_json({framed}, '{schema}', {_STRICT})", chosen)
+    parsed = let("doc", document(raw), read)
     present = f"filter({parsed}, item -> item IS NOT NULL)"
     return f"coalesce(transform({present}, item -> {typed('item', columns)}), array())"
 

@@ -69,6 +69,8 @@ RULES = {
         {
             **dict.fromkeys(["null", " 7 ", '{"a":1,"a":2}'], True),
             **dict.fromkeys(["", "[1]]", "{} {}", "{'a':1}", '{"a":NaN}', '{"a":1', None], False),
+            **dict.fromkeys(['{"list":[]},"more":{}', '[{"a":5}],"x":1', "1,2"], False),
+            '1,"whole":true}': False,
         },
     ),
     "JSON text": (
@@ -84,6 +86,15 @@ RULES = {
         f"{json.items('x', {'a': INTEGER})}.a",
         {' {"a":1}': [1], r'[{"a":1},3,null,"{\"a\":2}",{}]': [1, None], "junk": [], None: []},
     ),
+    "malformed JSON lists": (
+        f"{json.items('x', {'a': INTEGER})}.a",
+        dict.fromkeys(
+            r"""[{"a":1}],"x":1  [{"a":1}],[{"a":2}]  [{"a":1}]]  [{"a":01}]  [{"a":1,"b":tru}]
+            {"a":1},{"a":2}  [{"a":1,2:3}]  [{"a":1,"b":"\q"}]  [{"a":1}],[]],"#end":true}
+            [{"a":1}],[]],"x":[1  [{"a":1},]  [{"a":1.}]""".split(),
+            [],
+        ),
+    ),
 }
 
 
