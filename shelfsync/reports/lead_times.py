@@ -22,11 +22,11 @@ from shelfsync.sources.staged import current_rows
 
 AGREEMENT = "supplier_agreement_number"
 
-# What is known of an order when it is placed. A stated time beyond a year is a typing error.
+# What is known of an order when it is placed.
 _FEATURES = (
-    "double(least(coalesce(stated_days, 0), 365))",
+    "log1p(coalesce(stated_days, 0))",
     "double(stated_days IS NULL)",
-    "ln(1 + line_count)",
+    "log1p(line_count)",
 )
 # A group's own record counts as much as the general rule once it has this many orders.
 _PRIOR_ORDERS = 1
@@ -101,17 +101,19 @@ def predicted_leads(leads: DataFrame, cutoff: datetime) -> DataFrame:
     """Predict the orders placed from ``cutoff`` on, learning only from those completed before it.
 
     A linear rule on the stated time and the order's size comes first. What it misses is then
-    averaged per delivery method and per agreement, shrunk toward zero where orders are few.
+    averaged per delivery method and per agreement, shrunk toward zero where orders are few. Days
+    enter as logarithms, so a mistyped lead time or date cannot pull the rule far.
     """
     rows = project(
         leads,
         "*",
         actual_days=f"lead_seconds / {SECONDS_PER_DAY}",
+        actual=f"log1p(lead_seconds / {SECONDS_PER_DAY})",
         is_past=f"lead_seconds IS NOT NULL AND completed < {literal(cutoff)}",
     )
-    rows = derive(rows, guess=_least_squares(rows.where("is_past"), _FEATURES, "actual_days"))
+    rows = derive(rows, guess=_least_squares(rows.where("is_past"), _FEATURES, "actual"))
     for group in ("delivery_method", AGREEMENT):
-        miss = f"sum(actual_days - guess) / (count(*) + {_PRIOR_ORDERS})"
+        miss = f"sum(actual - guess) / (count(*) + {_PRIOR_ORDERS})"
         effects = summarize(rows.where("is_past"), group, effect=miss)
         corrected = derive(look_up(rows, effects, [group]), guess=f"guess + {or_zero('effect')}")
         rows = corrected.drop("effect")
@@ -120,5 +122,5 @@ def predicted_leads(leads: DataFrame, cutoff: datetime) -> DataFrame:
         "purchase_number",
         AGREEMENT,
         "actual_days",
-        predicted_days="greatest(guess, 0D)",
+        predicted_days="expm1(greatest(guess, 0D))",
     )

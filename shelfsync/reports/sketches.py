@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from shelfsync.functions.sql import when
 from shelfsync.functions.text import is_usable
 from shelfsync.operators.frames import project, summarize
+from shelfsync.operators.ordering import PRECEDING_ROWS
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
+_BLOCK_BITS = 8
 
 # A frequent-items sketch of this size miscounts by less than 0.04% of its rows.
 _TRACKED_PRODUCTS = 10_000
@@ -30,11 +32,21 @@ def distinct_keys(report_rows: DataFrame) -> DataFrame:
             for name, key in keys.items()
         },
     )
-    # This window is over one row per extraction.
-    so_far = {f"{key}_so_far": f"hll_union_agg({key}) OVER (ORDER BY extract_id)" for key in keys}
+    # The running union has two levels: within a block of extractions, and over whole blocks.
+    blocked = project(sketches, "*", block=f"shiftright(extract_id, {_BLOCK_BITS})")
+    blocks = summarize(blocked, "block", **{key: f"hll_union_agg({key})" for key in keys})
+    earlier = f"OVER (ORDER BY block {PRECEDING_ROWS})"
+    unions = {f"{key}_before": f"hll_union_agg({key}) {earlier}" for key in keys}
+    before = project(blocks, "block", **unions)
+    within = "OVER (PARTITION BY block ORDER BY extract_id)"
+    so_far = {
+        f"{key}_so_far": f"hll_union(hll_union_agg({key}) {within},"
+        f" if(hll_sketch_estimate({key}_before) > 0, {key}_before, {key}))"
+        for key in keys
+    }
     estimated = {**{name: name for name in keys}, **so_far}
     return project(
-        sketches,
+        blocked.join(before, "block"),
         "extract_id",
         "row_count",
         **{name: f"hll_sketch_estimate({sketch})" for name, sketch in estimated.items()},
