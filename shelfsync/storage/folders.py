@@ -15,6 +15,7 @@ class Folders:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
         self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -38,6 +39,12 @@ class Folders:
         with closing(self._files.create(self._path(path), False)) as stream:
             stream.write(text.encode())
 
+    def parquet_layout(self, path: str) -> str:
+        """The columns and types that a Parquet file's footer declares, as text."""
+        readers = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(readers.open(self._files.getConf(), self._path(path))) as reader:
+            return reader.getFileMetaData().getSchema().toString()
+
     def write_once(self, path: str, write: Callable[[str], None]) -> None:
         """Have ``write`` fill a hidden draft, then rename that to ``path`` in a single step.
 

@@ -42,6 +42,16 @@ def test_streams_are_found_by_their_whole_name_then_an_alias(spark, tmp_path):
     assert load_staged(spark, folder, AGREEMENTS).isEmpty()
 
 
+def test_parquet_files_with_different_columns_keep_all_their_values(spark, tmp_path):
+    folder = f"{tmp_path}/an export"
+    wide = "'Q' AS product_number, 'Mug' AS product_name, false AS enabled"
+    for columns in ("1 AS productNumber", wide):
+        spark.sql(f"SELECT {columns}").write.mode("append").parquet(f"{folder}/products")
+    products = load_staged(spark, folder, PRODUCTS)
+    values = values_of(products, "product_number", "product_name", "enabled")
+    assert values == [("1", None, "true"), ("Q", "Mug", "false")]
+
+
 def test_old_snapshots_may_have_their_own_columns(spark, tmp_path):
     (tmp_path / "products.snapshot.csv").write_text(
         "remoteId,planner_id,stockLevel,unlimitedStock,updated_at,signature\n"
