@@ -12,9 +12,12 @@ from shelfsync.delivery import outbox
 from shelfsync.delivery.targets import AnswersPending, Target, with_answers
 from shelfsync.functions.sql import literal
 from shelfsync.operators.frames import listing, project, summarize, union_all
+from shelfsync.operators.merge import upsert
 from shelfsync.parallel import for_each, in_order
 from shelfsync.plans.changes import ChangeFinder, by_entity, change_list, changes_of
+from shelfsync.plans.diff import LACKS_A_PARENT
 from shelfsync.plans.entities import ENTITIES, Entity, fed_by, is_synced
+from shelfsync.plans.mappings import ORIGIN
 from shelfsync.plans.snapshots import Snapshots
 from shelfsync.settings import Settings
 from shelfsync.sources.staged import current_rows
@@ -35,13 +38,23 @@ _DONE = {
 }
 
 
+class UnfinishedRun(Exception):
+    """Another run has sent requests for the same entities and has not committed their answers."""
+
+
+def synced_mark(stream: Stream) -> str:
+    """The store's mark for the newest extraction of the stream that a finished run has synced."""
+    return f"synced/{stream.name}"
+
+
 class SyncRun:
     """One run over the given staged streams; entities of other streams are left alone.
 
     Each step stores its result before the next begins: ``plans``, ``outbox``, ``outcomes``, then
     the snapshot. A run that is started again skips the stored steps, so it writes no request
     twice. Source rows whose changes went unconfirmed, or still lack a parent, are carried over to
-    the next run, because an incremental extraction will not bring them again.
+    the next run, because an incremental extraction will not bring them again. A key that
+    does come again leaves its carried row behind.
     """
 
     def __init__(
@@ -64,7 +77,11 @@ class SyncRun:
             for stream, rows in staged.items()
             if is_synced(stream, settings)
         }
-        inputs = {s: union_all([staged[s], table.read()]) for s, table in self._carried.items()}
+        self._arrived = {stream: staged[stream] for stream in self._carried}
+        inputs = {
+            stream: upsert(table.read(), staged[stream], stream.key)
+            for stream, table in self._carried.items()
+        }
         self._finder = ChangeFinder(store, inputs, snapshots, settings, incremental)
         self._entities = [entity for entity in ENTITIES if entity.stream in inputs]
 
@@ -76,14 +93,19 @@ class SyncRun:
         """Sync every entity as soon as those that it needs are committed.
 
         An entity whose answers are pending is left uncommitted, and those that need it wait.
-        Starting the same run again later goes on from there.
+        Starting the same run again later goes on from there. Until then other runs are refused,
+        because they would repeat its creates.
         """
+        self._refuse_to_overlap()
         steps = {stream: partial(self._finder.share, stream) for stream in self._carried}
         steps |= {entity: partial(self._sync, entity) for entity in self._entities}
         waits = {entity: [entity.stream, *entity.prerequisites] for entity in self._entities}
-        in_order(self._store.spark, steps, waits)
+        steps["newest"] = partial(self._store.pin, "extractions", self._newest_extractions)
+        newest = in_order(self._store.spark, steps, waits)["newest"]
         if self.is_finished:
             for_each(self._store.spark, self._carried, self._carry_over)
+            for stream in self._carried:
+                self._store.advance_mark(synced_mark(stream), newest.get(stream.name))
 
     def summary(self) -> DataFrame:
         """How many changes each entity planned and got confirmed, and its size now.
@@ -102,10 +124,37 @@ class SyncRun:
         summary = summarize(union_all(marks), "entity", **counts)
         return self._store.publish("summary", summary) if self.is_finished else summary
 
+    def sent(self) -> DataFrame:
+        """Every change, with whether it came from a ``carried`` row and was ``confirmed``."""
+
+        def marked(entity: Entity) -> DataFrame:
+            arrived = project(self._arrived[entity.stream], *ORIGIN, is_new="true").distinct()
+            return self.outcomes[entity].join(arrived, list(ORIGIN), "left")
+
+        columns = ("remote_id", "op", "target_id", "is_new IS NULL AS carried", "confirmed")
+        return by_entity({entity: marked(entity) for entity in self.outcomes}, *columns)
+
     def still_due(self) -> DataFrame:
         """The changes that another run on the same input would plan now."""
         return change_list(for_each(self._store.spark, self._entities, self._finder.due))
 
+    def _refuse_to_overlap(self) -> None:
+        """A run has finished a stream once it has stored that stream's carried rows."""
+        folders, label = self._store.folders, self._store.run_label
+        begun = {s: f"{self._store.root}/marks/begun/{s.name}" for s in self._carried}
+        for stream, table in self._carried.items():
+            if unfinished := set(folders.names(begun[stream])) - table.labels() - {label}:
+                raise UnfinishedRun(f"Start {min(unfinished)} again, with its run time, to end it.")
+        for folder in begun.values():
+            folders.create(f"{folder}/{label}")
+
+    def _newest_extractions(self) -> dict[str, int | None]:
+        newest = [
+            project(rows, stream_name=literal(stream.name), newest="max(extract_id)")
+            for stream, rows in self._arrived.items()
+        ]
+        return dict(union_all(newest).collect()) if newest else {}
+
     def _sync(self, entity: Entity) -> None:
         if any(e in entity.prerequisites and e not in self.outcomes for e in self._entities):
             return
@@ -130,7 +179,8 @@ class SyncRun:
 
     def _carry_over(self, stream: Stream) -> None:
         unconfirmed = [self.outcomes[entity].where("NOT confirmed") for entity in fed_by(stream)]
-        waiting = [self.plans[entity].where("kind = 'unresolved'") for entity in fed_by(stream)]
-        unfinished = union_all(rows.select("src_seq") for rows in unconfirmed + waiting)
-        rows = self._finder.staged[stream].join(unfinished, "src_seq", "left_semi")
-        self._carried[stream].replace(self._store.run_label, current_rows(stream, rows))
+        waiting = [self.plans[entity].where(LACKS_A_PARENT) for entity in fed_by(stream)]
+        unfinished = union_all(rows.select(*ORIGIN) for rows in unconfirmed + waiting).distinct()
+        current = current_rows(stream, self._finder.staged[stream])
+        rows = current.join(unfinished, list(ORIGIN), "left_semi")
+        self._carried[stream].replace(self._store.run_label, rows)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from shelfsync.operators.ordering import unused_ids
 from shelfsync.plans.entities import Entity
 from shelfsync.sources.tables import COLUMNS, schema_of
 from shelfsync.storage.folders import Folders
+from shelfsync.storage.store import Store
 
 # Takes an entity, its stored requests and its snapshot, and returns at most one answer per request
 # with the columns of ANSWER, or raises AnswersPending. A run that stops before storing the answers
@@ -55,15 +57,40 @@ def deleted_keys(replies: DataFrame) -> DataFrame:
     return answers.where(IS_CONFIRMED).select("entity", "remote_id")
 
 
-def logged_in(replies: DataFrame) -> Target:
-    """A target whose answers to this run's requests a sender has logged in ``target_replies``."""
+def unread(replies: DataFrame, entity: Entity, store: Store) -> DataFrame:
+    """The entity's replies that were logged after the store's earlier runs had read the log."""
+    own, mark = replies.where(f"entity = {literal(entity.name)}"), store.mark(_read_mark(entity))
+    return own if mark is None else own.where(f"reply_seq > {mark}")
+
+
+def logged_in(replies: DataFrame, store: Store) -> Target:
+    """A target whose answers a sender appends to a log with the columns of ``target_replies``.
+
+    What was in the log when an earlier run read it is older than this run's requests, so it
+    answers none of them.
+    """
+    newest = cache(lambda: replies.selectExpr("max(reply_seq)").first()[0])
+
+    def answer(entity: Entity, requests: DataFrame, snapshot: DataFrame) -> DataFrame:
+        store.advance_mark(_read_mark(entity), newest())
+        return last_answers(unread(replies, entity, store))
+
+    return answer
+
+
+def logged_for_run(replies: DataFrame, run_id: int) -> Target:
+    """A target whose sender logs each reply in ``run_replies``, under the run that asked."""
 
     def answer(entity: Entity, requests: DataFrame, snapshot: DataFrame) -> DataFrame:
-        return last_answers(replies.where(f"entity = {literal(entity.name)}"))
+        return last_answers(replies.where(f"run_id = {run_id} AND entity = {literal(entity.name)}"))
 
     return answer
 
 
+def _read_mark(entity: Entity) -> str:
+    return f"replies_read/{entity.name}"
+
+
 def answered_in(spark: SparkSession, folder: str) -> Target:
     """A target behind a sender that works through the outbox on its own.
 

@@ -7,11 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from shelfsync.functions import json
-from shelfsync.functions.sql import NUMBER, TEXT, first_label, literal, struct, when
+from shelfsync.functions.casts import convert
+from shelfsync.functions.sql import NUMBER, TEXT, TIME, first_label, literal, null, struct, when
+from shelfsync.functions.times import midnight, time_text
 from shelfsync.operators.dedup import keep_first
 from shelfsync.operators.frames import project, summarize
 from shelfsync.operators.lookup import look_up
-from shelfsync.plans.entities import BUY_ORDER_LINES, PRODUCTS, SUPPLIERS, Entity
+from shelfsync.plans.entities import PRODUCTS, SUPPLIERS, Entity
 from shelfsync.settings import Settings
 from shelfsync.sources.staged import CURRENT_FIRST, current_rows
 from shelfsync.sources.streams import PURCHASE_ORDERS
@@ -60,13 +62,23 @@ def _packing(purchases: DataFrame) -> DataFrame:
     return keep_first(packs, key, f"{CURRENT_FIRST}, item_no").select(*key, "pack")
 
 
+def _given_time(rows: DataFrame, column: str) -> str:
+    """An optional column of days, instants or time texts, as the source takes it."""
+    sql_type = dict(rows.dtypes).get(column)
+    if sql_type is None:
+        return null(TEXT)
+    return time_text(midnight(column) if sql_type == "date" else convert(column, sql_type, TIME))
+
+
 def _rows_per_order(
-    orders: DataFrame, snapshot_of: Callable[[Entity], DataFrame], purchases: DataFrame
+    orders: DataFrame,
+    lines: DataFrame,
+    snapshot_of: Callable[[Entity], DataFrame],
+    purchases: DataFrame,
 ) -> DataFrame:
     products = project(snapshot_of(PRODUCTS), product_id="target_id", product_key="remote_id")
     lines = (
-        snapshot_of(BUY_ORDER_LINES)
-        .where("NOT quantity <=> 0")
+        lines.where("NOT quantity <=> 0")
         .join(orders.select("buy_order_id", "supplier_key"), "buy_order_id")
         .join(products, "product_id", "left")
     )
@@ -81,6 +93,7 @@ def _rows_per_order(
             unitPrice=f"bround(try_divide(subtotal_value, {pieces}), 6)",
             currency="pack.currency",
         ),
+        expectedDeliveryDate=_given_time(lines, "expected_delivery_date"),
     )
     return summarize(
         look_up(lines, _packing(purchases), ["supplier_key", "product_key"]),
@@ -97,14 +110,17 @@ def _body(marker: str) -> str:
         supplierNumber="supplier_number", supplierAgreementNumber="supplier_agreement_number"
     )
     notes = literal(f"Created by {marker}")
-    header = struct("warehouse", "reference", supplier=supplier, notes=notes)
-    members = ("productNumber", "purchaseDataPurchaseUnit", "purchaseDataProductUnit")
+    stated = ("warehouse", "reference", "requestedDeliveryDate")
+    header = struct(*stated, supplier=supplier, notes=notes)
+    units = ("purchaseDataPurchaseUnit", "purchaseDataProductUnit")
+    members = ("productNumber", *units, "expectedDeliveryDate")
     row = struct(position=f"(no + 1) * {_POSITION_STEP}", **{m: f"line.{m}" for m in members})
     return json.write(struct(header=header, rows=f"transform(rows, (line, no) -> {row})"))
 
 
 def purchase_requests(
     buy_orders: DataFrame,
+    lines: DataFrame,
     snapshot_of: Callable[[Entity], DataFrame],
     purchase_orders: DataFrame,
     settings: Settings,
@@ -134,13 +150,14 @@ def purchase_requests(
         "bad_quantity": "bad_quantities > 0",
     }
     described = project(
-        placed.join(_rows_per_order(orders, snapshot_of, purchases), "buy_order_id", "left"),
+        placed.join(_rows_per_order(orders, lines, snapshot_of, purchases), "buy_order_id", "left"),
         "buy_order_id",
         "supplier_number",
         "rows",
         supplier_agreement_number="try_cast(supplier_key AS bigint)",
         warehouse=f"coalesce(warehouse, {literal(next(iter(settings.warehouses), None))})",
         reference=f"concat({literal(settings.echo_marker)}, '-', string(buy_order_id))",
+        requestedDeliveryDate=_given_time(buy_orders, "requested_delivery_date"),
         line_count="coalesce(array_size(rows), 0)",
         problem=first_label(problems),
     )
@@ -150,4 +167,4 @@ def purchase_requests(
         http_method="'POST'",
         uri="'/PurchaseOrders'",
         payload=when("problem IS NULL", _body(settings.echo_marker)),
-    ).drop("rows")
+    ).drop("rows", "requestedDeliveryDate")

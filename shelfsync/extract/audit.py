@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +22,7 @@ from shelfsync.functions.sql import INTEGER, TEXT, choose, is_in, literal, struc
 from shelfsync.operators.frames import listing, project, summarize, union_all
 from shelfsync.operators.lookup import look_up
 from shelfsync.sources.streams import STREAMS
+from shelfsync.storage.store import Store
 
 _LISTING = ("extract_id", "stream_name", "report_day")
 _TYPE_COUNTS = {
@@ -32,24 +34,27 @@ _TYPE_COUNTS = {
 }
 
 
-def _commerce_objects(responses: DataFrame) -> DataFrame:
-    pages = final_replies(responses.where("call_kind IN ('list', 'fallback')"), COMMERCE_CALL)
+def _commerce_objects(responses: DataFrame, store: Store) -> DataFrame:
+    lists = responses.where("call_kind IN ('list', 'fallback')")
+    pages = final_replies(lists, COMMERCE_CALL, partial(store.publish, "superseded/commerce"))
     elements = explode_records(good_documents(pages), page_elements("doc"))
     return elements.where(json.is_object("record"))
 
 
-def _platform_objects(responses: DataFrame) -> DataFrame:
+def _platform_objects(responses: DataFrame, store: Store) -> DataFrame:
     lists = responses.where(is_in("stream_name", (stream.name for stream in LIST_STREAMS)))
-    pages = good_documents(final_replies(lists, PLATFORM_CALL))
-    elements = explode_records(pages, json.elements(json.as_list("doc")))
+    pages = final_replies(lists, PLATFORM_CALL, partial(store.publish, "superseded/platform"))
+    elements = explode_records(good_documents(pages), json.elements(json.as_list("doc")))
     return elements.where(json.is_object("record"))
 
 
-def raw_records(commerce_responses: DataFrame, platform_responses: DataFrame) -> DataFrame:
+def raw_records(
+    commerce_responses: DataFrame, platform_responses: DataFrame, store: Store
+) -> DataFrame:
     """Every record of both systems as JSON text, undeclared fields included."""
     sides = {
-        "commerce": _commerce_objects(commerce_responses),
-        "platform": _platform_objects(platform_responses),
+        "commerce": _commerce_objects(commerce_responses, store),
+        "platform": _platform_objects(platform_responses, store),
     }
     return union_all(
         project(
@@ -65,11 +70,11 @@ def raw_records(commerce_responses: DataFrame, platform_responses: DataFrame) ->
     )
 
 
-def field_profile(responses: DataFrame) -> DataFrame:
+def field_profile(responses: DataFrame, store: Store) -> DataFrame:
     """Per stream and top-level field, how many records give it each JSON type or leave it out."""
     # Each record also yields one entry without a name, by which the records are counted.
     entries = f"array_append({json.entries('record')}, NULL)"
-    members = _commerce_objects(responses).selectExpr("stream_name", f"inline({entries})")
+    members = _commerce_objects(responses, store).selectExpr("stream_name", f"inline({entries})")
     counts = summarize(
         project(members, "stream_name", "key", kind=json.kind("value")),
         "stream_name",
@@ -106,14 +111,19 @@ def list_calls(responses: DataFrame) -> DataFrame:
         paging=json.parse("doc", {"paginationInfo": {"totalPages": TEXT}}),
     )
     total_pages = json.typed("paging.paginationInfo.totalPages", INTEGER)
+    return last_attempts(project(facts, "*", total_pages=total_pages))
+
+
+def last_attempts(pages: DataFrame) -> DataFrame:
+    """One row per call, from its replies' ``is_good``, ``records`` and ``total_pages``."""
     return summarize(
-        facts,
+        pages,
         *COMMERCE_CALL,
         first_seq="min(response_seq)",
         http_status="max_by(http_status, response_seq)",
         is_good="max_by(is_good, response_seq)",
         records="max_by(records, response_seq)",
-        total_pages=f"max_by({when('records IS NOT NULL', total_pages)}, response_seq)",
+        total_pages=f"max_by({when('records IS NOT NULL', 'total_pages')}, response_seq)",
     )
 
 
@@ -172,3 +182,9 @@ def listing_gaps(calls: DataFrame) -> DataFrame:
         "drift_pages",
         "records",
     )
+
+
+def first_incomplete(gaps: DataFrame) -> dict[str, int]:
+    """Per stream in ``listing_gaps``, the first extraction that lacks a page, if any does."""
+    lacking = summarize(gaps.where("missing_pages > 0"), "stream_name", first="min(extract_id)")
+    return dict(lacking.collect())

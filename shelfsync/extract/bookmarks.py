@@ -20,7 +20,7 @@ from shelfsync.functions.sql import (
     one_of,
     when,
 )
-from shelfsync.functions.times import instant, midnight, written_day
+from shelfsync.functions.times import exact_time_text, instant, midnight, utc_day, written_day
 from shelfsync.operators.frames import project, summarize, union_all
 from shelfsync.operators.ordering import PRECEDING_ROWS, ROWS_SO_FAR
 from shelfsync.settings import Settings
@@ -209,6 +209,25 @@ def reached_by(stream: Stream, records: DataFrame, /, **measures: str) -> DataFr
     )
 
 
+def reached_by_staged(stream: Stream, staged: DataFrame) -> DataFrame:
+    """As ``reached_by``, for rows of a staged table, which may hold the time as text."""
+    column = stream.replication_column
+    times = project(staged, **{column: replication_value(stream)}) if column else staged
+    return reached_by(stream, times)
+
+
+def is_behind(stream: Stream, bookmark: str | None) -> str:
+    """Whether a typed record changed before the bookmark; for a daily report, before its day.
+
+    Streams that are bookmarked by creation have no such records, since old ones still change.
+    """
+    if stream.replication_column != "change_date":
+        return "false"
+    start = instant(literal(bookmark))
+    bound = midnight(utc_day(start)) if stream.daily_report else start
+    return f"coalesce(change_date < {bound}, false)"
+
+
 def furthest(bookmarks: DataFrame) -> DataFrame:
     """One row per stream with its latest ``bookmark``."""
     latest = {"replication_key": "max(replication_key)", "bookmark": "max(bookmark)"}
@@ -229,3 +248,24 @@ def typed(stream_bookmarks: DataFrame) -> DataFrame:
 def bookmark_table(store: Store) -> KeyedTable:
     """The store's bookmarks, which never move back."""
     return store.table("bookmarks", ["stream_name"], combine=furthest)
+
+
+def with_stored(given: DataFrame, store: Store) -> DataFrame:
+    """Per stream, the later of the given bookmark and the store's."""
+    table = bookmark_table(store)
+    return furthest(union_all([given, table.read()]) if table.labels() else given)
+
+
+def as_texts(bookmarks: DataFrame) -> dict[str, str]:
+    """Collect typed bookmarks as time texts, without the streams that have none."""
+    return by_stream(bookmarks, exact_time_text("bookmark"))
+
+
+def starting_points(stream_bookmarks: DataFrame, store: Store) -> dict[str, str]:
+    """Each stream's bookmark as time text: as given, unless the store's is later."""
+    texts = project(stream_bookmarks, "stream_name", text="replication_key_value", is_given="true")
+    if (table := bookmark_table(store)).labels():
+        stored = project(table.read(), "stream_name", text=exact_time_text("bookmark"))
+        texts = union_all([texts, stored])
+    latest = f"max_by(text, struct({instant('text')}, is_given))"
+    return by_stream(summarize(texts, "stream_name", text=latest), "text")

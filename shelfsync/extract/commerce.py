@@ -10,15 +10,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfsync.extract.replies import explode_records, good_documents
+from shelfsync.extract.replies import COMMERCE_CALL, explode_records
 from shelfsync.functions import json
 from shelfsync.functions.casts import convert
 from shelfsync.functions.numbers import or_zero
 from shelfsync.functions.sql import (
     FLAG,
+    INTEGER,
     NUMBER,
     TEXT,
     camel_case,
+    choose,
     literal,
     struct,
     when,
@@ -70,24 +72,115 @@ _SUMMARY_FLAG_DEFAULTS = {"is_open": "true", "is_received": "false"}
 _PRODUCT_GROUPS = {"company_group": TEXT, "financial_category": TEXT}
 
 
+def _without(columns: json.Shape, *names: str) -> dict:
+    return {name: sql_type for name, sql_type in columns.items() if name not in names}
+
+
+_IN_PURCHASE_HEADER = _without(
+    streams.PURCHASE_ORDERS.fields, *_SUMMARY_FLAG_DEFAULTS, "purchase_rows", "shipments"
+)
+_PURCHASE_HEADER_PATHS = {
+    name: _PURCHASE_DETAIL_PATHS.get(name, (camel_case(name),)) for name in _IN_PURCHASE_HEADER
+}
+_REPORTED_AS = {"row_position": "position"}
+
+# The columns of the records on a page, where they are not the stream's own.
+_LISTED = {
+    streams.PRODUCTS: {
+        **_without(streams.PRODUCTS.fields, "warehouse_stock", *_PRODUCT_GROUPS),
+        "product_groups_and_categories": _PRODUCT_GROUPS,
+        "warehouse": TEXT,
+        "available_balance": NUMBER,
+    },
+    streams.CUSTOMER_ORDERS: _without(streams.CUSTOMER_ORDERS.fields, "order_rows"),
+    streams.PURCHASE_ORDERS: dict.fromkeys(
+        [*_IN_SUMMARY_AND_DETAIL, *_SUMMARY_FLAG_DEFAULTS], TEXT
+    ),
+    streams.REPORT_ROWS: {
+        _REPORTED_AS.get(name, name): of for name, of in streams.REPORT_ROWS.fields.items()
+    },
+}
+
+
+def _listed(stream: Stream) -> json.Shape:
+    return _LISTED.get(stream, stream.fields)
+
+
+def _purchase_detail_members() -> json.Shape:
+    header: dict = {}
+    for *block, member in _PURCHASE_HEADER_PATHS.values():
+        (header.setdefault(block[0], {}) if block else header)[member] = TEXT
+    return {"header": header, "rows": TEXT, "shipments": TEXT}
+
+
+def _parts(stream: Stream) -> dict[str, str]:
+    """All that is ever read from the ``doc`` of a stream's reply: its page, or its detail."""
+    has_a_member = r"""doc RLIKE r'^\{\s*"'"""
+    details = {
+        streams.CUSTOMER_ORDERS: json.member("doc", "orderRows"),
+        streams.PURCHASE_ORDERS: when(has_a_member, json.parse("doc", _purchase_detail_members())),
+    }
+    page = json.objects("doc", json.members_of(_listed(stream)), stream.list_key)
+    return {"page": page} | ({"detail": details[stream]} if stream in details else {})
+
+
+def parsed_replies(replies: DataFrame, wanted: Sequence[Stream]) -> DataFrame:
+    """Final replies with their declared fields in place of a good body; a bad one is kept.
+
+    Every function here takes these as it takes the replies themselves, and parses nothing again.
+    """
+    parts = {
+        f"{stream.name}_{part}": when(
+            f"stream_name = {literal(stream.name)} AND (call_kind = 'detail') = {part == 'detail'}",
+            value,
+        )
+        for stream in wanted
+        for part, value in _parts(stream).items()
+    }
+    paging = json.parse("doc", {"paginationInfo": {"totalPages": TEXT}})
+    return project(
+        project(replies, "*", doc=when("outcome = 'good'", json.document("body"))),
+        *COMMERCE_CALL,
+        "response_seq",
+        "http_status",
+        "outcome",
+        body=when("doc IS NULL", "body"),
+        total_pages=when("call_kind = 'list'", f"{paging}.paginationInfo.totalPages"),
+        **parts,
+    )
+
+
+def page_sizes(parsed: DataFrame, wanted: Sequence[Stream]) -> DataFrame:
+    """The list calls among ``parsed_replies``, in the form that ``audit.last_attempts`` takes."""
+    sizes = {stream.name: f"array_size(array_compact({stream.name}_page))" for stream in wanted}
+    return derive(
+        parsed.where("call_kind = 'list'"),
+        is_good="outcome = 'good'",
+        records=choose("stream_name", sizes),
+        total_pages=json.typed("total_pages", INTEGER),
+    )
+
+
 def _calls(replies: DataFrame, stream: Stream, kind: str) -> DataFrame:
     return replies.where(f"stream_name = {literal(stream.name)} AND call_kind = {literal(kind)}")
 
 
-def _records(pages: DataFrame, stream: Stream, columns: json.Shape) -> DataFrame:
-    parsed = json.objects("doc", json.members_of(columns), stream.list_key)
-    return explode_records(good_documents(pages), parsed)
+def _with_part(replies: DataFrame, stream: Stream, part: str) -> DataFrame:
+    """The good replies with a column ``page`` or ``detail``."""
+    good = replies.where("outcome = 'good'")
+    if f"{stream.name}_{part}" in replies.columns:
+        return good.withColumnRenamed(f"{stream.name}_{part}", part)
+    documents = project(good, "*", doc=json.document("body"))
+    return project(documents, "*", **{part: _parts(stream)[part]})
 
 
-def _typed_records(
-    pages: DataFrame, stream: Stream, columns: json.Shape, kept: Sequence[str] = ()
-) -> DataFrame:
-    typed = json.typed_columns("record", columns)
-    return project(_records(pages, stream, columns), *ORIGIN, *kept, **typed)
+def _records(pages: DataFrame, stream: Stream) -> DataFrame:
+    return explode_records(_with_part(pages, stream, "page"), "page")
 
 
-def _without(columns: json.Shape, *names: str) -> dict:
-    return {name: sql_type for name, sql_type in columns.items() if name not in names}
+def _typed_records(pages: DataFrame, stream: Stream, kept: Sequence[str] = ()) -> DataFrame:
+    typed = json.typed_columns("record", _listed(stream))
+    return project(_records(pages, stream), *ORIGIN, *kept, **typed)
 
 
 def _or_empty(text: str) -> str:
@@ -101,35 +194,33 @@ def _array_text(value: str) -> str:
 def suppliers(replies: DataFrame, settings: Settings) -> DataFrame:
     """Supplier companies, repeated and keyless ones included."""
     stream = streams.SUPPLIERS
-    return _typed_records(_calls(replies, stream, "list"), stream, stream.fields)
+    return _typed_records(_calls(replies, stream, "list"), stream)
 
 
 def agreements(replies: DataFrame, settings: Settings) -> DataFrame:
     """The active supplier agreements."""
     stream = streams.AGREEMENTS
-    return _typed_records(_calls(replies, stream, "list"), stream, stream.fields).where("active")
+    return _typed_records(_calls(replies, stream, "list"), stream).where("active")
 
 
 def availability(replies: DataFrame, settings: Settings) -> DataFrame:
     """Stock per product in each of the configured warehouses."""
     stream = streams.AVAILABILITY
-    records = _typed_records(_calls(replies, stream, "list"), stream, stream.fields)
+    records = _typed_records(_calls(replies, stream, "list"), stream)
     keyed = derive(records, **{name: _or_empty(name) for name in stream.key})
     return keyed.where(in_warehouses("warehouse", settings.warehouses))
 
 
 def _report(replies: DataFrame, stream: Stream) -> DataFrame:
     """A daily report. A record without a change time changed on the day it is reported for."""
-    source_names = {name: "position" if name == "row_position" else name for name in stream.fields}
-    columns = {source_names[name]: sql_type for name, sql_type in stream.fields.items()}
-    read = json.typed_columns("record", columns)
+    read = json.typed_columns("record", _listed(stream))
     undated = f"{_or_empty('record.changeDate')} = ''"
     read["change_date"] = f"if({undated}, {midnight('report_day')}, {read['change_date']})"
     return project(
-        _records(_calls(replies, stream, "list"), stream, columns),
+        _records(_calls(replies, stream, "list"), stream),
         *ORIGIN,
         "report_day",
-        **{name: read[source_name] for name, source_name in source_names.items()},
+        **{name: read[_REPORTED_AS.get(name, name)] for name in stream.fields},
     )
 
 
@@ -150,13 +241,7 @@ def products(replies: DataFrame, settings: Settings) -> DataFrame:
     Attributes come from the product's first record; ``warehouse_stock`` lists all in order.
     """
     stream = streams.PRODUCTS
-    columns = {
-        **_without(stream.fields, "warehouse_stock", *_PRODUCT_GROUPS),
-        "product_groups_and_categories": _PRODUCT_GROUPS,
-        "warehouse": TEXT,
-        "available_balance": NUMBER,
-    }
-    records = _typed_records(_calls(replies, stream, "list"), stream, columns)
+    records = _typed_records(_calls(replies, stream, "list"), stream)
     attributes = struct(
         *_without(stream.fields, "product_number", "warehouse_stock", *_PRODUCT_GROUPS),
         **{name: f"product_groups_and_categories.{name}" for name in _PRODUCT_GROUPS},
@@ -180,7 +265,7 @@ def needed_fallbacks(replies: DataFrame) -> DataFrame:
     refused = _calls(replies, streams.LINKS, "list").where("http_status = 400")
     pages = _calls(replies, streams.PRODUCTS, "list")
     affected = look_up(pages, refused.select("extract_id").distinct(), ["extract_id"], "left_semi")
-    listed = _typed_records(affected, streams.PRODUCTS, {"product_number": TEXT})
+    listed = _typed_records(affected, streams.PRODUCTS)
     keys = project(listed, "extract_id", record_key="product_number").where("record_key != ''")
     fallbacks = _calls(replies, streams.LINKS, "fallback")
     return look_up(fallbacks, keys.distinct(), ["extract_id", "record_key"], "left_semi")
@@ -194,38 +279,39 @@ def links(replies: DataFrame, settings: Settings, fallbacks: DataFrame | None =
     stream = streams.LINKS
     fallbacks = needed_fallbacks(replies) if fallbacks is None else fallbacks
     pages = union_all([_calls(replies, stream, "list"), fallbacks])
-    return _typed_records(pages, stream, stream.fields, kept=["call_kind"])
+    return _typed_records(pages, stream, kept=["call_kind"])
 
 
 def _with_details(summaries: DataFrame, details: DataFrame) -> DataFrame:
-    return look_up(summaries, details, ["extract_id", "record_key"])
-
-
-def _latest_details(replies: DataFrame, stream: Stream) -> DataFrame:
-    good = _calls(replies, stream, "detail").where("outcome = 'good'")
-    return good_documents(keep_first(good, ["extract_id", "record_key"], "response_seq DESC"))
+    """Choosing each order's latest detail and joining it share one shuffle, of parsed rows."""
+    order = ["extract_id", "record_key"]
+    return summaries.join(keep_first(details, order, "detail_seq DESC"), order, "left")
 
 
 def order_summaries(replies: DataFrame) -> DataFrame:
     """Customer orders as the list pages give them, without their rows."""
     stream = streams.CUSTOMER_ORDERS
-    columns = _without(stream.fields, "order_rows")
-    summaries = _typed_records(_calls(replies, stream, "list"), stream, columns)
+    summaries = _typed_records(_calls(replies, stream, "list"), stream)
     keyed = summaries.where("order_number != ''")
     return derive(keyed, customer_number=_or_empty("customer_number"))
 
 
-def order_details(details: DataFrame) -> DataFrame:
-    """The ``order_rows`` of detail documents as JSON text; null where they are no array."""
-    call = ("extract_id", "record_key")
-    rows = project(details, *call, detail_seq="response_seq", rows=json.member("doc", "orderRows"))
-    return project(rows, *call, "detail_seq", order_rows=_array_text("rows"))
+def order_details(replies: DataFrame) -> DataFrame:
+    """The ``order_rows`` of good details as JSON text; null where they are no array."""
+    stream = streams.CUSTOMER_ORDERS
+    return project(
+        _with_part(_calls(replies, stream, "detail"), stream, "detail"),
+        "extract_id",
+        "record_key",
+        detail_seq="response_seq",
+        order_rows=_array_text("detail"),
+    )
 
 
 def customer_orders(replies: DataFrame, settings: Settings) -> DataFrame:
     """Order summaries with the rows of their details. An order whose detail failed has none."""
     summaries = order_summaries(replies)
-    details = order_details(_latest_details(replies, streams.CUSTOMER_ORDERS))
+    details = order_details(replies)
     return project(
         _with_details(project(summaries, "*", record_key="order_number"), details),
         *summaries.columns,
@@ -235,20 +321,17 @@ def customer_orders(replies: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def _purchase_details(replies: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Non-empty purchase details, with the header flattened to untyped JSON values."""
-    paths = {name: _PURCHASE_DETAIL_PATHS.get(name, (camel_case(name),)) for name in columns}
-    header: dict = {}
-    for *block, member in paths.values():
-        (header.setdefault(block[0], {}) if block else header)[member] = TEXT
-    has_a_member = r"""body RLIKE r'^\s*\{\s*"'"""
-    filled = _latest_details(replies, streams.PURCHASE_ORDERS).where(has_a_member)
-    parsed = json.parse("doc", {"header": header, "rows": TEXT, "shipments": TEXT})
+def _purchase_details(replies: DataFrame) -> DataFrame:
+    """Good purchase details with the header flattened to untyped JSON values; null if empty."""
+    stream = streams.PURCHASE_ORDERS
+    paths = _PURCHASE_HEADER_PATHS.items()
+    header = struct(**{name: ".".join(("detail.header", *path)) for name, path in paths})
     return project(
-        project(filled, "extract_id", "record_key", detail=parsed),
+        _with_part(_calls(replies, stream, "detail"), stream, "detail"),
         "extract_id",
         "record_key",
-        header=struct(**{name: ".".join(("detail.header", *path)) for name, path in paths.items()}),
+        detail_seq="response_seq",
+        header=when("detail IS NOT NULL", header),
         purchase_rows=_array_text("detail.rows"),
         shipments=_array_text("detail.shipments"),
     )
@@ -261,11 +344,9 @@ def purchase_orders(replies: DataFrame, settings: Settings) -> DataFrame:
     open or received.
     """
     stream = streams.PURCHASE_ORDERS
-    in_summary = dict.fromkeys([*_IN_SUMMARY_AND_DETAIL, *_SUMMARY_FLAG_DEFAULTS], TEXT)
-    in_header = _without(stream.fields, *_SUMMARY_FLAG_DEFAULTS, "purchase_rows", "shipments")
     wanted = in_warehouses(json.text("record.warehouse"), settings.warehouses)
     summaries = project(
-        _records(_calls(replies, stream, "list"), stream, in_summary).where(wanted),
+        _records(_calls(replies, stream, "list"), stream).where(wanted),
         *ORIGIN,
         "record",
         record_key=json.text("record.purchaseNumber"),
@@ -274,19 +355,19 @@ def purchase_orders(replies: DataFrame, settings: Settings) -> DataFrame:
         name: f"coalesce({non_empty(f'header.{name}')}, record.{camel_case(name)})"
         for name in _IN_SUMMARY_AND_DETAIL
     }
-    merged = _with_details(summaries, _purchase_details(replies, list(in_header)))
+    merged = _with_details(summaries, _purchase_details(replies))
     return project(
         project(merged, "*", **shared),
         *ORIGIN,
         has_detail="header IS NOT NULL",
-        **{name: json.typed(name, in_header[name]) for name in shared},
+        **{name: json.typed(name, _IN_PURCHASE_HEADER[name]) for name in shared},
         **{
             name: f"coalesce({json.typed(f'record.{camel_case(name)}', FLAG)}, {default})"
             for name, default in _SUMMARY_FLAG_DEFAULTS.items()
         },
         **{
             name: json.typed(f"header.{name}", sql_type)
-            for name, sql_type in _without(in_header, *shared).items()
+            for name, sql_type in _without(_IN_PURCHASE_HEADER, *shared).items()
         },
         purchase_rows="coalesce(purchase_rows, '[]')",
         shipments="coalesce(shipments, '[]')",
@@ -308,15 +389,11 @@ EXTRACTORS: dict[Stream, Callable[[DataFrame, Settings], DataFrame]] = {
 
 
 def as_staged(stream: Stream, extracted: DataFrame) -> DataFrame:
-    """An extracted stream in the form that the sync reads.
-
-    Its ``src_seq`` is the reply's number followed by ten digits for the position in the reply.
-    """
+    """An extracted stream that has been given its ``src_seq``, with a staged table's columns."""
     if stream is streams.PRODUCTS:
         entry = struct(warehouse="entry.warehouse", availableBalance="entry.available_balance")
         renamed = f"transform(warehouse_stock, entry -> {entry})"
         extracted = derive(extracted, warehouse_stock=renamed)
     types, staged_types = dict(extracted.dtypes), stream.staged_columns
     columns = {name: convert(name, types[name], staged_types[name]) for name in stream.fields}
-    arrival = "CAST(response_seq AS decimal(19,0)) * 10000000000 + item_no"
-    return project(extracted, "extract_id", src_seq=arrival, **columns)
+    return project(extracted, "src_seq", "extract_id", **columns)

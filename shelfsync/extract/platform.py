@@ -7,9 +7,9 @@ connectors, state and jobs. A reply counts only if the same extraction lists its
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +19,7 @@ from shelfsync.functions.sql import TEXT, TIME, choose, is_in, literal, one_of,
 from shelfsync.operators.dedup import keep_first
 from shelfsync.operators.frames import project, summarize
 from shelfsync.operators.lookup import look_up
+from shelfsync.storage.store import Store
 
 PER_TENANT = ("tenant_id",)
 PER_FLOW = ("tenant_id", "flow_id")
@@ -214,57 +215,45 @@ LIST_STREAMS = tuple(stream for stream in PLATFORM_STREAMS if isinstance(stream,
 
 
 class Platform:
-    """The platform as its good replies describe it."""
+    """The platform as the good replies in the log ``platform_responses`` describe it.
 
-    def __init__(self, good: DataFrame, keep_credentials: bool):
-        self._good = good
-        self._keep_credentials = keep_credentials
-
-    @classmethod
-    def from_responses(cls, responses: DataFrame, keep_credentials: bool = False) -> Platform:
-        """Read the log ``platform_responses``."""
-        return cls(good_documents(final_replies(responses, PLATFORM_CALL)), keep_credentials)
-
-    def parsed_once(
-        self, streams: Sequence[PlatformStream], write: Callable[[DataFrame], DataFrame]
-    ) -> Platform:
-        """The given streams and their parents, from a single pass over the log.
+    The log is passed over once for the tree and all streams that are ``parsed``: their replies are
+    stored with a column of records per stream in place of the body. The small table of listed
+    flows is stored too, so the tree is built once however often it is used.
+    """
 
-        ``write`` stores the replies, which have a column of records per stream in place of their
-        bodies, and returns them as read back.
-        """
+    def __init__(
+        self,
+        responses: DataFrame,
+        store: Store,
+        parsed: Sequence[PlatformStream] = (),
+        keep_credentials: bool = False,
+    ):
+        self._keep_credentials = keep_credentials
+        final = final_replies(responses, PLATFORM_CALL, partial(store.publish, "superseded"))
+        self._documents = good_documents(final)
         records = {
-            stream.name: when(f"stream_name = {literal(stream.name)}", self._records_in(stream))
-            for stream in (TENANTS, LINKED_FLOWS, *streams)
+            s.name: when(f"stream_name = {literal(s.name)}", s.parse(s.wanted(keep_credentials)))
+            for s in (TENANTS, LINKED_FLOWS, *parsed)
         }
-        wanted = self._good.where(is_in("stream_name", records))
-        parsed = project(wanted, *PLATFORM_CALL, "response_seq", **records)
-        return Platform(write(parsed), self._keep_credentials)
+        wanted = self._documents.where(is_in("stream_name", records))
+        replies = project(wanted, *PLATFORM_CALL, "response_seq", **records)
+        self._good = store.publish("replies", replies)
+        flows = self._keyed_records(LINKED_FLOWS).select("extract_id", *PER_FLOW)
+        self.listed_flows = store.publish("listed_flows", flows.distinct())
 
     @cached_property
     def listed_tenants(self) -> DataFrame:
         """The tenants that each extraction lists."""
         return self._keyed_records(TENANTS).select("extract_id", *PER_TENANT).distinct()
 
-    @cached_property
-    def listed_flows(self) -> DataFrame:
-        """The flows that each extraction lists under a listed tenant."""
-        return self._keyed_records(LINKED_FLOWS).select("extract_id", *PER_FLOW).distinct()
-
-    def reached(self, stream: PlatformStream) -> DataFrame:
-        """The stream's good replies whose parents are listed in the same extraction."""
-        good = self._good.where(f"stream_name = {literal(stream.name)}")
-        if not stream.context:
-            return good
-        parents = self.listed_tenants if stream.context == PER_TENANT else self.listed_flows
-        return look_up(good, parents, ["extract_id", *stream.context], "left_semi")
-
     def latest_replies(self, stream: PlatformStream) -> DataFrame:
-        """The newest reached reply of each context."""
-        return keep_first(self.reached(stream), stream.context, "response_seq DESC")
+        """The newest reached reply of each context, with its whole body as ``doc``."""
+        good = self._documents.where(f"stream_name = {literal(stream.name)}")
+        return keep_first(self._reached(stream, good), stream.context, "response_seq DESC")
 
     def table(self, stream: PlatformStream) -> DataFrame:
-        """One record per key, in its latest state.
+        """One record per key of a parsed stream, in its latest state.
 
         Fields are typed after the shuffle by key, which spreads the records of a very long reply.
         """
@@ -285,16 +274,19 @@ class Platform:
         counts = {"good_replies": "count(*)", "reached_replies": f"count_if({is_reached})"}
         return summarize(marked, "stream_name", **counts)
 
+    def _reached(self, stream: PlatformStream, rows: DataFrame) -> DataFrame:
+        """The stream's rows whose parents are listed in the same extraction."""
+        if not stream.context:
+            return rows
+        parents = self.listed_tenants if stream.context == PER_TENANT else self.listed_flows
+        return look_up(rows, parents, ["extract_id", *stream.context], "left_semi")
+
     def _keyed_records(self, stream: PlatformStream) -> DataFrame:
         """Every ``record`` of every reached reply, unless it lacks its key."""
-        records = explode_records(self.reached(stream), self._records_in(stream))
+        replies = self._good.where(f"stream_name = {literal(stream.name)}")
+        records = explode_records(replies, stream.name)
         keyed = project(records, *stream.context, *_ORIGIN, "record", **stream.key_columns())
-        return keyed.dropna(subset=list(stream.key))
-
-    def _records_in(self, stream: PlatformStream) -> str:
-        if stream.name in self._good.columns:
-            return stream.name
-        return stream.parse(stream.wanted(self._keep_credentials))
+        return self._reached(stream, keyed.dropna(subset=list(stream.key)))
 
 
 def tenant_summary(listings: DataFrame) -> DataFrame:

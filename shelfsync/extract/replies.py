@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from shelfsync.functions import json
 from shelfsync.functions.sql import choose, first_label
-from shelfsync.operators.dedup import keep_first
-from shelfsync.operators.frames import project
+from shelfsync.operators.frames import project, spread
 from shelfsync.sources.streams import STREAMS
 
 # The columns that tell one call from another. Attempts of the same call share them all.
@@ -22,9 +21,18 @@ OUTCOME = first_label(
 )
 
 
-def final_replies(responses: DataFrame, call: Sequence[str]) -> DataFrame:
-    """Each call's last reply, with its ``outcome``: good, malformed or failed."""
-    return project(keep_first(responses, call, "response_seq DESC"), "*", outcome=OUTCOME)
+def final_replies(
+    responses: DataFrame, call: Sequence[str], write: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Each call's last reply, with its ``outcome``: good, malformed or failed.
+
+    The few superseded attempts are found without reading a body. ``write`` stores their numbers
+    and returns them as read back. Spark then knows their size, and broadcasts them if it allows.
+    """
+    attempt = f"row_number() OVER (PARTITION BY {', '.join(call)} ORDER BY response_seq DESC)"
+    superseded = project(responses, "response_seq", attempt=attempt).where("attempt > 1")
+    final = spread(responses).join(write(superseded.drop("attempt")), "response_seq", "left_anti")
+    return project(final, "*", outcome=OUTCOME)
 
 
 def good_documents(replies: DataFrame) -> DataFrame:

@@ -2,29 +2,120 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from shelfsync.extract import bookmarks, commerce
+from shelfsync.extract import audit, bookmarks, commerce
 from shelfsync.extract.platform import JOBS, TENANTS, Platform, PlatformStream, tenant_summary
 from shelfsync.extract.replies import COMMERCE_CALL, final_replies
-from shelfsync.functions.sql import literal
-from shelfsync.operators.frames import project
+from shelfsync.functions.sql import choose, is_in, literal
+from shelfsync.operators.frames import project, summarize
+from shelfsync.operators.ordering import number_rows
 from shelfsync.parallel import together
 from shelfsync.settings import Settings
-from shelfsync.sources.streams import CUSTOMER_ORDERS, LINKS, PURCHASE_ORDERS, Stream
+from shelfsync.sources.streams import CUSTOMER_ORDERS, LINKS, PRODUCTS, PURCHASE_ORDERS, Stream
 from shelfsync.storage.store import Store
 
+_GREATEST_SEQUENCE = 2**63 - 1
 
-def sort_replies(store: Store, responses: DataFrame) -> DataFrame:
-    """Write the final commerce replies by outcome and stream.
 
-    The log is then scanned once however many streams are staged, and the failed and malformed
-    replies lie in folders of their own.
+def _with_prerequisites(streams: Sequence[Stream]) -> list[Stream]:
+    """Links need the products, to tell which calls stood in for a refused listing."""
+    return list(dict.fromkeys([*streams, PRODUCTS] if LINKS in streams else streams))
+
+
+def responses_for(streams: Sequence[Stream], responses: DataFrame) -> DataFrame:
+    """The responses from which the streams are built."""
+    return responses.where(is_in("stream_name", (s.name for s in _with_prerequisites(streams))))
+
+
+class Landed:
+    """The commerce responses that a reader has not taken yet, parsed once for all its streams.
+
+    Each stream has a mark: the last ``response_seq`` that the ``reader`` finished with. A run reads
+    the extractions that have gained a response since, whole, so a page that lands late completes
+    its listing. Failed and malformed final replies are written to folders of their own.
     """
-    replies = final_replies(responses, COMMERCE_CALL)
-    return store.publish("replies", replies, ["outcome", "stream_name"])
+
+    def __init__(
+        self,
+        store: Store,
+        responses: DataFrame,
+        streams: Sequence[Stream],
+        settings: Settings,
+        reader: str,
+    ):
+        self._store, self._streams, self._settings = store, streams, settings
+        self._topics = {stream.name: f"responses_{reader}/{stream.name}" for stream in streams}
+        topics = self._topics.items()
+        self._marks = store.pin("marks", lambda: {name: store.mark(of) for name, of in topics})
+        self._news = store.pin("news", partial(self._find_news, responses))
+        oldest = min((extraction for extraction, _ in self._news.values()), default=None)
+        recent = responses_for(streams, responses).where(f"extract_id >= {literal(oldest)}")
+
+        def parsed() -> DataFrame:
+            final = final_replies(recent, COMMERCE_CALL, partial(store.publish, "superseded"))
+            return commerce.parsed_replies(final, _with_prerequisites(streams))
+
+        self._replies = store.publish("responses", parsed, ["outcome"])
+
+    def extract(self, stream: Stream) -> DataFrame:
+        """Write all the stream's records in those extractions."""
+        return stage(self._store, stream, self._replies, self._settings)
+
+    def unseen(self, stream: Stream, records: DataFrame) -> DataFrame:
+        """The records that no earlier run of the reader has had."""
+        mark = self._marks[stream.name]
+        return records if mark is None else records.where(f"response_seq > {mark}")
+
+    def as_staged(self, stream: Stream, records: DataFrame, after: DataFrame | None) -> DataFrame:
+        """Records as staged rows, with ``src_seq`` in order of arrival and beyond ``after``'s."""
+        spans = project(records, "response_seq", "item_no")
+        if after is not None:
+            spans = spans.unionByName(after.select("src_seq"), allowMissingColumns=True)
+        highest = "0" if after is None else "max(src_seq)"
+        measures = ("min(response_seq)", "max(response_seq)", "max(item_no) + 1", highest)
+        first, last, stride, taken = (value or 0 for value in spans.selectExpr(*measures).first())
+        # Numbers with gaps need no shuffle; only if they would not fit are the rows counted off.
+        if max(taken, 0) + (last - first + 1) * stride < _GREATEST_SEQUENCE:
+            place = f"(response_seq - ({first})) * {stride} + item_no + 1"
+            placed = project(records, "*", place=place)
+        else:
+            write = partial(self._store.publish, f"numbered/{stream.name}")
+            placed = number_rows(records, ["response_seq", "item_no"], "place", write)
+        return commerce.as_staged(stream, project(placed, "*", src_seq=f"place + {taken}"))
+
+    def trusted(self) -> dict[Stream, str]:
+        """Per stream, the condition on ``extract_id`` under which records may move its bookmark.
+
+        Those of an extraction that lacks a page may not, nor those of later ones: the bookmark
+        would pass what the page held. Incomplete listings are written aside.
+        """
+        calls = audit.last_attempts(commerce.page_sizes(self._replies, self._streams))
+        gaps = audit.listing_gaps(calls).where("missing_pages > 0")
+        lacking = audit.first_incomplete(self._store.publish("incomplete_listings", gaps))
+        return {
+            stream: f"extract_id < {lacking[stream.name]}" if stream.name in lacking else "true"
+            for stream in self._streams
+        }
+
+    def finish(self) -> None:
+        """Have later runs skip what this one read. Call it once all else is stored."""
+        newest = max((last for _, last in self._news.values()), default=None)
+        for topic in self._topics.values():
+            self._store.advance_mark(topic, newest)
+
+    def _find_news(self, responses: DataFrame) -> dict[str, list[int]]:
+        """Per stream with new responses: their oldest extraction and their last number."""
+        mark = choose("stream_name", {name: literal(mark) for name, mark in self._marks.items()})
+        own = responses.where(is_in("stream_name", self._topics))
+        new = own.where(f"coalesce(response_seq > {mark}, true)")
+        if None not in self._marks.values():
+            new = new.where(f"response_seq > {min(self._marks.values())}")
+        found = summarize(new, "stream_name", oldest="min(extract_id)", newest="max(response_seq)")
+        return {name: span for name, *span in found.collect()}
 
 
 def stage(store: Store, stream: Stream, replies: DataFrame, settings: Settings) -> DataFrame:

@@ -11,9 +11,9 @@ from shelfsync.plans.entities import BUY_ORDERS, ENTITIES, PRODUCTS
 from shelfsync.plans.order_lines import dated_orders
 from shelfsync.plans.snapshots import typed_snapshot
 from shelfsync.reports import duplicates, integrity, quality, reconcile
-from shelfsync.settings import EXAMPLE, Settings
+from shelfsync.settings import TRIAL, Settings
 from shelfsync.sources.tables import read_table
-from shelfsync.storage.store import Store
+from shelfsync.storage.store import open_store
 
 
 def clean_staged_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,13 +22,13 @@ def clean_staged_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_entity_records(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Check stored records against what the target requires and report every violation.
 
     Valid records are written typed; the others are written beside them with all their problems.
     """
-    store = Store(spark, store_dir, "validate_entity_records", settings.run_id)
+    store = open_store(spark, store_dir, "validate_entity_records", settings)
     records = quality.checked_snapshots(read_snapshots(spark, data_dir, store_dir))
     written = store.publish("records", project(records, "*", valid="size(problems) = 0"), ["valid"])
     violations = written.where("NOT valid").selectExpr("entity", "remote_id", "inline(problems)")
@@ -36,16 +36,16 @@ def validate_entity_records(
 
 
 def rejected_records(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Write the staged records that the sync drops for a bad key, name or date."""
-    store = Store(spark, store_dir, "rejected_records", settings.run_id)
-    rejected = quality.rejected_records(read_staged(spark, data_dir, settings))
+    store = open_store(spark, store_dir, "rejected_records", settings)
+    rejected = quality.rejected_records(read_staged(store, data_dir, settings))
     return store.publish("records", rejected).drop("record")
 
 
 def unresolved_references(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Show which missing parents block links, orders and lines, and how many each blocks."""
     return quality.missing_parents(
@@ -58,7 +58,7 @@ def unresolved_references(
 
 
 def echoed_purchase_orders(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """List the purchase orders that the target itself wrote, which the sync holds back."""
     purchase_orders = read_table(spark, data_dir, "purchase_orders")
@@ -66,10 +66,10 @@ def echoed_purchase_orders(
 
 
 def changed_fields(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Explain a run's volume of writes: which fields cause each entity's updates."""
-    store = Store(spark, store_dir, "changed_fields", settings.run_id)
+    store = open_store(spark, store_dir, "changed_fields", settings)
     finder = open_finder(store, data_dir, settings)
     finder.share(BUY_ORDERS.stream)
     causes = for_each(spark, ENTITIES, lambda e: quality.update_causes(e, finder.compare(e)))
@@ -77,10 +77,10 @@ def changed_fields(
 
 
 def recreate_cascade(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """List the stored lines and receipts that lose their parent with a deleted buy order."""
-    store = Store(spark, store_dir, "recreate_cascade", settings.run_id)
+    store = open_store(spark, store_dir, "recreate_cascade", settings)
     finder = open_finder(store, data_dir, settings, [BUY_ORDERS.stream])
     deleted = project(
         finder.compare(BUY_ORDERS).where("action IN ('delete', 'recreate')"),
@@ -97,10 +97,10 @@ def snapshot_orphans(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 
 def rebuild_target_lookup(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Recover which source key each target id stands for, from the target's own listings."""
-    store = Store(spark, store_dir, "rebuild_target_lookup", settings.run_id)
+    store = open_store(spark, store_dir, "rebuild_target_lookup", settings)
     held = integrity.held_by_target(read_table(spark, data_dir, "target_replies"))
     return store.publish("lookup", integrity.with_holders(held))
 
@@ -112,7 +112,7 @@ def reconcile_target(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 
 def reconcile_stock_sources(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL
 ) -> DataFrame:
     """Find products whose listed stock disagrees with their latest availability records."""
     products = read_table(spark, data_dir, "products")
@@ -121,7 +121,7 @@ def reconcile_stock_sources(
 
 
 def reconcile_sell_order_totals(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Find sell orders whose total is not explained by the lines sent plus freight."""
     products = typed_snapshot(PRODUCTS, read_snapshots(spark, data_dir, store_dir))
@@ -145,8 +145,8 @@ def reconcile_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_product_groups(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Group products that share barcodes or article codes, before they split demand."""
-    store = Store(spark, store_dir, "duplicate_product_groups", settings.run_id)
+    store = open_store(spark, store_dir, "duplicate_product_groups", settings)
     return duplicates.duplicate_groups(read_table(spark, data_dir, "products"), store)

@@ -2,73 +2,147 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsync.extract import audit, bookmarks, verdicts
 from shelfsync.extract.replies import COMMERCE_CALL, final_replies
-from shelfsync.extract.staging import sort_replies, stage
-from shelfsync.operators.frames import union_all
+from shelfsync.extract.staging import Landed, responses_for, stage
+from shelfsync.functions.sql import literal
+from shelfsync.functions.text import is_usable
+from shelfsync.operators.frames import project, summarize, union_all
 from shelfsync.parallel import for_each
-from shelfsync.settings import EXAMPLE, Settings
+from shelfsync.settings import TRIAL, Settings
 from shelfsync.sources import streams
+from shelfsync.sources.staged_tables import StagedTables
 from shelfsync.sources.streams import Stream
 from shelfsync.sources.tables import read_optional, read_table
-from shelfsync.storage.store import Store
+from shelfsync.storage.store import Store, open_store
 
 
 def _staged(
     stream: Stream, spark: SparkSession, data_dir: str, settings: Settings, store_dir: str | None
 ) -> DataFrame:
-    store = Store(spark, store_dir, f"extract_{stream.name}", settings.run_id)
-    replies = final_replies(read_table(spark, data_dir, "commerce_responses"), COMMERCE_CALL)
+    store = open_store(spark, store_dir, f"extract_{stream.name}", settings)
+    responses = responses_for([stream], read_table(spark, data_dir, "commerce_responses"))
+    replies = final_replies(responses, COMMERCE_CALL, partial(store.publish, "superseded"))
     return stage(store, stream, replies, settings)
 
 
 def extract_commerce_run(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
-    """Stage all nine commerce streams, then move their bookmarks.
+    """Stage what has landed for all nine commerce streams, then move their bookmarks.
 
-    Failed and malformed replies are written aside. Returns each stream's size and bookmark.
+    The records join the store's staged tables, where a sync finds them. Failed and malformed
+    replies are written aside. Returns each stream's size in this run, and its bookmark.
     """
-    store = Store(spark, store_dir, "extract_commerce", settings.run_id)
-    replies = sort_replies(store, read_table(spark, data_dir, "commerce_responses"))
+    store = open_store(spark, store_dir, "extract_commerce", settings)
+    responses = read_table(spark, data_dir, "commerce_responses")
+    landed = Landed(store, responses, streams.STREAMS, settings, reader="staged")
+    tables = StagedTables(store, data_dir)
 
     def stage_and_measure(stream: Stream) -> DataFrame:
+        records = landed.extract(stream)
+        if stream in streams.STAGED_STREAMS:
+            new = landed.unseen(stream, records)
+            tables.append(stream, landed.as_staged(stream, new, tables.read(stream)))
         sizes = {"records": "count(*)", "extractions": "count(DISTINCT extract_id)"}
-        return bookmarks.reached_by(stream, stage(store, stream, replies, settings), **sizes)
+        return bookmarks.reached_by(stream, records, **sizes)
 
     measured = for_each(spark, streams.STREAMS, stage_and_measure)
     report = store.publish("report", union_all(measured.values()).repartition(1))
     given = bookmarks.typed(read_optional(spark, data_dir, "stream_bookmarks"))
     marks = bookmarks.bookmark_table(store)
     marks.merge(store.run_label, bookmarks.furthest(union_all([report, given])))
+    landed.finish()
     return report.select("stream_name", "records", "extractions").join(marks.read(), "stream_name")
 
 
+def extract_next_run(
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
+) -> DataFrame:
+    """Go on from the bookmarks: append newly landed records to the staged tables.
+
+    Changes from before a stream's bookmark are skipped. The bookmark then moves, but not past an
+    extraction that lacks a page. Returns per stream what was skipped and appended, how many keys
+    are new or replaced, the table's size and its bookmark before and after.
+    """
+    store = open_store(spark, store_dir, "extract_next", settings)
+    responses = read_table(spark, data_dir, "commerce_responses")
+    landed = Landed(store, responses, streams.STAGED_STREAMS, settings, reader="staged")
+    tables, trusted = StagedTables(store, data_dir), landed.trusted()
+    given = bookmarks.typed(read_optional(spark, data_dir, "stream_bookmarks"))
+    # Rows that the store has gained count only through its bookmarks, which may have been held.
+    came_with = {s: read_optional(spark, data_dir, s.name) for s in streams.STAGED_STREAMS}
+    known = union_all([given, *(bookmarks.reached_by_staged(*pair) for pair in came_with.items())])
+    previous = store.publish("previous", lambda: bookmarks.with_stored(known, store))
+    starts = bookmarks.as_texts(previous)
+
+    def append(stream: Stream) -> DataFrame:
+        records = landed.unseen(stream, landed.extract(stream))
+        judged = project(records, "*", behind=bookmarks.is_behind(stream, starts.get(stream.name)))
+        earlier = tables.read(stream)
+        new = tables.append(stream, landed.as_staged(stream, judged.where("NOT behind"), earlier))
+        counts = [
+            project(judged, skipped="count_if(behind)"),
+            *_growth(stream, earlier, new),
+            bookmarks.reached_by_staged(stream, new.where(trusted[stream])).select("bookmark"),
+        ]
+        return project(union_all(counts), "*", stream_name=literal(stream.name))
+
+    parts = for_each(spark, streams.STAGED_STREAMS, append).values()
+    counts = ("skipped", "appended", "new_keys", "replaced_keys", "records")
+    report = summarize(
+        union_all([project(previous, "*", previous="bookmark"), *parts]),
+        "stream_name",
+        previous="max(previous)",
+        **{name: f"sum({name})" for name in counts},
+        bookmark="max(bookmark)",
+        replication_key="max(replication_key)",
+    )
+    report = store.publish("report", report.where("records IS NOT NULL"))
+    bookmarks.bookmark_table(store).merge(store.run_label, bookmarks.furthest(report))
+    landed.finish()
+    return report.drop("replication_key")
+
+
+def _growth(stream: Stream, earlier: DataFrame, new: DataFrame) -> list[DataFrame]:
+    """Single rows whose columns add up to what appending did to a staged table."""
+    keys = project(new.where(is_usable(*stream.key)), *stream.key).distinct()
+    held = earlier.select(*stream.key).join(keys, list(stream.key), "left_semi").distinct()
+    return [
+        project(earlier, records="count(DISTINCT src_seq)"),
+        project(new, appended="count(*)", records="count(*)"),
+        project(keys, new_keys="count(*)"),
+        project(held, new_keys="-count(*)", replaced_keys="count(*)"),
+    ]
+
+
 def extract_suppliers(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Stage supplier companies."""
     return _staged(streams.SUPPLIERS, spark, data_dir, settings, store_dir)
 
 
 def extract_supplier_agreements(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Stage active supplier agreements with their lead times and terms."""
     return _staged(streams.AGREEMENTS, spark, data_dir, settings, store_dir)
 
 
 def extract_product_links(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Stage product-to-agreement links, from per-product calls where the listing was refused."""
     return _staged(streams.LINKS, spark, data_dir, settings, store_dir)
 
 
 def extract_products(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Stage products, each with its stock in every warehouse."""
     products = _staged(streams.PRODUCTS, spark, data_dir, settings, store_dir)
@@ -76,49 +150,50 @@ def extract_products(
 
 
 def extract_availability(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Stage stock per product in the configured warehouses."""
     return _staged(streams.AVAILABILITY, spark, data_dir, settings, store_dir)
 
 
 def extract_customer_orders(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Stage customer orders with the rows of their details."""
     return _staged(streams.CUSTOMER_ORDERS, spark, data_dir, settings, store_dir).drop("has_detail")
 
 
 def extract_purchase_orders(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Stage purchase orders, merged with their details and flattened."""
     return _staged(streams.PURCHASE_ORDERS, spark, data_dir, settings, store_dir)
 
 
 def extract_report_headers(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Stage the daily report of order headers."""
     return _staged(streams.REPORT_HEADERS, spark, data_dir, settings, store_dir)
 
 
 def extract_report_rows(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Stage the daily report of order lines."""
     return _staged(streams.REPORT_ROWS, spark, data_dir, settings, store_dir)
 
 
 def unwrap_responses(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Write every landed record of both systems as raw JSON, split by stream."""
+    store = open_store(spark, store_dir, "unwrap_responses", settings)
     records = audit.raw_records(
         read_table(spark, data_dir, "commerce_responses"),
         read_table(spark, data_dir, "platform_responses"),
+        store,
     )
-    store = Store(spark, store_dir, "unwrap_responses", settings.run_id)
     return store.publish("records", records, ["stream_name"])
 
 
@@ -130,19 +205,19 @@ def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calls_to_repeat(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Write the calls that ended in a passing failure, with all that a fetcher needs to retry."""
     calls = union_all(
         verdicts.unfinished_calls(side, read_table(spark, data_dir, side.table))
         for side in verdicts.SIDES
     )
-    written = Store(spark, store_dir, "calls_to_repeat", settings.run_id).publish("calls", calls)
+    written = open_store(spark, store_dir, "calls_to_repeat", settings).publish("calls", calls)
     return written.select("side", "last_seq", "subject", "http_status", "attempts", "exhausted")
 
 
 def daily_extract_counts(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, days: int = 14
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, days: int = 14
 ) -> DataFrame:
     """Count landed pages and records for each report and each of the days up to the run's."""
     responses = read_table(spark, data_dir, "commerce_responses")
@@ -150,14 +225,15 @@ def daily_extract_counts(
 
 
 def paging_audit(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Check that every landed listing has all its pages, before its bookmark is trusted."""
     calls = audit.list_calls(read_table(spark, data_dir, "commerce_responses"))
-    store = Store(spark, store_dir, "paging_audit", settings.run_id)
+    store = open_store(spark, store_dir, "paging_audit", settings)
     return audit.listing_gaps(store.publish("calls", calls))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the fields that the source really sends, to spot new, vanished and retyped ones."""
-    return audit.field_profile(read_table(spark, data_dir, "commerce_responses"))
+    responses = read_table(spark, data_dir, "commerce_responses")
+    return audit.field_profile(responses, Store(spark, None))

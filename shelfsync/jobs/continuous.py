@@ -1,6 +1,6 @@
 """The streaming jobs, backfilled from stored tables.
 
-Each replays a table through its job with a stop and a restart on the way, and returns the job's
+Each replays through its job what a table has gained since the last call, and returns the job's
 table. To follow a live landing folder, call the same job's ``start`` with ``watch_table``.
 """
 
@@ -14,9 +14,9 @@ from shelfsync.jobs.inputs import open_snapshots
 from shelfsync.operators.frames import derive
 from shelfsync.plans.entities import BUY_ORDERS, PRODUCTS, SELL_ORDERS, SUPPLIERS
 from shelfsync.plans.snapshots import Snapshots
-from shelfsync.settings import EXAMPLE, Settings
+from shelfsync.settings import TRIAL, Settings
 from shelfsync.sources.tables import read_optional, read_table
-from shelfsync.storage.store import Store
+from shelfsync.storage.store import Store, open_store
 from shelfsync.streaming.extraction import OrdersWithDetails, ReportLines
 from shelfsync.streaming.live_tables import DailyReportCounts, DeliveryStatus, LatestAvailability
 from shelfsync.streaming.replay import replay
@@ -24,10 +24,10 @@ from shelfsync.streaming.sync import DeliveringSync, MirrorSync
 
 
 def stream_sync_products(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Build the product snapshot from extractions as they arrive, writing only what changed."""
-    store = Store(spark, store_dir, "sync_products")
+    store = open_store(spark, store_dir, "sync_products", settings, continuous=True)
     job = MirrorSync(store, PRODUCTS.stream, Snapshots(store), settings)
     products = replay(job, data_dir, "products", by="extract_id")
     return derive(
@@ -38,10 +38,10 @@ def stream_sync_products(
 
 
 def stream_sync_sell_orders(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Merge arriving customer orders into the sell order snapshot, late corrections included."""
-    store = Store(spark, store_dir, "sync_sell_orders")
+    store = open_store(spark, store_dir, "sync_sell_orders", settings, continuous=True)
     job = MirrorSync(store, SELL_ORDERS.stream, open_snapshots(store, data_dir), settings)
     orders = replay(job, data_dir, "customer_orders", by="extract_id")
     return orders.join(job.last_seen(), "remote_id", "left").selectExpr(
@@ -54,10 +54,10 @@ def stream_sync_sell_orders(
 
 
 def stream_sync_purchases(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Build buy orders, lines and receipts from one stream, over the stored catalog."""
-    store = Store(spark, store_dir, "sync_purchases")
+    store = open_store(spark, store_dir, "sync_purchases", settings, continuous=True)
     exported = read_optional(spark, data_dir, "entity_snapshots")
     catalog = exported.where(is_in("entity", [PRODUCTS.name, SUPPLIERS.name]))
     job = MirrorSync(store, BUY_ORDERS.stream, Snapshots(store, catalog), settings)
@@ -77,27 +77,33 @@ def stream_sync_purchases(
 def stream_deliver_sell_orders(
     spark: SparkSession,
     data_dir: str,
-    settings: Settings = EXAMPLE,
+    settings: Settings = TRIAL,
     store_dir: str | None = None,
     target: Target | None = None,
 ) -> DataFrame:
     """Send arriving customer orders to a target that may refuse them; commit what it confirms.
 
-    Without a ``target``, answers are read from the table ``target_replies``.
+    All that has arrived since the last call is one batch, and carries the changes that earlier
+    batches left unconfirmed. Without a ``target``, it is answered by the replies that
+    ``target_replies`` has gained since the batch before.
     """
-    store = Store(spark, store_dir, "deliver_sell_orders")
-    target = target or logged_in(read_table(spark, data_dir, "target_replies"))
+    store = open_store(spark, store_dir, "deliver_sell_orders", settings, continuous=True)
+
+    def target_of(run: Store) -> Target:
+        return target or logged_in(read_table(spark, data_dir, "target_replies"), run)
+
     snapshots = open_snapshots(store, data_dir)
-    job = DeliveringSync(store, SELL_ORDERS.stream, snapshots, settings, target)
-    orders = replay(job, data_dir, "customer_orders", by="extract_id")
+    job = DeliveringSync(store, SELL_ORDERS.stream, snapshots, settings, target_of)
+    orders = replay(job, data_dir, "customer_orders", by="extract_id", instalments=1)
     return orders.select("remote_id", "target_id", *SELL_ORDERS.compared)
 
 
 def stream_extract_report_rows(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Unpack report pages as they land into a table of each order line's latest state."""
-    job = ReportLines(Store(spark, store_dir, "extract_report_rows"), settings)
+    store = open_store(spark, store_dir, "extract_report_rows", settings, continuous=True)
+    job = ReportLines(store, settings)
     lines = replay(job, data_dir, "commerce_responses", by="response_seq")
     state = ("order_row_status", "product_number", "quantity", "unit_price", "warehouse")
     return lines.select("order_number", "row_position", "response_seq", *state, "change_date")
@@ -114,10 +120,11 @@ def stream_order_details(
 
 
 def stream_latest_availability(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Keep a live table of stock per product and warehouse from late and repeated changes."""
-    job = LatestAvailability(Store(spark, store_dir, "latest_availability"), settings)
+    store = open_store(spark, store_dir, "latest_availability", settings, continuous=True)
+    job = LatestAvailability(store, settings)
     return replay(job, data_dir, "product_availability", by="src_seq").select(
         "product_number",
         "warehouse",

@@ -9,34 +9,34 @@ from shelfsync.extract.platform import PER_FLOW, Platform
 from shelfsync.functions.sql import choose, literal
 from shelfsync.functions.times import instant
 from shelfsync.operators.frames import project
-from shelfsync.settings import EXAMPLE, Settings
+from shelfsync.settings import TRIAL, Settings
 from shelfsync.sources.streams import STAGED_STREAMS
 from shelfsync.sources.tables import read_table
-from shelfsync.storage.store import Store
+from shelfsync.storage.store import Store, open_store
 
 _INCREMENTAL = [stream for stream in STAGED_STREAMS if stream.replication_column]
 
 
-def _platform_and_keys(spark: SparkSession, data_dir: str) -> tuple[Platform, dict[str, str]]:
-    platform = Platform.from_responses(read_table(spark, data_dir, "platform_responses"))
-    stored = read_table(spark, data_dir, "stream_bookmarks")
+def _platform_and_keys(store: Store, data_dir: str) -> tuple[Platform, dict[str, str]]:
+    platform = Platform(read_table(store.spark, data_dir, "platform_responses"), store)
+    stored = read_table(store.spark, data_dir, "stream_bookmarks")
     return platform, bookmarks.by_stream(stored, "replication_key")
 
 
 def normalize_bookmarks(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Turn every tenant's stored state, old scalar bookmarks included, into one bookmark table."""
-    store = Store(spark, store_dir, "normalize_bookmarks", settings.run_id)
-    return store.publish("bookmarks", bookmarks.normalized(*_platform_and_keys(spark, data_dir)))
+    store = open_store(spark, store_dir, "normalize_bookmarks", settings)
+    return store.publish("bookmarks", bookmarks.normalized(*_platform_and_keys(store, data_dir)))
 
 
 def plan_extract_ranges(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL
 ) -> DataFrame:
     """Work out the time range that each tenant's next extraction must request of each stream."""
     return project(
-        bookmarks.extract_ranges(*_platform_and_keys(spark, data_dir), settings),
+        bookmarks.extract_ranges(*_platform_and_keys(Store(spark, None), data_dir), settings),
         *PER_FLOW,
         "stream_name",
         "origin",
@@ -45,22 +45,23 @@ def plan_extract_ranges(
     )
 
 
-def plan_report_days(spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE) -> DataFrame:
+def plan_report_days(spark: SparkSession, data_dir: str, settings: Settings = TRIAL) -> DataFrame:
     """Split each tenant's pending report ranges into the single days that the source serves."""
-    ranges = bookmarks.extract_ranges(*_platform_and_keys(spark, data_dir), settings)
+    ranges = bookmarks.extract_ranges(*_platform_and_keys(Store(spark, None), data_dir), settings)
     return bookmarks.report_days(ranges, settings)
 
 
 def incremental_slice(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Select the staged records that changed between their stream's bookmark and the end date.
 
+    The bookmark is the later of that in ``stream_bookmarks`` and the one that the store holds.
     Products and purchase orders are left out. They are bookmarked by their creation, so a filter
     would lose their later changes; the sync discards what is unchanged in them.
     """
-    stored = read_table(spark, data_dir, "stream_bookmarks")
-    marks = bookmarks.by_stream(stored, "replication_key_value")
+    given = read_table(spark, data_dir, "stream_bookmarks")
+    marks = bookmarks.starting_points(given, Store(spark, store_dir))
     slices = {
         stream: bookmarks.within_range(
             stream, read_table(spark, data_dir, stream.name), marks.get(stream.name), settings
@@ -73,10 +74,10 @@ def incremental_slice(
 
 
 def advance_bookmarks(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Rebuild each stream's bookmark after every extraction and count the records behind it."""
-    store = Store(spark, store_dir, "advance_bookmarks", settings.run_id)
+    store = open_store(spark, store_dir, "advance_bookmarks", settings)
     tables = {stream: read_table(spark, data_dir, stream.name) for stream in _INCREMENTAL}
     values = bookmarks.replication_values(tables)
     marks = store.publish("progress", bookmarks.progress(values))

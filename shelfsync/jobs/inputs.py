@@ -2,33 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfsync.delivery.run import synced_mark
 from shelfsync.delivery.targets import Target, answered_in, logged_in
 from shelfsync.plans.changes import ChangeFinder
 from shelfsync.plans.entities import SYNCED_STREAMS
 from shelfsync.plans.snapshots import Snapshots
 from shelfsync.settings import Settings
 from shelfsync.sources.staged_files import load_staged
+from shelfsync.sources.staged_tables import StagedTables
 from shelfsync.sources.streams import Stream
 from shelfsync.sources.tables import has_table, read_optional, read_table
 from shelfsync.storage.store import Store
 
 
 def read_staged(
-    spark: SparkSession,
-    data_dir: str,
-    settings: Settings,
-    streams: Sequence[Stream] = SYNCED_STREAMS,
+    store: Store, data_dir: str, settings: Settings, streams: Sequence[Stream] = SYNCED_STREAMS
 ) -> dict[Stream, DataFrame]:
-    """The staged streams of a data folder, with their declared columns."""
+    """The staged streams of a data folder and what the store has added, with declared columns."""
     if settings.foreign_files:
         # A later run's files must count as a later extraction.
         extract_id = int(settings.run_time.timestamp())
-        return {stream: load_staged(spark, data_dir, stream, extract_id) for stream in streams}
-    return {stream: read_optional(spark, data_dir, stream.name) for stream in streams}
+        return {s: load_staged(store.spark, data_dir, s, extract_id) for s in streams}
+    return {stream: StagedTables(store, data_dir).read(stream) for stream in streams}
+
+
+def unsynced(store: Store, staged: Mapping[Stream, DataFrame]) -> dict[Stream, DataFrame]:
+    """Leave out the extractions before the last that was synced, which may have grown since."""
+    marks = store.pin("synced_before", lambda: {s.name: store.mark(synced_mark(s)) for s in staged})
+    return {
+        s: rows if marks.get(s.name) is None else rows.where(f"extract_id >= {marks[s.name]}")
+        for s, rows in staged.items()
+    }
+
+
+def sync_everything_next(store: Store) -> None:
+    """Have the next sync compare all staged rows again, since snapshots changed behind its back."""
+    for stream in SYNCED_STREAMS:
+        store.set_mark(synced_mark(stream), None)
 
 
 def open_snapshots(store: Store, data_dir: str) -> Snapshots:
@@ -46,7 +60,7 @@ def read_snapshots(spark: SparkSession, data_dir: str, store_dir: str | None) ->
 def default_target(store: Store, data_dir: str) -> Target:
     """Answers from the table ``target_replies``; without it, from the run's folder ``replies``."""
     if has_table(store.spark, data_dir, "target_replies"):
-        return logged_in(read_table(store.spark, data_dir, "target_replies"))
+        return logged_in(read_table(store.spark, data_dir, "target_replies"), store)
     return answered_in(store.spark, store.path("replies"))
 
 
@@ -54,5 +68,5 @@ def open_finder(
     store: Store, data_dir: str, settings: Settings, streams: Sequence[Stream] = SYNCED_STREAMS
 ) -> ChangeFinder:
     """Compares the data folder's streams with the store's snapshots."""
-    staged = read_staged(store.spark, data_dir, settings, streams)
+    staged = read_staged(store, data_dir, settings, streams)
     return ChangeFinder(store, staged, open_snapshots(store, data_dir), settings)

@@ -16,30 +16,28 @@ from shelfsync.functions.sql import literal
 from shelfsync.operators.frames import project, summarize, union_all
 from shelfsync.parallel import for_each
 from shelfsync.reports import job_health
-from shelfsync.settings import EXAMPLE, Settings
+from shelfsync.settings import TRIAL, Settings
 from shelfsync.sources.csv_files import write_csv
 from shelfsync.sources.tables import read_table
-from shelfsync.storage.store import Store
+from shelfsync.storage.store import Store, open_store
 
 _CONTEXT = ("stream_name", "tenant_id", "flow_id")
 
 
-def _platform(spark: SparkSession, data_dir: str, keep_credentials: bool = False) -> Platform:
+def _with_job_outcomes(spark: SparkSession, data_dir: str) -> Platform:
     responses = read_table(spark, data_dir, "platform_responses")
-    return Platform.from_responses(responses, keep_credentials)
+    return Platform(responses, Store(spark, None), [job_health.JOB_OUTCOMES])
 
 
 def _job_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _platform(spark, data_dir).table(job_health.JOB_OUTCOMES)
+    return _with_job_outcomes(spark, data_dir).table(job_health.JOB_OUTCOMES)
 
 
 def _parse(
     store: Store, data_dir: str, settings: Settings, streams: Sequence[PlatformStream]
 ) -> Platform:
-    platform = _platform(store.spark, data_dir, settings.keep_credentials)
-    if len(streams) == 1:
-        return platform
-    return platform.parsed_once(streams, partial(store.publish, "replies"))
+    responses = read_table(store.spark, data_dir, "platform_responses")
+    return Platform(responses, store, streams, settings.keep_credentials)
 
 
 def _merge(
@@ -56,13 +54,13 @@ def _stacked(tables: Mapping[PlatformStream, DataFrame], *columns: str) -> DataF
 
 
 def extract_platform_run(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Merge all nine platform streams of all tenants into their tables.
 
     Returns per stream how many replies were landed, good and reached, and its table's size.
     """
-    store = Store(spark, store_dir, "extract_platform", settings.run_id)
+    store = open_store(spark, store_dir, "extract_platform", settings)
     platform = _parse(store, data_dir, settings, tree.PLATFORM_STREAMS)
     landed = read_table(spark, data_dir, "platform_responses")
     counts = summarize(landed, "stream_name", replies="count(*)")
@@ -76,38 +74,38 @@ def extract_platform_run(
 
 
 def extract_tenants(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """List the tenants, with the extractions that first and last saw each."""
-    store = Store(spark, store_dir, "extract_tenants", settings.run_id)
+    store = open_store(spark, store_dir, "extract_tenants", settings)
     return _merge(store, data_dir, settings, [tree.TENANTS])[tree.TENANTS]
 
 
 def extract_flows(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Merge the supported flows, and those linked to each tenant, into their tables."""
-    store = Store(spark, store_dir, "extract_flows", settings.run_id)
+    store = open_store(spark, store_dir, "extract_flows", settings)
     tables = _merge(store, data_dir, settings, [tree.FLOWS, tree.LINKED_FLOWS])
     fields = ("name", "description", "type", "version", "taps", "targets")
     return _stacked(tables, "response_seq", *fields)
 
 
 def extract_tenant_documents(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Keep each tenant's latest settings and field mapping, and each flow's latest state."""
-    store = Store(spark, store_dir, "extract_tenant_documents", settings.run_id)
+    store = open_store(spark, store_dir, "extract_tenant_documents", settings)
     streams = [tree.TENANT_CONFIG, tree.TENANT_MAPPING, tree.SOURCE_STATE]
     tables = _merge(store, data_dir, settings, streams)
     return _stacked(tables, "response_seq", "document", "members")
 
 
 def extract_linked_connectors(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Merge each flow's source and target connectors into their tables, and export those as CSV."""
-    store = Store(spark, store_dir, "extract_linked_connectors", settings.run_id)
+    store = open_store(spark, store_dir, "extract_linked_connectors", settings)
     tables = _merge(store, data_dir, settings, [tree.LINKED_SOURCES, tree.LINKED_TARGETS])
 
     def export(stream: PlatformStream) -> None:
@@ -119,10 +117,10 @@ def extract_linked_connectors(
 
 
 def extract_job_history(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Merge all tenants' jobs into one table that shows each job's latest state."""
-    store = Store(spark, store_dir, "extract_job_history", settings.run_id)
+    store = open_store(spark, store_dir, "extract_job_history", settings)
     jobs = _merge(store, data_dir, settings, [tree.JOBS])[tree.JOBS]
     return jobs.select(*tree.JOBS.key, "response_seq", *tree.JOB_FIELDS)
 
@@ -148,7 +146,7 @@ def stale_bookmarks(
     spark: SparkSession, data_dir: str, tolerance: timedelta = timedelta(hours=24)
 ) -> DataFrame:
     """Find streams whose bookmark has stopped moving although their flow's jobs complete."""
-    platform = _platform(spark, data_dir)
+    platform = _with_job_outcomes(spark, data_dir)
     keys = bookmarks.by_stream(read_table(spark, data_dir, "stream_bookmarks"), "replication_key")
     marks = bookmarks.normalized(platform, keys)
     return job_health.stuck_bookmarks(marks, platform.table(job_health.JOB_OUTCOMES), tolerance)

@@ -6,16 +6,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfsync.delivery import outbox, payloads, write_back
+from shelfsync.delivery import outbox, payloads, replenishment, write_back
+from shelfsync.jobs.analytics import stock_cover
 from shelfsync.jobs.inputs import open_finder, open_snapshots
 from shelfsync.operators.frames import project, union_all
 from shelfsync.operators.ordering import number_rows
 from shelfsync.plans import order_lines
 from shelfsync.plans.changes import changes_of
-from shelfsync.plans.entities import BUY_ORDERS, PRODUCTS, SELL_ORDERS
-from shelfsync.settings import EXAMPLE, Settings
+from shelfsync.plans.entities import BUY_ORDER_LINES, BUY_ORDERS, PRODUCTS, SELL_ORDERS
+from shelfsync.settings import TRIAL, Settings
 from shelfsync.sources.tables import read_table
-from shelfsync.storage.store import Store
+from shelfsync.storage.store import Store, open_store
 
 
 def _write_payloads(store: Store, built: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def _write_payloads(store: Store, built: DataFrame) -> DataFrame:
 
 
 def sell_order_lines(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Unpack customer orders into sell order lines with the target's product ids."""
     products = open_snapshots(Store(spark, store_dir), data_dir).read(PRODUCTS)
@@ -35,7 +36,7 @@ def sell_order_lines(
 
 
 def nest_sell_order_lines(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Give each sell order the ordered list of its lines, as the target takes them."""
     products = open_snapshots(Store(spark, store_dir), data_dir).read(PRODUCTS)
@@ -46,10 +47,10 @@ def nest_sell_order_lines(
 
 
 def build_payloads(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Turn every planned create and update into the JSON attributes of its entity."""
-    store = Store(spark, store_dir, "build_payloads", settings.run_id)
+    store = open_store(spark, store_dir, "build_payloads", settings)
     sent = "kind = 'changes' AND op != 'delete'"
     built = union_all(
         payloads.payloads(plan.where(sent), entity.name, entity.resource, settings, "op")
@@ -59,10 +60,10 @@ def build_payloads(
 
 
 def build_split_sell_order_payloads(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Build sell order payloads in the target's other form, with each line a record of its own."""
-    store = Store(spark, store_dir, "build_split_sell_order_payloads", settings.run_id)
+    store = open_store(spark, store_dir, "build_split_sell_order_payloads", settings)
     finder = open_finder(store, data_dir, settings, [SELL_ORDERS.stream])
     orders = finder.due(SELL_ORDERS).where("op != 'delete'")
     built = payloads.split_sell_orders(orders, finder.snapshots.read(PRODUCTS), settings)
@@ -72,7 +73,7 @@ def build_split_sell_order_payloads(
 def build_composition_payloads(
     spark: SparkSession,
     data_dir: str,
-    settings: Settings = EXAMPLE,
+    settings: Settings = TRIAL,
     store_dir: str | None = None,
     parts: DataFrame | None = None,
 ) -> DataFrame:
@@ -80,17 +81,17 @@ def build_composition_payloads(
 
     The bill of materials is ``parts``, or else the table ``product_parts``.
     """
-    store = Store(spark, store_dir, "build_composition_payloads", settings.run_id)
+    store = open_store(spark, store_dir, "build_composition_payloads", settings)
     parts = read_table(spark, data_dir, "product_parts") if parts is None else parts
     products = open_snapshots(store, data_dir).read(PRODUCTS)
     return _write_payloads(store, payloads.compositions(parts, products, settings))
 
 
 def write_outbox(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Write all planned changes as requests, split by entity and numbered in sending order."""
-    store = Store(spark, store_dir, "write_outbox", settings.run_id)
+    store = open_store(spark, store_dir, "write_outbox", settings)
     requests = union_all(
         outbox.requests(entity, changes_of(plan), settings)
         for entity, plan in open_finder(store, data_dir, settings).plan_all().items()
@@ -104,21 +105,41 @@ def write_outbox(
 def purchase_order_write_back(
     spark: SparkSession,
     data_dir: str,
-    settings: Settings = EXAMPLE,
+    settings: Settings = TRIAL,
     store_dir: str | None = None,
     buy_orders: DataFrame | None = None,
+    lines: DataFrame | None = None,
 ) -> DataFrame:
     """Turn the planner's own buy orders into purchase orders, marked so that they don't echo.
 
-    The orders are ``buy_orders``, in the form of their snapshot, or else that snapshot itself.
+    ``buy_orders`` and their ``lines`` have the form of their snapshots, which stand in if they are
+    not given. They may add a ``requested_delivery_date`` and an ``expected_delivery_date``.
     """
-    store = Store(spark, store_dir, "purchase_order_write_back", settings.run_id)
+    store = open_store(spark, store_dir, "purchase_order_write_back", settings)
     snapshots = open_snapshots(store, data_dir)
     requests = write_back.purchase_requests(
         snapshots.read(BUY_ORDERS) if buy_orders is None else buy_orders,
+        snapshots.read(BUY_ORDER_LINES) if lines is None else lines,
         snapshots.read,
         read_table(spark, data_dir, "purchase_orders"),
         settings,
     )
     written = store.publish("requests", project(requests, "*", valid="problem IS NULL"), ["valid"])
     return written.where("valid").drop("valid", "problem")
+
+
+def replenishment_orders(
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
+) -> DataFrame:
+    """Work out what to reorder from which supplier, and write one purchase order per agreement.
+
+    A product is ordered from its cheapest offer, in the quantity that covers the delivery time and
+    four more weeks at its recent pace. Returns the orders' rows.
+    """
+    store = open_store(spark, store_dir, "replenishment_orders", settings)
+    links = read_table(spark, data_dir, "product_supplier_agreements")
+    cover = stock_cover(spark, data_dir, settings)
+    offers = replenishment.best_offers(links, settings)
+    rows = store.publish("rows", replenishment.order_rows(cover, offers, settings))
+    store.publish("requests", replenishment.order_requests(rows))
+    return rows

@@ -4,29 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfsync.delivery.targets import deleted_keys
+from shelfsync.delivery.targets import deleted_keys, unread
+from shelfsync.functions.sql import one_of
 from shelfsync.functions.text import is_usable
-from shelfsync.jobs.inputs import read_snapshots, read_staged
-from shelfsync.operators.frames import project
-from shelfsync.operators.merge import key_delta
+from shelfsync.jobs.inputs import open_snapshots, read_snapshots, read_staged, sync_everything_next
+from shelfsync.operators.frames import project, union_all
+from shelfsync.operators.merge import delete_keys, key_delta
 from shelfsync.parallel import for_each
-from shelfsync.plans.entities import ENTITIES, SUPPLIER_PRODUCTS
+from shelfsync.plans.entities import ENTITIES, SUPPLIER_PRODUCTS, Entity
 from shelfsync.plans.mappings import LINK_KEY
-from shelfsync.plans.snapshots import Snapshots, rows_of
-from shelfsync.settings import EXAMPLE, Settings
+from shelfsync.plans.snapshots import Snapshots, rows_of, typed_snapshot
+from shelfsync.reports import integrity
+from shelfsync.settings import TRIAL, Settings
 from shelfsync.sources.legacy import read_legacy_snapshots
 from shelfsync.sources.staged import current_rows, key_histories, newest_extraction
 from shelfsync.sources.streams import LINKS, STAGED_STREAMS, Stream
-from shelfsync.sources.tables import read_optional, read_table
-from shelfsync.storage.store import Store
+from shelfsync.sources.tables import SNAPSHOT_IDS, read_table
+from shelfsync.storage.store import open_store
 
 
 def compact_staged_streams(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Write the current row of each key of every staged stream; return each key's history."""
-    store = Store(spark, store_dir, "compact_staged_streams", settings.run_id)
-    staged = read_staged(spark, data_dir, settings, STAGED_STREAMS)
+    store = open_store(spark, store_dir, "compact_staged_streams", settings)
+    staged = read_staged(store, data_dir, settings, STAGED_STREAMS)
 
     def compact(stream: Stream) -> DataFrame:
         return store.publish(f"{stream.name}.parquet", current_rows(stream, staged[stream]))
@@ -35,15 +37,51 @@ def compact_staged_streams(
 
 
 def snapshot_delete(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
-    """Remove the records that the target has deleted from the all-text snapshots."""
-    store = Store(spark, store_dir, "snapshot_delete", settings.run_id)
-    exported = read_optional(spark, data_dir, "entity_snapshots")
-    table = store.table("entity_snapshots", ["entity", "remote_id"], seed=exported)
-    deleted = deleted_keys(read_table(spark, data_dir, "target_replies"))
-    table.merge(store.run_label, deletes=deleted)
-    return table.read().select("entity", "remote_id", "target_id")
+    """Remove the records that the target has deleted from the snapshots that the sync reads.
+
+    Replies that a sync has already taken for its own answers delete nothing more.
+    """
+    store = open_store(spark, store_dir, "snapshot_delete", settings)
+    replies = read_table(spark, data_dir, "target_replies")
+    snapshots = open_snapshots(store, data_dir)
+    of_others = replies.where(f"NOT {one_of('entity', (entity.name for entity in ENTITIES))}")
+    new = union_all([of_others, *(unread(replies, entity, store) for entity in ENTITIES)])
+    deleted = store.publish("deleted", deleted_keys(new))
+    before = read_snapshots(spark, data_dir, store_dir)
+    remaining = store.publish("remaining", delete_keys(before, deleted, ["entity", "remote_id"]))
+    for_each(spark, ENTITIES, lambda e: snapshots.forget(e, rows_of(e, deleted), store.run_label))
+    sync_everything_next(store)
+    return remaining.select("entity", "remote_id", "target_id")
+
+
+def repair_snapshots(
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
+) -> DataFrame:
+    """Make the snapshots agree with the target's own listings.
+
+    Lost records are removed, unknown ones adopted and misnumbered ones renumbered, also where
+    children point to them. The next sync then recreates what is lost and doubles nothing. An
+    entity that the target did not list is left alone. The removed rows and the surplus ids of
+    doubled records are written aside. Returns every remaining record with its ``action``.
+    """
+    store = open_store(spark, store_dir, "repair_snapshots", settings)
+    snapshots, before = open_snapshots(store, data_dir), read_snapshots(spark, data_dir, store_dir)
+    listed = integrity.held_by_target(read_table(spark, data_dir, "target_replies"))
+    held = store.publish("held", listed)
+    findings = store.publish("findings", integrity.repairs(before, held))
+    rows = store.publish("snapshots", integrity.repaired(before, findings), ["action"])
+    removed, kept = rows.where("action = 'removed'"), rows.where("action != 'removed'")
+    store.publish("surplus_ids", integrity.surplus_ids(kept, held))
+
+    def commit(entity: Entity) -> None:
+        changed = typed_snapshot(entity, kept.where("is_changed"))
+        snapshots.adopt(entity, changed, store.run_label, lost=rows_of(entity, removed))
+
+    for_each(spark, ENTITIES, commit)
+    sync_everything_next(store)
+    return kept.select("entity", "remote_id", "action", *SNAPSHOT_IDS)
 
 
 def snapshot_key_delta(
@@ -58,10 +96,10 @@ def snapshot_key_delta(
 
 
 def import_legacy_snapshots(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Migrate a folder of old ``<entity>.snapshot.csv`` files into the store's typed snapshots."""
-    store = Store(spark, store_dir, "import_legacy_snapshots", settings.run_id)
+    store = open_store(spark, store_dir, "import_legacy_snapshots", settings)
     legacy = read_legacy_snapshots(spark, data_dir, {settings.legacy_id_column: "target_id"})
     imported = store.publish("snapshots", legacy, ["entity"])
     snapshots = Snapshots(store)

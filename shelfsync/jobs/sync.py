@@ -8,23 +8,29 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsync.delivery.run import SyncRun
-from shelfsync.delivery.targets import AnswersPending, Target, confirm_all, logged_in
+from shelfsync.delivery.targets import (
+    AnswersPending,
+    Target,
+    confirm_all,
+    logged_for_run,
+    logged_in,
+)
 from shelfsync.extract import bookmarks
-from shelfsync.extract.commerce import as_staged
-from shelfsync.extract.staging import sort_replies, stage
-from shelfsync.functions.sql import NUMBER, TIME, first_label, is_in, null
-from shelfsync.jobs.inputs import default_target, open_finder, open_snapshots, read_staged
-from shelfsync.operators.frames import listing, project, union_all
+from shelfsync.extract.staging import Landed
+from shelfsync.functions.sql import NUMBER, TIME, first_label, literal, null
+from shelfsync.jobs.inputs import default_target, open_finder, open_snapshots, read_staged, unsynced
+from shelfsync.operators.frames import listing, project, summarize, union_all
 from shelfsync.parallel import for_each
-from shelfsync.plans import entities
+from shelfsync.plans import entities, order_lines
 from shelfsync.plans.changes import ChangeFinder, change_list, changes_of, held_back
+from shelfsync.plans.diff import KIND_OF_REASON
 from shelfsync.plans.entities import ENTITIES, SYNCED_STREAMS, Entity, is_synced
 from shelfsync.plans.snapshots import Snapshots
 from shelfsync.reports.integrity import with_parent_keys
-from shelfsync.settings import EXAMPLE, Settings
+from shelfsync.settings import TRIAL, Settings
 from shelfsync.sources.streams import Stream
 from shelfsync.sources.tables import read_optional, read_table
-from shelfsync.storage.store import Store
+from shelfsync.storage.store import Store, open_store
 
 _ALSO_SHOWN = {entities.BUY_ORDER_LINES: ["updated_at"]}
 
@@ -33,7 +39,7 @@ def _changes(
     entity: Entity, spark: SparkSession, data_dir: str, settings: Settings, store_dir: str | None
 ) -> DataFrame:
     """Write one entity's plan and return its changes with the values that the target gets."""
-    store = Store(spark, store_dir, f"plan_{entity.name}", settings.run_id)
+    store = open_store(spark, store_dir, f"plan_{entity.name}", settings)
     plan = open_finder(store, data_dir, settings, [entity.stream]).plan(entity)
     if entity is entities.BUY_ORDERS:
         # Echoes are expected, so it is their number that shows when something is wrong.
@@ -51,77 +57,97 @@ def _open_run(
     incremental: bool = False,
 ) -> SyncRun:
     target = target or default_target(store, data_dir)
-    staged = staged or read_staged(store.spark, data_dir, settings)
+    if staged is None:
+        whole = read_staged(store, data_dir, settings)
+        staged = unsynced(store, whole)
+        incremental = any(staged[stream] is not whole[stream] for stream in whole)
     return SyncRun(store, staged, open_snapshots(store, data_dir), target, settings, incremental)
 
 
-def _synced_replies(store: Store, data_dir: str) -> DataFrame:
+def _sync_landed(store: Store, data_dir: str, settings: Settings, target: Target | None) -> SyncRun:
+    """Stage and sync the responses that no finished run has had; then move the bookmarks."""
+    streams = [stream for stream in SYNCED_STREAMS if is_synced(stream, settings)]
+    if not streams:
+        raise ValueError("Every entity is switched off.")
     responses = read_table(store.spark, data_dir, "commerce_responses")
-    needed = is_in("stream_name", (stream.name for stream in SYNCED_STREAMS))
-    return sort_replies(store, responses.where(needed))
+    landed = Landed(store, responses, streams, settings, reader="synced")
+    extracted = for_each(store.spark, streams, landed.extract)
+    staged = for_each(store.spark, streams, lambda s: landed.as_staged(s, extracted[s], after=None))
+    run = _open_run(store, data_dir, settings, target, staged, incremental=True)
+    run.run()
+    if run.is_finished:
+        trusted = landed.trusted()
+        given = bookmarks.typed(read_optional(store.spark, data_dir, "stream_bookmarks"))
+        reached = [bookmarks.reached_by(s, extracted[s].where(trusted[s])) for s in streams]
+        marks = bookmarks.furthest(union_all([given, *reached]))
+        bookmarks.bookmark_table(store).merge(store.run_label, marks)
+        landed.finish()
+    return run
 
 
 def sync_all_entities(
     spark: SparkSession,
     data_dir: str,
-    settings: Settings = EXAMPLE,
+    settings: Settings = TRIAL,
     store_dir: str | None = None,
     target: Target | None = None,
 ) -> DataFrame:
     """Plan, send and commit all seven entities, parents first, and summarize the run.
 
+    Extractions that an earlier run in the store has finished are not read again.
+
     Without a ``target``, answers come from the table ``target_replies``. Without that too, the run
     goes as far as a sender has left replies in its folder, and is started again until it is done.
     """
-    run = _open_run(Store(spark, store_dir, "sync", settings.run_id), data_dir, settings, target)
+    run = _open_run(open_store(spark, store_dir, "sync", settings), data_dir, settings, target)
     run.run()
     return run.summary()
 
 
 def sync_products(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Plan the products to create or update, with stock summed over the configured warehouses."""
     return _changes(entities.PRODUCTS, spark, data_dir, settings, store_dir)
 
 
 def sync_suppliers(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Plan the suppliers to create or update; each is an agreement with its lead time in days."""
     return _changes(entities.SUPPLIERS, spark, data_dir, settings, store_dir)
 
 
 def sync_supplier_products(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Plan the product-supplier links to create or update, with net price and lead time."""
     return _changes(entities.SUPPLIER_PRODUCTS, spark, data_dir, settings, store_dir)
 
 
 def sync_sell_orders(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Plan the sell orders to delete, create or update. The written plan embeds their lines."""
     return _changes(entities.SELL_ORDERS, spark, data_dir, settings, store_dir)
 
 
 def sync_buy_orders(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Plan the buy orders to delete, create, update or recreate, holding back the target's own."""
     return _changes(entities.BUY_ORDERS, spark, data_dir, settings, store_dir)
 
 
 def sync_buy_order_lines(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Plan the buy order lines to create, update or recreate under a replaced order."""
     return _changes(entities.BUY_ORDER_LINES, spark, data_dir, settings, store_dir)
 
 
 def sync_receipt_lines(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Plan the goods receipts to create, update or recreate under a replaced line."""
     return _changes(entities.RECEIPT_LINES, spark, data_dir, settings, store_dir)
@@ -130,7 +156,7 @@ def sync_receipt_lines(
 def sync_first_load(
     spark: SparkSession,
     data_dir: str,
-    settings: Settings = EXAMPLE,
+    settings: Settings = TRIAL,
     store_dir: str | None = None,
     target: Target = confirm_all,
 ) -> DataFrame:
@@ -140,8 +166,8 @@ def sync_first_load(
     a ``target`` if it assigns its own. Returns the new snapshots with the source keys of each
     record's parents, and fails if a second run would still have anything to send.
     """
-    store = Store(spark, store_dir, "first_load", settings.run_id)
-    run = SyncRun(store, read_staged(spark, data_dir, settings), Snapshots(store), target, settings)
+    store = open_store(spark, store_dir, "first_load", settings)
+    run = SyncRun(store, read_staged(store, data_dir, settings), Snapshots(store), target, settings)
     run.run()
     if left_over := run.still_due().count():
         raise RuntimeError(f"{left_over} changes are still due after the first load.")
@@ -151,7 +177,7 @@ def sync_first_load(
 def sync_resume_after_stop(
     spark: SparkSession,
     data_dir: str,
-    settings: Settings = EXAMPLE,
+    settings: Settings = TRIAL,
     store_dir: str | None = None,
     stop_at: Entity = entities.BUY_ORDERS,
 ) -> DataFrame:
@@ -159,7 +185,7 @@ def sync_resume_after_stop(
 
     The second sitting knows of the first only what the store holds.
     """
-    store = Store(spark, store_dir, "sync", settings.run_id)
+    store = open_store(spark, store_dir, "sync", settings)
     target = default_target(store, data_dir)
 
     def until_the_stop(entity: Entity, requests: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -174,15 +200,16 @@ def sync_resume_after_stop(
 
 
 def sync_from_responses(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Go from landed responses to the planned changes of all seven entities; nothing is sent."""
-    store = Store(spark, store_dir, "sync_from_responses", settings.run_id)
-    replies = _synced_replies(store, data_dir)
+    store = open_store(spark, store_dir, "sync_from_responses", settings)
+    responses = read_table(spark, data_dir, "commerce_responses")
+    landed = Landed(store, responses, SYNCED_STREAMS, settings, reader="synced")
     snapshots = open_snapshots(store, data_dir)
 
     def stage_and_plan(stream: Stream) -> DataFrame:
-        staged = as_staged(stream, stage(store, stream, replies, settings))
+        staged = landed.as_staged(stream, landed.extract(stream), after=None)
         finder = ChangeFinder(store, {stream: staged}, snapshots, settings, incremental=True)
         return change_list(finder.plan_all())
 
@@ -192,49 +219,71 @@ def sync_from_responses(
 def run_scheduled_sync(
     spark: SparkSession,
     data_dir: str,
-    settings: Settings = EXAMPLE,
+    settings: Settings = TRIAL,
     store_dir: str | None = None,
     target: Target | None = None,
 ) -> DataFrame:
     """Stage landed responses, send and commit their changes, and only then move the bookmarks.
 
-    Answers are found as in ``sync_all_entities``. Returns the run's summary with the bookmark of
-    each entity's stream, which is null while the run still waits for answers.
+    Only extractions with new responses are read, and a bookmark is held before the first of them
+    that lacks a page. Answers are found as in ``sync_all_entities``. Returns the run's summary with
+    the bookmark of each entity's stream, which is null while the run still waits for answers.
     """
-    store = Store(spark, store_dir, "scheduled_sync", settings.run_id)
-    replies = _synced_replies(store, data_dir)
-    extracted = for_each(spark, SYNCED_STREAMS, lambda s: stage(store, s, replies, settings))
-    staged = {stream: as_staged(stream, rows) for stream, rows in extracted.items()}
-    run = _open_run(store, data_dir, settings, target, staged, incremental=True)
-    run.run()
+    store = open_store(spark, store_dir, "scheduled_sync", settings)
+    run = _sync_landed(store, data_dir, settings, target)
     if not run.is_finished:
         return project(run.summary(), "*", bookmark=null(TIME))
-    given = bookmarks.typed(read_optional(spark, data_dir, "stream_bookmarks"))
-    synced = (stream for stream in extracted if is_synced(stream, settings))
-    reached = [bookmarks.reached_by(stream, extracted[stream]) for stream in synced]
     marks = bookmarks.bookmark_table(store)
-    marks.merge(store.run_label, bookmarks.furthest(union_all([given, *reached])))
     feeds = listing(spark, ["entity", "stream_name"], ((e.name, e.stream.name) for e in ENTITIES))
     by_entity = feeds.join(marks.read(), "stream_name").select("entity", "bookmark")
     return run.summary().join(by_entity, "entity", "left")
 
 
+def sync_next_run(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = TRIAL,
+    store_dir: str | None = None,
+    run_id: int = 2,
+) -> DataFrame:
+    """Finish the sync of the staged tables, then sync what has landed since, as run ``run_id``.
+
+    That run knows of the first only what the store holds: snapshots and carried rows. Its answers
+    are those that ``run_replies`` logs under its id. Returns its changes, each with whether it came
+    from a carried row and whether it was confirmed.
+    """
+    first = open_store(spark, store_dir, "sync", settings)
+    _open_run(first, data_dir, settings).run()
+    store = Store(spark, first.root, f"sync_{run_id}", settings.run_id)
+    target = logged_for_run(read_table(spark, data_dir, "run_replies"), run_id)
+    return _sync_landed(store, data_dir, settings, target).sent()
+
+
 def held_back_counts(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
-    """Plan all entities and count, by reason, the records that a sync would not send."""
-    store = Store(spark, store_dir, "held_back_counts", settings.run_id)
-    return held_back(open_finder(store, data_dir, settings).plan_all())
+    """Plan all entities and count, by reason, the records that a sync would not send.
+
+    Lines count too: those of echoed purchases, and as ``sellOrderLines`` the items of all dated
+    sell orders that are no freight and yet give no line.
+    """
+    store = open_store(spark, store_dir, "held_back_counts", settings)
+    finder = open_finder(store, data_dir, settings)
+    orders = order_lines.dated_orders(finder.staged[entities.SELL_ORDERS.stream], settings)
+    dropped = order_lines.dropped_lines(orders, finder.snapshots.read(entities.PRODUCTS))
+    lines = project(dropped, "reason", entity=literal(order_lines.LINES), kind=KIND_OF_REASON)
+    counts = summarize(lines, "entity", "kind", "reason", records="count(*)")
+    return union_all([held_back(finder.plan_all()), counts])
 
 
 def commit_replies(
-    spark: SparkSession, data_dir: str, settings: Settings = EXAMPLE, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
     """Sync sell orders alone and return their snapshot with what became of each row."""
     entity = entities.SELL_ORDERS
-    store = Store(spark, store_dir, "commit_replies", settings.run_id)
-    staged = read_staged(spark, data_dir, settings, [entity.stream])
-    target = logged_in(read_table(spark, data_dir, "target_replies"))
+    store = open_store(spark, store_dir, "commit_replies", settings)
+    staged = read_staged(store, data_dir, settings, [entity.stream])
+    target = logged_in(read_table(spark, data_dir, "target_replies"), store)
     run = _open_run(store, data_dir, replace(settings, sync_sell_orders=True), target, staged)
     run.run()
     outcomes = run.outcomes[entity].select("remote_id", "op", "confirmed")

@@ -44,3 +44,12 @@ def listing(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence
     """A few constant rows, such as the names that a report must list even without data."""
     values = ", ".join(f"({', '.join(map(literal, row))})" for row in rows)
     return spark.sql(f"SELECT * FROM VALUES {values} AS listing({', '.join(columns)})")
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out a table that is too small to give each core a split, ahead of costly work on it."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    smallest_split = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(cores) if size < cores * smallest_split else rows

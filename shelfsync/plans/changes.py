@@ -15,6 +15,7 @@ from shelfsync.plans.entities import PRODUCTS, SELL_ORDERS, Entity, fed_by, is_s
 from shelfsync.plans.mappings import ORIGIN
 from shelfsync.plans.order_lines import with_lines
 from shelfsync.plans.purchases import purchase_facts
+from shelfsync.plans.resources import first_problem
 from shelfsync.plans.snapshots import Snapshots
 from shelfsync.settings import Settings
 from shelfsync.sources.staged import current_rows
@@ -38,6 +39,32 @@ def with_embedded_lines(
     return with_lines(sent, snapshots.read(PRODUCTS), per_extraction)
 
 
+def _rejecting_bad_payloads(entity: Entity, plan: DataFrame) -> DataFrame:
+    """Turn the creates and updates that the target's resource would not take into rejects."""
+    problem = when("op IN ('create', 'update')", first_problem(plan, entity.resource))
+    return derive(
+        project(plan, "*", problem=problem),
+        op=when("problem IS NULL", "op"),
+        reason="coalesce(reason, problem)",
+        kind="if(problem IS NULL, kind, 'rejects')",
+    ).drop("problem")
+
+
+def _listing_dropped_lines(plan: DataFrame) -> DataFrame:
+    """Give each line that an order is sent without a row of its own, under the line's key."""
+    if "dropped_lines" not in plan.columns:
+        return plan
+    return derive(
+        plan.selectExpr("*", "explode(array_append(dropped_lines, NULL)) AS dropped"),
+        remote_id="coalesce(dropped.line_key, remote_id)",
+        item_no="coalesce(dropped.line_no, item_no)",
+        op=when("dropped IS NULL", "op"),
+        order_lines=when("dropped IS NULL", "order_lines"),
+        reason="coalesce(dropped.reason, reason)",
+        kind="if(dropped IS NULL, kind, 'dropped_lines')",
+    ).drop("dropped", "dropped_lines")
+
+
 def changes_of(plan: DataFrame) -> DataFrame:
     """The deletes, creates and updates of a plan, without what it holds back."""
     return plan.where("kind = 'changes'")
@@ -59,8 +86,9 @@ def change_list(plans: Mapping[Entity, DataFrame]) -> DataFrame:
 
 def held_back(plans: Mapping[Entity, DataFrame]) -> DataFrame:
     """How many records of each entity were not sent, by ``kind`` and ``reason``."""
-    reasons = by_entity(plans, "kind", "reason").where("reason IS NOT NULL")
-    return summarize(reasons, "entity", "kind", "reason", records="count(*)")
+    reasons = by_entity(plans, "kind", "reason")
+    own = reasons.where("reason IS NOT NULL AND kind != 'dropped_lines'")
+    return summarize(own, "entity", "kind", "reason", records="count(*)")
 
 
 class ChangeFinder:
@@ -113,7 +141,9 @@ class ChangeFinder:
     def plan(self, entity: Entity) -> DataFrame:
         """Write the entity's changes, and beside them all that was held back, with a ``reason``.
 
-        One pass fills the folders ``kind=changes``, ``rejects``, ``unresolved`` and ``echoes``.
+        One pass fills the folders ``kind=changes``, ``rejects``, ``unresolved`` and ``echoes``,
+        and for sell orders ``dropped_lines``. A row without a key is rejected once, in the plan of
+        its stream's first entity.
         """
         return self.store.publish(f"plans/{entity.name}", lambda: self._plan(entity), ["kind"])
 
@@ -135,6 +165,9 @@ class ChangeFinder:
     def _plan(self, entity: Entity) -> DataFrame:
         notable = self.compare(entity).where("action NOT IN ('unchanged', 'ignored')")
         rows = with_embedded_lines(entity, diff.with_operations(notable), self.snapshots)
+        rows = _listing_dropped_lines(_rejecting_bad_payloads(entity, rows))
+        if entity is not fed_by(entity.stream)[0]:
+            return rows
         keyless = self.staged[entity.stream].where(f"NOT {is_usable(*entity.stream.key)}")
         bad_keys = project(keyless, *ORIGIN, reason="'bad_key'", kind="'rejects'")
         return union_all([rows, bad_keys.distinct()])

@@ -14,6 +14,12 @@ from shelfsync.operators.frames import derive, project
 from shelfsync.plans.entities import Entity
 from shelfsync.settings import Settings
 
+LACKS_A_PARENT = "startswith(reason, 'unresolved')"
+KIND_OF_REASON = first_label(
+    {"unchanged": "reason IS NULL", "echoes": "reason = 'echo'", "unresolved": LACKS_A_PARENT},
+    otherwise="rejects",
+)
+
 _MAPPING_DEFAULTS = {"item_no": "0", "cancelled": "false", "reason": null(TEXT)}
 
 
@@ -113,17 +119,11 @@ def with_operations(compared: DataFrame) -> DataFrame:
     operations = """CASE
         WHEN action = 'recreate' THEN array('delete', 'create')
         WHEN action IN ('delete', 'create', 'update') THEN array(action) END"""
-    kinds = {
-        "changes": "op IS NOT NULL",
-        "unchanged": "reason IS NULL",
-        "echoes": "reason = 'echo'",
-        "unresolved": "startswith(reason, 'unresolved')",
-    }
     return derive(
         compared.selectExpr("*", f"explode_outer({operations}) AS op").drop("action", "stored"),
         target_id=when("op != 'create'", "target_id"),
         created_in="if(op = 'create', extract_id, created_in)",
-        kind=first_label(kinds, otherwise="rejects"),
+        kind=f"if(op IS NOT NULL, 'changes', {KIND_OF_REASON})",
     )
 
 

@@ -23,7 +23,7 @@ from shelfsync.functions.numbers import (
     truncated,
     within_limit,
 )
-from shelfsync.functions.sql import NUMBER, TEXT, literal, one_of, when
+from shelfsync.functions.sql import NUMBER, TEXT, first_label, literal, one_of, when
 from shelfsync.functions.text import (
     clean_code,
     clean_name,
@@ -48,6 +48,8 @@ _CODE_LENGTH = 100
 # The statuses in which the source considers a customer order done.
 _FULFILLED = ("Delivered", "Invoiced", "Completed", "FullyDelivered")
 
+_ECHO = {"echo": "echo_in IS NOT NULL"}
+
 AGREEMENT_DAYS = lead_days("manufacturing_lead_time", "transport_lead_time", "customs_lead_time")
 LINK_KEY = composite_key("_", "product_number", "supplier_agreement_number")
 LINK_NAME = clean_name(f"coalesce({non_blank('supplier_product_name')}, supplier_agreement_name)")
@@ -146,12 +148,12 @@ def buy_orders(purchases: DataFrame, settings: Settings) -> DataFrame:
         total_value=within_limit(lines_total("items.purchase_data_product_unit")),
         completed=COMPLETED,
         updated_at="placed",
-        reason=when("echo_in IS NOT NULL", "'echo'"),
+        reason=first_label(_ECHO),
     )
 
 
 def _live_items(purchases: DataFrame) -> DataFrame:
-    live = purchases.where("echo_in IS NULL AND NOT cancelled")
+    live = purchases.where("NOT cancelled")
     exploded = live.selectExpr("*", "posexplode_outer(items) AS (item_no, item)")
     return exploded.where("item_no IS NOT NULL")
 
@@ -168,7 +170,7 @@ def buy_order_lines(purchases: DataFrame, settings: Settings) -> DataFrame:
         quantity=within_limit(truncated("item.purchase_data_purchase_unit.quantity")),
         subtotal_value=within_limit(cents(line_value("item.purchase_data_product_unit"))),
         updated_at=to_second("coalesce(item.expected_delivery_date, item.status_change_date)"),
-        reason=when(f"NOT {is_usable('item.product_number')}", "'missing_product'"),
+        reason=first_label(_ECHO | {"missing_product": f"NOT {is_usable('item.product_number')}"}),
     )
 
 
@@ -184,4 +186,5 @@ def receipt_lines(purchases: DataFrame, settings: Settings) -> DataFrame:
         buy_order_line_key=line_key("purchase_number"),
         quantity=quantity,
         occurred=to_second("coalesce(item.status_change_date, shipped)"),
+        reason=first_label(_ECHO),
     )

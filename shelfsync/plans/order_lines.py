@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from shelfsync.functions import json
 from shelfsync.functions.numbers import cents, or_zero, truncated
-from shelfsync.functions.sql import INTEGER, MONEY_SUM, NUMBER, TEXT, struct, when
+from shelfsync.functions.sql import INTEGER, MONEY_SUM, NUMBER, TEXT, first_label, struct, when
 from shelfsync.functions.text import non_empty
 from shelfsync.operators.frames import project, summarize
 from shelfsync.plans import mappings
@@ -23,6 +23,16 @@ ORDER_ITEM = {
     "sales_data": {"quantity": NUMBER, "unit_price": NUMBER},
 }
 IS_FREIGHT = "item.supply_mode <=> 'Freight'"
+LINES = "sellOrderLines"
+
+# Why an item of ``order_items`` is no line. Freight needs no reason: it never is one.
+_REASON = when(
+    f"item IS NOT NULL AND NOT is_line AND NOT {IS_FREIGHT}",
+    first_label(
+        {"missing_product": "product_key IS NULL", "unresolved_product": "product_id IS NULL"},
+        otherwise="repeated_key",
+    ),
+)
 
 
 def dated_orders(customer_orders: DataFrame, settings: Settings) -> DataFrame:
@@ -70,12 +80,23 @@ def lines(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def dropped_lines(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per item that is no freight and yet gives no line, with the ``reason``."""
+    items = project(order_items(orders, products), "line_key", "product_key", reason=_REASON)
+    return items.where("reason IS NOT NULL")
+
+
 def with_lines(orders: DataFrame, products: DataFrame, per_extraction: bool = False) -> DataFrame:
-    """Replace ``order_rows`` by ``order_lines``, an array in the source's order, maybe empty."""
+    """Replace ``order_rows`` by two arrays in the source's order, either of which may be empty.
+
+    ``order_lines`` is what the target gets, and ``dropped_lines`` what it does not.
+    """
     entry = struct("line_no", line=struct("quantity", "subtotal_value", "product_id"))
+    dropped = when(f"{_REASON} IS NOT NULL", struct("line_no", "line_key", reason=_REASON))
     return summarize(
         order_items(orders, products, per_extraction),
         "order_stem",
         *(name for name in orders.columns if name != "order_rows"),
         order_lines=f"sort_array(collect_list({when('is_line', entry)})).line",
+        dropped_lines=f"sort_array(collect_list({dropped}))",
     ).drop("order_stem")

@@ -147,6 +147,17 @@ def checked(rows: DataFrame, resource: Resource) -> DataFrame:
 
     Optional fields may be absent. Other columns stay as they are, and no row is dropped.
     """
+    given, read = _given_and_read(rows, resource)
+    return derive(rows, **read, problems=problem_list(resource, given, read))
+
+
+def first_problem(rows: DataFrame, resource: Resource) -> str:
+    """A row's first problem as a reason, such as ``missing_name``; null if it has none."""
+    problems = problem_list(resource, *_given_and_read(rows, resource))
+    return f"get(transform({problems}, found -> found.problem || '_' || found.field), 0)"
+
+
+def _given_and_read(rows: DataFrame, resource: Resource) -> tuple[dict[str, str], dict[str, str]]:
     types = dict(rows.dtypes)
     fields = {
         name: sql_type
@@ -155,4 +166,4 @@ def checked(rows: DataFrame, resource: Resource) -> DataFrame:
     }
     given = {name: name if name in types else null(of) for name, of in fields.items()}
     read = {name: convert(given[name], types.get(name, of), of) for name, of in fields.items()}
-    return derive(rows, **read, problems=problem_list(resource, given, read))
+    return given, read

@@ -92,10 +92,16 @@ class Snapshots:
         typed = _as_snapshot(entity, rows, changed_in="extract_id")
         self._table(entity).merge(label, typed, deletes)
 
-    def adopt(self, entity: Entity, imported: DataFrame, label: str) -> None:
-        """Take over typed records that the target is known to hold already."""
+    def adopt(
+        self, entity: Entity, imported: DataFrame, label: str, lost: DataFrame | None = None
+    ) -> None:
+        """Take over typed records that the target is known to hold, and drop the keys it lost."""
         unknown = dict.fromkeys(_HISTORY, null(INTEGER))
-        self._table(entity).merge(label, _as_snapshot(entity, imported, **unknown))
+        self._table(entity).merge(label, _as_snapshot(entity, imported, **unknown), lost)
+
+    def forget(self, entity: Entity, keys: DataFrame, label: str) -> None:
+        """Drop the records that the target no longer holds, so that a sync creates them anew."""
+        self._table(entity).merge(label, deletes=keys)
 
     def _table(self, entity: Entity) -> KeyedTable:
         if entity not in self._tables:

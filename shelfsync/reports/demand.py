@@ -29,7 +29,7 @@ def line_states(report_rows: DataFrame) -> DataFrame:
     """Each order line as it last changed, with the time of its ``first_change``."""
     keyed = report_rows.where(is_usable("order_number"))
     lines = derive(keyed, row_position=or_zero("row_position"))
-    state = "struct(change_date, src_seq, order_row_status, product_number, quantity)"
+    state = "struct(change_date, src_seq, order_row_status, product_number, quantity, warehouse)"
     latest = summarize(lines, *LINE, state=f"max({state})", first_change="min(change_date)")
     return latest.selectExpr(*LINE, "state.*", "first_change")
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from shelfsync.extract.replies import IS_READABLE, explode_records
 from shelfsync.functions import json
 from shelfsync.functions.numbers import or_zero, total
-from shelfsync.functions.sql import INTEGER, NUMBER_SUM, TEXT, first_label, literal, when
+from shelfsync.functions.sql import INTEGER, NUMBER_SUM, TEXT, choose, first_label, literal, when
 from shelfsync.operators.dedup import keep_first
-from shelfsync.operators.frames import project, summarize, union_all
+from shelfsync.operators.frames import derive, project, summarize, union_all
 from shelfsync.operators.lookup import look_up
 from shelfsync.plans.changes import by_entity
 from shelfsync.plans.entities import BUY_ORDER_LINES, BUY_ORDERS, ENTITIES, RECEIPT_LINES, Entity
@@ -74,6 +74,46 @@ def target_mismatches(exported: DataFrame, held: DataFrame) -> DataFrame:
     return found.where("finding IS NOT NULL")
 
 
+def repairs(exported: DataFrame, held: DataFrame) -> DataFrame:
+    """The ``action`` that each mismatch calls for, in the entities that the target has listed."""
+    listed = held.select("entity").distinct()
+    found = look_up(target_mismatches(exported, held), listed, ["entity"], "left_semi")
+    actions = {
+        "missing_in_target": "removed",
+        "missing_in_snapshot": "adopted",
+        "wrong_id": "renumbered",
+    }
+    action = choose("finding", {finding: literal(name) for finding, name in actions.items()})
+    needed = project(found, "entity", "remote_id", "stored_id", "stray_id", action=action)
+    return needed.where("action IS NOT NULL")
+
+
+def repaired(exported: DataFrame, findings: DataFrame) -> DataFrame:
+    """The all-text snapshots after the ``repairs``, with ``action`` and ``is_changed``."""
+    rows = derive(
+        exported.join(findings.drop("stored_id"), ["entity", "remote_id"], "full"),
+        target_id="coalesce(stray_id, target_id)",
+        is_changed="action IS NOT NULL",
+        action="coalesce(action, 'kept')",
+    ).drop("stray_id")
+    renumbered = findings.where("action = 'renumbered'")
+    for parent in dict.fromkeys(parent for entity in ENTITIES for parent in entity.parents):
+        column = parent.id_column
+        moves = summarize(rows_of(parent, renumbered), "stored_id", moved_to="min(stray_id)")
+        rows = derive(
+            look_up(rows, moves.withColumnRenamed("stored_id", column), [column]),
+            is_changed="is_changed OR moved_to IS NOT NULL",
+            **{column: f"coalesce(moved_to, {column})"},
+        ).drop("moved_to")
+    return rows
+
+
+def surplus_ids(exported: DataFrame, held: DataFrame) -> DataFrame:
+    """The ids under which the target holds a record beside the ``kept_id`` of its snapshot."""
+    stored = project(exported, "entity", "remote_id", kept_id="target_id")
+    return held.join(stored, ["entity", "remote_id"]).where("target_id != kept_id")
+
+
 def orphans(exported: DataFrame) -> DataFrame:
     """Each stored link to a parent whose id is null or is held by no record of that entity."""
     links = ", ".join(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, date, datetime, timedelta
 
 
@@ -80,7 +80,7 @@ class Settings:
         return today - timedelta(days=today.weekday(), weeks=weeks_back)
 
 
-# The example merchant of the README. Jobs use these settings unless they are given others.
+# The example merchant of the README.
 EXAMPLE = Settings(
     run_time=datetime(2025, 7, 14, tzinfo=UTC),
     warehouses="MAIN, NORTH,SOUTH",
@@ -88,3 +88,6 @@ EXAMPLE = Settings(
     coupling_id=77,
     end_date="2025-06-30T12:00:00Z",
 )
+
+# What a job uses if it is given no settings. Its run time never moves, so a named store refuses it.
+TRIAL = replace(EXAMPLE)

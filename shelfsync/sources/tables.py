@@ -79,6 +79,7 @@ COLUMNS: dict[str, Mapping[str, str]] = {
         "body": TEXT,
     },
 }
+COLUMNS["run_replies"] = {"reply_seq": INTEGER, "run_id": INTEGER, **COLUMNS["target_replies"]}
 
 
 def schema_of(table: str) -> str:
@@ -103,7 +104,15 @@ def read_optional(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return empty(spark, COLUMNS[table])
 
 
-def watch_table(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
-    """Stream the Parquet files of a table as they arrive anywhere below a landing folder."""
+def watch_table(
+    spark: SparkSession, landing_dir: str, table: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream the Parquet files of a table as they arrive anywhere below a landing folder.
+
+    ``files_per_batch`` keeps a backlog from becoming one batch. Leave it unset for the sync
+    streams, which need their extractions whole.
+    """
     reader = spark.readStream.schema(schema_of(table)).option("recursiveFileLookup", True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing_dir)

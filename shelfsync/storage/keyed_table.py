@@ -32,6 +32,8 @@ class KeyedTable:
         seed: The content before the first merge.
         combine: Reduces stored and incoming rows to one per key, in any grouping and order.
             Without it, an incoming row replaces the stored one whole.
+        defers_rewrites: Whether a merge only folds the patches into one, as suits a micro-batch,
+            and leaves writing the table in full to ``compact``.
     """
 
     def __init__(
@@ -42,6 +44,7 @@ class KeyedTable:
         key: Sequence[str],
         seed: DataFrame | None = None,
         combine: Callable[[DataFrame], DataFrame] | None = None,
+        defers_rewrites: bool = False,
     ):
         self._spark = spark
         self._folders = folders
@@ -49,6 +52,7 @@ class KeyedTable:
         self._key = list(key)
         self._seed = seed
         self._combine = combine
+        self._defers_rewrites = defers_rewrites
         self._opened: dict[_Version, DataFrame] = {}
 
     def read(self) -> DataFrame:
@@ -60,7 +64,10 @@ class KeyedTable:
 
     def has(self, label: str) -> bool:
         """Whether the merge with this label is already part of the table."""
-        return any(version.label == label for version in self._versions())
+        return label in self.labels()
+
+    def labels(self) -> set[str]:
+        return {version.label for version in self._versions()}
 
     def merge(
         self, label: str, rows: DataFrame | None = None, deletes: DataFrame | None = None
@@ -77,6 +84,8 @@ class KeyedTable:
         base, patches = self._parts(versions)
         if versions and len(patches) < PATCHES_PER_REWRITE:
             self._add("patch", label, self._patch(rows, deletes))
+        elif versions and self._defers_rewrites:
+            self._add("folded", label, self._folded([*patches, self._patch(rows, deletes)]))
         elif base is not None:
             self._add("full", label, self._merged(self._patched(base, patches), rows, deletes))
         elif rows is not None:
@@ -87,6 +96,12 @@ class KeyedTable:
         if not self.has(label):
             self._add("full", label, rows)
 
+    def compact(self) -> None:
+        """Write the table in full if a rewrite was deferred."""
+        kinds = [version.kind for version in self._versions() if version.kind != "patch"]
+        if kinds[-1:] == ["folded"]:
+            self._add("full", "compacted", self.read())
+
     def _add(self, kind: str, label: str, content: DataFrame) -> None:
         number = max((int(version.number) for version in self._versions()), default=0) + 1
         version = _Version(f"{number:09d}", kind, label)
@@ -105,7 +120,9 @@ class KeyedTable:
         if not versions:
             return self._seed, []
         last_full = max(at for at, version in enumerate(versions) if version.kind == "full")
-        opened = {version: self._open(version) for version in versions[last_full:]}
+        last_folded = max(at for at, version in enumerate(versions) if version.kind != "patch")
+        needed = [versions[last_full], *versions[last_folded:]]
+        opened = {version: self._open(version) for version in dict.fromkeys(needed)}
         self._opened = dict(opened)
         base, *patches = opened.values()
         return base, patches
@@ -133,12 +150,21 @@ class KeyedTable:
             parts.append(project(deletes, *self._key, _deleted="true"))
         return union_all(parts)
 
+    def _folded(self, patches: list[DataFrame]) -> DataFrame:
+        """One patch that has the effect of all."""
+        if self._combine:
+            return self._patch(self._combine(union_all(patches).drop("_deleted")), None)
+        history = union_all(project(part, "*", _patch=str(no)) for no, part in enumerate(patches))
+        return keep_first(history, self._key, "_patch DESC, _deleted").drop("_patch")
+
     def _patched(self, base: DataFrame, patches: list[DataFrame]) -> DataFrame:
+        """Only the patched keys are regrouped; while they are few, the base is not shuffled."""
         if not patches:
             return base
+        touched = union_all(patches).drop("_deleted")
         if self._combine:
-            return self._merged(base, union_all(patches).drop("_deleted"), None)
-        history = union_all(project(part, "*", _patch=str(no)) for no, part in enumerate(patches))
-        latest = keep_first(history, self._key, "_patch DESC, _deleted")
-        live = latest.where("NOT _deleted").drop("_patch", "_deleted")
-        return union_all([delete_keys(base, history, self._key), live])
+            stored = base.join(touched.select(*self._key), self._key, "left_semi")
+            changed = self._combine(union_all([stored, touched]))
+        else:
+            changed = self._folded(patches).where("NOT _deleted").drop("_deleted")
+        return union_all([delete_keys(base, touched, self._key), changed])

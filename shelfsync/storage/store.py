@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfsync.functions.sql import quoted
+from shelfsync.settings import TRIAL, Settings
 from shelfsync.storage.folders import Folders, fresh_shared_folder
 from shelfsync.storage.keyed_table import KeyedTable
 
@@ -34,6 +36,8 @@ class Store:
         self.folders = Folders(spark, self.root)
         self.run_label = f"{job}-{run_id}"
         self._run_folder = f"{self.root}/runs/{run_id}/{job}"
+        self._is_continuous = run_id == CONTINUOUS
+        self._tables: dict[str, KeyedTable] = {}
 
     def path(self, name: str) -> str:
         """Where an output of this run lies."""
@@ -63,6 +67,31 @@ class Store:
         self.folders.write_once(path, write)
         return self._read(path, frame.schema)
 
+    def pin(self, name: str, decide: Callable[[], Any]) -> Any:
+        """Decide a small JSON value once, so that a restart of this run finds the same."""
+        path = self.path(f"{name}.json")
+        self.folders.write_once(path, lambda at: self.folders.write_text(at, json.dumps(decide())))
+        return json.loads(self.folders.read_text(path))
+
+    def mark(self, topic: str) -> int | None:
+        """How far the last other run got with something, such as reading a log; None at first."""
+        entries = (name.split("_", 2) for name in self.folders.names(f"{self.root}/marks/{topic}"))
+        values = [value for _, value, label in entries if label != self.run_label]
+        return json.loads(values[-1]) if values else None
+
+    def set_mark(self, topic: str, value: int | None) -> None:
+        """Leave a mark for later runs. Leaving the same one again does nothing."""
+        folder, entry = f"{self.root}/marks/{topic}", f"{json.dumps(value)}_{self.run_label}"
+        earlier = [name.partition("_")[2] for name in self.folders.names(folder)]
+        if entry not in earlier:
+            self.folders.create(f"{folder}/{len(earlier):09d}_{entry}")
+
+    def advance_mark(self, topic: str, value: int | None) -> None:
+        """Leave a mark if it is further than that of the last other run."""
+        earlier = self.mark(topic)
+        if value is not None and (earlier is None or value > earlier):
+            self.set_mark(topic, value)
+
     def _read(self, path: str, schema: StructType) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(path)
         # Partition columns are read back last.
@@ -77,4 +106,20 @@ class Store:
     ) -> KeyedTable:
         """Open a table that all runs share; see ``KeyedTable``."""
         path = f"{self.root}/tables/{name}"
-        return KeyedTable(self.spark, self.folders, path, key, seed, combine)
+        table = KeyedTable(self.spark, self.folders, path, key, seed, combine, self._is_continuous)
+        self._tables[name] = table
+        return table
+
+    def compact(self) -> None:
+        """Rewrite those of the tables opened here that have gathered many patches."""
+        for table in self._tables.values():
+            table.compact()
+
+
+def open_store(
+    spark: SparkSession, root: str | None, job: str, settings: Settings, continuous: bool = False
+) -> Store:
+    """The store of a job's run. One that outlives the call needs the caller's own settings."""
+    if root and settings is TRIAL:
+        raise ValueError("Pass settings with a store: they name the run and the account.")
+    return Store(spark, root, job, CONTINUOUS if continuous else settings.run_id)

@@ -14,9 +14,13 @@ class StreamJob(ABC):
     """Merges a stream of one input table into tables of a store."""
 
     output_mode = "append"
+    # Which rows of the table concern the job, and whether they must reach it in order.
+    wanted = "true"
+    needs_order = False
 
     def __init__(self, store: Store):
         self.store = store
+        self.is_live = False
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The work that Spark does on the stream itself, before it is cut into batches."""
@@ -34,9 +38,13 @@ class StreamJob(ABC):
         return f"{self.store.run_label}-{batch_id}"
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run at an interval such as ``"15 minutes"``; without one, catch up and stop."""
+        """Run at an interval such as ``"15 minutes"``; without one, catch up and stop.
+
+        No batch rewrites a table. Call the store's ``compact`` now and then, while it is stopped.
+        """
+        self.is_live = every is not None
         writer = (
-            self.transform(stream)
+            self.transform(stream.where(self.wanted))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.store.path("checkpoint"))
             .foreachBatch(self.merge)

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from shelfsync.extract import bookmarks, commerce
-from shelfsync.extract.replies import OUTCOME, good_documents
+from shelfsync.extract.replies import OUTCOME
 from shelfsync.functions.numbers import or_zero
 from shelfsync.functions.sql import literal, struct, when
 from shelfsync.functions.text import is_usable
@@ -37,6 +37,8 @@ def _newest_halves(rows: DataFrame) -> DataFrame:
 class ReportLines(StreamJob):
     """The latest state of every order line in the daily report."""
 
+    wanted = f"stream_name = {literal(REPORT_ROWS.name)} AND call_kind = 'list'"
+
     def __init__(self, store: Store, settings: Settings):
         super().__init__(store)
         self._settings = settings
@@ -44,8 +46,7 @@ class ReportLines(StreamJob):
         self._bookmarks = bookmarks.bookmark_table(store)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        pages = stream.where(f"stream_name = {literal(REPORT_ROWS.name)} AND call_kind = 'list'")
-        return project(pages, "*", outcome=OUTCOME)
+        return project(stream, "*", outcome=OUTCOME)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         records = commerce.report_rows(batch, self._settings)
@@ -71,17 +72,18 @@ class OrdersWithDetails(StreamJob):
     memory for ever, since no time limits how long a detail may take.
     """
 
+    wanted = f"stream_name = {literal(CUSTOMER_ORDERS.name)}"
+
     def __init__(self, store: Store):
         super().__init__(store)
         self._orders = store.table("orders_with_details", _ORDER, combine=_newest_halves)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        replies = stream.where(f"stream_name = {literal(CUSTOMER_ORDERS.name)}")
-        return project(replies, "*", outcome=OUTCOME)
+        return project(stream, "*", outcome=OUTCOME)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         summaries = commerce.order_summaries(batch)
-        details = commerce.order_details(good_documents(batch.where("call_kind = 'detail'")))
+        details = commerce.order_details(batch)
         # Each struct starts with its place in the log, so the greatest is the newest.
         summary = struct(*(name for name in summaries.columns if name not in _ORDER))
         detail = when("order_rows IS NOT NULL", struct("detail_seq", "order_rows"))

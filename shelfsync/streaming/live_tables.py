@@ -124,18 +124,25 @@ class DailyReportCounts(StreamJob):
         )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.store.publish(f"ledger/{batch_id}", lambda: self._unseen(batch))
+        lowest, highest = batch.selectExpr("min(src_seq)", "max(src_seq)").first()
+        span = (lowest or 0, highest or 0)
+        entry = f"ledger/{batch_id}_{span[0]}_{span[1]}"
+        new = self.store.publish(entry, lambda: self._unseen(batch, *span))
         self._totals.merge(self.label(batch_id), _day_totals(new))
 
     def table(self) -> DataFrame:
         return self._totals.read()
 
-    def _unseen(self, batch: DataFrame) -> DataFrame:
+    def _unseen(self, batch: DataFrame, lowest: int, highest: int) -> DataFrame:
         ledger = self.store.path("ledger")
-        if not self.store.folders.exists(ledger):
+        spans = {name: name.split("_")[1:] for name in self.store.folders.names(ledger)}
+        overlapping = [
+            f"{ledger}/{name}"
+            for name, (first, last) in spans.items()
+            if int(first) <= highest and lowest <= int(last)
+        ]
+        if not overlapping:
             return batch.distinct()
-        lowest, highest = batch.selectExpr("min(src_seq)", "max(src_seq)").first()
-        reader = batch.sparkSession.read.schema("src_seq bigint")
-        seen = reader.parquet(ledger, recursiveFileLookup=True)
+        seen = batch.sparkSession.read.schema("src_seq bigint").parquet(*overlapping)
         in_range = seen.where(f"src_seq BETWEEN {literal(lowest)} AND {literal(highest)}")
         return batch.distinct().join(in_range, "src_seq", "left_anti")

@@ -11,19 +11,48 @@ from shelfsync.streaming.base import StreamJob
 
 
 def replay(job: StreamJob, data_dir: str, table: str, by: str, instalments: int = 2) -> DataFrame:
-    """Stream a table's rows, unchanged, through the job and return the job's table.
+    """Stream those of a table's rows that the job has not had yet, and return the job's table.
 
-    Rows land in instalments of rising ``by``, and equal values land together. The stream stops
-    after each instalment and restarts from its checkpoint, as it would under a scheduler. A
-    replay of the same table that was cut off goes on where it was.
+    Rows land unchanged, in instalments of rising ``by``, and equal values land together. The
+    stream stops after each and restarts from its checkpoint, as it would under a scheduler. A
+    landing folder is named by its bounds, so a later replay, of the same table or a grown one,
+    knows where to go on. Rows that have appeared below that point since are landed first.
     """
-    spark, store = job.store.spark, job.store
-    rows = read_table(spark, data_dir, table)
-    lowest, highest = rows.selectExpr(f"coalesce(min({by}), 0)", f"coalesce(max({by}), 0)").first()
-    cuts = {lowest + (highest + 1 - lowest) * no // instalments for no in range(instalments + 1)}
+    store = job.store
+    rows = read_table(store.spark, data_dir, table).where(job.wanted)
     landing = store.path("landing")
-    for start, end in pairwise(sorted(cuts)):
-        instalment = rows.where(f"{by} BETWEEN {start} AND {end - 1}")
-        store.folders.write_once(f"{landing}/from-{start}", instalment.write.parquet)
-        job.start(watch_table(spark, landing, table)).awaitTermination()
+
+    def land(instalment: DataFrame, first: int, last: int) -> None:
+        number = len(store.folders.names(landing))
+        store.folders.write_once(f"{landing}/{number:09d}_{first}_{last}", instalment.write.parquet)
+        catch_up()
+
+    def catch_up() -> None:
+        job.start(watch_table(store.spark, landing, table)).awaitTermination()
+
+    if landed := store.folders.names(landing):
+        catch_up()
+        reached = max(int(name.rpartition("_")[2]) for name in landed)
+        # Every table starts with its sequence number.
+        sequence = rows.columns[0]
+        known = store.spark.read.schema(rows.schema).parquet(landing, recursiveFileLookup=True)
+        late = rows.where(f"{by} <= {reached}").join(known.select(sequence), sequence, "left_anti")
+        if bounds := _bounds(late, by):
+            if job.needs_order:
+                raise ValueError(f"{table} has gained rows with {by} {bounds[0]}, which is done.")
+            land(late, *bounds)
+        rows = rows.where(f"{by} > {reached}")
+    if bounds := _bounds(rows, by):
+        lowest, span = bounds[0], bounds[1] + 1 - bounds[0]
+        cuts = {lowest + span * no // instalments for no in range(instalments + 1)}
+        for start, end in pairwise(sorted(cuts)):
+            land(rows.where(f"{by} BETWEEN {start} AND {end - 1}"), start, end - 1)
+    elif not landed:
+        land(rows, -(2**63), -(2**63))
+    store.compact()
     return job.table()
+
+
+def _bounds(rows: DataFrame, by: str) -> tuple[int, int] | None:
+    lowest, highest = rows.selectExpr(f"min({by})", f"max({by})").first()
+    return None if lowest is None else (lowest, highest)

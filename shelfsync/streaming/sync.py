@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -28,6 +31,8 @@ def _highest_ids(ids: DataFrame) -> DataFrame:
 class _SnapshotJob(StreamJob):
     """Syncs the entities that one stream feeds. Extractions must arrive whole and in order."""
 
+    needs_order = True
+
     def __init__(self, store: Store, stream: Stream, snapshots: Snapshots, settings: Settings):
         super().__init__(store)
         self._stream = stream
@@ -39,6 +44,11 @@ class _SnapshotJob(StreamJob):
         stored = {entity: self._snapshots.read(entity) for entity in self._entities}
         return by_entity(stored, "*")
 
+    def _settings_now(self) -> Settings:
+        """A live stream stamps each batch with the present time, a backfill with the run's."""
+        run_time = datetime.now(UTC) if self.is_live else self._settings.run_time
+        return replace(self._settings, run_time=run_time)
+
 
 class MirrorSync(_SnapshotJob):
     """Writes every extraction's changes for a target that takes them all, ids included.
@@ -59,6 +69,7 @@ class MirrorSync(_SnapshotJob):
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         # All plans are stored before any snapshot moves, so a repeated batch finds them again and
         # does not compare children with parents that are already a batch ahead.
+        self._settings = self._settings_now()
         plans = self._write_plans(batch, f"batches/{batch_id}")
         records = by_entity(plans, "remote_id", "target_id", "extract_id", "accepted")
         accepted = records.where("accepted")
@@ -113,19 +124,25 @@ class DeliveringSync(_SnapshotJob):
     """Makes a full sync run of every batch, for a target that must confirm each request.
 
     Only each key's newest state in a batch is sent. What the target does not confirm is tried
-    again with the next batch.
+    again with the next batch. ``target_of`` gives the target for a batch's run.
     """
 
     def __init__(
-        self, store: Store, stream: Stream, snapshots: Snapshots, settings: Settings, target: Target
+        self,
+        store: Store,
+        stream: Stream,
+        snapshots: Snapshots,
+        settings: Settings,
+        target_of: Callable[[Store], Target],
     ):
         super().__init__(store, stream, snapshots, settings)
-        self._target = target
+        self._target_of = target_of
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         store = Store(self.store.spark, self.store.root, "sync", self.label(batch_id))
-        staged, settings = {self._stream: batch}, self._settings
-        run = SyncRun(store, staged, self._snapshots, self._target, settings, incremental=True)
+        staged, target = {self._stream: batch}, self._target_of(store)
+        settings = self._settings_now()
+        run = SyncRun(store, staged, self._snapshots, target, settings, incremental=True)
         run.run()
         if not run.is_finished:
             raise AnswersPending(f"Batch {batch_id} will be taken up again after a restart.")

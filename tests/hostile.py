@@ -26,7 +26,7 @@ _TEXTS = (
 _STATUSES = (None, 200, 200, 200, 201, 202, 204, 302, 400, 404, 409, 429, 500)
 _NEVER_CHANGED = {
     "src_seq", "extract_id", "response_seq", "reply_seq", "stream_name", "call_kind", "entity",
-    "http_method", "fetched_at", "replied_at",
+    "http_method", "fetched_at", "replied_at", "run_id",
 }
 _NEVER_NULL = {
     "product_availability": ("product_number", "warehouse"),
@@ -72,6 +72,7 @@ class _Vandal:
         ]
         if self.chance(0.04):
             variants = [text[:-1], text + "]", text + text, text.replace('"', "'"), f"{text} x"]
+            variants += [f'{text},"x":1', f'{text},"paginationInfo":{{}}', f"{text},{text}"]
         return self.random.choice(variants)
 
     def cell(self, name, others):

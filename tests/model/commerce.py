@@ -4,10 +4,12 @@ from collections import Counter
 from datetime import date
 
 from tests.model.values import (
+    KEYS,
     WAREHOUSES,
     Broken,
     Written,
     dig,
+    distinct,
     dump,
     first_given,
     flag,
@@ -285,6 +287,46 @@ def extract_commerce_run(tables):
     return report
 
 
+def given_bookmarks(tables):
+    rows = (row for row in tables["stream_bookmarks"] if EXTRACTS[row["stream_name"]][1])
+    return {row["stream_name"]: moment(row["replication_key_value"]) for row in rows}
+
+
+def trusted(tables, stream, rows):
+    """The rows of the extractions before the stream's first that lacks a page."""
+    own = _of(tables["commerce_responses"], stream, "list")
+    listings = paging_audit({"commerce_responses": own})
+    lacking = [listing["extract_id"] for listing in listings if listing["missing_pages"]]
+    return [row for row in rows if all(row["extract_id"] < other for other in lacking)]
+
+
+def extract_next_run(tables):
+    report = []
+    for name, key in KEYS.items():
+        (extract, column), earlier = EXTRACTS[name], distinct(tables[name])
+        times = [given_bookmarks(tables).get(name), *(moment(row.get(column)) for row in earlier)]
+        start = previous = max(filter(None, times), default=None)
+        if previous and name == "reports_order_rows":
+            start = midnight(previous.date())
+        landed = extract(tables)
+        new = [row for row in landed if not start or (row.get("change_date") or start) >= start]
+        times += [row.get(column) for row in trusted(tables, name, new)]
+        keys, held = {k for k in group(new, *key) if usable(*k)}, set(group(earlier, *key))
+        report.append(
+            {
+                "stream_name": name,
+                "previous": previous,
+                "skipped": len(landed) - len(new),
+                "appended": len(new),
+                "new_keys": len(keys - held),
+                "replaced_keys": len(keys & held),
+                "records": len(earlier) + len(new),
+                "bookmark": max(filter(None, times), default=None),
+            }
+        )
+    return report
+
+
 def page_records(tables):
     pages = [r for r in tables["commerce_responses"] if r["call_kind"] in ("list", "fallback")]
     return list(_records(readable(finals(pages, CALL))))

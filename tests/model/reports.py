@@ -1,7 +1,8 @@
 """Audits, reconciliations and analytics."""
 
 from collections import Counter
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
+from math import ceil
 from operator import gt
 from statistics import mean, median
 
@@ -301,8 +302,9 @@ def _line_states(tables):
     keyed = [row for row in tables["reports_order_rows"] if usable(row["order_number"])]
     placed = [row | {"row_position": row["row_position"] or 0} for row in keyed]
     return {
-        key: _newest(rows) | {"demand_day": min(row["change_date"] for row in rows).date()}
+        key: _newest(rows) | {"first_change": first, "demand_day": first.date()}
         for key, rows in group(placed, "order_number", "row_position").items()
+        for first in [min(row["change_date"] for row in rows)]
     }
 
 
@@ -447,3 +449,77 @@ def duplicate_product_groups(tables):
         for member in members
         if len(members) > 1
     ]
+
+
+def repair_snapshots(tables):
+    listed = {row["entity"] for row in rebuild_target_lookup(tables)}
+    parents = {column: entity for of in PARENTS.values() for column, entity in of.items()}
+    columns = " ".join(["entity remote_id target_id", *parents])
+    rows = {(r["entity"], r["remote_id"]): pick(r, columns) for r in tables["entity_snapshots"]}
+    moves = {}
+    for found in sorted(reconcile_target(tables), key=lambda found: found["stray_id"] or 0):
+        key, finding = (found["entity"], found["remote_id"]), found["finding"]
+        if key[0] not in listed:
+            continue
+        if finding == "missing_in_target":
+            del rows[key]
+        elif finding == "missing_in_snapshot":
+            rows[key] = pick(found, columns) | {"target_id": found["stray_id"], "action": "adopted"}
+        elif finding == "wrong_id":
+            rows[key] |= {"target_id": found["stray_id"], "action": "renumbered"}
+            moves.setdefault((key[0], found["stored_id"]), found["stray_id"])
+    return [
+        {"action": "kept"} | row | {c: moves.get((of, row[c]), row[c]) for c, of in parents.items()}
+        for row in rows.values()
+    ]
+
+
+def replenishment_orders(tables):
+    offers, today, rows = {}, date(2025, 7, 14), []
+    for key, link in sync.MAPPINGS["supplierProducts"](tables, snapshots(tables)):
+        product, _, agreement = key.rpartition("_")
+        if link["price"] > 0 and link["delivery_time"] is not None:
+            offer = (link["price"], int(agreement), link["delivery_time"])
+            offers[product] = min(offer, offers.get(product, offer))
+    for cover in sorted(stock_cover(tables), key=lambda row: row["product_number"]):
+        price, agreement, days = offers.get(cover["product_number"], (None, None, 0))
+        supply = cover["stock_level"] + cover["on_order"]
+        quantity = ceil(cover["units_sold"] * (days + 28) / 28 - supply)
+        if price and cover["units_sold"] > 0 and quantity > 0:
+            arrival = today + timedelta(days) if days <= (date.max - today).days else None
+            rows.append(
+                pick(cover, "product_number")
+                | {"supplier_agreement_number": agreement, "reference": f"restockbot-{agreement}"}
+                | {"quantity": quantity, "unit_price": price, "expected_delivery_date": arrival}
+            )
+    for order in group(rows, "supplier_agreement_number").values():
+        latest = max(filter(None, (row["expected_delivery_date"] for row in order)), default=None)
+        for no, row in enumerate(order, start=1):
+            row |= {"row_position": 10 * no, "requested_delivery_date": latest}
+    return rows
+
+
+def stockout_periods(tables):
+    shelf, periods = ("product_number", "warehouse"), []
+    lines = _line_states(tables).values()
+    live = (line for line in lines if trim(line["order_row_status"]) != "Cancelled")
+    demand = group(live, *shelf)
+    arrived = sorted(tables["product_availability"], key=lambda row: row["src_seq"])
+    for key, rows in group(arrived, *shelf).items():
+        pairs = [(row["change_date"], row["available_balance_now"]) for row in rows]
+        counts = usable(key[0]) and key[1] in WAREHOUSES
+        period = None
+        for time, balance in sorted(dict(p for p in pairs if None not in p and counts).items()):
+            if balance <= 0 and not period:
+                period = dict(zip(shelf, key), out_from=time, back_at=None, lowest_balance=balance)
+                periods.append(period)
+            elif balance <= 0:
+                period["lowest_balance"] = min(period["lowest_balance"], balance)
+            elif period:
+                period["back_at"], period = time, None
+    for period in periods:
+        end = period["back_at"] or datetime.max.replace(tzinfo=UTC)
+        sold = demand[tuple(period[name] for name in shelf)]
+        missed = [line for line in sold if period["out_from"] <= line["first_change"] < end]
+        period |= {"order_lines": len(missed), "units": _sum(missed, "quantity")}
+    return periods

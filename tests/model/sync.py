@@ -6,7 +6,7 @@ from decimal import Decimal
 from fractions import Fraction
 from itertools import count
 
-from tests.model.commerce import EXTRACTS, extract_commerce_run
+from tests.model.commerce import EXTRACTS, given_bookmarks, trusted
 from tests.model.platform import verdict
 from tests.model.values import (
     KEYS,
@@ -212,6 +212,10 @@ def _sell_orders(tables, state):
         yield row["order_number"], values | {"order_lines": list(values["lines"].values())}
 
 
+def _from_purchase(row):
+    return {"echo": bool(echo_places(row)), "source": row["purchase_number"]}
+
+
 def _buy_orders(tables, state):
     for row in current(tables, "purchase_orders"):
         total = sum(worth(item, "purchaseDataProductUnit") for item in items(row["purchase_rows"]))
@@ -222,12 +226,12 @@ def _buy_orders(tables, state):
             "completed": completion(row),
             "cancelled": trim(row["status"]) == "Cancelled",
         }
-        yield row["purchase_number"], values | {"echo": bool(echo_places(row))}
+        yield row["purchase_number"], values | _from_purchase(row)
 
 
 def _purchase_items(tables):
     for row in current(tables, "purchase_orders"):
-        if not echo_places(row) and trim(row["status"]) != "Cancelled":
+        if trim(row["status"]) != "Cancelled":
             for item in items(row["purchase_rows"]):
                 key = _line_key(row["purchase_number"], item)
                 yield row, item, key, text(item.get("productNumber"))
@@ -243,7 +247,7 @@ def _buy_order_lines(tables, state):
             "subtotal_value": limited(cents(worth(item, "purchaseDataProductUnit"))),
             "updated_at": first_given(*dates),
         }
-        yield key, values | {"missing_product": not usable(product)}
+        yield key, values | {"missing_product": not usable(product)} | _from_purchase(row)
 
 
 def _receipt_lines(tables, state):
@@ -257,7 +261,7 @@ def _receipt_lines(tables, state):
         }
         is_received = _says(row["is_received"], "true", "1")
         if is_received and usable(product) and 1 <= values["quantity"] <= 9999999:
-            yield f"RL-{key}", values
+            yield f"RL-{key}", values | _from_purchase(row)
 
 
 MAPPINGS = {
@@ -454,17 +458,56 @@ def sync_from_responses(tables):
 
 
 def run_scheduled_sync(tables):
-    marks = {row["stream_name"]: row["bookmark"] for row in extract_commerce_run(tables)}
+    marks = {}
+    for stream in set(STREAMS.values()):
+        extract, column = EXTRACTS[stream]
+        times = [row.get(column) for row in trusted(tables, stream, extract(tables))]
+        times.append(given_bookmarks(tables).get(stream))
+        marks[stream] = max(filter(None, times), default=None)
     summary = sync_all_entities(_staged_responses(tables))
     return [row | {"bookmark": marks[STREAMS[row["entity"]]]} for row in summary]
 
 
+def sync_next_run(tables):
+    """Run 2 does what syncing every key's newest row again would."""
+    state, answers = snapshots(tables), _logged_answers(tables)
+    for entity in MAPPINGS:
+        _sync(entity, tables, state, answers)
+    own = [reply for reply in tables["run_replies"] if reply["run_id"] == 2]
+    answers, landed, rows = _logged_answers({"target_replies": own}), _staged_responses(tables), []
+    for entity, stream in STREAMS.items():
+        new = {"_".join(str(row[name]) for name in KEYS[stream]) for row in current(landed, stream)}
+        old = [row | {"extract_id": -1, "src_seq": (0, 0)} for row in current(tables, stream)]
+        for change in _sync(entity, {stream: old + landed[stream]}, state, answers):
+            target_id = first_given(change["target_id"], dig(change["answer"], "created_id"))
+            rows.append(
+                pick(change, "entity remote_id op")
+                | {"target_id": target_id, "confirmed": bool(change["answer"])}
+                | {"carried": change.get("source", change["remote_id"]) not in new}
+            )
+    return rows
+
+
+def _dropped_lines(order, state):
+    taken = set()
+    for item in (item for item in order["items"] if item.get("supplyMode") != "Freight"):
+        product, key = text(dig(item, "product", "productNumber")), _line_key("", item)
+        if not product or product not in state["products"]:
+            yield "unresolved_product" if product else "missing_product"
+        elif key in taken:
+            yield "repeated_key"
+        else:
+            taken.add(key)
+
+
 def held_back_counts(tables):
     state, counts = snapshots(tables), Counter()
     for entity, stream in STREAMS.items():
         keyless = [r for r in distinct(tables[stream]) if not usable(*map(r.get, KEYS[stream]))]
-        counts.update((entity, "bad_key") for _ in keyless)
+        counts.update((entity, "bad_key") for _ in keyless if not entity.endswith("Lines"))
         counts.update((entity, why) for _, _, why in _judged(entity, tables, state) if why)
+    for order in accepted("sellOrders", tables, state).values():
+        counts.update(("sellOrderLines", why) for why in _dropped_lines(order, state))
     kinds = {"echo": "echoes", "unresolved": "unresolved"}
     return [
         {"entity": entity, "reason": reason, "records": records}
@@ -593,12 +636,8 @@ def stream_sync_sell_orders(tables):
 
 
 def stream_deliver_sell_orders(tables):
-    """The older half of the extractions is synced first, and then everything."""
-    state, answers, orders = snapshots(tables), _logged_answers(tables), tables["customer_orders"]
-    extractions = [order["extract_id"] for order in orders] or [0]
-    middle = (min(extractions) + max(extractions) + 1) // 2
-    for known in ([order for order in orders if order["extract_id"] < middle], orders):
-        _sync("sellOrders", {"customer_orders": known}, state, answers)
+    state = snapshots(tables)
+    _sync("sellOrders", tables, state, _logged_answers(tables))
     return [pick(row, f"target_id {_fields('sellOrders')}") for row in state["sellOrders"].values()]
 
 

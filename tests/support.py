@@ -12,13 +12,23 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from shelfsync.sources.tables import COLUMNS
 from tests.model.values import KEYS, Broken, dump, load
 
-LOGS = ("commerce_responses", "platform_responses", "target_replies")
+LOGS = ("commerce_responses", "platform_responses", "target_replies", "run_replies")
 TABLES = (*KEYS, "entity_snapshots", "stream_bookmarks", *LOGS)
 
 # Columns of JSON text whose member order and number notation are free.
 _PAYLOAD_COLUMNS = ("attributes", "payload")
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "decimal(18,6)": pa.decimal128(18, 6),
+    "boolean": pa.bool_(),
+    "date": pa.date32(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 
 
 def sample_dir(size="sf0.001"):
@@ -54,7 +64,7 @@ def _storable(value):
 
 def write_table(path, name, rows):
     """Write rows with the columns of an input table; those not given are null."""
-    schema = pq.read_schema(f"{sample_dir()}/{name}.parquet")
+    schema = pa.schema({column: _ARROW_TYPES[of] for column, of in COLUMNS[name].items()})
     storable = [{column: _storable(value) for column, value in row.items()} for row in rows]
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(storable, schema), path)

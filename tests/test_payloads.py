@@ -1,13 +1,16 @@
 """Payloads of the resources that the sync does not map itself, and the way back to the source."""
 
 import json
+from dataclasses import replace
+from datetime import UTC, datetime
 
 from shelfsync.delivery.payloads import with_attributes
 from shelfsync.jobs import audits, requests
+from shelfsync.jobs.inputs import open_finder, open_snapshots
 from shelfsync.operators.frames import listing
-from shelfsync.plans import resources
+from shelfsync.plans import entities, resources
 from shelfsync.settings import EXAMPLE
-from tests.examples import MORNING, order, purchase, stored
+from tests.examples import MORNING, link, order, product, purchase, stored
 from tests.support import values_of, write_tables, written
 
 SYNCED = {"remoteDataSyncedToDate": "2025-07-14T00:00:00Z"}
@@ -105,3 +108,49 @@ def test_a_planned_order_is_written_back_once_and_is_then_an_echo(spark, tmp_pat
     after = write_tables(tmp_path / "after", entity_snapshots=snapshots, purchase_orders=history)
     assert requests.purchase_order_write_back(spark, after).isEmpty()
     assert values_of(audits.echoed_purchase_orders(spark, after), "purchase_number") == ["PO-2"]
+
+
+def test_given_delivery_dates_reach_the_written_back_order(spark, tmp_path, store):
+    held = [
+        stored("products", "P", 1),
+        stored("suppliers", "5", 2),
+        stored("buyOrders", "planned", 30, supplier_id=2),
+        stored("buyOrderLines", "a", 40, buy_order_id=30, product_id=1, quantity="3"),
+    ]
+    data = write_tables(tmp_path, entity_snapshots=held)
+    read = open_snapshots(store, data).read
+    requested = "DATE '2025-08-01' AS requested_delivery_date"
+    orders = read(entities.BUY_ORDERS).selectExpr("*", requested)
+    expected = "'2025-08-02T10:00:00+02:00' AS expected_delivery_date"
+    lines = read(entities.BUY_ORDER_LINES).selectExpr("*", expected)
+    written_back = requests.purchase_order_write_back(spark, data, buy_orders=orders, lines=lines)
+    body = json.loads(written_back.first().payload)
+    assert body["header"]["requestedDeliveryDate"] == "2025-08-01T00:00:00Z"
+    assert body["rows"][0]["expectedDeliveryDate"] == "2025-08-02T08:00:00Z"
+
+
+def test_a_replenishment_order_covers_delivery_and_four_weeks(spark, tmp_path, store_dir):
+    sale = order("O", product_number="P", quantity=10)
+    hours = {"manufacturing_lead_time_hour": 72}
+    data = write_tables(
+        tmp_path,
+        products=[product("P")],
+        reports_order_rows=[sale | {"change_date": datetime(2025, 7, 1, tzinfo=UTC)}],
+        product_supplier_agreements=[link("P", no, price=10 - no, **hours) for no in (1, 2)],
+    )
+    requests.replenishment_orders(spark, data, EXAMPLE, store_dir)
+    (payload,) = values_of(written(spark, store_dir, "requests"), "payload")
+    due = "2025-07-17T00:00:00Z"
+    header = {"reference": "restockbot-2", "supplier": {"supplierAgreementNumber": 2}}
+    row = {"position": 10, "productNumber": "P", "expectedDeliveryDate": due}
+    assert json.loads(payload) == {
+        "header": header | {"requestedDeliveryDate": due},
+        "rows": [row | {"purchaseDataProductUnit": {"quantity": 12, "unitPrice": 8}}],
+    }
+
+
+def test_a_change_whose_payload_would_be_refused_is_a_reject(spark, tmp_path, store):
+    strict = resources.Resource(required={"name": "string", "colour": "string"}, optional={})
+    finder = open_finder(store, write_tables(tmp_path, products=[product("P")]), EXAMPLE)
+    plan = finder.plan(replace(entities.PRODUCTS, resource=strict))
+    assert values_of(plan, "kind", "op", "reason") == [("rejects", None, "missing_colour")]

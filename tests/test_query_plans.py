@@ -1,10 +1,13 @@
 """The properties of physical plans that running at scale depends on."""
 
 import re
+from functools import partial
 
 import pytest
 
 from shelfsync.__main__ import JOBS
+from shelfsync.extract import commerce
+from shelfsync.extract.replies import COMMERCE_CALL, final_replies
 from shelfsync.jobs.inputs import open_finder
 from shelfsync.operators.frames import summarize
 from shelfsync.operators.lookup import look_up
@@ -94,7 +97,9 @@ def test_bookmarks_reach_the_scan(spark, plan_of):
 
 
 @pytest.mark.parametrize("join", ["to an aggregate", "to a snapshot"])
-def test_a_hot_key_is_split_over_tasks(spark, plan_of, join):
+@pytest.mark.parametrize("forced", ["true", "false"])
+def test_a_hot_key_is_split_over_tasks(spark, plan_of, configure, join, forced):
+    configure({"spark.sql.adaptive.forceOptimizeSkewedJoin": forced})
     key = "string(if(id % 3 = 0, 0, id))"
     rows = spark.range(0, 200_000, 1, 8).selectExpr(f"{key} AS product_key", "md5(string(id)) AS x")
     if join == "to an aggregate":
@@ -104,3 +109,26 @@ def test_a_hot_key_is_split_over_tasks(spark, plan_of, join):
         joined = resolve(rows, PRODUCTS, snapshot)
     assert joined.toArrow().num_rows == 200_000
     assert "skew=true" in plan_of(joined)
+
+
+def shuffled_columns(frame):
+    """The names of all columns that enter an exchange."""
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(frame._jdf.queryExecution(), "formatted")
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"\) Exchange\nInput (.*)", plan))))
+
+
+def test_extraction_shuffles_parsed_fields_and_no_body(spark, store, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    configure({"spark.sql.files.openCostInBytes": "1"})
+    responses = read_table(spark, sample_dir("sf0.01"), "commerce_responses")
+    replies = final_replies(responses, COMMERCE_CALL, partial(store.publish, "superseded"))
+    assert not shuffled_columns(commerce.report_rows(replies, EXAMPLE))
+    for extract in (commerce.products, commerce.customer_orders, commerce.purchase_orders):
+        columns = shuffled_columns(extract(replies, EXAMPLE))
+        assert "extract_id" in columns and not columns & {"body", "doc"}
+
+
+def test_job_reports_read_the_stored_tree_and_no_body(spark, plan_of):
+    assert "platform_responses" not in plan_of(JOBS["job_health_daily"](spark, sample_dir()))
+    assert plan_of(JOBS["stale_bookmarks"](spark, sample_dir())).count("platform_responses") == 1

@@ -7,7 +7,7 @@ import pytest
 
 from shelfsync.operators.frames import listing, summarize
 from shelfsync.storage.keyed_table import PATCHES_PER_REWRITE
-from shelfsync.storage.store import Store
+from shelfsync.storage.store import CONTINUOUS, Store
 from tests.support import values_of
 
 
@@ -37,15 +37,19 @@ def test_a_store_without_a_folder_lies_under_the_checkpoint_folder(spark):
     assert root != Store(spark, None).root
 
 
-def test_merges_match_a_dict_through_patches_and_a_rewrite(spark, store):
-    random, expected = Random(1), {}
+@pytest.mark.parametrize(("run_id", "steps", "rewrites"), [("once", 12, 1), (CONTINUOUS, 20, 0)])
+def test_merges_match_a_dict_and_no_micro_batch_rewrites(spark, store_dir, run_id, steps, rewrites):
+    store, random, expected = Store(spark, store_dir, "job", run_id), Random(1), {}
     table = store.table("values", ["key"])
-    for step in range(PATCHES_PER_REWRITE + 4):
+    assert steps > PATCHES_PER_REWRITE + 1
+    for step in range(steps):
         deleted, put = random.sample(range(12), 3), dict.fromkeys(random.sample(range(12), 3), step)
         expected = {key: value for key, value in expected.items() if key not in deleted} | put
         rows = listing(spark, ["key", "value"], put.items())
         table.merge(f"step-{step}", rows, listing(spark, ["key"], zip(deleted)))
         assert dict(table.read().collect()) == expected
+    assert len(list(Path(store.root, "tables/values").glob("*-full-*"))) == 1 + rewrites
+    store.compact()
     assert dict(store.table("values", ["key"]).read().collect()) == expected
     assert len(list(Path(store.root, "tables/values").glob("*-full-*"))) == 2
 
@@ -57,6 +61,16 @@ def test_a_label_is_merged_only_once(spark, store):
     assert values_of(table.read(), "key", "n") == [("a", 2)]
 
 
+def test_combined_rows_survive_folding_and_compaction(spark, store):
+    table = store.table("sums", ["key"], combine=lambda rows: summarize(rows, "key", n="sum(n)"))
+    for step in range(PATCHES_PER_REWRITE + 3):
+        keys = f"explode(array(0, {1 + bool(step)}))"
+        table.merge(str(step), spark.sql(f"SELECT {keys} AS key, 1L AS n"))
+    assert values_of(table.read(), "key", "n") == [(0, 11), (1, 1), (2, 10)]
+    store.compact()
+    assert values_of(table.read(), "key", "n") == [(0, 11), (1, 1), (2, 10)]
+
+
 def test_a_reader_keeps_its_version_and_never_sees_a_draft(spark, store):
     table = store.table("values", ["key"], seed=spark.sql("SELECT 1 AS key, 'seed' AS value"))
     table.merge("first", spark.sql("SELECT 2 AS key, 'old' AS value"))

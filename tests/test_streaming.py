@@ -1,11 +1,13 @@
 """Streaming results do not depend on batch sizes, arrival order or repeated batches."""
 
 from functools import partial
+from inspect import signature
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfsync.__main__ import JOBS
 from shelfsync.jobs.inputs import open_snapshots
 from shelfsync.plans.entities import BUY_ORDER_LINES, BUY_ORDERS, RECEIPT_LINES
 from shelfsync.settings import EXAMPLE
@@ -14,10 +16,10 @@ from shelfsync.streaming.extraction import OrdersWithDetails, ReportLines
 from shelfsync.streaming.live_tables import DailyReportCounts, DeliveryStatus, LatestAvailability
 from shelfsync.streaming.replay import replay
 from shelfsync.streaming.sync import MirrorSync
-from tests.examples import purchase, stored
-from tests.model import model_of, sync
+from tests.examples import product, purchase, stored
+from tests.model import OPEN_COLUMNS, model_of, sync
 from tests.model.values import group, pick
-from tests.support import assert_same_rows, load_tables, rows_of, write_tables
+from tests.support import assert_same_rows, load_tables, rows_of, sample_dir, write_tables
 
 ORDER_FREE_JOBS = {
     "stream_extract_report_rows": ("commerce_responses", partial(ReportLines, settings=EXAMPLE)),
@@ -29,6 +31,11 @@ ORDER_FREE_JOBS = {
     "stream_daily_report_counts": ("reports_order_rows", DailyReportCounts),
     "stream_delivery_status": ("target_replies", DeliveryStatus),
 }
+IN_ORDER_JOBS = {
+    "stream_sync_products": "products",
+    "stream_sync_sell_orders": "customer_orders",
+    "stream_sync_purchases": "purchase_orders",
+}
 
 
 def written_changes(store, entity):
@@ -101,3 +108,25 @@ def test_children_follow_a_reopened_order(spark, tmp_path, store, instalments):
         changes = written_changes(store, entity).collect()
         assert sorted(change.op for change in changes) == ["create", "create", "delete"]
         assert len({change.target_id for change in changes if change.op == "create"}) == 2
+
+
+@pytest.mark.parametrize("name", [*IN_ORDER_JOBS, *ORDER_FREE_JOBS])
+def test_a_table_that_has_grown_gives_what_a_fresh_run_would(spark, tmp_path, store_dir, name):
+    tables, job = load_tables(sample_dir()), JOBS[name]
+    if table := IN_ORDER_JOBS.get(name):
+        part = [row for row in tables[table] if row["extract_id"] <= 4]
+    else:
+        table = ORDER_FREE_JOBS[name][0]
+        part = tables[table][: len(tables[table]) * 3 // 4 : 2]
+    settings = {"settings": EXAMPLE} if "settings" in signature(job).parameters else {}
+    job(spark, write_tables(tmp_path, **tables | {table: part}), store_dir=store_dir, **settings)
+    grown = job(spark, sample_dir(), store_dir=store_dir, **settings)
+    assert_same_rows(rows_of(grown.drop(*OPEN_COLUMNS.get(name, ()))), model_of(name)(tables))
+
+
+def test_a_sync_stream_refuses_rows_of_an_extraction_that_is_done(spark, tmp_path, store_dir):
+    rows = [product("P")]
+    JOBS["stream_sync_products"](spark, write_tables(tmp_path, products=rows), EXAMPLE, store_dir)
+    data = write_tables(tmp_path, products=[*rows, product("late")])
+    with pytest.raises(ValueError, match="extract_id 1"):
+        JOBS["stream_sync_products"](spark, data, EXAMPLE, store_dir)
