@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsync.operators.frames import project, summarize
+from shelfsync.operators.frames import project, spread, summarize
 from shelfsync.operators.lookup import look_up
 from shelfsync.storage.store import Store
 
@@ -19,15 +19,11 @@ SCHEMAS = {
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SIEVE_SLOTS = 2**21
-_BYTES_PER_CORE = 4 * 2**20
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """Read ``<table>.parquet``. One too small to give each core a split is dealt out to all."""
-    rows = spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores) if size < cores * _BYTES_PER_CORE else rows
+    return spread(spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet"))
 
 
 def identified(docs: DataFrame, *columns: str) -> DataFrame:
@@ -80,17 +76,21 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataF
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = project(rows, "*", _salt=f"pmod(xxhash64(doc_id), {salts})")
-    spread = look_up(salted.select(*key, "_salt").distinct(), lookup, key, "inner")
-    return look_up(salted, spread, [*key, "_salt"], "inner").drop("_salt")
+    copied = look_up(salted.select(*key, "_salt").distinct(), lookup, key, "inner")
+    return look_up(salted, copied, [*key, "_salt"], "inner").drop("_salt")
 
 
-def training_sample(rows: DataFrame, key: str, size: int, stratum: str = "''") -> DataFrame:
-    """At most ``size`` rows of each stratum, the same whatever the partitioning.
+def training_sample(rows: DataFrame, key: str, size: int, stratum: str | None = None) -> DataFrame:
+    """At most ``size`` rows, or so many per value of ``stratum``, whatever the partitioning.
 
-    Each stratum is first thinned to about twice that at the scan, so a large one is not ranked.
+    Rows are first thinned to about twice that at the scan, so a large stratum is never ranked.
     """
-    drawn = project(rows, "*", _stratum=stratum, _draw=f"pmod(xxhash64({key}, 1), {2**52})")
-    shares = summarize(drawn, "_stratum", _share=f"{2 * size + 20} / count(*)")
-    thinned = drawn.join(materialize(shares), "_stratum").where(f"_draw < _share * {2**52}")
-    rank = f"row_number() OVER (PARTITION BY _stratum ORDER BY _draw, {key})"
+    drawn = project(rows, "*", _draw=f"pmod(xxhash64({key}, 1), {2**52}) / {2**52}")
+    enough = 2 * size + 20
+    if stratum is None:
+        thinned = drawn.where(f"_draw * {rows.count()} < {enough}")
+        return thinned.orderBy("_draw", key).limit(size).select(*rows.columns)
+    sizes = materialize(summarize(rows, stratum, _rows="count(*)"))
+    thinned = drawn.join(sizes, stratum).where(f"_draw * _rows < {enough}")
+    rank = f"row_number() OVER (PARTITION BY {stratum} ORDER BY _draw, {key})"
     return project(thinned, "*", _rank=rank).where(f"_rank <= {size}").select(*rows.columns)
