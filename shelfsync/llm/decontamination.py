@@ -22,10 +22,10 @@ from shelfsync.operators.frames import project, summarize
 
 _FILTER_BITS = 2**26
 _WINDOW = (
-    "doc_id bigint, template bigint, with_names boolean, first bigint, n_tokens bigint,"
-    " start bigint, end bigint, fillers array<bigint>, kinds array<tinyint>"
+    "doc_id bigint, template bigint, first bigint, n_tokens bigint, start bigint, end bigint,"
+    " fillers array<bigint>, kinds array<tinyint>"
 )
-_ALIGNMENT = ("doc_id", "item_id", "with_names", "shift")
+_ALIGNMENT = ("doc_id", "item_id", "shift")
 
 
 @dataclass(frozen=True)
@@ -34,8 +34,9 @@ class Matching:
 
     Windows have ``window`` tokens, at least a third of them fixed words. A shorter item is one
     window, unless it has under ``min_tokens``, too few to tell it from ordinary text. An alignment
-    counts if the share ``min_consistency`` of its slots agree with each other. The alignments of
-    a document must cover ``enough_tokens`` of the item, or the share ``min_coverage`` of it.
+    counts if the share ``min_consistency`` of its slots agree with each other, or if that share of
+    its tokens is verbatim. The alignments of a document must cover ``enough_tokens`` of the item,
+    or the share ``min_coverage`` of it.
     """
 
     window: int = 8
@@ -135,7 +136,7 @@ def flag_contaminated(
 
 
 def _consistent(aligned: DataFrame, min_consistency: float) -> DataFrame:
-    """Keep the alignments whose slots agree.
+    """Keep the alignments whose slots agree, and those that are copies with a slip or two.
 
     A slot disagrees if its original was filled otherwise at its first use, or if it is a name
     whose filler first stood for another name. Numbers and units may coincide.
@@ -144,8 +145,13 @@ def _consistent(aligned: DataFrame, min_consistency: float) -> DataFrame:
     same_filler = f"filler = first(filler) OVER ({alignment}, kind, original ORDER BY place)"
     same_original = f"original = first(original) OVER ({alignment}, kind, filler ORDER BY place)"
     judged = project(aligned, "*", agrees=f"{same_filler} AND (kind != {NAME} OR {same_original})")
-    share = f"avg(if(kind = {WORD}, NULL, int(agrees))) OVER ({alignment})"
-    return project(judged, "*", share=share).where(f"coalesce(share, 1) >= {min_consistency}")
+    shares = project(
+        judged,
+        "*",
+        agreeing=f"coalesce(avg(if(kind = {WORD}, NULL, int(agrees))) OVER ({alignment}), 1)",
+        verbatim=f"avg(int(filler = original)) OVER ({alignment})",
+    )
+    return shares.where(f"greatest(agreeing, verbatim) >= {min_consistency}")
 
 
 def _template_filter(known: DataFrame) -> np.ndarray:
@@ -200,7 +206,6 @@ def _windows(
     windows = {
         "doc_id": batch["doc_id"].take(text),
         "template": hashes[firsts],
-        "with_names": np.full(len(firsts), with_names),
         "first": firsts - tokens.offsets[text],
         "n_tokens": np.diff(tokens.offsets)[text],
         "start": tokens.start[firsts],

@@ -33,13 +33,14 @@ def test_copies_and_reparameterised_questions_are_caught(spark):
     leaking = {
         f"{prose(1, 30)} {ORIGINAL} {prose(2, 30)}": [1],
         RENAMED: [1],
+        ORIGINAL.replace("does Ann", "does Anne"): [1],
         ORIGINAL.upper().replace(" ", " | "): [1],
         f"{prose(3, 100_000)} {ORIGINAL.title()}": [1],
         f"Which river flows through the capital? {ORIGINAL} {ORIGINAL}": [1, 2],
         "问：小明有12个苹果，吃了7个，还剩几个？": [6],
     }
     clean = [
-        QUESTION.format("Cy", "Di", "Di", 12, 5, "kg"),
+        QUESTION.format("Cy", "Di", "Di", 9, 2, "cups"),
         "Ann buys 12 kg of rice at the market and walks home.",
         "Say yes or no to 9 8 7 6 5 4 3 2 1.",
         prose(7, 30),
