@@ -37,7 +37,11 @@ _TALLY = (
 )
 _SHARED = "doc_id bigint, no int, hot_trigger bigint, uses bigint"
 # ``suffixes`` has bit n set if the suffix n bytes into the phrase is to be sorted in this lane.
-_PHRASE = "lane bigint, doc_id bigint, start int, lead tinyint, suffixes int, bytes binary"
+# A phrase with a single such suffix may list, as ``echoes``, all its starts in the same document.
+_PHRASE = (
+    "lane bigint, doc_id bigint, start int, lead tinyint, suffixes int, bytes binary,"
+    " echoes array<int>"
+)
 _COVERED = "doc_id bigint, start int, end int"
 # Marks a phrase whose suffixes are already known to repeat; it carries no bytes.
 _NO_LEAD = 0
@@ -189,6 +193,7 @@ def _cut_phrases(
             "bytes": pa.Array.from_buffers(
                 pa.binary(), len(sizes), [None, *map(pa.py_buffer, buffers)]
             ),
+            "echoes": pa.nulls(len(sizes), pa.list_(pa.int32())),
         }
         is_hot, has_suffix = np.isin(triggers, hot), sizes >= parser.depth
         yield pa.record_batch(phrases).filter(has_suffix & ~is_hot)
@@ -198,7 +203,8 @@ def _cut_phrases(
 
 def _deal_out(parser: Parser, phrases: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Settle hot phrases among themselves, and send each surviving suffix to a lane of its own."""
-    repeated = _repeated_suffixes(parser, phrases)
+    phrase, skip, group, later = _ordered_suffixes(parser, phrases)
+    repeated = _as_bits(phrase[later], skip[later], len(phrases))
     settled = _replaced(
         phrases,
         lane=phrases["doc_id"],
@@ -207,10 +213,12 @@ def _deal_out(parser: Parser, phrases: pa.RecordBatch) -> Iterator[pa.RecordBatc
         bytes=pa.repeat(b"", len(phrases)),
     )
     yield settled.filter(repeated != 0)
-    phrase, skip = _set_bits(phrases["suffixes"].to_numpy() & ~repeated)
+    phrase, skip, firsts = phrase[~later], skip[~later], np.flatnonzero(run_starts(group[~later]))
+    echoes = as_lists(phrases["start"].to_numpy()[phrase] + skip, np.append(firsts, len(phrase)))
+    phrase, skip = phrase[firsts], skip[firsts]
     data, offsets = utf8(phrases["bytes"])
     lanes = hash_strings(data, offsets[phrase] + skip, parser.depth)
-    yield _replaced(phrases.take(phrase), lane=lanes, suffixes=1 << skip)
+    yield _replaced(phrases.take(phrase), lane=lanes, suffixes=1 << skip, echoes=echoes)
 
 
 def _sort_lanes(parser: Parser, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,24 +240,39 @@ def _sort_lanes(parser: Parser, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         yield _cover(parser, phrases, _repeated_suffixes(parser, phrases))
 
 
-def _repeated_suffixes(parser: Parser, phrases: pa.RecordBatch) -> np.ndarray:
-    """For each phrase, the bits of the suffixes that agree with one of a smaller ``doc_id``."""
+def _ordered_suffixes(parser: Parser, phrases: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Suffixes in corpus order: phrase, skip, group of equals, and whether one is from earlier."""
     phrase, skip = _set_bits(phrases["suffixes"].to_numpy())
     leads = phrases["lead"].to_numpy().astype(np.int64)
     order, opens = parser.suffix_classes(*utf8(phrases["bytes"]), leads, phrase, skip)
-    doc_ids = phrases["doc_id"].to_numpy()[phrase[order]]
+    phrase, group = phrase[order], opens.cumsum() - 1
+    doc_ids = phrases["doc_id"].to_numpy()[phrase]
     earliest = np.minimum.reduceat(doc_ids, np.flatnonzero(opens))
-    later = order[doc_ids > earliest[opens.cumsum() - 1]]
-    return np.bincount(phrase[later], 1 << skip[later], len(phrases)).astype(np.int32)
+    return phrase, skip[order], group, doc_ids > earliest[group]
+
+
+def _repeated_suffixes(parser: Parser, phrases: pa.RecordBatch) -> np.ndarray:
+    """For each phrase, the bits of the suffixes that agree with one of a smaller ``doc_id``."""
+    phrase, skip, _, later = _ordered_suffixes(parser, phrases)
+    return _as_bits(phrase[later], skip[later], len(phrases))
 
 
 def _cover(parser: Parser, phrases: pa.RecordBatch, suffixes: np.ndarray) -> pa.RecordBatch:
     """The bytes that the flagged suffixes cover. Those of one phrase always overlap."""
     phrases, suffixes = phrases.filter(suffixes != 0), suffixes[suffixes != 0]
     lowest, highest = np.frexp(suffixes & -suffixes)[1] - 1, np.frexp(suffixes)[1] - 1
-    starts = phrases["start"].to_numpy()
-    ends = starts + highest + parser.depth
-    return pa.record_batch({"doc_id": phrases["doc_id"], "start": starts + lowest, "end": ends})
+    starts, echoes = phrases["start"].to_numpy(), phrases["echoes"].flatten().to_numpy()
+    rows = np.append(np.arange(len(phrases)), phrases["echoes"].value_parent_indices())
+    covered = {
+        "doc_id": phrases["doc_id"].take(rows),
+        "start": np.append(starts + lowest, echoes),
+        "end": np.append(starts + highest, echoes) + parser.depth,
+    }
+    return pa.record_batch(covered)
+
+
+def _as_bits(rows: np.ndarray, bits: np.ndarray, count: int) -> np.ndarray:
+    return np.bincount(rows, 1 << bits, count).astype(np.int32)
 
 
 def _set_bits(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
