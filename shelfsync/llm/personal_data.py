@@ -77,7 +77,7 @@ class Policy:
     protected: Sequence[str] = ()
     reach: int = 10
     min_documents: int = 2
-    max_disclosure: float = 0.95
+    max_disclosure: float = 0.99
     stem_length: int = 3
 
 

@@ -4,7 +4,7 @@ import random
 import re
 from hashlib import sha256
 
-from shelfsync.llm.personal_data import Policy, sanitise
+from shelfsync.llm.personal_data import Policy, find_entities, revealing_terms, sanitise
 from shelfsync.llm.queries import personal_data_spans
 from tests.llm.support import by_id, documents, odd_rows, prose, sample_rows, texts_of
 from tests.support import sample_dir
@@ -65,12 +65,16 @@ def test_entities_are_replaced_once_where_kinds_overlap(spark):
 def test_revealing_terms_are_generalised_or_removed_everywhere(spark):
     mentions = [f"{prose(no, 3, 'abc')} the Harpist Zyxby ann@example.com" for no in range(9)]
     clean = [f"the harbour {prose(no, 8, 'defg')}" for no in range(200)]
-    found = by_id(sanitise(documents(spark, [*mentions, "Ask the harpist, zyxby.", *clean])))
+    docs = documents(spark, [*mentions, "Ask the harpist, zyxby.", *clean])
+    # Nine of the ten documents with either term have the address: ln(21) / ln(210 / 9) is 0.967.
+    found = by_id(sanitise(docs, Policy(max_disclosure=0.96)))
     assert found[0]["text"].endswith(" the har*  <EMAIL>")
     assert [span["kind"] for span in found[0]["spans"]] == ["email", "term", "term"]
     assert found[9]["text"] == "Ask the har*, ."
     assert [(span["start"], span["end"]) for span in found[9]["spans"]] == [(8, 15), (17, 22)]
     assert [found[no]["text"] for no in range(10, 210)] == clean
+    laxer = revealing_terms(docs, find_entities(docs), Policy(max_disclosure=0.97))
+    assert not {"harpist", "zyxby"} & by_id(laxer, "term").keys()
 
 
 def test_the_job_lists_base_spans_and_leaves_clean_documents_alone(spark):
