@@ -19,6 +19,7 @@ from shelfsync.llm.batches import as_lists, portions
 from shelfsync.llm.corpus import identified, materialize, texts, use_small_batches
 from shelfsync.llm.templates import NAME, WORD, Tokens, typed_words
 from shelfsync.operators.frames import project, summarize
+from shelfsync.operators.lookup import look_up
 
 _FILTER_BITS = 2**26
 _WINDOW = (
@@ -37,6 +38,10 @@ class Matching:
     counts if the share ``min_consistency`` of its slots agree with each other, or if that share of
     its tokens is verbatim. The alignments of a document must cover ``enough_tokens`` of the item,
     or the share ``min_coverage`` of it.
+
+    A window that over ``stock_items`` items share, such as an instruction, is a stock phrase. It
+    adds to an item's coverage but does not make a document a suspect, unless the item has nothing
+    rarer. So a phrase that is common on both sides does not pair every document with every item.
     """
 
     window: int = 8
@@ -44,6 +49,7 @@ class Matching:
     min_consistency: float = 0.9
     min_coverage: float = 0.6
     enough_tokens: int = 20
+    stock_items: int = 10
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -61,31 +67,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     sizes = [size for (size,) in known.selectExpr("size(kinds)").distinct().collect()]
     scan = partial(_document_windows, _template_filter(known), sizes)
     candidates = materialize(texts(docs).mapInArrow(scan, _WINDOW).drop("kinds", "n_tokens"))
-
-    wanted = project(
-        known,
-        "template",
-        "kinds",
-        "n_tokens",
-        item_id="doc_id",
-        item_first="first",
-        originals="fillers",
-    )
-    matched = project(candidates.join(wanted, "template"), "*", shift="first - item_first")
-    tokens = matched.repartition("doc_id", "item_id").selectExpr(
-        "*", "posexplode(kinds) AS (at, kind)"
-    )
-    aligned = summarize(
-        project(tokens, "*", place="item_first + at"),
-        *_ALIGNMENT,
-        "place",
-        "kind",
-        "n_tokens",
-        original="min(originals[at])",
-        filler="min(fillers[at])",
-        start="min(start)",
-        end="max(`end`)",
-    )
+    aligned = _aligned_tokens(candidates, known, matching.stock_items)
     covered = summarize(
         _consistent(aligned, matching.min_consistency),
         "doc_id",
@@ -135,6 +117,38 @@ def flag_contaminated(
     )
 
 
+def _aligned_tokens(candidates: DataFrame, known: DataFrame, stock_items: int) -> DataFrame:
+    """Each token of an item, its ``original``, beside the ``filler`` that a suspect has there."""
+    holders = summarize(known, "template", holders="count(DISTINCT doc_id)")
+    wanted = project(
+        look_up(known, holders, ["template"]),
+        "template",
+        "kinds",
+        "n_tokens",
+        item_id="doc_id",
+        item_first="first",
+        originals="fillers",
+        is_telling=f"holders <= greatest({stock_items}, min(holders) OVER (PARTITION BY doc_id))",
+    )
+    wanted = materialize(wanted)
+    suspects = candidates.join(wanted.where("is_telling"), "template").select("doc_id", "item_id")
+    matched = suspects.distinct().join(wanted, "item_id").join(candidates, ["doc_id", "template"])
+    tokens = matched.repartition("doc_id", "item_id").selectExpr(
+        "*", "first - item_first AS shift", "posexplode(kinds) AS (at, kind)"
+    )
+    return summarize(
+        project(tokens, "*", place="item_first + at"),
+        *_ALIGNMENT,
+        "place",
+        "kind",
+        "n_tokens",
+        original="min(originals[at])",
+        filler="min(fillers[at])",
+        start="min(start)",
+        end="max(`end`)",
+    )
+
+
 def _consistent(aligned: DataFrame, min_consistency: float) -> DataFrame:
     """Keep the alignments whose slots agree, and those that are copies with a slip or two.
 

@@ -59,6 +59,16 @@ def test_a_leak_is_located_and_its_changed_slots_are_counted(spark):
     assert text[leak.start : leak.end] == RENAMED.rstrip("?")
 
 
+def test_an_instruction_that_all_items_share_is_no_leak_on_its_own(spark):
+    instruction = prose(100, 25)
+    items = [(no, f"{instruction} {prose(no, 10)}") for no in range(40)]
+    variants = [(no, QUESTION.format("Ann", "Bob", "Ann", no, 5, "kg")) for no in range(40, 60)]
+    docs = documents(spark, [instruction, items[7][1], RENAMED])
+    found = by_id(flag_contaminated(docs, benchmark(spark, items + variants)))
+    assert [found[no]["item_ids"] for no in range(3)] == [[], [7], list(range(40, 60))]
+    assert found[1]["coverage"] == 1
+
+
 def test_a_window_does_not_cross_documents(spark):
     docs = documents(spark, ["which river flows", "through the capital"], 1).orderBy("doc_id")
     assert find_leaks(docs, benchmark(spark)).collect() == []
