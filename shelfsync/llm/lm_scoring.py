@@ -8,6 +8,7 @@ gives a base score to compare with.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
 from dataclasses import dataclass
 from functools import partial
 from math import ceil, log10
@@ -37,14 +38,16 @@ class Training:
 
     Its vocabulary, classes and priors always come from all training documents. Gradient steps use
     the ``share`` of them, but no less than about ``min_words`` words. Those are dealt into shards
-    of about ``shard_words``. In each of the ``epochs``, every shard improves the current model in
-    a task of its own, and the results are averaged. The ``rate`` falls linearly over the epochs.
+    of about ``shard_words``, or into ``max_shards`` longer ones. In each of the ``epochs``, every
+    shard improves the current model in a task of its own, and the results are averaged. The
+    ``rate`` falls linearly over the epochs.
     """
 
     shape: Shape = Shape()
     share: float = 0.01
     min_words: int = 800_000
     shard_words: int = 100_000
+    max_shards: int = 4096
     epochs: int = 4
     rate: float = 0.02
 
@@ -144,10 +147,11 @@ def _fit(
 ) -> np.ndarray:
     """Local Adam with parameter averaging; only one set of parameters is ever collected."""
     share = min(1.0, max(training.share, training.min_words / max(words, 1)))
-    shards = max(1, ceil(share * words / training.shard_words))
+    shards = min(ceil(share * words / training.shard_words) or 1, training.max_shards)
     drawn = lessons.where(f"pmod(xxhash64(doc_id, 2), {2**40}) < {ceil(share * 2**40)}")
     sharded = project(drawn, "doc_id", "text", shard=f"pmod(xxhash64(doc_id, 3), {shards})")
-    sharded = materialize(sharded).repartitionById(shards, F.col("shard").cast("int"))
+    dealt = materialize(sharded).repartitionById(shards, F.col("shard").cast("int"))
+    sharded = dealt.sortWithinPartitions(F.xxhash64("doc_id"))
     for epoch in range(training.epochs):
         rate = training.rate * (1 - epoch / training.epochs)
         improve = partial(_improve, model, ranks, rate, epoch)
@@ -163,11 +167,13 @@ def _fit(
 def _improve(
     model: AttentionModel, ranks: bytes, rate: float, seed: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    if held := list(batches):
-        shard = pa.concat_batches(held).sort_by("doc_id")
-        ids, offsets = _encode(Subwords(ranks), *_words(shard["text"]))
-        parameters = model.trained(ids, offsets, rate, seed)
-        yield pa.record_batch({"tokens": [len(ids) + len(shard)], "parameters": [parameters]})
+    subwords, model, tokens = Subwords(ranks), copy(model), 0
+    for batch in portions(batches):
+        ids, offsets = _encode(subwords, *_words(batch["text"]))
+        model.parameters = model.trained(ids, offsets, rate, seed)
+        tokens += len(ids) + len(batch)
+    if tokens:
+        yield pa.record_batch({"tokens": [tokens], "parameters": [model.parameters]})
 
 
 def _score(
