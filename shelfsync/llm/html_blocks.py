@@ -132,18 +132,19 @@ class _Reader(HTMLParser):
             if region.cue == _FURNITURE_CUE and wraps_the_page:
                 region.cue = _NO_CUE
             region.cue = max(region.cue, region.parent.cue)
-        # The headings in an article's own header belong to it.
-        cues = [
-            _ARTICLE_CUE
-            if region.is_header and block["heading"] and region.parent.cue == _ARTICLE_CUE
-            else region.cue
-            for block, region in self._blocks
-        ]
-        strongest = max((cue for cue in cues if cue != _FURNITURE_CUE), default=_NO_CUE)
-        zones = {_FURNITURE_CUE: FURNITURE, strongest: ARTICLE if strongest else UNMARKED}
-        return [
-            block | {"zone": zones.get(cue, OUTSIDE)} for (block, _), cue in zip(self._blocks, cues)
-        ]
+        cues = [_cue_of(block, region) for block, region in self._blocks]
+        words = Counter()
+        for (block, _), cue in zip(self._blocks, cues):
+            words[cue] += (block["words"] - block["linked"]) * (cue != _FURNITURE_CUE)
+        # A cue that covers hardly any of the text marks a title or a teaser, not the article.
+        marking = [cue for cue in (_ARTICLE_CUE, _MAIN_CUE) if 10 * words[cue] > words.total()]
+
+        def zone(cue: int) -> int:
+            if cue == _FURNITURE_CUE:
+                return FURNITURE
+            return (ARTICLE if cue >= marking[0] else OUTSIDE) if marking else UNMARKED
+
+        return [block | {"zone": zone(cue)} for (block, _), cue in zip(self._blocks, cues)]
 
     def _element(self, tag: str, attrs: dict[str, str | None]) -> _Element:
         outer, region = self._open[-1], self._open[-1].region
@@ -176,6 +177,13 @@ class _Reader(HTMLParser):
         self._parts, self._linked = [], 0
 
 
+def _cue_of(block: dict, region: _Region) -> int:
+    """A block has its region's cue, but the headings in an article's own header belong to it."""
+    if region.is_header and block["heading"] and region.parent.cue in (_MAIN_CUE, _ARTICLE_CUE):
+        return region.parent.cue
+    return region.cue
+
+
 def _names(attrs: dict[str, str | None]) -> set[str]:
     labels = " ".join(attrs.get(name) or "" for name in ("class", "id", "role", "itemprop")).split()
     naming = (label for label in labels if not label.startswith(_STATE_PREFIXES))
@@ -185,6 +193,8 @@ def _names(attrs: dict[str, str | None]) -> set[str]:
 def _cue(tag: str, names: set[str]) -> int:
     if tag in _FURNITURE_TAGS or names & _FURNITURE_WORDS:
         return _FURNITURE_CUE
+    if tag == "p" or tag in _HEADINGS:
+        return _NO_CUE
     if names & _ARTICLE_WORDS:
         return _ARTICLE_CUE
     return _MAIN_CUE if names & _MAIN_WORDS else _NO_CUE

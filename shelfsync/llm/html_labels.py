@@ -72,6 +72,19 @@ LAYOUTS = {
         ("paragraph", 41, 0, 0, ARTICLE, True),
         ("address", 10, 0, 0, OUTSIDE, False),
     ],
+    "headline above the article": [
+        ("menu item", 1, 1, 0, FURNITURE, False),
+        ("headline", 7, 0, 1, OUTSIDE, True),
+        ("paragraph", 55, 2, 0, ARTICLE, True),
+        ("paragraph", 26, 0, 0, ARTICLE, True),
+        ("imprint link", 1, 1, 0, OUTSIDE, False),
+    ],
+    "encyclopaedia entry": [
+        ("headline", 2, 0, 1, OUTSIDE, True),
+        ("definition", 19, 4, 0, ARTICLE, True),
+        ("paragraph", 73, 18, 0, ARTICLE, True),
+        ("last edited", 11, 0, 0, OUTSIDE, False),
+    ],
     "bare page": [
         ("headline", 4, 0, 1, ARTICLE, True),
         ("paragraph", 15, 0, 0, ARTICLE, True),

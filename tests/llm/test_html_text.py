@@ -29,6 +29,8 @@ LAYOUTS = [
     f"<form><label>{OTHER}</label></form></div><div class=sidebar><p>{OTHER}</div></div>",
     f"<form>{MENU}<article><header><h1>The news</h1>By me</header><p>{FIRST}<p hidden>{OTHER}"
     f"<p>{SECOND}<p><a href=x>Share this</a></article><p>{OTHER}</form>",
+    f"{MENU}<h1 class=post-title>The news</h1><div id=main><p>{FIRST}<p>{SECOND}</div>"
+    f"<div class=post><a href=n>Next story</a> now</div><div>{OTHER}</div>",
     f"<title>T</title><div>{MENU}</div><div>{STORY}</div><div><a href=i>Imprint</a></div>",
 ]
 
