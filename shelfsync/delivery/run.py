@@ -140,13 +140,14 @@ class SyncRun:
 
     def _refuse_to_overlap(self) -> None:
         """A run has finished a stream once it has stored that stream's carried rows."""
-        folders, label = self._store.folders, self._store.run_label
-        begun = {s: f"{self._store.root}/marks/begun/{s.name}" for s in self._carried}
         for stream, table in self._carried.items():
-            if unfinished := set(folders.names(begun[stream])) - table.labels() - {label}:
+            senders = set(self._store.folders.names(self._senders_folder(stream)))
+            if unfinished := senders - table.labels() - {self._store.run_label}:
                 raise UnfinishedRun(f"Start {min(unfinished)} again, with its run time, to end it.")
-        for folder in begun.values():
-            folders.create(f"{folder}/{label}")
+
+    def _senders_folder(self, stream: Stream) -> str:
+        """Lists the runs that have written requests for the stream's entities."""
+        return f"{self._store.root}/marks/senders/{stream.name}"
 
     def _newest_extractions(self) -> dict[str, int | None]:
         newest = [
@@ -160,7 +161,13 @@ class SyncRun:
             return
         self.plans[entity] = self._finder.plan(entity)
         changes = changes_of(self.plans[entity])
-        build_requests = partial(outbox.requests, entity, changes, self._settings)
+
+        def build_requests() -> DataFrame:
+            built = outbox.requests(entity, changes, self._settings)
+            senders = self._senders_folder(entity.stream)
+            self._store.folders.create(f"{senders}/{self._store.run_label}")
+            return built
+
         requests = self._store.publish(f"outbox/{entity.name}", build_requests)
 
         def deliver() -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame
 
@@ -15,12 +16,17 @@ from shelfsync.operators.frames import project, summarize
 from shelfsync.operators.ordering import number_rows
 from shelfsync.parallel import together
 from shelfsync.settings import Settings
+from shelfsync.sources.staged_tables import StagedTables
 from shelfsync.sources.streams import CUSTOMER_ORDERS, LINKS, PRODUCTS, PURCHASE_ORDERS, Stream
 from shelfsync.storage.store import Store
 
 _GREATEST_SEQUENCE = 2**63 - 1
 
 
+def _topic(step: str, stream: Stream) -> str:
+    return f"responses_{step}/{stream.name}"
+
+
 def _with_prerequisites(streams: Sequence[Stream]) -> list[Stream]:
     """Links need the products, to tell which calls stood in for a refused listing."""
     return list(dict.fromkeys([*streams, PRODUCTS] if LINKS in streams else streams))
@@ -32,11 +38,12 @@ def responses_for(streams: Sequence[Stream], responses: DataFrame) -> DataFrame:
 
 
 class Landed:
-    """The commerce responses that a reader has not taken yet, parsed once for all its streams.
+    """The commerce responses that no finished run has taken yet, parsed once for all streams.
 
-    Each stream has a mark: the last ``response_seq`` that the ``reader`` finished with. A run reads
-    the extractions that have gained a response since, whole, so a page that lands late completes
-    its listing. Failed and malformed final replies are written to folders of their own.
+    Each stream has two marks: the last ``response_seq`` that is in the staged tables, and the last
+    that is synced, which counts for a run that ``syncs``. A run reads the extractions that have
+    gained a response since, whole, so a page that lands late completes its listing. Failed and
+    malformed final replies are written to folders of their own.
     """
 
     def __init__(
@@ -45,12 +52,12 @@ class Landed:
         responses: DataFrame,
         streams: Sequence[Stream],
         settings: Settings,
-        reader: str,
+        syncs: bool = False,
     ):
         self._store, self._streams, self._settings = store, streams, settings
-        self._topics = {stream.name: f"responses_{reader}/{stream.name}" for stream in streams}
-        topics = self._topics.items()
-        self._marks = store.pin("marks", lambda: {name: store.mark(of) for name, of in topics})
+        self._steps = {"synced" if syncs else "staged"}
+        self._staged_up_to = self._pinned_marks("staged")
+        self._marks = self._pinned_marks("synced") if syncs else self._staged_up_to
         self._news = store.pin("news", partial(self._find_news, responses))
         oldest = min((extraction for extraction, _ in self._news.values()), default=None)
         recent = responses_for(streams, responses).where(f"extract_id >= {literal(oldest)}")
@@ -65,12 +72,20 @@ class Landed:
         """Write all the stream's records in those extractions."""
         return stage(self._store, stream, self._replies, self._settings)
 
-    def unseen(self, stream: Stream, records: DataFrame) -> DataFrame:
-        """The records that no earlier run of the reader has had."""
-        mark = self._marks[stream.name]
+    def unstaged(self, stream: Stream, records: DataFrame) -> DataFrame:
+        """The records that no earlier run has appended or skipped."""
+        mark = self._staged_up_to[stream.name]
         return records if mark is None else records.where(f"response_seq > {mark}")
 
-    def as_staged(self, stream: Stream, records: DataFrame, after: DataFrame | None) -> DataFrame:
+    def append(self, stream: Stream, records: DataFrame, tables: StagedTables) -> DataFrame:
+        """Add those records to the stream's staged table, and return them as its rows."""
+        self._steps.add("staged")
+        rows = self.as_staged(stream, self.unstaged(stream, records), after=tables.read(stream))
+        return tables.append(stream, rows)
+
+    def as_staged(
+        self, stream: Stream, records: DataFrame, after: DataFrame | None = None
+    ) -> DataFrame:
         """Records as staged rows, with ``src_seq`` in order of arrival and beyond ``after``'s."""
         spans = project(records, "response_seq", "item_no")
         if after is not None:
@@ -104,13 +119,19 @@ class Landed:
     def finish(self) -> None:
         """Have later runs skip what this one read. Call it once all else is stored."""
         newest = max((last for _, last in self._news.values()), default=None)
-        for topic in self._topics.values():
-            self._store.advance_mark(topic, newest)
+        for step, stream in product(self._steps, self._streams):
+            self._store.advance_mark(_topic(step, stream), newest)
+
+    def _pinned_marks(self, step: str) -> dict[str, int | None]:
+        def look() -> dict[str, int | None]:
+            return {stream.name: self._store.mark(_topic(step, stream)) for stream in self._streams}
+
+        return self._store.pin(f"{step}_up_to", look)
 
     def _find_news(self, responses: DataFrame) -> dict[str, list[int]]:
         """Per stream with new responses: their oldest extraction and their last number."""
         mark = choose("stream_name", {name: literal(mark) for name, mark in self._marks.items()})
-        own = responses.where(is_in("stream_name", self._topics))
+        own = responses.where(is_in("stream_name", self._marks))
         new = own.where(f"coalesce(response_seq > {mark}, true)")
         if None not in self._marks.values():
             new = new.where(f"response_seq > {min(self._marks.values())}")

@@ -40,14 +40,13 @@ def extract_commerce_run(
     """
     store = open_store(spark, store_dir, "extract_commerce", settings)
     responses = read_table(spark, data_dir, "commerce_responses")
-    landed = Landed(store, responses, streams.STREAMS, settings, reader="staged")
+    landed = Landed(store, responses, streams.STREAMS, settings)
     tables = StagedTables(store, data_dir)
 
     def stage_and_measure(stream: Stream) -> DataFrame:
         records = landed.extract(stream)
         if stream in streams.STAGED_STREAMS:
-            new = landed.unseen(stream, records)
-            tables.append(stream, landed.as_staged(stream, new, tables.read(stream)))
+            landed.append(stream, records, tables)
         sizes = {"records": "count(*)", "extractions": "count(DISTINCT extract_id)"}
         return bookmarks.reached_by(stream, records, **sizes)
 
@@ -71,7 +70,7 @@ def extract_next_run(
     """
     store = open_store(spark, store_dir, "extract_next", settings)
     responses = read_table(spark, data_dir, "commerce_responses")
-    landed = Landed(store, responses, streams.STAGED_STREAMS, settings, reader="staged")
+    landed = Landed(store, responses, streams.STAGED_STREAMS, settings)
     tables, trusted = StagedTables(store, data_dir), landed.trusted()
     given = bookmarks.typed(read_optional(spark, data_dir, "stream_bookmarks"))
     # Rows that the store has gained count only through its bookmarks, which may have been held.
@@ -81,13 +80,12 @@ def extract_next_run(
     starts = bookmarks.as_texts(previous)
 
     def append(stream: Stream) -> DataFrame:
-        records = landed.unseen(stream, landed.extract(stream))
+        records = landed.unstaged(stream, landed.extract(stream))
         judged = project(records, "*", behind=bookmarks.is_behind(stream, starts.get(stream.name)))
-        earlier = tables.read(stream)
-        new = tables.append(stream, landed.as_staged(stream, judged.where("NOT behind"), earlier))
+        new = landed.append(stream, judged.where("NOT behind"), tables)
         counts = [
             project(judged, skipped="count_if(behind)"),
-            *_growth(stream, earlier, new),
+            *_growth(stream, tables.read(stream), new),
             bookmarks.reached_by_staged(stream, new.where(trusted[stream])).select("bookmark"),
         ]
         return project(union_all(counts), "*", stream_name=literal(stream.name))

@@ -10,6 +10,7 @@ from shelfsync.functions.sql import choose, literal
 from shelfsync.functions.times import instant
 from shelfsync.operators.frames import project
 from shelfsync.settings import TRIAL, Settings
+from shelfsync.sources.staged_tables import StagedTables
 from shelfsync.sources.streams import STAGED_STREAMS
 from shelfsync.sources.tables import read_table
 from shelfsync.storage.store import Store, open_store
@@ -60,12 +61,11 @@ def incremental_slice(
     Products and purchase orders are left out. They are bookmarked by their creation, so a filter
     would lose their later changes; the sync discards what is unchanged in them.
     """
-    given = read_table(spark, data_dir, "stream_bookmarks")
-    marks = bookmarks.starting_points(given, Store(spark, store_dir))
+    store = Store(spark, store_dir)
+    marks = bookmarks.starting_points(read_table(spark, data_dir, "stream_bookmarks"), store)
+    read = StagedTables(store, data_dir).read
     slices = {
-        stream: bookmarks.within_range(
-            stream, read_table(spark, data_dir, stream.name), marks.get(stream.name), settings
-        )
+        stream: bookmarks.within_range(stream, read(stream), marks.get(stream.name), settings)
         for stream in _INCREMENTAL
         if stream.replication_column == "change_date"
     }

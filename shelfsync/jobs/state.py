@@ -41,10 +41,14 @@ def snapshot_delete(
 ) -> DataFrame:
     """Remove the records that the target has deleted from the snapshots that the sync reads.
 
-    Replies that a sync has already taken for its own answers delete nothing more.
+    Replies that a sync or an earlier run of this job has read delete nothing more, since their
+    records may have been created again.
     """
     store = open_store(spark, store_dir, "snapshot_delete", settings)
     replies = read_table(spark, data_dir, "target_replies")
+    newest = store.pin("newest", lambda: replies.selectExpr("max(reply_seq)").first()[0])
+    if (mark := store.mark("deletes_read")) is not None:
+        replies = replies.where(f"reply_seq > {mark}")
     snapshots = open_snapshots(store, data_dir)
     of_others = replies.where(f"NOT {one_of('entity', (entity.name for entity in ENTITIES))}")
     new = union_all([of_others, *(unread(replies, entity, store) for entity in ENTITIES)])
@@ -53,6 +57,7 @@ def snapshot_delete(
     remaining = store.publish("remaining", delete_keys(before, deleted, ["entity", "remote_id"]))
     for_each(spark, ENTITIES, lambda e: snapshots.forget(e, rows_of(e, deleted), store.run_label))
     sync_everything_next(store)
+    store.advance_mark("deletes_read", newest)
     return remaining.select("entity", "remote_id", "target_id")
 
 

@@ -28,6 +28,7 @@ from shelfsync.plans.entities import ENTITIES, SYNCED_STREAMS, Entity, is_synced
 from shelfsync.plans.snapshots import Snapshots
 from shelfsync.reports.integrity import with_parent_keys
 from shelfsync.settings import TRIAL, Settings
+from shelfsync.sources.staged_tables import StagedTables
 from shelfsync.sources.streams import Stream
 from shelfsync.sources.tables import read_optional, read_table
 from shelfsync.storage.store import Store, open_store
@@ -64,15 +65,26 @@ def _open_run(
     return SyncRun(store, staged, open_snapshots(store, data_dir), target, settings, incremental)
 
 
-def _sync_landed(store: Store, data_dir: str, settings: Settings, target: Target | None) -> SyncRun:
-    """Stage and sync the responses that no finished run has had; then move the bookmarks."""
+def _sync_landed(
+    store: Store,
+    data_dir: str,
+    settings: Settings,
+    target: Target | None,
+    tables: StagedTables | None = None,
+) -> SyncRun:
+    """Sync the responses that no finished run has had; then move the bookmarks.
+
+    Their records are also appended to ``tables``, if those are given.
+    """
     streams = [stream for stream in SYNCED_STREAMS if is_synced(stream, settings)]
     if not streams:
         raise ValueError("Every entity is switched off.")
     responses = read_table(store.spark, data_dir, "commerce_responses")
-    landed = Landed(store, responses, streams, settings, reader="synced")
+    landed = Landed(store, responses, streams, settings, syncs=True)
     extracted = for_each(store.spark, streams, landed.extract)
-    staged = for_each(store.spark, streams, lambda s: landed.as_staged(s, extracted[s], after=None))
+    if tables:
+        for_each(store.spark, streams, lambda s: landed.append(s, extracted[s], tables))
+    staged = for_each(store.spark, streams, lambda s: landed.as_staged(s, extracted[s]))
     run = _open_run(store, data_dir, settings, target, staged, incremental=True)
     run.run()
     if run.is_finished:
@@ -205,11 +217,11 @@ def sync_from_responses(
     """Go from landed responses to the planned changes of all seven entities; nothing is sent."""
     store = open_store(spark, store_dir, "sync_from_responses", settings)
     responses = read_table(spark, data_dir, "commerce_responses")
-    landed = Landed(store, responses, SYNCED_STREAMS, settings, reader="synced")
+    landed = Landed(store, responses, SYNCED_STREAMS, settings, syncs=True)
     snapshots = open_snapshots(store, data_dir)
 
     def stage_and_plan(stream: Stream) -> DataFrame:
-        staged = landed.as_staged(stream, landed.extract(stream), after=None)
+        staged = landed.as_staged(stream, landed.extract(stream))
         finder = ChangeFinder(store, {stream: staged}, snapshots, settings, incremental=True)
         return change_list(finder.plan_all())
 
@@ -230,7 +242,7 @@ def run_scheduled_sync(
     the bookmark of each entity's stream, which is null while the run still waits for answers.
     """
     store = open_store(spark, store_dir, "scheduled_sync", settings)
-    run = _sync_landed(store, data_dir, settings, target)
+    run = _sync_landed(store, data_dir, settings, target, StagedTables(store, data_dir))
     if not run.is_finished:
         return project(run.summary(), "*", bookmark=null(TIME))
     marks = bookmarks.bookmark_table(store)
@@ -250,7 +262,8 @@ def sync_next_run(
 
     That run knows of the first only what the store holds: snapshots and carried rows. Its answers
     are those that ``run_replies`` logs under its id. Returns its changes, each with whether it came
-    from a carried row and whether it was confirmed.
+    from a carried row and whether it was confirmed. The staged tables are left to
+    ``extract_next_run``.
     """
     first = open_store(spark, store_dir, "sync", settings)
     _open_run(first, data_dir, settings).run()

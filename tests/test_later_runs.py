@@ -12,7 +12,7 @@ from shelfsync.delivery.targets import confirm_all
 from shelfsync.jobs import commerce, continuous, incremental, state, sync
 from shelfsync.jobs.inputs import read_snapshots, read_staged, unsynced
 from shelfsync.settings import EXAMPLE
-from shelfsync.sources.streams import PRODUCTS
+from shelfsync.sources.streams import CUSTOMER_ORDERS, PRODUCTS
 from shelfsync.storage.store import Store
 from tests.examples import order, product, purchase, reply, response, stored
 from tests.support import (
@@ -104,6 +104,8 @@ def test_the_bookmark_waits_for_a_missing_page(spark, tmp_path, store_dir):
     assert tick(1) == (2, 1, {0, 1})
     landed.append(product_page(2))
     assert tick(2) == (1, 3, {1})
+    staged = read_staged(Store(spark, store_dir), str(tmp_path), EXAMPLE)[PRODUCTS]
+    assert values_of(staged, "product_number") == ["P1", "P1", "P2", "P3"]
 
 
 def test_extracting_and_then_syncing_equals_the_scheduled_run(spark, tmp_path):
@@ -133,10 +135,10 @@ def test_each_landed_record_is_appended_once_and_bounds_the_next_read(spark, tmp
     assert extract(1) == [(1, 1, 2)]
     landed += [listed(3, 4), listed(5, 5)]
     assert extract(2) == [(1, 1, 3)]
-    table = read_staged(store, str(tmp_path), EXAMPLE)[sync.entities.SELL_ORDERS.stream]
+    table = read_staged(store, str(tmp_path), EXAMPLE)[CUSTOMER_ORDERS]
     assert [row.order_number for row in table.orderBy("src_seq").collect()] == ["O2", "O4", "O5"]
-    assert incremental.incremental_slice(spark, str(tmp_path)).count() == 1
-    assert incremental.incremental_slice(spark, str(tmp_path), EXAMPLE, store.root).isEmpty()
+    due = incremental.incremental_slice(spark, str(tmp_path), EXAMPLE, store.root)
+    assert [moment.day for moment in values_of(due, "change_date")] == [5]
 
 
 def test_finished_extractions_are_skipped_until_a_record_is_deleted(spark, tmp_path, store_dir):
@@ -150,6 +152,7 @@ def test_finished_extractions_are_skipped_until_a_record_is_deleted(spark, tmp_p
     assert values_of(state.snapshot_delete(spark, data, day(2), store_dir), "remote_id") == ["Q"]
     summary = sync.sync_all_entities(spark, data, day(3, **PRODUCTS_ONLY), store_dir, confirm_all)
     assert values_of(summary.where("created > 0"), "created", "planned_updates") == [(1, 0)]
+    assert state.snapshot_delete(spark, data, day(4), store_dir).count() == 2
 
 
 def test_a_repair_has_lost_records_created_and_found_ones_updated(spark, tmp_path, store_dir):
