@@ -9,10 +9,13 @@ import pytest
 
 from shelfsync.delivery.run import UnfinishedRun
 from shelfsync.delivery.targets import confirm_all
+from shelfsync.extract.staging import Landed
 from shelfsync.jobs import commerce, continuous, incremental, state, sync
 from shelfsync.jobs.inputs import read_snapshots, read_staged, unsynced
 from shelfsync.settings import EXAMPLE
+from shelfsync.sources.staged_tables import StagedTables
 from shelfsync.sources.streams import CUSTOMER_ORDERS, PRODUCTS
+from shelfsync.sources.tables import read_table
 from shelfsync.storage.store import Store
 from tests.examples import order, product, purchase, reply, response, stored
 from tests.support import (
@@ -141,6 +144,14 @@ def test_each_landed_record_is_appended_once_and_bounds_the_next_read(spark, tmp
     assert [moment.day for moment in values_of(due, "change_date")] == [5]
 
 
+def test_records_keep_their_order_however_far_apart_their_replies_are(spark, tmp_path, store):
+    pages = [product_page(2, response_seq=2**63 - 1), product_page(1, response_seq=-5)]
+    data = write_tables(tmp_path, commerce_responses=pages, products=[product("P0", src_seq=40)])
+    landed = Landed(store, read_table(spark, data, "commerce_responses"), [PRODUCTS], EXAMPLE)
+    rows = landed.append(PRODUCTS, landed.extract(PRODUCTS), StagedTables(store, data))
+    assert values_of(rows, "product_number", "src_seq") == [("P1", 41), ("P2", 42)]
+
+
 def test_finished_extractions_are_skipped_until_a_record_is_deleted(spark, tmp_path, store_dir):
     tables = {"products": [product("P"), product("Q", extract_id=2)]}
     data, reader = write_tables(tmp_path, **tables), Store(spark, store_dir, "reader")

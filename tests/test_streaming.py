@@ -1,5 +1,7 @@
 """Streaming results do not depend on batch sizes, arrival order or repeated batches."""
 
+import json
+from datetime import UTC, datetime
 from functools import partial
 from inspect import signature
 from pathlib import Path
@@ -8,18 +10,28 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfsync.__main__ import JOBS
+from shelfsync.delivery.targets import confirm_all
 from shelfsync.jobs.inputs import open_snapshots
-from shelfsync.plans.entities import BUY_ORDER_LINES, BUY_ORDERS, RECEIPT_LINES
+from shelfsync.plans.entities import BUY_ORDER_LINES, BUY_ORDERS, PRODUCTS, RECEIPT_LINES
+from shelfsync.plans.snapshots import Snapshots
 from shelfsync.settings import EXAMPLE
 from shelfsync.sources.tables import read_table, watch_table
 from shelfsync.streaming.extraction import OrdersWithDetails, ReportLines
 from shelfsync.streaming.live_tables import DailyReportCounts, DeliveryStatus, LatestAvailability
 from shelfsync.streaming.replay import replay
-from shelfsync.streaming.sync import MirrorSync
-from tests.examples import product, purchase, stored
+from shelfsync.streaming.sync import DeliveringSync, MirrorSync
+from tests.examples import product, purchase, reply, stored
 from tests.model import OPEN_COLUMNS, model_of, sync
 from tests.model.values import group, pick
-from tests.support import assert_same_rows, load_tables, rows_of, sample_dir, write_tables
+from tests.support import (
+    assert_same_rows,
+    load_tables,
+    rows_of,
+    sample_dir,
+    write_table,
+    write_tables,
+    written,
+)
 
 ORDER_FREE_JOBS = {
     "stream_extract_report_rows": ("commerce_responses", partial(ReportLines, settings=EXAMPLE)),
@@ -130,3 +142,24 @@ def test_a_sync_stream_refuses_rows_of_an_extraction_that_is_done(spark, tmp_pat
     data = write_tables(tmp_path, products=[*rows, product("late")])
     with pytest.raises(ValueError, match="extract_id 1"):
         JOBS["stream_sync_products"](spark, data, EXAMPLE, store_dir)
+
+
+def test_a_backlog_is_cut_into_batches(spark, tmp_path, store):
+    for no in range(2):
+        write_table(tmp_path / f"in/{no}.parquet", "target_replies", [reply("a", "b", "POST", 500)])
+    job = DeliveryStatus(store)
+    query = job.start(watch_table(spark, f"{tmp_path}/in", "target_replies", files_per_batch=1))
+    query.awaitTermination()
+    assert (len(query.recentProgress), job.table().first().attempts) == (2, 2)
+
+
+def test_a_live_stream_stamps_requests_with_the_present_time(spark, tmp_path, store):
+    write_table(tmp_path / "in/0.parquet", "products", [product("P")])
+    began = datetime.now(UTC).replace(microsecond=0)
+    job = DeliveringSync(store, PRODUCTS.stream, Snapshots(store), EXAMPLE, lambda _: confirm_all)
+    query = job.start(watch_table(spark, f"{tmp_path}/in", "products"), every="1 second")
+    query.processAllAvailable()
+    query.stop()
+    sent = json.loads(written(spark, store.root, "outbox/products").first().payload)
+    stamp = datetime.fromisoformat(sent["data"]["attributes"]["remoteDataSyncedToDate"])
+    assert began <= stamp <= datetime.now(UTC)
