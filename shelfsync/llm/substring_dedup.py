@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfsync.functions.sql import let, struct
 from shelfsync.llm.batches import as_lists, offsets_of, portions, ranges, run_starts, utf8
-from shelfsync.llm.corpus import identified, materialize, sieve
+from shelfsync.llm.corpus import identified, materialize, sieve, use_small_batches
 from shelfsync.llm.prefix_free import Parser, hash_strings
 from shelfsync.operators.frames import project, summarize, union_all
 
@@ -65,6 +65,7 @@ def remove_repeated_passages(
     Neither changes the result.
     """
     docs = identified(docs, "binary(coalesce(text, '')) AS text")
+    use_small_batches(docs.sparkSession)
     with _shuffle_files_released(docs.sparkSession):
         parser = Parser(min_bytes)
         shared = materialize(_shared_phrases(docs, parser, hot_phrases))
@@ -113,7 +114,7 @@ def _tally_triggers(
     One phrase stands for all that share its trigger in the portion. The others are known to be
     shared: they get the count 0 and go to any shard, so that a hot trigger crowds none.
     """
-    for batch in portions(batches, 8 * 2**20):
+    for batch in portions(batches, 4 * 2**20):
         data, offsets = utf8(batch["text"])
         text, starts, _ = parser.triggers(data, offsets)
         triggers, place = parser.trigger_hashes(data, starts), np.arange(len(starts))
