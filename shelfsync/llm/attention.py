@@ -17,7 +17,9 @@ from shelfsync.llm.batches import offsets_of, ranges, row_sums
 # Fills a window where its text has not begun or has ended.
 _EMPTY = -1
 _SCORE_LIMIT = 30
-_WINDOWS_AT_ONCE = 1024
+_WINDOWS_AT_ONCE = 4096
+# Scoring passes over its working arrays often, so each is kept small enough for the cache.
+_CELLS_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
@@ -82,15 +84,8 @@ class AttentionModel:
         """The probability of each text: that of all its tokens, and of ending after them."""
         inputs, targets, window_offsets = self.windows(ids, offsets)
         weights, sums = self._named(self.parameters), np.zeros(len(inputs))
-        for at in range(0, len(inputs), _WINDOWS_AT_ONCE):
-            some = slice(at, at + _WINDOWS_AT_ONCE)
-            states, wanted = self._forward(weights, inputs[some])[-1], targets[some].ravel()
-            logs = np.zeros(len(wanted), np.float32)
-            for name, choices, rows, chosen in self._softmaxes(wanted):
-                logits = _logits(weights, name, choices, states[rows])
-                picked = logits[chosen, np.arange(len(chosen))]
-                logs[rows] += picked - np.log(np.exp(logits, out=logits).sum(axis=0))
-            logs[wanted == _EMPTY] = 0
+        for some in _pieces(len(inputs), _WINDOWS_AT_ONCE):
+            logs = self._log_likelihoods(weights, inputs[some], targets[some].ravel())
             sums[some] = logs.reshape(-1, self.shape.stride).sum(axis=1)
         shares = row_sums(self._log_share[ids], offsets) + self._log_share[self._end]
         return (row_sums(sums, window_offsets) + shares) / np.log(10)
@@ -103,9 +98,8 @@ class AttentionModel:
         order = np.random.default_rng(seed).permutation(len(inputs))
         parameters = self.parameters.copy()
         mean, square = np.zeros((2, len(parameters)), parameters.dtype)
-        for step, at in enumerate(range(0, len(order), batch_windows), 1):
-            some = order[at : at + batch_windows]
-            slope = self.gradient(parameters, inputs[some], targets[some])
+        for step, some in enumerate(_pieces(len(order), batch_windows), 1):
+            slope = self.gradient(parameters, inputs[order[some]], targets[order[some]])
             # The tiny offsets keep unused weights' moments from decaying into slow subnormals.
             mean += 0.1 * (slope + 1e-20 - mean)
             square += 0.01 * (slope * slope + 1e-12 - square)
@@ -137,11 +131,12 @@ class AttentionModel:
         share = ((wanted != _EMPTY) / np.count_nonzero(wanted != _EMPTY)).astype(states.dtype)
         d_states = np.zeros_like(states)
         for name, choices, rows, chosen in self._softmaxes(wanted):
-            errors = np.exp(_logits(weights, name, choices, states[rows]))
+            asking = states.take(rows, axis=0)
+            errors = np.exp(_logits(weights, name, choices, asking))
             errors /= errors.sum(axis=0)
             errors[chosen, np.arange(len(chosen))] -= 1
             errors *= share[rows]
-            slopes[name][choices] = errors @ states[rows]
+            slopes[name][choices] = errors @ asking
             slopes[f"{name}_bias"][choices] = errors.sum(axis=1)
             d_states[rows] += errors.T @ weights[name][choices]
 
@@ -168,6 +163,21 @@ class AttentionModel:
         np.add.at(slopes["embedding"].ravel(), cells.ravel(), d_seen.ravel())
         return gradient
 
+    def _log_likelihoods(
+        self, weights: dict[str, np.ndarray], inputs: np.ndarray, wanted: np.ndarray
+    ) -> np.ndarray:
+        """The natural logarithm of each target symbol's probability; 0 for an empty place."""
+        windows = _pieces(len(inputs), _CELLS_AT_ONCE // (2 * self.shape.stride**2))
+        states = np.concatenate([self._forward(weights, inputs[few])[-1] for few in windows])
+        logs = np.zeros(len(wanted), np.float32)
+        for name, choices, rows, chosen in self._softmaxes(wanted):
+            for few in _pieces(len(rows), _CELLS_AT_ONCE // len(weights[name][choices])):
+                logits = _logits(weights, name, choices, states.take(rows[few], axis=0))
+                picked = logits[chosen[few], np.arange(logits.shape[1])]
+                logs[rows[few]] += picked - np.log(np.exp(logits, out=logits).sum(axis=0))
+        logs[wanted == _EMPTY] = 0
+        return logs
+
     def _named(self, flat: np.ndarray) -> dict[str, np.ndarray]:
         bounds = offsets_of([np.prod(dimensions) for dimensions in self._layout.values()])
         parts = zip(self._layout.items(), np.split(flat, bounds[1:-1]))
@@ -188,7 +198,7 @@ class AttentionModel:
         stride, width = self.shape.stride, self.shape.width
         seen = weights["embedding"].take(inputs, axis=0, mode="clip")
         own = seen[:, stride:].reshape(-1, width)
-        scores = (own @ self._pairing(weights)).reshape(-1, stride, width) @ seen.mT
+        scores = (own @ self._pairing(weights)).reshape(-1, stride, width) @ seen.mT.copy()
         np.exp(scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores), out=scores)
         distances, visible = self._distances()
         scores *= np.exp(weights["distance"][distances]) * visible
@@ -196,14 +206,14 @@ class AttentionModel:
         sums = scores.reshape(-1, 2 * stride) @ np.ones((2 * stride, 1), scores.dtype)
         context = (scores @ seen).reshape(-1, width) / sums
         mixed = own + context @ weights["value"]
-        active = np.maximum(mixed @ weights["expand"], 0)
+        active = (mixed @ weights["expand"]).clip(0, np.inf)
         return seen, own, scores, sums, context, mixed, active, mixed + active @ weights["contract"]
 
     def _softmaxes(self, wanted: np.ndarray) -> Iterator[tuple]:
         """Each softmax that is needed: its weights, their rows, its tokens and their choices."""
         wanted = np.maximum(wanted, 0)
         classes = self._class[wanted]
-        yield "class", slice(None), slice(None), classes
+        yield "class", slice(None), np.arange(len(wanted)), classes
         order, bounds = np.argsort(classes, kind="stable"), offsets_of(np.bincount(classes))
         for group in np.flatnonzero(np.diff(bounds)):
             first, last = self._class_bounds[group : group + 2]
@@ -211,6 +221,11 @@ class AttentionModel:
             yield "symbol", slice(first, last), rows, wanted[rows] - first
 
 
+def _pieces(count: int, size: int) -> Iterator[slice]:
+    size = max(size, 1)
+    return (slice(at, at + size) for at in range(0, count, size))
+
+
 def _logits(
     weights: dict[str, np.ndarray], name: str, choices: slice, states: np.ndarray
 ) -> np.ndarray:

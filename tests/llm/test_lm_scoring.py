@@ -1,3 +1,4 @@
+import tracemalloc
 from collections import Counter
 from math import log10
 
@@ -42,6 +43,23 @@ def test_batched_windows_score_like_one_token_at_a_time():
     assert model.log10_probabilities(IDS, OFFSETS) == pytest.approx(expected, rel=1e-5)
 
 
+def test_the_size_of_the_pieces_changes_no_score(monkeypatch):
+    model = random_model([9, 7, 5, 4, 3, 2, 1, 6], Shape(4, 6, 3, symbols=7, classes=3))
+    whole = model.log10_probabilities(IDS, OFFSETS)
+    monkeypatch.setattr("shelfsync.llm.attention._WINDOWS_AT_ONCE", 3)
+    monkeypatch.setattr("shelfsync.llm.attention._CELLS_AT_ONCE", 5)
+    assert model.log10_probabilities(IDS, OFFSETS) == pytest.approx(whole, rel=1e-6)
+
+
+def test_a_long_text_of_rare_subwords_needs_little_memory():
+    model, rare = AttentionModel(np.append(np.zeros(5_000), 1)), np.arange(20_000) % 4_000
+    tracemalloc.start()
+    (score,) = model.log10_probabilities(rare, np.array([0, len(rare)]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.isfinite(score) and peak < 16 * 2**20
+
+
 def test_the_probabilities_of_all_texts_add_up_to_one():
     model = AttentionModel(np.array([3.0, 2, 0, 1, 200]), Shape(4, 6, 2, symbols=4, classes=2))
     model.parameters += np.random.default_rng(2).normal(0, 0.2, len(model.parameters))
