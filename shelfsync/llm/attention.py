@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import log
 
 import numpy as np
 
@@ -17,6 +18,7 @@ from shelfsync.llm.batches import offsets_of, ranges, row_sums
 # Fills a window where its text has not begun or has ended.
 _EMPTY = -1
 _SCORE_LIMIT = 30
+_BITS_PER_NAT = 1 / log(2)
 _WINDOWS_AT_ONCE = 4096
 # Scoring passes over its working arrays often, so each is kept small enough for the cache.
 _CELLS_AT_ONCE = 2**16
@@ -83,12 +85,12 @@ class AttentionModel:
     def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The probability of each text: that of all its tokens, and of ending after them."""
         inputs, targets, window_offsets = self.windows(ids, offsets)
-        weights, sums = self._named(self.parameters), np.zeros(len(inputs))
+        tables, sums = self._folded(), np.zeros(len(inputs))
         for some in _pieces(len(inputs), _WINDOWS_AT_ONCE):
-            logs = self._log_likelihoods(weights, inputs[some], targets[some].ravel())
+            logs = self._log2_likelihoods(tables, inputs[some], targets[some].ravel())
             sums[some] = logs.reshape(-1, self.shape.stride).sum(axis=1)
         shares = row_sums(self._log_share[ids], offsets) + self._log_share[self._end]
-        return (row_sums(sums, window_offsets) + shares) / np.log(10)
+        return (row_sums(sums, window_offsets) / _BITS_PER_NAT + shares) / log(10)
 
     def trained(
         self, ids: np.ndarray, offsets: np.ndarray, rate: float, seed: int, batch_windows: int = 64
@@ -163,21 +165,61 @@ class AttentionModel:
         np.add.at(slopes["embedding"].ravel(), cells.ravel(), d_seen.ravel())
         return gradient
 
-    def _log_likelihoods(
-        self, weights: dict[str, np.ndarray], inputs: np.ndarray, wanted: np.ndarray
+    def _folded(self) -> dict[str, np.ndarray]:
+        """The weights, with all that scoring can work out before it sees a text.
+
+        Queries and values are tables by symbol, biases are a last column, and logits are in bits.
+        """
+        weights, (distances, visible) = self._named(self.parameters), self._distances()
+        outputs = {
+            name: np.column_stack([weights[name], weights[f"{name}_bias"]]) * _BITS_PER_NAT
+            for name in ("class", "symbol")
+        }
+        attention = {
+            "query": weights["embedding"] @ self._pairing(weights) * _BITS_PER_NAT,
+            "value": weights["embedding"] @ weights["value"],
+            "distance": np.exp(weights["distance"][distances]) * visible,
+        }
+        return weights | attention | outputs
+
+    def _log2_likelihoods(
+        self, tables: dict[str, np.ndarray], inputs: np.ndarray, wanted: np.ndarray
     ) -> np.ndarray:
-        """The natural logarithm of each target symbol's probability; 0 for an empty place."""
-        windows = _pieces(len(inputs), _CELLS_AT_ONCE // (2 * self.shape.stride**2))
-        states = np.concatenate([self._forward(weights, inputs[few])[-1] for few in windows])
-        logs = np.zeros(len(wanted), np.float32)
+        """The binary logarithm of each target symbol's probability; 0 for an empty place."""
+        stride, width = self.shape.stride, self.shape.width
+        states = np.ones((len(wanted), width + 1), self.parameters.dtype)
+        for few in _pieces(len(inputs), _CELLS_AT_ONCE // (2 * stride**2)):
+            states[few.start * stride : few.stop * stride, :-1] = self._states(tables, inputs[few])
+        logs = np.zeros(len(wanted), states.dtype)
         for name, choices, rows, chosen in self._softmaxes(wanted):
-            for few in _pieces(len(rows), _CELLS_AT_ONCE // len(weights[name][choices])):
-                logits = _logits(weights, name, choices, states.take(rows[few], axis=0))
-                picked = logits[chosen[few], np.arange(logits.shape[1])]
-                logs[rows[few]] += picked - np.log(np.exp(logits, out=logits).sum(axis=0))
+            outputs = tables[name][choices]
+            for few in _pieces(len(rows), _CELLS_AT_ONCE // len(outputs)):
+                logits = outputs @ states.take(rows[few], axis=0).T
+                logits -= logits.max(axis=0)
+                tokens = np.arange(logits.shape[1])
+                picked = logits.take(chosen[few].astype(np.intp) * len(tokens) + tokens)
+                logs[rows[few]] += picked - np.log2(np.exp2(logits, out=logits).sum(axis=0))
         logs[wanted == _EMPTY] = 0
         return logs
 
+    def _states(self, tables: dict[str, np.ndarray], inputs: np.ndarray) -> np.ndarray:
+        """The states that ``_forward`` ends in, without keeping what a gradient would need."""
+        stride, limit = self.shape.stride, _SCORE_LIMIT * _BITS_PER_NAT
+
+        def look_up(name: str, symbols: np.ndarray) -> np.ndarray:
+            return tables[name].take(symbols, axis=0, mode="clip")
+
+        scores = look_up("query", inputs[:, stride:]) @ look_up("embedding", inputs).mT.copy()
+        np.exp2(scores.clip(-limit, limit, out=scores), out=scores)
+        scores *= tables["distance"]
+        scores[inputs[:, 0] == _EMPTY, :, :stride] = 0
+        states = (scores @ look_up("value", inputs)).reshape(-1, self.shape.width)
+        states /= scores.reshape(-1, 2 * stride) @ np.ones((2 * stride, 1), scores.dtype)
+        states += look_up("embedding", inputs[:, stride:].ravel())
+        active = states @ tables["expand"]
+        states += active.clip(0, np.inf, out=active) @ tables["contract"]
+        return states
+
     def _named(self, flat: np.ndarray) -> dict[str, np.ndarray]:
         bounds = offsets_of([np.prod(dimensions) for dimensions in self._layout.values()])
         parts = zip(self._layout.items(), np.split(flat, bounds[1:-1]))

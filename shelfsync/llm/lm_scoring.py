@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync.llm.attention import AttentionModel, Shape
-from shelfsync.llm.batches import as_lists, offsets_of, portions, row_sums
+from shelfsync.llm.batches import as_lists, offsets_of, portions, ranges, row_sums
 from shelfsync.llm.corpus import materialize, texts
 from shelfsync.llm.subwords import Subwords, read_vocabulary
 from shelfsync.operators.frames import project, summarize
@@ -67,8 +67,9 @@ def score_documents(
     alone. Repeated rows count each time in training. Without any training row, ``base_score`` is
     0 and all subwords are equally likely.
 
-    The counts of the ``common_words`` most frequent words, ties in alphabetical order, go to the
-    tasks. Only the other words are shuffled to theirs, so no frequent word crowds a partition.
+    The counts and subwords of the ``common_words`` most frequent words, ties in alphabetical order,
+    go to the tasks. Only the other words are tokenised there and shuffled to their counts, so no
+    frequent word crowds a partition.
     """
     docs = texts(docs, f"coalesce({held_out}, false) AS held_out")
     lessons, ranks = docs.where("NOT held_out"), read_vocabulary(vocabulary)
@@ -81,8 +82,8 @@ def score_documents(
 
     short = counts.where(f"octet_length(word) <= {_LONGEST_COMMON_WORD}")
     common = short.orderBy(F.desc("n"), "word").limit(common_words).toArrow()
-    scored = docs.mapInArrow(partial(_score, model, ranks, common.combine_chunks()), _SCORED)
-    scored = materialize(scored)
+    lexicon = _Lexicon(common, Subwords(ranks))
+    scored = materialize(docs.mapInArrow(partial(_score, model, ranks, lexicon), _SCORED))
     rare = project(scored, "doc_id", word="explode(rare)").join(counts, "word")
     rare = summarize(rare, "doc_id", n_rare="count(*)", rare_sum="sum(log10(n + 1))")
     figures = {name: f"max({name})" for name in scored.columns if name not in ("doc_id", "rare")}
@@ -102,6 +103,27 @@ def score_documents(
     )
 
 
+class _Lexicon:
+    """The common words, with the subwords and the add-one log count of each."""
+
+    def __init__(self, common: pa.Table, subwords: Subwords):
+        self._words = common["word"].combine_chunks()
+        self._ids, self._lengths = _spell(subwords, self._words)
+        self.log_counts = np.append(np.log10(common["n"].to_numpy() + 1), 0)
+
+    def read(
+        self, subwords: Subwords, words: pa.DictionaryArray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The entry of each word, -1 if it is rare, and what ``_encode`` returns."""
+        entries = pc.index_in(words.dictionary, self._words).fill_null(-1).to_numpy()
+        is_rare, used = entries < 0, words.indices.to_numpy()
+        rare_ids, rare_lengths = _spell(subwords, words.dictionary.filter(is_rare))
+        ids, lengths = np.append(self._ids, rare_ids), np.append(self._lengths, rare_lengths)
+        spelling = np.where(is_rare, len(self._words) + is_rare.cumsum() - 1, entries)
+        starts, lengths = offsets_of(lengths)[spelling].take(used), lengths[spelling].take(used)
+        return entries.take(used), ids.take(ranges(starts, lengths)), offsets_of(lengths)[offsets]
+
+
 def _words(batch: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words of all texts, and their offsets."""
     lists = pc.ascii_split_whitespace(pc.ascii_lower(batch))
@@ -118,6 +140,13 @@ def _encode(
     return subwords.encode_words(pa.DictionaryArray.from_arrays(words.indices, spaced), offsets)
 
 
+def _spell(subwords: Subwords, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The subwords of distinct words, one after the other, and how many each word has."""
+    places = np.arange(len(distinct) + 1)
+    ids, offsets = _encode(subwords, pa.DictionaryArray.from_arrays(places[:-1], distinct), places)
+    return ids, np.diff(offsets).astype(np.int32)
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches, 16 * 2**20):
         words, _ = _words(batch["text"])
@@ -132,10 +161,8 @@ def _subword_counts(counts: DataFrame, ranks: bytes) -> np.ndarray:
         subwords = Subwords(ranks)
         totals = np.zeros(subwords.end)
         for batch in batches:
-            words = batch["word"].dictionary_encode()
-            ids, offsets = _encode(subwords, words, np.arange(len(batch) + 1))
-            uses = np.repeat(batch["n"].to_numpy(), np.diff(offsets))
-            totals += np.bincount(ids, uses, subwords.end)
+            ids, lengths = _spell(subwords, batch["word"])
+            totals += np.bincount(ids, np.repeat(batch["n"].to_numpy(), lengths), subwords.end)
         yield pa.record_batch({"id": np.flatnonzero(totals), "n": totals[totals > 0]})
 
     totals = summarize(counts.mapInArrow(count, "id bigint, n double"), "id", n="sum(n)").toArrow()
@@ -177,15 +204,12 @@ def _improve(
 
 
 def _score(
-    model: AttentionModel, ranks: bytes, common: pa.Table, batches: Iterator[pa.RecordBatch]
+    model: AttentionModel, ranks: bytes, lexicon: _Lexicon, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     subwords = Subwords(ranks)
-    log_counts = np.append(np.log10(common["n"].to_numpy() + 1), 0)
     for batch in portions(batches, 4 * 2**20):
         words, offsets = _words(batch["text"])
-        ids, id_offsets = _encode(subwords, words, offsets)
-        listed = pc.index_in(words.dictionary, common["word"]).fill_null(-1).to_numpy()
-        listed = listed[words.indices.to_numpy()]
+        listed, ids, id_offsets = lexicon.read(subwords, words, offsets)
         rare_offsets = offsets_of(listed < 0)[offsets]
         figures = {
             "doc_id": batch["doc_id"],
@@ -194,7 +218,7 @@ def _score(
             "n_subwords": np.diff(id_offsets) + 1,
             "score": model.log10_probabilities(ids, id_offsets),
             "n_common": np.diff(offsets - rare_offsets),
-            "common_sum": row_sums(log_counts[listed], offsets),
+            "common_sum": row_sums(lexicon.log_counts.take(listed), offsets),
             "rare": as_lists(words.filter(listed < 0).dictionary_decode(), rare_offsets),
         }
         yield pa.record_batch(figures)

@@ -100,6 +100,16 @@ def test_base_scores_of_odd_rows_match_plain_counting(spark):
         assert row.held_out == (row.doc_id % 7 == 0) and -np.inf < row.score < 0
 
 
+def test_common_and_rare_words_are_scored_alike(spark):
+    docs = documents(spark, ["Ünï cödé it's 😀 a a b", "a\u00a0 b " + "long" * 600, None])
+
+    def scores(common_words):
+        found = score_documents(docs, training=Training(epochs=1), common_words=common_words)
+        return [value for row in sorted(found.collect()) for value in row]
+
+    assert scores(3) == pytest.approx(scores(0))
+
+
 def test_attention_beats_subword_frequencies_on_held_out_texts(spark):
     found, subwords = by_id(language_model_scores(spark, sample_dir())), Subwords(read_vocabulary())
 
