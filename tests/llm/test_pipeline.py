@@ -2,7 +2,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
-from tests.llm.support import DOCUMENTS, by_id, documents, prose
+from tests.llm.support import DOCUMENTS, by_id, documents, prose, sample_rows
 from tests.support import files_in, written
 
 ITEM = prose(90, 30)
@@ -47,6 +47,19 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert (cut["text"], cut["n_chars"]) == (prose(1, 200), len(prose(1, 200)))
 
 
+def test_unlearned_languages_go_even_in_the_same_script_and_learned_ones_stay(spark, tmp_path):
+    known = [(row["doc_id"], row["text"], row["lang"]) for row in sample_rows()]
+    # Finnish, Polish and random letters, made up for the test.
+    foreign = [
+        "Nopea ruskea kettu hyppää laiskan koiran yli ja juoksee metsään etsimään ruokaa.",
+        "Szybki brązowy lis przeskakuje nad leniwym psem i biegnie do lasu szukać jedzenia.",
+        prose(1, 80),
+    ]
+    docs = documents(spark, [*known, *enumerate(foreign, 10_000)])
+    kept = by_id(corpus_pipeline.filter_languages(spark, docs, str(tmp_path)))
+    assert set(kept) == {doc_id for doc_id, *_ in known}
+
+
 def test_an_empty_corpus_passes_and_finished_stages_are_not_repeated(spark, tmp_path, store_dir):
     folder = corpus(tmp_path, [])
     assert corpus_pipeline.run(spark, folder, store_dir).collect() == []
