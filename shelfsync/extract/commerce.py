@@ -83,6 +83,7 @@ _PURCHASE_HEADER_PATHS = {
     name: _PURCHASE_DETAIL_PATHS.get(name, (camel_case(name),)) for name in _IN_PURCHASE_HEADER
 }
 _REPORTED_AS = {"row_position": "position"}
+_PARTS = ("page", "detail")
 
 # The columns of the records on a page, where they are not the stream's own.
 _LISTED = {
@@ -162,7 +163,11 @@ def page_sizes(parsed: DataFrame, wanted: Sequence[Stream]) -> DataFrame:
 
 
 def _calls(replies: DataFrame, stream: Stream, kind: str) -> DataFrame:
-    return replies.where(f"stream_name = {literal(stream.name)} AND call_kind = {literal(kind)}")
+    """The stream's replies of one kind, without the parsed parts of other streams."""
+    others = (other.name for other in streams.STREAMS if other is not stream)
+    foreign = {f"{name}_{part}" for name in others for part in _PARTS}
+    calls = replies.where(f"stream_name = {literal(stream.name)} AND call_kind = {literal(kind)}")
+    return project(calls, *(name for name in replies.columns if name not in foreign))
 
 
 def _with_part(replies: DataFrame, stream: Stream, part: str) -> DataFrame:
@@ -265,8 +270,8 @@ def needed_fallbacks(replies: DataFrame) -> DataFrame:
     refused = _calls(replies, streams.LINKS, "list").where("http_status = 400")
     pages = _calls(replies, streams.PRODUCTS, "list")
     affected = look_up(pages, refused.select("extract_id").distinct(), ["extract_id"], "left_semi")
-    listed = _typed_records(affected, streams.PRODUCTS)
-    keys = project(listed, "extract_id", record_key="product_number").where("record_key != ''")
+    listed, number = _records(affected, streams.PRODUCTS), json.text("record.productNumber")
+    keys = project(listed, "extract_id", record_key=number).where("record_key != ''")
     fallbacks = _calls(replies, streams.LINKS, "fallback")
     return look_up(fallbacks, keys.distinct(), ["extract_id", "record_key"], "left_semi")
 

@@ -12,7 +12,7 @@ from shelfsync.extract import audit, bookmarks, commerce
 from shelfsync.extract.platform import JOBS, TENANTS, Platform, PlatformStream, tenant_summary
 from shelfsync.extract.replies import COMMERCE_CALL, final_replies
 from shelfsync.functions.sql import choose, is_in, literal
-from shelfsync.operators.frames import project, summarize
+from shelfsync.operators.frames import gather, project, summarize
 from shelfsync.operators.ordering import number_rows
 from shelfsync.parallel import together
 from shelfsync.settings import Settings
@@ -66,11 +66,11 @@ class Landed:
             final = final_replies(recent, COMMERCE_CALL, partial(store.publish, "superseded"))
             return commerce.parsed_replies(final, _with_prerequisites(streams))
 
-        self._replies = store.publish("responses", parsed, ["outcome"])
+        self._replies = gather(store.publish("responses", parsed, ["outcome"]))
 
     def extract(self, stream: Stream) -> DataFrame:
         """Write all the stream's records in those extractions."""
-        return stage(self._store, stream, self._replies, self._settings)
+        return gather(stage(self._store, stream, self._replies, self._settings))
 
     def unstaged(self, stream: Stream, records: DataFrame) -> DataFrame:
         """The records that no earlier run has appended or skipped."""
@@ -163,7 +163,7 @@ def merge_platform_stream(store: Store, platform: Platform, stream: PlatformStre
     """
     table = store.table(f"platform/{stream.name}", stream.key, combine=stream.latest)
     table.merge(store.run_label, platform.table(stream))
-    merged = table.read()
+    merged = gather(table.read())
     if stream is JOBS:
         reached = project(
             merged,

@@ -12,7 +12,7 @@ from shelfsync.extract.staging import Landed, responses_for, stage
 from shelfsync.functions.sql import literal
 from shelfsync.functions.text import is_usable
 from shelfsync.operators.frames import project, summarize, union_all
-from shelfsync.parallel import for_each
+from shelfsync.parallel import for_each, together
 from shelfsync.settings import TRIAL, Settings
 from shelfsync.sources import streams
 from shelfsync.sources.staged_tables import StagedTables
@@ -42,16 +42,15 @@ def extract_commerce_run(
     responses = read_table(spark, data_dir, "commerce_responses")
     landed = Landed(store, responses, streams.STREAMS, settings)
     tables = StagedTables(store, data_dir)
+    extracted = for_each(spark, streams.STREAMS, landed.extract)
 
-    def stage_and_measure(stream: Stream) -> DataFrame:
-        records = landed.extract(stream)
-        if stream in streams.STAGED_STREAMS:
-            landed.append(stream, records, tables)
+    def measure() -> DataFrame:
         sizes = {"records": "count(*)", "extractions": "count(DISTINCT extract_id)"}
-        return bookmarks.reached_by(stream, records, **sizes)
+        measured = (bookmarks.reached_by(*pair, **sizes) for pair in extracted.items())
+        return union_all(measured).repartition(1)
 
-    measured = for_each(spark, streams.STREAMS, stage_and_measure)
-    report = store.publish("report", union_all(measured.values()).repartition(1))
+    appends = (partial(landed.append, s, extracted[s], tables) for s in streams.STAGED_STREAMS)
+    report, *_ = together(spark, partial(store.publish, "report", measure), *appends)
     given = bookmarks.typed(read_optional(spark, data_dir, "stream_bookmarks"))
     marks = bookmarks.bookmark_table(store)
     marks.merge(store.run_label, bookmarks.furthest(union_all([report, given])))

@@ -48,8 +48,21 @@ def listing(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a table that is too small to give each core a split, ahead of costly work on it."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    smallest_split = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if _full_splits(rows) < cores else rows
+
+
+def gather(rows: DataFrame) -> DataFrame:
+    """Undo ``spread`` once the costly work is stored: a task per split of data, not per file.
+
+    Otherwise every later step would run a task, and write a nearly empty file, for each core.
+    """
+    cores, splits = rows.sparkSession.sparkContext.defaultParallelism, _full_splits(rows) + 1
+    return rows.coalesce(splits) if splits < cores else rows
+
+
+def _full_splits(rows: DataFrame) -> int:
+    """How many of the smallest splits that Spark cuts from files the rows would fill."""
+    smallest_split = rows.sparkSession._jsparkSession.sessionState().conf().filesOpenCostInBytes()
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores) if size < cores * smallest_split else rows
+    return size // max(smallest_split, 1)

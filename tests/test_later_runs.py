@@ -14,7 +14,7 @@ from shelfsync.jobs import commerce, continuous, incremental, state, sync
 from shelfsync.jobs.inputs import read_snapshots, read_staged, unsynced
 from shelfsync.settings import EXAMPLE
 from shelfsync.sources.staged_tables import StagedTables
-from shelfsync.sources.streams import CUSTOMER_ORDERS, PRODUCTS
+from shelfsync.sources.streams import CUSTOMER_ORDERS, LINKS, PRODUCTS
 from shelfsync.sources.tables import read_table
 from shelfsync.storage.store import Store
 from tests.examples import order, product, purchase, reply, response, stored
@@ -144,6 +144,14 @@ def test_each_landed_record_is_appended_once_and_bounds_the_next_read(spark, tmp
     assert [moment.day for moment in values_of(due, "change_date")] == [5]
 
 
+def test_a_small_run_appends_one_file_and_copies_no_other_streams_fields(spark, store):
+    responses = read_table(spark, sample_dir(), "commerce_responses")
+    landed = Landed(store, responses, [LINKS], EXAMPLE)
+    rows = landed.append(LINKS, landed.extract(LINKS), StagedTables(store, sample_dir()))
+    assert rows.count() > 1 and len(rows.inputFiles()) == 1
+    assert "products_page" not in spark.read.parquet(store.path("fallback_calls")).columns
+
+
 def test_records_keep_their_order_however_far_apart_their_replies_are(spark, tmp_path, store):
     pages = [product_page(2, response_seq=2**63 - 1), product_page(1, response_seq=-5)]
     data = write_tables(tmp_path, commerce_responses=pages, products=[product("P0", src_seq=40)])

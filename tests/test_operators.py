@@ -9,7 +9,7 @@ from statistics import median
 from shelfsync.functions.sql import FLAG, INTEGER, TEXT
 from shelfsync.operators.columns import conform, flatten
 from shelfsync.operators.components import connected_components
-from shelfsync.operators.frames import listing
+from shelfsync.operators.frames import gather, listing, spread
 from shelfsync.operators.merge import key_delta
 from shelfsync.operators.ordering import exact_median, number_rows, unused_ids
 from shelfsync.reports.job_health import failure_streaks
@@ -19,6 +19,16 @@ from tests.support import assert_same_rows, rows_of, values_of
 _NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
+def test_only_a_small_table_is_spread_and_gathered_again(spark, store, configure):
+    rows = spark.range(0, 2_000, 1, 1)
+    assert spread(rows).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    stored = store.publish("dealt", spread(rows))
+    assert gather(stored).rdd.getNumPartitions() == 1
+    assert sorted(values_of(gather(stored), "id")) == list(range(2_000))
+    configure({"spark.sql.files.openCostInBytes": "0"})
+    assert gather(stored) is stored and spread(stored) is stored
+
+
 def test_rows_are_numbered_without_gaps_across_ranges(spark, store, configure):
     configure(_NO_COALESCING)
     rows = spark.range(5000).selectExpr("id % 3 AS band", "id * id AS arrival")
