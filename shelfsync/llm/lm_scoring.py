@@ -11,21 +11,25 @@ from collections.abc import Iterator
 from copy import copy
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, pairwise
 from math import ceil, log10
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync.llm.attention import AttentionModel, Shape
-from shelfsync.llm.batches import as_lists, offsets_of, portions, ranges, row_sums
+from shelfsync.llm.batches import as_lists, offsets_of, portions, ranges, row_sums, run_starts
 from shelfsync.llm.corpus import materialize, texts
 from shelfsync.llm.subwords import Subwords, read_vocabulary
 from shelfsync.operators.frames import project, summarize
 
 _LONGEST_COMMON_WORD = 64
+# A set of parameters is as large as a shard's text, so a task returns one for many shards.
+_SHARDS_PER_TASK = 32
 _SCORED = (
     "doc_id bigint, held_out boolean, n_words bigint, n_subwords bigint, score double,"
     " n_common bigint, common_sum double, rare array<string>"
@@ -36,16 +40,12 @@ _SCORED = (
 class Training:
     """How the attention model is fitted.
 
-    Its vocabulary, classes and priors always come from all training documents. Gradient steps use
-    the ``share`` of them, but no less than about ``min_words`` words. Those are dealt into shards
-    of about ``shard_words``, or into ``max_shards`` longer ones. In each of the ``epochs``, every
-    shard improves the current model in a task of its own, and the results are averaged. The
-    ``rate`` falls linearly over the epochs.
+    All training documents are dealt into shards of about ``shard_words``, or into ``max_shards``
+    longer ones. In each of the ``epochs``, every shard improves its own copy of the current model,
+    and the results are averaged. The ``rate`` falls linearly over the epochs.
     """
 
     shape: Shape = Shape()
-    share: float = 0.01
-    min_words: int = 800_000
     shard_words: int = 100_000
     max_shards: int = 4096
     epochs: int = 4
@@ -173,34 +173,56 @@ def _fit(
     model: AttentionModel, lessons: DataFrame, words: int, ranks: bytes, training: Training
 ) -> np.ndarray:
     """Local Adam with parameter averaging; only one set of parameters is ever collected."""
-    share = min(1.0, max(training.share, training.min_words / max(words, 1)))
-    shards = min(ceil(share * words / training.shard_words) or 1, training.max_shards)
-    drawn = lessons.where(f"pmod(xxhash64(doc_id, 2), {2**40}) < {ceil(share * 2**40)}")
-    sharded = project(drawn, "doc_id", "text", shard=f"pmod(xxhash64(doc_id, 3), {shards})")
-    dealt = materialize(sharded).repartitionById(shards, F.col("shard").cast("int"))
-    sharded = dealt.sortWithinPartitions(F.xxhash64("doc_id"))
-    for epoch in range(training.epochs):
-        rate = training.rate * (1 - epoch / training.epochs)
-        improve = partial(_improve, model, ranks, rate, epoch)
-        results = sharded.mapInArrow(improve, "tokens bigint, parameters array<float>")
-        cells = results.selectExpr("tokens", "posexplode(parameters) AS (cell, value)")
-        means = summarize(cells, "cell", mean="float(sum(double(value) * tokens) / sum(tokens))")
-        averaged = means.toArrow().sort_by("cell")["mean"].to_numpy()
-        if len(averaged):
-            model.parameters = averaged
+    shards = min(ceil(words / training.shard_words) or 1, training.max_shards)
+    cores = lessons.sparkSession.sparkContext.defaultParallelism
+    tasks = min(shards, cores * ceil(shards / (cores * _SHARDS_PER_TASK)))
+    sharded = project(lessons, "doc_id", "text", shard=f"int(pmod(xxhash64(doc_id, 3), {shards}))")
+    dealt = sharded.repartitionById(tasks, F.col("shard") % tasks)
+    dealt = dealt.sortWithinPartitions("shard", F.xxhash64("doc_id"))
+    dealt.persist(StorageLevel.DISK_ONLY)
+    try:
+        for epoch in range(training.epochs):
+            rate = training.rate * (1 - epoch / training.epochs)
+            improve = partial(_improve, model, ranks, rate, epoch)
+            results = dealt.mapInArrow(improve, "tokens bigint, weighted array<double>")
+            cells = results.selectExpr("tokens", "posexplode(weighted) AS (cell, value)")
+            means = summarize(cells, "cell", mean="float(sum(value) / sum(tokens))")
+            averaged = means.toArrow().sort_by("cell")["mean"].to_numpy()
+            if len(averaged):
+                model.parameters = averaged
+    finally:
+        dealt.unpersist()
     return model.parameters
 
 
 def _improve(
     model: AttentionModel, ranks: bytes, rate: float, seed: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    subwords, model, tokens = Subwords(ranks), copy(model), 0
-    for batch in portions(batches):
-        ids, offsets = _encode(subwords, *_words(batch["text"]))
-        model.parameters = model.trained(ids, offsets, rate, seed)
-        tokens += len(ids) + len(batch)
-    if tokens:
-        yield pa.record_batch({"tokens": [tokens], "parameters": [model.parameters]})
+    """The sum of the parameters that each shard arrives at, weighted by its tokens."""
+    subwords, weighted, total = Subwords(ranks), np.zeros(len(model.parameters)), 0
+    for shard in _shards(batches):
+        own, tokens = copy(model), 0
+        for batch in portions(shard):
+            ids, offsets = _encode(subwords, *_words(batch["text"]))
+            own.parameters = own.trained(ids, offsets, rate, seed)
+            tokens += len(ids) + len(batch)
+        weighted += tokens * own.parameters.astype(np.float64)
+        total += tokens
+    if total:
+        yield pa.record_batch({"tokens": [total], "weighted": [weighted]})
+
+
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """The rows of each shard, batched alike whichever other shards are in its task."""
+    runs = (
+        batch[int(low) : int(high)]
+        for batch in batches
+        for low, high in pairwise(
+            [*np.flatnonzero(run_starts(batch["shard"].to_numpy())), len(batch)]
+        )
+    )
+    for _, own in groupby(runs, lambda run: run["shard"][0].as_py()):
+        yield pa.Table.from_batches(own).combine_chunks().to_batches()
 
 
 def _score(

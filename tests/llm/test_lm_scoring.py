@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from shelfsync.llm.attention import AttentionModel, Shape
-from shelfsync.llm.lm_scoring import Training, score_documents
+from shelfsync.llm.lm_scoring import Training, _fit, score_documents
 from shelfsync.llm.queries import language_model_scores
 from shelfsync.llm.subwords import Subwords, read_vocabulary
 from tests.llm.support import by_id, documents, sample_and_odd_rows, sample_rows, texts_of
@@ -123,6 +123,25 @@ def test_attention_beats_subword_frequencies_on_held_out_texts(spark):
     assert 0.93 * unigram < sum(row["score"] for row in found.values() if row["held_out"])
 
 
+def test_every_document_of_a_large_corpus_is_trained_on(spark):
+    class Frequencies:
+        """Learns each subword's share of a shard, so the average is its share of all shards."""
+
+        parameters = np.zeros(50_257, np.float32)
+
+        def trained(self, ids, offsets, rate, seed):
+            shares = np.bincount(ids, minlength=50_257) / (len(ids) + len(offsets) - 1)
+            return shares.astype(np.float32)
+
+    ranks, rows = read_vocabulary(), [f" {no}" * (4_000 + 10 * no) for no in range(200)]
+    words = sum(len(text.split()) for text in rows)
+    training = Training(shard_words=20_000, epochs=2)
+    learned = _fit(Frequencies(), documents(spark, rows), words, ranks, training)
+    ids, _ = Subwords(ranks).encode(pa.array(rows))
+    expected = np.bincount(ids, minlength=50_257) / (len(ids) + len(rows))
+    np.testing.assert_allclose(learned, expected, rtol=1e-6)
+
+
 def test_without_training_rows_nothing_is_known(spark):
     (row,) = score_documents(documents(spark, ["a b"]), "true", Training(epochs=1)).collect()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (3, 0, 0, 0)
