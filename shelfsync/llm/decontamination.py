@@ -26,6 +26,7 @@ _WINDOW = (
     "doc_id bigint, template bigint, first bigint, n_tokens bigint, start bigint, end bigint,"
     " fillers array<bigint>, kinds array<tinyint>"
 )
+_ITEM_WINDOW = f"{_WINDOW}, family bigint, reading tinyint"
 _ALIGNMENT = ("doc_id", "item_id", "shift")
 
 
@@ -39,9 +40,10 @@ class Matching:
     its tokens is verbatim. The alignments of a document must cover ``enough_tokens`` of the item,
     or the share ``min_coverage`` of it.
 
-    A window that over ``stock_items`` items share, such as an instruction, is a stock phrase. It
-    adds to an item's coverage but does not make a document a suspect, unless the item has nothing
-    rarer. So a phrase that is common on both sides does not pair every document with every item.
+    Items that differ only in their numbers, units and names are one family, however many they are.
+    A window that over ``stock_items`` families share, such as an instruction, is a stock phrase. It
+    adds to an item's coverage but is no leak on its own, unless the item has nothing rarer in that
+    reading, or under ``min_tokens`` outside stock phrases. So a whole item is always a suspect.
     """
 
     window: int = 8
@@ -51,6 +53,10 @@ class Matching:
     enough_tokens: int = 20
     stock_items: int = 10
 
+    def is_enough(self) -> str:
+        """The condition on ``coverage`` and on the number of ``matched`` tokens."""
+        return f"coverage >= {self.min_coverage} OR matched >= {self.enough_tokens}"
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per document and item of ``benchmark`` (``item_id``, ``text``) that it holds.
@@ -63,11 +69,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     use_small_batches(docs.sparkSession)
     items = texts(project(benchmark, "text", doc_id="item_id"))
     items = summarize(items, "text", doc_id="min(doc_id)")
-    known = materialize(items.mapInArrow(partial(_item_windows, matching), _WINDOW))
+    known = materialize(items.mapInArrow(partial(_item_windows, matching), _ITEM_WINDOW))
     sizes = [size for (size,) in known.selectExpr("size(kinds)").distinct().collect()]
     scan = partial(_document_windows, _template_filter(known), sizes)
     candidates = materialize(texts(docs).mapInArrow(scan, _WINDOW).drop("kinds", "n_tokens"))
-    aligned = _aligned_tokens(candidates, known, matching.stock_items)
+    aligned = _aligned_tokens(candidates, materialize(_wanted(known, matching)), matching)
     covered = summarize(
         _consistent(aligned, matching.min_consistency),
         "doc_id",
@@ -88,8 +94,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
         start="min(start)",
         end="max(`end`)",
     )
-    enough = f"coverage >= {matching.min_coverage} OR matched >= {matching.enough_tokens}"
-    return leaks.where(enough).drop("matched")
+    return leaks.where(matching.is_enough()).drop("matched")
 
 
 def flag_contaminated(
@@ -117,22 +122,61 @@ def flag_contaminated(
     )
 
 
-def _aligned_tokens(candidates: DataFrame, known: DataFrame, stock_items: int) -> DataFrame:
-    """Each token of an item, its ``original``, beside the ``filler`` that a suspect has there."""
-    holders = summarize(known, "template", holders="count(DISTINCT doc_id)")
-    wanted = project(
+def _wanted(known: DataFrame, matching: Matching) -> DataFrame:
+    """The items' windows, the ``places`` that each covers, and whether it ``is_telling``."""
+    holders = summarize(known, "template", holders="count(DISTINCT family)")
+    counted = project(
         look_up(known, holders, ["template"]),
+        "*",
+        places="sequence(first, first + size(kinds) - 1)",
+        is_stock=f"holders > {matching.stock_items}",
+    )
+    stock = summarize(counted, "doc_id", n_stock=_count_places("if(is_stock, places, NULL)"))
+    is_rarest = "holders = min(holders) OVER (PARTITION BY doc_id, reading)"
+    return project(
+        counted.join(stock, "doc_id"),
+        "family",
         "template",
         "kinds",
         "n_tokens",
+        "places",
         item_id="doc_id",
         item_first="first",
         originals="fillers",
-        is_telling=f"holders <= greatest({stock_items}, min(holders) OVER (PARTITION BY doc_id))",
+        is_telling=f"NOT is_stock OR {is_rarest} OR n_tokens - n_stock < {matching.min_tokens}",
+    )
+
+
+def _suspects(candidates: DataFrame, wanted: DataFrame, matching: Matching) -> DataFrame:
+    """Each ``template`` that a document shares with a ``family`` of which it may hold an item.
+
+    No item is covered further than its family, so this loses none, and a document that shares
+    just a phrase with a large family is not paired with each of its items.
+    """
+    outlines = summarize(
+        wanted, "family", "template", "places", "n_tokens", is_telling="bool_or(is_telling)"
+    )
+    shared = summarize(
+        candidates.join(materialize(outlines), "template"),
+        "doc_id",
+        "family",
+        is_telling="bool_or(is_telling)",
+        matched=_count_places("places"),
+        coverage=f"{_count_places('places')} / max(n_tokens)",
+        templates="collect_set(template)",
     )
-    wanted = materialize(wanted)
-    suspects = candidates.join(wanted.where("is_telling"), "template").select("doc_id", "item_id")
-    matched = suspects.distinct().join(wanted, "item_id").join(candidates, ["doc_id", "template"])
+    likely = shared.where("is_telling").where(matching.is_enough())
+    return project(likely, "doc_id", "family", template="explode(templates)")
+
+
+def _count_places(places: str) -> str:
+    return f"size(array_distinct(flatten(collect_set({places}))))"
+
+
+def _aligned_tokens(candidates: DataFrame, wanted: DataFrame, matching: Matching) -> DataFrame:
+    """Each token of an item, its ``original``, beside the ``filler`` that a suspect has there."""
+    held = _suspects(candidates, wanted, matching).join(candidates, ["doc_id", "template"])
+    matched = held.join(wanted, ["family", "template"])
     tokens = matched.repartition("doc_id", "item_id").selectExpr(
         "*", "first - item_first AS shift", "posexplode(kinds) AS (at, kind)"
     )
@@ -185,12 +229,16 @@ def _item_windows(
     for batch in portions(batches):
         tokens = Tokens(batch["text"], typed)
         own_size = np.minimum(np.diff(tokens.offsets), matching.window)[tokens.text]
+        families = tokens.text_hashes()[tokens.text]
         for with_names in (False, True):
             words = np.append(0, np.cumsum(tokens.kinds(with_names) == WORD))
             for size, hashes in tokens.window_hashes(with_names, sizes):
                 firsts = tokens.within_text(np.flatnonzero(own_size[: len(hashes)] == size), size)
                 firsts = firsts[3 * (words[firsts + size] - words[firsts]) >= size]
-                yield _windows(batch, tokens, with_names, size, hashes, firsts)
+                windows = _windows(batch, tokens, with_names, size, hashes, firsts)
+                windows = windows.append_column("family", pa.array(families[firsts]))
+                readings = np.full(len(firsts), with_names, np.int8)
+                yield windows.append_column("reading", pa.array(readings))
 
 
 def _document_windows(

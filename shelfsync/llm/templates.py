@@ -62,12 +62,18 @@ class Tokens:
         """The kinds under one of two readings; that without names does not depend on case."""
         return self.kind if with_names else self.kind * (self.kind != NAME)
 
+    def text_hashes(self) -> np.ndarray:
+        """The hash of each text's whole template, in the reading with names."""
+        places = (np.arange(len(self.text)) - self.offsets[self.text]).astype(np.uint64)
+        hashes = np.zeros(len(self.offsets) - 1, np.uint64)
+        np.add.at(hashes, self.text, mix(self._canonical(True) + mix(places + 1)))
+        return hashes.view(np.int64)
+
     def window_hashes(
         self, with_names: bool, sizes: Sequence[int]
     ) -> Iterator[tuple[int, np.ndarray]]:
         """For each size, the hash of the template of that many tokens from every token on."""
-        kinds = self.kinds(with_names)
-        canonical = np.where(kinds == WORD, self.value, kinds.astype(np.uint64))
+        canonical = self._canonical(with_names)
         hashes = np.full(len(canonical) + 1, 1 + with_names, np.uint64)
         for size in range(1, max(sizes, default=0) + 1):
             hashes = hashes[:-1] * _BASE + canonical[size - 1 :]
@@ -78,6 +84,10 @@ class Tokens:
         """Those of the windows that do not reach into the next text."""
         return firsts[self.text[firsts] == self.text[firsts + size - 1]]
 
+    def _canonical(self, with_names: bool) -> np.ndarray:
+        kinds = self.kinds(with_names)
+        return np.where(kinds == WORD, self.value, kinds.astype(np.uint64))
+
 
 def typed_words() -> tuple[np.ndarray, np.ndarray]:
     """The sorted values of the words that are numbers or units, and their kinds."""

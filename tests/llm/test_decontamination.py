@@ -69,6 +69,23 @@ def test_an_instruction_that_all_items_share_is_no_leak_on_its_own(spark):
     assert found[1]["coverage"] == 1
 
 
+def test_a_renamed_copy_is_caught_however_many_items_share_its_template(spark):
+    names = prose(11, 30).title().split()
+    items = [(no, QUESTION.format(name, "Bob", name, 12, 5, "kg")) for no, name in enumerate(names)]
+    swapped = QUESTION.format("Cy", "Di", "Di", 9, 2, "cups")
+    docs = documents(spark, [RENAMED, swapped, RENAMED[:60]])
+    for count in (10, 11, 30):
+        found = by_id(flag_contaminated(docs, benchmark(spark, items[:count])))
+        assert [found[no]["item_ids"] for no in range(3)] == [list(range(count)), [], []]
+        assert (found[0]["coverage"], found[0]["changed_slots"]) == (1, 7 * count)
+
+
+def test_a_question_that_many_items_share_but_for_a_word_is_no_stock_phrase(spark):
+    items = [(no, f"{ORIGINAL} {prose(no, 1)}") for no in range(12)]
+    found = by_id(flag_contaminated(documents(spark, [ORIGINAL, RENAMED]), benchmark(spark, items)))
+    assert [found[no]["item_ids"] for no in range(2)] == [list(range(12))] * 2
+
+
 def test_a_window_does_not_cross_documents(spark):
     docs = documents(spark, ["which river flows", "through the capital"], 1).orderBy("doc_id")
     assert find_leaks(docs, benchmark(spark)).collect() == []
