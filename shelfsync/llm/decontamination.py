@@ -7,7 +7,7 @@ alignment must be filled consistently: what is one value in the item is one valu
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame
 
 from shelfsync.llm.batches import as_lists, portions
 from shelfsync.llm.corpus import identified, materialize, texts, use_small_batches
-from shelfsync.llm.templates import NAME, WORD, Tokens, typed_words
+from shelfsync.llm.templates import (
+    LITERAL,
+    NAME,
+    WITH_NAMES,
+    WITHOUT_NAMES,
+    WORD,
+    Tokens,
+    typed_words,
+)
 from shelfsync.operators.frames import project, summarize
 from shelfsync.operators.lookup import look_up
 
@@ -34,7 +42,8 @@ _ALIGNMENT = ("doc_id", "item_id", "shift")
 class Matching:
     """When a document counts as holding an item.
 
-    Windows have ``window`` tokens, at least a third of them fixed words. A shorter item is one
+    Windows have ``window`` tokens. If under a third of them are fixed words, the template would fit
+    any row of figures, so the numbers and units must match literally. A shorter item is one
     window, unless it has under ``min_tokens``, too few to tell it from ordinary text. An alignment
     counts if the share ``min_consistency`` of its slots agree with each other, or if that share of
     its tokens is verbatim. The alignments of a document must cover ``enough_tokens`` of the item,
@@ -70,7 +79,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     items = texts(project(benchmark, "text", doc_id="item_id"))
     items = summarize(items, "text", doc_id="min(doc_id)")
     known = materialize(items.mapInArrow(partial(_item_windows, matching), _ITEM_WINDOW))
-    sizes = [size for (size,) in known.selectExpr("size(kinds)").distinct().collect()]
+    sizes = dict(summarize(known, "reading", sizes="collect_set(size(kinds))").collect())
     scan = partial(_document_windows, _template_filter(known), sizes)
     candidates = materialize(texts(docs).mapInArrow(scan, _WINDOW).drop("kinds", "n_tokens"))
     aligned = _aligned_tokens(candidates, materialize(_wanted(known, matching)), matching)
@@ -230,35 +239,36 @@ def _item_windows(
         tokens = Tokens(batch["text"], typed)
         own_size = np.minimum(np.diff(tokens.offsets), matching.window)[tokens.text]
         families = tokens.text_hashes()[tokens.text]
-        for with_names in (False, True):
-            words = np.append(0, np.cumsum(tokens.kinds(with_names) == WORD))
-            for size, hashes in tokens.window_hashes(with_names, sizes):
+        for reading in (WITHOUT_NAMES, WITH_NAMES, LITERAL):
+            words = np.append(0, np.cumsum(tokens.kinds(reading) == WORD))
+            for size, hashes in tokens.window_hashes(reading, sizes):
                 firsts = tokens.within_text(np.flatnonzero(own_size[: len(hashes)] == size), size)
-                firsts = firsts[3 * (words[firsts + size] - words[firsts]) >= size]
-                windows = _windows(batch, tokens, with_names, size, hashes, firsts)
+                is_wordy = 3 * (words[firsts + size] - words[firsts]) >= size
+                firsts = firsts[~is_wordy if reading == LITERAL else is_wordy]
+                windows = _windows(batch, tokens, reading, size, hashes, firsts)
                 windows = windows.append_column("family", pa.array(families[firsts]))
-                readings = np.full(len(firsts), with_names, np.int8)
+                readings = np.full(len(firsts), reading, np.int8)
                 yield windows.append_column("reading", pa.array(readings))
 
 
 def _document_windows(
-    bitmap: np.ndarray, sizes: Sequence[int], batches: Iterator[pa.RecordBatch]
+    bitmap: np.ndarray, sizes: Mapping[int, Sequence[int]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     typed = typed_words()
     for batch in portions(batches, 2**19):
         tokens = Tokens(batch["text"], typed)
-        for with_names in (False, True):
-            for size, hashes in tokens.window_hashes(with_names, sizes):
+        for reading in sizes:
+            for size, hashes in tokens.window_hashes(reading, sizes[reading]):
                 bits = hashes & _FILTER_BITS - 1
                 passed = np.flatnonzero(bitmap.take(bits >> 6) >> (bits & 63) & 1)
                 firsts = tokens.within_text(passed, size)
-                yield _windows(batch, tokens, with_names, size, hashes, firsts)
+                yield _windows(batch, tokens, reading, size, hashes, firsts)
 
 
 def _windows(
     batch: pa.RecordBatch,
     tokens: Tokens,
-    with_names: bool,
+    reading: int,
     size: int,
     hashes: np.ndarray,
     firsts: np.ndarray,
@@ -273,6 +283,6 @@ def _windows(
         "start": tokens.start[firsts],
         "end": tokens.end[firsts + size - 1],
         "fillers": as_lists(tokens.value[members].view(np.int64), bounds),
-        "kinds": as_lists(tokens.kinds(with_names)[members], bounds),
+        "kinds": as_lists(tokens.kinds(reading)[members], bounds),
     }
     return pa.record_batch(windows)

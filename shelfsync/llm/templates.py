@@ -11,6 +11,8 @@ import pyarrow as pa
 from shelfsync.llm.batches import find, mix, offsets_of, owners
 
 WORD, NUMBER, UNIT, NAME = range(4)
+# What a reading takes for placeholders: numbers and units, those and names, or nothing.
+WITHOUT_NAMES, WITH_NAMES, LITERAL = range(3)
 
 # English number words and units of measure, money and time.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen
@@ -58,23 +60,21 @@ class Tokens:
             entry = find(values, self.value[likely])
             self.kind[likely[entry >= 0]] = kinds[entry[entry >= 0]]
 
-    def kinds(self, with_names: bool) -> np.ndarray:
-        """The kinds under one of two readings; that without names does not depend on case."""
-        return self.kind if with_names else self.kind * (self.kind != NAME)
+    def kinds(self, reading: int) -> np.ndarray:
+        """The kinds under a reading; only that with names has any, and so depends on case."""
+        return self.kind if reading == WITH_NAMES else self.kind * (self.kind != NAME)
 
     def text_hashes(self) -> np.ndarray:
         """The hash of each text's whole template, in the reading with names."""
         places = (np.arange(len(self.text)) - self.offsets[self.text]).astype(np.uint64)
         hashes = np.zeros(len(self.offsets) - 1, np.uint64)
-        np.add.at(hashes, self.text, mix(self._canonical(True) + mix(places + 1)))
+        np.add.at(hashes, self.text, mix(self._canonical(WITH_NAMES) + mix(places + 1)))
         return hashes.view(np.int64)
 
-    def window_hashes(
-        self, with_names: bool, sizes: Sequence[int]
-    ) -> Iterator[tuple[int, np.ndarray]]:
+    def window_hashes(self, reading: int, sizes: Sequence[int]) -> Iterator[tuple[int, np.ndarray]]:
         """For each size, the hash of the template of that many tokens from every token on."""
-        canonical = self._canonical(with_names)
-        hashes = np.full(len(canonical) + 1, 1 + with_names, np.uint64)
+        canonical = self._canonical(reading)
+        hashes = np.full(len(canonical) + 1, 1 + reading, np.uint64)
         for size in range(1, max(sizes, default=0) + 1):
             hashes = hashes[:-1] * _BASE + canonical[size - 1 :]
             if size in sizes:
@@ -84,8 +84,10 @@ class Tokens:
         """Those of the windows that do not reach into the next text."""
         return firsts[self.text[firsts] == self.text[firsts + size - 1]]
 
-    def _canonical(self, with_names: bool) -> np.ndarray:
-        kinds = self.kinds(with_names)
+    def _canonical(self, reading: int) -> np.ndarray:
+        if reading == LITERAL:
+            return self.value
+        kinds = self.kinds(reading)
         return np.where(kinds == WORD, self.value, kinds.astype(np.uint64))
 
 

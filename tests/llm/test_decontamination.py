@@ -86,6 +86,16 @@ def test_a_question_that_many_items_share_but_for_a_word_is_no_stock_phrase(spar
     assert [found[no]["item_ids"] for no in range(2)] == [list(range(12))] * 2
 
 
+def test_items_of_mostly_numbers_and_units_are_matched_literally(spark):
+    items = [(1, "What is 12 + 7 * 3 - 5 + 2 + 8?"), (2, "3 kg + 40 g + 2 lb")]
+    copies = [f"{prose(1, 9)} {text} {prose(2, 9)}" for _, text in items]
+    others = ["What is 13 + 6 * 4 - 1 + 9 + 7?", "3 km + 40 m + 2 ft"]
+    docs = documents(spark, [*copies, copies[0].upper(), *others])
+    found = by_id(flag_contaminated(docs, benchmark(spark, items)))
+    assert [found[no]["item_ids"] for no in range(5)] == [[1], [2], [1], [], []]
+    assert (found[0]["coverage"], found[0]["changed_slots"]) == (1, 0)
+
+
 def test_a_window_does_not_cross_documents(spark):
     docs = documents(spark, ["which river flows", "through the capital"], 1).orderBy("doc_id")
     assert find_leaks(docs, benchmark(spark)).collect() == []
