@@ -68,16 +68,17 @@ class Policy:
     """What is protected, and when a term tells too much about it.
 
     ``protected`` names entities beside the patterns, such as people or diagnoses, in any case. A
-    term occurs with an entity if it is among the ``reach`` terms on either side, up to the next
-    match of the same pattern. It reveals the entity if that happens in ``min_documents`` or more
-    and it carries the share ``max_disclosure`` of the entity's information. Such a term is
+    term occurs with an entity if it stands anywhere in the same document, outside the entities. It
+    reveals the entity if that happens in ``min_documents`` or more and it carries the share
+    ``max_disclosure`` of the entity's information. A rare word does so by chance, so one that other
+    documents use too must occur with the entity in ``min_support`` documents. A revealing term is
     generalised to its first ``stem_length`` characters and ``*``, or removed if that still tells.
     """
 
     protected: Sequence[str] = ()
-    reach: int = 10
     min_documents: int = 2
-    max_disclosure: float = 0.99
+    min_support: int = 5
+    max_disclosure: float = 0.95
     stem_length: int = 3
 
 
@@ -97,20 +98,11 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     mentions = materialize(find_entities(docs, policy))
     terms = materialize(revealing_terms(docs, mentions, policy))
     entities = project(mentions, "doc_id", "kind", *_PLACE, replacement="'<' || upper(kind) || '>'")
-    edits = materialize(_edits(union_all([entities, _term_spans(docs, terms)])))
-    gap = "substring(data, edit.after + 1, greatest(edit.byte_start - edit.after, 0))"
-    edited = f"array_join(transform(edits, edit -> string({gap}) || edit.replacement), '')"
-    rebuilt = let("data", "binary(text)", f"{edited} || string(substring(data, edited_to + 1))")
-    return project(
-        docs.join(edits, "doc_id", "left"),
-        "doc_id",
-        text=f"if(edits IS NULL, text, {rebuilt})",
-        spans="coalesce(spans, array())",
-    )
+    return _rewritten(docs, union_all([entities, _term_spans(docs, terms)]))
 
 
 def find_entities(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """One row per mention: ``doc_id``, ``kind``, its place, the ``entity`` and the terms ``near``.
+    """One row per mention: ``doc_id``, ``kind``, its place and the ``entity``.
 
     An entity is the hash of its value in one spelling, so intermediate tables do not hold it.
     """
@@ -118,35 +110,34 @@ def find_entities(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     if names := sorted(filter(None, policy.protected), key=len, reverse=True):
         spelled = "|".join("".join(rf"\x{{{ord(c):x}}}" for c in name) for name in names)
         kinds["protected"] = _Kind(f"(?iu)(?<!{_TERM_CHARACTER})(?:{spelled})(?!{_TERM_CHARACTER})")
-    before = f"slice(reverse({_terms('gaps[at]')}), 1, {policy.reach})"
-    after = f"slice({_terms('gaps[at + 1]')}, 1, {policy.reach})"
-    found = _matches(texts(docs), kinds, near=f"concat({before}, {after})")
+    found = _matches(texts(docs), kinds)
     valid = found.where(choose("kind", {name: kind.valid for name, kind in kinds.items()}))
     entity = f"xxhash64(kind, if(kind IN ('card', 'phone'), {_DIGITS}, lower(value)))"
-    return project(valid, "doc_id", "kind", *_PLACE, "near", "copies", entity=entity)
+    return project(valid, "doc_id", "kind", *_PLACE, "copies", entity=entity)
 
 
 def revealing_terms(docs: DataFrame, mentions: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each ``term`` that reveals an entity, its greatest ``disclosure`` and its ``replacement``."""
     docs = texts(docs)
+    rest = _rewritten(docs, project(mentions, "doc_id", "kind", *_PLACE, replacement="' '"))
     stem = f"left(term, {policy.stem_length}) || '*'"
 
     def with_stems(terms: str) -> str:
         return f"explode({let('own', terms, f'array_union(own, transform(own, term -> {stem}))')})"
 
-    per_document = summarize(mentions, "entity", "doc_id", n="max(copies)")
-    near = project(mentions, "entity", "doc_id", "copies", term=with_stems("near"))
-    pairs = summarize(near, "entity", "term", "doc_id", n="max(copies)")
-    together = summarize(pairs, "entity", "term", n_both="sum(n)")
+    mentioned = materialize(_recurring(mentions, policy.min_documents))
+    beside = rest.join(mentioned, "doc_id", "left_semi")
+    pairs = project(beside, "doc_id", term=with_stems(_terms("text"))).join(mentioned, "doc_id")
+    together = summarize(pairs, "entity", "n_entity", "term", n_both="count(*)")
     together = materialize(together.where(f"n_both >= {policy.min_documents}"))
 
-    uses = sieve(project(docs, term=with_stems(_terms("text"))), together, "term")
+    uses = sieve(project(rest, term=with_stems(_terms("text"))), together, "term")
     counted = look_up(together, summarize(uses, "term", n_term="count(*)"), ["term"], "inner")
-    counted = look_up(counted, summarize(per_document, "entity", n_entity="sum(n)"), ["entity"])
+    counted = counted.where(f"n_both = n_term OR n_both >= {policy.min_support}")
     total = f"{docs.count()}D"
     # An entity that every document mentions has no information to give away.
     information = f"ln({total} / n_entity)"
-    share = f"try_divide({information} + ln(least(n_both / n_term, 1)), {information})"
+    share = f"try_divide({information} + ln(n_both / n_term), {information})"
     telling = summarize(counted, "term", disclosure=f"max({share})")
     telling = materialize(telling.where(f"disclosure >= {policy.max_disclosure}"))
 
@@ -156,15 +147,28 @@ def revealing_terms(docs: DataFrame, mentions: DataFrame, policy: Policy = Polic
     return project(judged, "term", "disclosure", replacement=f"if({is_safe}, stem, '')")
 
 
+def _recurring(mentions: DataFrame, min_documents: int) -> DataFrame:
+    """Each ``doc_id`` of the entities that enough documents mention, and their number ``n_entity``.
+
+    Entities of the very same documents are revealed by the same terms, so one stands for them all.
+    The copies of a directory then do not pair each of its addresses with each of its terms.
+    """
+    per_document = summarize(mentions, "entity", "doc_id", n="max(copies)")
+    counted = summarize(per_document, "entity", n_entity="sum(n)", ids="bit_xor(xxhash64(doc_id))")
+    recurring = counted.where(f"n_entity >= {min_documents}")
+    chosen = summarize(recurring, "ids", "n_entity", entity="min(entity)").drop("ids")
+    return look_up(per_document.drop("n"), chosen, ["entity"], "inner")
+
+
 def _terms(text: str) -> str:
     return f"transform(regexp_extract_all({text}, {literal(_TERM)}, 0), word -> lower(word))"
 
 
-def _matches(docs: DataFrame, kinds: Mapping[str, _Kind], **extras: str) -> DataFrame:
+def _matches(docs: DataFrame, kinds: Mapping[str, _Kind]) -> DataFrame:
     """Every match of every kind, with its ``value`` and its place in code points and in bytes.
 
     Splitting by a pattern gives the gaps between its matches, and running sums of both lengths
-    give the places. ``extras`` may use ``gaps`` and ``at``, the index of the gap before a match.
+    give the places.
     """
     lists = []
     for name, kind in kinds.items():
@@ -175,7 +179,6 @@ def _matches(docs: DataFrame, kinds: Mapping[str, _Kind], **extras: str) -> Data
             value="value",
             chars="length(gaps[at]) + length(value)",
             bytes="octet_length(gaps[at]) + octet_length(value)",
-            **extras,
         )
         each = f"transform(regexp_extract_all(text, {pattern}, 0), (value, at) -> {match})"
         matches = let("gaps", f"split(text, {pattern})", each)
@@ -203,6 +206,20 @@ def _term_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return candidates.join(terms, "term").select("doc_id", "kind", *_PLACE, "replacement")
 
 
+def _rewritten(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each row's ``text`` with every span exchanged for its ``replacement``, and its ``spans``."""
+    edits = materialize(_edits(spans))
+    gap = "substring(data, edit.after + 1, greatest(edit.byte_start - edit.after, 0))"
+    edited = f"array_join(transform(edits, edit -> string({gap}) || edit.replacement), '')"
+    rebuilt = let("data", "binary(text)", f"{edited} || string(substring(data, edited_to + 1))")
+    return project(
+        docs.join(edits, "doc_id", "left"),
+        "doc_id",
+        text=f"if(edits IS NULL, text, {rebuilt})",
+        spans="coalesce(spans, array())",
+    )
+
+
 def _edits(spans: DataFrame) -> DataFrame:
     """Per document, its ``spans`` and the ``edits`` that rebuild its text up to ``edited_to``."""
     in_order = "PARTITION BY doc_id ORDER BY start, kind = 'term', `end` DESC, kind"
