@@ -81,7 +81,7 @@ class Manifest:
         return top.digest if top else None
 
     def subroots(self) -> DataFrame:
-        """Each ``section`` with its ``n_rows`` and ``subroot``, to see where two datasets differ."""
+        """Each ``section`` with its ``n_rows`` and ``subroot``, to see where datasets differ."""
         joined = self._sections.join(self._lower.roots, "tree")
         return project(joined, "section", n_rows="width", subroot="digest")
 
@@ -104,8 +104,8 @@ class Manifest:
         shown = project(self._hashed(docs), "leaf", key=key)
         extremes = summarize(shown, "key", lowest="min(leaf)", highest="max(leaf)")
         paired = look_up(project(self._leaves, "*", key=key), extremes, ["key"])
-        compared = project(paired, *self._leaves.columns, shown="if(lowest = leaf, highest, lowest)")
-        proven = self._with_proofs(compared, "shown")
+        differing = "if(lowest = leaf, highest, lowest)"
+        proven = self._with_proofs(project(paired, *self._leaves.columns, shown=differing), "shown")
         folded = project(proven, "* EXCEPT (shown)", folded_root=fold("shown", "proof"))
         return project(folded, "*", verified="folded_root <=> root")
 
