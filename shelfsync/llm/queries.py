@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsync.functions.sql import is_in
+from shelfsync.llm.byte_bpe import decode_documents, encode_documents
 from shelfsync.llm.corpus import identified, read_corpus
 from shelfsync.llm.decontamination import flag_contaminated
 from shelfsync.llm.html_text import (
@@ -126,5 +127,15 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contaminated(read_corpus(spark, data_dir), benchmark)
 
 
+def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens, and digests of its ids and of what they decode to."""
+    figures = (
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(concat_ws(' ', CAST(token_ids AS array<string>)), 256) AS ids_sha256",
+    )
+    decoded = decode_documents(encode_documents(read_corpus(spark, data_dir)), carry=figures)
+    return project(decoded, "* EXCEPT (decoded)", decoded_sha256="sha2(decoded, 256)")
+
+
 def _fold(folds: int, fold: int) -> str:
     return f"crc32(binary(string(doc_id))) % {folds} = {fold}"
