@@ -61,8 +61,12 @@ def gather(rows: DataFrame) -> DataFrame:
     return rows.coalesce(splits) if splits < cores else rows
 
 
+def size_in_bytes(rows: DataFrame) -> int:
+    """Spark's estimate; for a plain scan, the size of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def _full_splits(rows: DataFrame) -> int:
     """How many of the smallest splits that Spark cuts from files the rows would fill."""
     smallest_split = rows.sparkSession._jsparkSession.sessionState().conf().filesOpenCostInBytes()
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size // max(smallest_split, 1)
+    return size_in_bytes(rows) // max(smallest_split, 1)

@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfsync.functions.sql import struct, when
 from shelfsync.operators.dedup import keep_first
-from shelfsync.operators.frames import project, union_all
+from shelfsync.operators.frames import derive, project, size_in_bytes, union_all
 from shelfsync.operators.merge import delete_keys, upsert
+from shelfsync.storage import buckets
 from shelfsync.storage.folders import Folders
 
 PATCHES_PER_REWRITE = 8
+# Patches are only folded into one until they have grown to this share of the table.
+_REWRITE_SHARE = 0.25
+_BUCKET_COUNT = "_buckets"
 
 
 class _Version(NamedTuple):
@@ -21,13 +27,21 @@ class _Version(NamedTuple):
     label: str
 
 
+class _Stored(NamedTuple):
+    rows: DataFrame
+    buckets: int = 1
+
+
 class KeyedTable:
     """A table with one row per key and a single writer.
 
     Each merge adds a folder. Most hold only the merged rows (a patch), so a small batch costs
-    little however large the table is; after a few patches the table is written in full again.
+    little however large the table is; once patches add up, the table is written in full again.
     Readers see whole versions only, and a frame that was read stays valid after later merges.
 
+    A table larger than one task's split is bucketed by its key. ``attach`` and ``matching`` then
+    shuffle only the rows that they are given, and open only the buckets of a small batch's keys.
+
     Args:
         seed: The content before the first merge.
         combine: Reduces stored and incoming rows to one per key, in any grouping and order.
@@ -57,10 +71,61 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as of its last complete merge."""
+        return self._patched(*self._parts(self._versions()))
+
+    def before(self, label: str) -> DataFrame:
+        """The table as it was before the merge with this label."""
+        earlier = list(takewhile(lambda version: version.label != label, self._versions()))
+        if earlier or self._seed is not None:
+            return self._patched(*self._parts(earlier))
+        return self.read().limit(0)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows whose keys are among those of ``rows``."""
+        base, patches = self._parts(self._versions())
+        keys = rows.select(*self._key)
+        own = [patch.join(keys, self._key, "left_semi") for patch in self._as_one(patches)]
+        narrowed = base._replace(rows=self._narrowed(base, keys))
+        return self._patched(narrowed, [self._dealt(patch, base) for patch in own])
+
+    def attach(
+        self, rows: DataFrame, name: str, columns: Sequence[str], within: DataFrame | None = None
+    ) -> DataFrame:
+        """Add each row's stored columns as the struct ``name``; null for an unknown key.
+
+        Rows are joined to the full version and to the patches in turn, since a union of those
+        would lose the bucketing. ``within`` has all the rows' keys, if they are few of the table's.
+        """
+        if self._combine:
+            raise ValueError("The patches of a table that combines rows are no whole rows.")
         base, patches = self._parts(self._versions())
-        if base is None:
-            raise FileNotFoundError(f"Nothing has been merged into {self._path} yet.")
-        return self._patched(base, patches)
+        whole = base.rows if within is None else self._narrowed(base, within.select(*self._key))
+        value = struct(*columns)
+        stored = project(whole, *self._key, **{name: value})
+        joined = self._dealt(rows, base).join(stored, self._key, "left")
+        for patch in self._as_one(patches):
+            newer = project(patch, *self._key, "_deleted", _newer=when("NOT _deleted", value))
+            patched = {name: f"if(_deleted IS NULL, {name}, _newer)"}
+            joined = derive(joined.join(self._dealt(newer, base), self._key, "left"), **patched)
+        return joined.drop("_deleted", "_newer")
+
+    def is_bucketed(self) -> bool:
+        return self._parts(self._versions())[0].buckets > 1
+
+    def version(self) -> int:
+        """A number that grows with every merge; 0 before the first."""
+        return max((int(version.number) for version in self._versions()), default=0)
+
+    def changed_since(self, number: int | None) -> DataFrame:
+        """The rows whose keys were merged after that version; after a rewrite, all others too."""
+        later = [version for version in self._versions() if int(version.number) > (number or 0)]
+        if not number or any(version.kind == "full" for version in later):
+            return self.read()
+        if not later:
+            return self.read().limit(0)
+        merged = self._folded([self._open(version).rows for version in later])
+        rows = merged.where("NOT _deleted").drop("_deleted")
+        return self.matching(rows) if self._combine else rows
 
     def has(self, label: str) -> bool:
         """Whether the merge with this label is already part of the table."""
@@ -80,16 +145,22 @@ class KeyedTable:
             raise ValueError("A table that combines rows takes no deletes.")
         if self.has(label):
             return
-        versions = self._versions()
+        if not (versions := self._versions()):
+            first = rows if self._seed is None else self._merged(self._seed, rows, deletes)
+            if first is not None:
+                self.replace(label, first)
+                self._bucket_if_large(label)
+            return
         base, patches = self._parts(versions)
-        if versions and len(patches) < PATCHES_PER_REWRITE:
+        if len(patches) < PATCHES_PER_REWRITE:
             self._add("patch", label, self._patch(rows, deletes))
-        elif versions and self._defers_rewrites:
+            return
+        size, growth = size_in_bytes(base.rows), sum(map(size_in_bytes, patches))
+        if self._defers_rewrites or growth < _REWRITE_SHARE * size:
             self._add("folded", label, self._folded([*patches, self._patch(rows, deletes)]))
-        elif base is not None:
-            self._add("full", label, self._merged(self._patched(base, patches), rows, deletes))
-        elif rows is not None:
-            self._add("full", label, rows)
+        else:
+            merged = self._merged(self._patched(base, patches), rows, deletes)
+            self._add("full", label, merged, size + growth)
 
     def replace(self, label: str, rows: DataFrame) -> None:
         """Make the rows the table's whole content, once per label."""
@@ -100,14 +171,43 @@ class KeyedTable:
         """Write the table in full if a rewrite was deferred."""
         kinds = [version.kind for version in self._versions() if version.kind != "patch"]
         if kinds[-1:] == ["folded"]:
-            self._add("full", "compacted", self.read())
+            base, patches = self._parts(self._versions())
+            size, growth = size_in_bytes(base.rows), sum(map(size_in_bytes, patches))
+            if growth >= _REWRITE_SHARE * size:
+                self._add("full", "compacted", self._patched(base, patches), size + growth)
+
+    def _narrowed(self, base: _Stored, keys: DataFrame) -> DataFrame:
+        if base.buckets == 1:
+            return base.rows.join(keys, self._key, "left_semi")
+        # No task of a bucketed join is split, so a hot key must not reach one.
+        pruned = buckets.prune(base.rows, keys, base.buckets)
+        return pruned.join(self._dealt(keys.distinct(), base), self._key, "left_semi")
+
+    def _dealt(self, rows: DataFrame, base: _Stored) -> DataFrame:
+        """Of two sides that are partitioned by the key, Spark would shuffle the coarser."""
+        partitions = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        return rows.repartition(base.buckets, *self._key) if 1 < base.buckets < partitions else rows
+
+    def _as_one(self, patches: list[DataFrame]) -> list[DataFrame]:
+        return [self._folded(patches)] if patches else []
+
+    def _bucket_if_large(self, label: str) -> None:
+        """The size of the first version is known only once it is written."""
+        size = size_in_bytes(self.read())
+        if buckets.bucket_count(self._spark, size) > 1:
+            self._add("full", label, self.read(), size)
+
+    def _add(self, kind: str, label: str, content: DataFrame, size: int = 0) -> None:
+        version = _Version(f"{self.version() + 1:09d}", kind, label)
+        folder, count = self._folder(version), buckets.bucket_count(self._spark, size)
+
+        def write_buckets(draft: str) -> None:
+            buckets.write_bucketed(content, self._folders.uri(draft), self._key, count)
+            self._folders.write_text(f"{draft}/{_BUCKET_COUNT}", str(count))
 
-    def _add(self, kind: str, label: str, content: DataFrame) -> None:
-        number = max((int(version.number) for version in self._versions()), default=0) + 1
-        version = _Version(f"{number:09d}", kind, label)
-        self._folders.write_once(self._folder(version), content.write.parquet)
-        reader = self._spark.read.schema(content.schema)
-        self._opened[version] = reader.parquet(self._folder(version))
+        self._folders.write_once(folder, write_buckets if count > 1 else content.write.parquet)
+        if count == 1:
+            self._opened[version] = _Stored(self._spark.read.schema(content.schema).parquet(folder))
 
     def _versions(self) -> list[_Version]:
         return [_Version(*name.split("-", 2)) for name in self._folders.names(self._path)]
@@ -115,21 +215,29 @@ class KeyedTable:
     def _folder(self, version: _Version) -> str:
         return f"{self._path}/{'-'.join(version)}"
 
-    def _parts(self, versions: list[_Version]) -> tuple[DataFrame | None, list[DataFrame]]:
+    def _parts(self, versions: list[_Version]) -> tuple[_Stored, list[DataFrame]]:
         """The last full version and the patches since."""
         if not versions:
-            return self._seed, []
+            if self._seed is None:
+                raise FileNotFoundError(f"Nothing has been merged into {self._path} yet.")
+            return _Stored(self._seed), []
         last_full = max(at for at, version in enumerate(versions) if version.kind == "full")
         last_folded = max(at for at, version in enumerate(versions) if version.kind != "patch")
         needed = [versions[last_full], *versions[last_folded:]]
         opened = {version: self._open(version) for version in dict.fromkeys(needed)}
         self._opened = dict(opened)
         base, *patches = opened.values()
-        return base, patches
+        return base, [patch.rows for patch in patches]
 
-    def _open(self, version: _Version) -> DataFrame:
-        known = self._opened.get(version)
-        return self._spark.read.parquet(self._folder(version)) if known is None else known
+    def _open(self, version: _Version) -> _Stored:
+        if known := self._opened.get(version):
+            return known
+        folder = self._folder(version)
+        if not self._folders.exists(f"{folder}/{_BUCKET_COUNT}"):
+            return _Stored(self._spark.read.parquet(folder))
+        count = int(self._folders.read_text(f"{folder}/{_BUCKET_COUNT}"))
+        uri = self._folders.uri(folder)
+        return _Stored(buckets.read_bucketed(self._spark, uri, self._key, count), count)
 
     def _merged(
         self, stored: DataFrame, rows: DataFrame | None, deletes: DataFrame | None
@@ -157,14 +265,14 @@ class KeyedTable:
         history = union_all(project(part, "*", _patch=str(no)) for no, part in enumerate(patches))
         return keep_first(history, self._key, "_patch DESC, _deleted").drop("_patch")
 
-    def _patched(self, base: DataFrame, patches: list[DataFrame]) -> DataFrame:
-        """Only the patched keys are regrouped; while they are few, the base is not shuffled."""
+    def _patched(self, base: _Stored, patches: list[DataFrame]) -> DataFrame:
+        """Only the patched keys are regrouped, and a bucketed base is never shuffled."""
         if not patches:
-            return base
+            return base.rows
         touched = union_all(patches).drop("_deleted")
         if self._combine:
-            stored = base.join(touched.select(*self._key), self._key, "left_semi")
+            stored = base.rows.join(touched.select(*self._key), self._key, "left_semi")
             changed = self._combine(union_all([stored, touched]))
         else:
             changed = self._folded(patches).where("NOT _deleted").drop("_deleted")
-        return union_all([delete_keys(base, touched, self._key), changed])
+        return union_all([delete_keys(base.rows, touched, self._key), changed])
