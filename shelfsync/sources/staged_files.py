@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,8 +11,8 @@ from shelfsync.functions.sql import TEXT, struct
 from shelfsync.functions.text import non_empty
 from shelfsync.operators.columns import conform
 from shelfsync.operators.frames import derive, empty, union_all
-from shelfsync.parallel import for_each
 from shelfsync.sources.csv_files import read_csv
+from shelfsync.sources.layouts import read_by_layout
 from shelfsync.sources.streams import Stream
 from shelfsync.storage.folders import Folders
 
@@ -42,17 +40,6 @@ def find_staged(spark: SparkSession, folder: str, names: Sequence[str]) -> tuple
     return None
 
 
-def _parquet_layouts(spark: SparkSession, path: str) -> list[DataFrame]:
-    """One frame for each group of files with the same columns; Spark would go by any one file."""
-    folders, groups = Folders(spark, path), defaultdict(list)
-    files = map(unquote, spark.read.schema("any string").parquet(path).inputFiles())
-    for file, layout in for_each(spark, sorted(files), folders.parquet_layout).items():
-        groups[layout].append(file)
-    if len(groups) == 1:
-        return [spark.read.parquet(path)]
-    return [spark.read.option("basePath", path).parquet(*group) for group in groups.values()]
-
-
 def load_staged(spark: SparkSession, folder: str, stream: Stream, extract_id: int = 0) -> DataFrame:
     """Load a stream by its name, else an alias, with its declared columns.
 
@@ -65,7 +52,7 @@ def load_staged(spark: SparkSession, folder: str, stream: Stream, extract_id: in
     if found is None:
         return empty(spark, columns)
     path, file_format = found
-    layouts = [read_csv(spark, path)] if file_format == "csv" else _parquet_layouts(spark, path)
+    layouts = [read_csv(spark, path)] if file_format == "csv" else read_by_layout(spark, path)
     defaults = {**_DEFAULTS, "extract_id": extract_id}
     conformed = (conform(rows, columns, _SOURCE_NAMES, defaults) for rows in layouts)
     return derive(

@@ -15,7 +15,8 @@ class Folders:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._jvm = spark._jvm
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_text = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString
         self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -25,8 +26,17 @@ class Folders:
         """The sorted entries of a folder, without hidden ones; none if it does not exist."""
         if not self.exists(folder):
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        paths = self._paths_of(self._files.listStatus(self._path(folder)))
+        if not len(paths):
+            return []
+        # "{path,path}" crosses from the JVM at once; asking each entry takes a call per past run.
+        parent = paths[0].toString().rpartition("/")[0]
+        names = f",{self._as_text(paths)[1:-1]}".split(f",{parent}/")
+        return sorted(name for name in names[1:] if not name.startswith((".", "_")))
+
+    def uri(self, path: str) -> str:
+        """The path with its file system, and absolute."""
+        return self._files.makeQualified(self._path(path)).toString()
 
     def create(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))
@@ -39,12 +49,6 @@ class Folders:
         with closing(self._files.create(self._path(path), False)) as stream:
             stream.write(text.encode())
 
-    def parquet_layout(self, path: str) -> str:
-        """The columns and types that a Parquet file's footer declares, as text."""
-        readers = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        with closing(readers.open(self._files.getConf(), self._path(path))) as reader:
-            return reader.getFileMetaData().getSchema().toString()
-
     def write_once(self, path: str, write: Callable[[str], None]) -> None:
         """Have ``write`` fill a hidden draft, then rename that to ``path`` in a single step.
 

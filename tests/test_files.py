@@ -42,8 +42,12 @@ def test_streams_are_found_by_their_whole_name_then_an_alias(spark, tmp_path):
     assert load_staged(spark, folder, AGREEMENTS).isEmpty()
 
 
-def test_parquet_files_with_different_columns_keep_all_their_values(spark, tmp_path):
+@pytest.mark.parametrize("only_spark_can_open", [False, True])
+def test_parquet_files_with_different_columns_keep_all_values(spark, tmp_path, only_spark_can_open):
     folder = f"{tmp_path}/an export"
+    if only_spark_can_open:
+        spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.far.link./in", tmp_path.as_uri())
+        folder = "viewfs://far/in/export"
     wide = "'Q' AS product_number, 'Mug' AS product_name, false AS enabled"
     for columns in ("1 AS productNumber", wide):
         spark.sql(f"SELECT {columns}").write.mode("append").parquet(f"{folder}/products")
