@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 from shelfsync.operators.frames import listing, summarize
+from shelfsync.storage import batch_log
 from shelfsync.storage.keyed_table import PATCHES_PER_REWRITE
 from shelfsync.storage.store import CONTINUOUS, Store
 from tests.support import values_of
@@ -80,3 +81,36 @@ def test_a_reader_keeps_its_version_and_never_sees_a_draft(spark, store):
     half_written.write.parquet(f"{store.root}/tables/values/_draft")
     assert values_of(before, "value") == ["old", "seed"]
     assert values_of(table.read(), "value") == ["new", "seed"]
+
+
+def test_a_large_table_is_bucketed_and_small_merges_never_rewrite_it(spark, store_dir, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "200k"})
+    table = Store(spark, store_dir, "job", "once").table("values", ["key"])
+    table.merge("first", spark.range(30_000).selectExpr("string(id) AS key", "md5(key) AS value"))
+    for step in range(PATCHES_PER_REWRITE + 2):
+        rows = listing(spark, ["key", "value"], [(str(step), "new")])
+        table.merge(str(step), rows, deletes=listing(spark, ["key"], [[str(100 + step)]]))
+    kinds = [path.name.split("-")[1] for path in sorted(Path(store_dir, "tables/values").iterdir())]
+    assert kinds == ["full", "full", *["patch"] * PATCHES_PER_REWRITE, "folded", "patch"]
+
+    reopened = Store(spark, store_dir).table("values", ["key"])
+    found = reopened.matching(listing(spark, ["key"], zip(["3", "3", "103", "29999", "x", None])))
+    assert values_of(found, "key", "value = 'new'") == [("29999", False), ("3", True)]
+    assert reopened.is_bucketed() and reopened.read().count() == 30_000 - PATCHES_PER_REWRITE - 2
+    assert reopened.matching(found.limit(0)).isEmpty()
+    assert values_of(reopened.changed_since(reopened.version() - 1), "key") == ["9"]
+    assert values_of(reopened.before("1").where("value = 'new'"), "key") == ["0"]
+
+
+def test_compacted_batches_keep_their_rows_and_offsets(spark, store, monkeypatch):
+    monkeypatch.setattr(batch_log, "COMPACTED_SIZES", (2, 4))
+    log = batch_log.BatchLog(store, "rows", {"extract_id": "bigint", "side": "int"}, ["side"])
+    for no in (1, 2, 2, 3, 4, 5):
+        rows = spark.range(4).selectExpr(f"{no}L AS extract_id", "int(id % 2) AS side")
+        span = (None, None) if no == 3 else batch_log.extraction_span(rows)
+        assert log.append(f"run_{no}", lambda rows=rows: rows, span) == no
+    assert values_of(log.read(), "batch_no") == sorted([1, 2, 4, 5] * 4)
+    assert len(log.read(upto=4).inputFiles()) == 2
+    assert set(values_of(log.read(after=1, upto=4), "extract_id")) == {2, 4}
+    assert all("run_5" in path for path in log.read(since=5).inputFiles())
+    assert not log.holds(after=2, upto=3) and not log.holds(since=6)
