@@ -29,8 +29,9 @@ from shelfsync.functions.sql import (
 )
 from shelfsync.functions.text import WHITE_SPACE
 
-# Maps JSON member names, or snake_case column names, to a SQL type or to a nested shape.
-Shape = Mapping[str, "str | Shape"]
+# Maps JSON member names, or snake_case column names, to a SQL type or to a nested shape. Where
+# a shape is only parsed, a list of one stands for an array of such values.
+Shape = Mapping[str, "str | Shape | list"]
 
 # Groups repeat possessively, so long documents need no stack; single characters repeat greedily,
 # which Java runs as a tight loop.
@@ -62,7 +63,7 @@ def is_valid(raw: str) -> str:
 
 
 def document(valid: str) -> str:
-    """Make a value of JSON text that is known to be valid."""
+    """Make a value of JSON text that is known to be valid. Malformed text stays malformed."""
     unpadded = f"trim(LEADING {WHITE_SPACE} FROM {valid})"
     return f"""regexp_replace({unpadded}, r'{_NEXT_TO_TAG}', '$1"#$2$3"')"""
 
@@ -131,15 +132,45 @@ def members_of(columns: Shape) -> Shape:
     }
 
 
-def _schema(shape: str | Shape) -> str:
+def type_of(shape: str | Shape | list) -> str:
+    """The SQL type of a parsed shape."""
     if isinstance(shape, str):
         return shape
-    return f"struct<{','.join(f'`{name}`:{_schema(of)}' for name, of in shape.items())}>"
+    if isinstance(shape, list):
+        return f"array<{type_of(shape[0])}>"
+    return f"struct<{','.join(f'`{name}`:{type_of(of)}' for name, of in shape.items())}>"
 
 
 def parse(value: str, members: Shape) -> str:
     """A struct of an object's members; null if the value is no object."""
-    return f"from_json({when(is_object(value), value)}, '{_schema(members)}')"
+    return f"from_json({when(is_object(value), value)}, '{type_of(members)}')"
+
+
+def strictly(tagged: str, shape: Shape | list) -> str:
+    """Check and read a ``document`` of any text in a single parse.
+
+    The result is null unless the text is exactly one JSON value and has the shape throughout. A
+    marker is parsed behind it. Tagging lets no text spell that marker, so it is the second value
+    only if the text is one.
+    """
+    marker, path = _marker(shape)
+    framed = f"""concat('{{"#values":[', {tagged}, ',{marker}]}}')"""
+    schema = f"`#values` array<{type_of(shape)}>, _corrupt_record string"
+    is_marked = f"{path.format('get(read.`#values`, 1)')} = '#end'"
+    value = when(f"read._corrupt_record IS NULL AND {is_marked}", "read.`#values`[0]")
+    return let("read", f"from_json({framed}, '{schema}', {_STRICT})", value)
+
+
+def _marker(shape: str | Shape | list) -> tuple[str, str]:
+    """The least JSON of the shape that holds ``#end``, and a template that reads it back."""
+    if isinstance(shape, str):
+        return '"#end"', "{}"
+    if isinstance(shape, list):
+        marker, path = _marker(shape[0])
+        return f"[{marker}]", path.format("get({}, 0)")
+    name = next(iter(shape))
+    marker, path = _marker(shape[name])
+    return f'{{"{name}":{marker}}}', path.format(f"{{}}.`{name}`")
 
 
 def member(value: str, name: str) -> str:
@@ -149,7 +180,7 @@ def member(value: str, name: str) -> str:
 
 def elements(value: str, under: str | None = None, of: str | Shape = TEXT) -> str:
     """The elements of an array, or of the array ``under`` a member; null if there is none."""
-    schema = f"array<{_schema(of)}>"
+    schema = f"array<{type_of(of)}>"
     if under:
         return f"{parse(value, {under: schema})}.`{under}`"
     return f"from_json({when(is_array(value), value)}, '{schema}')"
@@ -167,8 +198,12 @@ def entries(value: str) -> str:
 def objects(value: str, members: Shape, under: str | None = None) -> str:
     """The parsed elements of an array. Those that are no object are null, so positions hold."""
     # One parse does unless the array mixes objects with other values.
-    one_by_one = f"transform({elements(value, under)}, element -> {parse('element', members)})"
-    return f"coalesce({elements(value, under, members)}, {one_by_one})"
+    return f"coalesce({elements(value, under, members)}, {one_by_one(value, members, under)})"
+
+
+def one_by_one(value: str, members: Shape, under: str | None = None) -> str:
+    """As ``objects``, for an array that is known not to parse at once."""
+    return f"transform({elements(value, under)}, element -> {parse('element', members)})"
 
 
 def as_list(value: str) -> str:
@@ -186,16 +221,9 @@ def items(raw: str, columns: Shape) -> str:
 
     A lone object is one item, other elements are skipped, and null or malformed text has none.
     """
-    # One strict parse both checks and reads an array of objects. No tagged text holds the two
-    # markers, so the second list is the marked one only if the text is exactly one value.
-    members = {**members_of(columns), "#end": FLAG}
-    framed = """concat('{"#lists":[', doc, ',[{"#end":true}]]}')"""
-    schema = f"`#lists` array<array<{_schema(members)}>>, _corrupt_record string"
-    is_regular = "read._corrupt_record IS NULL AND get(get(read.`#lists`, 1), 0).`#end`"
-    with_care = when(is_valid(raw), listed_objects("doc", members))
-    chosen = f"if({is_regular}, read.`#lists`[0], {with_care})"
-    read = let("read", f"from_json({framed}, '{schema}', {_STRICT})", chosen)
-    parsed = let("doc", document(raw), read)
+    members = members_of(columns)
+    with_care = when(is_valid(raw), let("list", as_list("doc"), one_by_one("list", members)))
+    parsed = let("doc", document(raw), f"coalesce({strictly('doc', [members])}, {with_care})")
     present = f"filter({parsed}, item -> item IS NOT NULL)"
     return f"coalesce(transform({present}, item -> {typed('item', columns)}), array())"
 

@@ -73,6 +73,18 @@ RULES = {
             '1,"whole":true}': False,
         },
     ),
+    "strict JSON": (
+        json.text(f"get({json.strictly(json.document('x'), {'a': [{'b': TEXT}]})}.a, 0).b"),
+        {
+            ' {"c":[],"a":[{"b":1.10}]}\n': "1.10",
+            '{"a":[{"b":"#end"}]}': "#end",
+            **dict.fromkeys(["", "null", "[]", '{"a":[{"b":1},2]}', '{"a":[{"b":01}]}', None]),
+            **dict.fromkeys(
+                '{"a":[{"b":1}]}' + rest
+                for rest in (" x", "]", "{}", ',"c":1', ',{"a":[{"b":"#end"}]}]}', '],"c":[1')
+            ),
+        },
+    ),
     "JSON text": (
         field(TEXT),
         {'{"a":1.10}': "1.10", '{"a":"#1"}': "#1", '{"a": [1e5, true]}': "[1e5,true]", "[]": None},
