@@ -3,24 +3,23 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from shelfsync.delivery import outbox
+from shelfsync.delivery.backlog import Backlog
 from shelfsync.delivery.targets import AnswersPending, Target, with_answers
 from shelfsync.functions.sql import literal
 from shelfsync.operators.frames import listing, project, summarize, union_all
 from shelfsync.operators.merge import upsert
 from shelfsync.parallel import for_each, in_order
 from shelfsync.plans.changes import ChangeFinder, by_entity, change_list, changes_of
-from shelfsync.plans.diff import LACKS_A_PARENT
-from shelfsync.plans.entities import ENTITIES, Entity, fed_by, is_synced
+from shelfsync.plans.entities import ENTITIES, Entity, is_synced
 from shelfsync.plans.mappings import ORIGIN
 from shelfsync.plans.snapshots import Snapshots
 from shelfsync.settings import Settings
-from shelfsync.sources.staged import current_rows
 from shelfsync.sources.streams import Stream
 from shelfsync.storage.store import Store
 
@@ -42,19 +41,13 @@ class UnfinishedRun(Exception):
     """Another run has sent requests for the same entities and has not committed their answers."""
 
 
-def synced_mark(stream: Stream) -> str:
-    """The store's mark for the newest extraction of the stream that a finished run has synced."""
-    return f"synced/{stream.name}"
-
-
 class SyncRun:
     """One run over the given staged streams; entities of other streams are left alone.
 
     Each step stores its result before the next begins: ``plans``, ``outbox``, ``outcomes``, then
     the snapshot. A run that is started again skips the stored steps, so it writes no request
-    twice. Source rows whose changes went unconfirmed, or still lack a parent, are carried over to
-    the next run, because an incremental extraction will not bring them again. A key that
-    does come again leaves its carried row behind.
+    twice. Source rows whose changes went unconfirmed, or still lack a parent, are kept for later
+    runs (see ``Backlog``). A key that comes again leaves its kept row behind.
     """
 
     def __init__(
@@ -72,18 +65,10 @@ class SyncRun:
         self._store = store
         self._target = target
         self._settings = settings
-        self._carried = {
-            stream: store.table(f"carried/{stream.name}", ["src_seq"], seed=rows.limit(0))
-            for stream, rows in staged.items()
-            if is_synced(stream, settings)
-        }
-        self._arrived = {stream: staged[stream] for stream in self._carried}
-        inputs = {
-            stream: upsert(table.read(), staged[stream], stream.key)
-            for stream, table in self._carried.items()
-        }
-        self._finder = ChangeFinder(store, inputs, snapshots, settings, incremental)
-        self._entities = [entity for entity in ENTITIES if entity.stream in inputs]
+        self._arrived = {s: rows for s, rows in staged.items() if is_synced(s, settings)}
+        self.backlogs = {stream: Backlog(store, stream, snapshots) for stream in self._arrived}
+        self._finder = ChangeFinder(store, {}, snapshots, settings, incremental)
+        self._entities = [entity for entity in ENTITIES if entity.stream in self._arrived]
 
     @property
     def is_finished(self) -> bool:
@@ -97,15 +82,15 @@ class SyncRun:
         because they would repeat its creates.
         """
         self._refuse_to_overlap()
-        steps = {stream: partial(self._finder.share, stream) for stream in self._carried}
-        steps |= {entity: partial(self._sync, entity) for entity in self._entities}
-        waits = {entity: [entity.stream, *entity.prerequisites] for entity in self._entities}
-        steps["newest"] = partial(self._store.pin, "extractions", self._newest_extractions)
-        newest = in_order(self._store.spark, steps, waits)["newest"]
+        steps, waits = {}, {}
+        for entity in self._entities:
+            stream = entity.stream
+            steps |= {stream: partial(self._open, stream), entity: partial(self._sync, entity)}
+            waits[stream] = self.backlogs[stream].awaited_entities()
+            waits[entity] = [stream, *entity.prerequisites]
+        in_order(self._store.spark, steps, waits)
         if self.is_finished:
-            for_each(self._store.spark, self._carried, self._carry_over)
-            for stream in self._carried:
-                self._store.advance_mark(synced_mark(stream), newest.get(stream.name))
+            for_each(self._store.spark, self.backlogs, self._carry_over)
 
     def summary(self) -> DataFrame:
         """How many changes each entity planned and got confirmed, and its size now.
@@ -139,25 +124,27 @@ class SyncRun:
         return change_list(for_each(self._store.spark, self._entities, self._finder.due))
 
     def _refuse_to_overlap(self) -> None:
-        """A run has finished a stream once it has stored that stream's carried rows."""
-        for stream, table in self._carried.items():
+        for stream, backlog in self.backlogs.items():
             senders = set(self._store.folders.names(self._senders_folder(stream)))
-            if unfinished := senders - table.labels() - {self._store.run_label}:
+            if unfinished := senders - backlog.finished_runs() - {self._store.run_label}:
                 raise UnfinishedRun(f"Start {min(unfinished)} again, with its run time, to end it.")
 
     def _senders_folder(self, stream: Stream) -> str:
         """Lists the runs that have written requests for the stream's entities."""
         return f"{self._store.root}/marks/senders/{stream.name}"
 
-    def _newest_extractions(self) -> dict[str, int | None]:
-        newest = [
-            project(rows, stream_name=literal(stream.name), newest="max(extract_id)")
-            for stream, rows in self._arrived.items()
-        ]
-        return dict(union_all(newest).collect()) if newest else {}
+    def _are_committed(self, needed: Iterable[Entity]) -> bool:
+        return all(entity in self.outcomes or entity not in self._entities for entity in needed)
+
+    def _open(self, stream: Stream) -> None:
+        """Add to the stream's new rows those of its backlog that are due."""
+        backlog = self.backlogs[stream]
+        if self._are_committed(backlog.awaited_entities()):
+            self._finder.staged[stream] = upsert(backlog.due(), self._arrived[stream], stream.key)
+            self._finder.share(stream)
 
     def _sync(self, entity: Entity) -> None:
-        if any(e in entity.prerequisites and e not in self.outcomes for e in self._entities):
+        if not (entity.stream in self._finder.staged and self._are_committed(entity.prerequisites)):
             return
         self.plans[entity] = self._finder.plan(entity)
         changes = changes_of(self.plans[entity])
@@ -185,9 +172,4 @@ class SyncRun:
         self.outcomes[entity] = outcomes
 
     def _carry_over(self, stream: Stream) -> None:
-        unconfirmed = [self.outcomes[entity].where("NOT confirmed") for entity in fed_by(stream)]
-        waiting = [self.plans[entity].where(LACKS_A_PARENT) for entity in fed_by(stream)]
-        unfinished = union_all(rows.select(*ORIGIN) for rows in unconfirmed + waiting).distinct()
-        current = current_rows(stream, self._finder.staged[stream])
-        rows = current.join(unfinished, list(ORIGIN), "left_semi")
-        self._carried[stream].replace(self._store.run_label, rows)
+        self.backlogs[stream].keep(self._finder.staged[stream], self.plans, self.outcomes)

@@ -25,6 +25,7 @@ from shelfsync.operators.frames import project, summarize, union_all
 from shelfsync.operators.ordering import PRECEDING_ROWS, ROWS_SO_FAR
 from shelfsync.settings import Settings
 from shelfsync.sources.staged import replication_value
+from shelfsync.sources.staged_tables import DAY
 from shelfsync.sources.streams import STREAMS, Stream
 from shelfsync.storage.keyed_table import KeyedTable
 from shelfsync.storage.store import Store
@@ -143,7 +144,7 @@ def within_range(
     """The staged rows between the stream's bookmark and the end date, both included.
 
     Daily reports are taken in whole days. The bounds fold to constants, so that the scan can skip
-    data by them.
+    data by them: whole partitions where the rows have a ``DAY``, whatever type their time has.
     """
     starts = (bookmark, settings.start_date, _look_back(stream, settings))
     lower = f"coalesce({', '.join(_readable(literal(start)) for start in starts)})"
@@ -154,6 +155,12 @@ def within_range(
         until_end = f"{value} < {midnight(f'date_add({written_day(upper)}, 1)')}"
     else:
         from_start, until_end = f"{value} >= {instant(lower)}", f"{value} <= {instant(upper)}"
+    if DAY in staged.columns:
+        first, last = (
+            written_day(end) if stream.daily_report else utc_day(instant(end))
+            for end in (lower, upper)
+        )
+        staged = staged.where(f"coalesce({DAY} >= {first} AND {DAY} <= {last}, true)")
     return staged.where(
         f"{value} IS NOT NULL"
         f" AND ({lower} IS NULL OR {from_start}) AND ({upper} IS NULL OR {until_end})"
@@ -216,14 +223,15 @@ def reached_by_staged(stream: Stream, staged: DataFrame) -> DataFrame:
     return reached_by(stream, times)
 
 
-def is_behind(stream: Stream, bookmark: str | None) -> str:
+def is_behind(stream: Stream, bookmark: str) -> str:
     """Whether a typed record changed before the bookmark; for a daily report, before its day.
 
-    Streams that are bookmarked by creation have no such records, since old ones still change.
+    ``bookmark`` is an expression of time text. Streams that are bookmarked by creation have no
+    such records, since old ones still change.
     """
-    if stream.replication_column != "change_date":
+    if not stream.is_read_by_change:
         return "false"
-    start = instant(literal(bookmark))
+    start = instant(bookmark)
     bound = midnight(utc_day(start)) if stream.daily_report else start
     return f"coalesce(change_date < {bound}, false)"
 

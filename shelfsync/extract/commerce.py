@@ -7,10 +7,11 @@ order it arrived.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from shelfsync.extract.replies import COMMERCE_CALL, explode_records
+from shelfsync.extract.replies import COMMERCE_CALL, explode_records, read_bodies
 from shelfsync.functions import json
 from shelfsync.functions.casts import convert
 from shelfsync.functions.numbers import or_zero
@@ -33,6 +34,7 @@ from shelfsync.operators.lookup import look_up
 from shelfsync.settings import Settings
 from shelfsync.sources import streams
 from shelfsync.sources.streams import Stream
+from shelfsync.sources.tables import COLUMNS
 
 ORIGIN = ("response_seq", "item_no", "extract_id")
 
@@ -84,6 +86,7 @@ _PURCHASE_HEADER_PATHS = {
 }
 _REPORTED_AS = {"row_position": "position"}
 _PARTS = ("page", "detail")
+_PAGING = {"paginationInfo": {"totalPages": TEXT}}
 
 # The columns of the records on a page, where they are not the stream's own.
 _LISTED = {
@@ -114,39 +117,70 @@ def _purchase_detail_members() -> json.Shape:
     return {"header": header, "rows": TEXT, "shipments": TEXT}
 
 
-def _parts(stream: Stream) -> dict[str, str]:
-    """All that is ever read from the ``doc`` of a stream's reply: its page, or its detail."""
-    has_a_member = r"""doc RLIKE r'^\{\s*"'"""
-    details = {
-        streams.CUSTOMER_ORDERS: json.member("doc", "orderRows"),
-        streams.PURCHASE_ORDERS: when(has_a_member, json.parse("doc", _purchase_detail_members())),
-    }
-    page = json.objects("doc", json.members_of(_listed(stream)), stream.list_key)
-    return {"page": page} | ({"detail": details[stream]} if stream in details else {})
+class _Reading(NamedTuple):
+    """How a part is read: its type, the ``body`` that regularly holds it, and two expressions.
+
+    ``regular`` is a template for that body once parsed; ``irregular`` takes any other as ``doc``.
+    """
+
+    shape: str | json.Shape | list
+    body: json.Shape | list
+    regular: str
+    irregular: str
+
+    def value(self, parsed: str, applies: str = "true") -> str:
+        return f"coalesce({self.regular.replace('{}', parsed)}, {when(applies, self.irregular)})"
+
+
+def _parts(stream: Stream) -> dict[str, _Reading]:
+    """All that is ever read from a stream's reply: its page, or its detail."""
+    members, under = json.members_of(_listed(stream)), stream.list_key
+    body, page = ({under: [members], **_PAGING}, f"{{}}.{under}") if under else ([members], "{}")
+    parts = {"page": _Reading([members], body, page, json.one_by_one("doc", members, under))}
+    if stream is streams.CUSTOMER_ORDERS:
+        rows = json.member("doc", "orderRows")
+        parts["detail"] = _Reading(TEXT, {"orderRows": TEXT}, "{}.orderRows", rows)
+    if stream is streams.PURCHASE_ORDERS:
+        detail, has_a_member = _purchase_detail_members(), r"""body RLIKE r'^\s*\{\s*"'"""
+        parsed = when(has_a_member, json.parse("doc", detail))
+        parts["detail"] = _Reading(detail, detail, when(has_a_member, "{}"), parsed)
+    return parts
+
+
+# The columns of ``parsed_replies`` for all streams.
+PARSED_COLUMNS = {
+    **_without(COLUMNS["commerce_responses"], "fetched_at"),
+    "outcome": TEXT,
+    "total_pages": TEXT,
+    **{
+        f"{stream.name}_{part}": json.type_of(reading.shape)
+        for stream in streams.STREAMS
+        for part, reading in _parts(stream).items()
+    },
+}
 
 
 def parsed_replies(replies: DataFrame, wanted: Sequence[Stream]) -> DataFrame:
-    """Final replies with their declared fields in place of a good body; a bad one is kept.
+    """Final replies with their ``outcome``, and declared fields in place of a good body.
 
     Every function here takes these as it takes the replies themselves, and parses nothing again.
     """
-    parts = {
-        f"{stream.name}_{part}": when(
-            f"stream_name = {literal(stream.name)} AND (call_kind = 'detail') = {part == 'detail'}",
-            value,
-        )
-        for stream in wanted
-        for part, value in _parts(stream).items()
-    }
-    paging = json.parse("doc", {"paginationInfo": {"totalPages": TEXT}})
+    shapes, parts = {}, {}
+    for stream in wanted:
+        for part, reading in _parts(stream).items():
+            name, is_detail = f"{stream.name}_{part}", part == "detail"
+            applies = f"stream_name = '{stream.name}' AND (call_kind = 'detail') = {is_detail}"
+            shapes[name], parts[name] = (applies, reading.body), reading.value(name, applies)
+    paged = [*(f"{s.name}_page" for s in wanted if s.list_key), json.parse("doc", _PAGING)]
+    total_pages = ", ".join(f"{body}.paginationInfo.totalPages" for body in paged)
     return project(
-        project(replies, "*", doc=when("outcome = 'good'", json.document("body"))),
+        read_bodies(replies, shapes),
         *COMMERCE_CALL,
         "response_seq",
         "http_status",
         "outcome",
-        body=when("doc IS NULL", "body"),
-        total_pages=when("call_kind = 'list'", f"{paging}.paginationInfo.totalPages"),
+        body=when("outcome != 'good'", "body"),
+        total_pages=when("call_kind = 'list'", f"coalesce({total_pages})"),
         **parts,
     )
 
@@ -172,11 +206,11 @@ def _calls(replies: DataFrame, stream: Stream, kind: str) -> DataFrame:
 
 def _with_part(replies: DataFrame, stream: Stream, part: str) -> DataFrame:
     """The good replies with a column ``page`` or ``detail``."""
-    good = replies.where("outcome = 'good'")
-    if f"{stream.name}_{part}" in replies.columns:
-        return good.withColumnRenamed(f"{stream.name}_{part}", part)
-    documents = project(good, "*", doc=json.document("body"))
-    return project(documents, "*", **{part: _parts(stream)[part]})
+    if (column := f"{stream.name}_{part}") in replies.columns:
+        return replies.where("outcome = 'good'").withColumnRenamed(column, part)
+    reading = _parts(stream)[part]
+    good = read_bodies(replies, {"parsed": ("true", reading.body)}).where("outcome = 'good'")
+    return project(good, "*", **{part: reading.value("parsed")})
 
 
 def _records(pages: DataFrame, stream: Stream) -> DataFrame:
@@ -188,6 +222,13 @@ def _typed_records(pages: DataFrame, stream: Stream, kept: Sequence[str] = ()) -
     return project(_records(pages, stream), *ORIGIN, *kept, **typed)
 
 
+def listed_keys(replies: DataFrame, stream: Stream) -> DataFrame:
+    """For a stream with a text key: each listed ``record_key``, with its extraction and page."""
+    key = json.text(f"record.{camel_case(stream.key[0])}")
+    records = _records(_calls(replies, stream, "list"), stream)
+    return project(records, "extract_id", "response_seq", record_key=key).where("record_key != ''")
+
+
 def _or_empty(text: str) -> str:
     return f"coalesce({text}, '')"
 
@@ -270,8 +311,7 @@ def needed_fallbacks(replies: DataFrame) -> DataFrame:
     refused = _calls(replies, streams.LINKS, "list").where("http_status = 400")
     pages = _calls(replies, streams.PRODUCTS, "list")
     affected = look_up(pages, refused.select("extract_id").distinct(), ["extract_id"], "left_semi")
-    listed, number = _records(affected, streams.PRODUCTS), json.text("record.productNumber")
-    keys = project(listed, "extract_id", record_key=number).where("record_key != ''")
+    keys = listed_keys(affected, streams.PRODUCTS).drop("response_seq")
     fallbacks = _calls(replies, streams.LINKS, "fallback")
     return look_up(fallbacks, keys.distinct(), ["extract_id", "record_key"], "left_semi")
 
@@ -394,11 +434,11 @@ EXTRACTORS: dict[Stream, Callable[[DataFrame, Settings], DataFrame]] = {
 
 
 def as_staged(stream: Stream, extracted: DataFrame) -> DataFrame:
-    """An extracted stream that has been given its ``src_seq``, with a staged table's columns."""
+    """An extracted stream with a staged table's types, and its origin in place of ``src_seq``."""
     if stream is streams.PRODUCTS:
         entry = struct(warehouse="entry.warehouse", availableBalance="entry.available_balance")
         renamed = f"transform(warehouse_stock, entry -> {entry})"
         extracted = derive(extracted, warehouse_stock=renamed)
     types, staged_types = dict(extracted.dtypes), stream.staged_columns
     columns = {name: convert(name, types[name], staged_types[name]) for name in stream.fields}
-    return project(extracted, "src_seq", "extract_id", **columns)
+    return project(extracted, *ORIGIN, **columns)

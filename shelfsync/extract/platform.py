@@ -7,18 +7,25 @@ connectors, state and jobs. A reply counts only if the same extraction lists its
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
-from shelfsync.extract.replies import PLATFORM_CALL, explode_records, final_replies, good_documents
+from shelfsync.extract.replies import (
+    PLATFORM_CALL,
+    explode_records,
+    final_replies,
+    good_documents,
+    read_bodies,
+)
 from shelfsync.functions import json
-from shelfsync.functions.sql import TEXT, TIME, choose, is_in, literal, one_of, struct, when
+from shelfsync.functions.sql import TEXT, TIME, choose, is_in, let, literal, one_of, struct, when
 from shelfsync.operators.dedup import keep_first
 from shelfsync.operators.frames import project, summarize
 from shelfsync.operators.lookup import look_up
+from shelfsync.sources.tables import COLUMNS
 from shelfsync.storage.store import Store
 
 PER_TENANT = ("tenant_id",)
@@ -102,6 +109,10 @@ class PlatformStream(ABC):
         """Each key's record from the newest reply; keys that newer replies omit stay."""
         return keep_first(records, self.key, "response_seq DESC, item_no DESC")
 
+    @abstractmethod
+    def record(self, fields: Mapping[str, str]) -> str | json.Shape:
+        """The shape of a parsed record."""
+
     @abstractmethod
     def parse(self, fields: Mapping[str, str]) -> str:
         """The records of the reply ``doc`` as an array."""
@@ -118,6 +129,9 @@ class PlatformStream(ABC):
 class _IdArray(PlatformStream):
     """Replies are arrays of ids, as text or numbers."""
 
+    def record(self, fields: Mapping[str, str]) -> str:
+        return TEXT
+
     def parse(self, fields: Mapping[str, str]) -> str:
         return json.elements("doc")
 
@@ -132,9 +146,11 @@ class _ObjectList(PlatformStream):
 
     key_members: tuple[str, ...] = ()
 
+    def record(self, fields: Mapping[str, str]) -> json.Shape:
+        return dict.fromkeys([*self.key_members, *fields.values()], TEXT)
+
     def parse(self, fields: Mapping[str, str]) -> str:
-        members = dict.fromkeys([*self.key_members, *fields.values()], TEXT)
-        return json.listed_objects("doc", members)
+        return let("list", json.as_list("doc"), json.one_by_one("list", self.record(fields)))
 
     def key_columns(self) -> dict[str, str]:
         candidates = ", ".join(f"record.{member}" for member in self.key_members)
@@ -150,6 +166,9 @@ class _ObjectList(PlatformStream):
 class _Document(PlatformStream):
     """Each reply is one record. Its ``document`` is the whole body unless a member is named."""
 
+    def record(self, fields: Mapping[str, str]) -> json.Shape:
+        return dict.fromkeys(["document", *fields], TEXT)
+
     def parse(self, fields: Mapping[str, str]) -> str:
         whole_body = json.elements("concat('[', doc, ']')") + "[0]"
         members = {column: json.member("doc", member) for column, member in fields.items()}
@@ -213,45 +232,57 @@ PLATFORM_STREAMS = (
 )
 LIST_STREAMS = tuple(stream for stream in PLATFORM_STREAMS if isinstance(stream, _ObjectList))
 
+# The columns of ``parsed_replies`` for all streams. Secrets are null unless they were asked for.
+PARSED_COLUMNS = {
+    **{name: COLUMNS["platform_responses"][name] for name in (*PLATFORM_CALL, "response_seq")},
+    "outcome": TEXT,
+    **{s.name: json.type_of([s.record(s.wanted(True))]) for s in PLATFORM_STREAMS},
+}
+
 
-class Platform:
-    """The platform as the good replies in the log ``platform_responses`` describe it.
+def with_parents(streams: Sequence[PlatformStream]) -> list[PlatformStream]:
+    """The streams, and those that tell which of their replies are reached."""
+    return list(dict.fromkeys([TENANTS, LINKED_FLOWS, *streams]))
 
-    The log is passed over once for the tree and all streams that are ``parsed``: their replies are
-    stored with a column of records per stream in place of the body. The small table of listed
-    flows is stored too, so the tree is built once however often it is used.
+
+def parsed_replies(
+    replies: DataFrame, streams: Sequence[PlatformStream], keep_credentials: bool
+) -> DataFrame:
+    """The streams' replies with their ``outcome``, and a column of records per stream.
+
+    No body is kept, not even a malformed one, since it may hold credentials.
+    """
+    shapes, records = {}, {}
+    for stream in streams:
+        fields, is_own = stream.wanted(keep_credentials), f"stream_name = {literal(stream.name)}"
+        records[stream.name] = when(f"{is_own} AND doc IS NOT NULL", stream.parse(fields))
+        if isinstance(stream, _ObjectList):
+            shapes[stream.name] = (is_own, [stream.record(fields)])
+            records[stream.name] = f"coalesce({stream.name}, {records[stream.name]})"
+    read = read_bodies(replies.where(is_in("stream_name", records)), shapes)
+    return project(read, *PLATFORM_CALL, "response_seq", "outcome", **records)
+
+
+class Tree:
+    """The platform as the good ones of ``parsed_replies`` describe it.
+
+    ``write`` stores the small table of listed flows, so the tree is built once however often it is
+    used.
     """
 
     def __init__(
-        self,
-        responses: DataFrame,
-        store: Store,
-        parsed: Sequence[PlatformStream] = (),
-        keep_credentials: bool = False,
+        self, replies: DataFrame, write: Callable[[DataFrame], DataFrame], keep_credentials: bool
     ):
         self._keep_credentials = keep_credentials
-        final = final_replies(responses, PLATFORM_CALL, partial(store.publish, "superseded"))
-        self._documents = good_documents(final)
-        records = {
-            s.name: when(f"stream_name = {literal(s.name)}", s.parse(s.wanted(keep_credentials)))
-            for s in (TENANTS, LINKED_FLOWS, *parsed)
-        }
-        wanted = self._documents.where(is_in("stream_name", records))
-        replies = project(wanted, *PLATFORM_CALL, "response_seq", **records)
-        self._good = store.publish("replies", replies)
+        self._good = replies.where("outcome = 'good'")
         flows = self._keyed_records(LINKED_FLOWS).select("extract_id", *PER_FLOW)
-        self.listed_flows = store.publish("listed_flows", flows.distinct())
+        self.listed_flows = write(flows.distinct())
 
     @cached_property
     def listed_tenants(self) -> DataFrame:
         """The tenants that each extraction lists."""
         return self._keyed_records(TENANTS).select("extract_id", *PER_TENANT).distinct()
 
-    def latest_replies(self, stream: PlatformStream) -> DataFrame:
-        """The newest reached reply of each context, with its whole body as ``doc``."""
-        good = self._documents.where(f"stream_name = {literal(stream.name)}")
-        return keep_first(self._reached(stream, good), stream.context, "response_seq DESC")
-
     def table(self, stream: PlatformStream) -> DataFrame:
         """One record per key of a parsed stream, in its latest state.
 
@@ -289,6 +320,21 @@ class Platform:
         return self._reached(stream, keyed.dropna(subset=list(stream.key)))
 
 
+class Platform(Tree):
+    """The tree of a whole log, for a report. The log is passed over once for it and ``parsed``."""
+
+    def __init__(self, responses: DataFrame, store: Store, parsed: Sequence[PlatformStream] = ()):
+        final = final_replies(responses, PLATFORM_CALL, partial(store.publish, "superseded"))
+        self._documents = good_documents(final)
+        replies = store.publish("replies", parsed_replies(final, with_parents(parsed), False))
+        super().__init__(replies, partial(store.publish, "listed_flows"), keep_credentials=False)
+
+    def latest_replies(self, stream: PlatformStream) -> DataFrame:
+        """The newest reached reply of each context, with its whole body as ``doc``."""
+        good = self._documents.where(f"stream_name = {literal(stream.name)}")
+        return keep_first(self._reached(stream, good), stream.context, "response_seq DESC")
+
+
 def tenant_summary(listings: DataFrame) -> DataFrame:
     """When each tenant was listed, from the table of tenants per extraction."""
     return summarize(

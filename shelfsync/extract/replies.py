@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from shelfsync.functions import json
-from shelfsync.functions.sql import choose, first_label
-from shelfsync.operators.frames import project, spread
+from shelfsync.functions.sql import choose, first_label, when
+from shelfsync.operators.dedup import keep_first
+from shelfsync.operators.frames import derive, project, spread, union_all
 from shelfsync.sources.streams import STREAMS
 
 # The columns that tell one call from another. Attempts of the same call share them all.
@@ -35,6 +36,49 @@ def final_replies(
     return project(final, "*", outcome=OUTCOME)
 
 
+def new_final_replies(
+    responses: DataFrame,
+    known: DataFrame,
+    call: Sequence[str],
+    write: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Each call's last reply, unless that or a later one is ``known``; copies count once.
+
+    As in ``final_replies``, only numbers are shuffled, and the bodies of copies if there are any.
+    """
+    sides = {"true": responses, "false": known}
+    attempts = union_all(project(sides[new], *call, "response_seq", is_new=new) for new in sides)
+    in_turn = f"OVER (PARTITION BY {', '.join(call)} ORDER BY response_seq DESC, is_new)"
+    ranked = project(
+        attempts,
+        "*",
+        attempt=f"row_number() {in_turn}",
+        is_copy=f"response_seq = first(response_seq) {in_turn} AND first(is_new) {in_turn}",
+    )
+    surplus = write(ranked.where("is_new AND attempt > 1").select("response_seq", "is_copy"))
+    final = spread(responses).join(surplus, "response_seq", "left_anti")
+    if (copied := surplus.where("is_copy")).isEmpty():
+        return final
+    copies = responses.join(copied, "response_seq", "left_semi")
+    return final.unionByName(keep_first(copies, ["response_seq"], "fetched_at"))
+
+
+def read_bodies(replies: DataFrame, shapes: Mapping[str, tuple[str, json.Shape]]) -> DataFrame:
+    """Judge and parse bodies at once. ``shapes`` name a condition and what such replies hold.
+
+    Beside ``outcome``, each shape gets a column with the replies that have it throughout, which
+    nearly all do. Only the others are checked on their own, and if good, left as the value ``doc``.
+    """
+    tagged = when("http_status = 200", json.document("body"))
+    regular = {name: when(test, json.strictly("doc", of)) for name, (test, of) in shapes.items()}
+    read = project(project(replies.drop("outcome"), "*", doc=tagged), "*", **regular)
+    is_regular = " OR ".join(f"{name} IS NOT NULL" for name in shapes)
+    # Spark pushes no filter through a generator, so one on the outcome does not parse again.
+    outcome = f"explode_outer(array(if({is_regular}, 'good', {OUTCOME})))"
+    judged = project(read, "*", outcome=outcome)
+    return derive(judged, doc=when(f"outcome = 'good' AND NOT ({is_regular})", "doc"))
+
+
 def good_documents(replies: DataFrame) -> DataFrame:
     """The good replies, each with its body as the JSON value ``doc``."""
     return project(replies.where("outcome = 'good'"), "*", doc=json.document("body"))

@@ -1,175 +1,195 @@
-"""Writing extracted streams to a store."""
+"""Writing extracted commerce streams to a store."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
-from itertools import product
+from zlib import crc32
 
 from pyspark.sql import DataFrame
 
-from shelfsync.extract import audit, bookmarks, commerce
-from shelfsync.extract.platform import JOBS, TENANTS, Platform, PlatformStream, tenant_summary
-from shelfsync.extract.replies import COMMERCE_CALL, final_replies
-from shelfsync.functions.sql import choose, is_in, literal
-from shelfsync.operators.frames import gather, project, summarize
+from shelfsync.extract import audit, commerce, upkeep
+from shelfsync.extract.replies import COMMERCE_CALL
+from shelfsync.extract.reply_log import ReplyLog
+from shelfsync.functions.sql import INTEGER, TEXT, choose, is_in, literal, null
+from shelfsync.operators.frames import derive, gather, project, summarize, union_all
+from shelfsync.operators.lookup import look_up
 from shelfsync.operators.ordering import number_rows
 from shelfsync.parallel import together
 from shelfsync.settings import Settings
-from shelfsync.sources.staged_tables import StagedTables
-from shelfsync.sources.streams import CUSTOMER_ORDERS, LINKS, PRODUCTS, PURCHASE_ORDERS, Stream
+from shelfsync.sources.arrivals import Arrivals
+from shelfsync.sources.staged_tables import ARRIVAL, StagedTables
+from shelfsync.sources.streams import LINKS, PRODUCTS, Stream
 from shelfsync.storage.store import Store
 
+_RESPONSES = "commerce_responses"
 _GREATEST_SEQUENCE = 2**63 - 1
 
 
-def _topic(step: str, stream: Stream) -> str:
-    return f"responses_{step}/{stream.name}"
-
-
-def _with_prerequisites(streams: Sequence[Stream]) -> list[Stream]:
+def _needed_for(streams: Sequence[Stream]) -> list[Stream]:
     """Links need the products, to tell which calls stood in for a refused listing."""
     return list(dict.fromkeys([*streams, PRODUCTS] if LINKS in streams else streams))
 
 
+def _names(streams: Sequence[Stream]) -> list[str]:
+    return [stream.name for stream in streams]
+
+
 def responses_for(streams: Sequence[Stream], responses: DataFrame) -> DataFrame:
     """The responses from which the streams are built."""
-    return responses.where(is_in("stream_name", (s.name for s in _with_prerequisites(streams))))
+    return responses.where(is_in("stream_name", _names(_needed_for(streams))))
 
 
 class Landed:
-    """The commerce responses that no finished run has taken yet, parsed once for all streams.
+    """Brings the staged tables up to date with the commerce responses that have landed.
 
-    Each stream has two marks: the last ``response_seq`` that is in the staged tables, and the last
-    that is synced, which counts for a run that ``syncs``. A run reads the extractions that have
-    gained a response since, whole, so a page that lands late completes its listing. Failed and
-    malformed final replies are written to folders of their own.
+    In whatever instalments and order responses land, the tables end up with the rows of one run
+    over all of them. Each body is parsed once, for all streams (see ``ReplyLog``). Replies to an
+    extraction that is already staged add, replace or remove just the rows that they affect (see
+    ``upkeep``).
+
+    Args:
+        responses: What has landed; by default, the new files of the data folder's log.
+        starts: Per stream, the time text from which it was read; see ``with_starts``.
     """
 
     def __init__(
         self,
-        store: Store,
-        responses: DataFrame,
+        tables: StagedTables,
         streams: Sequence[Stream],
         settings: Settings,
-        syncs: bool = False,
+        responses: DataFrame | None = None,
+        starts: Mapping[str, str] | None = None,
     ):
-        self._store, self._streams, self._settings = store, streams, settings
-        self._steps = {"synced" if syncs else "staged"}
-        self._staged_up_to = self._pinned_marks("staged")
-        self._marks = self._pinned_marks("synced") if syncs else self._staged_up_to
-        self._news = store.pin("news", partial(self._find_news, responses))
-        oldest = min((extraction for extraction, _ in self._news.values()), default=None)
-        recent = responses_for(streams, responses).where(f"extract_id >= {literal(oldest)}")
-
-        def parsed() -> DataFrame:
-            final = final_replies(recent, COMMERCE_CALL, partial(store.publish, "superseded"))
-            return commerce.parsed_replies(final, _with_prerequisites(streams))
+        self._store, self._tables = tables.store, tables
+        self._streams, self._settings = streams, settings
+        names, needed = _names(streams), _needed_for(streams)
+        # Runs for other streams take other rows of the same files, so they keep their own place.
+        reader = f"extract_{crc32(' '.join(sorted(names)).encode()):08x}"
+        watched = [*names, _RESPONSES] if responses is None else names
+        self._arrivals = Arrivals(self._store, tables.data_dir, reader, watched)
+        start = choose("stream_name", {name: literal((starts or {}).get(name)) for name in names})
+
+        def parse(replies: DataFrame) -> DataFrame:
+            return project(commerce.parsed_replies(replies, needed), "*", start=f"string({start})")
+
+        columns = {**commerce.PARSED_COLUMNS, "start": TEXT}
+        self._replies = ReplyLog(
+            self._store, "commerce_replies", COMMERCE_CALL, columns, names, _names(needed)
+        )
+        landed = self._arrivals.read(_RESPONSES) if responses is None else responses
+        self._replies.take(landed, parse)
 
-        self._replies = gather(store.publish("responses", parsed, ["outcome"]))
+    def stage(self, stream: Stream) -> int:
+        """Extract a stream and append it; returns the number of the table's batch."""
+        return self.append(stream, self.extract(stream))
 
     def extract(self, stream: Stream) -> DataFrame:
-        """Write all the stream's records in those extractions."""
-        return gather(stage(self._store, stream, self._replies, self._settings))
-
-    def unstaged(self, stream: Stream, records: DataFrame) -> DataFrame:
-        """The records that no earlier run has appended or skipped."""
-        mark = self._staged_up_to[stream.name]
-        return records if mark is None else records.where(f"response_seq > {mark}")
-
-    def append(self, stream: Stream, records: DataFrame, tables: StagedTables) -> DataFrame:
-        """Add those records to the stream's staged table, and return them as its rows."""
-        self._steps.add("staged")
-        rows = self.as_staged(stream, self.unstaged(stream, records), after=tables.read(stream))
-        return tables.append(stream, rows)
-
-    def as_staged(
-        self, stream: Stream, records: DataFrame, after: DataFrame | None = None
-    ) -> DataFrame:
-        """Records as staged rows, with ``src_seq`` in order of arrival and beyond ``after``'s."""
-        spans = project(records, "response_seq", "item_no")
-        if after is not None:
-            spans = spans.unionByName(after.select("src_seq"), allowMissingColumns=True)
-        highest = "0" if after is None else "max(src_seq)"
-        measures = ("min(response_seq)", "max(response_seq)", "max(item_no) + 1", highest)
-        first, last, stride, taken = (value or 0 for value in spans.selectExpr(*measures).first())
-        # Numbers with gaps need no shuffle; only if they would not fit are the rows counted off.
-        if max(taken, 0) + (last - first + 1) * stride < _GREATEST_SEQUENCE:
-            place = f"(response_seq - ({first})) * {stride} + item_no + 1"
-            placed = project(records, "*", place=place)
-        else:
-            write = partial(self._store.publish, f"numbered/{stream.name}")
-            placed = number_rows(records, ["response_seq", "item_no"], "place", write)
-        return commerce.as_staged(stream, project(placed, "*", src_seq=f"place + {taken}"))
+        """Write the stream's new records, and those that a late reply may have changed."""
+        replies = self._replies
+        if replies.changed is None:
+            return gather(stage(self._store, stream, replies.current, self._settings))
+        records = upkeep.rebuilt(stream, replies.current, self._units(stream), self._settings)
+        return gather(_write_records(self._store, stream, records))
 
-    def trusted(self) -> dict[Stream, str]:
-        """Per stream, the condition on ``extract_id`` under which records may move its bookmark.
+    def with_starts(self, stream: Stream, records: DataFrame) -> DataFrame:
+        """Add the ``start`` that held when each record's extraction was first read.
+
+        A late reply is judged by that, and not by a bookmark that its own extraction has moved.
+        """
+        own = self._replies.attempts().where(f"stream_name = {literal(stream.name)}")
+        starts = summarize(own, "extract_id", start="min_by(start, batch_no)")
+        return look_up(records, starts, ["extract_id"])
+
+    def append(self, stream: Stream, records: DataFrame) -> int:
+        """Make extracted records the staged table's, and return the number of its batch."""
+        batches = self._tables.log(stream).batches()
+        if batches.keys() & {self._store.run_label, *self._replies.later_runs()}:
+            return self._tables.append(stream, lambda: records, [None, None])
+        rows = commerce.as_staged(stream, records)
+        if self._replies.changed is None:
+            return self._add(stream, project(rows, "*", src_seq=null(INTEGER), retracted="false"))
+        stored = self._tables.extracted(stream, since=self._replies.since)
+        revisions = upkeep.revisions(stream, stored, self._units(stream), rows)
+        name = f"revisions/{stream.name}/{max(batches.values(), default=0)}"
+        return self._add(stream, gather(self._store.publish(name, revisions)))
+
+    def trusted(self) -> dict[Stream, DataFrame]:
+        """Per stream, the staged rows of the extractions just read that may move its bookmark.
 
         Those of an extraction that lacks a page may not, nor those of later ones: the bookmark
         would pass what the page held. Incomplete listings are written aside.
         """
-        calls = audit.last_attempts(commerce.page_sizes(self._replies, self._streams))
+        calls = audit.last_attempts(commerce.page_sizes(self._replies.current, self._streams))
         gaps = audit.listing_gaps(calls).where("missing_pages > 0")
         lacking = audit.first_incomplete(self._store.publish("incomplete_listings", gaps))
-        return {
-            stream: f"extract_id < {lacking[stream.name]}" if stream.name in lacking else "true"
-            for stream in self._streams
-        }
 
-    def finish(self) -> None:
-        """Have later runs skip what this one read. Call it once all else is stored."""
-        newest = max((last for _, last in self._news.values()), default=None)
-        for step, stream in product(self._steps, self._streams):
-            self._store.advance_mark(_topic(step, stream), newest)
+        def rows_of(stream: Stream) -> DataFrame:
+            upto = self._tables.log(stream).batches()[self._store.run_label]
+            since = self._replies.since
+            rows = self._tables.extracted(stream, 0 if since is None else upto, since)
+            return rows.where(f"coalesce(extract_id < {literal(lacking.get(stream.name))}, true)")
 
-    def _pinned_marks(self, step: str) -> dict[str, int | None]:
-        def look() -> dict[str, int | None]:
-            return {stream.name: self._store.mark(_topic(step, stream)) for stream in self._streams}
+        return {stream: rows_of(stream) for stream in self._streams}
 
-        return self._store.pin(f"{step}_up_to", look)
-
-    def _find_news(self, responses: DataFrame) -> dict[str, list[int]]:
-        """Per stream with new responses: their oldest extraction and their last number."""
-        mark = choose("stream_name", {name: literal(mark) for name, mark in self._marks.items()})
-        own = responses.where(is_in("stream_name", self._marks))
-        new = own.where(f"coalesce(response_seq > {mark}, true)")
-        if None not in self._marks.values():
-            new = new.where(f"response_seq > {min(self._marks.values())}")
-        found = summarize(new, "stream_name", oldest="min(extract_id)", newest="max(response_seq)")
-        return {name: span for name, *span in found.collect()}
+    def finish(self) -> None:
+        """Have later runs skip what this one read. Call it once all else is stored."""
+        self._replies.finish()
+        self._arrivals.finish()
+
+    def _units(self, stream: Stream) -> DataFrame:
+        find = partial(upkeep.affected_units, stream, self._replies.current, self._replies.changed)
+        return self._store.publish(f"affected/{stream.name}", find)
+
+    def _add(self, stream: Stream, revisions: DataFrame) -> int:
+        """Append revisions. Added rows get an unused ``src_seq`` in order of arrival."""
+        delivered = project(self._arrivals.read(stream.name), taken="src_seq")
+        *extractions, first, last, stride, highest = (
+            union_all([revisions.select("extract_id", *ARRIVAL), delivered])
+            .selectExpr(
+                "min(extract_id)",
+                "max(extract_id)",
+                "coalesce(min(response_seq), 0)",
+                "coalesce(max(response_seq), 0)",
+                "coalesce(max(item_no) + 1, 0)",
+                "greatest(max(taken), 0)",
+            )
+            .first()
+        )
+        topic = f"numbers_taken/{stream.name}"
+        taken, places = max(highest, self._store.mark(topic) or 0), (last - first + 1) * stride
+        # Numbers with gaps need no shuffle; only if they would not fit are the rows counted off.
+        if taken + places < _GREATEST_SEQUENCE // 2:
+            place = f"(response_seq - ({first})) * {stride} + item_no + 1"
+            placed = project(revisions, "*", place=place)
+        else:
+            write = partial(self._store.publish, f"numbered/{stream.name}")
+            placed = number_rows(revisions, list(ARRIVAL), "place", write)
+            places = placed.count()
+        self._store.advance_mark(topic, taken + places)
+        numbered = derive(placed, src_seq=f"if(retracted, src_seq, place + {taken})").drop("place")
+        return self._tables.append(stream, lambda: numbered, extractions)
 
 
 def stage(store: Store, stream: Stream, replies: DataFrame, settings: Settings) -> DataFrame:
     """Write a commerce stream, and the records that a failed call has left incomplete."""
-    write = partial(store.publish, f"staged/{stream.name}")
-    list_incomplete = partial(store.publish, f"incomplete/{stream.name}")
-    if stream is LINKS:
-        fallbacks = store.publish("fallback_calls", commerce.needed_fallbacks(replies))
-        failed = fallbacks.where("outcome != 'good'").selectExpr(
-            "extract_id", "record_key AS product_number", "http_status", "outcome"
-        )
-        links = commerce.links(replies, settings, fallbacks)
-        return together(store.spark, partial(write, links), partial(list_incomplete, failed))[0]
-    staged = write(commerce.EXTRACTORS[stream](replies, settings))
-    if stream in (CUSTOMER_ORDERS, PURCHASE_ORDERS):
-        list_incomplete(staged.where("NOT has_detail").select(*commerce.ORIGIN, *stream.key))
+    if stream is not LINKS:
+        return _write_records(store, stream, commerce.EXTRACTORS[stream](replies, settings))
+    fallbacks = store.publish("fallback_calls", commerce.needed_fallbacks(replies))
+    failed = fallbacks.where("outcome != 'good'").selectExpr(
+        "extract_id", "record_key AS product_number", "http_status", "outcome"
+    )
+    links, _ = together(
+        store.spark,
+        partial(_write_records, store, stream, commerce.links(replies, settings, fallbacks)),
+        partial(store.publish, f"incomplete/{stream.name}", failed),
+    )
+    return links
+
+
+def _write_records(store: Store, stream: Stream, records: DataFrame) -> DataFrame:
+    staged = store.publish(f"staged/{stream.name}", records)
+    if stream in upkeep.WITH_DETAILS:
+        lacking = staged.where("NOT has_detail").select(*commerce.ORIGIN, *stream.key)
+        store.publish(f"incomplete/{stream.name}", lacking)
     return staged
-
-
-def merge_platform_stream(store: Store, platform: Platform, stream: PlatformStream) -> DataFrame:
-    """Merge a platform stream into its table by key and return the table.
-
-    Jobs also move their bookmark, to the latest start, once they are stored.
-    """
-    table = store.table(f"platform/{stream.name}", stream.key, combine=stream.latest)
-    table.merge(store.run_label, platform.table(stream))
-    merged = gather(table.read())
-    if stream is JOBS:
-        reached = project(
-            merged,
-            stream_name=literal(stream.name),
-            replication_key="'start_time'",
-            bookmark="max(start_time)",
-        )
-        bookmarks.bookmark_table(store).merge(store.run_label, reached)
-    return tenant_summary(merged) if stream is TENANTS else merged

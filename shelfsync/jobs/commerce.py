@@ -35,13 +35,12 @@ def extract_commerce_run(
 ) -> DataFrame:
     """Stage what has landed for all nine commerce streams, then move their bookmarks.
 
-    The records join the store's staged tables, where a sync finds them. Failed and malformed
-    replies are written aside. Returns each stream's size in this run, and its bookmark.
+    The records join the store's staged tables, where a sync finds them; a late page or detail
+    corrects the rows that it belongs to. Failed and malformed replies are written aside. Returns
+    how many records of each stream this run built, and its bookmark.
     """
     store = open_store(spark, store_dir, "extract_commerce", settings)
-    responses = read_table(spark, data_dir, "commerce_responses")
-    landed = Landed(store, responses, streams.STREAMS, settings)
-    tables = StagedTables(store, data_dir)
+    landed = Landed(StagedTables(store, data_dir), streams.STREAMS, settings)
     extracted = for_each(spark, streams.STREAMS, landed.extract)
 
     def measure() -> DataFrame:
@@ -49,7 +48,7 @@ def extract_commerce_run(
         measured = (bookmarks.reached_by(*pair, **sizes) for pair in extracted.items())
         return union_all(measured).repartition(1)
 
-    appends = (partial(landed.append, s, extracted[s], tables) for s in streams.STAGED_STREAMS)
+    appends = (partial(landed.append, *pair) for pair in extracted.items())
     report, *_ = together(spark, partial(store.publish, "report", measure), *appends)
     given = bookmarks.typed(read_optional(spark, data_dir, "stream_bookmarks"))
     marks = bookmarks.bookmark_table(store)
@@ -63,33 +62,31 @@ def extract_next_run(
 ) -> DataFrame:
     """Go on from the bookmarks: append newly landed records to the staged tables.
 
-    Changes from before a stream's bookmark are skipped. The bookmark then moves, but not past an
-    extraction that lacks a page. Returns per stream what was skipped and appended, how many keys
-    are new or replaced, the table's size and its bookmark before and after.
+    Changes from before the bookmark at which their extraction started are skipped. The bookmark
+    then moves, but not past an extraction that lacks a page. A late page or detail corrects the
+    rows that it belongs to. Returns per stream what was skipped and appended, how many keys are
+    new or replaced, the table's size and its bookmark before and after.
     """
     store = open_store(spark, store_dir, "extract_next", settings)
-    responses = read_table(spark, data_dir, "commerce_responses")
-    landed = Landed(store, responses, streams.STAGED_STREAMS, settings)
-    tables, trusted = StagedTables(store, data_dir), landed.trusted()
+    tables = StagedTables(store, data_dir)
     given = bookmarks.typed(read_optional(spark, data_dir, "stream_bookmarks"))
     # Rows that the store has gained count only through its bookmarks, which may have been held.
     came_with = {s: read_optional(spark, data_dir, s.name) for s in streams.STAGED_STREAMS}
     known = union_all([given, *(bookmarks.reached_by_staged(*pair) for pair in came_with.items())])
     previous = store.publish("previous", lambda: bookmarks.with_stored(known, store))
-    starts = bookmarks.as_texts(previous)
+    landed = Landed(tables, streams.STAGED_STREAMS, settings, starts=bookmarks.as_texts(previous))
 
     def append(stream: Stream) -> DataFrame:
-        records = landed.unstaged(stream, landed.extract(stream))
-        judged = project(records, "*", behind=bookmarks.is_behind(stream, starts.get(stream.name)))
-        new = landed.append(stream, judged.where("NOT behind"), tables)
-        counts = [
-            project(judged, skipped="count_if(behind)"),
-            *_growth(stream, tables.read(stream), new),
-            bookmarks.reached_by_staged(stream, new.where(trusted[stream])).select("bookmark"),
-        ]
+        records = landed.extract(stream)
+        if stream.is_read_by_change:
+            records = landed.with_starts(stream, records)
+        judged = project(records, "*", behind=bookmarks.is_behind(stream, "start"))
+        batch = landed.append(stream, judged.where("NOT behind"))
+        counts = [project(judged, skipped="count_if(behind)"), *_growth(tables, stream, batch)]
         return project(union_all(counts), "*", stream_name=literal(stream.name))
 
-    parts = for_each(spark, streams.STAGED_STREAMS, append).values()
+    parts = list(for_each(spark, streams.STAGED_STREAMS, append).values())
+    parts += [bookmarks.reached_by_staged(*pair) for pair in landed.trusted().items()]
     counts = ("skipped", "appended", "new_keys", "replaced_keys", "records")
     report = summarize(
         union_all([project(previous, "*", previous="bookmark"), *parts]),
@@ -105,13 +102,16 @@ def extract_next_run(
     return report.drop("replication_key")
 
 
-def _growth(stream: Stream, earlier: DataFrame, new: DataFrame) -> list[DataFrame]:
-    """Single rows whose columns add up to what appending did to a staged table."""
-    keys = project(new.where(is_usable(*stream.key)), *stream.key).distinct()
+def _growth(tables: StagedTables, stream: Stream, batch: int) -> list[DataFrame]:
+    """Single rows whose columns add up to what a batch did to a staged table."""
+    earlier, new = tables.read(stream, batch - 1), tables.log(stream).read(batch - 1, batch)
+    keyed = new.where(f"NOT retracted AND {is_usable(*stream.key)}")
+    keys = keyed.select(*stream.key).distinct()
     held = earlier.select(*stream.key).join(keys, list(stream.key), "left_semi").distinct()
+    appended = "count_if(NOT retracted)"
     return [
         project(earlier, records="count(DISTINCT src_seq)"),
-        project(new, appended="count(*)", records="count(*)"),
+        project(new, appended=appended, records=f"{appended} - count_if(retracted)"),
         project(keys, new_keys="count(*)"),
         project(held, new_keys="-count(*)", replaced_keys="count(*)"),
     ]

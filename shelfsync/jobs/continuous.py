@@ -8,19 +8,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfsync.delivery.targets import Target, logged_in
+from shelfsync.delivery.targets import Target, confirm_all, logged_in
 from shelfsync.functions.sql import INTEGER, MONEY, NUMBER, is_in
 from shelfsync.jobs.inputs import open_snapshots
 from shelfsync.operators.frames import derive
 from shelfsync.plans.entities import BUY_ORDERS, PRODUCTS, SELL_ORDERS, SUPPLIERS
 from shelfsync.plans.snapshots import Snapshots
 from shelfsync.settings import TRIAL, Settings
-from shelfsync.sources.tables import read_optional, read_table
+from shelfsync.sources.tables import SNAPSHOT_IDS, read_optional, read_table
 from shelfsync.storage.store import Store, open_store
 from shelfsync.streaming.extraction import OrdersWithDetails, ReportLines
 from shelfsync.streaming.live_tables import DailyReportCounts, DeliveryStatus, LatestAvailability
 from shelfsync.streaming.replay import replay
-from shelfsync.streaming.sync import DeliveringSync, MirrorSync
+from shelfsync.streaming.sync import DeliveringSync, MirrorSync, ResponseSync
 
 
 def stream_sync_products(
@@ -98,6 +98,26 @@ def stream_deliver_sell_orders(
     return orders.select("remote_id", "target_id", *SELL_ORDERS.compared)
 
 
+def stream_sync_responses(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = TRIAL,
+    store_dir: str | None = None,
+    target: Target = confirm_all,
+) -> DataFrame:
+    """Turn commerce responses into committed changes of all seven entities as they land.
+
+    Children wait for their parents, and a late page or detail corrects what was staged and sent.
+    By default the target takes every request, under ids that are chosen here. Returns the stored
+    records with their ids, and the extractions that created and last changed them; those are null
+    for records that the stream found and left alone.
+    """
+    store = open_store(spark, store_dir, "sync_responses", settings, continuous=True)
+    job = ResponseSync(store, data_dir, open_snapshots(store, data_dir), settings, lambda _: target)
+    records = replay(job, data_dir, "commerce_responses", by="response_seq")
+    return records.select("entity", "remote_id", *SNAPSHOT_IDS, "created_in", "changed_in")
+
+
 def stream_extract_report_rows(
     spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:

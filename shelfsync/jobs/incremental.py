@@ -63,11 +63,11 @@ def incremental_slice(
     """
     store = Store(spark, store_dir)
     marks = bookmarks.starting_points(read_table(spark, data_dir, "stream_bookmarks"), store)
-    read = StagedTables(store, data_dir).read
+    read = StagedTables(store, data_dir).by_day
     slices = {
         stream: bookmarks.within_range(stream, read(stream), marks.get(stream.name), settings)
         for stream in _INCREMENTAL
-        if stream.replication_column == "change_date"
+        if stream.is_read_by_change
     }
     records = bookmarks.replication_values(slices)
     return project(records, "stream_name", "src_seq", change_date="value").distinct()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfsync.extract import bookmarks
 from shelfsync.extract import platform as tree
 from shelfsync.extract.platform import Platform, PlatformStream
-from shelfsync.extract.staging import merge_platform_stream
+from shelfsync.extract.platform_tables import PlatformTables
 from shelfsync.functions.sql import literal
 from shelfsync.operators.frames import project, summarize, union_all
 from shelfsync.parallel import for_each
@@ -33,18 +33,10 @@ def _job_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_job_outcomes(spark, data_dir).table(job_health.JOB_OUTCOMES)
 
 
-def _parse(
-    store: Store, data_dir: str, settings: Settings, streams: Sequence[PlatformStream]
-) -> Platform:
-    responses = read_table(store.spark, data_dir, "platform_responses")
-    return Platform(responses, store, streams, settings.keep_credentials)
-
-
 def _merge(
     store: Store, data_dir: str, settings: Settings, streams: Sequence[PlatformStream]
 ) -> dict[PlatformStream, DataFrame]:
-    platform = _parse(store, data_dir, settings, streams)
-    return for_each(store.spark, streams, partial(merge_platform_stream, store, platform))
+    return PlatformTables(store, data_dir, streams, settings).merge()
 
 
 def _stacked(tables: Mapping[PlatformStream, DataFrame], *columns: str) -> DataFrame:
@@ -54,18 +46,23 @@ def _stacked(tables: Mapping[PlatformStream, DataFrame], *columns: str) -> DataF
 
 
 def extract_platform_run(
-    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = TRIAL,
+    store_dir: str | None = None,
+    responses: DataFrame | None = None,
 ) -> DataFrame:
     """Merge all nine platform streams of all tenants into their tables.
 
-    Returns per stream how many replies were landed, good and reached, and its table's size.
+    Of the log, or of the given ``responses``, only replies that no run in the store has had are
+    parsed. Returns per stream how many replies are landed, good and reached, and its table's size.
     """
     store = open_store(spark, store_dir, "extract_platform", settings)
-    platform = _parse(store, data_dir, settings, tree.PLATFORM_STREAMS)
-    landed = read_table(spark, data_dir, "platform_responses")
+    run = PlatformTables(store, data_dir, tree.PLATFORM_STREAMS, settings, responses)
+    tables = run.merge()
+    landed = read_table(spark, data_dir, "platform_responses") if responses is None else responses
     counts = summarize(landed, "stream_name", replies="count(*)")
-    counts = counts.join(platform.reply_counts(), "stream_name", "left")
-    tables = for_each(spark, tree.PLATFORM_STREAMS, partial(merge_platform_stream, store, platform))
+    counts = counts.join(run.whole_tree.reply_counts(), "stream_name", "left")
     sizes = union_all(
         project(rows, stream_name=literal(stream.name), records="count(*)")
         for stream, rows in tables.items()
@@ -73,6 +70,25 @@ def extract_platform_run(
     return sizes.join(counts, "stream_name", "left").select(*counts.columns, "records").fillna(0)
 
 
+def extract_platform_next_run(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = TRIAL,
+    store_dir: str | None = None,
+    responses: DataFrame | None = None,
+) -> DataFrame:
+    """Merge newly landed platform replies into the nine tables and report on each flow's jobs.
+
+    Returns per tenant and flow its ``jobs``, the latest start before (``previous``) and after
+    (``bookmark``), and how many jobs are new, new although they started before the bookmark
+    (``late_jobs``), or have another status. No job is dropped for being late.
+    """
+    store = open_store(spark, store_dir, "extract_platform_next", settings)
+    run = PlatformTables(store, data_dir, tree.PLATFORM_STREAMS, settings, responses)
+    run.merge()
+    return run.job_progress()
+
+
 def extract_tenants(
     spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:

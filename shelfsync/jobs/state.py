@@ -5,19 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsync.delivery.targets import deleted_keys, unread
-from shelfsync.functions.sql import one_of
+from shelfsync.delivery.unsynced import forget_offsets
+from shelfsync.functions.sql import literal, one_of
 from shelfsync.functions.text import is_usable
-from shelfsync.jobs.inputs import open_snapshots, read_snapshots, read_staged, sync_everything_next
-from shelfsync.operators.frames import project, union_all
+from shelfsync.jobs.inputs import open_snapshots, read_snapshots, read_staged
+from shelfsync.operators.frames import project, summarize, union_all
 from shelfsync.operators.merge import delete_keys, key_delta
 from shelfsync.parallel import for_each
-from shelfsync.plans.entities import ENTITIES, SUPPLIER_PRODUCTS, Entity
+from shelfsync.plans.entities import ENTITIES, SUPPLIER_PRODUCTS, SYNCED_STREAMS, Entity
 from shelfsync.plans.mappings import LINK_KEY
 from shelfsync.plans.snapshots import Snapshots, rows_of, typed_snapshot
 from shelfsync.reports import integrity
 from shelfsync.settings import TRIAL, Settings
 from shelfsync.sources.legacy import read_legacy_snapshots
 from shelfsync.sources.staged import current_rows, key_histories, newest_extraction
+from shelfsync.sources.staged_tables import DAY, StagedTables
 from shelfsync.sources.streams import LINKS, STAGED_STREAMS, Stream
 from shelfsync.sources.tables import SNAPSHOT_IDS, read_table
 from shelfsync.storage.store import open_store
@@ -36,6 +38,29 @@ def compact_staged_streams(
     return key_histories(for_each(spark, staged, compact), staged)
 
 
+def partition_staged_tables(
+    spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
+) -> DataFrame:
+    """Copy the data folder's staged tables into the store, laid out for incremental reads.
+
+    Streams that are read by their changes get a partition per UTC day, also where the time is
+    text, and all get files of full size. A later run copies only the files that have arrived since.
+    Returns the ``records`` and ``extractions`` per stream and ``change_day``, which is null for
+    other streams and for unreadable times.
+    """
+    store = open_store(spark, store_dir, "partition_staged_tables", settings)
+    tables = StagedTables(store, data_dir)
+
+    def adopt(stream: Stream) -> DataFrame:
+        tables.adopt(stream)
+        name = f"{literal(stream.name)} AS stream_name"
+        return project(tables.by_day(stream), name, DAY, "src_seq", "extract_id")
+
+    rows = union_all(for_each(spark, STAGED_STREAMS, adopt).values()).distinct()
+    sizes = {"records": "count(*)", "extractions": "count(DISTINCT extract_id)"}
+    return summarize(rows, "stream_name", DAY, **sizes)
+
+
 def snapshot_delete(
     spark: SparkSession, data_dir: str, settings: Settings = TRIAL, store_dir: str | None = None
 ) -> DataFrame:
@@ -56,7 +81,7 @@ def snapshot_delete(
     before = read_snapshots(spark, data_dir, store_dir)
     remaining = store.publish("remaining", delete_keys(before, deleted, ["entity", "remote_id"]))
     for_each(spark, ENTITIES, lambda e: snapshots.forget(e, rows_of(e, deleted), store.run_label))
-    sync_everything_next(store)
+    forget_offsets(store, SYNCED_STREAMS)
     store.advance_mark("deletes_read", newest)
     return remaining.select("entity", "remote_id", "target_id")
 
@@ -85,7 +110,7 @@ def repair_snapshots(
         snapshots.adopt(entity, changed, store.run_label, lost=rows_of(entity, removed))
 
     for_each(spark, ENTITIES, commit)
-    sync_everything_next(store)
+    forget_offsets(store, SYNCED_STREAMS)
     return kept.select("entity", "remote_id", "action", *SNAPSHOT_IDS)
 
 

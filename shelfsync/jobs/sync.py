@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfsync.delivery.landed import LandedSync
 from shelfsync.delivery.run import SyncRun
 from shelfsync.delivery.targets import (
     AnswersPending,
@@ -15,10 +15,12 @@ from shelfsync.delivery.targets import (
     logged_for_run,
     logged_in,
 )
+from shelfsync.delivery.unsynced import Unsynced
 from shelfsync.extract import bookmarks
 from shelfsync.extract.staging import Landed
 from shelfsync.functions.sql import NUMBER, TIME, first_label, literal, null
-from shelfsync.jobs.inputs import default_target, open_finder, open_snapshots, read_staged, unsynced
+from shelfsync.functions.text import composite_key
+from shelfsync.jobs.inputs import default_target, open_finder, open_snapshots, read_staged
 from shelfsync.operators.frames import listing, project, summarize, union_all
 from shelfsync.parallel import for_each
 from shelfsync.plans import entities, order_lines
@@ -29,8 +31,7 @@ from shelfsync.plans.snapshots import Snapshots
 from shelfsync.reports.integrity import with_parent_keys
 from shelfsync.settings import TRIAL, Settings
 from shelfsync.sources.staged_tables import StagedTables
-from shelfsync.sources.streams import Stream
-from shelfsync.sources.tables import read_optional, read_table
+from shelfsync.sources.tables import read_table
 from shelfsync.storage.store import Store, open_store
 
 _ALSO_SHOWN = {entities.BUY_ORDER_LINES: ["updated_at"]}
@@ -49,20 +50,22 @@ def _changes(
     return changes_of(plan).select("remote_id", "op", "target_id", *values)
 
 
-def _open_run(
-    store: Store,
-    data_dir: str,
-    settings: Settings,
-    target: Target | None = None,
-    staged: Mapping[Stream, DataFrame] | None = None,
-    incremental: bool = False,
+def _sync_staged(
+    store: Store, data_dir: str, settings: Settings, target: Target | None = None
 ) -> SyncRun:
-    target = target or default_target(store, data_dir)
-    if staged is None:
-        whole = read_staged(store, data_dir, settings)
-        staged = unsynced(store, whole)
-        incremental = any(staged[stream] is not whole[stream] for stream in whole)
-    return SyncRun(store, staged, open_snapshots(store, data_dir), target, settings, incremental)
+    """Sync the staged rows that no finished run has had."""
+    target, snapshots = target or default_target(store, data_dir), open_snapshots(store, data_dir)
+    if settings.foreign_files:
+        run = SyncRun(store, read_staged(store, data_dir, settings), snapshots, target, settings)
+        run.run()
+        return run
+    streams = [stream for stream in SYNCED_STREAMS if is_synced(stream, settings)]
+    unsynced = Unsynced(StagedTables(store, data_dir), streams, settings)
+    run = SyncRun(store, unsynced.read(), snapshots, target, settings, unsynced.is_increment)
+    run.run()
+    if run.is_finished:
+        unsynced.finish()
+    return run
 
 
 def _sync_landed(
@@ -70,31 +73,10 @@ def _sync_landed(
     data_dir: str,
     settings: Settings,
     target: Target | None,
-    tables: StagedTables | None = None,
-) -> SyncRun:
-    """Sync the responses that no finished run has had; then move the bookmarks.
-
-    Their records are also appended to ``tables``, if those are given.
-    """
-    streams = [stream for stream in SYNCED_STREAMS if is_synced(stream, settings)]
-    if not streams:
-        raise ValueError("Every entity is switched off.")
-    responses = read_table(store.spark, data_dir, "commerce_responses")
-    landed = Landed(store, responses, streams, settings, syncs=True)
-    extracted = for_each(store.spark, streams, landed.extract)
-    if tables:
-        for_each(store.spark, streams, lambda s: landed.append(s, extracted[s], tables))
-    staged = for_each(store.spark, streams, lambda s: landed.as_staged(s, extracted[s]))
-    run = _open_run(store, data_dir, settings, target, staged, incremental=True)
-    run.run()
-    if run.is_finished:
-        trusted = landed.trusted()
-        given = bookmarks.typed(read_optional(store.spark, data_dir, "stream_bookmarks"))
-        reached = [bookmarks.reached_by(s, extracted[s].where(trusted[s])) for s in streams]
-        marks = bookmarks.furthest(union_all([given, *reached]))
-        bookmarks.bookmark_table(store).merge(store.run_label, marks)
-        landed.finish()
-    return run
+    responses: DataFrame | None = None,
+) -> LandedSync:
+    target, snapshots = target or default_target(store, data_dir), open_snapshots(store, data_dir)
+    return LandedSync(StagedTables(store, data_dir), snapshots, target, settings, responses)
 
 
 def sync_all_entities(
@@ -106,14 +88,40 @@ def sync_all_entities(
 ) -> DataFrame:
     """Plan, send and commit all seven entities, parents first, and summarize the run.
 
-    Extractions that an earlier run in the store has finished are not read again.
+    A later run in the same store plans only the keys that have gained or lost a staged row since,
+    however old its extraction, and the rows that earlier runs left unfinished.
 
     Without a ``target``, answers come from the table ``target_replies``. Without that too, the run
     goes as far as a sender has left replies in its folder, and is started again until it is done.
     """
-    run = _open_run(open_store(spark, store_dir, "sync", settings), data_dir, settings, target)
-    run.run()
-    return run.summary()
+    store = open_store(spark, store_dir, "sync", settings)
+    return _sync_staged(store, data_dir, settings, target).summary()
+
+
+def sync_backlog(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = TRIAL,
+    store_dir: str | None = None,
+    target: Target | None = None,
+) -> DataFrame:
+    """Finish the run of ``sync_all_entities`` and list the source rows that are left for later.
+
+    A row ``is_carried`` into the next run if a change from it is unconfirmed, or if it was sent
+    without the line of an unknown product. It ``is_waiting`` while it or an item lacks a parent.
+    """
+    run = _sync_staged(open_store(spark, store_dir, "sync", settings), data_dir, settings, target)
+    return union_all(
+        project(
+            backlog.rows(),
+            f"{literal(stream.name)} AS stream_name",
+            f"{composite_key('_', *stream.key)} AS remote_id",
+            "extract_id",
+            "is_carried",
+            "is_waiting",
+        )
+        for stream, backlog in run.backlogs.items()
+    )
 
 
 def sync_products(
@@ -205,9 +213,8 @@ def sync_resume_after_stop(
             raise AnswersPending(entity.name)
         return target(entity, requests, snapshot)
 
-    _open_run(store, data_dir, settings, until_the_stop).run()
-    resumed = _open_run(Store(spark, store.root, "sync", settings.run_id), data_dir, settings)
-    resumed.run()
+    _sync_staged(store, data_dir, settings, until_the_stop)
+    resumed = _sync_staged(Store(spark, store.root, "sync", settings.run_id), data_dir, settings)
     return resumed.still_due()
 
 
@@ -216,16 +223,11 @@ def sync_from_responses(
 ) -> DataFrame:
     """Go from landed responses to the planned changes of all seven entities; nothing is sent."""
     store = open_store(spark, store_dir, "sync_from_responses", settings)
-    responses = read_table(spark, data_dir, "commerce_responses")
-    landed = Landed(store, responses, SYNCED_STREAMS, settings, syncs=True)
+    tables = StagedTables(store, data_dir)
+    for_each(spark, SYNCED_STREAMS, Landed(tables, SYNCED_STREAMS, settings).stage)
+    staged = Unsynced(tables, SYNCED_STREAMS, settings, delivered=False).read()
     snapshots = open_snapshots(store, data_dir)
-
-    def stage_and_plan(stream: Stream) -> DataFrame:
-        staged = landed.as_staged(stream, landed.extract(stream))
-        finder = ChangeFinder(store, {stream: staged}, snapshots, settings, incremental=True)
-        return change_list(finder.plan_all())
-
-    return union_all(for_each(spark, SYNCED_STREAMS, stage_and_plan).values())
+    return change_list(ChangeFinder(store, staged, snapshots, settings, True).plan_all())
 
 
 def run_scheduled_sync(
@@ -237,12 +239,12 @@ def run_scheduled_sync(
 ) -> DataFrame:
     """Stage landed responses, send and commit their changes, and only then move the bookmarks.
 
-    Only extractions with new responses are read, and a bookmark is held before the first of them
+    Only new responses are parsed, and a bookmark is held before the first of their extractions
     that lacks a page. Answers are found as in ``sync_all_entities``. Returns the run's summary with
     the bookmark of each entity's stream, which is null while the run still waits for answers.
     """
     store = open_store(spark, store_dir, "scheduled_sync", settings)
-    run = _sync_landed(store, data_dir, settings, target, StagedTables(store, data_dir))
+    run = _sync_landed(store, data_dir, settings, target).run
     if not run.is_finished:
         return project(run.summary(), "*", bookmark=null(TIME))
     marks = bookmarks.bookmark_table(store)
@@ -251,6 +253,24 @@ def run_scheduled_sync(
     return run.summary().join(by_entity, "entity", "left")
 
 
+def sync_late_replies(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = TRIAL,
+    store_dir: str | None = None,
+    target: Target | None = None,
+    responses: DataFrame | None = None,
+) -> DataFrame:
+    """Catch up with retried pages and details that landed after their extraction was synced.
+
+    This is a run like ``run_scheduled_sync``, on the log's new replies or on the given
+    ``responses``. It reports on every key: the ``extract_id`` and ``item_count`` of its current
+    row, the same as of the last sync, and the ``deletes``, ``creates`` and ``updates`` from it.
+    """
+    store = open_store(spark, store_dir, "scheduled_sync", settings)
+    return _sync_landed(store, data_dir, settings, target, responses).effects()
+
+
 def sync_next_run(
     spark: SparkSession,
     data_dir: str,
@@ -262,14 +282,13 @@ def sync_next_run(
 
     That run knows of the first only what the store holds: snapshots and carried rows. Its answers
     are those that ``run_replies`` logs under its id. Returns its changes, each with whether it came
-    from a carried row and whether it was confirmed. The staged tables are left to
-    ``extract_next_run``.
+    from a carried row and whether it was confirmed.
     """
     first = open_store(spark, store_dir, "sync", settings)
-    _open_run(first, data_dir, settings).run()
+    _sync_staged(first, data_dir, settings)
     store = Store(spark, first.root, f"sync_{run_id}", settings.run_id)
     target = logged_for_run(read_table(spark, data_dir, "run_replies"), run_id)
-    return _sync_landed(store, data_dir, settings, target).sent()
+    return _sync_landed(store, data_dir, settings, target).run.sent()
 
 
 def held_back_counts(
@@ -297,7 +316,8 @@ def commit_replies(
     store = open_store(spark, store_dir, "commit_replies", settings)
     staged = read_staged(store, data_dir, settings, [entity.stream])
     target = logged_in(read_table(spark, data_dir, "target_replies"), store)
-    run = _open_run(store, data_dir, replace(settings, sync_sell_orders=True), target, staged)
+    snapshots = open_snapshots(store, data_dir)
+    run = SyncRun(store, staged, snapshots, target, replace(settings, sync_sell_orders=True))
     run.run()
     outcomes = run.outcomes[entity].select("remote_id", "op", "confirmed")
     fates = {"kept": "op IS NULL", "pending": "NOT confirmed", "created": "op = 'create'"}

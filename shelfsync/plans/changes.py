@@ -13,7 +13,7 @@ from shelfsync.parallel import for_each
 from shelfsync.plans import diff
 from shelfsync.plans.entities import PRODUCTS, SELL_ORDERS, Entity, fed_by, is_synced
 from shelfsync.plans.mappings import ORIGIN
-from shelfsync.plans.order_lines import with_lines
+from shelfsync.plans.order_lines import ordered_products, with_lines
 from shelfsync.plans.purchases import purchase_facts
 from shelfsync.plans.resources import first_problem
 from shelfsync.plans.snapshots import Snapshots
@@ -30,13 +30,23 @@ def mapping_input(entities: Sequence[Entity], rows: DataFrame, settings: Setting
 
 
 def with_embedded_lines(
-    entity: Entity, plan: DataFrame, snapshots: Snapshots, per_extraction: bool = False
+    entity: Entity,
+    plan: DataFrame,
+    snapshots: Snapshots,
+    increment: DataFrame | None = None,
+    per_extraction: bool = False,
 ) -> DataFrame:
-    """Give sell orders their lines. Only the orders that will be sent have their rows parsed."""
+    """Give sell orders their lines. Only the orders that will be sent have their rows parsed.
+
+    If the plan is from an ``increment`` of source rows, only the products of those are read.
+    """
     if entity is not SELL_ORDERS:
         return plan
+    products = snapshots.read(PRODUCTS)
+    if increment is not None and snapshots.table(PRODUCTS).is_bucketed():
+        products = snapshots.named_in(PRODUCTS, ordered_products(increment), "product_key")
     sent = derive(plan, order_rows=when("op IN ('create', 'update')", "order_rows"))
-    return with_lines(sent, snapshots.read(PRODUCTS), per_extraction)
+    return with_lines(sent, products, per_extraction)
 
 
 def _rejecting_bad_payloads(entity: Entity, plan: DataFrame) -> DataFrame:
@@ -126,13 +136,15 @@ class ChangeFinder:
         """Every current record with its ``action`` and ``stored`` values; nothing is written."""
         mapped = entity.mapping(self._source(entity.stream, [entity]), self.settings)
 
-        def stored(of: Entity, key: str) -> DataFrame:
-            if self._incremental and of.stream is entity.stream:
-                return self.snapshots.named_in(of, mapped, key)
-            return self.snapshots.read(of)
+        def ids_of(parent: Entity) -> DataFrame:
+            if self._incremental:
+                return self.snapshots.covering(parent, mapped, parent.key_column)
+            return self.snapshots.read(parent)
 
-        rows = diff.candidates(entity, mapped, lambda parent: stored(parent, parent.key_column))
-        return diff.compare(entity, rows, stored(entity, "remote_id"), self.settings)
+        rows = diff.candidates(entity, mapped, ids_of)
+        within = mapped if self._incremental else None
+        table, columns = self.snapshots.table(entity), diff.stored_columns(entity)
+        return diff.compare(entity, table.attach(rows, "stored", columns, within), self.settings)
 
     def due(self, entity: Entity) -> DataFrame:
         """The changes that a plan made now would hold; nothing is written."""
@@ -164,7 +176,8 @@ class ChangeFinder:
 
     def _plan(self, entity: Entity) -> DataFrame:
         notable = self.compare(entity).where("action NOT IN ('unchanged', 'ignored')")
-        rows = with_embedded_lines(entity, diff.with_operations(notable), self.snapshots)
+        increment = self.staged[entity.stream] if self._incremental else None
+        rows = with_embedded_lines(entity, diff.with_operations(notable), self.snapshots, increment)
         rows = _listing_dropped_lines(_rejecting_bad_payloads(entity, rows))
         if entity is not fed_by(entity.stream)[0]:
             return rows

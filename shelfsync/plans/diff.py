@@ -30,7 +30,8 @@ def resolve(rows: DataFrame, parent: Entity, ids: DataFrame) -> DataFrame:
     """
     span = [name for name in ("since", "until") if name in ids.columns]
     lookup = project(ids, *span, _parent="remote_id", **{parent.id_column: "target_id"})
-    match = f"{parent.key_column} = _parent"
+    # As in ``look_up``: a parent may be hot, and a join on a snapshot's buckets is never split.
+    match = f"{parent.key_column} = _parent AND xxhash64({parent.key_column}) = xxhash64(_parent)"
     if span:
         match += " AND coalesce(extract_id >= since, true) AND coalesce(extract_id < until, true)"
     return rows.join(lookup, F.expr(match), "left").drop("_parent", *span)
@@ -65,10 +66,15 @@ def candidates(
     return derive(rows, reason=f"coalesce(reason, {first_label({'repeated_key': is_repeat})})")
 
 
+def stored_columns(entity: Entity) -> list[str]:
+    """What a comparison needs of a record's snapshot row."""
+    owner = [entity.owner.id_column] if entity.owner else []
+    return ["target_id", "created_in", *owner, *entity.compared]
+
+
 def with_stored(entity: Entity, rows: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Add each record's snapshot row as the struct ``stored``; null for an unknown key."""
-    owner = [entity.owner.id_column] if entity.owner else []
-    stored = struct("target_id", "created_in", *owner, *entity.compared)
+    stored = struct(*stored_columns(entity))
     return rows.join(project(snapshot, "remote_id", stored=stored), "remote_id", "left")
 
 
@@ -95,23 +101,26 @@ def action(entity: Entity, known: str, changed: str, old_owner: str) -> str:
         ELSE 'unchanged' END"""
 
 
-def compare(entity: Entity, rows: DataFrame, snapshot: DataFrame, settings: Settings) -> DataFrame:
-    """Give each candidate its ``action`` and the ``target_id`` that is stored for it."""
-    joined = with_stored(entity, rows, snapshot)
+def compare(entity: Entity, joined: DataFrame, settings: Settings) -> DataFrame:
+    """Give each candidate with a ``stored`` row, or a null one, its ``action`` and ``target_id``.
+
+    One that is marked to ``resend`` counts as changed.
+    """
     if entity.sticky_time:
         time = entity.sticky_time
         joined = derive(joined, **{time: settled_time(entity, time, settings)})
     old_owner = f"stored.{entity.owner.id_column}" if entity.owner else "NULL"
+    changed = differs(entity, "stored") + " OR resend" * ("resend" in joined.columns)
     return project(
         joined,
         "*",
-        action=action(entity, "stored IS NOT NULL", differs(entity, "stored"), old_owner),
+        action=action(entity, "stored IS NOT NULL", changed, old_owner),
         target_id="stored.target_id",
         created_in="stored.created_in",
     )
 
 
-def with_operations(compared: DataFrame) -> DataFrame:
+def exploded(compared: DataFrame) -> DataFrame:
     """One row per delete, create or update (``op``), and one without an op for other records.
 
     ``kind`` names the folder of a plan in which the row belongs.
@@ -119,11 +128,16 @@ def with_operations(compared: DataFrame) -> DataFrame:
     operations = """CASE
         WHEN action = 'recreate' THEN array('delete', 'create')
         WHEN action IN ('delete', 'create', 'update') THEN array(action) END"""
+    rows = compared.selectExpr("*", f"explode_outer({operations}) AS op").drop("action", "stored")
+    return project(rows, "*", kind=f"if(op IS NOT NULL, 'changes', {KIND_OF_REASON})")
+
+
+def with_operations(compared: DataFrame) -> DataFrame:
+    """As ``exploded``. Only updates and deletes have a ``target_id``."""
     return derive(
-        compared.selectExpr("*", f"explode_outer({operations}) AS op").drop("action", "stored"),
+        exploded(compared),
         target_id=when("op != 'create'", "target_id"),
         created_in="if(op = 'create', extract_id, created_in)",
-        kind=f"if(op IS NOT NULL, 'changes', {KIND_OF_REASON})",
     )
 
 

@@ -126,7 +126,7 @@ def sell_orders(orders: DataFrame, settings: Settings) -> DataFrame:
     return project(
         orders,
         *ORIGIN,
-        "order_rows",
+        *(name for name in ("order_rows", "resend") if name in orders.columns),
         remote_id="order_number",
         placed=to_second(instant("order_date")),
         total_value=amount("total_price"),

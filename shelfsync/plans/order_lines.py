@@ -41,6 +41,12 @@ def dated_orders(customer_orders: DataFrame, settings: Settings) -> DataFrame:
     return orders.where("placed IS NOT NULL")
 
 
+def ordered_products(orders: DataFrame) -> DataFrame:
+    """The ``product_key`` of every item of the orders."""
+    items = json.items("order_rows", {"product": ORDER_ITEM["product"]})
+    return project(orders, product_key=f"explode({items}.product.product_number)")
+
+
 def order_items(orders: DataFrame, products: DataFrame, per_extraction: bool = False) -> DataFrame:
     """Each order's columns with each ``item`` of its rows; an order without any stays once.
 

@@ -65,21 +65,27 @@ class Snapshots:
     that they start empty, which means a first load.
     """
 
-    def __init__(self, store: Store, exported: DataFrame | None = None):
+    def __init__(self, store: Store, exported: DataFrame | None = None, name: str = "snapshots"):
         self._store = store
+        self._name = name
         self._exported = exported
         self._tables: dict[Entity, KeyedTable] = {}
 
     def read(self, entity: Entity) -> DataFrame:
         """The entity's snapshot as of its last commit."""
-        return self._table(entity).read()
+        return self.table(entity).read()
 
     def named_in(self, entity: Entity, rows: DataFrame, key: str = "remote_id") -> DataFrame:
         """The part of the entity's snapshot whose keys are in a column of ``rows``.
 
-        Spark broadcasts the keys if they are few, which spares a large snapshot its shuffle.
+        Of a large snapshot only the buckets of those keys are read, and none is shuffled.
         """
-        return self.read(entity).join(project(rows, remote_id=key), "remote_id", "left_semi")
+        return self.table(entity).matching(project(rows, remote_id=key))
+
+    def covering(self, entity: Entity, rows: DataFrame, key: str) -> DataFrame:
+        """As ``named_in``, but a snapshot without buckets to skip is returned whole."""
+        table = self.table(entity)
+        return self.named_in(entity, rows, key) if table.is_bucketed() else table.read()
 
     def as_text(self) -> DataFrame:
         """All seven snapshots in the form of the table ``entity_snapshots``."""
@@ -90,25 +96,25 @@ class Snapshots:
     def commit(self, entity: Entity, deletes: DataFrame, rows: DataFrame, label: str) -> None:
         """Apply changes that the target holds: deletes first, then whole rows. Once per label."""
         typed = _as_snapshot(entity, rows, changed_in="extract_id")
-        self._table(entity).merge(label, typed, deletes)
+        self.table(entity).merge(label, typed, deletes)
 
     def adopt(
         self, entity: Entity, imported: DataFrame, label: str, lost: DataFrame | None = None
     ) -> None:
         """Take over typed records that the target is known to hold, and drop the keys it lost."""
         unknown = dict.fromkeys(_HISTORY, null(INTEGER))
-        self._table(entity).merge(label, _as_snapshot(entity, imported, **unknown), lost)
+        self.table(entity).merge(label, _as_snapshot(entity, imported, **unknown), lost)
 
     def forget(self, entity: Entity, keys: DataFrame, label: str) -> None:
         """Drop the records that the target no longer holds, so that a sync creates them anew."""
-        self._table(entity).merge(label, deletes=keys)
+        self.table(entity).merge(label, deletes=keys)
 
-    def _table(self, entity: Entity) -> KeyedTable:
+    def table(self, entity: Entity) -> KeyedTable:
         if entity not in self._tables:
             if self._exported is None:
                 seed = empty(self._store.spark, snapshot_columns(entity))
             else:
                 seed = typed_snapshot(entity, self._exported)
-            name = f"snapshots/{entity.name}"
+            name = f"{self._name}/{entity.name}"
             self._tables[entity] = self._store.table(name, ["remote_id"], seed)
         return self._tables[entity]

@@ -35,6 +35,8 @@ class Settings:
         start_date: The ISO 8601 time from which a stream without a bookmark is read.
         end_date: The ISO 8601 time up to which streams are read.
         sync_buy_orders: Also covers buy order lines and receipts.
+        resend_late_lines: Whether a sell order whose detail lands after it was sent is updated,
+            with its lines, although its header is the same.
         keep_credentials: Whether platform tables keep credentials and connector settings.
         foreign_files: Whether streams are another extractor's CSV or Parquet files, which have
             to be found by name and conformed, and not tables with the declared columns.
@@ -53,6 +55,7 @@ class Settings:
     sync_supplier_products: bool = True
     sync_sell_orders: bool = True
     sync_buy_orders: bool = True
+    resend_late_lines: bool = False
     keep_credentials: bool = False
     foreign_files: bool = False
     legacy_id_column: str = "target_id"

@@ -1,36 +1,114 @@
-"""The lasting staged tables: what a data folder came with, and what extraction has added since."""
+"""The lasting staged tables: what a data folder delivers, and what extraction has added."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 
+from shelfsync.functions.sql import FLAG, INTEGER, null
+from shelfsync.functions.times import utc_day
+from shelfsync.operators.frames import project, union_all
+from shelfsync.sources.arrivals import Arrivals, unread
+from shelfsync.sources.staged import replication_value
 from shelfsync.sources.streams import Stream
-from shelfsync.sources.tables import read_optional, schema_of
+from shelfsync.sources.tables import read_optional
+from shelfsync.storage.batch_log import BatchLog, extraction_span
 from shelfsync.storage.store import Store
 
+# Where in the responses an extracted row was listed.
+ARRIVAL = {"response_seq": INTEGER, "item_no": "int"}
+# The UTC day of a row's change. Streams that are read by their changes are partitioned by it.
+DAY = "change_day"
+
+
+def _standing(revisions: DataFrame) -> DataFrame:
+    retracted = revisions.where("retracted").select("src_seq")
+    return revisions.where("NOT retracted").join(retracted, "src_seq", "left_anti")
+
+
+def _net(revisions: DataFrame) -> DataFrame:
+    """The standing rows, and the retractions of rows that are not among these revisions."""
+    added = revisions.where("NOT retracted").select("src_seq")
+    of_earlier = revisions.where("retracted").join(added, "src_seq", "left_anti")
+    return _standing(revisions).unionByName(of_earlier)
+
+
+def _day_columns(stream: Stream) -> dict[str, str]:
+    return {DAY: "date"} if stream.is_read_by_change else {}
+
+
+def _dated(stream: Stream, rows: DataFrame) -> DataFrame:
+    days = {name: utc_day(replication_value(stream)) for name in _day_columns(stream)}
+    return project(rows, "*", **days)
+
 
 class StagedTables:
-    """The data folder is never written; each run adds one folder per stream to the store."""
+    """The data folder is never written; each run adds a batch per stream to the store.
+
+    No stored row is ever changed. A batch corrects one by holding it again as ``retracted``, and
+    its successor, if there is one, under a new ``src_seq``.
+    """
 
     def __init__(self, store: Store, data_dir: str):
-        self._store = store
-        self._data_dir = data_dir
-
-    def read(self, stream: Stream) -> DataFrame:
-        """The stream's rows, old and new alike, but for those that this very run appends."""
-        rows = read_optional(self._store.spark, self._data_dir, stream.name)
-        runs = set(self._store.folders.names(self._folder(stream))) - {self._store.run_label}
-        return rows.unionByName(self._parts(stream, *sorted(runs))) if runs else rows
-
-    def append(self, stream: Stream, rows: DataFrame) -> DataFrame:
-        """Add this run's rows, once, and return them as read back."""
-        label = self._store.run_label
-        self._store.folders.write_once(f"{self._folder(stream)}/{label}", rows.write.parquet)
-        return self._parts(stream, label)
-
-    def _folder(self, stream: Stream) -> str:
-        return f"{self._store.root}/tables/staged/{stream.name}"
-
-    def _parts(self, stream: Stream, *runs: str) -> DataFrame:
-        reader = self._store.spark.read.schema(schema_of(stream.name))
-        return reader.parquet(*(f"{self._folder(stream)}/{run}" for run in runs))
+        self.store = store
+        self.data_dir = data_dir
+
+    def read(self, stream: Stream, upto: int | None = None, since: int | None = None) -> DataFrame:
+        """Delivered and extracted rows alike: as of batch ``upto``, from extraction ``since``."""
+        return self.by_day(stream, upto, since).drop(DAY)
+
+    def by_day(
+        self, stream: Stream, upto: int | None = None, since: int | None = None
+    ) -> DataFrame:
+        """As ``read``, with the partition ``DAY``. It is null for rows that are in no partition."""
+        extracted = self.extracted(stream, upto, since).drop(*ARRIVAL, "retracted", "batch_no")
+        rows = union_all([self._delivered(stream, since), extracted])
+        return rows if DAY in rows.columns else project(rows, "*", **{DAY: null("date")})
+
+    def extracted(
+        self, stream: Stream, upto: int | None = None, since: int | None = None
+    ) -> DataFrame:
+        """The rows that extraction has added and not retracted, with their ``ARRIVAL``."""
+        log = self.log(stream)
+        rows = log.read(upto=upto, since=since)
+        is_corrected = log.holds(upto=upto, since=since, partition="retracted=true")
+        return _standing(rows) if is_corrected else rows
+
+    def log(self, stream: Stream) -> BatchLog:
+        """All that extraction has added or retracted, batch by batch."""
+        days = _day_columns(stream)
+        columns = {**stream.staged_columns, **ARRIVAL, "retracted": FLAG, **days}
+        return BatchLog(self.store, f"staged/{stream.name}", columns, ["retracted", *days], _net)
+
+    def append(
+        self, stream: Stream, revisions: Callable[[], DataFrame], extractions: Sequence[int | None]
+    ) -> int:
+        """Add this run's batch, once, and return its number; see ``BatchLog.append``."""
+        label = self.store.run_label
+        return self.log(stream).append(label, lambda: _dated(stream, revisions()), extractions)
+
+    def adopt(self, stream: Stream) -> None:
+        """Copy what the data folder has gained into the store, where reads can skip partitions.
+
+        From then on, only files that arrive later are read from the folder.
+        """
+        arrivals = Arrivals(self.store, self.data_dir, f"adopt_{stream.name}", [stream.name])
+        rows = arrivals.read(stream.name)
+
+        def balanced() -> DataFrame:
+            return _dated(stream, rows).hint("rebalance", *_day_columns(stream))
+
+        self._adopted(stream).append(self.store.run_label, balanced, extraction_span(rows))
+        arrivals.finish()
+
+    def _delivered(self, stream: Stream, since: int | None) -> DataFrame:
+        is_recent = "true" if since is None else f"extract_id >= {since}"
+        if not (adopted := self._adopted(stream)).last():
+            return read_optional(self.store.spark, self.data_dir, stream.name).where(is_recent)
+        later = unread(self.store, self.data_dir, f"adopt_{stream.name}", stream.name)
+        return union_all([adopted.read(since=since).drop("batch_no"), later.where(is_recent)])
+
+    def _adopted(self, stream: Stream) -> BatchLog:
+        days = _day_columns(stream)
+        return BatchLog(self.store, f"adopted/{stream.name}", stream.staged_columns | days, days)

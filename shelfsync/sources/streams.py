@@ -40,6 +40,11 @@ class Stream:
         """The replication column's name in the source, as bookmarks record it."""
         return camel_case(self.replication_column) if self.replication_column else None
 
+    @property
+    def is_read_by_change(self) -> bool:
+        """Whether the bookmark bounds what is new. One by creation does not: old records change."""
+        return self.replication_column == "change_date"
+
     @property
     def staged_columns(self) -> dict[str, str]:
         """A staged table's columns: arrival order, extraction, then the fields."""

@@ -14,9 +14,8 @@ class StreamJob(ABC):
     """Merges a stream of one input table into tables of a store."""
 
     output_mode = "append"
-    # Which rows of the table concern the job, and whether they must reach it in order.
+    # Which rows of the table concern the job.
     wanted = "true"
-    needs_order = False
 
     def __init__(self, store: Store):
         self.store = store

@@ -38,8 +38,6 @@ def replay(job: StreamJob, data_dir: str, table: str, by: str, instalments: int
         known = store.spark.read.schema(rows.schema).parquet(landing, recursiveFileLookup=True)
         late = rows.where(f"{by} <= {reached}").join(known.select(sequence), sequence, "left_anti")
         if bounds := _bounds(late, by):
-            if job.needs_order:
-                raise ValueError(f"{table} has gained rows with {by} {bounds[0]}, which is done.")
             land(late, *bounds)
         rows = rows.where(f"{by} > {reached}")
     if bounds := _bounds(rows, by):

@@ -1,42 +1,53 @@
-"""Keeping snapshots in step with a staged stream as its extractions arrive."""
+"""Keeping snapshots in step with a staged stream, or with responses, as they arrive."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from shelfsync.delivery.landed import LandedSync
 from shelfsync.delivery.run import SyncRun
 from shelfsync.delivery.targets import AnswersPending, Target
-from shelfsync.operators.frames import summarize
-from shelfsync.parallel import together
-from shelfsync.plans import diff, history
+from shelfsync.functions.text import composite_key
+from shelfsync.operators.frames import project, summarize, union_all
+from shelfsync.parallel import for_each, together
+from shelfsync.plans import corrections, diff, history
 from shelfsync.plans.changes import by_entity, changes_of, mapping_input, with_embedded_lines
-from shelfsync.plans.entities import Entity, fed_by
+from shelfsync.plans.entities import ENTITIES, Entity, fed_by
 from shelfsync.plans.snapshots import Snapshots
 from shelfsync.settings import Settings
 from shelfsync.sources.staged import rows_per_extraction
+from shelfsync.sources.staged_tables import StagedTables
 from shelfsync.sources.streams import Stream
+from shelfsync.storage.batch_log import BatchLog, extraction_span
 from shelfsync.storage.store import Store
 from shelfsync.streaming.base import StreamJob
 
+Plans = Mapping[Entity, DataFrame]
+
 
 def _highest_ids(ids: DataFrame) -> DataFrame:
     return summarize(ids, "entity", target_id="max(target_id)")
 
 
-class _SnapshotJob(StreamJob):
-    """Syncs the entities that one stream feeds. Extractions must arrive whole and in order."""
+def _accepted(plans: Plans) -> DataFrame:
+    return by_entity(plans, "remote_id", "target_id", "extract_id", "accepted").where("accepted")
 
-    needs_order = True
 
-    def __init__(self, store: Store, stream: Stream, snapshots: Snapshots, settings: Settings):
+def _last_listed(plans: Plans) -> DataFrame:
+    return summarize(_accepted(plans), "entity", "remote_id", seen_in="max(extract_id)")
+
+
+class _SnapshotJob(StreamJob):
+    def __init__(
+        self, store: Store, entities: tuple[Entity, ...], snapshots: Snapshots, settings: Settings
+    ):
         super().__init__(store)
-        self._stream = stream
-        self._entities = fed_by(stream)
+        self._entities = entities
         self._snapshots = snapshots
         self._settings = settings
 
@@ -49,13 +60,43 @@ class _SnapshotJob(StreamJob):
         run_time = datetime.now(UTC) if self.is_live else self._settings.run_time
         return replace(self._settings, run_time=run_time)
 
+    def _run_of(self, batch_id: int) -> Store:
+        return Store(self.store.spark, self.store.root, "sync", self.label(batch_id))
+
+    def _require_finished(self, run: SyncRun, batch_id: int) -> None:
+        if not run.is_finished:
+            raise AnswersPending(f"Batch {batch_id} will be taken up again after a restart.")
+
+
+class _StagedJob(_SnapshotJob):
+    """Syncs the entities that one stream feeds. Rows may come in any order and any batches.
+
+    To place a late row among the others of its key, the job keeps the rows that it has had.
+    """
+
+    def __init__(self, store: Store, stream: Stream, snapshots: Snapshots, settings: Settings):
+        super().__init__(store, fed_by(stream), snapshots, settings)
+        self._stream = stream
+        self._history = BatchLog(store, f"history/{store.run_label}", stream.staged_columns)
 
-class MirrorSync(_SnapshotJob):
+    def _remember(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame | None]:
+        """Store a batch. Returns its rows, and any that came before it and are no older."""
+        span = self.store.pin(f"batches/{batch_id}/extractions", partial(extraction_span, batch))
+        chosen = partial(rows_per_extraction, self._stream, batch)
+        number = self._history.append(self.label(batch_id), chosen, span)
+        rows, oldest = self._history.read(number - 1, number), span[0]
+        if oldest is None or not self._history.holds(upto=number - 1, since=oldest):
+            return rows, None
+        return rows, self._history.read(upto=number - 1, since=oldest)
+
+
+class MirrorSync(_StagedJob):
     """Writes every extraction's changes for a target that takes them all, ids included.
 
     A batch costs the same few passes however many extractions it holds, and leaves the same
     values as if they had come one by one. Children see the ids that their parents have as of the
-    same extraction.
+    same extraction. A key that gets a row for an extraction that it has passed is replayed, and
+    the batch's folder ``corrections`` takes the target to what a run in order would have left.
     """
 
     def __init__(self, store: Store, stream: Stream, snapshots: Snapshots, settings: Settings):
@@ -65,66 +106,126 @@ class MirrorSync(_SnapshotJob):
             f"issued_ids/{stream.name}", ["entity"], _highest_ids(self.table()), _highest_ids
         )
         self._seen = store.table(f"last_seen/{stream.name}", ["entity", "remote_id"])
+        # The snapshots as they were before the first batch, which is where a replay starts.
+        self._baseline = Snapshots(store, name=f"baseline/{store.run_label}")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        # All plans are stored before any snapshot moves, so a repeated batch finds them again and
-        # does not compare children with parents that are already a batch ahead.
         self._settings = self._settings_now()
-        plans = self._write_plans(batch, f"batches/{batch_id}")
-        records = by_entity(plans, "remote_id", "target_id", "extract_id", "accepted")
-        accepted = records.where("accepted")
-        seen = summarize(accepted, "entity", "remote_id", seen_in="max(extract_id)")
-        label = self.label(batch_id)
-        together(
+        folder, label = f"batches/{batch_id}", self.label(batch_id)
+        (rows, earlier), *_ = together(
             self.store.spark,
-            partial(self._issued.merge, label, _highest_ids(accepted)),
-            partial(self._seen.merge, label, seen),
-            *(partial(self._commit, entity, plan, label) for entity, plan in plans.items()),
+            partial(self._remember, batch, batch_id),
+            *(partial(self._keep_baseline, entity) for entity in self._entities),
         )
+        late = None if earlier is None else self._late_stems(rows, earlier, folder)
+        if late is None or late.isEmpty():
+            self._advance(rows, folder, label)
+            return
+        self._advance(self._with_stems(rows).join(late, "stem", "left_anti"), folder, label)
+        whole = self._with_stems(self._history.read()).join(late, "stem", "left_semi")
+        self._replay(self.store.publish(f"{folder}/history", whole), folder, f"{label}-late")
 
     def last_seen(self) -> DataFrame:
         """For each record that the stream has listed, changed or not, the last such extraction."""
         return self._seen.read()
 
-    def _commit(self, entity: Entity, plan: DataFrame, label: str) -> None:
-        changes = changes_of(plan)
-        deletes = changes.where("op = 'delete'")
-        self._snapshots.commit(entity, deletes, history.surviving_rows(changes), label)
+    def _keep_baseline(self, entity: Entity) -> None:
+        self._baseline.table(entity).merge("start", self._snapshots.read(entity))
+
+    def _with_stems(self, rows: DataFrame) -> DataFrame:
+        """Keys with one stem are replayed together: "A" at -1 and "A-" at 1 are the same line."""
+        key = composite_key("_", *self._stream.key)
+        return project(rows, "*", stem=f"trim(TRAILING '-' FROM {key})")
+
+    def _late_stems(self, rows: DataFrame, earlier: DataFrame, folder: str) -> DataFrame:
+        arrived = summarize(self._with_stems(rows), "stem", oldest="min(extract_id)")
+        passed = self._with_stems(earlier).join(arrived, "stem").where("extract_id >= oldest")
+        return self.store.publish(f"{folder}/late", passed.select("stem").distinct())
+
+    def _advance(self, rows: DataFrame, folder: str, label: str) -> None:
+        # All plans are stored before any snapshot moves, so a repeated batch finds them again and
+        # does not compare children with parents that are already a batch ahead.
+        plans = self._write_plans(rows, folder, self._snapshots)
+
+        def commit(entity: Entity) -> None:
+            changes = changes_of(plans[entity])
+            deletes = changes.where("op = 'delete'")
+            self._snapshots.commit(entity, deletes, history.surviving_rows(changes), label)
 
-    def _write_plans(self, batch: DataFrame, folder: str) -> dict[Entity, DataFrame]:
-        chosen = rows_per_extraction(self._stream, batch)
-        source = mapping_input(self._entities, chosen, self._settings)
+        together(
+            self.store.spark,
+            partial(self._issued.merge, label, _highest_ids(_accepted(plans))),
+            partial(self._seen.merge, label, _last_listed(plans)),
+            partial(for_each, self.store.spark, plans, commit),
+        )
+
+    def _replay(self, rows: DataFrame, folder: str, label: str) -> None:
+        """Plan all rows of some keys from the baseline, and correct the snapshots to match."""
+        counted = rows_per_extraction(self._stream, rows)
+        plans = self._write_plans(counted, f"{folder}/replayed", self._baseline)
+        ids = _highest_ids(union_all([self._issued.read(), _accepted(plans)]))
+        highest_ids, fixes = dict(ids.collect()), {}
+        # Rows that a late one has displaced name the records that may have to go.
+        ever_listed = mapping_input(self._entities, rows, self._settings)
+
+        def correct(entity: Entity) -> DataFrame:
+            keys = entity.mapping(ever_listed, self._settings).select("remote_id").distinct()
+            baseline = self._baseline.named_in(entity, keys)
+            replayed = corrections.replayed_state(baseline, changes_of(plans[entity]))
+            stored, owners = self._snapshots.named_in(entity, keys), fixes.get(entity.owner)
+            above = highest_ids.get(entity.name) or 0
+            return corrections.plan_corrections(entity, keys, replayed, stored, above, owners)
+
+        def commit(entity: Entity) -> None:
+            deletes = fixes[entity].where("op = 'delete'")
+            self._snapshots.commit(entity, deletes, corrections.remaining(fixes[entity]), label)
+
+        for entity in self._entities:
+            name = f"{folder}/corrections/{entity.name}"
+            fixes[entity] = self.store.publish(name, partial(correct, entity), ["kind"])
+        corrected = by_entity(fixes, "remote_id", "target_id")
+        together(
+            self.store.spark,
+            partial(self._issued.merge, label, _highest_ids(union_all([ids, corrected]))),
+            partial(self._seen.merge, label, _last_listed(plans), deletes=corrected),
+            partial(for_each, self.store.spark, fixes, commit),
+        )
+
+    def _write_plans(self, rows: DataFrame, folder: str, start: Snapshots) -> Plans:
+        source = mapping_input(self._entities, rows, self._settings)
         if len(self._entities) > 1:
             source = self.store.publish(f"{folder}/parsed", source)
         highest_ids = dict(self._issued.read().collect())
         plans: dict[Entity, DataFrame] = {}
         for entity in self._entities:
-            plan = partial(self._plan, entity, source, plans, highest_ids.get(entity.name) or 0)
+            above = highest_ids.get(entity.name) or 0
+            plan = partial(self._plan, entity, source, start, plans, above)
             plans[entity] = self.store.publish(f"{folder}/{entity.name}", plan, ["kind"])
         return plans
 
     def _plan(
-        self, entity: Entity, source: DataFrame, earlier: dict[Entity, DataFrame], highest_id: int
+        self, entity: Entity, source: DataFrame, start: Snapshots, earlier: Plans, highest_id: int
     ) -> DataFrame:
         mapped = entity.mapping(source, self._settings)
 
         def ids_of(parent: Entity) -> DataFrame:
             if parent not in earlier:
-                return self._snapshots.read(parent)
-            stored = self._snapshots.named_in(parent, mapped, parent.key_column)
+                return self._snapshots.covering(parent, mapped, parent.key_column)
+            stored = start.named_in(parent, mapped, parent.key_column)
             return history.ids_over_time(stored, changes_of(earlier[parent]))
 
         rows = diff.candidates(entity, mapped, ids_of, per_extraction=True)
-        stored = self._snapshots.named_in(entity, mapped)
+        stored = start.named_in(entity, mapped)
         plan = history.plan_in_turn(entity, rows, stored, highest_id, self._settings)
-        return with_embedded_lines(entity, plan, self._snapshots, per_extraction=True)
+        return with_embedded_lines(entity, plan, self._snapshots, source, per_extraction=True)
 
 
-class DeliveringSync(_SnapshotJob):
+class DeliveringSync(_StagedJob):
     """Makes a full sync run of every batch, for a target that must confirm each request.
 
-    Only each key's newest state in a batch is sent. What the target does not confirm is tried
-    again with the next batch. ``target_of`` gives the target for a batch's run.
+    Only the current state of each key in a batch is sent, so a late row overwrites no newer one.
+    What the target does not confirm is tried again with the next batch. ``target_of`` gives the
+    target for a batch's run.
     """
 
     def __init__(
@@ -139,10 +240,40 @@ class DeliveringSync(_SnapshotJob):
         self._target_of = target_of
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        store = Store(self.store.spark, self.store.root, "sync", self.label(batch_id))
+        rows, earlier = self._remember(batch, batch_id)
+        if earlier is not None:
+            key = list(self._stream.key)
+            rivals = earlier.join(rows.select(*key), key, "left_semi")
+            batch = batch.unionByName(rivals.drop("batch_no"))
+        store, settings = self._run_of(batch_id), self._settings_now()
         staged, target = {self._stream: batch}, self._target_of(store)
-        settings = self._settings_now()
         run = SyncRun(store, staged, self._snapshots, target, settings, incremental=True)
         run.run()
-        if not run.is_finished:
-            raise AnswersPending(f"Batch {batch_id} will be taken up again after a restart.")
+        self._require_finished(run, batch_id)
+
+
+class ResponseSync(_SnapshotJob):
+    """Turns commerce responses into committed changes of all entities, batch by batch.
+
+    A batch may cut an extraction anywhere. What it completes or supersedes is corrected in the
+    staged tables and sent, children wait until their parents are committed, and a sell order that
+    went out before its detail landed is sent again with its lines.
+    """
+
+    def __init__(
+        self,
+        store: Store,
+        data_dir: str,
+        snapshots: Snapshots,
+        settings: Settings,
+        target_of: Callable[[Store], Target],
+    ):
+        super().__init__(store, ENTITIES, snapshots, replace(settings, resend_late_lines=True))
+        self._data_dir = data_dir
+        self._target_of = target_of
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        store = self._run_of(batch_id)
+        tables, target = StagedTables(store, self._data_dir), self._target_of(store)
+        landed = LandedSync(tables, self._snapshots, target, self._settings_now(), batch)
+        self._require_finished(landed.run, batch_id)

@@ -1,14 +1,31 @@
 """Small made-up rows of the input tables, valid unless a test says otherwise."""
 
 import json
-from datetime import UTC, datetime
+from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 from itertools import count
 
+from shelfsync.settings import EXAMPLE
+
 MORNING = "2025-06-02T08:00:00Z"
 _LANDED = datetime(2025, 7, 13, tzinfo=UTC)
 _sequence = count(1)
 
 
+def only(*entities):
+    """Settings that switch all other entities off."""
+    switches = ("products", "suppliers", "supplier_products", "sell_orders", "buy_orders")
+    return {f"sync_{name}": name in entities for name in switches}
+
+
+PRODUCTS_ONLY = only("products")
+
+
+def day(number, **changes):
+    """The settings of a run so many days after the example's."""
+    return replace(EXAMPLE, run_time=EXAMPLE.run_time + timedelta(days=number), **changes)
+
+
 def _staged(defaults, given):
     return {"src_seq": next(_sequence), "extract_id": 1, **defaults, **given}
 

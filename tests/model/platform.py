@@ -166,6 +166,25 @@ def extract_platform_run(tables):
     ]
 
 
+def extract_platform_next_run(tables, earlier=()):
+    """What a run on all replies does to each flow's jobs, after one on the ``earlier`` alone."""
+    key, rows = ("tenant_id", "flow_id"), []
+    before = group(extract_job_history({"platform_responses": earlier}), *key)
+    for flow, jobs in group(extract_job_history(tables), *key).items():
+        known = {job["job_id"]: job["status"] for job in before[flow]}
+        previous = max(filter(None, (job["start_time"] for job in before[flow])), default=None)
+        starts = [previous, *(job["start_time"] for job in jobs)]
+        new = [job["start_time"] for job in jobs if job["job_id"] not in known]
+        changed = [job for job in jobs if known.get(job["job_id"], job["status"]) != job["status"]]
+        rows.append(
+            dict(zip(key, flow))
+            | {"jobs": len(jobs), "new_jobs": len(new), "status_changes": len(changed)}
+            | {"previous": previous, "bookmark": max(filter(None, starts), default=None)}
+            | {"late_jobs": sum(start < previous for start in new if start and previous)}
+        )
+    return rows
+
+
 def _bookmark_column(tables, column):
     rows = tables["stream_bookmarks"]
     return {row["stream_name"]: row[column] for row in rows if row[column] is not None}

@@ -374,7 +374,7 @@ def _logged_answers(tables):
     return lambda c: answers.get((c["entity"], c["remote_id"], METHODS[c["op"]]))
 
 
-def _confirming():
+def confirming():
     ids = count(10**15)
     return lambda change: {"http_status": 200, "created_id": next(ids)}
 
@@ -417,7 +417,7 @@ def sync_resume_after_stop(tables):
 
 
 def sync_first_load(tables):
-    state, answers = defaultdict(dict), _confirming()
+    state, answers = defaultdict(dict), confirming()
     for entity in MAPPINGS:
         _sync(entity, tables, state, answers)
     records = [record for stored in state.values() for record in stored.values()]
@@ -488,6 +488,73 @@ def sync_next_run(tables):
     return rows
 
 
+def late_reply_effects(tables, earlier, answers):
+    """What a run on all responses does to each key, after a run on the ``earlier`` ones alone."""
+    state, rows = snapshots(tables), []
+    before = _staged_responses(tables | {"commerce_responses": earlier})
+    after = _staged_responses(tables)
+    for staged in (before, after):
+        changes = [c for entity in MAPPINGS for c in _sync(entity, staged, state, answers)]
+    sent = Counter(
+        (STREAMS[change["entity"]], change.get("source", change["remote_id"]), change["op"])
+        for change in changes
+    )
+    for stream in set(STREAMS.values()):
+        old, new = (_outlines(staged, stream) for staged in (before, after))
+        names = ("extract_id", "item_count", "extract_id_before", "item_count_before")
+        rows += [
+            {"stream_name": stream, "remote_id": key}
+            | dict(zip(names, outline + old.get(key, (None, None))))
+            | {f"{op}s": sent[stream, key, op] for op in METHODS}
+            for key, outline in new.items()
+        ]
+    return rows
+
+
+def _outlines(tables, stream):
+    """The extraction and the number of items of each key's current row."""
+    outlines = {}
+    for row in current(tables, stream):
+        nested = first_given(*map(row.get, ("warehouse_stock", "order_rows", "purchase_rows")))
+        key = "_".join(str(row[name]) for name in KEYS[stream])
+        outlines[key] = (row["extract_id"], None if nested is None else len(items(nested)))
+    return outlines
+
+
+def sync_late_replies(tables):
+    return late_reply_effects(tables, [], _logged_answers(tables))
+
+
+def snapshots_after(tables, landings):
+    """The snapshots after syncing everything again at each landing, with all requests confirmed."""
+    state, answers, landed = snapshots(tables), confirming(), []
+    for responses in landings:
+        landed += responses
+        staged = _staged_responses(tables | {"commerce_responses": landed})
+        for entity in MAPPINGS:
+            _sync(entity, staged, state, answers)
+    return state
+
+
+def sync_backlog(tables):
+    state, answers, carried, waiting = snapshots(tables), _logged_answers(tables), set(), set()
+    for entity, stream in STREAMS.items():
+        for key, values, reason in _judged(entity, tables, state):
+            if (reason or "").startswith("unresolved"):
+                waiting.add((stream, values.get("source", key)))
+        for change in _sync(entity, tables, state, answers):
+            has_lines = entity == "sellOrders" and change["op"] != "delete"
+            dropped = _dropped_lines(change, state) if has_lines else ()
+            if not change["answer"] or "unresolved_product" in dropped:
+                carried.add((stream, change.get("source", change["remote_id"])))
+    outlines = {stream: _outlines(tables, stream) for stream in STREAMS.values()}
+    return [
+        {"stream_name": stream, "remote_id": key, "extract_id": outlines[stream][key][0]}
+        | {"is_carried": (stream, key) in carried, "is_waiting": (stream, key) in waiting}
+        for stream, key in carried | waiting
+    ]
+
+
 def _dropped_lines(order, state):
     taken = set()
     for item in (item for item in order["items"] if item.get("supplyMode") != "Freight"):
@@ -617,7 +684,7 @@ def _extractions(tables, stream):
 
 
 def stream_sync_products(tables):
-    state, answers, history = defaultdict(dict), _confirming(), {}
+    state, answers, history = defaultdict(dict), confirming(), {}
     for extract_id, batch in _extractions(tables, "products"):
         for change in _sync("products", batch, state, answers):
             dates = history.setdefault(change["remote_id"], {"created_in": extract_id})
@@ -627,7 +694,7 @@ def stream_sync_products(tables):
 
 
 def stream_sync_sell_orders(tables):
-    state, answers, seen = snapshots(tables), _confirming(), set()
+    state, answers, seen = snapshots(tables), confirming(), set()
     for _, batch in _extractions(tables, "customer_orders"):
         seen |= set(accepted("sellOrders", batch, state))
         _sync("sellOrders", batch, state, answers)
@@ -642,7 +709,7 @@ def stream_deliver_sell_orders(tables):
 
 
 def purchases_in_turn(tables, state):
-    answers = _confirming()
+    answers = confirming()
     return [
         change | {"extract_id": extract_id}
         for extract_id, batch in _extractions(tables, "purchase_orders")
@@ -663,7 +730,7 @@ def stream_sync_purchases(tables):
 
 
 def backfill_replay(tables):
-    state, answers, rows = defaultdict(dict), _confirming(), []
+    state, answers, rows = defaultdict(dict), confirming(), []
     for extract_id, batch in _extractions(tables, "customer_orders"):
         orders = accepted("sellOrders", batch, state).values()
         cancelled = sum(order["cancelled"] for order in orders)

@@ -1,23 +1,31 @@
 """Several runs in one store: nothing is lost, doubled or read twice. All rows are made up."""
 
 import json
-from dataclasses import replace
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 
 from shelfsync.delivery.run import UnfinishedRun
 from shelfsync.delivery.targets import confirm_all
+from shelfsync.delivery.unsynced import Unsynced
 from shelfsync.extract.staging import Landed
 from shelfsync.jobs import commerce, continuous, incremental, state, sync
-from shelfsync.jobs.inputs import read_snapshots, read_staged, unsynced
+from shelfsync.jobs.inputs import read_snapshots, read_staged
 from shelfsync.settings import EXAMPLE
 from shelfsync.sources.staged_tables import StagedTables
 from shelfsync.sources.streams import CUSTOMER_ORDERS, LINKS, PRODUCTS
-from shelfsync.sources.tables import read_table
 from shelfsync.storage.store import Store
-from tests.examples import order, product, purchase, reply, response, stored
+from tests.examples import (
+    PRODUCTS_ONLY,
+    day,
+    order,
+    product,
+    purchase,
+    reply,
+    response,
+    stored,
+)
 from tests.support import (
     assert_same_rows,
     load_tables,
@@ -29,13 +37,6 @@ from tests.support import (
     written,
 )
 
-SWITCHES = ("sync_suppliers", "sync_supplier_products", "sync_sell_orders", "sync_buy_orders")
-PRODUCTS_ONLY = dict.fromkeys(SWITCHES, False)
-
-
-def day(number, **changes):
-    return replace(EXAMPLE, run_time=EXAMPLE.run_time + timedelta(days=number), **changes)
-
 
 def product_page(number, **given):
     record = {"productNumber": f"P{number}", "productName": "Mug", "enabled": True}
@@ -101,12 +102,13 @@ def test_the_bookmark_waits_for_a_missing_page(spark, tmp_path, store_dir):
         settings = day(number, **PRODUCTS_ONLY)
         summary = sync.run_scheduled_sync(spark, data, settings, store_dir, confirm_all)
         (row,) = rows_of(summary.where("entity = 'products'"))
-        read = spark.read.parquet(f"{store_dir}/runs/{settings.run_id}/scheduled_sync/responses")
-        return row["created"], row["bookmark"].day, set(values_of(read, "extract_id"))
+        (parsed,) = Path(store_dir, "tables/commerce_replies").glob(f"*{settings.run_id}")
+        pages = values_of(spark.read.parquet(str(parsed)), "extract_id", "page_no")
+        return row["created"], row["bookmark"].day, pages
 
-    assert tick(1) == (2, 1, {0, 1})
+    assert tick(1) == (2, 1, [(0, 1), (1, 1), (1, 2), (1, 3)])
     landed.append(product_page(2))
-    assert tick(2) == (1, 3, {1})
+    assert tick(2) == (1, 3, [(1, 2)])
     staged = read_staged(Store(spark, store_dir), str(tmp_path), EXAMPLE)[PRODUCTS]
     assert values_of(staged, "product_number") == ["P1", "P1", "P2", "P3"]
 
@@ -145,9 +147,9 @@ def test_each_landed_record_is_appended_once_and_bounds_the_next_read(spark, tmp
 
 
 def test_a_small_run_appends_one_file_and_copies_no_other_streams_fields(spark, store):
-    responses = read_table(spark, sample_dir(), "commerce_responses")
-    landed = Landed(store, responses, [LINKS], EXAMPLE)
-    rows = landed.append(LINKS, landed.extract(LINKS), StagedTables(store, sample_dir()))
+    tables = StagedTables(store, sample_dir())
+    Landed(tables, [LINKS], EXAMPLE).stage(LINKS)
+    rows = tables.extracted(LINKS)
     assert rows.count() > 1 and len(rows.inputFiles()) == 1
     assert "products_page" not in spark.read.parquet(store.path("fallback_calls")).columns
 
@@ -155,8 +157,9 @@ def test_a_small_run_appends_one_file_and_copies_no_other_streams_fields(spark,
 def test_records_keep_their_order_however_far_apart_their_replies_are(spark, tmp_path, store):
     pages = [product_page(2, response_seq=2**63 - 1), product_page(1, response_seq=-5)]
     data = write_tables(tmp_path, commerce_responses=pages, products=[product("P0", src_seq=40)])
-    landed = Landed(store, read_table(spark, data, "commerce_responses"), [PRODUCTS], EXAMPLE)
-    rows = landed.append(PRODUCTS, landed.extract(PRODUCTS), StagedTables(store, data))
+    tables = StagedTables(store, data)
+    Landed(tables, [PRODUCTS], EXAMPLE).stage(PRODUCTS)
+    rows = tables.extracted(PRODUCTS)
     assert values_of(rows, "product_number", "src_seq") == [("P1", 41), ("P2", 42)]
 
 
@@ -164,10 +167,10 @@ def test_finished_extractions_are_skipped_until_a_record_is_deleted(spark, tmp_p
     tables = {"products": [product("P"), product("Q", extract_id=2)]}
     data, reader = write_tables(tmp_path, **tables), Store(spark, store_dir, "reader")
     sync.sync_all_entities(spark, data, day(1, **PRODUCTS_ONLY), store_dir, confirm_all)
-    left = unsynced(reader, read_staged(reader, data, EXAMPLE))[PRODUCTS]
-    assert values_of(left, "product_number") == ["Q"]
+    assert Unsynced(StagedTables(reader, data), [PRODUCTS], EXAMPLE).read()[PRODUCTS].isEmpty()
 
-    write_tables(tmp_path, **tables, target_replies=[reply("products", "P", "DELETE", 204)])
+    deleted = [reply("products", "P", "DELETE", 204)]
+    write_table(tmp_path / "target_replies.parquet", "target_replies", deleted)
     assert values_of(state.snapshot_delete(spark, data, day(2), store_dir), "remote_id") == ["Q"]
     summary = sync.sync_all_entities(spark, data, day(3, **PRODUCTS_ONLY), store_dir, confirm_all)
     assert values_of(summary.where("created > 0"), "created", "planned_updates") == [(1, 0)]

@@ -9,7 +9,7 @@ from shelfsync.__main__ import JOBS
 from shelfsync.extract import commerce
 from shelfsync.extract.replies import COMMERCE_CALL, final_replies
 from shelfsync.jobs.inputs import open_finder
-from shelfsync.operators.frames import summarize
+from shelfsync.operators.frames import summarize, union_all
 from shelfsync.operators.lookup import look_up
 from shelfsync.plans.changes import ChangeFinder
 from shelfsync.plans.diff import resolve
@@ -18,7 +18,8 @@ from shelfsync.plans.snapshots import Snapshots
 from shelfsync.settings import EXAMPLE
 from shelfsync.sources.staged import current_rows
 from shelfsync.sources.tables import read_table
-from tests.support import sample_dir
+from tests.examples import order, product
+from tests.support import rows_of, sample_dir, values_of, write_table
 
 _UNSCALABLE = r"CartesianProduct|NestedLoopJoin|Broadcast|EvalPython|SinglePartition"
 
@@ -96,6 +97,73 @@ def test_bookmarks_reach_the_scan(spark, plan_of):
     assert len(re.findall(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(change_date", plan)) == 2
 
 
+def test_bookmarks_prune_day_partitions_also_where_the_time_is_text(spark, tmp_path, plan_of):
+    times = ["2025-06-01T23:30:00-02:00", "2025-06-02T00:30:00+02:00", "2025-07-01T00:00:00Z", "x"]
+    orders = [order(str(no), change_date=time, src_seq=no) for no, time in enumerate(times)]
+    mark = {"stream_name": "customer_orders", "replication_key_value": "2025-06-02T00:00:00Z"}
+    write_table(tmp_path / "customer_orders.parquet/0.parquet", "customer_orders", orders)
+    write_table(tmp_path / "stream_bookmarks.parquet", "stream_bookmarks", [mark])
+    arguments = (spark, str(tmp_path), EXAMPLE, f"{tmp_path}/store")
+    days = values_of(JOBS["partition_staged_tables"](*arguments), "string(change_day)")
+    assert days == ["2025-06-01", "2025-06-02", "2025-07-01", None]
+
+    due = JOBS["incremental_slice"](*arguments)
+    (scan,) = re.findall(r"FileScan.*", plan_of(due))
+    assert re.search(r"PartitionFilters: .*change_day#\d+ >= 2025-06-02.* <= 2025-06-30", scan)
+    assert [row["src_seq"] for row in rows_of(due)] == [0]
+    write_table(tmp_path / "customer_orders.parquet/1.parquet", "customer_orders", [order("later")])
+    assert JOBS["incremental_slice"](*arguments).count() == 2
+
+
+@pytest.fixture
+def large_snapshots(spark, store, configure):
+    """Products that fill several buckets, with a patch on top."""
+    configure({"spark.sql.files.maxPartitionBytes": "100k"})
+    snapshots = Snapshots(store)
+    ids = spark.range(30_000).selectExpr("md5(string(id)) AS remote_id", "id AS target_id")
+    for label, rows in {"all": ids, "patch": ids.limit(5)}.items():
+        snapshots.adopt(PRODUCTS, union_all([snapshots.read(PRODUCTS).limit(0), rows]), label)
+    return snapshots
+
+
+def files_scanned(frame, folder):
+    """How many files below a folder the frame's scans would open."""
+    leaves = frame._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = (leaves.apply(no) for no in range(leaves.size()))
+    own = (scan for scan in scans if folder in scan.toString())
+    return sum(scan.selectedPartitions().totalNumberOfFiles() for scan in own)
+
+
+def test_a_small_batch_reads_only_its_buckets(spark, tmp_path, store, large_snapshots):
+    write_table(tmp_path / "products.parquet", "products", [product("P")])
+    arrived = {PRODUCTS.stream: read_table(spark, str(tmp_path), "products")}
+    due = ChangeFinder(store, arrived, large_snapshots, EXAMPLE, incremental=True).due(PRODUCTS)
+    assert files_scanned(large_snapshots.read(PRODUCTS), "-full-") >= 8
+    assert (files_scanned(due, "-full-"), values_of(due, "op")) == (1, ["create"])
+
+
+@pytest.mark.parametrize("incremental", [False, True])
+def test_a_large_batch_does_not_shuffle_the_snapshot(spark, store, large_snapshots, incremental):
+    arrived = {PRODUCTS.stream: read_table(spark, sample_dir("sf0.1"), "products")}
+    due = ChangeFinder(store, arrived, large_snapshots, EXAMPLE, incremental).due(PRODUCTS)
+
+    def shuffles(node):
+        children = (node.children().apply(no) for no in range(node.children().size()))
+        below = [found for child in children for found in shuffles(child)]
+        return [node.toString()] if node.nodeName() == "Exchange" else below
+
+    plan = due._jdf.queryExecution().executedPlan().executedPlan()
+    assert "-full-" in plan.toString() and not any("-full-" in tree for tree in shuffles(plan))
+
+
+def test_a_hot_parent_of_a_bucketed_snapshot_is_still_split(spark, plan_of, large_snapshots):
+    key = "md5(string(if(id % 3 = 0, 0, id))) AS product_key"
+    rows = spark.range(0, 200_000, 1, 8).selectExpr(key, "md5(string(id)) AS x")
+    joined = resolve(rows, PRODUCTS, large_snapshots.read(PRODUCTS))
+    assert joined.toArrow().num_rows == 200_000
+    assert "skew=true" in plan_of(joined)
+
+
 @pytest.mark.parametrize("join", ["to an aggregate", "to a snapshot"])
 @pytest.mark.parametrize("forced", ["true", "false"])
 def test_a_hot_key_is_split_over_tasks(spark, plan_of, configure, join, forced):

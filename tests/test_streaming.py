@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from functools import partial
 from inspect import signature
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,7 +20,7 @@ from shelfsync.sources.tables import read_table, watch_table
 from shelfsync.streaming.extraction import OrdersWithDetails, ReportLines
 from shelfsync.streaming.live_tables import DailyReportCounts, DeliveryStatus, LatestAvailability
 from shelfsync.streaming.replay import replay
-from shelfsync.streaming.sync import DeliveringSync, MirrorSync
+from shelfsync.streaming.sync import DeliveringSync, MirrorSync, ResponseSync
 from tests.examples import product, purchase, reply, stored
 from tests.model import OPEN_COLUMNS, model_of, sync
 from tests.model.values import group, pick
@@ -28,6 +29,7 @@ from tests.support import (
     load_tables,
     rows_of,
     sample_dir,
+    values_of,
     write_table,
     write_tables,
     written,
@@ -136,12 +138,79 @@ def test_a_table_that_has_grown_gives_what_a_fresh_run_would(spark, tmp_path, st
     assert_same_rows(rows_of(grown.drop(*OPEN_COLUMNS.get(name, ()))), model_of(name)(tables))
 
 
-def test_a_sync_stream_refuses_rows_of_an_extraction_that_is_done(spark, tmp_path, store_dir):
-    rows = [product("P")]
-    JOBS["stream_sync_products"](spark, write_tables(tmp_path, products=rows), EXAMPLE, store_dir)
-    data = write_tables(tmp_path, products=[*rows, product("late")])
-    with pytest.raises(ValueError, match="extract_id 1"):
-        JOBS["stream_sync_products"](spark, data, EXAMPLE, store_dir)
+@pytest.mark.parametrize("name", IN_ORDER_JOBS)
+def test_late_rows_give_the_snapshot_of_a_fresh_run(spark, hostile_dir, tmp_path, store_dir, name):
+    tables, table = load_tables(hostile_dir), IN_ORDER_JOBS[name]
+    part = [row for row in tables[table] if row["src_seq"] % 3]
+    JOBS[name](spark, write_tables(tmp_path, **tables | {table: part}), EXAMPLE, store_dir)
+    whole = JOBS[name](spark, hostile_dir, EXAMPLE, store_dir)
+    assert_same_rows(rows_of(whole.drop(*OPEN_COLUMNS.get(name, ()))), model_of(name)(tables))
+
+
+def test_a_late_row_sends_only_the_difference_and_ids_stay(spark, tmp_path, store):
+    catalog = [stored("products", "P", 1), *(stored("suppliers", str(no), no) for no in (1, 2))]
+    late = [
+        purchase("same", 2, "P", extract_id=0),
+        purchase("earlier", 1, "P", create_date="2025-01-01T00:00:00Z"),
+        purchase("rebooked", 2, "P"),
+        purchase("undated", 1, "P", create_date=None),
+    ]
+    first = [purchase(row["purchase_number"], 1, "P") for row in late]
+
+    def run(rows, wrap=lambda job: job):
+        data = write_tables(tmp_path, purchase_orders=rows, entity_snapshots=catalog)
+        job = wrap(MirrorSync(store, BUY_ORDERS.stream, open_snapshots(store, data), EXAMPLE))
+        records = replay(job, data, "purchase_orders", "extract_id", instalments=1)
+        return {row["remote_id"]: row for row in rows_of(records)}
+
+    before = run(first)
+    with pytest.raises(StreamingQueryException):
+        run(first + late, crashing)
+    after = run(first + late)
+
+    sent = written(spark, store.root, "batches/1/corrections/buyOrders/kind=changes")
+    assert values_of(sent, "remote_id", "op") == [
+        ("earlier", "update"),
+        ("rebooked", "create"),
+        ("rebooked", "delete"),
+        ("undated", "delete"),
+    ]
+    renumbered = {key for key, row in after.items() if row["target_id"] != before[key]["target_id"]}
+    assert renumbered == {"rebooked", "rebooked-10", "RL-rebooked-10"}
+    assert before.keys() - after.keys() == {"undated", "undated-10", "RL-undated-10"}
+    for key in ("same", "earlier", "rebooked"):
+        assert after[f"{key}-10"]["buy_order_id"] == after[key]["target_id"]
+        assert after[f"RL-{key}-10"]["buy_order_line_id"] == after[f"{key}-10"]["target_id"]
+
+
+def test_a_delivering_stream_lets_no_late_row_overwrite_a_newer(spark, tmp_path, store):
+    job = DeliveringSync(store, PRODUCTS.stream, Snapshots(store), EXAMPLE, lambda _: confirm_all)
+    rows = [product("P", extract_id=2, product_name="New")]
+    for late in ([], [product("P", product_name="Old"), product("Q")]):
+        held = replay(job, write_tables(tmp_path, products=rows + late), "products", "extract_id")
+    assert values_of(held, "remote_id", "name") == [("P", "New"), ("Q", "Mug")]
+
+
+def test_responses_in_any_order_are_synced_as_by_full_runs(spark, tmp_path, store):
+    tables = load_tables(sample_dir("sf0.01"))
+    shuffled = Random(1).sample(tables["commerce_responses"], len(tables["commerce_responses"]))
+    landings = [shuffled[0::2], shuffled[1::2] + shuffled[:20]]
+
+    def catch_up(wrap=lambda job: job):
+        snapshots = open_snapshots(store, sample_dir("sf0.01"))
+        job = wrap(ResponseSync(store, str(tmp_path), snapshots, EXAMPLE, lambda _: confirm_all))
+        job.start(watch_table(spark, f"{tmp_path}/in", "commerce_responses")).awaitTermination()
+        return job.table()
+
+    write_table(tmp_path / "in/0.parquet", "commerce_responses", landings[0])
+    catch_up()
+    write_table(tmp_path / "in/1.parquet", "commerce_responses", landings[1])
+    with pytest.raises(StreamingQueryException, match="ConnectionError"):
+        catch_up(crashing)
+    held = group(rows_of(catch_up()), "entity")
+    for entity, records in sync.snapshots_after(tables, landings).items():
+        values = partial(pick, names=f"remote_id {sync.COMPARED[entity]}")
+        assert_same_rows(map(values, held[entity,]), map(values, records.values()))
 
 
 def test_a_backlog_is_cut_into_batches(spark, tmp_path, store):
