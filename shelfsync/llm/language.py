@@ -75,13 +75,13 @@ class ContextTree:
 
 
 def learn_languages(
-    docs: DataFrame, order: int = 3, docs_per_language: int = 1000, max_grams: int = 2_000_000
+    docs: DataFrame, order: int = 3, docs_per_language: int = 1000
 ) -> dict[str, ContextTree]:
     """Build a tree with contexts of up to ``order`` bytes for each value of ``lang``.
 
-    The trees are fitted on a sample of at most ``docs_per_language`` documents each, and hold the
-    ``max_grams`` most frequent grams between them. Rows without a ``lang`` or without a letter
-    teach nothing; repeated rows count each time.
+    The trees are fitted on a sample of at most ``docs_per_language`` documents each, and hold all
+    its grams. Rows without a ``lang`` or without a letter teach nothing; repeated rows count each
+    time.
     """
     if not 0 <= order <= 6:
         raise ValueError("Contexts can be 0 to 6 bytes long.")
@@ -91,11 +91,10 @@ def learn_languages(
     counts = sample.where(F.col("text").rlike(_HAS_LETTER)).mapInArrow(
         partial(_count_grams, order), "lang string, gram bigint, n bigint"
     )
-    totals = summarize(counts, "lang", "gram", n="sum(n)")
-    kept = totals.orderBy(F.desc("n"), "lang", "gram").limit(max_grams).toArrow().to_pandas()
+    totals = summarize(counts, "lang", "gram", n="sum(n)").toArrow().to_pandas()
     return {
         lang: ContextTree(rows["gram"].to_numpy(), rows["n"].to_numpy(), order)
-        for lang, rows in kept.groupby("lang")
+        for lang, rows in totals.groupby("lang")
     }
 
 
