@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shelfsync.functions.sql import literal, struct
 from shelfsync.llm.batches import as_lists, portions
 from shelfsync.llm.corpus import identified, materialize, texts, use_small_batches
 from shelfsync.llm.templates import (
@@ -26,6 +27,7 @@ from shelfsync.llm.templates import (
     Tokens,
     typed_words,
 )
+from shelfsync.operators.dedup import keep_first
 from shelfsync.operators.frames import project, summarize
 from shelfsync.operators.lookup import look_up
 
@@ -35,7 +37,7 @@ _WINDOW = (
     " fillers array<bigint>, kinds array<tinyint>"
 )
 _ITEM_WINDOW = f"{_WINDOW}, family bigint, reading tinyint"
-_ALIGNMENT = ("doc_id", "item_id", "shift")
+_ALIGNMENT = ("doc_id", "passage", "shift")
 
 
 @dataclass(frozen=True)
@@ -44,15 +46,13 @@ class Matching:
 
     Windows have ``window`` tokens. If under a third of them are fixed words, the template would fit
     any row of figures, so the numbers and units must match literally. A shorter item is one
-    window, unless it has under ``min_tokens``, too few to tell it from ordinary text. An alignment
-    counts if the share ``min_consistency`` of its slots agree with each other, or if that share of
-    its tokens is verbatim. The alignments of a document must cover ``enough_tokens`` of the item,
-    or the share ``min_coverage`` of it.
-
-    Items that differ only in their numbers, units and names are one family, however many they are.
-    A window that over ``stock_items`` families share, such as an instruction, is a stock phrase. It
-    adds to an item's coverage but is no leak on its own, unless the item has nothing rarer in that
-    reading, or under ``min_tokens`` outside stock phrases. So a whole item is always a suspect.
+    window. One of under ``min_tokens`` cannot be told from ordinary text, so it too must match
+    literally, and is reported apart. An alignment counts if the share ``min_consistency`` of its
+    slots agree with each other, or if that share of its tokens is verbatim. The alignments of a
+    document must cover ``enough_tokens`` of the item, or the share ``min_coverage`` of it.
+
+    ``instructions`` are wordings that are no leak, such as a prompt that every item starts with.
+    They are cut out of the items. Whatever else items share is searched for, however many they are.
     """
 
     window: int = 8
@@ -60,7 +60,7 @@ class Matching:
     min_consistency: float = 0.9
     min_coverage: float = 0.6
     enough_tokens: int = 20
-    stock_items: int = 10
+    instructions: Sequence[str] = ()
 
     def is_enough(self) -> str:
         """The condition on ``coverage`` and on the number of ``matched`` tokens."""
@@ -71,22 +71,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """One row per document and item of ``benchmark`` (``item_id``, ``text``) that it holds.
 
     Beside ``doc_id`` and ``item_id`` these are the ``coverage`` of the item's tokens, the number
-    of ``changed_slots``, and the code points ``start`` to ``end`` that enclose the matches. Case
-    and punctuation do not matter. Items with equal texts are reported under their smallest id.
-    Null and empty texts match nothing, repeated rows count once, and thresholds are inclusive.
+    of ``changed_slots``, the code points ``start`` to ``end`` that enclose the matches, and whether
+    the item ``is_short``. A passage that ``n_items`` share is judged on its own too, and gives one
+    row for all, under the shortest of them. Case and punctuation do not matter. Items with equal
+    texts are one, under their smallest id. Null and empty texts match nothing, repeated rows count
+    once, and thresholds are inclusive.
     """
     use_small_batches(docs.sparkSession)
-    items = texts(project(benchmark, "text", doc_id="item_id"))
+    text = "text"
+    for instruction in matching.instructions:
+        text = f"replace({text}, {literal(instruction)}, ' ')"
+    items = texts(project(benchmark, text=text, doc_id="item_id"))
     items = summarize(items, "text", doc_id="min(doc_id)")
     known = materialize(items.mapInArrow(partial(_item_windows, matching), _ITEM_WINDOW))
     sizes = dict(summarize(known, "reading", sizes="collect_set(size(kinds))").collect())
-    scan = partial(_document_windows, _template_filter(known), sizes)
+    scan = partial(_document_windows, _template_filter(known), sizes, matching.min_tokens)
     candidates = materialize(texts(docs).mapInArrow(scan, _WINDOW).drop("kinds", "n_tokens"))
-    aligned = _aligned_tokens(candidates, materialize(_wanted(known, matching)), matching)
+    aligned = _aligned_tokens(candidates, materialize(_passages(known)), matching)
     covered = summarize(
         _consistent(aligned, matching.min_consistency),
         "doc_id",
-        "item_id",
+        "passage",
         "place",
         "n_tokens",
         changed="bool_and(original != filler)",
@@ -96,14 +101,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     leaks = summarize(
         covered,
         "doc_id",
-        "item_id",
+        "passage",
+        "n_tokens",
         matched="count(*)",
-        coverage="count(*) / max(n_tokens)",
+        coverage="count(*) / n_tokens",
         changed_slots="count_if(changed)",
         start="min(start)",
         end="max(`end`)",
     )
-    return leaks.where(matching.is_enough()).drop("matched")
+    found = project(
+        leaks.where(matching.is_enough()),
+        *("doc_id", "passage.item_id", "coverage", "changed_slots", "start", "`end`"),
+        n_items="passage.n_items",
+        is_short=f"n_tokens < {matching.min_tokens}",
+    )
+    return keep_first(found, ["doc_id", "item_id", "n_items"], "coverage DESC, start, `end`")
 
 
 def flag_contaminated(
@@ -111,48 +123,66 @@ def flag_contaminated(
 ) -> DataFrame:
     """The findings of ``find_leaks`` for every input row, clean ones too.
 
-    Returns ``doc_id``, ``contaminated``, the sorted ``item_ids`` that it holds, their greatest
-    ``coverage`` and the sum of their ``changed_slots``.
+    Returns ``doc_id``; whether it is ``contaminated``; the sorted ``item_ids`` that it holds; the
+    ``shared_passages``, each as an ``item_id`` and its ``n_items``; the greatest ``coverage``; the
+    sum of the items' ``changed_slots``; and the ``short_item_ids``, which contaminate nothing.
     """
     found = summarize(
         find_leaks(docs, benchmark, matching),
         "doc_id",
-        item_ids="sort_array(collect_list(item_id))",
-        coverage="max(coverage)",
-        changed_slots="sum(changed_slots)",
+        item_ids="sort_array(collect_list(item_id) FILTER (WHERE n_items = 1 AND NOT is_short))",
+        shared="collect_list(struct(item_id, n_items)) FILTER (WHERE n_items > 1 AND NOT is_short)",
+        coverage="max(coverage) FILTER (WHERE NOT is_short)",
+        changed_slots="sum(changed_slots) FILTER (WHERE n_items = 1)",
+        short_item_ids="sort_array(collect_list(item_id) FILTER (WHERE is_short))",
     )
     return project(
         identified(docs).join(found, "doc_id", "left"),
         "doc_id",
-        contaminated="item_ids IS NOT NULL",
+        contaminated="coverage IS NOT NULL",
         item_ids="coalesce(item_ids, array())",
+        shared_passages="coalesce(sort_array(shared), array())",
         coverage="coalesce(coverage, 0)",
         changed_slots="coalesce(changed_slots, 0)",
+        short_item_ids="coalesce(short_item_ids, array())",
     )
 
 
-def _wanted(known: DataFrame, matching: Matching) -> DataFrame:
-    """The items' windows, the ``places`` that each covers, and whether it ``is_telling``."""
+def _passages(known: DataFrame) -> DataFrame:
+    """The windows of all that a document may hold, and the ``places`` that each covers.
+
+    Items that differ only in their numbers, units and names are one family. An item has a passage
+    for each ``level``, that is, each number of families that hold one of its windows: all its
+    windows that are at least that common. What a document shares with an item, it shares with the
+    passage at the level of the rarest window that it matches, so only a window at a passage's own
+    level ``is_telling``. Equal passages are one, and so a document that holds just what a thousand
+    items have in common meets one passage, not a thousand items.
+    """
     holders = summarize(known, "template", holders="count(DISTINCT family)")
-    counted = project(
-        look_up(known, holders, ["template"]),
-        "*",
-        places="sequence(first, first + size(kinds) - 1)",
-        is_stock=f"holders > {matching.stock_items}",
+    counted = materialize(look_up(known, holders, ["template"]))
+    levels = project(counted, "doc_id", level="holders").distinct()
+    windows = counted.join(levels, "doc_id").where("holders >= level")
+    in_order = "sort_array(collect_list(struct(first, xxhash64(template, fillers) AS tokens)))"
+    shifted = "transform(parts, part -> struct(part.first - parts[0].first, part.tokens))"
+    owned = summarize(windows, "doc_id", "level", "n_tokens", parts=in_order)
+    distinct = summarize(
+        project(owned, "*", content=f"xxhash64({shifted})"),
+        "content",
+        "level",
+        doc_id="min(struct(n_tokens, doc_id)).doc_id",
+        n_items="count(*)",
     )
-    stock = summarize(counted, "doc_id", n_stock=_count_places("if(is_stock, places, NULL)"))
-    is_rarest = "holders = min(holders) OVER (PARTITION BY doc_id, reading)"
     return project(
-        counted.join(stock, "doc_id"),
-        "family",
+        windows.join(distinct, ["doc_id", "level"]),
         "template",
         "kinds",
         "n_tokens",
-        "places",
-        item_id="doc_id",
+        family="xxhash64(family, level)",
+        passage=struct("level", "n_items", item_id="doc_id"),
+        places="sequence(first, first + size(kinds) - 1)",
         item_first="first",
         originals="fillers",
-        is_telling=f"NOT is_stock OR {is_rarest} OR n_tokens - n_stock < {matching.min_tokens}",
+        is_telling="holders = level",
     )
 
 
@@ -186,7 +216,7 @@ def _aligned_tokens(candidates: DataFrame, wanted: DataFrame, matching: Matching
     """Each token of an item, its ``original``, beside the ``filler`` that a suspect has there."""
     held = _suspects(candidates, wanted, matching).join(candidates, ["doc_id", "template"])
     matched = held.join(wanted, ["family", "template"])
-    tokens = matched.repartition("doc_id", "item_id").selectExpr(
+    tokens = matched.repartition("doc_id", "passage").selectExpr(
         "*", "first - item_first AS shift", "posexplode(kinds) AS (at, kind)"
     )
     return summarize(
@@ -234,7 +264,7 @@ def _template_filter(known: DataFrame) -> np.ndarray:
 def _item_windows(
     matching: Matching, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    typed, sizes = typed_words(), range(matching.min_tokens, matching.window + 1)
+    typed, sizes = typed_words(), range(1, matching.window + 1)
     for batch in portions(batches):
         tokens = Tokens(batch["text"], typed)
         own_size = np.minimum(np.diff(tokens.offsets), matching.window)[tokens.text]
@@ -244,6 +274,7 @@ def _item_windows(
             for size, hashes in tokens.window_hashes(reading, sizes):
                 firsts = tokens.within_text(np.flatnonzero(own_size[: len(hashes)] == size), size)
                 is_wordy = 3 * (words[firsts + size] - words[firsts]) >= size
+                is_wordy &= size >= matching.min_tokens
                 firsts = firsts[~is_wordy if reading == LITERAL else is_wordy]
                 windows = _windows(batch, tokens, reading, size, hashes, firsts)
                 windows = windows.append_column("family", pa.array(families[firsts]))
@@ -252,7 +283,10 @@ def _item_windows(
 
 
 def _document_windows(
-    bitmap: np.ndarray, sizes: Mapping[int, Sequence[int]], batches: Iterator[pa.RecordBatch]
+    bitmap: np.ndarray,
+    sizes: Mapping[int, Sequence[int]],
+    min_tokens: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     typed = typed_words()
     for batch in portions(batches, 2**19):
@@ -262,6 +296,10 @@ def _document_windows(
                 bits = hashes & _FILTER_BITS - 1
                 passed = np.flatnonzero(bitmap.take(bits >> 6) >> (bits & 63) & 1)
                 firsts = tokens.within_text(passed, size)
+                if size < min_tokens:
+                    # A short item may be a common word, and its first use in a text tells enough.
+                    uses = np.column_stack([tokens.text[firsts], hashes[firsts]])
+                    firsts = firsts[np.unique(uses, axis=0, return_index=True)[1]]
                 yield _windows(batch, tokens, reading, size, hashes, firsts)
 
 

@@ -1,8 +1,10 @@
 """The questions and the people in them are made up for the test."""
 
+import random
 import re
+from itertools import product
 
-from shelfsync.llm.decontamination import find_leaks, flag_contaminated
+from shelfsync.llm.decontamination import Matching, find_leaks, flag_contaminated
 from shelfsync.llm.queries import benchmark_contamination
 from tests.llm.support import by_id, documents, odd_rows, prose, sample_rows, with_clashes
 from tests.support import sample_dir
@@ -59,14 +61,86 @@ def test_a_leak_is_located_and_its_changed_slots_are_counted(spark):
     assert text[leak.start : leak.end] == RENAMED.rstrip("?")
 
 
-def test_an_instruction_that_all_items_share_is_no_leak_on_its_own(spark):
+def test_a_named_instruction_is_no_leak_on_its_own(spark):
     instruction = prose(100, 25)
     items = [(no, f"{instruction} {prose(no, 10)}") for no in range(40)]
     variants = [(no, QUESTION.format("Ann", "Bob", "Ann", no, 5, "kg")) for no in range(40, 60)]
     docs = documents(spark, [instruction, items[7][1], RENAMED])
-    found = by_id(flag_contaminated(docs, benchmark(spark, items + variants)))
+    matching = Matching(instructions=[instruction])
+    found = by_id(flag_contaminated(docs, benchmark(spark, items + variants), matching))
     assert [found[no]["item_ids"] for no in range(3)] == [[], [7], list(range(40, 60))]
-    assert found[1]["coverage"] == 1
+    assert (found[0]["contaminated"], found[1]["coverage"]) == (False, 1)
+
+
+def test_a_passage_is_a_leak_however_many_questions_share_it(spark):
+    counts = (10, 11, 1000)
+    passages = [prose(count, 200) for count in counts]
+    items = {
+        10_000 * count + no: f"{passage} {prose(10_000 * count + no, 8)}"
+        for count, passage in zip(counts, passages)
+        for no in range(count)
+    }
+    docs = documents(spark, [*passages, items[110_007]])
+    found = by_id(flag_contaminated(docs, benchmark(spark, list(items.items()))))
+    for no, count in enumerate(counts):
+        assert found[no]["shared_passages"] == [{"item_id": 10_000 * count, "n_items": count}]
+        assert (found[no]["contaminated"], found[no]["coverage"]) == (True, 200 / 208)
+    assert (found[3]["item_ids"], found[3]["coverage"]) == ([110_007], 1)
+
+
+def test_short_items_are_matched_literally_and_reported_apart(spark):
+    docs = documents(spark, ["Yes, or no? Yes or no! 7 kg", "yes or maybe 8 kg", "no"])
+    found = by_id(flag_contaminated(docs, benchmark(spark, [*ITEMS, (10, "7 kg"), (11, "no")])))
+    assert [found[no]["short_item_ids"] for no in range(3)] == [[3, 10, 11], [], [11]]
+    assert not any(row["contaminated"] for row in found.values())
+
+
+def plain_match(item, text):
+    """How many of the item's words lie in consistent alignments with the text."""
+
+    def kind(word, with_names):
+        is_name = with_names and word.istitle()
+        return "#" if word.isdigit() else "~" if word in ("kg", "cups") else "@" if is_name else ""
+
+    covered = set()
+    for shift in range(-len(item), len(text)):
+        slots = set()
+        for first, with_names in product(range(max(-shift, 0), len(item) - 7), (False, True)):
+            own, other = item[first : first + 8], text[first + shift : first + shift + 8]
+            templates = [[kind(w, with_names) or w for w in words] for words in (own, other)]
+            is_wordy = sum(not kind(word, with_names) for word in own) >= 3
+            if templates[0] == templates[1] if is_wordy else own == other and not with_names:
+                slots |= {(at, kind(item[at], with_names)) for at in range(first, first + 8)}
+        fillers, originals, agreeing = {}, {}, []
+        for at, of in sorted(slot for slot in slots if slot[1]):
+            same_filler = fillers.setdefault(item[at], text[at + shift]) == text[at + shift]
+            same_original = originals.setdefault(text[at + shift], item[at]) == item[at]
+            agreeing.append(same_filler and (of != "@" or same_original))
+        verbatim = [item[at] == text[at + shift] for at, _ in slots]
+        if any(10 * sum(votes) >= 9 * len(votes) for votes in (agreeing, verbatim)):
+            covered |= {at for at, _ in slots}
+    return len(covered)
+
+
+def test_templates_and_slots_are_judged_as_by_a_plain_matcher(spark):
+    draw, pools = random.Random(1), [["Ann", "Bob", "Cy", "Di"], ["3", "4", "75"], ["kg", "cups"]]
+    items = [
+        [draw.choice(draw.choice(pools)) if draw.random() < 0.3 else word for word in words.split()]
+        for words in (prose(no, draw.randint(10, 40)) for no in range(40))
+    ]
+    texts = []
+    for item in items:
+        renamed = {a: b for pool in pools for a, b in zip(pool, draw.sample(pool, len(pool)))}
+        scrambled = [draw.choice(next((p for p in pools if w in p), [w])) for w in item]
+        copy = [renamed.get(word, word) for word in item]
+        texts += [copy, ["so", *scrambled], copy[draw.randrange(len(item)) :], item[:20], item[:19]]
+    table = benchmark(spark, list(enumerate(map(" ".join, items))))
+    leaks = find_leaks(documents(spark, list(map(" ".join, texts))), table).collect()
+    found = {(leak.doc_id, leak.item_id): leak.coverage for leak in leaks}
+    matched = {(no, no // 5): plain_match(items[no // 5], text) for no, text in enumerate(texts)}
+    shares = {pair: count / len(items[pair[1]]) for pair, count in matched.items()}
+    assert found == {at: share for at, share in shares.items() if share >= 0.6 or matched[at] >= 20}
+    assert all((5 * no, no) in found for no in range(len(items)))
 
 
 def test_a_renamed_copy_is_caught_however_many_items_share_its_template(spark):
@@ -80,10 +154,10 @@ def test_a_renamed_copy_is_caught_however_many_items_share_its_template(spark):
         assert (found[0]["coverage"], found[0]["changed_slots"]) == (1, 7 * count)
 
 
-def test_a_question_that_many_items_share_but_for_a_word_is_no_stock_phrase(spark):
+def test_a_question_that_many_items_share_but_for_a_word_is_caught_renamed_too(spark):
     items = [(no, f"{ORIGINAL} {prose(no, 1)}") for no in range(12)]
     found = by_id(flag_contaminated(documents(spark, [ORIGINAL, RENAMED]), benchmark(spark, items)))
-    assert [found[no]["item_ids"] for no in range(2)] == [list(range(12))] * 2
+    assert all(row["shared_passages"] == [{"item_id": 0, "n_items": 12}] for row in found.values())
 
 
 def test_items_of_mostly_numbers_and_units_are_matched_literally(spark):
