@@ -28,17 +28,32 @@ _HEADINGS = {f"h{level}": level for level in range(1, 7)}
 # Elements, and words in roles, classes and ids, with which authors commonly mark parts of a page.
 _FURNITURE_TAGS = set("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = set(
-    """ad ads adsbygoogle advert advertisement advertising alert banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer
-    discussion disqus foot footer gdpr header masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo recommended related replies reply share sharing side
-    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsbygoogle advert advertisement breadcrumb breadcrumbs comment comments consent
+    contentinfo cookie cookies copyright disclaimer disqus footer gdpr masthead nav navbar
+    newsletter pager pagination popup promo sidebar signup sponsored subscribe toolbar topbar
+    widget""".split()
+)
+# These are subjects of articles too, so they mark furniture only among words about layout.
+_EVERYDAY_WORDS = set(
+    """advertising alert banner complementary dialog discussion foot header menu modal navigation
+    notice recommended related replies reply share sharing side social sponsor""".split()
+)
+_LAYOUT_WORDS = set(
+    """area articles bar block body bottom box button buttons col column container form global
+    icons info inner item items left legal link links list media mobile outer page panel posts
+    primary privacy reader right secondary section site slot stories text thread top unit user wrap
+    wrapper""".split()
 )
 _ARTICLE_WORDS = set("article articlebody entry post story".split())
 _MAIN_WORDS = set("content main".split())
+_KNOWN_WORDS = _FURNITURE_WORDS | _EVERYDAY_WORDS | _LAYOUT_WORDS | _ARTICLE_WORDS | _MAIN_WORDS
 _STATE_PREFIXES = ("has-", "no-", "with-", "is-", "tag-", "category-")
+_STATE_SUFFIXES = ("-open", "-closed", "-enabled", "-disabled", "-free")
+# A whole page may be wrapped in a form, or in an element that is named for where its furniture is.
+_WRAPPER_WORDS = set("form layout left right wrap wrapper".split())
 
 _NO_CUE, _MAIN_CUE, _ARTICLE_CUE, _FURNITURE_CUE = range(4)
+_LEAST_ARTICLE_WORDS = 25
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Python refuses to read thousands of digits; eight are already beyond every code point.
 _ENDLESS_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -52,8 +67,12 @@ class _Region:
     parent: _Region | None
     cue: int
     is_header: bool = False
+    may_wrap: bool = False
     words: int = 0
+    # Unlinked words outside headings and outside the furniture within it.
+    prose: int = 0
     has_headline: bool = False
+    has_article: bool = False
 
 
 @dataclass(frozen=True)
@@ -126,10 +145,11 @@ class _Reader(HTMLParser):
         for region in reversed(regions):
             region.parent.words += region.words
             region.parent.has_headline |= region.has_headline
+            if region.cue != _FURNITURE_CUE:
+                region.parent.prose += region.prose
+                region.parent.has_article |= region.prose > 0
         for region in regions:
-            # What holds the headline and most of the words wraps the page, whatever its name.
-            wraps_the_page = region.has_headline and 2 * region.words > page.words
-            if region.cue == _FURNITURE_CUE and wraps_the_page:
+            if region.cue == _FURNITURE_CUE and _wraps(region, page):
                 region.cue = _NO_CUE
             region.cue = max(region.cue, region.parent.cue)
         cues = [_cue_of(block, region) for block, region in self._blocks]
@@ -151,7 +171,7 @@ class _Reader(HTMLParser):
         if tag not in _INLINE and tag not in ("html", "body"):
             names = _names(attrs) | {tag}
             if cue := _cue(tag, names):
-                region = _Region(region, cue, "header" in names)
+                region = _Region(region, cue, "header" in names, bool(names & _WRAPPER_WORDS))
                 self._regions.append(region)
         hidden = "hidden" in attrs or _HIDDEN.search(attrs.get("style") or "")
         return _Element(
@@ -173,10 +193,19 @@ class _Reader(HTMLParser):
                 "linked": min(self._linked, len(words)),
                 "heading": element.heading,
             }
+            element.region.prose += 0 if element.heading else block["words"] - block["linked"]
             self._blocks.append((block, element.region))
         self._parts, self._linked = [], 0
 
 
+def _wraps(region: _Region, page: _Region) -> bool:
+    """Whether word counts show that what is named like furniture holds the article."""
+    if region.has_headline and 2 * region.words > page.words:
+        return True
+    outweighs_the_rest = region.prose > max(2 * page.prose, _LEAST_ARTICLE_WORDS)
+    return (region.may_wrap or region.has_article) and outweighs_the_rest and not page.has_article
+
+
 def _cue_of(block: dict, region: _Region) -> int:
     """A block has its region's cue, but the headings in an article's own header belong to it."""
     if region.is_header and block["heading"] and region.parent.cue in (_MAIN_CUE, _ARTICLE_CUE):
@@ -185,13 +214,21 @@ def _cue_of(block: dict, region: _Region) -> int:
 
 
 def _names(attrs: dict[str, str | None]) -> set[str]:
-    labels = " ".join(attrs.get(name) or "" for name in ("class", "id", "role", "itemprop")).split()
-    naming = (label for label in labels if not label.startswith(_STATE_PREFIXES))
-    return {part.lower() for label in naming for part in _NAME_PARTS.findall(label)}
+    """The words of an element's labels, but for those that may only say what its text is about."""
+    names = set()
+    for attribute in ("class", "id", "role", "itemprop"):
+        for label in (attrs.get(attribute) or "").split():
+            if not (label.startswith(_STATE_PREFIXES) or label.endswith(_STATE_SUFFIXES)):
+                parts = {part.lower() for part in _NAME_PARTS.findall(label)}
+                if not parts <= _KNOWN_WORDS:
+                    # Ids are often made from headings, so there any word may be a subject.
+                    parts -= _EVERYDAY_WORDS | (_FURNITURE_WORDS if attribute == "id" else set())
+                names |= parts
+    return names
 
 
 def _cue(tag: str, names: set[str]) -> int:
-    if tag in _FURNITURE_TAGS or names & _FURNITURE_WORDS:
+    if tag in _FURNITURE_TAGS or names & _FURNITURE_WORDS or names & _EVERYDAY_WORDS:
         return _FURNITURE_CUE
     if tag == "p" or tag in _HEADINGS:
         return _NO_CUE

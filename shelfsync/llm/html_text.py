@@ -3,7 +3,8 @@
 See Kohlschütter et al., "Boilerplate Detection using Shallow Text Features" (WSDM 2010). The tree
 sees the word count and link density of a block and of both neighbours, heading levels, and the
 zone that the markup gives the block. Its root asks whether there is such a zone. The branch for
-blocks without one learns every example with the zone hidden, from the shallow features alone.
+blocks without one learns every example with the zone hidden, from the shallow features alone. The
+other learns only from blocks that were labelled by hand, so no label comes from a feature.
 """
 
 from __future__ import annotations
@@ -60,12 +61,15 @@ def example_labels(spark: SparkSession) -> DataFrame:
 def label_by_markup(pages: DataFrame, max_pages: int = 100) -> DataFrame:
     """A labelled table from those of a sample of ``max_pages`` pages that mark their article.
 
-    It shows the tree what main text looks like in this corpus, for the pages that do not.
+    It shows the tree what main text looks like in this corpus, for the pages that do not. The
+    zones make the labels, and so are taken from the blocks.
     """
     sample = training_sample(pages.select("page_id", "html"), "page_id", max_pages)
     marked = sample.select(_blocks()).where(f"array_contains(blocks.zone, {ARTICLE})")
     is_main = f"block.zone = {ARTICLE} AND 3 * block.linked <= 2 * block.words"
-    return project(marked, "blocks", labels=f"transform(blocks, block -> {is_main})")
+    bare = f"struct(block.text, block.words, block.linked, {UNMARKED} AS zone, block.heading)"
+    columns = {"blocks": bare, "labels": is_main}
+    return project(marked, **{n: f"transform(blocks, block -> {of})" for n, of in columns.items()})
 
 
 def fit_block_tree(
@@ -80,9 +84,12 @@ def fit_block_tree(
     table = rows.orderBy(F.xxhash64(*rows.columns)).limit(max_blocks).toArrow()
     shown = np.column_stack([table[name].to_numpy() for name in FEATURES]).astype(float)
     hidden = np.where(np.isin(list(FEATURES), ["zone", "has_zone"]), 0, shown)
-    labels = table["label"].to_numpy()
-    branches = (_grow(view, labels, max_depth, min_leaf) for view in (hidden, shown))
-    return ("has_zone", 0.5, *branches)
+    labels, has_zone = table["label"].to_numpy(), table["has_zone"].to_numpy() > 0
+    shallow = grow_tree(hidden, labels, max_depth, min_leaf)
+    if not has_zone.any():
+        return shallow
+    zoned = grow_tree(shown[has_zone], labels[has_zone], max_depth, min_leaf)
+    return ("has_zone", 0.5, shallow, zoned)
 
 
 def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:
@@ -117,7 +124,8 @@ def _as_sql(tree: Tree) -> str:
     return f"if({FEATURES[feature]} <= {threshold}D, {_as_sql(low)}, {_as_sql(high)})"
 
 
-def _grow(examples: np.ndarray, labels: np.ndarray, depth: int, min_leaf: int) -> Tree:
+def grow_tree(examples: np.ndarray, labels: np.ndarray, depth: int, min_leaf: int) -> Tree:
+    """The tree of a matrix with a column for each of the ``FEATURES``."""
     total, kept = len(labels), int(labels.sum())
     if depth == 0 or kept in (0, total):
         return 2 * kept >= total
@@ -125,12 +133,14 @@ def _grow(examples: np.ndarray, labels: np.ndarray, depth: int, min_leaf: int) -
     values = np.take_along_axis(examples.T, order, axis=1)
     low, low_kept = np.arange(1, total), labels[order].cumsum(axis=1)[:, :-1]
     high, high_kept = total - low, kept - low_kept
-    impurity = low_kept * (low - low_kept) / low + high_kept * (high - high_kept) / high
+    # With a single division, splits that are equally good compare as equal.
+    mixed = low_kept * (low - low_kept) * high + high_kept * (high - high_kept) * low
+    impurity = mixed / (low * high)
     impurity[(values[:, :-1] == values[:, 1:]) | (np.minimum(low, high) < min_leaf)] = np.inf
     feature, cut = np.unravel_index(impurity.argmin(), impurity.shape)
     if np.isinf(impurity[feature, cut]):
         return 2 * kept >= total
     threshold = float(values[feature, cut : cut + 2].mean())
     is_low = examples[:, feature] <= threshold
-    sides = [_grow(examples[side], labels[side], depth - 1, min_leaf) for side in (is_low, ~is_low)]
+    sides = [grow_tree(examples[on], labels[on], depth - 1, min_leaf) for on in (is_low, ~is_low)]
     return sides[0] if sides[0] == sides[1] else (list(FEATURES)[feature], threshold, *sides)

@@ -2,7 +2,10 @@
 
 import html
 import re
+from fractions import Fraction
+from itertools import pairwise
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -10,9 +13,11 @@ from hypothesis import strategies as st
 from shelfsync.llm.corpus import read_corpus
 from shelfsync.llm.html_blocks import split_blocks
 from shelfsync.llm.html_text import (
+    FEATURES,
     example_labels,
     extract_main_text,
     fit_block_tree,
+    grow_tree,
     label_by_markup,
 )
 from shelfsync.llm.queries import main_texts
@@ -68,6 +73,45 @@ def test_furniture_and_comments_go_in_every_layout(spark, tree):
     assert [row["text"] for row in found.values()] == [f"The news {FIRST} {SECOND}"] * len(LAYOUTS)
 
 
+def test_no_article_text_is_lost_to_a_name(spark, tree):
+    text, aside = f"<p>{FIRST}</p><p>{SECOND}</p>", f"<div class=sidebar-right>{OTHER}</div>"
+    labels = ("id=side-effects", "id=related-work", "class=market-share", "id=cookie-dough")
+    sources = [
+        *(f"<article><h1>The news</h1><p>{FIRST}<section {at}><p>{SECOND}" for at in labels),
+        f"{MENU}<article class='post comments-open'><h2>The news</h2>{text}</article>{aside}",
+        f"<h1>The news</h1><div class='layout sidebar-right'><article>{text}</article>{aside}",
+        f"<h1>The news</h1><div class='layout sidebar-right'>{text}</div>",
+        f"<form>{MENU}<article><h2>The news</h2>{text}</article><footer>{OTHER}</footer></form>",
+        f"<form><h2>The news</h2>{text}</form>",
+    ]
+    found = by_id(extract_main_text(pages(spark, sources), tree), "page_id")
+    assert [row["text"] for row in found.values()] == [f"The news {FIRST} {SECOND}"] * len(sources)
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_each_split_is_the_first_of_the_purest(seed):
+    def grown(rows, depth):
+        def impurity(side):
+            kept = sum(label for _, label in side)
+            return Fraction(kept * (len(side) - kept), len(side))
+
+        options = []
+        for feature in range(len(FEATURES)):
+            for ends in pairwise(sorted({values[feature] for values, _ in rows})):
+                sides = [[r for r in rows if (r[0][feature] > ends[0]) == high] for high in (0, 1)]
+                if depth and impurity(rows) and min(map(len, sides)) >= 2:
+                    options.append((sum(map(impurity, sides)), feature, sum(ends) / 2, sides))
+        if not options:
+            return 2 * sum(label for _, label in rows) >= len(rows)
+        _, feature, threshold, sides = min(options)
+        low, high = (grown(side, depth - 1) for side in sides)
+        return low if low == high else (list(FEATURES)[feature], threshold, low, high)
+
+    draw = np.random.default_rng(seed)
+    examples, labels = draw.integers(0, 4, (40, len(FEATURES))), draw.random(40) < 0.5
+    assert grow_tree(examples, labels, 4, 2) == grown([*zip(examples.tolist(), labels.tolist())], 4)
+
+
 def test_shallow_features_find_held_out_articles_without_their_markup(spark, tree):
     sources = [row["html"] for row in sample_rows("pages", "sf0.01")[50:]]
     bare = [re.sub(r'<(/?)(article|nav|footer|div class="ad")>', r"<\1div>", s) for s in sources]
