@@ -22,9 +22,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync.llm.attention import AttentionModel, Shape
-from shelfsync.llm.batches import as_lists, offsets_of, portions, ranges, row_sums, run_starts
+from shelfsync.llm.batches import (
+    PORTION_BYTES,
+    as_lists,
+    offsets_of,
+    portions,
+    ranges,
+    row_sums,
+    run_starts,
+)
+from shelfsync.llm.byte_bpe import read_vocabulary
 from shelfsync.llm.corpus import materialize, texts
-from shelfsync.llm.subwords import Subwords, read_vocabulary
+from shelfsync.llm.subwords import Subwords
 from shelfsync.operators.frames import project, summarize
 
 _LONGEST_COMMON_WORD = 64
@@ -40,14 +49,13 @@ _SCORED = (
 class Training:
     """How the attention model is fitted.
 
-    All training documents are dealt into shards of about ``shard_words``, or into ``max_shards``
-    longer ones. In each of the ``epochs``, every shard improves its own copy of the current model,
-    and the results are averaged. The ``rate`` falls linearly over the epochs.
+    All training documents are dealt into shards of about ``shard_words``, however many that
+    takes. In each of the ``epochs``, every shard improves its own copy of the current model, and
+    the results are averaged. The ``rate`` falls linearly over the epochs.
     """
 
     shape: Shape = Shape()
     shard_words: int = 100_000
-    max_shards: int = 4096
     epochs: int = 4
     rate: float = 0.02
 
@@ -173,7 +181,7 @@ def _fit(
     model: AttentionModel, lessons: DataFrame, words: int, ranks: bytes, training: Training
 ) -> np.ndarray:
     """Local Adam with parameter averaging; only one set of parameters is ever collected."""
-    shards = min(ceil(words / training.shard_words) or 1, training.max_shards)
+    shards = ceil(words / training.shard_words) or 1
     cores = lessons.sparkSession.sparkContext.defaultParallelism
     tasks = min(shards, cores * ceil(shards / (cores * _SHARDS_PER_TASK)))
     sharded = project(lessons, "doc_id", "text", shard=f"int(pmod(xxhash64(doc_id, 3), {shards}))")
@@ -202,7 +210,7 @@ def _improve(
     subwords, weighted, total = Subwords(ranks), np.zeros(len(model.parameters)), 0
     for shard in _shards(batches):
         own, tokens = copy(model), 0
-        for batch in portions(shard):
+        for batch in _even_portions(shard):
             ids, offsets = _encode(subwords, *_words(batch["text"]))
             own.parameters = own.trained(ids, offsets, rate, seed)
             tokens += len(ids) + len(batch)
@@ -212,8 +220,8 @@ def _improve(
         yield pa.record_batch({"tokens": [total], "weighted": [weighted]})
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
-    """The rows of each shard, batched alike whichever other shards are in its task."""
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[pa.RecordBatch]]:
+    """The rows of each shard, as they come."""
     runs = (
         batch[int(low) : int(high)]
         for batch in batches
@@ -221,8 +229,22 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]
             [*np.flatnonzero(run_starts(batch["shard"].to_numpy())), len(batch)]
         )
     )
-    for _, own in groupby(runs, lambda run: run["shard"][0].as_py()):
-        yield pa.Table.from_batches(own).combine_chunks().to_batches()
+    return (own for _, own in groupby(runs, lambda run: run["shard"][0].as_py()))
+
+
+def _even_portions(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hold a shard a portion at a time, cut alike whichever other shards are in its task."""
+    held, size = [], 0
+    for batch in shard:
+        ends = size + pc.binary_length(batch["text"]).to_numpy().cumsum() + np.arange(len(batch))
+        cuts = np.flatnonzero(np.diff(ends // PORTION_BYTES, prepend=(size - 1) // PORTION_BYTES))
+        for number, (low, high) in enumerate(pairwise([0, *cuts.tolist(), len(batch)])):
+            if number and any(map(len, held)):
+                yield pa.concat_batches(held)
+                held = []
+            held.append(batch[low:high])
+        size = ends[-1] + 1
+    yield pa.concat_batches(held)
 
 
 def _score(

@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame
 
 from shelfsync.functions.sql import array
 from shelfsync.llm.batches import as_lists, offsets_of, portions, ranges
+from shelfsync.llm.byte_bpe import read_vocabulary
 from shelfsync.llm.corpus import materialize, texts, use_small_batches
-from shelfsync.llm.subwords import Subwords, read_vocabulary
+from shelfsync.llm.subwords import Subwords
+from shelfsync.operators.dedup import keep_first
 from shelfsync.operators.frames import project, summarize
 from shelfsync.operators.ordering import number_rows
 
+_TOKENS_PER_TASK = 2**22
+
 
 def plan_batches(
     docs: DataFrame,
@@ -70,20 +74,31 @@ def plan_batches(
 
 
 def fill_batches(docs: DataFrame, plan: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Build the planned batches: ``batch_id``, the matrix ``input_ids`` and its rows' ``lengths``.
+    """Build the planned batches: ``batch_id``, ``padded_length`` and the matrix ``input_ids``.
 
-    Rows are padded with the end token. Documents and vocabulary must be those of the plan.
+    Rows are padded with the end token. ``lengths``, ``doc_ids`` and ``token_starts`` say for each
+    how much of it is text, and from where. Documents and vocabulary must be those of the plan.
     """
     fields = "token_start, n_tokens, padded_length, batch_id, slot"
     wanted = summarize(plan, "doc_id", sequences=f"collect_list(struct({fields}))")
-    planned = texts(docs).dropDuplicates(["doc_id"]).join(wanted, "doc_id")
-    rows = planned.mapInArrow(
+    cells = plan.selectExpr("coalesce(sum(padded_length), 0)").first()[0]
+    tasks = max(cells // _TOKENS_PER_TASK, docs.sparkSession.sparkContext.defaultParallelism)
+    once = keep_first(texts(docs), ["doc_id"], "text")
+    rows = once.join(wanted, "doc_id").mapInArrow(
         partial(_padded_rows, read_vocabulary(vocabulary)),
-        "batch_id bigint, slot bigint, length bigint, ids array<int>",
+        "batch_id bigint, slot bigint, doc_id bigint, start bigint, length bigint, ids array<int>",
+    )
+    # A batch's rows come from all over the corpus, so few would combine before the shuffle.
+    in_order = "sort_array(collect_list(struct(slot, doc_id, start, length, ids)))"
+    return project(
+        summarize(rows.repartition(tasks, "batch_id"), "batch_id", rows=in_order),
+        "batch_id",
+        padded_length="size(rows[0].ids)",
+        doc_ids="rows.doc_id",
+        token_starts="rows.start",
+        lengths="rows.length",
+        input_ids="rows.ids",
     )
-    in_order = "sort_array(collect_list(struct(slot, length, ids)))"
-    batches = summarize(rows, "batch_id", rows=in_order)
-    return project(batches, "batch_id", input_ids="rows.ids", lengths="rows.length")
 
 
 def optimal_buckets(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> np.ndarray:
@@ -137,6 +152,6 @@ def _padded_rows(vocabulary: bytes, batches: Iterator[pa.RecordBatch]) -> Iterat
         bounds = offsets_of(padded)
         cells = np.full(bounds[-1], subwords.end, np.int32)
         cells[ranges(bounds[:-1], length)] = ids[ranges(offsets[doc] + doc + start, length)]
-        yield pa.record_batch(
-            {"batch_id": batch_id, "slot": slot, "length": length, "ids": as_lists(cells, bounds)}
-        )
+        origins = {"doc_id": batch["doc_id"].take(doc), "start": start, "length": length}
+        padded_ids = as_lists(cells, bounds)
+        yield pa.record_batch({"batch_id": batch_id, "slot": slot, **origins, "ids": padded_ids})

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import os
 from base64 import b64decode
-from pathlib import Path
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -12,27 +11,24 @@ import pyarrow.compute as pc
 import tiktoken
 
 from shelfsync.llm.batches import offsets_of, ranges, utf8
+from shelfsync.llm.byte_bpe import Encoder, Vocabulary
 
-DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How GPT-2 vocabularies split a text before merging bytes.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Merging is quadratic in the length of a word, so longer ones are tokenised in parts.
-LONGEST_WORD = 1024
+# tiktoken may take quadratic time or run out of stack on longer words. ``Encoder`` gives the same
+# ids without either.
+_LONG_WORD = 1024
 
 _SPACE = ord(" ")
 _MAY_END_SPACE = np.zeros(256, bool)
 _MAY_END_SPACE[[chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]] = True
 
 
-def read_vocabulary(path: str | None = None) -> bytes:
-    """Read a rank file, by default from ``TOKENIZER_DIR``. Executors get it with the job."""
-    return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes()
-
-
 class Subwords:
     """Tokenises each distinct word of a batch once. ``end`` is the first free id."""
 
     def __init__(self, vocabulary: bytes):
+        self._vocabulary = vocabulary
         entries = map(bytes.split, vocabulary.splitlines())
         ranks = {b64decode(token): int(rank) for token, rank in entries}
         self.end = max(ranks.values()) + 1
@@ -67,7 +63,7 @@ class Subwords:
         trimmed = pc.binary_length(pc.utf8_rtrim_whitespace(words)).to_numpy()
         spaced = pc.starts_with(words, " ").to_numpy(zero_copy_only=False)
         # No token spans the joint of such words, so they can be tokenised as a single text.
-        plain = spaced & (trimmed == sizes) & (sizes <= LONGEST_WORD)
+        plain = spaced & (trimmed == sizes) & (sizes <= _LONG_WORD)
         data, bounds = utf8(words.filter(plain))
         ids = self._bpe.encode_to_numpy(data.tobytes().decode(), disallowed_special=())
         plain_lengths = np.diff(np.searchsorted(offsets_of(self._sizes[ids]), bounds))
@@ -80,8 +76,13 @@ class Subwords:
         return np.append(ids.astype(np.int32), rest), starts, lengths
 
     def _encode_one(self, word: str) -> list[int]:
-        parts = (word[at : at + LONGEST_WORD] for at in range(0, len(word), LONGEST_WORD))
-        return [token for part in parts for token in self._bpe.encode_ordinary(part)]
+        if len(word) <= _LONG_WORD:
+            return self._bpe.encode_ordinary(word)
+        return self._for_long_words.encode(pa.array([word]))[0].tolist()
+
+    @cached_property
+    def _for_long_words(self) -> Encoder:
+        return Encoder(Vocabulary(self._vocabulary))
 
 
 def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:

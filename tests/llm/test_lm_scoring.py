@@ -7,9 +7,10 @@ import pyarrow as pa
 import pytest
 
 from shelfsync.llm.attention import AttentionModel, Shape
-from shelfsync.llm.lm_scoring import Training, _fit, score_documents
+from shelfsync.llm.byte_bpe import read_vocabulary
+from shelfsync.llm.lm_scoring import Training, _even_portions, _fit, score_documents
 from shelfsync.llm.queries import language_model_scores
-from shelfsync.llm.subwords import Subwords, read_vocabulary
+from shelfsync.llm.subwords import Subwords
 from tests.llm.support import by_id, documents, sample_and_odd_rows, sample_rows, texts_of
 from tests.support import sample_dir
 
@@ -142,6 +143,18 @@ def test_every_document_of_a_large_corpus_is_trained_on(spark):
     np.testing.assert_allclose(learned, expected, rtol=1e-6)
 
 
+def test_a_shard_is_held_in_portions_that_do_not_depend_on_its_batches(monkeypatch):
+    monkeypatch.setattr("shelfsync.llm.lm_scoring.PORTION_BYTES", 50)
+    texts = ["x" * (no * 7 % 13) for no in range(200)] + [""] * 200 + ["y" * 500, "z"]
+
+    def cut(rows):
+        batches = iter(pa.table({"text": texts}).to_batches(rows))
+        return [portion["text"].to_pylist() for portion in _even_portions(batches)]
+
+    assert cut(1) == cut(7) == cut(1000) and sum(cut(7), []) == texts
+    assert all(len(" ".join(portion[1:])) < 50 for portion in cut(7))
+
+
 def test_without_training_rows_nothing_is_known(spark):
     (row,) = score_documents(documents(spark, ["a b"]), "true", Training(epochs=1)).collect()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (3, 0, 0, 0)

@@ -9,10 +9,11 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfsync.llm.byte_bpe import read_vocabulary
 from shelfsync.llm.packing import fill_batches, optimal_buckets, plan_batches
 from shelfsync.llm.queries import training_batches
-from shelfsync.llm.subwords import SPLIT_PATTERN, Subwords, read_vocabulary
-from tests.llm.support import by_id, documents, sample_and_odd_rows, sample_rows, texts_of
+from shelfsync.llm.subwords import SPLIT_PATTERN, Subwords
+from tests.llm.support import by_id, documents, prose, sample_and_odd_rows, sample_rows, texts_of
 from tests.support import sample_dir
 
 
@@ -40,6 +41,18 @@ def test_an_endless_word_survives_the_round_trip():
     assert plain.decode(batched.encode(pa.array([text]))[0].tolist()) == text
 
 
+def test_long_words_get_the_vocabularys_ids():
+    batched, plain = tokenizers()
+    texts = [f"a {prose(1, 3000).replace(' ', '')} b", "漢字の" * 900, "x" + " " * 3000 + "y's"]
+    ids, offsets = batched.encode(pa.array(texts))
+    found = [part.tolist() for part in np.split(ids, offsets[1:-1])]
+    assert found == [plain.encode_ordinary(text) for text in texts]
+
+
+def test_of_equally_good_cuts_the_lower_is_taken():
+    assert optimal_buckets(np.array([1, 2, 3]), np.array([1, 1, 1]), 2).tolist() == [1, 3]
+
+
 @settings(deadline=None)
 @given(
     st.dictionaries(st.integers(1, 40), st.integers(1, 9), min_size=1, max_size=9),
@@ -64,7 +77,9 @@ def test_batches_hold_every_document_whole_and_once(spark):
     batches, sequences = by_id(fill_batches(docs, plan), "batch_id"), sorted(plan.collect())
     ids = defaultdict(list)
     for row in sequences:
-        cells = batches[row.batch_id]["input_ids"][row.slot]
+        columns = ("input_ids", "doc_ids", "token_starts", "lengths")
+        cells, *origin = (batches[row.batch_id][name][row.slot] for name in columns)
+        assert origin == [row.doc_id, row.token_start, row.n_tokens]
         assert cells[row.n_tokens :] == [batched.end] * (row.padded_length - row.n_tokens)
         ids[row.doc_id] += cells[: row.n_tokens]
     assert ids == {no: [*plain.encode_ordinary(t), batched.end] for no, t in texts_of(rows).items()}
@@ -77,10 +92,10 @@ def test_batches_hold_every_document_whole_and_once(spark):
 
 
 def test_the_job_pads_little(spark):
-    plan = training_batches(spark, sample_dir()).collect()
+    batches = training_batches(spark, sample_dir()).collect()
     tokens = sum(len(tokenizers()[1].encode_ordinary(row["text"])) + 1 for row in sample_rows())
-    assert sum(row.n_tokens for row in plan) == tokens
-    assert sum(row.padded_length for row in plan) < 1.1 * tokens
+    assert sum(sum(batch.lengths) for batch in batches) == tokens
+    assert sum(len(row) for batch in batches for row in batch.input_ids) < 1.1 * tokens
 
 
 def test_an_empty_table_has_no_batches(spark):

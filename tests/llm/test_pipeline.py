@@ -1,8 +1,9 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
-from tests.llm.support import DOCUMENTS, by_id, documents, prose, sample_rows
+from tests.llm.support import DOCUMENTS, by_id, documents, odd_rows, prose, sample_rows
 from tests.support import files_in, written
 
 ITEM = prose(90, 30)
@@ -16,6 +17,25 @@ def corpus(folder, texts):
     return str(folder)
 
 
+def ids_in(result):
+    ids = "explode(doc_ids)" if "doc_ids" in result.columns else "doc_id"
+    return sorted({row[0] for row in result.selectExpr(ids).collect()})
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("line_dedup", [0, 1, 2, 3, 4, 5]),
+        ("simhash_near_dedup", [0, 3, 4, 5]),
+        ("decontamination", [0, 1, 2, 3, 4, 5]),
+        ("packing", [0, 1, 2, 3, 4, 5]),
+    ],
+)
+def test_each_later_stage_takes_odd_rows_on_its_own(spark, tmp_path, name, kept):
+    stage = dict(corpus_pipeline.STAGES)[name]
+    assert ids_in(stage(spark, documents(spark, odd_rows(0)), corpus(tmp_path, []))) == kept
+
+
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     texts = [
         f"{prose(0, 200)}\n{FOOTER}",
@@ -34,7 +54,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     for name, stage in corpus_pipeline.STAGES:
         stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
-        kept[name] = sorted({row.doc_id for row in docs.collect()})
+        kept[name] = ids_in(docs)
         assert name == "packing" or docs.columns == DOCUMENTS.names
     assert kept == {
         "language_id": [0, 1, 2, 3, 4, 5],
