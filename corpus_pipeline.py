@@ -15,7 +15,7 @@ from shelfsync.llm.corpus import identified, materialize, read_corpus
 from shelfsync.llm.decontamination import find_leaks
 from shelfsync.llm.language import keep_identified, learn_languages
 from shelfsync.llm.line_dedup import remove_repeated_lines
-from shelfsync.llm.packing import plan_batches
+from shelfsync.llm.packing import fill_batches, plan_batches
 from shelfsync.llm.simhash import near_duplicate_groups
 from shelfsync.operators.frames import derive
 from shelfsync.storage.store import Store
@@ -30,26 +30,36 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut three-line windows that came earlier, and drop the documents that this leaves blank."""
+    """Cut three-line windows that came earlier, and drop the documents that this leaves blank.
+
+    Texts that were null or blank before stay as they are.
+    """
     cleaned = remove_repeated_lines(docs, carry=_DESCRIPTION)
     left = cleaned.where(r"n_removed = 0 OR text RLIKE '\\S'")
     return _documents(derive(left, n_chars="if(n_removed = 0, n_chars, length(text))"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest ``doc_id``."""
+    """Of each group of near duplicates, keep the document with the smallest ``doc_id``.
+
+    Null and blank texts are copies of each other, so one of them stays.
+    """
     groups = near_duplicate_groups(docs, shingle_words=4, max_distance=4)
     return _without(docs, groups.where("doc_id != component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's ``benchmark``."""
-    return _without(docs, find_leaks(docs, read_corpus(spark, sf_dir, "benchmark")))
+    """Drop the documents that hold an item of the folder's ``benchmark``.
+
+    Null and empty texts stay, and so do those that hold only items too short to be a leak.
+    """
+    leaks = find_leaks(docs, read_corpus(spark, sf_dir, "benchmark"))
+    return _without(docs, leaks.where("NOT is_short"))
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every sequence of the remaining documents its place in a batch."""
-    return plan_batches(docs)
+    """Turn the remaining documents into padded token batches; a null or empty text is an end."""
+    return fill_batches(docs, plan_batches(docs))
 
 
 STAGES = [
@@ -62,7 +72,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's ``documents`` and return the batch plan.
+    """Apply all stages to the folder's ``documents`` and return the token batches.
 
     Each stage is written as Parquet and read back for the next. With the ``store_dir`` of a run
     that stopped, finished stages are not repeated; without one, a fresh shared folder is used.
