@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from shelfsync.functions.sql import choose, let, literal, struct
+from shelfsync.functions.sql import choose, let, literal, struct, when
 from shelfsync.llm.corpus import materialize, sieve, texts
 from shelfsync.operators.frames import project, summarize, union_all
 from shelfsync.operators.lookup import look_up
@@ -60,6 +60,8 @@ KINDS = (*BASE_KINDS, "protected", "term")
 
 _TERM_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 _TERM = f"{_TERM_CHARACTER}+"
+# Summed over documents, this tells one set of them from another.
+_ID_HASH = "CAST(xxhash64(doc_id) AS decimal(20))"
 _PLACE = ("start", "end", "byte_start", "byte_end")
 
 
@@ -117,29 +119,35 @@ def find_entities(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def revealing_terms(docs: DataFrame, mentions: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Each ``term`` that reveals an entity, its greatest ``disclosure`` and its ``replacement``."""
+    """Each ``term`` that reveals an entity, its greatest ``disclosure`` and its ``replacement``.
+
+    A term tells most about an entity that is in just those documents where it meets any. Terms are
+    counted first, and one that would not reveal even such an entity is never paired.
+    """
     docs = texts(docs)
     rest = _rewritten(docs, project(mentions, "doc_id", "kind", *_PLACE, replacement="' '"))
-    stem = f"left(term, {policy.stem_length}) || '*'"
+    stem, total = f"left(term, {policy.stem_length}) || '*'", docs.count()
 
     def with_stems(terms: str) -> str:
         return f"explode({let('own', terms, f'array_union(own, transform(own, term -> {stem}))')})"
 
     mentioned = materialize(_recurring(mentions, policy.min_documents))
     beside = rest.join(mentioned, "doc_id", "left_semi")
-    pairs = project(beside, "doc_id", term=with_stems(_terms("text"))).join(mentioned, "doc_id")
-    together = summarize(pairs, "entity", "n_entity", "term", n_both="count(*)")
-    together = materialize(together.where(f"n_both >= {policy.min_documents}"))
-
-    uses = sieve(project(rest, term=with_stems(_terms("text"))), together, "term")
-    counted = look_up(together, summarize(uses, "term", n_term="count(*)"), ["term"], "inner")
-    counted = counted.where(f"n_both = n_term OR n_both >= {policy.min_support}")
-    total = f"{docs.count()}D"
-    # An entity that every document mentions has no information to give away.
-    information = f"ln({total} / n_entity)"
-    share = f"try_divide({information} + ln(n_both / n_term), {information})"
-    telling = summarize(counted, "term", disclosure=f"max({share})")
-    telling = materialize(telling.where(f"disclosure >= {policy.max_disclosure}"))
+    beside = materialize(project(beside, "doc_id", term=with_stems(_terms("text"))))
+    nearby = summarize(beside, "term", n_beside="count(*)", ids=f"sum({_ID_HASH})")
+    nearby = materialize(nearby.where(f"n_beside >= {policy.min_documents}"))
+    uses = sieve(project(rest, term=with_stems(_terms("text"))), nearby, "term")
+    counted = look_up(nearby, summarize(uses, "term", n_term="count(*)"), ["term"], "inner")
+    bounded = project(counted, "*", utmost=_disclosure("n_beside", "n_beside", total, policy))
+    suspects = materialize(bounded.where(f"utmost >= {policy.max_disclosure}D"))
+
+    twins = mentioned.select("ids").distinct()
+    settled = project(look_up(suspects, twins, ["ids"], "left_semi"), "term", disclosure="utmost")
+    others = look_up(suspects, twins, ["ids"], "left_anti")
+    met = look_up(others, _meetings(others, beside, mentioned), ["ids"], "inner")
+    share = _disclosure("n_both", "n_entity", total, policy)
+    telling = union_all([settled, summarize(met, "term", disclosure=f"max({share})")])
+    telling = materialize(telling.where(f"disclosure >= {policy.max_disclosure}D"))
 
     terms = project(telling.where("NOT endswith(term, '*')"), "*", stem=stem)
     judged = look_up(terms, project(telling, stem="term", stem_tells="true"), ["stem"])
@@ -147,19 +155,42 @@ def revealing_terms(docs: DataFrame, mentions: DataFrame, policy: Policy = Polic
     return project(judged, "term", "disclosure", replacement=f"if({is_safe}, stem, '')")
 
 
+def _disclosure(n_both: str, n_entity: str, total: int, policy: Policy) -> str:
+    """The share of an entity's information in a term of ``n_term`` documents; null if unsupported.
+
+    An entity that every document mentions has no information to give away.
+    """
+    mutual = f"ln({total}D * {n_both} / (double({n_entity}) * n_term))"
+    is_alone_or_often = f"{n_both} = n_term OR {n_both} >= {policy.min_support}"
+    is_supported = f"{n_both} >= {policy.min_documents} AND ({is_alone_or_often})"
+    return when(is_supported, f"try_divide({mutual}, ln({total}D / {n_entity}))")
+
+
 def _recurring(mentions: DataFrame, min_documents: int) -> DataFrame:
     """Each ``doc_id`` of the entities that enough documents mention, and their number ``n_entity``.
 
-    Entities of the very same documents are revealed by the same terms, so one stands for them all.
-    The copies of a directory then do not pair each of its addresses with each of its terms.
+    Entities of the very same documents, ``ids``, are revealed by the same terms, so one stands for
+    them all. The copies of a directory then do not pair each of its addresses with each term.
     """
     per_document = summarize(mentions, "entity", "doc_id", n="max(copies)")
-    counted = summarize(per_document, "entity", n_entity="sum(n)", ids="bit_xor(xxhash64(doc_id))")
+    rows = project(per_document, "entity", "doc_id", copy="explode(sequence(1, n))")
+    counted = summarize(rows, "entity", n_entity="count(*)", ids=f"sum({_ID_HASH})")
     recurring = counted.where(f"n_entity >= {min_documents}")
-    chosen = summarize(recurring, "ids", "n_entity", entity="min(entity)").drop("ids")
+    chosen = summarize(recurring, "ids", "n_entity", entity="min(entity)")
     return look_up(per_document.drop("n"), chosen, ["entity"], "inner")
 
 
+def _meetings(terms: DataFrame, beside: DataFrame, mentioned: DataFrame) -> DataFrame:
+    """For the terms' sets of documents, ``ids``: the rarest entity that is in ``n_both`` of them.
+
+    One term stands for all of the same set.
+    """
+    standing_in = summarize(terms, "ids", term="min(term)")
+    pairs = beside.join(standing_in, "term").join(mentioned.drop("ids"), "doc_id")
+    together = summarize(pairs, "ids", "entity", "n_entity", n_both="count(*)")
+    return summarize(together, "ids", "n_both", n_entity="min(n_entity)")
+
+
 def _terms(text: str) -> str:
     return f"transform(regexp_extract_all({text}, {literal(_TERM)}, 0), word -> lower(word))"
 
@@ -201,7 +232,8 @@ def _term_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """Where the revealing terms stand. Places are worked out only in documents that have any."""
     uses = project(docs, "doc_id", term=f"explode(array_distinct({_terms('text')}))")
     affected = materialize(sieve(uses, terms, "term").join(terms, "term", "left_semi"))
-    words = _matches(sieve(docs, affected, "doc_id"), {"term": _Kind(_TERM)})
+    holders = sieve(docs, affected, "doc_id").join(affected, "doc_id", "left_semi")
+    words = _matches(holders, {"term": _Kind(_TERM)})
     candidates = sieve(project(words, "*", term="lower(value)"), terms, "term")
     return candidates.join(terms, "term").select("doc_id", "kind", *_PLACE, "replacement")
 

@@ -2,8 +2,14 @@
 
 import random
 import re
+from collections import Counter
 from hashlib import sha256
+from itertools import product
+from math import log
 
+import pytest
+
+from shelfsync.llm import personal_data
 from shelfsync.llm.personal_data import Policy, find_entities, revealing_terms, sanitise
 from shelfsync.llm.queries import personal_data_spans
 from tests.llm.support import by_id, documents, odd_rows, prose, sample_rows, texts_of
@@ -89,6 +95,45 @@ def test_the_default_policy_hides_supported_terms_at_any_distance(spark):
     assert [found[no]["text"] for no in range(14, 915)] == clean
 
 
+@pytest.mark.parametrize("threshold", [0.4, 1])
+def test_disclosures_equal_those_of_counting_all_pairs(spark, threshold):
+    draw, held = random.Random(1), []
+    for _ in range(300):
+        people = set(draw.sample(range(25), draw.choice([0, 0, 1, 1, 3])))
+        about = product(people, (3, 6, 9, 10))
+        terms = {f"w{no}x{tenths}" for no, tenths in about if draw.randrange(10) < tenths}
+        stray = f"w{draw.randrange(40)}x{draw.choice([3, 9, 10, 11])}"
+        held.append((people, terms | {"the", stray}))
+    rows = [*enumerate(" ".join([*(f"{no}@example.com" for no in of), *own]) for of, own in held)]
+    rows, held = rows + rows[:30], held + held[:30]
+
+    n_entity, n_term = (Counter(one for some in side for one in some) for side in zip(*held))
+    expected = {}
+    for (no, term), both in Counter(pair for row in held for pair in product(*row)).items():
+        mutual = log(len(held) * both / (n_entity[no] * n_term[term]))
+        share = mutual / log(len(held) / n_entity[no])
+        if both >= 2 and (both == n_term[term] or both >= 5) and share >= threshold:
+            expected[term] = max(share, expected.get(term, 0))
+    docs = documents(spark, rows)
+    found = revealing_terms(docs, find_entities(docs), Policy(max_disclosure=threshold))
+    assert expected and dict(found.drop("replacement").collect()) == pytest.approx(expected)
+
+
+def test_overlapping_address_lists_pair_no_name_with_other_addresses(spark, monkeypatch):
+    paired, meetings = [], personal_data._meetings
+
+    def watched(terms, beside, mentioned):
+        paired.extend(row.term for row in terms.collect())
+        return meetings(terms, beside, mentioned)
+
+    monkeypatch.setattr(personal_data, "_meetings", watched)
+    entries = [f"write to name{no} at {no}@example.com" for no in range(400)]
+    pages = ["\n".join(random.Random(page).sample(entries, 200)) for page in range(30)]
+    docs = documents(spark, [*pages, *["write to me at home"] * 30])
+    assert revealing_terms(docs, find_entities(docs)).count() == 400
+    assert paired == ["nam*"]
+
+
 def test_the_job_lists_base_spans_and_leaves_clean_documents_alone(spark):
     found = by_id(personal_data_spans(spark, sample_dir("sf0.01")))
     for doc in sample_rows(size="sf0.01"):
