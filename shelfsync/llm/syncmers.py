@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfsync.functions.sql import let
-from shelfsync.llm.corpus import identified
-from shelfsync.operators.frames import project, summarize
+from shelfsync.functions.sql import let, when
+from shelfsync.llm.corpus import identified, materialize, sieve, texts
+from shelfsync.operators.frames import project, size_in_bytes, summarize
+from shelfsync.operators.ordering import number_rows
 
 KMER_BYTES = 24
 SMER_BYTES = 7
@@ -23,6 +24,12 @@ SMER_BYTES = 7
 # Anchors need no context, so a long text is scanned in overlapping pieces with the same result.
 _PIECE_BYTES = 8192
 _OFFSET_MASK = 2**32 - 1
+_OTHER_SIDE = 2**31
+_REPEATS = "shiftright(anchor, 32) <=> shiftright(get({}, at - 1), 32)"
+_FIRST_USES = f"filter(sorted, (anchor, at) -> NOT {_REPEATS.format('sorted')})"
+
+_BYTES_PER_TASK = 16 * 2**20
+_IN_BLOCK = "OVER (PARTITION BY block ORDER BY is_guest, doc_id, text)"
 
 
 def anchors(column: str, k: int = KMER_BYTES, s: int = SMER_BYTES) -> Column:
@@ -41,20 +48,28 @@ def anchors(column: str, k: int = KMER_BYTES, s: int = SMER_BYTES) -> Column:
 
 
 def signature(anchor_column: str) -> Column:
-    """The anchors' hashes in order, eight hex digits each; equal texts have equal signatures."""
+    """The anchors' hashes in order, as base64; equal texts have equal signatures."""
     digits = f"transform({anchor_column}, each -> lpad(hex(shiftrightunsigned(each, 32)), 8, '0'))"
-    return F.expr(f"lower(array_join({digits}, ''))")
+    return F.expr(rf"replace(base64(unhex(array_join({digits}, ''))), '\r\n')")
 
 
-def likeness(left: str, right: str) -> Column:
-    """The Jaccard similarity of two columns of anchors, wherever in their texts they stand."""
-    own, other = (
-        f"array_distinct(transform({side}, anchor -> shiftright(anchor, 32)))"
-        for side in (left, right)
-    )
-    ratio = "shared / (size(own) + size(other) - shared)"
-    similarity = let("shared", "size(array_intersect(own, other))", ratio)
-    return F.expr(f"zip_with(array({own}), array({other}), (own, other) -> {similarity})[0]")
+def likeness(left: str, right: str, drift: float = 0.05) -> Column:
+    """The share of two columns' k-mers that both hold in the same place, from 0 to 1.
+
+    A k-mer's place is that of its first use. The texts are laid against each other at the median
+    of their shared k-mers' shifts, the lower of two. Since small edits move what follows them, a
+    k-mer agrees within 64 bytes plus the share ``drift`` of the longer text.
+    """
+    own, other = (let("sorted", f"sort_array({side})", _FIRST_USES) for side in (left, right))
+    # The right text's offsets are marked, so that a shared k-mer sorts as left, then right.
+    merged = f"sort_array(concat({own}, transform({other}, anchor -> anchor | {_OTHER_SIDE})))"
+    shift = when(_REPEATS.format("merged"), f"anchor - {_OTHER_SIDE} - merged[at - 1]")
+    shifts = f"sort_array(array_compact(transform(merged, (anchor, at) -> {shift})))"
+    longer = ", ".join(f"element_at({side}, -1) & {_OFFSET_MASK}" for side in (left, right))
+    median = "shifts[shiftright(size(shifts) - 1, 1)]"
+    is_near = f"abs(shift - {median}) <= 64 + {drift}D * greatest({longer})"
+    share = f"size(filter(shifts, shift -> {is_near})) / (size(merged) - size(shifts))"
+    return F.expr(let("merged", merged, let("shifts", shifts, share)))
 
 
 def fingerprint_documents(docs: DataFrame, k: int = KMER_BYTES, s: int = SMER_BYTES) -> DataFrame:
@@ -66,6 +81,34 @@ def fingerprint_documents(docs: DataFrame, k: int = KMER_BYTES, s: int = SMER_BY
     return found.withColumn("fingerprint", signature("anchors"))
 
 
+def compare_with_next(docs: DataFrame) -> DataFrame:
+    """Hold each document against the next by ``doc_id``, and the last against the first.
+
+    Returns ``doc_id``, ``text``, ``anchors``, ``fingerprint``, the ``next_text`` and the
+    ``likeness`` to it, ``near_next``. Rows without an id are left out, and rows that share one give
+    a single row, with the least of their texts. A lone document is its own next.
+    """
+    is_repeat = f"struct(is_guest, doc_id) <=> lag(struct(is_guest, doc_id)) {_IN_BLOCK}"
+    once = project(_in_blocks(texts(docs)), "*", is_repeat=is_repeat).where("NOT is_repeat")
+    following = {f"next_{name}": f"lead({name}) {_IN_BLOCK}" for name in ("text", "anchors")}
+    paired = project(once.withColumn("anchors", anchors("text")), "*", **following)
+    return paired.where("NOT is_guest").select(
+        "doc_id",
+        "text",
+        "anchors",
+        signature("anchors").alias("fingerprint"),
+        "next_text",
+        likeness("anchors", "next_anchors").alias("near_next"),
+    )
+
+
+def compare_with_version(prints: DataFrame, text: str, name: str) -> DataFrame:
+    """Add ``<name>_fingerprint`` of another column of text, and ``near_<name>`` to ``anchors``."""
+    own = f"{name}_anchors"
+    compared = {f"{name}_fingerprint": signature(own), f"near_{name}": likeness("anchors", own)}
+    return prints.withColumn(own, anchors(text)).withColumns(compared).drop(own)
+
+
 def align_anchors(
     prints: DataFrame, pairs: DataFrame, k: int = KMER_BYTES, min_anchors: int = 2
 ) -> DataFrame:
@@ -101,6 +144,21 @@ def align_anchors(
     return aligned.where(f"n_anchors >= {min_anchors}")
 
 
+def _in_blocks(docs: DataFrame) -> DataFrame:
+    """Blocks of up to 256 ids, each followed by a guest: the first document of the next block."""
+    members = project(docs, "*", block="shiftright(doc_id, 8)", is_guest="false")
+    firsts = summarize(members, "block", doc_id="min(doc_id)")
+    ranked = number_rows(firsts, ["block"], "rank", materialize)
+    blocks = max(ranked.count(), 1)
+    hosts = project(ranked, "block", rank=f"rank % {blocks} + 1")
+    visits = materialize(ranked.drop("block").join(hosts, "rank").drop("rank"))
+    guests = project(sieve(docs, visits, "doc_id").join(visits, "doc_id"), "*", is_guest="true")
+    # A stated number keeps Spark from merging partitions that are small but costly to fingerprint.
+    usual = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(min(size_in_bytes(docs) // _BYTES_PER_TASK, blocks), usual)
+    return members.unionByName(guests).repartition(partitions, "block")
+
+
 def _anchor(kmer: str, offset: str) -> str:
     return f"shiftleft(xxhash64({kmer}), 32) | ({offset})"
 

@@ -1,7 +1,17 @@
+from base64 import b64encode
+from statistics import median_low
+
 import pytest
 from xxhash import xxh64_intdigest
 
-from shelfsync.llm.syncmers import align_anchors, anchors, fingerprint_documents, likeness
+from shelfsync.llm.syncmers import (
+    align_anchors,
+    anchors,
+    compare_with_next,
+    compare_with_version,
+    fingerprint_documents,
+    likeness,
+)
 from tests.llm.support import by_id, documents, odd_rows, prose, texts_of
 
 
@@ -24,7 +34,8 @@ def test_anchors_are_the_closed_syncmers(spark, k, s):
         kmers = kmers or {0: data}
         hashed = {at: xxh64_intdigest(kmer, 42) % 2**32 for at, kmer in kmers.items()}
         assert [anchor % 2**32 for anchor in found[no]["anchors"]] == list(hashed)
-        assert found[no]["fingerprint"] == "".join(f"{value:08x}" for value in hashed.values())
+        packed = b"".join(value.to_bytes(4) for value in hashed.values())
+        assert found[no]["fingerprint"] == b64encode(packed).decode()
 
 
 def test_likeness_follows_the_share_of_common_text(spark):
@@ -36,6 +47,30 @@ def test_likeness_follows_the_share_of_common_text(spark):
     assert values == [1, pytest.approx(1 / 3, abs=0.04), 0, 1, 0]
 
 
+def plain_likeness(*sides):
+    own, other = ({anchor >> 32: anchor % 2**32 for anchor in reversed(side)} for side in sides)
+    shifts = [other[kmer] - own[kmer] for kmer in own.keys() & other.keys()]
+    band = 64 + 0.05 * max(side[-1] % 2**32 for side in sides)
+    middle = median_low(shifts or [0])
+    return sum(abs(shift - middle) <= band for shift in shifts) / len(own | other)
+
+
+def test_both_comparisons_equal_a_plain_count_of_agreeing_places(spark):
+    parts = [prose(seed, 80) for seed in range(10)]
+    texts = ["\n".join(parts[::-1]), "\n".join(parts), " and more\n".join(parts), "ab" * 400]
+    rows = [*zip((-(2**63), 255, 256, 257), texts), *odd_rows(long_words=2000), (256, texts[2])]
+    paired = compare_with_next(documents(spark, rows))
+    cut = paired.selectExpr("*", "substr(text, 900) || next_text AS cut")
+    result = compare_with_version(cut, "cut", "cut").withColumn("of_cut", anchors("cut"))
+    found = sorted(result.collect())
+    assert [(row.doc_id, row.text) for row in found] == list(texts_of(rows).items())
+    for row, following in zip(found, found[1:] + found[:1]):
+        assert row.next_text == following.text
+        assert row.near_next == plain_likeness(row.anchors, following.anchors)
+        assert row.near_cut == plain_likeness(row.anchors, row.of_cut)
+    assert found[0].near_next < 0.15 and found[1].near_next > 0.85
+
+
 def test_a_moved_passage_is_located(spark):
     passage = prose(0, 100)
     texts = [prose(1, 50)[:100] + passage, prose(2, 90)[:350] + passage + "!", prose(3, 100)]
@@ -47,3 +82,4 @@ def test_a_moved_passage_is_located(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert fingerprint_documents(documents(spark, [])).collect() == []
+    assert compare_with_next(documents(spark, [])).collect() == []
