@@ -67,7 +67,7 @@ class Parser:
         """
         starts, sizes = offsets[:-1], leads + self.window
         in_dictionary = self._dictionary_ranks(data, starts, leads, phrase, skip)
-        in_parse, agreement = self._parse_ranks(data, starts + sizes, np.diff(offsets) - sizes)
+        in_parse, agreement = self._parse_ranks(data, starts + leads, np.diff(offsets) - leads)
         order = np.argsort(in_dictionary * len(starts) + in_parse[phrase])
         phrase, skip = phrase[order], skip[order]
         needed = self.depth - sizes[phrase] + skip
@@ -95,15 +95,37 @@ class Parser:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Ranks in the suffix array of the parse, sorted as deep as a match can reach.
 
-        Prefix-free phrases order like the text that they spell, so the sequels stand in for them.
-        In the table returned too, ``[n, rank]`` is equal for ranks that agree in n bytes.
+        Each range starts with a trigger and is parsed on from there; its last phrase ends with it.
+        In the table returned too, ``[n, rank]`` is equal for ranks that agree in the trigger and
+        in n more bytes.
         """
-        sequels = _strings(data, starts, sizes, self.max_sequel)
-        ranks, listed = _ranks(sequels)
-        common = np.append(0, (sequels[listed[1:]] != sequels[listed[:-1]]).argmax(axis=1))
+        tails, offsets = data[ranges(starts, sizes)], offsets_of(sizes)
+        begins = np.sort(np.append(offsets[:-1], self.triggers(tails, offsets)[1]))
+        bounds = np.searchsorted(begins, offsets)
+        ends = np.roll(begins, -1) + self.window
+        ends[bounds[1:] - 1] = offsets[1:]
+        parse, _ = _ranks(_strings(tails, begins, ends - begins, self.depth - 1))
+        of_ranges = _suffix_ranks(parse, bounds)[bounds[:-1]]
+        _, listed, ranks = np.unique(of_ranges, return_index=True, return_inverse=True)
+
+        spelled = _strings(data, starts[listed], sizes[listed], self.depth)
+        differs = spelled[1:] != spelled[:-1]
+        differs[:, -1] = True
+        common = np.append(0, differs.argmax(axis=1)) - self.window
         return ranks, np.cumsum(common < np.arange(self.max_sequel + 1)[:, None], axis=1)
 
 
+def _suffix_ranks(parse: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The dense rank of each suffix of each row of phrase ranks, by prefix doubling."""
+    remaining = offsets[1:][owners(offsets)] - np.arange(len(parse))
+    ranks, sorted_depth = parse, 1
+    while sorted_depth < remaining.max():
+        onward = np.where(remaining > sorted_depth, np.roll(ranks, -sorted_depth) + 1, 0)
+        _, ranks = np.unique(ranks * (len(parse) + 1) + onward, return_inverse=True)
+        sorted_depth *= 2
+    return ranks
+
+
 def hash_strings(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     """A signed 64-bit hash of the ``size`` bytes at each start."""
     words = _unaligned(data, np.uint64 if size >= 8 else np.uint32)
