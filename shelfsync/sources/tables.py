@@ -109,8 +109,8 @@ def watch_table(
 ) -> DataFrame:
     """Stream the Parquet files of a table as they arrive anywhere below a landing folder.
 
-    ``files_per_batch`` keeps a backlog from becoming one batch. Leave it unset for the sync
-    streams, which need their extractions whole.
+    ``files_per_batch`` keeps a backlog from becoming one batch. The sync streams take an
+    extraction in parts too, but must then replay the keys that it repeats.
     """
     reader = spark.readStream.schema(schema_of(table)).option("recursiveFileLookup", True)
     if files_per_batch:

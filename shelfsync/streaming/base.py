@@ -39,7 +39,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"15 minutes"``; without one, catch up and stop.
 
-        No batch rewrites a table. Call the store's ``compact`` now and then, while it is stopped.
+        No batch rewrites the job's tables. Call the store's ``compact`` now and then, while the
+        stream is stopped.
         """
         self.is_live = every is not None
         writer = (
