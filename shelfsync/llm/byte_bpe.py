@@ -19,9 +19,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from shelfsync.llm.batches import as_lists, chunks, find, offsets_of, owners, portions, ranges, utf8
+from shelfsync.llm.batches import (
+    as_binary,
+    as_lists,
+    chunks,
+    find,
+    offsets_of,
+    owners,
+    portions,
+    ranges,
+    utf8,
+)
 from shelfsync.llm.corpus import identified, texts, use_small_batches
-from shelfsync.llm.pretokens import PreTokeniser, as_binary
+from shelfsync.llm.pretokens import PreTokeniser
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 

@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfsync.functions.sql import array
-from shelfsync.llm.batches import as_lists, offsets_of, portions, ranges
-from shelfsync.llm.byte_bpe import read_vocabulary
+from shelfsync.llm.batches import as_binary, as_lists, offsets_of, owners, portions, ranges, utf8
+from shelfsync.llm.byte_bpe import Vocabulary, read_vocabulary
 from shelfsync.llm.corpus import materialize, texts, use_small_batches
 from shelfsync.llm.subwords import Subwords
 from shelfsync.operators.dedup import keep_first
@@ -21,38 +21,55 @@ from shelfsync.operators.ordering import number_rows
 _TOKENS_PER_TASK = 2**22
 
 
-def plan_batches(
+def pack_documents(
     docs: DataFrame,
     max_length: int = 2048,
     buckets: int = 16,
     batch_tokens: int = 32_768,
     vocabulary: str | None = None,
 ) -> DataFrame:
-    """Assign every token of every document to a row of a padded batch.
+    """All tokens of all documents as padded batches; each text is tokenised once.
 
-    A document is its subwords and an end token, cut into sequences of ``max_length`` or fewer;
-    nothing is truncated. Bucket lengths are chosen from the histogram of all sequences. Within a
-    bucket, sequences are shuffled by a hash and fill batches of at most ``batch_tokens``, padding
-    included, so only a bucket's last batch can be short.
+    See ``token_sequences``, ``plan_batches`` and ``fill_batches``, which are its three steps.
+    """
+    sequences = materialize(token_sequences(docs, max_length, vocabulary))
+    return fill_batches(sequences, plan_batches(sequences, buckets, batch_tokens), vocabulary)
 
-    Returns a row per sequence: ``doc_id``, ``token_start``, ``n_tokens``, ``bucket``,
-    ``padded_length``, ``batch_id`` and ``slot``, its row in that batch. All count from 0 and do
-    not depend on the partitioning. A null or empty text is its end token alone, and repeated rows
-    are packed once. ``vocabulary`` is the path of a rank file; see ``read_vocabulary``.
+
+def token_sequences(
+    docs: DataFrame, max_length: int = 2048, vocabulary: str | None = None
+) -> DataFrame:
+    """Each document's subwords and an end token, cut into sequences of ``max_length`` or fewer.
+
+    Returns ``doc_id``, ``token_start``, ``n_tokens`` and the ``tokens`` as bytes, two for each if
+    the vocabulary allows. Nothing is truncated, and a null or empty text is its end token alone.
+    ``vocabulary`` is the path of a rank file; see ``read_vocabulary``.
     """
-    if not 0 < max_length <= batch_tokens or buckets < 1:
-        raise ValueError("There must be a bucket, and a batch must hold the longest sequence.")
+    if max_length < 1:
+        raise ValueError("A sequence must hold a token.")
     use_small_batches(docs.sparkSession)
-    count = partial(_count_tokens, read_vocabulary(vocabulary))
-    counted = texts(docs).mapInArrow(count, "doc_id bigint, total bigint")
-    totals = materialize(summarize(counted, "doc_id", total="max(total)"))
-    starts = project(totals, "*", token_start=f"explode(sequence(0L, total - 1, {max_length}))")
-    sequences = project(
-        starts, "doc_id", "token_start", n_tokens=f"least(total - token_start, {max_length})"
+    return texts(docs).mapInArrow(
+        partial(_cut_sequences, read_vocabulary(vocabulary), max_length),
+        "doc_id bigint, token_start bigint, n_tokens bigint, tokens binary",
     )
 
+
+def plan_batches(sequences: DataFrame, buckets: int = 16, batch_tokens: int = 32_768) -> DataFrame:
+    """Assign every sequence to a row of a padded batch. Store ``sequences`` first.
+
+    Bucket lengths are chosen from the histogram of all sequences. Within a bucket, sequences are
+    shuffled by a hash and fill batches of at most ``batch_tokens``, padding included, so only a
+    bucket's last batch can be short.
+
+    Returns a row per sequence: ``doc_id``, ``token_start``, ``n_tokens``, ``bucket``,
+    ``padded_length``, ``batch_id`` and ``slot``, its row in that batch. All count from 0 and do
+    not depend on the partitioning. The sequences of repeated rows are packed once.
+    """
+    sequences = summarize(sequences, "doc_id", "token_start", n_tokens="max(n_tokens)")
     histogram = sequences.groupBy("n_tokens").count().toArrow().sort_by("n_tokens")
     lengths, counts = (column.to_numpy() for column in histogram.columns)
+    if lengths.max(initial=0) > batch_tokens or buckets < 1:
+        raise ValueError("There must be a bucket, and a batch must hold the longest sequence.")
     limits = optimal_buckets(lengths, counts, buckets)
     rows_before = offsets_of(counts)[np.searchsorted(lengths, np.append(0, limits), "right")]
     batch_rows = batch_tokens // limits
@@ -73,32 +90,30 @@ def plan_batches(
     )
 
 
-def fill_batches(docs: DataFrame, plan: DataFrame, vocabulary: str | None = None) -> DataFrame:
+def fill_batches(sequences: DataFrame, plan: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Build the planned batches: ``batch_id``, ``padded_length`` and the matrix ``input_ids``.
 
-    Rows are padded with the end token. ``lengths``, ``doc_ids`` and ``token_starts`` say for each
-    how much of it is text, and from where. Documents and vocabulary must be those of the plan.
+    Rows are padded with the end token. ``doc_ids``, ``token_starts`` and ``lengths`` say for each
+    where its text is from, and how long it is. The vocabulary must be that of the sequences.
     """
-    fields = "token_start, n_tokens, padded_length, batch_id, slot"
-    wanted = summarize(plan, "doc_id", sequences=f"collect_list(struct({fields}))")
     cells = plan.selectExpr("coalesce(sum(padded_length), 0)").first()[0]
-    tasks = max(cells // _TOKENS_PER_TASK, docs.sparkSession.sparkContext.defaultParallelism)
-    once = keep_first(texts(docs), ["doc_id"], "text")
-    rows = once.join(wanted, "doc_id").mapInArrow(
-        partial(_padded_rows, read_vocabulary(vocabulary)),
-        "batch_id bigint, slot bigint, doc_id bigint, start bigint, length bigint, ids array<int>",
-    )
+    tasks = max(cells // _TOKENS_PER_TASK, plan.sparkSession.sparkContext.defaultParallelism)
+    placed = sequences.join(plan, ["doc_id", "token_start", "n_tokens"])
     # A batch's rows come from all over the corpus, so few would combine before the shuffle.
-    in_order = "sort_array(collect_list(struct(slot, doc_id, start, length, ids)))"
-    return project(
-        summarize(rows.repartition(tasks, "batch_id"), "batch_id", rows=in_order),
+    rows = keep_first(placed.repartition(tasks, "batch_id"), ["batch_id", "slot"], "tokens")
+    in_order = "sort_array(collect_list(struct(slot, doc_id, token_start, n_tokens, tokens)))"
+    packed = project(
+        summarize(rows, "batch_id", "padded_length", rows=in_order),
         "batch_id",
-        padded_length="size(rows[0].ids)",
+        "padded_length",
         doc_ids="rows.doc_id",
-        token_starts="rows.start",
-        lengths="rows.length",
-        input_ids="rows.ids",
+        token_starts="rows.token_start",
+        lengths="rows.n_tokens",
+        tokens="rows.tokens",
     )
+    schema = f"{packed.drop('tokens').schema.toDDL()}, input_ids array<array<int>>"
+    end = len(Vocabulary(read_vocabulary(vocabulary)).tokens)
+    return packed.mapInArrow(partial(_pad, end), schema)
 
 
 def optimal_buckets(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> np.ndarray:
@@ -133,25 +148,36 @@ def _numbers(values: Iterable[int]) -> str:
     return f"CAST({array(map(str, values))} AS array<bigint>)"
 
 
-def _count_tokens(vocabulary: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    subwords = Subwords(vocabulary)
-    for batch in portions(batches):
-        totals = subwords.count(batch["text"]) + 1
-        yield pa.record_batch({"doc_id": batch["doc_id"], "total": totals})
+def _token_type(end: int) -> np.dtype:
+    return np.dtype("<u2" if end < 2**16 else "<u4")
 
 
-def _padded_rows(vocabulary: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_sequences(
+    vocabulary: bytes, max_length: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     subwords = Subwords(vocabulary)
-    for batch in portions(batches):
+    for batch in portions(batches, 4 * 2**20):
         ids, offsets = subwords.encode(batch["text"])
-        ids = np.insert(ids, offsets[1:], subwords.end)
-        doc = batch["sequences"].value_parent_indices().to_numpy()
-        start, length, padded, batch_id, slot = (
-            field.to_numpy() for field in batch["sequences"].flatten().flatten()
-        )
-        bounds = offsets_of(padded)
-        cells = np.full(bounds[-1], subwords.end, np.int32)
-        cells[ranges(bounds[:-1], length)] = ids[ranges(offsets[doc] + doc + start, length)]
-        origins = {"doc_id": batch["doc_id"].take(doc), "start": start, "length": length}
-        padded_ids = as_lists(cells, bounds)
-        yield pa.record_batch({"batch_id": batch_id, "slot": slot, **origins, "ids": padded_ids})
+        ids = np.insert(ids.astype(_token_type(subwords.end)), offsets[1:], subwords.end)
+        totals = np.diff(offsets) + 1
+        counts = -(-totals // max_length)
+        doc, starts = owners(offsets_of(counts)), ranges(0, counts) * max_length
+        lengths = np.minimum(totals[doc] - starts, max_length)
+        sequences = {
+            "doc_id": batch["doc_id"].take(doc),
+            "token_start": starts,
+            "n_tokens": lengths,
+            "tokens": as_binary(ids, offsets_of(lengths) * ids.itemsize).cast(pa.binary()),
+        }
+        yield pa.record_batch(sequences)
+
+
+def _pad(end: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = offsets_of(batch["lengths"].value_lengths().to_numpy())
+        bounds = offsets_of(batch["padded_length"].to_numpy()[owners(rows)])
+        cells = np.full(bounds[-1], end, np.int32)
+        tokens = utf8(batch["tokens"].flatten())[0].view(_token_type(end))
+        cells[ranges(bounds[:-1], batch["lengths"].flatten().to_numpy())] = tokens
+        matrices = as_lists(as_lists(cells, bounds), rows)
+        yield batch.drop_columns("tokens").append_column("input_ids", matrices)

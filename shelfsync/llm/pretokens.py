@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfsync.llm.batches import offsets_of, utf8
+from shelfsync.llm.batches import as_binary, offsets_of, utf8
 
 # Classes. White space is told by what follows it: a space before anything but white space is a
 # _LEAD, other white space there a _LAST. An apostrophe is a _QUOTE if one of the endings follows.
@@ -115,12 +115,6 @@ class PreTokeniser:
         return prefixes
 
 
-def as_binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Slices of an array of bytes, without a copy."""
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
-
-
 def _code_points(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each code point of valid UTF-8 starts, and its number."""
     codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")

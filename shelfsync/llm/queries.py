@@ -18,7 +18,7 @@ from shelfsync.llm.html_text import (
 from shelfsync.llm.language import language_of, learn_languages
 from shelfsync.llm.line_dedup import remove_repeated_lines
 from shelfsync.llm.lm_scoring import score_documents
-from shelfsync.llm.packing import fill_batches, plan_batches
+from shelfsync.llm.packing import pack_documents
 from shelfsync.llm.personal_data import BASE_KINDS, sanitise
 from shelfsync.llm.simhash import near_duplicate_groups
 from shelfsync.llm.substring_dedup import remove_repeated_passages
@@ -100,8 +100,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tokens of all documents as padded batches."""
-    docs = read_corpus(spark, data_dir)
-    return fill_batches(docs, plan_batches(docs))
+    return pack_documents(read_corpus(spark, data_dir))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

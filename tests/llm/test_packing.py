@@ -10,7 +10,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfsync.llm.byte_bpe import read_vocabulary
-from shelfsync.llm.packing import fill_batches, optimal_buckets, plan_batches
+from shelfsync.llm.corpus import materialize
+from shelfsync.llm.packing import (
+    fill_batches,
+    optimal_buckets,
+    pack_documents,
+    plan_batches,
+    token_sequences,
+)
 from shelfsync.llm.queries import training_batches
 from shelfsync.llm.subwords import SPLIT_PATTERN, Subwords
 from tests.llm.support import by_id, documents, prose, sample_and_odd_rows, sample_rows, texts_of
@@ -72,9 +79,9 @@ def test_no_other_buckets_pad_less(histogram, buckets):
 
 def test_batches_hold_every_document_whole_and_once(spark):
     rows, (batched, plain) = sample_and_odd_rows(), tokenizers()
-    docs = documents(spark, rows)
-    plan = plan_batches(docs, max_length=256, buckets=4, batch_tokens=2048)
-    batches, sequences = by_id(fill_batches(docs, plan), "batch_id"), sorted(plan.collect())
+    cut = materialize(token_sequences(documents(spark, rows), max_length=256))
+    plan = plan_batches(cut, buckets=4, batch_tokens=2048)
+    batches, sequences = by_id(fill_batches(cut, plan), "batch_id"), sorted(plan.collect())
     ids = defaultdict(list)
     for row in sequences:
         columns = ("input_ids", "doc_ids", "token_starts", "lengths")
@@ -88,7 +95,7 @@ def test_batches_hold_every_document_whole_and_once(spark):
     assert sorted(number for _, number in sizes) == list(range(len(batches)))
     assert all(length * n <= 2048 for (length, _), n in sizes.items())
     assert sum(n < 2048 // length for (length, _), n in sizes.items()) <= 4
-    assert sorted(plan_batches(docs.repartition(5), 256, 4, 2048).collect()) == sequences
+    assert sorted(plan_batches(cut.repartition(5), 4, 2048).collect()) == sequences
 
 
 def test_the_job_pads_little(spark):
@@ -99,5 +106,4 @@ def test_the_job_pads_little(spark):
 
 
 def test_an_empty_table_has_no_batches(spark):
-    docs = documents(spark, [])
-    assert fill_batches(docs, plan_batches(docs)).collect() == []
+    assert pack_documents(documents(spark, [])).collect() == []
