@@ -15,7 +15,7 @@ from shelfsync.llm.corpus import identified, materialize, read_corpus
 from shelfsync.llm.decontamination import find_leaks
 from shelfsync.llm.language import keep_identified, learn_languages
 from shelfsync.llm.line_dedup import remove_repeated_lines
-from shelfsync.llm.packing import fill_batches, plan_batches
+from shelfsync.llm.packing import pack_documents
 from shelfsync.llm.simhash import near_duplicate_groups
 from shelfsync.operators.frames import derive
 from shelfsync.storage.store import Store
@@ -59,7 +59,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn the remaining documents into padded token batches; a null or empty text is an end."""
-    return fill_batches(docs, plan_batches(docs))
+    return pack_documents(docs)
 
 
 STAGES = [
