@@ -72,24 +72,28 @@ class Backlog:
     ) -> None:
         """Store which of the ``planned`` rows are unfinished; they replace their keys' old ones."""
         entities, label = fed_by(self._stream), self._store.run_label
-        current = current_rows(self._stream, planned)
+
+        def sources(records: DataFrame) -> DataFrame:
+            copies = planned.join(records.select(*ORIGIN).distinct(), list(ORIGIN), "left_semi")
+            return current_rows(self._stream, copies)
+
         if self._parents:
             missing = union_all(_missing_parents(entity, plans[entity]) for entity in entities)
-            rows = current.join(missing.select(*ORIGIN).distinct(), list(ORIGIN), "left_semi")
-            keys = current.select(*ORIGIN, *self._stream.key)
-            entries = missing.dropna().distinct().join(keys, list(ORIGIN)).drop(*ORIGIN)
+            rows, key = sources(missing), self._stream.key
+            awaited = missing.dropna().distinct().join(rows.select(*ORIGIN, *key), list(ORIGIN))
+            replaced = planned.select(*key).dropna().distinct()
             together(
                 self._store.spark,
-                partial(self._waiting.merge, label, rows, deletes=keys),
-                partial(self._index.merge, label, entries, deletes=self._answered),
+                partial(self._waiting.merge, label, rows, deletes=replaced),
+                partial(self._index.merge, label, awaited.drop(*ORIGIN), deletes=self._answered),
             )
             for parent in self._parents:
                 self._store.advance_mark(self._topic(parent), self._versions()[parent.name])
         unconfirmed = [outcomes[entity].where("NOT confirmed") for entity in entities]
         is_dropped = f"kind = 'dropped_lines' AND {LACKS_A_PARENT}"
         dropped = [plans[entity].where(is_dropped) for entity in entities if entity.also_needs]
-        origins = union_all(rows.select(*ORIGIN) for rows in unconfirmed + dropped).distinct()
-        self._carried.replace(label, current.join(origins, list(ORIGIN), "left_semi"))
+        origins = union_all(rows.select(*ORIGIN) for rows in unconfirmed + dropped)
+        self._carried.replace(label, sources(origins))
 
     def rows(self) -> DataFrame:
         """The unfinished rows, with whether each ``is_carried`` and whether it ``is_waiting``."""

@@ -25,6 +25,9 @@ from shelfsync.storage.store import Store
 
 _log = logging.getLogger(__name__)
 
+# The store's mark for the version and the number of rows of each snapshot at the last summary.
+_SIZES = "snapshot_sizes"
+
 _PLANNED = {
     "planned_deletes": "op = 'delete'",
     "planned_creates": "op = 'create'",
@@ -95,19 +98,18 @@ class SyncRun:
     def summary(self) -> DataFrame:
         """How many changes each entity planned and got confirmed, and its size now.
 
-        The summary of a finished run is also written.
+        The summary of a finished run is also written, and the next goes on from its sizes.
         """
-        names = listing(self._store.spark, ["entity"], ([entity.name] for entity in ENTITIES))
-        stored = {entity: self.snapshots.read(entity) for entity in ENTITIES}
-        marks = [
-            project(names, "*", **dict.fromkeys(_PLANNED | _DONE, "false")),
-            by_entity(stored, "true AS snapshot_rows"),
-            *(project(rows, entity=literal(e.name), **_PLANNED) for e, rows in self.plans.items()),
-            *(project(rows, entity=literal(e.name), **_DONE) for e, rows in self.outcomes.items()),
-        ]
-        counts = {name: f"count_if({name})" for name in (*_PLANNED, *_DONE, "snapshot_rows")}
-        summary = summarize(union_all(marks), "entity", **counts)
-        return self._store.publish("summary", summary) if self.is_finished else summary
+        if not self.is_finished:
+            return self._summary()
+        versions = self._store.pin(
+            "snapshot_versions", lambda: [self.snapshots.table(e).version() for e in ENTITIES]
+        )
+        summary = self._store.publish("summary", self._summary)
+        sizes = dict(summary.select("entity", "snapshot_rows").collect())
+        counted = zip(versions, (sizes[entity.name] for entity in ENTITIES), strict=True)
+        self._store.set_mark(_SIZES, list(counted))
+        return summary
 
     def sent(self) -> DataFrame:
         """Every change, with whether it came from a ``carried`` row and was ``confirmed``."""
@@ -123,6 +125,34 @@ class SyncRun:
         """The changes that another run on the same input would plan now."""
         return change_list(for_each(self._store.spark, self._entities, self._finder.due))
 
+    def _summary(self) -> DataFrame:
+        counted = self._store.mark(_SIZES) or [(0, 0)] * len(ENTITIES)
+        sizes = {e: self._size(e, *known) for e, known in zip(ENTITIES, counted, strict=True)}
+        names = listing(self._store.spark, ["entity"], ([entity.name] for entity in ENTITIES))
+        marks = [
+            project(names, "*", **dict.fromkeys(_PLANNED | _DONE, "false"), snapshot_rows="0L"),
+            by_entity(sizes, "snapshot_rows"),
+            *(project(rows, entity=literal(e.name), **_PLANNED) for e, rows in self.plans.items()),
+            *(project(rows, entity=literal(e.name), **_DONE) for e, rows in self.outcomes.items()),
+        ]
+        counts = {name: f"count_if({name})" for name in (*_PLANNED, *_DONE)}
+        return summarize(union_all(marks), "entity", **counts, snapshot_rows="sum(snapshot_rows)")
+
+    def _size(self, entity: Entity, version: int, rows: int) -> DataFrame:
+        """Numbers that add up to the size of a snapshot that had so many rows at that version.
+
+        It is counted anew only if something other than this run has changed it since.
+        """
+        table, outcomes = self.snapshots.table(entity), self.outcomes.get(entity)
+        if not version or table.version() != version + (outcomes is not None):
+            return project(table.read(), snapshot_rows="1L")
+        before = listing(self._store.spark, ["snapshot_rows"], [[rows]])
+        if outcomes is None:
+            return before
+        is_held = "bool_or(op = 'create' AND confirmed OR op = 'delete' AND NOT confirmed)"
+        growth = f"int({is_held}) - int(bool_or(op = 'delete'))"
+        return union_all([before, summarize(outcomes, "remote_id", snapshot_rows=growth)])
+
     def _refuse_to_overlap(self) -> None:
         for stream, backlog in self.backlogs.items():
             senders = set(self._store.folders.names(self._senders_folder(stream)))

@@ -69,10 +69,14 @@ def logged_in(replies: DataFrame, store: Store) -> Target:
     What was in the log when an earlier run read it is older than this run's requests, so it
     answers none of them.
     """
-    newest = cache(lambda: replies.selectExpr("max(reply_seq)").first()[0])
+
+    @cache
+    def newest(mark: int | None) -> int | None:
+        later = replies if mark is None else replies.where(f"reply_seq > {mark}")
+        return later.selectExpr("max(reply_seq)").first()[0]
 
     def answer(entity: Entity, requests: DataFrame, snapshot: DataFrame) -> DataFrame:
-        store.advance_mark(_read_mark(entity), newest())
+        store.advance_mark(_read_mark(entity), newest(store.mark(_read_mark(entity))))
         return last_answers(unread(replies, entity, store))
 
     return answer

@@ -84,7 +84,7 @@ class KeyedTable:
         """The stored rows whose keys are among those of ``rows``."""
         base, patches = self._parts(self._versions())
         keys = rows.select(*self._key)
-        own = [patch.join(keys, self._key, "left_semi") for patch in self._as_one(patches)]
+        own = [patch.join(keys, self._key, "left_semi") for patch in self._as_one(base, patches)]
         narrowed = base._replace(rows=self._narrowed(base, keys))
         return self._patched(narrowed, [self._dealt(patch, base) for patch in own])
 
@@ -103,7 +103,7 @@ class KeyedTable:
         value = struct(*columns)
         stored = project(whole, *self._key, **{name: value})
         joined = self._dealt(rows, base).join(stored, self._key, "left")
-        for patch in self._as_one(patches):
+        for patch in self._as_one(base, patches):
             newer = project(patch, *self._key, "_deleted", _newer=when("NOT _deleted", value))
             patched = {name: f"if(_deleted IS NULL, {name}, _newer)"}
             joined = derive(joined.join(self._dealt(newer, base), self._key, "left"), **patched)
@@ -168,7 +168,7 @@ class KeyedTable:
             self._add("full", label, rows)
 
     def compact(self) -> None:
-        """Write the table in full if a rewrite was deferred."""
+        """Write the table in full if its patches have added up and the rewrite was deferred."""
         kinds = [version.kind for version in self._versions() if version.kind != "patch"]
         if kinds[-1:] == ["folded"]:
             base, patches = self._parts(self._versions())
@@ -188,8 +188,9 @@ class KeyedTable:
         partitions = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
         return rows.repartition(base.buckets, *self._key) if 1 < base.buckets < partitions else rows
 
-    def _as_one(self, patches: list[DataFrame]) -> list[DataFrame]:
-        return [self._folded(patches)] if patches else []
+    def _as_one(self, base: _Stored, patches: list[DataFrame]) -> list[DataFrame]:
+        """Any patches, folded. They get the base's columns too, since they may only delete."""
+        return [union_all([base.rows.limit(0), self._folded(patches)])] if patches else []
 
     def _bucket_if_large(self, label: str) -> None:
         """The size of the first version is known only once it is written."""

@@ -73,13 +73,13 @@ class Store:
         self.folders.write_once(path, lambda at: self.folders.write_text(at, json.dumps(decide())))
         return json.loads(self.folders.read_text(path))
 
-    def mark(self, topic: str) -> int | None:
+    def mark(self, topic: str) -> int | list | None:
         """How far the last other run got with something, such as reading a log; None at first."""
         entries = (name.split("_", 2) for name in self.folders.names(f"{self.root}/marks/{topic}"))
         values = [value for _, value, label in entries if label != self.run_label]
         return json.loads(values[-1]) if values else None
 
-    def set_mark(self, topic: str, value: int | None) -> None:
+    def set_mark(self, topic: str, value: int | list | None) -> None:
         """Leave a mark for later runs. Leaving the same one again does nothing."""
         folder, entry = f"{self.root}/marks/{topic}", f"{json.dumps(value)}_{self.run_label}"
         earlier = [name.partition("_")[2] for name in self.folders.names(folder)]

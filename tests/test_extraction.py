@@ -39,7 +39,7 @@ def test_a_commerce_run_sets_failures_aside_and_never_moves_a_bookmark_back(spar
     )
     report = commerce.extract_commerce_run(spark, first, EXAMPLE, store.root)
     assert report.count() == 9
-    aside = written(spark, store.root, "responses").where("outcome != 'good'")
+    aside = spark.read.parquet(f"{store.root}/tables/commerce_replies").where("outcome != 'good'")
     assert values_of(aside, "outcome") == ["failed", "failed", "malformed"]
     assert values_of(written(spark, store.root, f"incomplete/{links}"), "product_number") == ["P"]
     incomplete = written(spark, store.root, "incomplete/customer_orders")

@@ -19,6 +19,7 @@ from shelfsync.storage.store import Store
 from tests.examples import (
     PRODUCTS_ONLY,
     day,
+    only,
     order,
     product,
     purchase,
@@ -177,6 +178,23 @@ def test_finished_extractions_are_skipped_until_a_record_is_deleted(spark, tmp_p
     assert state.snapshot_delete(spark, data, day(4), store_dir).count() == 2
 
 
+def test_a_later_summary_counts_on_from_the_last(spark, tmp_path, store):
+    known = [stored("suppliers", str(no), no) for no in (1, 2)]
+    known += [stored("buyOrders", key, no, supplier_id=1) for no, key in enumerate("ABCDE")]
+    data, switches = write_tables(tmp_path, entity_snapshots=known), only("buy_orders")
+    sync.sync_all_entities(spark, data, day(1, **switches), store.root)
+
+    orders = [purchase(key, 2, "P") for key in ("A", "B", "C", "new", "refused")]
+    log = [reply("buyOrders", key, "DELETE", 204) for key in "ABD"]
+    log += [reply("buyOrders", key, "POST", 201, 9) for key in ("A", "C", "new")]
+    orders += [purchase(key, 1, "P", status="Cancelled") for key in "DE"]
+    write_tables(tmp_path, entity_snapshots=known, purchase_orders=orders, target_replies=log)
+    summary = sync.sync_all_entities(spark, data, day(2, **switches), store.root)
+    held = read_snapshots(spark, data, store.root).where("entity = 'buyOrders'")
+    assert values_of(held, "remote_id") == ["A", "C", "E", "new"]
+    assert values_of(summary.where("entity = 'buyOrders'"), "snapshot_rows") == [4]
+
+
 def test_a_repair_has_lost_records_created_and_found_ones_updated(spark, tmp_path, store_dir):
     held = [{"id": no, "attributes": {"remoteIdMap": {"1": "found"}}} for no in (7, 8)]
     listing = reply("products", None, "GET", 200) | {"body": json.dumps({"data": held})}
