@@ -65,6 +65,28 @@ LAYOUTS = {
         ("feedback question", 4, 0, 0, OUTSIDE, False),
         ("licence", 31, 4, 0, OUTSIDE, False),
     ],
+    "wordy furniture": [
+        ("site name", 3, 0, 1, FURNITURE, False),
+        ("mission statement", 27, 0, 0, FURNITURE, False),
+        ("notice heading", 4, 0, 2, FURNITURE, False),
+        ("notice", 44, 0, 0, FURNITURE, False),
+        ("section name", 2, 0, 1, FURNITURE, False),
+        ("paragraph", 66, 0, 0, ARTICLE, True),
+        ("closing line", 2, 0, 0, ARTICLE, True),
+        ("comments heading", 1, 0, 2, FURNITURE, False),
+        ("comment", 58, 0, 0, FURNITURE, False),
+        ("sidebar heading", 3, 0, 3, FURNITURE, False),
+        ("about the site", 35, 0, 0, FURNITURE, False),
+        ("offer heading", 5, 0, 2, OUTSIDE, False),
+        ("offer", 31, 0, 0, OUTSIDE, False),
+        ("contact heading", 2, 0, 3, OUTSIDE, False),
+        ("contact details", 17, 0, 0, OUTSIDE, False),
+    ],
+    "headline above a short note": [
+        ("menu", 5, 5, 0, FURNITURE, False),
+        ("headline", 3, 0, 1, OUTSIDE, True),
+        ("sentence", 6, 0, 0, ARTICLE, True),
+    ],
     "short note": [
         ("menu", 4, 4, 0, OUTSIDE, False),
         ("announcement", 12, 0, 0, OUTSIDE, False),

@@ -36,6 +36,8 @@ LAYOUTS = [
     f"<p>{SECOND}<p><a href=x>Share this</a></article><p>{OTHER}</form>",
     f"{MENU}<h1 class=post-title>The news</h1><div id=main><p>{FIRST}<p>{SECOND}</div>"
     f"<div class=post><a href=n>Next story</a> now</div><div>{OTHER}</div>",
+    f"<header><h1>Our site</h1><p>{OTHER}</header><article>{STORY}</article><div class=comments>"
+    f"<h2>Comments</h2><p>{OTHER}</div><div><h3>More from us</h3><p>{OTHER}</div>",
     f"<title>T</title><div>{MENU}</div><div>{STORY}</div><div><a href=i>Imprint</a></div>",
 ]
 
