@@ -14,11 +14,12 @@ from shelfsync.llm.batches import as_binary, as_lists, offsets_of, owners, porti
 from shelfsync.llm.byte_bpe import Vocabulary, read_vocabulary
 from shelfsync.llm.corpus import materialize, texts, use_small_batches
 from shelfsync.llm.subwords import Subwords
-from shelfsync.operators.dedup import keep_first
 from shelfsync.operators.frames import project, summarize
 from shelfsync.operators.ordering import number_rows
 
-_TOKENS_PER_TASK = 2**22
+_SHARD_TOKENS = 2**21
+_SEQUENCE = ("doc_id", "token_start", "n_tokens")
+_DRAW = "xxhash64(doc_id, token_start)"
 
 
 def pack_documents(
@@ -33,7 +34,7 @@ def pack_documents(
     See ``token_sequences``, ``plan_batches`` and ``fill_batches``, which are its three steps.
     """
     sequences = materialize(token_sequences(docs, max_length, vocabulary))
-    return fill_batches(sequences, plan_batches(sequences, buckets, batch_tokens), vocabulary)
+    return fill_batches(plan_batches(sequences, buckets, batch_tokens), vocabulary)
 
 
 def token_sequences(
@@ -55,55 +56,59 @@ def token_sequences(
 
 
 def plan_batches(sequences: DataFrame, buckets: int = 16, batch_tokens: int = 32_768) -> DataFrame:
-    """Assign every sequence to a row of a padded batch. Store ``sequences`` first.
+    """Give every sequence a row of a padded batch. They are read thrice, so store them first.
 
-    Bucket lengths are chosen from the histogram of all sequences. Within a bucket, sequences are
-    shuffled by a hash and fill batches of at most ``batch_tokens``, padding included, so only a
-    bucket's last batch can be short.
+    Bucket lengths are chosen from the histogram of all sequences. A hash deals each bucket into
+    shards of about ``_SHARD_TOKENS`` and shuffles them. There, sequences fill batches of at most
+    ``batch_tokens``, padding included, so only a shard's last batch can be short.
 
-    Returns a row per sequence: ``doc_id``, ``token_start``, ``n_tokens``, ``bucket``,
-    ``padded_length``, ``batch_id`` and ``slot``, its row in that batch. All count from 0 and do
-    not depend on the partitioning. The sequences of repeated rows are packed once.
+    Adds ``bucket``, ``padded_length``, ``shard``, ``batch_id`` and ``slot``, the row in that batch.
+    All count from 0 and do not depend on the partitioning. Repeated rows are packed once.
     """
-    sequences = summarize(sequences, "doc_id", "token_start", n_tokens="max(n_tokens)")
-    histogram = sequences.groupBy("n_tokens").count().toArrow().sort_by("n_tokens")
+    distinct = materialize(sequences.select(*_SEQUENCE).distinct())
+    histogram = distinct.groupBy("n_tokens").count().toArrow().sort_by("n_tokens")
     lengths, counts = (column.to_numpy() for column in histogram.columns)
     if lengths.max(initial=0) > batch_tokens or buckets < 1:
         raise ValueError("There must be a bucket, and a batch must hold the longest sequence.")
     limits = optimal_buckets(lengths, counts, buckets)
-    rows_before = offsets_of(counts)[np.searchsorted(lengths, np.append(0, limits), "right")]
-    batch_rows = batch_tokens // limits
-    batches_before = offsets_of(-(-np.diff(rows_before) // batch_rows))
-
-    bucket = f"size(filter({_numbers(limits)}, longest -> longest < n_tokens))"
-    placed = project(sequences, "*", bucket=bucket, draw="xxhash64(doc_id, token_start)")
-    ranked = number_rows(placed, ["bucket", "draw", "doc_id", "token_start"], "rank", materialize)
-    in_bucket = f"(rank - 1 - {_numbers(rows_before)}[bucket])"
-    rows = f"{_numbers(batch_rows)}[bucket]"
+    members = np.diff(offsets_of(counts)[np.searchsorted(lengths, np.append(0, limits), "right")])
+    shards = -(-members * limits // max(_SHARD_TOKENS, 8 * batch_tokens))
+    first_shard = f"{_numbers(offsets_of(shards))}[bucket]"
+    rows = f"({batch_tokens} div padded_length)"
+    placement = {
+        "bucket": f"size(filter({_numbers(limits)}, longest -> longest < n_tokens))",
+        "padded_length": f"{_numbers(limits)}[bucket]",
+        "shard": f"{first_shard} + pmod({_DRAW}, {_numbers(shards)}[bucket])",
+    }
+
+    sizes = summarize(project(distinct, **placement), "shard", "padded_length", n="count(*)")
+    batches = project(sizes, "shard", no=f"explode(sequence(0, (n - 1) div {rows}))")
+    numbered = number_rows(batches, ["shard", "no"], "rank", materialize)
+    starts = summarize(numbered, "shard", first_batch="min(rank) - 1")
+
+    # A sequence's shard follows from the sequence alone, so its tokens are shuffled only here.
+    tasks = max(int(shards.sum()) // 4, sequences.sparkSession.sparkContext.defaultParallelism)
+    dealt = project(sequences, "*", **placement).repartition(tasks, "shard")
+    in_shard = f"OVER (PARTITION BY shard ORDER BY {_DRAW}, {', '.join(_SEQUENCE)})"
+    ranks = {"place": f"dense_rank() {in_shard} - 1", "copy": f"row_number() {in_shard}"}
+    ranked = project(dealt, "*", **ranks, first_copy=f"rank() {in_shard}")
     return project(
-        ranked,
-        *sequences.columns,
-        "bucket",
-        padded_length=f"{_numbers(limits)}[bucket]",
-        batch_id=f"{_numbers(batches_before)}[bucket] + {in_bucket} div {rows}",
-        slot=f"{in_bucket} % {rows}",
+        ranked.where("copy = first_copy").join(starts, "shard"),
+        *dealt.columns,
+        batch_id=f"first_batch + place div {rows}",
+        slot=f"place % {rows}",
     )
 
 
-def fill_batches(sequences: DataFrame, plan: DataFrame, vocabulary: str | None = None) -> DataFrame:
+def fill_batches(plan: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Build the planned batches: ``batch_id``, ``padded_length`` and the matrix ``input_ids``.
 
     Rows are padded with the end token. ``doc_ids``, ``token_starts`` and ``lengths`` say for each
     where its text is from, and how long it is. The vocabulary must be that of the sequences.
     """
-    cells = plan.selectExpr("coalesce(sum(padded_length), 0)").first()[0]
-    tasks = max(cells // _TOKENS_PER_TASK, plan.sparkSession.sparkContext.defaultParallelism)
-    placed = sequences.join(plan, ["doc_id", "token_start", "n_tokens"])
-    # A batch's rows come from all over the corpus, so few would combine before the shuffle.
-    rows = keep_first(placed.repartition(tasks, "batch_id"), ["batch_id", "slot"], "tokens")
     in_order = "sort_array(collect_list(struct(slot, doc_id, token_start, n_tokens, tokens)))"
     packed = project(
-        summarize(rows, "batch_id", "padded_length", rows=in_order),
+        summarize(plan, "shard", "batch_id", "padded_length", rows=in_order),
         "batch_id",
         "padded_length",
         doc_ids="rows.doc_id",

@@ -81,7 +81,7 @@ def test_batches_hold_every_document_whole_and_once(spark):
     rows, (batched, plain) = sample_and_odd_rows(), tokenizers()
     cut = materialize(token_sequences(documents(spark, rows), max_length=256))
     plan = plan_batches(cut, buckets=4, batch_tokens=2048)
-    batches, sequences = by_id(fill_batches(cut, plan), "batch_id"), sorted(plan.collect())
+    batches, sequences = by_id(fill_batches(plan), "batch_id"), sorted(plan.collect())
     ids = defaultdict(list)
     for row in sequences:
         columns = ("input_ids", "doc_ids", "token_starts", "lengths")
@@ -98,6 +98,15 @@ def test_batches_hold_every_document_whole_and_once(spark):
     assert sorted(plan_batches(cut.repartition(5), 4, 2048).collect()) == sequences
 
 
+def test_a_bucket_of_many_shards_has_one_short_batch_in_each(spark, monkeypatch):
+    monkeypatch.setattr("shelfsync.llm.packing._SHARD_TOKENS", 1)
+    batches = pack_documents(documents(spark, ["one two three"] * 1000), batch_tokens=40).collect()
+    assert sorted(batch.batch_id for batch in batches) == list(range(len(batches)))
+    assert sorted(no for batch in batches for no in batch.doc_ids) == list(range(1000))
+    assert max(len(batch.input_ids) for batch in batches) == 10
+    assert sum(len(batch.input_ids) < 10 for batch in batches) <= 13
+
+
 def test_the_job_pads_little(spark):
     batches = training_batches(spark, sample_dir()).collect()
     tokens = sum(len(tokenizers()[1].encode_ordinary(row["text"])) + 1 for row in sample_rows())
