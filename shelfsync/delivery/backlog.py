@@ -42,7 +42,10 @@ class Backlog:
         self._carried = store.table(f"carried/{stream.name}", ["src_seq"], no_rows)
         self._waiting = store.table(f"waiting/{stream.name}", stream.key, no_rows)
         self._index = store.table(f"awaited/{stream.name}", list(entry), empty(store.spark, entry))
+        self._has_sleepers = self._index.version(before=store.run_label) > 0
         self._answered: DataFrame | None = None
+        # The versions of the parents' snapshots just before this run planned the stream.
+        self._seen: list[int] = []
 
     def finished_runs(self) -> set[str]:
         """A run has finished the stream once it has stored the carried rows."""
@@ -50,16 +53,17 @@ class Backlog:
 
     def awaited_entities(self) -> list[Entity]:
         """The entities of other streams that this run must commit before it calls ``due``."""
-        if not self._has_sleepers():
+        if not self._has_sleepers:
             return []
         return [parent for parent in self._parents if parent.stream is not self._stream]
 
     def due(self) -> DataFrame:
         """The carried rows, and the waiting ones for which a parent has come."""
-        self._versions()
-        if not self._has_sleepers():
-            return self._carried.read()
         name, key = self._stream.name, self._stream.key
+        if tables := list(map(self._snapshots.table, self._parents)):
+            self._seen = self._store.pin(f"parents_{name}", lambda: [t.version() for t in tables])
+        if not self._has_sleepers:
+            return self._carried.read()
         self._answered = self._store.publish(f"woken/{name}/index", self._find_answered)
         woken = partial(self._waiting.matching, self._answered)
         return upsert(self._store.publish(f"woken/{name}/rows", woken), self._carried.read(), key)
@@ -75,7 +79,7 @@ class Backlog:
 
         def sources(records: DataFrame) -> DataFrame:
             copies = planned.join(records.select(*ORIGIN).distinct(), list(ORIGIN), "left_semi")
-            return current_rows(self._stream, copies)
+            return current_rows(self._stream, copies).drop("withdrawn")
 
         if self._parents:
             missing = union_all(_missing_parents(entity, plans[entity]) for entity in entities)
@@ -87,8 +91,8 @@ class Backlog:
                 partial(self._waiting.merge, label, rows, deletes=replaced),
                 partial(self._index.merge, label, awaited.drop(*ORIGIN), deletes=self._answered),
             )
-            for parent in self._parents:
-                self._store.advance_mark(self._topic(parent), self._versions()[parent.name])
+            for parent, version in zip(self._parents, self._seen, strict=True):
+                self._store.advance_mark(self._topic(parent), version)
         unconfirmed = [outcomes[entity].where("NOT confirmed") for entity in entities]
         is_dropped = f"kind = 'dropped_lines' AND {LACKS_A_PARENT}"
         dropped = [plans[entity].where(is_dropped) for entity in entities if entity.also_needs]
@@ -102,18 +106,6 @@ class Backlog:
         waiting = project(self._waiting.read(), *columns, is_waiting="true")
         return carried.join(waiting, list(columns), "full").fillna(False)
 
-    def _has_sleepers(self) -> bool:
-        name = f"woken/{self._stream.name}/has_index"
-        return bool(self._parents) and self._store.pin(name, lambda: self._index.version() > 0)
-
-    def _versions(self) -> dict[str, int]:
-        """The parents' snapshots as of before this run planned the stream."""
-
-        def look() -> dict[str, int]:
-            return {of.name: self._snapshots.table(of).version() for of in self._parents}
-
-        return self._store.pin(f"woken/{self._stream.name}/versions", look) if self._parents else {}
-
     def _topic(self, parent: Entity) -> str:
         return f"parents_seen/{self._stream.name}/{parent.name}"
 

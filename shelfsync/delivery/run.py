@@ -50,7 +50,8 @@ class SyncRun:
     Each step stores its result before the next begins: ``plans``, ``outbox``, ``outcomes``, then
     the snapshot. A run that is started again skips the stored steps, so it writes no request
     twice. Source rows whose changes went unconfirmed, or still lack a parent, are kept for later
-    runs (see ``Backlog``). A key that comes again leaves its kept row behind.
+    runs (see ``Backlog``). A key that comes again leaves its kept row behind, and so does one that
+    comes only as ``withdrawn``.
     """
 
     def __init__(
@@ -70,6 +71,7 @@ class SyncRun:
         self._settings = settings
         self._arrived = {s: rows for s, rows in staged.items() if is_synced(s, settings)}
         self.backlogs = {stream: Backlog(store, stream, snapshots) for stream in self._arrived}
+        self._inputs: dict[Stream, DataFrame] = {}
         self._finder = ChangeFinder(store, {}, snapshots, settings, incremental)
         self._entities = [entity for entity in ENTITIES if entity.stream in self._arrived]
 
@@ -170,7 +172,10 @@ class SyncRun:
         """Add to the stream's new rows those of its backlog that are due."""
         backlog = self.backlogs[stream]
         if self._are_committed(backlog.awaited_entities()):
-            self._finder.staged[stream] = upsert(backlog.due(), self._arrived[stream], stream.key)
+            rows = self._inputs[stream] = upsert(backlog.due(), self._arrived[stream], stream.key)
+            if "withdrawn" in rows.columns:
+                rows = rows.where("withdrawn IS NULL")
+            self._finder.staged[stream] = rows
             self._finder.share(stream)
 
     def _sync(self, entity: Entity) -> None:
@@ -202,4 +207,4 @@ class SyncRun:
         self.outcomes[entity] = outcomes
 
     def _carry_over(self, stream: Stream) -> None:
-        self.backlogs[stream].keep(self._finder.staged[stream], self.plans, self.outcomes)
+        self.backlogs[stream].keep(self._inputs[stream], self.plans, self.outcomes)

@@ -65,7 +65,10 @@ class Unsynced:
         return not all(map(self._is_first, self._streams))
 
     def read(self) -> dict[Stream, DataFrame]:
-        """Each stream's rows to plan from. New rows without a key are among them."""
+        """Each stream's rows for a ``SyncRun``.
+
+        New rows without a key are among them, and as ``withdrawn`` the keys that have none left.
+        """
         return for_each(self._store.spark, self._streams, self._read)
 
     def before_and_after(self, stream: Stream) -> tuple[DataFrame, DataFrame]:
@@ -107,14 +110,19 @@ class Unsynced:
         keys = news.where(has_key).select(*key).distinct()
         # No row that is older than a new one of its key can be current, so history is not read.
         rows = look_up(self._rows(stream, oldest), keys, key, "left_semi")
-        emptied = keys.join(rows.select(*key).distinct(), key, "left_anti")
-        if has_retractions and not emptied.isEmpty():
-            rows = rows.unionByName(look_up(self._rows(stream), emptied, key, "left_semi"))
+        others = [news.where(f"NOT {has_key} AND NOT retracted").select(*stream.staged_columns)]
+        if has_retractions and not (emptied := _lacking(keys, rows)).isEmpty():
+            older = look_up(self._rows(stream), emptied, key, "left_semi")
+            older = self._store.publish(f"restored/{stream.name}", current_rows(stream, older))
+            others += [older, project(_lacking(emptied, older), "*", withdrawn="true")]
         rows = current_rows(stream, rows)
         if has_retractions and stream is CUSTOMER_ORDERS and self._settings.resend_late_lines:
             rows = _marking_late_lines(rows, revisions)
-        keyless = news.where(f"NOT {has_key} AND NOT retracted").select(*stream.staged_columns)
-        return union_all([keyless, rows])
+        return union_all([*others, rows])
+
+
+def _lacking(keys: DataFrame, rows: DataFrame) -> DataFrame:
+    return keys.join(rows.select(*keys.columns).distinct(), keys.columns, "left_anti")
 
 
 def _marking_late_lines(orders: DataFrame, revisions: DataFrame) -> DataFrame:

@@ -104,13 +104,12 @@ class PlatformTables:
 
     def _merge(self, tree: Tree, rebuilds: bool, stream: PlatformStream) -> DataFrame:
         table, label = self._table(stream), self._store.run_label
-        version = self._store.pin(f"versions/{stream.name}", table.version)
         if table.labels() & self._replies.later_runs():
             table.merge(label, tree.table(stream).limit(0))
         else:
             (table.replace if rebuilds else table.merge)(label, tree.table(stream))
         if stream is JOBS:
-            self._move_bookmarks(table.changed_since(version))
+            self._move_bookmarks(table.changed_since(table.version(before=label)))
         merged = gather(table.read())
         return platform.tenant_summary(merged) if stream is TENANTS else merged
 

@@ -26,8 +26,7 @@ class Arrivals:
     def __init__(self, store: Store, data_dir: str, reader: str, tables: Sequence[str]):
         self._store, self._data_dir, self._reader = store, data_dir, reader
         self._tables = [table for table in tables if has_table(store.spark, data_dir, table)]
-        self._number = store.pin(f"listing_{reader}", time.time_ns)
-        self._changes = store.pin(f"changes_{reader}", self._list_and_compare)
+        self._number, self._changes = store.pin(f"arrivals_{reader}", self._list_and_compare)
 
     def is_first(self, table: str) -> bool:
         """Whether the reader has never had the table, and so gets all of it."""
@@ -42,12 +41,13 @@ class Arrivals:
         for table in self._tables:
             self._store.set_mark(listing_mark(self._reader, table), self._number)
 
-    def _list_and_compare(self) -> dict[str, int | None]:
+    def _list_and_compare(self) -> tuple[int, dict[str, int | None]]:
+        store, number = self._store, time.time_ns()
         if not self._tables:
-            return {}
-        store, files = self._store, _list_tables(self._store.spark, self._data_dir, self._tables)
-        store.folders.write_once(_listing_path(store, self._number), files.write.parquet)
-        return _compare(store, self._reader, self._tables, _stored_listing(store, self._number))
+            return number, {}
+        files = _list_tables(store.spark, self._data_dir, self._tables)
+        store.folders.write_once(_listing_path(store, number), files.write.parquet)
+        return number, _compare(store, self._reader, self._tables, _stored_listing(store, number))
 
 
 def unread(store: Store, data_dir: str, reader: str, table: str) -> DataFrame:

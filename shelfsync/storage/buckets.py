@@ -27,7 +27,7 @@ def split_bytes(spark: SparkSession) -> int:
 
 def bucket_count(spark: SparkSession, size: int) -> int:
     """The power of two that cuts so many bytes into buckets of at most one split."""
-    return min(1 << (max(size - 1, 0) // split_bytes(spark)).bit_length(), _MOST_BUCKETS)
+    return min(1 << ((size - 1) // split_bytes(spark)).bit_length(), _MOST_BUCKETS) if size else 1
 
 
 def write_bucketed(rows: DataFrame, uri: str, key: Sequence[str], count: int) -> None:

@@ -75,7 +75,7 @@ class KeyedTable:
 
     def before(self, label: str) -> DataFrame:
         """The table as it was before the merge with this label."""
-        earlier = list(takewhile(lambda version: version.label != label, self._versions()))
+        earlier = self._versions(before=label)
         if earlier or self._seed is not None:
             return self._patched(*self._parts(earlier))
         return self.read().limit(0)
@@ -112,9 +112,9 @@ class KeyedTable:
     def is_bucketed(self) -> bool:
         return self._parts(self._versions())[0].buckets > 1
 
-    def version(self) -> int:
-        """A number that grows with every merge; 0 before the first."""
-        return max((int(version.number) for version in self._versions()), default=0)
+    def version(self, before: str | None = None) -> int:
+        """A number that grows from 0 with every merge: now, or ``before`` that with a label."""
+        return max((int(version.number) for version in self._versions(before)), default=0)
 
     def changed_since(self, number: int | None) -> DataFrame:
         """The rows whose keys were merged after that version; after a rewrite, all others too."""
@@ -143,13 +143,13 @@ class KeyedTable:
         """
         if deletes is not None and self._combine:
             raise ValueError("A table that combines rows takes no deletes.")
-        if self.has(label):
+        versions = self._versions()
+        if any(version.label == label for version in versions):
             return
-        if not (versions := self._versions()):
+        if not versions:
             first = rows if self._seed is None else self._merged(self._seed, rows, deletes)
             if first is not None:
-                self.replace(label, first)
-                self._bucket_if_large(label)
+                self._add_first(label, first)
             return
         base, patches = self._parts(versions)
         if len(patches) < PATCHES_PER_REWRITE:
@@ -192,13 +192,13 @@ class KeyedTable:
         """Any patches, folded. They get the base's columns too, since they may only delete."""
         return [union_all([base.rows.limit(0), self._folded(patches)])] if patches else []
 
-    def _bucket_if_large(self, label: str) -> None:
-        """The size of the first version is known only once it is written."""
-        size = size_in_bytes(self.read())
-        if buckets.bucket_count(self._spark, size) > 1:
-            self._add("full", label, self.read(), size)
+    def _add_first(self, label: str, content: DataFrame) -> None:
+        """Whether the first version needs buckets is known only once it is written."""
+        written = self._open(self._add("full", label, content)).rows
+        if buckets.bucket_count(self._spark, size := size_in_bytes(written)) > 1:
+            self._add("full", label, written, size)
 
-    def _add(self, kind: str, label: str, content: DataFrame, size: int = 0) -> None:
+    def _add(self, kind: str, label: str, content: DataFrame, size: int = 0) -> _Version:
         version = _Version(f"{self.version() + 1:09d}", kind, label)
         folder, count = self._folder(version), buckets.bucket_count(self._spark, size)
 
@@ -209,9 +209,11 @@ class KeyedTable:
         self._folders.write_once(folder, write_buckets if count > 1 else content.write.parquet)
         if count == 1:
             self._opened[version] = _Stored(self._spark.read.schema(content.schema).parquet(folder))
+        return version
 
-    def _versions(self) -> list[_Version]:
-        return [_Version(*name.split("-", 2)) for name in self._folders.names(self._path)]
+    def _versions(self, before: str | None = None) -> list[_Version]:
+        versions = (_Version(*name.split("-", 2)) for name in self._folders.names(self._path))
+        return list(takewhile(lambda version: version.label != before, versions))
 
     def _folder(self, version: _Version) -> str:
         return f"{self._path}/{'-'.join(version)}"

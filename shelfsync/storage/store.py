@@ -70,8 +70,11 @@ class Store:
     def pin(self, name: str, decide: Callable[[], Any]) -> Any:
         """Decide a small JSON value once, so that a restart of this run finds the same."""
         path = self.path(f"{name}.json")
-        self.folders.write_once(path, lambda at: self.folders.write_text(at, json.dumps(decide())))
-        return json.loads(self.folders.read_text(path))
+        if self.folders.exists(path):
+            return json.loads(self.folders.read_text(path))
+        text = json.dumps(decide())
+        self.folders.write_once(path, lambda draft: self.folders.write_text(draft, text))
+        return json.loads(text)
 
     def mark(self, topic: str) -> int | list | None:
         """How far the last other run got with something, such as reading a log; None at first."""

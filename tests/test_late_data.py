@@ -63,6 +63,10 @@ def order_detail(number, **given):
     return response("customer_orders", {"orderRows": rows}, **call, **given)
 
 
+def refuse_all(*asked):
+    return confirm_all(*asked).limit(0)
+
+
 def names_in(store):
     return dict(values_of(Snapshots(store).read(entities.PRODUCTS), "remote_id", "name"))
 
@@ -88,6 +92,16 @@ def test_a_late_page_is_synced_and_overwrites_nothing_newer(spark, land, store,
     assert tick(4, page(2, 1)) == {"A": "Old", "B": "Late", "C": "Listed first", "D": "Old"}
 
 
+def test_a_row_that_a_late_page_withdraws_is_not_tried_again(spark, land, store):
+    def tick(number, target, *pages):
+        data, settings = land(*pages), day(number, **PRODUCTS_ONLY)
+        sync.run_scheduled_sync(spark, data, settings, store.root, target)
+
+    tick(1, refuse_all, page(1, 1, A="Mug", B="Mug"))
+    tick(2, confirm_all, page(1, 1, A="Mug"))
+    assert names_in(store) == {"A": "Mug"}
+
+
 def test_a_late_file_of_the_data_folder_is_synced_alone(spark, land, store):
     def tick(number, *rows):
         data, settings = land(*rows, table="products"), day(number, **PRODUCTS_ONLY)
@@ -124,9 +138,6 @@ def test_an_order_that_went_out_bare_is_sent_again_until_that_is_confirmed(spark
         outbox = f"{store_dir}/runs/{settings.run_id}/scheduled_sync/outbox/sellOrders"
         return values_of(spark.read.parquet(outbox), "http_method", "payload LIKE '%productId%'")
 
-    def refuse_all(*asked):
-        return confirm_all(*asked).limit(0)
-
     assert tick(1, confirm_all, page(1, 1, P="Mug"), order_page("O")) == [("POST", False)]
     assert tick(2, refuse_all, order_detail("O")) == tick(3, confirm_all) == [("PATCH", True)]
 
