@@ -1,6 +1,7 @@
 """Preparing text for language model training: extraction, cleaning, deduplication and packing.
 
-Operators take a table of documents with an integer ``doc_id`` and a ``text``, under these rules:
+Unless it says otherwise, an operator takes a table of documents with an integer ``doc_id`` and a
+``text``, under these rules:
 
 * Only the columns that an operator names are read, so no other column can clash with its own.
 * ``doc_id`` identifies a document. Rows without one are left out, and rows that share one are

@@ -35,6 +35,7 @@ from shelfsync.llm.byte_bpe import read_vocabulary
 from shelfsync.llm.corpus import materialize, texts
 from shelfsync.llm.subwords import Subwords
 from shelfsync.operators.frames import project, summarize
+from shelfsync.storage.store import Store
 
 _LONGEST_COMMON_WORD = 64
 # A set of parameters is as large as a shard's text, so a task returns one for many shards.
@@ -66,6 +67,7 @@ def score_documents(
     training: Training = Training(),
     vocabulary: str | None = None,
     common_words: int = 200_000,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Learn from the rows for which the SQL condition ``held_out`` is not true, and score all.
 
@@ -78,6 +80,9 @@ def score_documents(
     The counts and subwords of the ``common_words`` most frequent words, ties in alphabetical order,
     go to the tasks. Only the other words are tokenised there and shuffled to their counts, so no
     frequent word crowds a partition.
+
+    Each epoch's parameters are stored. With the ``store_dir`` of a call on the same input that
+    stopped, training goes on after its last finished epoch.
     """
     docs = texts(docs, f"coalesce({held_out}, false) AS held_out")
     lessons, ranks = docs.where("NOT held_out"), read_vocabulary(vocabulary)
@@ -86,7 +91,7 @@ def score_documents(
     words, distinct = counts.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
     ends = lessons.count()
     model = AttentionModel(np.append(_subword_counts(counts, ranks), ends), training.shape)
-    model.parameters = _fit(model, lessons, words, ranks, training)
+    model.parameters = _fit(model, lessons, words, ranks, training, store_dir)
 
     short = counts.where(f"octet_length(word) <= {_LONGEST_COMMON_WORD}")
     common = short.orderBy(F.desc("n"), "word").limit(common_words).toArrow()
@@ -178,7 +183,12 @@ def _subword_counts(counts: DataFrame, ranks: bytes) -> np.ndarray:
 
 
 def _fit(
-    model: AttentionModel, lessons: DataFrame, words: int, ranks: bytes, training: Training
+    model: AttentionModel,
+    lessons: DataFrame,
+    words: int,
+    ranks: bytes,
+    training: Training,
+    store_dir: str | None = None,
 ) -> np.ndarray:
     """Local Adam with parameter averaging; only one set of parameters is ever collected."""
     shards = ceil(words / training.shard_words) or 1
@@ -187,6 +197,7 @@ def _fit(
     sharded = project(lessons, "doc_id", "text", shard=f"int(pmod(xxhash64(doc_id, 3), {shards}))")
     dealt = sharded.repartitionById(tasks, F.col("shard") % tasks)
     dealt = dealt.sortWithinPartitions("shard", F.xxhash64("doc_id"))
+    store = Store(lessons.sparkSession, store_dir, "language_model")
     dealt.persist(StorageLevel.DISK_ONLY)
     try:
         for epoch in range(training.epochs):
@@ -195,6 +206,7 @@ def _fit(
             results = dealt.mapInArrow(improve, "tokens bigint, weighted array<double>")
             cells = results.selectExpr("tokens", "posexplode(weighted) AS (cell, value)")
             means = summarize(cells, "cell", mean="float(sum(value) / sum(tokens))")
+            means = store.publish(f"epochs/{epoch}", means)
             averaged = means.toArrow().sort_by("cell")["mean"].to_numpy()
             if len(averaged):
                 model.parameters = averaged

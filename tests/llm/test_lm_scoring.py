@@ -155,6 +155,16 @@ def test_a_shard_is_held_in_portions_that_do_not_depend_on_its_batches(monkeypat
     assert all(len(" ".join(portion[1:])) < 50 for portion in cut(7))
 
 
+def test_finished_epochs_are_not_trained_again(spark, store_dir, monkeypatch):
+    def scores():
+        docs, training = documents(spark, ["a b a b", "b c"]), Training(epochs=2)
+        return by_id(score_documents(docs, training=training, store_dir=store_dir))
+
+    first = scores()
+    monkeypatch.setattr("shelfsync.llm.lm_scoring._improve", lambda *_: 1 / 0)
+    assert scores() == first
+
+
 def test_without_training_rows_nothing_is_known(spark):
     (row,) = score_documents(documents(spark, ["a b"]), "true", Training(epochs=1)).collect()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (3, 0, 0, 0)
