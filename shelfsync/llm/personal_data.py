@@ -215,6 +215,11 @@ def _matches(docs: DataFrame, kinds: Mapping[str, _Kind]) -> DataFrame:
         matches = let("gaps", f"split(text, {pattern})", each)
         lists.append(f"if({kind.possible}, {matches}, array())")
     found = let("has_digit", "text RLIKE '[0-9]'", f"concat({', '.join(lists)})")
+    return _placed(docs, found)
+
+
+def _placed(docs: DataFrame, found: str) -> DataFrame:
+    """Place an array of matches, each with the ``chars`` and ``bytes`` from the last to its end."""
     rows = docs.selectExpr("doc_id", f"inline({found})").repartition("doc_id")
     so_far = f"OVER (PARTITION BY doc_id, kind ORDER BY at {ROWS_SO_FAR})"
     ended = project(
@@ -229,13 +234,28 @@ def _matches(docs: DataFrame, kinds: Mapping[str, _Kind]) -> DataFrame:
 
 
 def _term_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """Where the revealing terms stand. Places are worked out only in documents that have any."""
-    uses = project(docs, "doc_id", term=f"explode(array_distinct({_terms('text')}))")
-    affected = materialize(sieve(uses, terms, "term").join(terms, "term", "left_semi"))
-    holders = sieve(docs, affected, "doc_id").join(affected, "doc_id", "left_semi")
-    words = _matches(holders, {"term": _Kind(_TERM)})
-    candidates = sieve(project(words, "*", term="lower(value)"), terms, "term")
-    return candidates.join(terms, "term").select("doc_id", "kind", *_PLACE, "replacement")
+    """Where the revealing terms stand. Only their own uses become rows that are shuffled."""
+    uses = docs.selectExpr("doc_id", f"posexplode({_terms('text')}) AS (at, term)")
+    in_order = "sort_array(collect_set(struct(at, replacement)))"
+    hits = sieve(uses, terms, "term").join(terms, "term")
+    affected = materialize(summarize(hits, "doc_id", hits=in_order))
+
+    last = "coalesce(get(hits, no - 1).at, -1)"
+    parts = (f"slice({name}, {last} + 2, hit.at - {last})" for name in ("gaps", "words"))
+    match = struct(
+        kind="'term'",
+        at="hit.at",
+        value="words[hit.at]",
+        chars="length(passed)",
+        bytes="octet_length(passed)",
+        replacement="hit.replacement",
+    )
+    measured = let("passed", f"concat_ws('', {', '.join(parts)})", match)
+    found, pattern = f"transform(hits, (hit, no) -> {measured})", literal(_TERM)
+    found = let("gaps", f"split(text, {pattern})", found)
+    found = let("words", f"regexp_extract_all(text, {pattern}, 0)", found)
+    holders = sieve(docs, affected, "doc_id").join(affected, "doc_id")
+    return _placed(holders, found).select("doc_id", "kind", *_PLACE, "replacement")
 
 
 def _rewritten(docs: DataFrame, spans: DataFrame) -> DataFrame:
