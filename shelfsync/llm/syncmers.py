@@ -43,8 +43,25 @@ def anchors(column: str, k: int = KMER_BYTES, s: int = SMER_BYTES) -> Column:
     piece = f"substring(data, base + 1, {_PIECE_BYTES + k - 1})"
     bases = f"if(length(data) < {k}, array(), sequence(0, length(data) - {k}, {_PIECE_BYTES}))"
     found = f"flatten(transform({bases}, base -> {let('piece', piece, _piece_anchors(k, s))}))"
-    or_whole = f"if(size(found) > 0, found, array({_anchor('data', '0')}))"
-    return F.expr(let("data", f"binary(coalesce({column}, ''))", let("found", found, or_whole)))
+    return F.expr(let("data", f"binary(coalesce({column}, ''))", _or_whole(found)))
+
+
+def spliced_anchors(
+    head: str, of_head: str, tail: str, of_tail: str, k: int = KMER_BYTES, s: int = SMER_BYTES
+) -> Column:
+    """The ``anchors`` of ``head`` followed by ``tail``, of which only the seam is scanned.
+
+    Both are non-null beginnings of texts whose anchors are known: ``of_head`` and ``of_tail``. The
+    seam reaches 2k bytes to either side, which covers any text that is too short for a syncmer.
+    """
+    cut, offset = f"octet_length({head})", f"(anchor & {_OFFSET_MASK})"
+    before = f"filter({of_head}, anchor -> {offset} < base)"
+    is_beyond = f"{offset} >= {2 * k} AND {offset} <= octet_length({tail}) - {k}"
+    after = f"transform(filter({of_tail}, anchor -> {is_beyond}), anchor -> anchor + {cut})"
+    piece = f"substring(data, base + 1, {cut} - base + {3 * k - 1})"
+    seam = let("piece", piece, f"if(length(piece) < {k}, array(), {_piece_anchors(k, s)})")
+    found = let("base", f"greatest({cut} - {2 * k}, 0)", f"concat({before}, {seam}, {after})")
+    return F.expr(let("data", f"binary({head} || {tail})", _or_whole(found)))
 
 
 def signature(anchor_column: str) -> Column:
@@ -84,9 +101,9 @@ def fingerprint_documents(docs: DataFrame, k: int = KMER_BYTES, s: int = SMER_BY
 def compare_with_next(docs: DataFrame) -> DataFrame:
     """Hold each document against the next by ``doc_id``, and the last against the first.
 
-    Returns ``doc_id``, ``text``, ``anchors``, ``fingerprint``, the ``next_text`` and the
-    ``likeness`` to it, ``near_next``. Rows without an id are left out, and rows that share one give
-    a single row, with the least of their texts. A lone document is its own next.
+    Returns ``doc_id``, ``text``, ``anchors``, ``fingerprint``, ``next_text``, ``next_anchors`` and
+    the ``likeness`` to those, ``near_next``. Rows without an id are left out, and rows that share
+    one give a single row, with the least of their texts. A lone document is its own next.
     """
     is_repeat = f"struct(is_guest, doc_id) <=> lag(struct(is_guest, doc_id)) {_IN_BLOCK}"
     once = project(_in_blocks(texts(docs)), "*", is_repeat=is_repeat).where("NOT is_repeat")
@@ -98,15 +115,16 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
         "anchors",
         signature("anchors").alias("fingerprint"),
         "next_text",
+        "next_anchors",
         likeness("anchors", "next_anchors").alias("near_next"),
     )
 
 
-def compare_with_version(prints: DataFrame, text: str, name: str) -> DataFrame:
-    """Add ``<name>_fingerprint`` of another column of text, and ``near_<name>`` to ``anchors``."""
+def compare_with_version(prints: DataFrame, version: Column, name: str) -> DataFrame:
+    """Add ``<name>_fingerprint`` of a version's anchors, and ``near_<name>`` to ``anchors``."""
     own = f"{name}_anchors"
     compared = {f"{name}_fingerprint": signature(own), f"near_{name}": likeness("anchors", own)}
-    return prints.withColumn(own, anchors(text)).withColumns(compared).drop(own)
+    return prints.withColumn(own, version).withColumns(compared).drop(own)
 
 
 def align_anchors(
@@ -163,6 +181,10 @@ def _anchor(kmer: str, offset: str) -> str:
     return f"shiftleft(xxhash64({kmer}), 32) | ({offset})"
 
 
+def _or_whole(found: str) -> str:
+    return let("found", found, f"if(size(found) > 0, found, array({_anchor('data', '0')}))")
+
+
 def _piece_anchors(k: int, s: int) -> str:
     """The anchors of ``piece``, which starts ``base`` bytes into its text."""
     starts = f"sequence(1, length(piece) - {s - 1})"

@@ -1,4 +1,5 @@
 from base64 import b64encode
+from itertools import product
 from statistics import median_low
 
 import pytest
@@ -11,6 +12,7 @@ from shelfsync.llm.syncmers import (
     compare_with_version,
     fingerprint_documents,
     likeness,
+    spliced_anchors,
 )
 from tests.llm.support import by_id, documents, odd_rows, prose, texts_of
 
@@ -61,7 +63,7 @@ def test_both_comparisons_equal_a_plain_count_of_agreeing_places(spark):
     rows = [*zip((-(2**63), 255, 256, 257), texts), *odd_rows(long_words=2000), (256, texts[2])]
     paired = compare_with_next(documents(spark, rows))
     cut = paired.selectExpr("*", "substr(text, 900) || next_text AS cut")
-    result = compare_with_version(cut, "cut", "cut").withColumn("of_cut", anchors("cut"))
+    result = compare_with_version(cut, anchors("cut"), "cut").withColumn("of_cut", anchors("cut"))
     found = sorted(result.collect())
     assert [(row.doc_id, row.text) for row in found] == list(texts_of(rows).items())
     for row, following in zip(found, found[1:] + found[:1]):
@@ -71,6 +73,17 @@ def test_both_comparisons_equal_a_plain_count_of_agreeing_places(spark):
     assert found[0].near_next < 0.15 and found[1].near_next > 0.85
 
 
+def test_spliced_anchors_equal_those_of_a_full_scan(spark):
+    source = prose(4, 80, "aébc😀")
+    texts = [source[size : 2 * size] for size in (0, 3, 14, 17, 22, 150)] + ["a" * 90]
+    parts = {(text, text[:size]) for text in texts for size in (0, 9, 16, 31, 48, 49, 71, 72, 150)}
+    rows = [(*first, *second) for first, second in product(sorted(parts), repeat=2)]
+    pairs = spark.createDataFrame(rows, "a string, head string, b string, tail string")
+    known = pairs.withColumns({"of_a": anchors("a"), "of_b": anchors("b")})
+    both = known.select(spliced_anchors("head", "of_a", "tail", "of_b"), anchors("head || tail"))
+    assert all(spliced == scanned for spliced, scanned in both.collect())
+
+
 def test_a_moved_passage_is_located(spark):
     passage = prose(0, 100)
     texts = [prose(1, 50)[:100] + passage, prose(2, 90)[:350] + passage + "!", prose(3, 100)]
