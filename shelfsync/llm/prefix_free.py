@@ -10,6 +10,7 @@ suffix array of the parse that follows. Repeated phrases are sorted only once.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from shelfsync.llm.batches import mix, offsets_of, owners, ranges, run_starts
@@ -83,11 +84,11 @@ class Parser:
     ) -> np.ndarray:
         """The rank of each phrase suffix in the dictionary's suffix array; equal ones tie."""
         width = self.max_lead + self.window
-        entry, listed = _ranks(_strings(data, starts, leads + self.window, width))
+        entry, listed = _distinct(_strings(data, starts, leads + self.window, width))
         skips = ranges(0, leads[listed])
         suffix_starts = np.repeat(starts[listed], leads[listed]) + skips
         suffix_sizes = np.repeat(leads[listed], leads[listed]) + self.window - skips
-        ranks, _ = _ranks(_strings(data, suffix_starts, suffix_sizes, width))
+        ranks = _ranks(_strings(data, suffix_starts, suffix_sizes, width))
         return ranks[offsets_of(leads[listed])[entry][phrase] + skip]
 
     def _parse_ranks(
@@ -99,12 +100,14 @@ class Parser:
         In the table returned too, ``[n, rank]`` is equal for ranks that agree in the trigger and
         in n more bytes.
         """
+        copy_of, unique = _distinct(_strings(data, starts, sizes, self.depth - 1))
+        starts, sizes = starts[unique], sizes[unique]
         tails, offsets = data[ranges(starts, sizes)], offsets_of(sizes)
         begins = np.sort(np.append(offsets[:-1], self.triggers(tails, offsets)[1]))
         bounds = np.searchsorted(begins, offsets)
         ends = np.roll(begins, -1) + self.window
         ends[bounds[1:] - 1] = offsets[1:]
-        parse, _ = _ranks(_strings(tails, begins, ends - begins, self.depth - 1))
+        parse = _ranks(_strings(tails, begins, ends - begins, self.depth - 1))
         of_ranges = _suffix_ranks(parse, bounds)[bounds[:-1]]
         _, listed, ranks = np.unique(of_ranges, return_index=True, return_inverse=True)
 
@@ -112,7 +115,7 @@ class Parser:
         differs = spelled[1:] != spelled[:-1]
         differs[:, -1] = True
         common = np.append(0, differs.argmax(axis=1)) - self.window
-        return ranks, np.cumsum(common < np.arange(self.max_sequel + 1)[:, None], axis=1)
+        return ranks[copy_of], np.cumsum(common < np.arange(self.max_sequel + 1)[:, None], axis=1)
 
 
 def _suffix_ranks(parse: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -148,8 +151,24 @@ def _strings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, width: int
     return rows
 
 
-def _ranks(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The dense lexicographic rank of each row of bytes, and a row of each rank."""
-    strings = rows.view(f"S{rows.shape[1]}").ravel()
-    _, listed, ranks = np.unique(strings, return_index=True, return_inverse=True)
-    return ranks, listed
+def _distinct(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each row of bytes, the same for equal ones, and a row of each number."""
+    strings = pa.Array.from_buffers(pa.binary(rows.shape[1]), len(rows), [None, pa.py_buffer(rows)])
+    numbers = strings.dictionary_encode().indices.to_numpy()
+    listed = np.zeros(numbers.max() + 1, np.int64)
+    listed[numbers] = np.arange(len(rows))
+    return numbers, listed
+
+
+def _ranks(rows: np.ndarray) -> np.ndarray:
+    """The dense lexicographic rank of each row of bytes.
+
+    The first eight bytes, as a number, all but order the rows, and a merge sort finishes quickly.
+    """
+    words = np.pad(rows, ((0, 0), (0, -rows.shape[1] % 8))).view("<u8")
+    order = np.argsort(words[:, 0].byteswap())
+    strings = words.take(order, axis=0).view(f"S{8 * words.shape[1]}").ravel()
+    order = order[np.argsort(strings, kind="stable")]
+    ranks = np.empty(len(rows), np.int64)
+    ranks[order] = run_starts(*words.take(order, axis=0).T).cumsum() - 1
+    return ranks
