@@ -9,18 +9,22 @@ All digests are SHA-256 as lowercase hex, and enter further digests as that text
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from shelfsync.functions.sql import array, quoted, struct, when
+from shelfsync.functions.sql import array, first_label, quoted, struct, when
 from shelfsync.llm.corpus import materialize
 from shelfsync.operators.frames import derive, project, summarize
 from shelfsync.operators.lookup import look_up
 from shelfsync.operators.ordering import number_rows
+from shelfsync.storage.folders import Folders
 
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
+_LEAVES = "doc_id bigint, section string, leaf string"
+_HEADER = "_manifest.json"
 _NO_STEPS = "CAST(array() AS array<struct<slot: int, siblings: array<string>>>)"
 
 
@@ -56,24 +60,34 @@ class Manifest:
         section: str = "lang",
         fanout: int = 8,
     ):
-        if fanout < 2:
-            raise ValueError("A parent needs room for at least two children.")
-        self._fields = fields
-        hashed = materialize(self._hashed(docs, section=f"string({quoted(section)})"))
-        ranked = number_rows(hashed, ["section", "doc_id", "leaf"], "rank", materialize)
-        sizes = summarize(ranked, "section", first_rank="min(rank)", width="count(*)")
-        self._sections = derive(
-            number_rows(sizes, ["section"], "tree", materialize), tree="tree - 1"
-        )
-        trees, widest = self._sections.selectExpr("count(*)", "coalesce(max(width), 0)").first()
+        self._grow(_hashed(docs, fields, section=f"string({quoted(section)})"), fields, fanout)
 
-        key = _framed("section")
-        starts = project(self._sections, "tree", "first_rank", "width", key=key)
-        placed = look_up(project(ranked, "*", key=key), starts, ["key"], "inner")
-        self._leaves = project(placed, *hashed.columns, "tree", "width", node="rank - first_rank")
-        self._lower = _Forest(project(self._leaves, "*", digest="leaf"), widest, fanout)
-        subroots = project(self._lower.roots, "digest", node="tree", tree="0L", width=f"{trees}L")
-        self._upper = _Forest(subroots, trees, fanout)
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, root: str | None = None) -> Manifest:
+        """Build the tree again from a saved manifest's leaves; the dataset is not needed.
+
+        Raises ``ValueError`` unless they give ``root``. By default that is the one saved with
+        them, which shows damage; to show forgery, pass a root that was kept elsewhere.
+        """
+        header = json.loads(Folders(spark, path).read_text(f"{path}/{_HEADER}"))
+        manifest = cls.__new__(cls)
+        manifest._grow(spark.read.schema(_LEAVES).parquet(path), header["fields"], header["fanout"])
+        if manifest.root() != (expected := header["root"] if root is None else root):
+            raise ValueError(f"The leaves in {path} do not give the root {expected}.")
+        return manifest
+
+    def save(self, path: str) -> None:
+        """Write the leaves, the settings and the root to a new folder, whole or not at all."""
+        folders = Folders(self._leaves.sparkSession, path)
+        if folders.exists(path):
+            raise FileExistsError(f"{path} exists, and a manifest is never overwritten.")
+        header = {"fields": list(self._fields), "fanout": self._fanout, "root": self.root()}
+
+        def write(draft: str) -> None:
+            self._leaves.select("doc_id", "section", "leaf").write.parquet(draft)
+            folders.write_text(f"{draft}/{_HEADER}", json.dumps(header))
+
+        folders.write_once(folders.uri(path), write)
 
     def root(self) -> str | None:
         """The digest of the whole dataset."""
@@ -98,10 +112,11 @@ class Manifest:
 
         Adds to ``proofs`` the ``folded_root`` that the copy's row of that id gives with the stored
         siblings, and whether it is the root: ``verified``. A missing row has no folded root. All
-        rows under an id must equal its leaf; a row without an id is found by its content.
+        rows under an id must equal its leaf; a row without an id is found by its content. Rows
+        that the copy has gained have no proof; ``differences`` finds those too.
         """
         key = "coalesce(string(doc_id), leaf)"
-        shown = project(self._hashed(docs), "leaf", key=key)
+        shown = project(_hashed(docs, self._fields), "leaf", key=key)
         extremes = summarize(shown, "key", lowest="min(leaf)", highest="max(leaf)")
         paired = look_up(project(self._leaves, "*", key=key), extremes, ["key"])
         differing = "if(lowest = leaf, highest, lowest)"
@@ -109,8 +124,39 @@ class Manifest:
         folded = project(proven, "* EXCEPT (shown)", folded_root=fold("shown", "proof"))
         return project(folded, "*", verified="folded_root <=> root")
 
-    def _hashed(self, docs: DataFrame, **more: str) -> DataFrame:
-        return project(docs, doc_id="bigint(doc_id)", **more, leaf=row_digest(self._fields))
+    def differences(self, docs: DataFrame) -> DataFrame:
+        """The ids under which a copy has other rows than the manifest; none if it has the same.
+
+        Returns ``doc_id``, how many of its leaves the copy lacks (``n_lost``) and how many rows it
+        has beyond them (``n_gained``), and the ``change``: added, removed or changed. Repeated rows
+        count as often as they occur, and all rows without an id are reported together.
+        """
+        listed = project(self._leaves, "doc_id", "leaf", n="-1")
+        found = _hashed(docs, self._fields, n="1")
+        surplus = summarize(listed.unionByName(found), "doc_id", "leaf", n="sum(n)").where("n != 0")
+        counts = {"n_lost": "sum(greatest(-n, 0))", "n_gained": "sum(greatest(n, 0))"}
+        change = first_label({"added": "n_lost = 0", "removed": "n_gained = 0"}, "changed")
+        return project(summarize(surplus, "doc_id", **counts), "*", change=change)
+
+    def _grow(self, leaves: DataFrame, fields: Sequence[str], fanout: int) -> None:
+        if fanout < 2:
+            raise ValueError("A parent needs room for at least two children.")
+        self._fields, self._fanout = fields, fanout
+        hashed = materialize(leaves)
+        ranked = number_rows(hashed, ["section", "doc_id", "leaf"], "rank", materialize)
+        sizes = summarize(ranked, "section", first_rank="min(rank)", width="count(*)")
+        self._sections = derive(
+            number_rows(sizes, ["section"], "tree", materialize), tree="tree - 1"
+        )
+        trees, widest = self._sections.selectExpr("count(*)", "coalesce(max(width), 0)").first()
+
+        key = _framed("section")
+        starts = project(self._sections, "tree", "first_rank", "width", key=key)
+        placed = look_up(project(ranked, "*", key=key), starts, ["key"], "inner")
+        self._leaves = project(placed, *hashed.columns, "tree", "width", node="rank - first_rank")
+        self._lower = _Forest(project(self._leaves, "*", digest="leaf"), widest, fanout)
+        subroots = project(self._lower.roots, "digest", node="tree", tree="0L", width=f"{trees}L")
+        self._upper = _Forest(subroots, trees, fanout)
 
     def _with_proofs(self, leaves: DataFrame, *kept: str) -> DataFrame:
         top = project(self._upper.roots, "tree", root="digest", proof=_NO_STEPS)
@@ -179,5 +225,9 @@ class _Forest:
         return extended.drop("parent", "run_width", *self._slots)
 
 
+def _hashed(docs: DataFrame, fields: Sequence[str], **more: str) -> DataFrame:
+    return project(docs, doc_id="bigint(doc_id)", **more, leaf=row_digest(fields))
+
+
 def _framed(value: str) -> str:
     return f"coalesce(concat(octet_length(string({value})), ':', string({value})), '-')"

@@ -2,6 +2,7 @@ from collections import defaultdict
 from hashlib import sha256
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from shelfsync.llm.merkle import DOCUMENT_FIELDS, Manifest, fold
@@ -98,3 +99,40 @@ def test_a_lone_row_is_its_own_root(spark):
 def test_an_empty_table_has_no_root(spark):
     manifest = Manifest(documents(spark, []))
     assert (manifest.root(), manifest.verify(documents(spark, ["new"])).collect()) == (None, [])
+
+
+def test_differences_name_added_removed_changed_and_doubled_rows(spark):
+    a, b, c, d = corpus({"en": 3, None: 1})
+    nameless = a | {"doc_id": None}
+    rows = [a, b, c, d, d, nameless]
+    copy = [a, a, b | {"text": None}, d, d, a | {"doc_id": 10**6}, nameless | {"text": ""}]
+    manifest = Manifest(table(spark, rows))
+    found = manifest.differences(table(spark, copy))
+    assert set(values_of(found, "doc_id", "n_lost", "n_gained", "change")) == {
+        (a["doc_id"], 0, 1, "added"),
+        (b["doc_id"], 1, 1, "changed"),
+        (c["doc_id"], 1, 0, "removed"),
+        (10**6, 0, 1, "added"),
+        (None, 1, 1, "changed"),
+    }
+    assert manifest.differences(table(spark, rows[::-1])).isEmpty()
+
+
+def test_a_saved_manifest_gives_the_same_proofs_and_refuses_a_forged_leaf(spark, tmp_path):
+    rows, path = corpus({"en": 5, None: 1}), str(tmp_path / "manifest")
+    manifest, expected = Manifest(table(spark, rows), fanout=3), plain_manifest(rows, 3)
+    manifest.save(path)
+    assert_same_rows(rows_of(Manifest.load(spark, path, expected[0]["root"]).proofs()), expected)
+    with pytest.raises(FileExistsError):
+        manifest.save(path)
+    # A leaf that is made up for the test.
+    forged = pa.table({"doc_id": [1], "section": ["en"], "leaf": [digest("forged")]})
+    pq.write_table(forged, f"{path}/forged.parquet")
+    with pytest.raises(ValueError, match="do not give the root"):
+        Manifest.load(spark, path)
+
+
+def test_an_empty_manifest_can_be_saved_and_finds_every_row_added(spark, tmp_path):
+    Manifest(documents(spark, [])).save(f"{tmp_path}/manifest/")
+    loaded = Manifest.load(spark, f"{tmp_path}/manifest")
+    assert values_of(loaded.differences(documents(spark, ["new"])), "change") == ["added"]
