@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from shelfsync.functions.text import is_usable
 from shelfsync.operators.frames import empty, project, union_all
-from shelfsync.operators.lookup import look_up
+from shelfsync.operators.lookup import look_up, seek
 from shelfsync.parallel import for_each
 from shelfsync.settings import Settings
 from shelfsync.sources.arrivals import Arrivals, listing_mark
@@ -111,15 +111,22 @@ class Unsynced:
         # No row that is older than a new one of its key can be current, so history is not read.
         rows = look_up(self._rows(stream, oldest), keys, key, "left_semi")
         others = [news.where(f"NOT {has_key} AND NOT retracted").select(*stream.staged_columns)]
-        if has_retractions and not (emptied := _lacking(keys, rows)).isEmpty():
-            older = look_up(self._rows(stream), emptied, key, "left_semi")
-            older = self._store.publish(f"restored/{stream.name}", current_rows(stream, older))
-            others += [older, project(_lacking(emptied, older), "*", withdrawn="true")]
+        if has_retractions:
+            others += self._restored(stream, _lacking(keys, rows))
         rows = current_rows(stream, rows)
         if has_retractions and stream is CUSTOMER_ORDERS and self._settings.resend_late_lines:
             rows = _marking_late_lines(rows, revisions)
         return union_all([*others, rows])
 
+    def _restored(self, stream: Stream, keys: DataFrame) -> list[DataFrame]:
+        """For keys that have lost their recent rows: the older row that counts again, if any."""
+        emptied = self._store.publish(f"emptied/{stream.name}", keys)
+        if emptied.isEmpty():
+            return []
+        older = current_rows(stream, seek(self._rows(stream), emptied))
+        older = self._store.publish(f"restored/{stream.name}", older)
+        return [older, project(_lacking(emptied, older), "*", withdrawn="true")]
+
 
 def _lacking(keys: DataFrame, rows: DataFrame) -> DataFrame:
     return keys.join(rows.select(*keys.columns).distinct(), keys.columns, "left_anti")

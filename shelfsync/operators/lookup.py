@@ -6,8 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from shelfsync.functions.sql import is_in
 from shelfsync.operators.frames import project
 
+MOST_PUSHED_KEYS = 1_000
+
 
 def look_up(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join to a lookup that was itself grouped or deduplicated by the key.
@@ -20,3 +23,18 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "
     key_hash = f"xxhash64({', '.join(key)})"
     left, right = (project(side, "*", _key_hash=key_hash) for side in (rows, lookup))
     return left.join(right, [*key, "_key_hash"], how).drop("_key_hash")
+
+
+def seek(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a long history that have one of the stored ``keys``; a null matches nothing.
+
+    While the keys' first column has at most ``MOST_PUSHED_KEYS`` values, the scan gets those as a
+    filter, and skips row groups and pages by Parquet's statistics, dictionaries and Bloom filters.
+    More would be in nearly every row group. Either way, a semi-join decides which rows are kept.
+    """
+    lead = keys.columns[0]
+    values = [row[0] for row in keys.select(lead).distinct().limit(MOST_PUSHED_KEYS + 1).collect()]
+    # Malformed UTF-8 reaches Python as U+FFFD, and would not match itself on its way back.
+    if len(values) <= MOST_PUSHED_KEYS and not any("\ufffd" in str(value) for value in values):
+        rows = rows.where(is_in(lead, values or [None]))
+    return look_up(rows, keys.distinct(), keys.columns, "left_semi")

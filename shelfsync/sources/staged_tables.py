@@ -79,7 +79,8 @@ class StagedTables:
         """All that extraction has added or retracted, batch by batch."""
         days = _day_columns(stream)
         columns = {**stream.staged_columns, **ARRIVAL, "retracted": FLAG, **days}
-        return BatchLog(self.store, f"staged/{stream.name}", columns, ["retracted", *days], _net)
+        name, partitions = f"staged/{stream.name}", ["retracted", *days]
+        return BatchLog(self.store, name, columns, partitions, _net, sought_by=stream.key[:1])
 
     def append(
         self, stream: Stream, revisions: Callable[[], DataFrame], extractions: Sequence[int | None]
@@ -111,4 +112,5 @@ class StagedTables:
 
     def _adopted(self, stream: Stream) -> BatchLog:
         days = _day_columns(stream)
-        return BatchLog(self.store, f"adopted/{stream.name}", stream.staged_columns | days, days)
+        name, columns = f"adopted/{stream.name}", stream.staged_columns | days
+        return BatchLog(self.store, name, columns, days, sought_by=stream.key[:1])

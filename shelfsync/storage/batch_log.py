@@ -42,6 +42,15 @@ def extraction_span(rows: DataFrame) -> tuple[int | None, int | None]:
     return tuple(rows.selectExpr("min(extract_id)", "max(extract_id)").first())
 
 
+def _bloom_filters(columns: Sequence[str]) -> dict[str, str]:
+    """Parquet's options for filters that are sized to their row group, from 1 kB to 1 MB."""
+    options = {"parquet.bloom.filter.adaptive.enabled": "true"}
+    for column in columns:
+        options[f"parquet.bloom.filter.enabled#{column}"] = "true"
+        options[f"parquet.bloom.filter.candidates.number#{column}"] = "11"
+    return options
+
+
 class BatchLog:
     """A partitioned Parquet table of a store, with a single writer.
 
@@ -51,6 +60,8 @@ class BatchLog:
     Args:
         columns: Names and types; one is ``extract_id``. Reads add each row's ``batch_no``.
         settle: Drops rows that cancel each other when their batches are merged.
+        sought_by: Columns that get a Bloom filter per row group, so that ``lookup.seek`` reads
+            only the row groups that hold its keys.
     """
 
     def __init__(
@@ -60,12 +71,14 @@ class BatchLog:
         columns: Mapping[str, str],
         partition_by: Sequence[str] = (),
         settle: Callable[[DataFrame], DataFrame] | None = None,
+        sought_by: Sequence[str] = (),
     ):
         self._spark, self._folders = store.spark, store.folders
         self._path = f"{store.root}/tables/{name}"
         self._columns = {**columns, "batch_no": INTEGER}
         self._partition_by = list(partition_by)
         self._settle = settle
+        self._options = _bloom_filters(sought_by)
 
     def batches(self) -> dict[str, int]:
         """The number of each batch, from 1, by its label."""
@@ -128,7 +141,8 @@ class BatchLog:
 
     def _write(self, part: _Part, rows: Callable[[], DataFrame]) -> None:
         def write(draft: str) -> None:
-            rows().write.parquet(draft, partitionBy=self._partition_by or None)
+            writer = rows().write.options(**self._options)
+            writer.parquet(draft, partitionBy=self._partition_by or None)
 
         fill = self._folders.create if part.newest is None else write
         self._folders.write_once(f"{self._path}/{part.name}", fill)

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from shelfsync.delivery.landed import LandedSync
 from shelfsync.delivery.run import SyncRun
 from shelfsync.delivery.targets import AnswersPending, Target
+from shelfsync.functions.sql import TEXT
 from shelfsync.functions.text import composite_key
 from shelfsync.operators.frames import project, summarize, union_all
+from shelfsync.operators.lookup import seek
 from shelfsync.parallel import for_each, together
 from shelfsync.plans import corrections, diff, history
 from shelfsync.plans.changes import by_entity, changes_of, mapping_input, with_embedded_lines
@@ -77,12 +79,18 @@ class _StagedJob(_SnapshotJob):
     def __init__(self, store: Store, stream: Stream, snapshots: Snapshots, settings: Settings):
         super().__init__(store, fed_by(stream), snapshots, settings)
         self._stream = stream
-        self._history = BatchLog(store, f"history/{store.run_label}", stream.staged_columns)
+        columns = stream.staged_columns | {"stem": TEXT}
+        self._history = BatchLog(store, f"history/{store.run_label}", columns, sought_by=["stem"])
+
+    def _with_stems(self, rows: DataFrame) -> DataFrame:
+        """Keys with one stem are replayed together: "A" at -1 and "A-" at 1 are the same line."""
+        key = composite_key("_", *self._stream.key)
+        return project(rows, "*", stem=f"trim(TRAILING '-' FROM {key})")
 
     def _remember(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame | None]:
         """Store a batch. Returns its rows, and any that came before it and are no older."""
         span = self.store.pin(f"batches/{batch_id}/extractions", partial(extraction_span, batch))
-        chosen = partial(rows_per_extraction, self._stream, batch)
+        chosen = partial(rows_per_extraction, self._stream, self._with_stems(batch))
         number = self._history.append(self.label(batch_id), chosen, span)
         rows, oldest = self._history.read(number - 1, number), span[0]
         if oldest is None or not self._history.holds(upto=number - 1, since=oldest):
@@ -121,8 +129,8 @@ class MirrorSync(_StagedJob):
         if late is None or late.isEmpty():
             self._advance(rows, folder, label)
             return
-        self._advance(self._with_stems(rows).join(late, "stem", "left_anti"), folder, label)
-        whole = self._with_stems(self._history.read()).join(late, "stem", "left_semi")
+        self._advance(rows.join(late, "stem", "left_anti"), folder, label)
+        whole = partial(seek, self._history.read(), late)
         self._replay(self.store.publish(f"{folder}/history", whole), folder, f"{label}-late")
 
     def last_seen(self) -> DataFrame:
@@ -132,14 +140,9 @@ class MirrorSync(_StagedJob):
     def _keep_baseline(self, entity: Entity) -> None:
         self._baseline.table(entity).merge("start", self._snapshots.read(entity))
 
-    def _with_stems(self, rows: DataFrame) -> DataFrame:
-        """Keys with one stem are replayed together: "A" at -1 and "A-" at 1 are the same line."""
-        key = composite_key("_", *self._stream.key)
-        return project(rows, "*", stem=f"trim(TRAILING '-' FROM {key})")
-
     def _late_stems(self, rows: DataFrame, earlier: DataFrame, folder: str) -> DataFrame:
-        arrived = summarize(self._with_stems(rows), "stem", oldest="min(extract_id)")
-        passed = self._with_stems(earlier).join(arrived, "stem").where("extract_id >= oldest")
+        arrived = summarize(rows, "stem", oldest="min(extract_id)")
+        passed = earlier.join(arrived, "stem").where("extract_id >= oldest")
         return self.store.publish(f"{folder}/late", passed.select("stem").distinct())
 
     def _advance(self, rows: DataFrame, folder: str, label: str) -> None:
@@ -244,7 +247,7 @@ class DeliveringSync(_StagedJob):
         if earlier is not None:
             key = list(self._stream.key)
             rivals = earlier.join(rows.select(*key), key, "left_semi")
-            batch = batch.unionByName(rivals.drop("batch_no"))
+            batch = batch.unionByName(rivals.drop("batch_no", "stem"))
         store, settings = self._run_of(batch_id), self._settings_now()
         staged, target = {self._stream: batch}, self._target_of(store)
         run = SyncRun(store, staged, self._snapshots, target, settings, incremental=True)

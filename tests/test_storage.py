@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from shelfsync.operators import lookup
 from shelfsync.operators.frames import listing, summarize
 from shelfsync.storage import batch_log
 from shelfsync.storage.keyed_table import PATCHES_PER_REWRITE
@@ -114,3 +115,35 @@ def test_compacted_batches_keep_their_rows_and_offsets(spark, store, monkeypatch
     assert set(values_of(log.read(after=1, upto=4), "extract_id")) == {2, 4}
     assert all("run_5" in path for path in log.read(since=5).inputFiles())
     assert not log.holds(after=2, upto=3) and not log.holds(since=6)
+
+
+def test_a_sought_key_costs_its_own_row_groups_however_long_the_log(spark, store, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    columns = {"extract_id": "bigint", "key": "string"}
+    log = batch_log.BatchLog(store, "rows", columns, sought_by=["key"])
+
+    def scanned_after(batches):
+        for no in batches:
+            # Hashed keys span the whole range in every file, so statistics exclude none.
+            numbers = spark.range(6_000 * no, 6_000 * (no + 1), numPartitions=3)
+            rows = numbers.selectExpr(f"{no}L AS extract_id", "md5(string(id)) AS key")
+            log.append(f"run_{no}", lambda rows=rows: rows, (no, no))
+        found = lookup.seek(log.read(), spark.sql("SELECT md5('7') AS key"))
+        assert [row.extract_id for row in found.collect()] == [0]
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert scanned_after(range(2)) == scanned_after(range(2, 10)) == 2_000
+
+
+@pytest.mark.parametrize("most_pushed", [2, 1_000])
+def test_seeking_equals_a_semi_join_with_few_and_many_keys(spark, store, monkeypatch, most_pushed):
+    monkeypatch.setattr(lookup, "MOST_PUSHED_KEYS", most_pushed)
+    names = [None, "", "it's", "a\\b", "${x}", "😀", *map(str, range(20))]
+    pairs = listing(spark, ["name", "no"], [(name, no) for name in names for no in (1, 2)])
+    malformed = spark.sql("SELECT string(X'FF') AS name, 1 AS no")
+    rows = store.publish("rows", pairs.union(malformed))
+    for wanted in ("no = 1", "no = 2 AND NOT name <=> '3'", "name IS NULL", "false"):
+        keys = rows.where(wanted).union(rows.where(wanted))
+        found, expected = lookup.seek(rows, keys), rows.where(f"name IS NOT NULL AND {wanted}")
+        assert values_of(found, "hex(name)", "no") == values_of(expected, "hex(name)", "no")
