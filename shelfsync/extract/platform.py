@@ -23,8 +23,8 @@ from shelfsync.extract.replies import (
 from shelfsync.functions import json
 from shelfsync.functions.sql import TEXT, TIME, choose, is_in, let, literal, one_of, struct, when
 from shelfsync.operators.dedup import keep_first
-from shelfsync.operators.frames import project, summarize
-from shelfsync.operators.lookup import look_up
+from shelfsync.operators.frames import project, summarize, union_all
+from shelfsync.operators.lookup import look_up, seek
 from shelfsync.sources.tables import COLUMNS
 from shelfsync.storage.store import Store
 
@@ -245,6 +245,18 @@ def with_parents(streams: Sequence[PlatformStream]) -> list[PlatformStream]:
     return list(dict.fromkeys([TENANTS, LINKED_FLOWS, *streams]))
 
 
+def replies_about(stream: PlatformStream, keys: DataFrame, replies: DataFrame) -> DataFrame:
+    """The calls that may list some keys of a stream, and those that tell if they are reached."""
+
+    def calls(of: PlatformStream) -> DataFrame:
+        own = replies.where(f"stream_name = {literal(of.name)}")
+        named = [name for name in ("extract_id", *of.context) if name in stream.key]
+        return seek(own, keys.select(*named)) if named else own
+
+    parents = (TENANTS, LINKED_FLOWS)[: len(stream.context)]
+    return union_all(map(calls, (*parents, stream)))
+
+
 def parsed_replies(
     replies: DataFrame, streams: Sequence[PlatformStream], keep_credentials: bool
 ) -> DataFrame:
@@ -294,6 +306,17 @@ class Tree:
             **stream.columns(stream.wanted(self._keep_credentials)),
         )
 
+    def withdrawn(self, stream: PlatformStream, stored: DataFrame) -> DataFrame:
+        """The keys of those ``stored`` records that no reply as new as their own lists any more.
+
+        Their reply has been superseded or is no longer reached. The records must stem from
+        extractions that this tree has whole.
+        """
+        key = list(stream.key)
+        listed = summarize(self._keyed_records(stream), *key, listed_in="max(response_seq)")
+        compared = stored.select(*key, "response_seq").join(listed, key, "left")
+        return compared.where("listed_in IS NULL OR listed_in < response_seq").select(*key)
+
     def reply_counts(self) -> DataFrame:
         """Per stream, how many replies are good and how many of those are reached."""
         tenants = project(self.listed_tenants, "*", tenant_listed="true")

@@ -14,6 +14,7 @@ from shelfsync.extract.replies import PLATFORM_CALL
 from shelfsync.extract.reply_log import ReplyLog
 from shelfsync.functions.sql import literal
 from shelfsync.operators.frames import gather, project, summarize
+from shelfsync.operators.merge import delete_keys
 from shelfsync.parallel import for_each, together
 from shelfsync.settings import Settings
 from shelfsync.sources.arrivals import Arrivals
@@ -31,8 +32,10 @@ class PlatformTables:
     """One run that merges streams into their tables by key. Only new replies are parsed.
 
     The extractions that have gained a reply are merged whole, so a parent that lands late brings
-    in its children. The tables then equal those of one run over all replies. If a new reply
-    supersedes a good one that was merged, they are built again from the stored, parsed replies.
+    in its children. If a new reply supersedes a good one, the records that stood on that one alone,
+    a dropped parent's children included, fall back to their latest older listing or go. Only their
+    tenants' and flows' history is looked at, and only their rows are written. Either way, the
+    tables equal those of one run over all replies.
 
     ``responses`` is what has landed; by default, the new files of the data folder's log.
     """
@@ -69,13 +72,13 @@ class PlatformTables:
     def merge(self) -> dict[PlatformStream, DataFrame]:
         """Merge the streams and return their tables. Jobs move their bookmarks once stored."""
         changed, is_retracted = self._replies.changed, "superseded AND outcome = 'good'"
-        rebuilds = changed is not None and not changed.where(is_retracted).isEmpty()
-        if rebuilds or self._replies.number == 1:
+        retracts = changed is not None and not changed.where(is_retracted).isEmpty()
+        if self._replies.number == 1:
             tree = self.whole_tree
         else:
             write = partial(self._store.publish, "listed_flows")
             tree = Tree(self._replies.current, write, self._secrets)
-        tables = for_each(self._store.spark, self._streams, partial(self._merge, tree, rebuilds))
+        tables = for_each(self._store.spark, self._streams, partial(self._merge, tree, retracts))
         self._replies.finish()
         self._arrivals.finish()
         return tables
@@ -102,17 +105,35 @@ class PlatformTables:
     def _table(self, stream: PlatformStream) -> KeyedTable:
         return self._store.table(f"platform/{stream.name}", stream.key, combine=stream.latest)
 
-    def _merge(self, tree: Tree, rebuilds: bool, stream: PlatformStream) -> DataFrame:
+    def _merge(self, tree: Tree, retracts: bool, stream: PlatformStream) -> DataFrame:
         table, label = self._table(stream), self._store.run_label
         if table.labels() & self._replies.later_runs():
             table.merge(label, tree.table(stream).limit(0))
+        elif retracts and table.version(before=label):
+            table.merge(label, *self._corrected(stream, tree, table.before(label)))
         else:
-            (table.replace if rebuilds else table.merge)(label, tree.table(stream))
+            table.merge(label, tree.table(stream))
         if stream is JOBS:
             self._move_bookmarks(table.changed_since(table.version(before=label)))
         merged = gather(table.read())
         return platform.tenant_summary(merged) if stream is TENANTS else merged
 
+    def _corrected(
+        self, stream: PlatformStream, tree: Tree, stored: DataFrame
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """The rows to merge, and the keys whose stored row must go first."""
+        name, publish = f"corrections/{stream.name}", self._store.publish
+        recent = stored.where(f"extract_id >= {self._replies.since}")
+        withdrawn = publish(f"{name}/withdrawn", tree.withdrawn(stream, recent))
+        if withdrawn.isEmpty():
+            return tree.table(stream), None
+        choose = partial(platform.replies_about, stream, withdrawn)
+        replies = self._replies.history(f"{name}/fates", choose)
+        older = Tree(replies, partial(publish, f"{name}/listed_flows"), self._secrets).table(stream)
+        restored = older.join(withdrawn, list(stream.key), "left_semi")
+        others = delete_keys(tree.table(stream), withdrawn, stream.key)
+        return others.unionByName(restored), withdrawn
+
     def _move_bookmarks(self, jobs: DataFrame) -> None:
         starts, label = project(jobs, *PER_FLOW, bookmark="start_time"), self._store.run_label
         overall = project(

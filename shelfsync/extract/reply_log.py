@@ -64,7 +64,7 @@ class ReplyLog:
         if self.since is None:
             self.current, self.changed = fresh.limit(0), None
             return
-        replies = self._with_fates("fates", self.since)
+        replies = self._with_fates("fates", self._taken(self.since))
         self.current = replies.where("superseded_in IS NULL").drop("superseded_in")
         changed = replies.where(f"batch_no > {after} OR superseded_in > {after}")
         self.changed = project(changed, *fresh.columns, superseded="superseded_in IS NOT NULL")
@@ -78,7 +78,12 @@ class ReplyLog:
         """Each call's last reply, in all extractions."""
         if self.number == 1:
             return self.current
-        return self._with_fates("all_fates").where("superseded_in IS NULL").drop("superseded_in")
+        return self.history("all_fates", lambda replies: replies)
+
+    def history(self, name: str, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The last replies of some calls, in all extractions; ``choose`` keeps whole calls."""
+        replies = self._with_fates(name, choose(self._taken()))
+        return replies.where("superseded_in IS NULL").drop("superseded_in")
 
     def later_runs(self) -> set[str]:
         """The runs that have taken replies since this one did. Their work covers this one's."""
@@ -92,9 +97,11 @@ class ReplyLog:
     def _topics(self) -> list[str]:
         return [f"{self._name}/{stream}" for stream in self._streams]
 
-    def _with_fates(self, name: str, since: int | None = None) -> DataFrame:
+    def _taken(self, since: int | None = None) -> DataFrame:
+        return gather(self._log.read(upto=self.number, since=since)).where(self._is_needed)
+
+    def _with_fates(self, name: str, replies: DataFrame) -> DataFrame:
         """Replies with the batch that they were ``superseded_in``. No parsed body is shuffled."""
-        replies = gather(self._log.read(upto=self.number, since=since)).where(self._is_needed)
         in_turn = f"OVER (PARTITION BY {', '.join(self._call)} ORDER BY response_seq)"
         fates = project(replies, "response_seq", superseded_in=f"lead(batch_no) {in_turn}").dropna()
         return replies.join(self._store.publish(name, fates), "response_seq", "left")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfsync.functions.sql import struct, when
 from shelfsync.operators.dedup import keep_first
-from shelfsync.operators.frames import derive, project, size_in_bytes, union_all
+from shelfsync.operators.frames import derive, project, size_in_bytes, summarize, union_all
 from shelfsync.operators.merge import delete_keys, upsert
 from shelfsync.storage import buckets
 from shelfsync.storage.folders import Folders
@@ -32,6 +32,17 @@ class _Stored(NamedTuple):
     buckets: int = 1
 
 
+def _numbered(patches: list[DataFrame]) -> DataFrame:
+    return union_all(project(patch, "*", _patch=str(no)) for no, patch in enumerate(patches))
+
+
+def _written(patch: DataFrame) -> DataFrame:
+    """A patch's rows, without its deletes."""
+    if "_deleted" not in patch.columns:
+        return patch
+    return patch.where("_deleted IS NOT TRUE").drop("_deleted")
+
+
 class KeyedTable:
     """A table with one row per key and a single writer.
 
@@ -45,7 +56,8 @@ class KeyedTable:
     Args:
         seed: The content before the first merge.
         combine: Reduces stored and incoming rows to one per key, in any grouping and order.
-            Without it, an incoming row replaces the stored one whole.
+            Without it, an incoming row replaces the stored one whole. A deleted key starts
+            afresh: its earlier rows are combined with no later one.
         defers_rewrites: Whether a merge only folds the patches into one, as suits a micro-batch,
             and leaves writing the table in full to ``compact``.
     """
@@ -123,8 +135,7 @@ class KeyedTable:
             return self.read()
         if not later:
             return self.read().limit(0)
-        merged = self._folded([self._open(version).rows for version in later])
-        rows = merged.where("NOT _deleted").drop("_deleted")
+        rows = _written(self._folded([self._open(version).rows for version in later]))
         return self.matching(rows) if self._combine else rows
 
     def has(self, label: str) -> bool:
@@ -141,8 +152,6 @@ class KeyedTable:
 
         The label names the run or batch. Merging under the same label again does nothing.
         """
-        if deletes is not None and self._combine:
-            raise ValueError("A table that combines rows takes no deletes.")
         versions = self._versions()
         if any(version.label == label for version in versions):
             return
@@ -152,6 +161,8 @@ class KeyedTable:
                 self._add_first(label, first)
             return
         base, patches = self._parts(versions)
+        if self._combine and rows is None:
+            rows = base.rows.limit(0)
         if len(patches) < PATCHES_PER_REWRITE:
             self._add("patch", label, self._patch(rows, deletes))
             return
@@ -254,6 +265,9 @@ class KeyedTable:
         return upsert(stored, rows, self._key)
 
     def _patch(self, rows: DataFrame | None, deletes: DataFrame | None) -> DataFrame:
+        if self._combine and deletes is None:
+            # Readers tell by the missing column that they need not look for deletes.
+            return rows
         parts = []
         if rows is not None:
             parts.append(project(rows, "*", _deleted="false"))
@@ -264,9 +278,19 @@ class KeyedTable:
     def _folded(self, patches: list[DataFrame]) -> DataFrame:
         """One patch that has the effect of all."""
         if self._combine:
-            return self._patch(self._combine(union_all(patches).drop("_deleted")), None)
-        history = union_all(project(part, "*", _patch=str(no)) for no, part in enumerate(patches))
-        return keep_first(history, self._key, "_patch DESC, _deleted").drop("_patch")
+            rows, deletes = self._standing(patches)
+            return self._patch(self._combine(rows), deletes)
+        return keep_first(_numbered(patches), self._key, "_patch DESC, _deleted").drop("_patch")
+
+    def _standing(self, patches: list[DataFrame]) -> tuple[DataFrame, DataFrame | None]:
+        """The patches' rows that no later patch deletes, and the keys that any of them deletes."""
+        if not any("_deleted" in patch.columns for patch in patches):
+            return union_all(patches), None
+        history = _numbered(patches)
+        deletes = summarize(history.where("_deleted"), *self._key, _deleted_in="max(_patch)")
+        rows = _written(history).join(deletes, self._key, "left")
+        rows = rows.where("_deleted_in IS NULL OR _patch >= _deleted_in")
+        return rows.drop("_patch", "_deleted_in"), deletes
 
     def _patched(self, base: _Stored, patches: list[DataFrame]) -> DataFrame:
         """Only the patched keys are regrouped, and a bucketed base is never shuffled."""
@@ -275,7 +299,7 @@ class KeyedTable:
         touched = union_all(patches).drop("_deleted")
         if self._combine:
             stored = base.rows.join(touched.select(*self._key), self._key, "left_semi")
-            changed = self._combine(union_all([stored, touched]))
+            changed = self._merged(stored, *self._standing(patches))
         else:
-            changed = self._folded(patches).where("NOT _deleted").drop("_deleted")
+            changed = _written(self._folded(patches))
         return union_all([delete_keys(base.rows, touched, self._key), changed])

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from shelfsync.delivery.targets import confirm_all
-from shelfsync.extract.platform import PLATFORM_STREAMS
+from shelfsync.extract.platform import JOBS, PLATFORM_STREAMS
 from shelfsync.extract.platform_tables import PlatformTables
 from shelfsync.extract.staging import Landed
 from shelfsync.jobs import commerce, platform, sync
@@ -31,6 +31,7 @@ from tests.support import (
     values_of,
     write_table,
     write_tables,
+    written,
 )
 
 
@@ -238,3 +239,49 @@ def test_a_platform_run_parses_only_new_replies(spark, hostile_dir, land, tmp_pa
     runs = (Store(spark, root, "job", "once") for root in (store.root, f"{tmp_path}/fresh"))
     merged, fresh = (PlatformTables(run, data, PLATFORM_STREAMS, day(2)).merge() for run in runs)
     for_each(spark, fresh, lambda s: assert_same_rows(rows_of(merged[s]), rows_of(fresh[s])))
+
+
+def test_a_superseded_platform_reply_rewrites_only_the_rows_that_stood_on_it(spark, land, store):
+    def jobs(tenant, extract_id, **statuses):
+        records = [{"job_id": job_id, "status": statuses[job_id]} for job_id in statuses]
+        return response("jobs", records, extract_id=extract_id, tenant_id=tenant, flow_id="f")
+
+    def parents(extract_id, *tenants):
+        calls = ({"extract_id": extract_id, "tenant_id": tenant} for tenant in tenants)
+        flows = [response("linked_flows", [{"id": "f"}], **call) for call in calls]
+        return [response("tenants", tenants, extract_id=extract_id), *flows]
+
+    def merged(run_id, *replies):
+        data = land(*replies, table="platform_responses")
+        run = PlatformTables(Store(spark, store.root, "job", run_id), data, [JOBS], day(1))
+        return dict(values_of(run.merge()[JOBS], "job_id", "status"))
+
+    old = [*parents(1, "a", "b", "c"), jobs("a", 1, A="old", B="old"), jobs("c", 1, Z="old")]
+    new = [*parents(2, "a", "b"), jobs("a", 2, A="new", B="new", C="new"), jobs("b", 2, D="new")]
+    assert merged("first", *old, *new) == dict.fromkeys("ABCD", "new") | {"Z": "old"}
+    # The second extraction is answered again, without two of the jobs and without a tenant.
+    retries = [jobs("a", 2, A="retried"), response("tenants", ["a"], extract_id=2)]
+    assert merged("second", *retries) == {"A": "retried", "B": "old", "Z": "old"}
+    (patch,) = Path(store.root).glob("tables/platform/jobs/*-patch-job-second")
+    assert set(values_of(spark.read.parquet(str(patch)), "job_id")) == set("ABCD")
+
+
+def test_platform_tables_lose_retracted_replies_as_one_run_would(spark, hostile_dir, land, store):
+    log, random = load_tables(hostile_dir)["platform_responses"], Random(3)
+    newest, last = (max(reply[name] for reply in log) for name in ("extract_id", "response_seq"))
+    retries = []
+    for replies in group([r for r in log if r["http_status"] == 200], "stream_name").values():
+        recent = [reply for reply in replies if reply["extract_id"] >= newest - 1]
+        for reply in random.sample(recent, (len(recent) + 2) // 3):
+            other = random.choice([{"http_status": 500}, {"body": random.choice(replies)["body"]}])
+            retries.append(reply | other | {"response_seq": last + len(retries) + 1})
+
+    def merged(root, run_id, replies):
+        data, run = land(*replies, table="platform_responses"), Store(spark, root, "job", run_id)
+        return PlatformTables(run, data, PLATFORM_STREAMS, day(1)).merge()
+
+    merged(store.root, "first", log)
+    repaired, fresh = merged(store.root, "second", retries), merged(f"{store.root}-2", "once", [])
+    for_each(spark, fresh, lambda s: assert_same_rows(rows_of(repaired[s]), rows_of(fresh[s])))
+    assert not list(Path(store.root).glob("tables/platform/*/*-full-job-second"))
+    assert not written(spark, store.root, "corrections/jobs/withdrawn").isEmpty()

@@ -1,5 +1,6 @@
 """Outputs appear whole and once; keyed tables behave like dicts."""
 
+from collections import Counter
 from pathlib import Path
 from random import Random
 
@@ -7,7 +8,7 @@ import pytest
 
 from shelfsync.operators import lookup
 from shelfsync.operators.frames import listing, summarize
-from shelfsync.storage import batch_log
+from shelfsync.storage import batch_log, keyed_table
 from shelfsync.storage.keyed_table import PATCHES_PER_REWRITE
 from shelfsync.storage.store import CONTINUOUS, Store
 from tests.support import values_of
@@ -73,6 +74,22 @@ def test_combined_rows_survive_folding_and_compaction(spark, store):
     assert values_of(table.read(), "key", "n") == [(0, 11), (1, 1), (2, 10)]
 
 
+def test_a_deleted_key_starts_afresh_in_a_table_that_combines_rows(spark, store, monkeypatch):
+    monkeypatch.setattr(keyed_table, "PATCHES_PER_REWRITE", 2)
+    table = store.table("sums", ["key"], combine=lambda rows: summarize(rows, "key", n="sum(n)"))
+    steps = [("", "abcd"), ("", "abc"), ("ab", "a"), ("", "ac"), ("cx", ""), ("", "b")]
+    expected = Counter()
+    for no, (deleted, added) in enumerate(steps):
+        rows = listing(spark, ["key"], added).selectExpr("key", "1L AS n") if added else None
+        table.merge(str(no), rows, listing(spark, ["key"], deleted) if deleted else None)
+        expected = Counter({key: n for key, n in expected.items() if key not in deleted})
+        expected.update(added)
+        assert dict(table.read().collect()) == expected
+    assert dict(table.changed_since(3).collect()) == {"a": 2, "b": 1}
+    store.compact()
+    assert dict(table.read().collect()) == expected
+
+
 def test_a_reader_keeps_its_version_and_never_sees_a_draft(spark, store):
     table = store.table("values", ["key"], seed=spark.sql("SELECT 1 AS key, 'seed' AS value"))
     table.merge("first", spark.sql("SELECT 2 AS key, 'old' AS value"))
