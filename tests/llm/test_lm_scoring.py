@@ -83,6 +83,19 @@ def test_the_gradient_matches_finite_differences():
     assert model.gradient(start, inputs, targets) == pytest.approx(slopes, abs=1e-3)
 
 
+def test_training_in_place_matches_plain_adam(monkeypatch):
+    monkeypatch.setattr("shelfsync.llm.attention._CELLS_AT_ONCE", 50)
+    model = random_model([9, 7, 5, 4, 3, 2, 1, 6], Shape(4, 6, 3, symbols=7, classes=3))
+    start, (inputs, targets, _) = model.parameters.copy(), model.windows(IDS, OFFSETS)
+    expected, mean, square = start, 0, 0
+    for step, at in enumerate(np.random.default_rng(5).permutation(len(inputs)), 1):
+        slope = model.gradient(expected, inputs[[at]], targets[[at]])
+        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * (slope**2 + 1e-12)
+        expected = expected - 0.02 * mean / (1 - 0.9**step) / np.sqrt(square / (1 - 0.99**step))
+    assert model.trained(IDS, OFFSETS, 0.02, 5, batch_windows=1) == pytest.approx(expected)
+    assert np.array_equal(model.parameters, start)
+
+
 def test_base_scores_of_odd_rows_match_plain_counting(spark):
     rows = sample_and_odd_rows()
     tokens = {no: [*text.encode().lower().split(), None] for no, text in texts_of(rows).items()}
@@ -143,6 +156,25 @@ def test_every_document_of_a_large_corpus_is_trained_on(spark):
     np.testing.assert_allclose(learned, expected, rtol=1e-6)
 
 
+def test_further_epochs_do_not_tokenise_again(spark):
+    loads = spark.sparkContext.accumulator(0)
+
+    class CountedRanks(bytes):
+        """Counts the tokenisers that are built from it, in tasks too."""
+
+        def splitlines(self):
+            loads.add(1)
+            return bytes.splitlines(self)
+
+    def tokenisers(epochs):
+        before, model = loads.value, AttentionModel(np.ones(50_257), SHAPE)
+        docs, ranks = documents(spark, ["a b a b", "b c"]), CountedRanks(read_vocabulary())
+        _fit(model, docs, 6, ranks, Training(epochs=epochs))
+        return loads.value - before
+
+    assert 0 < tokenisers(1) == tokenisers(3)
+
+
 def test_a_shard_is_held_in_portions_that_do_not_depend_on_its_batches(monkeypatch):
     monkeypatch.setattr("shelfsync.llm.lm_scoring.PORTION_BYTES", 50)
     texts = ["x" * (no * 7 % 13) for no in range(200)] + [""] * 200 + ["y" * 500, "z"]
