@@ -8,9 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from shelfsync.functions.sql import TEXT, choose, literal
-from shelfsync.operators.frames import empty, project, union_all
+from shelfsync.operators.frames import empty, project, summarize, union_all
 from shelfsync.operators.lookup import look_up
-from shelfsync.operators.merge import upsert
+from shelfsync.operators.merge import delete_keys, upsert
 from shelfsync.parallel import together
 from shelfsync.plans.diff import LACKS_A_PARENT
 from shelfsync.plans.entities import Entity, fed_by
@@ -21,6 +21,7 @@ from shelfsync.sources.streams import Stream
 from shelfsync.storage.store import Store
 
 _PARENT = {"parent_entity": TEXT, "parent_key": TEXT}
+_FATES = ("is_carried", "is_waiting")
 
 
 class Backlog:
@@ -65,8 +66,22 @@ class Backlog:
         if not self._has_sleepers:
             return self._carried.read()
         self._answered = self._store.publish(f"woken/{name}/index", self._find_answered)
-        woken = partial(self._waiting.matching, self._answered)
-        return upsert(self._store.publish(f"woken/{name}/rows", woken), self._carried.read(), key)
+
+        def woken_and_carried() -> DataFrame:
+            return upsert(self._waiting.matching(self._answered), self._carried.read(), key)
+
+        return self._store.publish(f"due/{name}", woken_and_carried)
+
+    def added_to(self, arrived: DataFrame) -> DataFrame:
+        """The ``arrived`` rows, and the due ones whose keys have not come again.
+
+        The latter are stored, or every step of the run would read the arrived rows once more to
+        find them.
+        """
+        resumed = delete_keys(self.due(), arrived, self._stream.key)
+        if self.finished_runs() - {self._store.run_label}:
+            resumed = self._store.publish(f"resumed/{self._stream.name}", resumed)
+        return union_all([resumed, arrived])
 
     def keep(
         self,
@@ -76,28 +91,34 @@ class Backlog:
     ) -> None:
         """Store which of the ``planned`` rows are unfinished; they replace their keys' old ones."""
         entities, label = fed_by(self._stream), self._store.run_label
-
-        def sources(records: DataFrame) -> DataFrame:
-            copies = planned.join(records.select(*ORIGIN).distinct(), list(ORIGIN), "left_semi")
-            return current_rows(self._stream, copies).drop("withdrawn")
-
-        if self._parents:
-            missing = union_all(_missing_parents(entity, plans[entity]) for entity in entities)
-            rows, key = sources(missing), self._stream.key
-            awaited = missing.dropna().distinct().join(rows.select(*ORIGIN, *key), list(ORIGIN))
-            replaced = planned.select(*key).dropna().distinct()
-            together(
-                self._store.spark,
-                partial(self._waiting.merge, label, rows, deletes=replaced),
-                partial(self._index.merge, label, awaited.drop(*ORIGIN), deletes=self._answered),
-            )
-            for parent, version in zip(self._parents, self._seen, strict=True):
-                self._store.advance_mark(self._topic(parent), version)
         unconfirmed = [outcomes[entity].where("NOT confirmed") for entity in entities]
         is_dropped = f"kind = 'dropped_lines' AND {LACKS_A_PARENT}"
         dropped = [plans[entity].where(is_dropped) for entity in entities if entity.also_needs]
-        origins = union_all(rows.select(*ORIGIN) for rows in unconfirmed + dropped)
-        self._carried.replace(label, sources(origins))
+        retried = union_all(rows.select(*ORIGIN) for rows in unconfirmed + dropped)
+        if not self._parents:
+            copies = planned.join(retried.distinct(), list(ORIGIN), "left_semi")
+            self._carried.replace(label, self._current(copies))
+            return
+
+        # One pass over the planned rows finds the few that all three tables are written from.
+        missing = union_all(_missing_parents(entity, plans[entity]) for entity in entities)
+        marked = self._current(planned.join(_fates(retried, missing), list(ORIGIN)))
+        unfinished = self._store.publish(f"unfinished/{self._stream.name}", marked)
+        carried, waiting = (unfinished.where(fate).drop(*_FATES) for fate in _FATES)
+        key = self._stream.key
+        awaited = missing.dropna().distinct().join(waiting.select(*ORIGIN, *key), list(ORIGIN))
+        replaced = planned.select(*key).dropna().distinct()
+        together(
+            self._store.spark,
+            partial(self._waiting.merge, label, waiting, deletes=replaced),
+            partial(self._index.merge, label, awaited.drop(*ORIGIN), deletes=self._answered),
+        )
+        for parent, version in zip(self._parents, self._seen, strict=True):
+            if not self._has_sleepers:
+                # All that waits was planned after this run's commit, which so can wake none of it.
+                version = max(version, self._snapshots.table(parent).version_of(label))
+            self._store.advance_mark(self._topic(parent), version)
+        self._carried.replace(label, carried)
 
     def rows(self) -> DataFrame:
         """The unfinished rows, with whether each ``is_carried`` and whether it ``is_waiting``."""
@@ -106,6 +127,9 @@ class Backlog:
         waiting = project(self._waiting.read(), *columns, is_waiting="true")
         return carried.join(waiting, list(columns), "full").fillna(False)
 
+    def _current(self, copies: DataFrame) -> DataFrame:
+        return current_rows(self._stream, copies).drop("withdrawn")
+
     def _topic(self, parent: Entity) -> str:
         return f"parents_seen/{self._stream.name}/{parent.name}"
 
@@ -121,6 +145,14 @@ class Backlog:
         return look_up(self._index.read(), committed, list(_PARENT), "left_semi")
 
 
+def _fates(retried: DataFrame, missing: DataFrame) -> DataFrame:
+    """Each origin once: it ``is_carried`` if ``retried``, and ``is_waiting`` if ``missing``."""
+    carried = project(retried, *ORIGIN, is_carried="true")
+    waiting = project(missing, *ORIGIN, is_waiting="true")
+    fates = {fate: f"bool_or({fate})" for fate in _FATES}
+    return summarize(union_all([carried, waiting]), *ORIGIN, **fates)
+
+
 def _missing_parents(entity: Entity, plan: DataFrame) -> DataFrame:
     """The origin of each unresolved record, with the first parent that it lacks."""
     by_reason = {f"unresolved_{parent.noun}": parent for parent in entity.parents}

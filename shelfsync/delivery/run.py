@@ -13,7 +13,6 @@ from shelfsync.delivery.backlog import Backlog
 from shelfsync.delivery.targets import AnswersPending, Target, with_answers
 from shelfsync.functions.sql import literal
 from shelfsync.operators.frames import listing, project, summarize, union_all
-from shelfsync.operators.merge import upsert
 from shelfsync.parallel import for_each, in_order
 from shelfsync.plans.changes import ChangeFinder, by_entity, change_list, changes_of
 from shelfsync.plans.entities import ENTITIES, Entity, is_synced
@@ -172,7 +171,7 @@ class SyncRun:
         """Add to the stream's new rows those of its backlog that are due."""
         backlog = self.backlogs[stream]
         if self._are_committed(backlog.awaited_entities()):
-            rows = self._inputs[stream] = upsert(backlog.due(), self._arrived[stream], stream.key)
+            rows = self._inputs[stream] = backlog.added_to(self._arrived[stream])
             if "withdrawn" in rows.columns:
                 rows = rows.where("withdrawn IS NULL")
             self._finder.staged[stream] = rows

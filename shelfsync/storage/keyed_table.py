@@ -128,6 +128,10 @@ class KeyedTable:
         """A number that grows from 0 with every merge: now, or ``before`` that with a label."""
         return max((int(version.number) for version in self._versions(before)), default=0)
 
+    def version_of(self, label: str) -> int:
+        """The number that the merge with this label left the table at; 0 without such a merge."""
+        return max((int(v.number) for v in self._versions() if v.label == label), default=0)
+
     def changed_since(self, number: int | None) -> DataFrame:
         """The rows whose keys were merged after that version; after a rewrite, all others too."""
         later = [version for version in self._versions() if int(version.number) > (number or 0)]
