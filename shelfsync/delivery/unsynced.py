@@ -109,11 +109,11 @@ class Unsynced:
         key, has_key = list(stream.key), is_usable(*stream.key)
         keys = news.where(has_key).select(*key).distinct()
         # No row that is older than a new one of its key can be current, so history is not read.
-        rows = look_up(self._rows(stream, oldest), keys, key, "left_semi")
+        rows = current_rows(stream, look_up(self._rows(stream, oldest), keys, key, "left_semi"))
         others = [news.where(f"NOT {has_key} AND NOT retracted").select(*stream.staged_columns)]
         if has_retractions:
+            rows = self._store.publish(f"recent/{stream.name}", rows)
             others += self._restored(stream, _lacking(keys, rows))
-        rows = current_rows(stream, rows)
         if has_retractions and stream is CUSTOMER_ORDERS and self._settings.resend_late_lines:
             rows = _marking_late_lines(rows, revisions)
         return union_all([*others, rows])

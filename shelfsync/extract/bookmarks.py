@@ -218,9 +218,10 @@ def reached_by(stream: Stream, records: DataFrame, /, **measures: str) -> DataFr
 
 def reached_by_staged(stream: Stream, staged: DataFrame) -> DataFrame:
     """As ``reached_by``, for rows of a staged table, which may hold the time as text."""
-    column = stream.replication_column
-    times = project(staged, **{column: replication_value(stream)}) if column else staged
-    return reached_by(stream, times)
+    if not (column := stream.replication_column):
+        # No row gives such a stream a bookmark, so none is read.
+        return reached_by(stream, staged.limit(0))
+    return reached_by(stream, project(staged, **{column: replication_value(stream)}))
 
 
 def is_behind(stream: Stream, bookmark: str) -> str:

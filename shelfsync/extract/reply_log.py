@@ -38,10 +38,14 @@ class ReplyLog:
         columns: Mapping[str, str],
         streams: Sequence[str],
         needed: Sequence[str],
+        grouped_by: Sequence[str] = (),
     ):
-        """``needed`` are all streams whose replies it takes to build ``streams``."""
+        """``needed`` are all streams whose replies it takes to build ``streams``.
+
+        ``grouped_by`` are the columns by which readers choose their replies; see ``BatchLog``.
+        """
         self._store, self._name, self._call, self._streams = store, name, call, streams
-        self._log = BatchLog(store, name, columns, partition_by=["outcome"])
+        self._log = BatchLog(store, name, columns, partition_by=["outcome"], grouped_by=grouped_by)
         self._is_needed = is_in("stream_name", needed)
 
     def take(self, responses: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> None:

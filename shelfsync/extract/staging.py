@@ -23,6 +23,8 @@ from shelfsync.sources.streams import LINKS, PRODUCTS, Stream
 from shelfsync.storage.store import Store
 
 _RESPONSES = "commerce_responses"
+# Nearly every step reads just one stream's pages, or just its details.
+_READ_BY = ("stream_name", "call_kind")
 _GREATEST_SEQUENCE = 2**63 - 1
 
 
@@ -75,7 +77,7 @@ class Landed:
 
         columns = {**commerce.PARSED_COLUMNS, "start": TEXT}
         self._replies = ReplyLog(
-            self._store, "commerce_replies", COMMERCE_CALL, columns, names, _names(needed)
+            self._store, "commerce_replies", COMMERCE_CALL, columns, names, _names(needed), _READ_BY
         )
         landed = self._arrivals.read(_RESPONSES) if responses is None else responses
         self._replies.take(landed, parse)
@@ -110,9 +112,10 @@ class Landed:
         if self._replies.changed is None:
             return self._add(stream, project(rows, "*", src_seq=null(INTEGER), retracted="false"))
         stored = self._tables.extracted(stream, since=self._replies.since)
-        revisions = upkeep.revisions(stream, stored, self._units(stream), rows)
-        name = f"revisions/{stream.name}/{max(batches.values(), default=0)}"
-        return self._add(stream, gather(self._store.publish(name, revisions)))
+        name = f"{stream.name}/{max(batches.values(), default=0)}"
+        write = partial(self._store.publish, f"differing/{name}")
+        revisions = upkeep.revisions(stream, stored, self._units(stream), rows, write)
+        return self._add(stream, gather(self._store.publish(f"revisions/{name}", revisions)))
 
     def trusted(self) -> dict[Stream, DataFrame]:
         """Per stream, the staged rows of the extractions just read that may move its bookmark.

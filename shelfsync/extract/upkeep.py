@@ -7,6 +7,8 @@ feeds are rebuilt, and of those only the rows that come out differently are writ
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from shelfsync.extract import commerce
@@ -52,17 +54,25 @@ def rebuilt(stream: Stream, current: DataFrame, units: DataFrame, settings: Sett
     return _among(commerce.EXTRACTORS[stream](current, settings), units)
 
 
-def revisions(stream: Stream, stored: DataFrame, units: DataFrame, rows: DataFrame) -> DataFrame:
+def revisions(
+    stream: Stream,
+    stored: DataFrame,
+    units: DataFrame,
+    rows: DataFrame,
+    write: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
     """What turns the units' ``stored`` rows into ``rows``: some ``retracted``, and some to add.
 
     Added rows get a higher ``src_seq`` than all before them, and of a key's rows in an extraction
     the lowest counts. So a row that arrived after an added one of its key is added again too.
+
+    ``write`` stores the rows that differ and returns them as read back, since four steps use them.
     """
     fields = ("extract_id", *ARRIVAL, *stream.fields)
     stored = stored.select("src_seq", *fields)
     old = project(_among(stored, units), "src_seq", *ARRIVAL, old=struct(*fields))
     both = old.join(project(rows, *ARRIVAL, new=struct(*fields)), list(ARRIVAL), "full")
-    differing = both.where("NOT old <=> new")
+    differing = write(both.where("NOT old <=> new"))
     removed = differing.where("old IS NOT NULL").select("src_seq", "old.*")
     added = differing.where("new IS NOT NULL").select("new.*")
 

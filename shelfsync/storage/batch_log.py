@@ -15,6 +15,8 @@ from shelfsync.storage.store import Store
 
 # Small batches are merged by so many, and those parts again, up to the last size.
 COMPACTED_SIZES = (16, 256, 4096)
+# A scan skips whole Parquet pages, and by default one spans 20,000 rows, however wide they are.
+_SHORT_PAGES = {"parquet.page.row.count.limit": "256"}
 
 
 class _Part(NamedTuple):
@@ -62,6 +64,8 @@ class BatchLog:
         settle: Drops rows that cancel each other when their batches are merged.
         sought_by: Columns that get a Bloom filter per row group, so that ``lookup.seek`` reads
             only the row groups that hold its keys.
+        grouped_by: For wide rows, columns by which each file is sorted and cut into short pages,
+            so that a filter on them reads little more than the rows that it keeps.
     """
 
     def __init__(
@@ -72,13 +76,15 @@ class BatchLog:
         partition_by: Sequence[str] = (),
         settle: Callable[[DataFrame], DataFrame] | None = None,
         sought_by: Sequence[str] = (),
+        grouped_by: Sequence[str] = (),
     ):
         self._spark, self._folders = store.spark, store.folders
         self._path = f"{store.root}/tables/{name}"
         self._columns = {**columns, "batch_no": INTEGER}
         self._partition_by = list(partition_by)
         self._settle = settle
-        self._options = _bloom_filters(sought_by)
+        self._grouped_by = list(grouped_by)
+        self._options = _bloom_filters(sought_by) | (_SHORT_PAGES if grouped_by else {})
 
     def batches(self) -> dict[str, int]:
         """The number of each batch, from 1, by its label."""
@@ -99,7 +105,7 @@ class BatchLog:
         if (number := self.batches().get(label)) is None:
             number = self.last() + 1
             part = _Part(number, number, *extractions, label)
-            self._write(part, lambda: project(rows(), "*", batch_no=f"{number}L"))
+            self._write(part, lambda: self._grouped(project(rows(), "*", batch_no=f"{number}L")))
         for size in (size for size in COMPACTED_SIZES if number % size == 0):
             self._compact(number - size, number)
         return number
@@ -139,6 +145,11 @@ class BatchLog:
         rows = reader.parquet(*(f"{self._path}/{part.name}" for part in parts))
         return rows.selectExpr(*map(quoted, self._columns))
 
+    def _grouped(self, rows: DataFrame) -> DataFrame:
+        """The writer sorts by the partitions anyway, so this only adds columns to its sort."""
+        order = [*self._partition_by, *self._grouped_by]
+        return rows.sortWithinPartitions(*order) if self._grouped_by else rows
+
     def _write(self, part: _Part, rows: Callable[[], DataFrame]) -> None:
         def write(draft: str) -> None:
             writer = rows().write.options(**self._options)
@@ -157,7 +168,8 @@ class BatchLog:
         def merged() -> DataFrame:
             settled = self._settle(rows) if self._settle else rows
             balanced = settled.hint("rebalance", *self._partition_by)
-            return balanced.sortWithinPartitions(*self._partition_by, "extract_id")
+            order = [*self._partition_by, "extract_id", *self._grouped_by]
+            return balanced.sortWithinPartitions(*order)
 
         oldest = min((part.oldest for part in parts), default=None)
         newest = max((part.newest for part in parts), default=None)

@@ -1,22 +1,25 @@
 """Pages, details, rows and parents that come after their extraction is done. All are made up."""
 
 import json
+from functools import partial
 from pathlib import Path
 from random import Random
 
 import pytest
 
 from shelfsync.delivery.targets import confirm_all
+from shelfsync.extract import bookmarks, upkeep
 from shelfsync.extract.platform import JOBS, PLATFORM_STREAMS
 from shelfsync.extract.platform_tables import PlatformTables
 from shelfsync.extract.staging import Landed
 from shelfsync.jobs import commerce, platform, sync
+from shelfsync.operators.frames import empty, listing, union_all
 from shelfsync.parallel import for_each
 from shelfsync.plans import entities
 from shelfsync.plans.snapshots import Snapshots
 from shelfsync.sources.staged import rows_per_extraction
 from shelfsync.sources.staged_tables import ARRIVAL, StagedTables
-from shelfsync.sources.streams import CUSTOMER_ORDERS, PRODUCTS, STREAMS
+from shelfsync.sources.streams import CUSTOMER_ORDERS, LINKS, PRODUCTS, STREAMS
 from shelfsync.storage import batch_log
 from shelfsync.storage.store import Store
 from tests.examples import MORNING, PRODUCTS_ONLY, agreement, day, link, only, product, response
@@ -180,6 +183,56 @@ def test_late_replies_send_what_a_full_sync_would_once(spark, hostile_dir, tmp_p
     assert not any(row["deletes"] + row["creates"] + row["updates"] for row in again)
 
 
+def test_a_scan_for_pages_skips_the_details_among_them(spark, land, store, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.files.openCostInBytes": "1"})
+    replies = [
+        order_detail(str(no)) if no % 100 else order_page(str(no), page_no=no)
+        for no in range(10_000)
+    ]
+    odd = [order_detail(None), order_page("odd", call_kind=""), replies[0]]
+    Landed(StagedTables(store, land(*replies, *odd)), [CUSTOMER_ORDERS], day(1))
+    stored = spark.read.parquet(f"{store.root}/tables/commerce_replies")
+    kinds = values_of(stored.groupBy("call_kind").count(), "*")
+    assert kinds == [("", 1), ("detail", 9_901), ("list", 100)]
+    pages = stored.where("call_kind = 'list'").select("page_no")
+    assert len(pages.collect()) == 100
+    scan = pages._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < len(replies) / 4
+
+
+def test_rebuilt_rows_are_compared_once_also_if_keyless_or_repeated(spark, store, capsys):
+    columns = ["src_seq", "response_seq", "item_no", "extract_id", *LINKS.key]
+
+    def links(*rows):
+        typed = empty(spark, LINKS.staged_columns | ARRIVAL)
+        return union_all([typed, listing(spark, columns, rows)])
+
+    stored = links((1, 1, 0, 1, "A", 7), (2, 1, 1, 1, None, 7), (3, 2, 0, 1, "B", 7))
+    rebuilt = links((0, 1, 0, 1, "B", 7), (0, 1, 1, 1, None, 7), (0, 1, 2, 1, None, 7))
+    units = listing(spark, ["extract_id", "response_seq"], [(1, 1)]).selectExpr(
+        "bigint(extract_id) AS extract_id", "bigint(response_seq) AS response_seq"
+    )
+    revised = upkeep.revisions(LINKS, stored, units, rebuilt, partial(store.publish, "differing"))
+    revised.explain()
+    assert "FullOuter" not in capsys.readouterr().out
+    assert values_of(revised, *ARRIVAL, "product_number", "retracted") == [
+        (1, 0, "A", True),
+        (1, 0, "B", False),
+        (1, 2, None, False),
+        (2, 0, "B", False),
+        (2, 0, "B", True),
+    ]
+    nothing = (units.limit(0), rebuilt.limit(0), partial(store.publish, "nothing"))
+    assert upkeep.revisions(LINKS, stored, *nothing).isEmpty()
+
+
+def test_a_stream_without_a_bookmark_is_not_read_to_find_one(store, land):
+    rows = StagedTables(store, land(link("A", 1), table=LINKS.name)).read(LINKS)
+    reached = bookmarks.reached_by_staged(LINKS, rows)
+    assert values_of(reached, "*") == [(LINKS.name, None, None)]
+    assert not reached.inputFiles()
+
+
 def test_a_stopped_run_that_is_resumed_after_a_later_one_undoes_nothing(spark, land, store):
     def start(name):
         return Landed(StagedTables(Store(spark, store.root, name), data), [PRODUCTS], day(1))
