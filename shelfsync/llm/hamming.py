Keep the SimHash join's shuffle in proportion to the corpus

Symptom: The shuffle of op4_simhash_near_dedup grew faster than its input, as a power of 1.21.
Evidence: Each fingerprint visited one more cell per prefix bit, so it made 10 index entries on 0.10 GB and 14 on 0.51 GB. All were shuffled twice, which was 188 of the 271 MB.
Fix: Index each bit partition by two disjoint prefixes, so that one entry per prefix both indexes and probes, and store the cell sizes so that joining them needs no shuffle. The search stays exact. Beyond about 2.6 million distinct fingerprints, entries still grow with the logarithm of their number.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 388 -> 436 s, shuffle 0.38 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.66 GB, longest task 17 -> 27 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3303 -> 2783 s, shuffle 11.52 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 8.39 -> 6.95 GB, longest task 54 -> 60 s, peak JVM execution memory of a task 336 -> 302 MB; with hot keys, at 0.6 GB of input CPU 271 -> 289 s, shuffle 0.30 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.22 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import combinations
+from itertools import combinations, product
 from math import ceil, comb, log2
 
 import numpy as np
@@ -21,24 +21,28 @@ from pyspark.sql import DataFrame
 
 from shelfsync.llm.batches import chunks, ranges
 from shelfsync.llm.corpus import materialize
-from shelfsync.operators.frames import project, summarize
+from shelfsync.operators.frames import derive, project, summarize
 from shelfsync.operators.lookup import look_up
 
 _BITS = 64
 _HISTOGRAM_BITS = 11
 _ELEMENTS_AT_ONCE = 2**20
-# The radius that marks an entry as indexed, not as probing.
-_INDEXED = -1
-_ENTRY = "part int, prefix bigint, key bigint, radius int, node bigint, fingerprint bigint"
+# An entry looks for the keys within its radius; with -1 it is only there to be found.
+_ENTRY = (
+    "part int, side int, prefix bigint, key bigint, is_indexed boolean, radius int,"
+    " node bigint, fingerprint bigint"
+)
+_CELL = ("part", "side", "prefix")
 
 
 def spanning_links(prints: DataFrame, distance: int, block_rows: int = 30_000) -> DataFrame:
     """Links (``node``, smaller ``root``) that connect all fingerprints within ``distance``.
 
     ``prints`` holds distinct values of ``fingerprint``, each with a distinct ``node``; it is read
-    several times. The index is cut into cells by the first bits of a partition. A crowded cell is
-    cut further into blocks of about ``block_rows`` on either side. A task reports a spanning
-    forest of what it verified, so a dense cluster yields no more links than it has members.
+    several times. A partition's index is cut into cells by some of its bits; see ``_route``. A
+    crowded cell is cut further into blocks of about ``block_rows`` indexed and as many probing
+    entries. A task reports a spanning forest of what it verified, so a dense cluster yields no
+    more links than it has members.
     """
     total = prints.count()
     # Partitions about log2(total) bits wide leave few fingerprints under each key.
@@ -47,14 +51,14 @@ def spanning_links(prints: DataFrame, distance: int, block_rows: int = 30_000) -
     slices = _slices(groups)
     counts = _summed(prints, partial(_histograms, slices), len(slices) * 2**_HISTOGRAM_BITS)
     estimator = _Estimator(groups, counts, total, distance)
-    prefix_bits = min(ceil(log2(max(2 * total / block_rows, 1))), _BITS // parts - 1)
+    prefix_bits = min(ceil(log2(max(2 * total / block_rows, 1))), _BITS // parts // 2)
     route = partial(_route, groups, estimator, prefix_bits)
     entries = materialize(prints.select("node", "fingerprint").mapInArrow(route, _ENTRY))
 
     def probe(block: pa.Table) -> pa.Table:
         return _probe(block, len(groups[block["part"][0].as_py()]) - prefix_bits, distance)
 
-    blocks = _in_blocks(entries, block_rows).groupBy("part", "prefix", "indexed", "probing")
+    blocks = _in_blocks(entries, block_rows).groupBy(*_CELL, "indexed", "probing")
     return blocks.applyInArrow(probe, "node bigint, root bigint")
 
 
@@ -170,22 +174,31 @@ def _route(
     prefix_bits: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Index each fingerprint in every partition, and send it to the cells within its thresholds."""
+    """Index each fingerprint in every partition, and send it to the cells within its thresholds.
+
+    With one prefix, a threshold of 1 would take a visit per bit of it, and prefixes grow with the
+    data. So each partition is indexed on two sides, by disjoint prefixes, and the pigeonhole
+    principle applies again: whatever is within t is within ``t // 2`` in the first prefix, or
+    within ``(t - 1) // 2`` in the second. Up to a threshold of 1, the entry that indexes a
+    fingerprint then does all its probing too.
+    """
     for batch in batches:
         nodes, prints = batch["node"].to_numpy(), batch["fingerprint"].to_numpy()
         thresholds = allocate_thresholds(estimator.costs(prints))
-        for part, (bits, allowed) in enumerate(zip(groups, thresholds)):
+        for part, side in product(range(len(groups)), (0, 1)):
+            bits, allowed = np.roll(groups[part], side * prefix_bits).tolist(), thresholds[part]
             prefixes, keys = np.divmod(_extract(prints, bits), 2 ** (len(bits) - prefix_bits))
-            visits = [(0, np.arange(len(nodes)), np.full(len(nodes), _INDEXED))]
-            for flip in _flips(prefix_bits, allowed.max(initial=-1)).tolist():
-                rows = np.flatnonzero(allowed >= flip.bit_count())
-                visits.append((flip, rows, allowed[rows] - flip.bit_count()))
-            for flip, rows, radius in visits:
+            reach = (allowed - side) // 2
+            for flip in _flips(prefix_bits, reach.max(initial=0)).tolist():
+                radius = np.where(reach >= flip.bit_count(), allowed - flip.bit_count(), -1)
+                rows = np.flatnonzero((radius >= 0) | (flip == 0))
                 entries = {
                     "part": np.full(len(rows), part, np.int32),
+                    "side": np.full(len(rows), side, np.int32),
                     "prefix": prefixes[rows] ^ flip,
                     "key": keys[rows],
-                    "radius": radius.astype(np.int32),
+                    "is_indexed": np.full(len(rows), flip == 0),
+                    "radius": radius[rows].astype(np.int32),
                     "node": nodes[rows],
                     "fingerprint": prints[rows],
                 }
@@ -193,29 +206,24 @@ def _route(
 
 
 def _in_blocks(entries: DataFrame, block_rows: int) -> DataFrame:
-    """Salt both sides of each cell, so that every indexed block meets every probing block."""
-    is_indexed = f"radius = {_INDEXED}"
+    """Salt each cell, so that every block of indexed entries meets every block of probing ones."""
     sizes = summarize(
         entries,
-        "part",
-        "prefix",
-        indexed=f"ceil(count_if({is_indexed}) / {block_rows})",
-        probing=f"ceil(count_if(NOT {is_indexed}) / {block_rows})",
-    )
-    two_sided = sizes.where("least(indexed, probing) > 0")
-    sized = look_up(entries, two_sided, ["part", "prefix"], "inner")
-    met = project(
-        sized,
-        *entries.columns,
-        own=f"pmod(xxhash64(node), if({is_indexed}, indexed, probing))",
-        other=f"explode(sequence(0, if({is_indexed}, probing, indexed) - 1))",
-    )
-    return project(
-        met,
-        *entries.columns,
-        indexed=f"if({is_indexed}, own, other)",
-        probing=f"if({is_indexed}, other, own)",
+        *_CELL,
+        n_indexed=f"ceil(count_if(is_indexed) / {block_rows})",
+        n_probing=f"ceil(count_if(radius >= 0) / {block_rows})",
     )
+    # Once stored, the cells have a known size, so the entries need no shuffle to meet them.
+    searched = materialize(sizes.where("least(n_indexed, n_probing) > 0"))
+    sized = look_up(entries, searched, _CELL, "inner")
+    own_indexed, own_probing = (f"pmod(xxhash64(node), {n})" for n in ("n_indexed", "n_probing"))
+    asked = f"if(radius >= 0, sequence(0, n_indexed - 1), array({own_indexed}))"
+    asking = project(sized, "*", indexed=f"explode({asked})")
+    placed = derive(asking, is_indexed=f"is_indexed AND indexed = {own_indexed}")
+    asked_by = f"if(is_indexed, sequence(0, n_probing - 1), array({own_probing}))"
+    met = project(placed, "*", probing=f"explode({asked_by})")
+    met = derive(met, radius=f"if(probing = {own_probing}, radius, -1)")
+    return met.select(*entries.columns, "indexed", "probing")
 
 
 def _probe(block: pa.Table, key_bits: int, distance: int) -> pa.Table:
@@ -223,7 +231,7 @@ def _probe(block: pa.Table, key_bits: int, distance: int) -> pa.Table:
     keys, radii, prints = (block[name].to_numpy() for name in ("key", "radius", "fingerprint"))
     nodes, member = np.unique(block["node"].to_numpy(), return_inverse=True)
     roots = np.arange(len(nodes))
-    for probing, indexed in _candidates(keys, radii, key_bits):
+    for probing, indexed in _candidates(keys, block["is_indexed"].to_numpy(), radii, key_bits):
         close = np.bitwise_count((prints[probing] ^ prints[indexed]).view(np.uint64)) <= distance
         roots = _unite(roots, member[probing[close]], member[indexed[close]])
     linked = roots != np.arange(len(nodes))
@@ -231,13 +239,13 @@ def _probe(block: pa.Table, key_bits: int, distance: int) -> pa.Table:
 
 
 def _candidates(
-    keys: np.ndarray, radii: np.ndarray, key_bits: int
+    keys: np.ndarray, is_indexed: np.ndarray, radii: np.ndarray, key_bits: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Rows that probe and the indexed rows that they find, a bounded number at a time."""
-    indexed = np.flatnonzero(radii == _INDEXED)
+    indexed = np.flatnonzero(is_indexed)
     indexed = indexed[np.argsort(keys[indexed])]
     index = keys[indexed]
-    for radius in np.unique(radii[radii != _INDEXED]):
+    for radius in np.unique(radii[radii >= 0]):
         flips, probing = _flips(key_bits, radius), np.flatnonzero(radii == radius)
         for some in chunks(np.full(len(probing), len(flips)), _ELEMENTS_AT_ONCE):
             wanted = (keys[probing[some], None] ^ flips).ravel()

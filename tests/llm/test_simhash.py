@@ -6,6 +6,8 @@ import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
+from shelfsync.llm import hamming
+from shelfsync.llm.corpus import materialize
 from shelfsync.llm.hamming import allocate_thresholds, group_bits, spanning_links
 from shelfsync.llm.queries import simhash_groups
 from shelfsync.llm.simhash import near_duplicate_groups
@@ -51,7 +53,7 @@ def test_correlated_bits_share_a_partition():
     assert any({2, 20, 41, 63} <= set(group) for group in groups)
 
 
-@pytest.mark.parametrize(("distance", "block_rows"), [(4, 150), (1, 10_000), (7, 10_000)])
+@pytest.mark.parametrize(("distance", "block_rows"), [(4, 150), (1, 10_000), (7, 10_000), (12, 99)])
 def test_links_span_exactly_the_close_pairs(spark, distance, block_rows):
     draw = random.Random(distance)
     centres = [0] * 60 + [draw.getrandbits(64) for _ in range(120)]
@@ -65,6 +67,33 @@ def test_links_span_exactly_the_close_pairs(spark, distance, block_rows):
     assert components(prints, links) == brute_force(prints, distance)
 
 
+def test_more_cells_take_no_more_entries(spark, monkeypatch):
+    stored = []
+
+    def recorded(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(hamming, "materialize", recorded)
+    values = np.random.default_rng(2).integers(-(2**63), 2**63, 4_000)
+    prints = spark.createDataFrame(pa.table({"node": range(len(values)), "fingerprint": values}))
+
+    def entries(block_rows):
+        stored.clear()
+        assert spanning_links(prints, 6, block_rows).isEmpty()
+        return stored[0].count()
+
+    assert entries(block_rows=250) == entries(block_rows=4_000)
+
+
+@pytest.mark.parametrize("other_texts", [[], ["one more text of its own"]])
+def test_null_blank_and_repeated_rows_form_one_group(spark, other_texts):
+    rows = [(1, None), (1, None), (2, ""), (3, " "), (None, "no id"), *enumerate(other_texts, 4)]
+    found = near_duplicate_groups(documents(spark, rows)).collect()
+    expected = [(1, 1), (2, 1), (3, 1), (4, 4)][: 3 + len(other_texts)]
+    assert sorted((row.doc_id, row.component_id) for row in found) == expected
+
+
 def test_groups_of_odd_rows_match_brute_force(spark):
     rows = [*sample_and_odd_rows(), (-3, "Two\x0bShingles tie their\fBITS")]
     rows += [(-4, "É b"), (-5, "é B")]
